@@ -1,0 +1,13 @@
+"""The input that most jobs start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forgelens.operators.events import resolve
+from forgelens.sources.tables import read_table
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event store with login, repository and follow target resolved."""
+    return resolve(read_table(spark, data_dir, "archive_events"))
