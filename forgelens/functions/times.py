@@ -33,12 +33,14 @@ def instant(iso_text: str) -> Column:
     return F.timestamp_micros(F.lit(elapsed // timedelta(microseconds=1)))
 
 
+def utc_text(at: Column | str) -> Column:
+    """The UTC clock reading of an instant, as ``2012-03-10 22:55:43`` with a fraction only where there is one."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(at), F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+
+
 def iso_text(at: Column | str) -> Column:
-    """An instant as ``2012-03-10T22:55:43Z``."""
-    seconds = F.pmod(F.unix_seconds(at), F.lit(86_400))
-    clock = (floor_div(seconds, 3600), floor_div(seconds, 60) % 60, seconds % 60)
-    text = F.format_string("%sT%02d:%02d:%02dZ", utc_date(at).cast("string"), *clock)
-    return F.when(seconds.isNotNull(), text)
+    """An instant to the second, as ``2012-03-10T22:55:43Z``."""
+    return F.concat(F.translate(F.substring(utc_text(at), 1, 19), " ", "T"), F.lit("Z"))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -33,8 +33,8 @@ def rejects(pieces: DataFrame) -> DataFrame:
 
 
 def files_read(pieces: DataFrame) -> DataFrame:
-    """One row per file that the pieces came from."""
-    return pieces.where(_is("readable") | _is("unreadable")).select("path", F.col("pos").alias("n_objects"))
+    """One row per readable file that the pieces came from."""
+    return pieces.where(_is("readable")).select("path", F.col("pos").alias("n_objects"))
 
 
 def audit(pieces: DataFrame) -> DataFrame:

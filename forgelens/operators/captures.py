@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.functions.values import present
+
 OK = 200
 NOT_FOUND = 404
 
@@ -16,3 +18,15 @@ def latest_answers(captures: DataFrame, address: str, *facts: Column | str) -> D
     """
     answers = captures.where(F.col("status") == OK).select(address, "capture_id", F.struct(*facts).alias("facts"))
     return answers.groupBy(address).agg(F.max_by("facts", "capture_id").alias("facts")).select(address, "facts.*")
+
+
+def never_captured(wanted: DataFrame, captures: DataFrame, address: str) -> DataFrame:
+    """The addresses of ``wanted`` events without a successful capture, with their events and failed attempts."""
+    addresses = wanted.where(present(address)).groupBy(address).agg(F.count("*").alias("n_events"))
+    attempts = captures.groupBy(address).agg(
+        F.count_distinct("capture_id").alias("n_attempts"),
+        F.max_by("status", "capture_id").alias("last_status"),
+        F.bool_or(F.col("status") == OK).alias("captured"),
+    )
+    missing = addresses.join(attempts, address, "left").where(~F.col("captured").eqNullSafe(True))
+    return missing.drop("captured").fillna({"n_attempts": 0})

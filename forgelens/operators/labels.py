@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
 from forgelens.operators.events import ISSUES, of_type
-from forgelens.operators.ordered import with_batches
 from forgelens.operators.pages import page_facts
 from forgelens.operators.skew import skew_join
 
@@ -48,11 +47,6 @@ def numbered_labels(documents: DataFrame, *columns: str) -> DataFrame:
     return labels.select("issue", F.coalesce(F.col("place") + 1, F.lit(0)).alias("label_no"), *columns, "label")
 
 
-def without_document(issues: DataFrame, documents: DataFrame) -> DataFrame:
-    """Of one row per issue, those that no document names, not even an empty one."""
-    return issues.join(documents.select("issue").distinct(), "issue", "left_anti")
-
-
 def api_documents(events: DataFrame, answers: DataFrame) -> DataFrame:
     """For every issue that has events, its first API answer that lists anything."""
     fields = F.struct("label_doc_id", "number", "owner", "name", "url", "labels")
@@ -62,7 +56,10 @@ def api_documents(events: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def scraped_documents(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """For every issue a document from the page of its first-loaded event that has a good capture."""
+    """For every issue a document from the page of its first-loaded event that has a good capture.
+
+    Its id is derived from that event and negative, so it cannot clash with a delivered document's.
+    """
     candidates = of_type(events, ISSUES, having=["issue"]).select(
         "issue",
         "event_id",
@@ -71,12 +68,13 @@ def scraped_documents(events: DataFrame, pages: DataFrame) -> DataFrame:
         *(F.col(f"repository.{part}").alias(f"repository_{part}") for part in ("owner", "name", "url")),
     )
     captured = skew_join(candidates, page_facts(pages, "labels"), ["url"])
-    fields = F.struct("number", "repository_owner", "repository_name", "repository_url", "labels")
+    own_id = (-1 - F.abs("event_id")).alias("label_doc_id")
+    fields = F.struct(own_id, "number", "repository_owner", "repository_name", "repository_url", "labels")
     return captured.groupBy("issue").agg(F.min_by(fields, "event_id").alias("first")).select("issue", "first.*")
 
 
-def labels_to_fetch(events: DataFrame, documents: DataFrame, batch_size: int) -> DataFrame:
-    """Issues without a document, with the page of their first-loaded event, batched in issue order."""
+def labels_to_fetch(events: DataFrame, documents: DataFrame) -> DataFrame:
+    """Issues that no document names, not even an empty one, with the page of their first-loaded event."""
     located = of_type(events, ISSUES, having=["issue", "url"])
     issues = located.groupBy("issue").agg(F.min_by("url", "event_id").alias("url"))
-    return with_batches(without_document(issues, documents), "issue", batch_size)
+    return issues.join(documents.select("issue").distinct(), "issue", "left_anti")

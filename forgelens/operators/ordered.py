@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import floor_div
+from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -112,6 +113,17 @@ def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return counted.withColumn(name, F.col(name) - 1)
 
 
-def with_batches(rows: DataFrame, order: str, size: int) -> DataFrame:
+def with_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Add ``batch``: consecutive groups of ``size`` rows in the given order, numbered from 0."""
-    return with_rank(rows, [order], "batch").withColumn("batch", floor_div(F.col("batch"), size))
+    return with_rank(rows, order, "batch").withColumn("batch", floor_div(F.col("batch"), size))
+
+
+def with_serial_ids(rows: DataFrame, file: str, place: str, name: str, after: int = 0) -> DataFrame:
+    """Add ids above ``after`` that rise by file name and then by the rows' 1-based ``place`` in the file.
+
+    Only one row per file is sorted; every other row just adds its place to the file's offset.
+    """
+    lengths = rows.groupBy(file).agg(F.max(place).alias("_length"))
+    ends = Ordered.of(lengths, [], [file]).up_to_here(_end=running_sum("_length")).rows
+    offsets = materialize(ends.select(file, (F.col("_end") - F.col("_length") + after).alias("_offset")))
+    return skew_join(rows, offsets, [file]).select((F.col("_offset") + F.col(place)).alias(name), *rows.columns)

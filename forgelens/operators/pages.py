@@ -1,4 +1,4 @@
-"""Facts from captured issue pages, attached to issue events, and the pages still to fetch."""
+"""Facts from captured issue pages, and how they are attached to issue events."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from forgelens.functions import markup
 from forgelens.functions.values import present
-from forgelens.operators.captures import OK, latest_answers
+from forgelens.operators.captures import latest_answers
 from forgelens.operators.events import ISSUES, of_type
-from forgelens.operators.ordered import with_batches
 from forgelens.operators.skew import skew_join
 
 OPENING_FACTS = ("web_start_date", "web_opened_author")
@@ -57,15 +56,3 @@ def fill_facts(issue_events: DataFrame, facts: DataFrame) -> DataFrame:
         filled["web_fetched"] = F.col("web_fetched") | present("page")
     changed = ~F.struct(*names).eqNullSafe(F.struct(*(value.alias(name) for name, value in filled.items())))
     return joined.withColumns({**filled, "changed": changed}).select(*issue_events.columns, "changed")
-
-
-def pages_to_fetch(events: DataFrame, pages: DataFrame, batch_size: int) -> DataFrame:
-    """Issue pages without a good capture, with their failed attempts, batched in address order."""
-    wanted = of_type(events, ISSUES, having=["url"]).groupBy("url").agg(F.count("*").alias("n_events"))
-    attempts = pages.groupBy("url").agg(
-        F.count_distinct("capture_id").alias("n_attempts"),
-        F.max_by("status", "capture_id").alias("last_status"),
-        F.bool_or(F.col("status") == OK).alias("fetched"),
-    )
-    missing = wanted.join(attempts, "url", "left").where(~F.col("fetched").eqNullSafe(True)).drop("fetched")
-    return with_batches(missing.fillna({"n_attempts": 0}), "url", batch_size)

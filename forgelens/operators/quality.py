@@ -52,6 +52,13 @@ def commit_documents(events: DataFrame, reports: DataFrame) -> DataFrame:
     return commits.join(results, list(COMMIT_KEY)).select(*COMMIT_KEY, "names.*", "runs", F.col("result").alias("files"))
 
 
+def unmeasured_commits(events: DataFrame, reports: DataFrame) -> DataFrame:
+    """The pushed commits without a successful run, with the number of failed ones."""
+    commits = _measurable_pushes(events).select(*COMMIT_KEY).distinct()
+    tried = commits.join(_latest_results(reports, F.lit(True)), list(COMMIT_KEY), "left")
+    return tried.where(F.isnull("result")).select(*COMMIT_KEY, F.coalesce("runs", F.lit(0)).alias("n_attempts"))
+
+
 def file_rows(documents: DataFrame) -> DataFrame:
     """``commit_documents`` flattened to one row per file."""
     return documents.select("*", F.inline("files")).select(

@@ -12,6 +12,9 @@ from forgelens.operators.skew import skew_join
 REPOSITORY_COLUMNS = ("repository_owner", "repository_url", "repository_name")
 LIST_KIND = "repositories"
 
+# Delivered entries take their record id plus this as ``list_id``, which puts them after the original list.
+_DELIVERED_IDS = 1 << 62
+
 
 def tracked_urls(tracked: DataFrame, name: str = "repository_url") -> DataFrame:
     """The distinct tracked addresses, in a column of the given name."""
@@ -37,7 +40,8 @@ def with_tracked_flag(rows: DataFrame, tracked: DataFrame, url: str) -> DataFram
 
 def existing_entries(tracked: DataFrame) -> DataFrame:
     """The present list in the shape of ``delivered_entries``."""
-    return tracked.select(F.lit("existing").alias("source"), F.col("list_id").alias("source_id"), *REPOSITORY_COLUMNS)
+    source = F.lit("existing").alias("source"), F.col("list_id").alias("source_id")
+    return tracked.select("list_id", *source, *REPOSITORY_COLUMNS)
 
 
 def delivered_entries(records: DataFrame) -> DataFrame:
@@ -45,6 +49,7 @@ def delivered_entries(records: DataFrame) -> DataFrame:
     lists = records.where((F.col("kind") == LIST_KIND) & (F.col("record_no") > 1))
     cells = F.col("cells")
     return lists.withColumn("cells", raw_cells(F.col("raw_text"), ";")).select(
+        (F.col("record_id") + _DELIVERED_IDS).alias("list_id"),
         F.lit("file").alias("source"),
         F.col("record_id").alias("source_id"),
         *(cell_value(F.get(cells, place)).alias(name) for place, name in enumerate(REPOSITORY_COLUMNS)),

@@ -15,23 +15,26 @@ from forgelens.functions import identity
 from forgelens.functions.values import present
 from forgelens.operators import archive, tracking
 from forgelens.operators.events import EVENT_PARTITIONS, ISSUES, PUSH, WATCH, of_type, with_partitions
+from forgelens.operators.ordered import with_serial_ids
 from forgelens.sources.archives import read_archives, split_into_pieces, with_events
 from forgelens.sources.outputs import Output
-from forgelens.sources.scratch import materialize
-from forgelens.sources.tables import read_table
+from forgelens.sources.scratch import literal_table, materialize
+from forgelens.sources.tables import SCHEMAS, has_table, read_table
 
 
 def _load(files: DataFrame, output: Output, table: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append the selected events of files not loaded before, and return the whole table.
 
     The events, the quarantine and the list of loaded files are published together, so a file is
-    loaded exactly once however often the job is stopped or repeated.
+    loaded exactly once however often the job is stopped or repeated. An unreadable file does not
+    count as loaded, and is tried again in case it was downloaded anew.
     """
     pieces = with_events(split_into_pieces(output.unseen(f"{table}_files", files, ["path"])))
     pieces = materialize(pieces.withColumn("text", F.when(F.isnull("created_at"), F.col("text"))))
+    quarantine = f"{table}_quarantine"
     with output.run() as run:
         run.append(table, with_partitions(select(archive.dated_events(pieces))), EVENT_PARTITIONS)
-        run.append(f"{table}_quarantine", archive.rejects(pieces))
+        run.append(quarantine, output.unseen(quarantine, archive.rejects(pieces), ["path", "pos", "reason"]))
         run.append(f"{table}_files", archive.files_read(pieces))
     return output.read(table)
 
@@ -42,13 +45,20 @@ def import_archive(
     out_dir: str | None = None,
     *,
     archive_dir: str | None = None,
-    table: str = "events",
+    table: str = "archive_events",
 ) -> DataFrame:
     """Load all events of the hourly archives into a table partitioned by type and calendar month.
 
+    Events get an id and a load time, so the table can serve other jobs as their event store.
     Unreadable files, broken values and undated objects go to ``<table>_quarantine``.
     """
-    loaded = _load(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), table, lambda events: events)
+    output = Output(spark, out_dir)
+
+    def as_stored(events: DataFrame) -> DataFrame:
+        numbered = with_serial_ids(events, "path", "pos", "event_id", output.last_id(table, "event_id"))
+        return numbered.withColumn("loaded_at", F.current_timestamp())
+
+    loaded = _load(read_archives(spark, data_dir, archive_dir), output, table, as_stored)
     return loaded.select(
         "path", "pos", "type", "created_at", identity.login().alias("login"), identity.repo().alias("repo")
     )
@@ -143,16 +153,17 @@ def archive_gaps(
 
 
 def import_repository_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add newly delivered ';' lists to a copy of the tracked repositories, ``tracked_repos``.
+    """Add newly delivered ';' lists to a copy of the tracked repositories (if any), ``tracked_repos``.
 
     Records that give no entry go to ``tracked_repos_quarantine``. A record is never added twice.
     """
-    output = Output(spark, out_dir)
-    existing = tracking.existing_entries(read_table(spark, data_dir, "tracked_repos"))
+    output, name = Output(spark, out_dir), "tracked_repos"
+    listed = read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else literal_table(spark, [], SCHEMAS[name])
+    existing = tracking.existing_entries(listed)
     delivered = tracking.delivered_entries(read_table(spark, data_dir, "csv_records"))
     entries = existing.unionByName(delivered.where(F.isnull("reason")).select(*existing.columns))
     unusable = delivered.where(present("reason")).select("file_name", "record_no", "raw_text", "reason")
     with output.run() as run:
-        run.append("tracked_repos", output.unseen("tracked_repos", entries, ["source", "source_id"]))
-        run.replace("tracked_repos_quarantine", unusable)
-    return output.read("tracked_repos")
+        run.append(name, output.unseen(name, entries, ["list_id"]))
+        run.replace(f"{name}_quarantine", unusable)
+    return output.read(name).drop("list_id")

@@ -1,4 +1,4 @@
-"""Jobs that complete issues from captured pages and label answers, and list what is still to capture."""
+"""Jobs that complete issues from captured pages and label answers."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import floor_div
 from forgelens.functions.values import present
 from forgelens.operators import labels, pages
 from forgelens.operators.skew import skew_join
-from forgelens.plans.inputs import read_events
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table
@@ -19,8 +18,6 @@ from forgelens.sources.tables import read_table
 # A label may be empty or the word "None", so nulls get a marker of their own.
 LABEL_CSV = CsvFormat(null_text="\\N")
 
-WORKLIST_ROWS_PER_FOLDER = 10_000
-
 
 def _enrich(spark: SparkSession, data_dir: str, output: Output, facts: Sequence[str], lacks: Column) -> DataFrame:
     """Upsert page ``facts`` into ``issue_events``, working only on new events and those that lack them."""
@@ -56,12 +53,12 @@ def enrich_issue_closing(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _insert_documents(output: Output, store: DataFrame, documents: DataFrame) -> DataFrame:
-    """Bring the written copy of the label store up to date, then add and return documents for unlabelled issues."""
+    """Bring the written copy of the label store up to date, then add and return documents for new issues."""
     with output.run() as run:
         run.append("issue_labels", output.unseen("issue_labels", store, ["label_doc_id"]))
     new = output.unseen("issue_labels", documents, ["issue"])
     with output.run() as run:
-        return run.append("issue_labels", store.limit(0).unionByName(new, allowMissingColumns=True))
+        return run.append("issue_labels", new.to(store.schema))
 
 
 def import_api_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,34 +88,3 @@ def export_issue_labels(spark: SparkSession, data_dir: str, out_dir: str | None
     with Output(spark, out_dir).run() as run:
         LABEL_CSV.write(rows, run.export_path("issue_labels_csv"))
     return rows
-
-
-def _write_worklist(output: Output, name: str, rows: DataFrame, batch_size: int) -> DataFrame:
-    """Small batches share a folder, which would otherwise hold a hundred rows each."""
-    batches_per_folder = max(WORKLIST_ROWS_PER_FOLDER // batch_size, 1)
-    filed = rows.withColumn("folder", floor_div(F.col("batch"), batches_per_folder))
-    with output.run() as run:
-        run.report(**{f"{name}_batches_per_folder": batches_per_folder})
-        return run.replace(name, filed, ["folder"]).drop("folder")
-
-
-def worklist_batch(output: Output, name: str, batch: int) -> DataFrame:
-    """One batch of a written worklist, read from its own folder alone."""
-    folder = batch // output.report()[f"{name}_batches_per_folder"]
-    return output.read(name, (F.col("folder") == folder) & (F.col("batch") == batch)).drop("folder")
-
-
-def label_fetch_worklist(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 10_000
-) -> DataFrame:
-    """List the issues whose labels are still to fetch, in stable batches, as ``label_worklist``."""
-    missing = labels.labels_to_fetch(read_events(spark, data_dir), read_table(spark, data_dir, "issue_labels"), batch_size)
-    return _write_worklist(Output(spark, out_dir), "label_worklist", missing, batch_size)
-
-
-def page_fetch_worklist(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 100
-) -> DataFrame:
-    """List the issue pages never fetched successfully, in stable batches, as ``page_worklist``."""
-    missing = pages.pages_to_fetch(read_events(spark, data_dir), read_table(spark, data_dir, "issue_pages"), batch_size)
-    return _write_worklist(Output(spark, out_dir), "page_worklist", missing, batch_size)

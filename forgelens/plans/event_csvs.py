@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from forgelens.functions.text import URL_PREFIXES
 from forgelens.operators import event_csvs
 from forgelens.operators.event_csvs import ACTIVITY_KINDS, CHECKED_VALUES, KINDS, STAGE_SCHEMA, kinds_with
+from forgelens.operators.ordered import with_serial_ids
+from forgelens.operators.skew import skew_join
+from forgelens.operators.tracking import LIST_KIND
+from forgelens.sources.csv_files import read_csv_files
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize
@@ -18,6 +23,24 @@ from forgelens.sources.tables import read_table
 STAGE_CSV = CsvFormat(quote_all=False)
 
 
+def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the CSV files in ``data_dir`` that are not loaded yet to ``csv_records``, for the other CSV jobs.
+
+    A file's name starts with its kind, as in ``member-adds.csv`` or ``repositories-07.csv``.
+    """
+    output, name = Output(spark, out_dir), "csv_records"
+    separators = {**dict.fromkeys(KINDS, ","), LIST_KIND: ";"}
+    files = reduce(DataFrame.union, (read_csv_files(spark, data_dir, *dialect) for dialect in separators.items()))
+    new = materialize(files)
+    starts = output.unseen(name, new.groupBy("file_name").agg(F.min("place").alias("start")), ["file_name"])
+    records = skew_join(new, starts, ["file_name"]).select(
+        "kind", "file_name", (F.col("place") - F.col("start") + 1).alias("record_no"), "raw_text"
+    )
+    with output.run() as run:
+        run.append(name, with_serial_ids(records, "file_name", "record_no", "record_id", output.last_id(name, "record_id")))
+    return output.read(name)
+
+
 def _stages_from(stage: str | None) -> list[str]:
     stages = list(KINDS)
     if stage is not None and stage not in stages:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import STUDY_START, Periods
 from forgelens.functions.values import present
 from forgelens.operators import events, sketches
-from forgelens.plans.inputs import read_events
+from forgelens.sources.events import read_events
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table
 

@@ -10,7 +10,8 @@ from forgelens.operators import follows, teams
 from forgelens.operators.events import read_clock_as
 from forgelens.operators.graph import betweenness, communities, components, cores, distances, monthly, pagerank, triangles
 from forgelens.operators.graph.edges import follow_edges, follow_links
-from forgelens.plans.inputs import read_events
+from forgelens.operators.graph.gexf import gexf_lines
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize, materialize_measuring
@@ -38,13 +39,19 @@ def _write_graph(
             run.report(**{kind.name: {"through_period": last, "complete": last == last_period}}, **measured)
 
 
-def export_graph(output: Output, kind: monthly.GraphKind, period: int | None = None) -> None:
-    """Export a written graph as of a period (the last by default) as CSV node and edge lists for graph viewers."""
+def export_graph(output: Output, kind: monthly.GraphKind, period: int | None = None, gexf: bool = False) -> None:
+    """Export a written graph as of a period (the last by default) for graph viewers.
+
+    That gives CSV node and edge lists or, with ``gexf``, part files that concatenate to a GEXF document.
+    """
     period = output.report()[kind.name]["through_period"] if period is None else period
     lists = monthly.viewer_tables(output.read(f"{kind.name}_nodes"), output.read(f"{kind.name}_edges"), kind, period)
     with output.run() as run:
-        for part, rows in zip(("nodes", "edges"), lists):
-            VIEWER_CSV.write(rows, run.export_path(f"{kind.name}_{part}_as_of_{period}"))
+        if gexf:
+            gexf_lines(*lists).write.text(run.export_path(f"{kind.name}_gexf_as_of_{period}"))
+        else:
+            for part, rows in zip(("nodes", "edges"), lists):
+                VIEWER_CSV.write(rows, run.export_path(f"{kind.name}_{part}_as_of_{period}"))
 
 
 def follow_graph_monthly(
@@ -54,6 +61,7 @@ def follow_graph_monthly(
     *,
     start: str = STUDY_START,
     export_period: int | None = None,
+    gexf: bool = False,
     periods_per_run: int = PERIODS_PER_RUN,
 ) -> DataFrame:
     """Build the directed follow graph month by month, and export it for graph viewers as of one period.
@@ -64,7 +72,7 @@ def follow_graph_monthly(
     output, events = Output(spark, out_dir), read_events(spark, data_dir)
     edges = monthly.follow_graph(events, Periods(start))
     _write_graph(output, monthly.FOLLOWS, edges, follows.unusable_follows(events), periods_per_run)
-    export_graph(output, monthly.FOLLOWS, export_period)
+    export_graph(output, monthly.FOLLOWS, export_period, gexf)
     return output.read("follow_edges")
 
 
@@ -76,6 +84,7 @@ def contribution_graph_monthly(
     start: str = STUDY_START,
     zone: str = "UTC",
     export_period: int | None = None,
+    gexf: bool = False,
     periods_per_run: int = PERIODS_PER_RUN,
 ) -> DataFrame:
     """Build the developer-to-repository graph month by month, and export it as of one period.
@@ -88,7 +97,7 @@ def contribution_graph_monthly(
     edges, unusable = monthly.contribution_graph(events, Periods(start)), teams.unusable_contributions(events)
     farthest = iso_text(F.max("last_push_at"))
     _write_graph(output, monthly.CONTRIBUTIONS, edges, unusable, periods_per_run, farthest_push_at=farthest)
-    export_graph(output, monthly.CONTRIBUTIONS, export_period)
+    export_graph(output, monthly.CONTRIBUTIONS, export_period, gexf)
     return output.read("contribution_edges").drop("last_push_at")
 
 

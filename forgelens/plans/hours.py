@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.values import present
 from forgelens.operators import profiles
 from forgelens.operators.stats import workdays
-from forgelens.plans.inputs import read_events
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, read_json_maps, write_json_maps
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize

@@ -13,7 +13,7 @@ from forgelens.operators import issues
 from forgelens.operators.issues import CENSOR_DATE
 from forgelens.operators.labels import LABEL_GROUPS, with_label_groups
 from forgelens.operators.stats import hazard, prediction, summary, survival
-from forgelens.plans.inputs import read_events
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, CsvFormat
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize, materialize_measuring

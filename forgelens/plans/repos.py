@@ -9,7 +9,7 @@ from forgelens.functions.times import STUDY_START, Periods, instant
 from forgelens.functions.values import present
 from forgelens.operators import quality, repos
 from forgelens.operators.events import PUSH, WATCH
-from forgelens.plans.inputs import read_events
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize

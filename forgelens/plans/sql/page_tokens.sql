@@ -7,9 +7,9 @@ WITH latest AS (
     FROM (SELECT url, regexp_extract_all('<start>' || coalesce(html, ''), '<[^>]*>|[^<]+') AS parts FROM latest)
 )
 SELECT url, place, regexp_extract(token, '^<(/?\w+)', 1) AS tag, regexp_extract(token, '\sclass="([^"]*)"', 1) AS class,
-    try_strptime(replace(regexp_extract(token,
+    TRY_CAST(regexp_replace(regexp_extract(token,
         '\sdatetime="(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)|\d{4}/\d\d/\d\d \d\d:\d\d:\d\d [+-]\d{4})"', 1),
-        'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y/%m/%d %H:%M:%S %z']) AS instant,
+        ' ([+-])', '\1') AS TIMESTAMPTZ) AS instant,
     replace(replace(replace(replace(
         nullif(regexp_extract(lead(token) OVER in_page, '^[^<]*'), ''),
         '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&') AS text,

@@ -4,9 +4,9 @@ WITH latest AS (
     WHERE type IN ('PushEvent', 'GollumEvent') AND created_at IS NOT NULL AND repository.url IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY repository.url ORDER BY created_at DESC, event_id DESC) = 1
 ), timed AS (
-    SELECT *, [try_strptime(replace(regexp_extract(text,
+    SELECT *, [TRY_CAST(regexp_replace(regexp_extract(text,
         '^(?:\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)|\d{4}/\d\d/\d\d \d\d:\d\d:\d\d [+-]\d{4})$'),
-        'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y/%m/%d %H:%M:%S %z']) FOR text IN [r.created_at, r.pushed_at]] AS times
+        ' ([+-])', '\1') AS TIMESTAMPTZ) FOR text IN [r.created_at, r.pushed_at]] AS times
     FROM latest
 )
 SELECT r.url AS repository_url, seen_at, r.id AS repository_id, r.owner, r.name, r.language, r.description, r.homepage,

@@ -10,7 +10,7 @@ from forgelens.operators import follows, repos, teams
 from forgelens.operators.events import ALL_CONTRIBUTIONS, read_clock_as
 from forgelens.operators.graph import collaboration
 from forgelens.operators.graph.edges import follow_edges
-from forgelens.plans.inputs import read_events
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize

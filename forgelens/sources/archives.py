@@ -10,14 +10,17 @@ from forgelens.functions.text import variant_string
 from forgelens.functions.times import parse_time
 from forgelens.sources.files import Location
 from forgelens.sources.splitting import PIECE_SCHEMA, split_archives
-from forgelens.sources.tables import EVENT_FIELDS, read_table, stream_table
+from forgelens.sources.tables import ANY_FILE_AGE, EVENT_FIELDS, read_table, stream_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 
 
 def read_archives(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """(path, fetched_at, content) of the gzip files below ``archive_dir``, else of the ``archive_files`` table."""
+    """(path, fetched_at, content) of the gzip files below ``archive_dir``, else of the ``archive_files`` table.
+
+    Spark does not list files of zero bytes, so in a folder these count as not yet downloaded.
+    """
     if archive_dir is None:
         return read_table(spark, data_dir, "archive_files")
     return _relative_to(archive_dir, spark.read.load(archive_dir, "binaryFile", **_FOLDER_OPTIONS))
@@ -27,7 +30,7 @@ def stream_archives(spark: SparkSession, data_dir: str, archive_dir: str | None,
     """``read_archives`` as a stream that picks up files as they are added."""
     if archive_dir is None:
         return stream_table(spark, data_dir, "archive_files", files_per_batch)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_FOLDER_OPTIONS)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **_FOLDER_OPTIONS)
     return _relative_to(archive_dir, reader.load(archive_dir, "binaryFile", _BINARY_FILE_SCHEMA))
 
 
@@ -38,8 +41,11 @@ def _relative_to(folder: str, files: DataFrame) -> DataFrame:
 
 
 def split_into_pieces(files: DataFrame) -> DataFrame:
-    """Cut archives into rows of ``PIECE_SCHEMA``: objects, broken values and one verdict per file."""
-    return files.select("path", "content").mapInArrow(split_archives, PIECE_SCHEMA)
+    """Cut archives into rows of ``PIECE_SCHEMA``: objects, broken values and one verdict per file.
+
+    Gzip can only be unpacked by one task, so the pieces are spread out before they are parsed.
+    """
+    return files.select("path", "content").mapInArrow(split_archives, PIECE_SCHEMA).repartition("path", "pos")
 
 
 def with_events(pieces: DataFrame) -> DataFrame:

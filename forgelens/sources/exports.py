@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgelens.functions.times import utc_text
 from forgelens.sources.outputs import grouped_for_writing
 
 ENTRIES_PER_JSON_MAP = 1000
@@ -25,8 +26,9 @@ class CsvFormat:
     null_text: str = ""
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        writer = grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by).options(**self._options())
-        writer.csv(path, quoteAll=self.quote_all, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+        as_text = rows.withColumns({name: utc_text(name) for name, kind in rows.dtypes if kind == "timestamp"})
+        writer = grouped_for_writing(as_text, partition_by).write.partitionBy(*partition_by)
+        writer.options(**self._options()).csv(path, quoteAll=self.quote_all)
 
     def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
         reader = spark.read.schema(schema).options(**self._options())

@@ -25,13 +25,16 @@ from pyspark.sql.types import StructType
 
 from forgelens.sources.files import Location
 from forgelens.sources.scratch import shared_folder
-from forgelens.sources.tables import MissingTableError
 
 log = logging.getLogger(__name__)
 
 _REMOVED = "_removed"
 
 
+class MissingTableError(FileNotFoundError):
+    """A job needs tables that are not there."""
+
+
 class Run:
     """One attempt to write a job's tables. ``replace`` and ``append`` return the rows as written."""
 
@@ -70,7 +73,7 @@ class Run:
 
     @contextmanager
     def measuring(self, rows: DataFrame, **aggregates: Column) -> Iterator[DataFrame]:
-        """Report aggregates over ``rows``, gathered while the block writes them."""
+        """Report aggregates over ``rows``, gathered while the block writes them without a further shuffle."""
         observation = Observation()
         figures = F.struct(*(value.alias(name) for name, value in aggregates.items()))
         as_json = F.to_json(figures, {"timeZone": "UTC", "ignoreNullFields": "false"})
@@ -144,6 +147,10 @@ class Output:
             return rows
         return rows.join(self.read(name).select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
+    def last_id(self, name: str, column: str) -> int:
+        """The highest id that a table has given out; 0 if it is empty or unwritten."""
+        return (self.read(name).agg(F.max(column)).first()[0] or 0) if self.has(name) else 0
+
     def _bookkeeping(self, name: str = "") -> Location:
         return Location(self.spark, f"{self.folder}/_runs/{name}")
 

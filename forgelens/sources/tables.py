@@ -1,10 +1,19 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""The input tables and their schemas.
+
+A table is ``<data_dir>/<name>.parquet`` (a file or a folder of files) or else a table of that name
+which a job wrote to ``data_dir``. Several folders, separated by commas, are searched in turn. That
+is how jobs are chained: ``cleaned,raw`` takes from ``raw`` whatever ``cleaned`` does not hold.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forgelens.sources.files import Location
+from forgelens.sources.outputs import MissingTableError, Output
+
+ANY_FILE_AGE = "36500d"
 
 _PERSON = "struct<login: string, followers: bigint, repos: bigint>"
 
@@ -54,24 +63,43 @@ SCHEMAS = {
 }
 
 
-class MissingTableError(FileNotFoundError):
-    """A job needs tables that are not there."""
+def _is_plain(spark: SparkSession, folder: str, name: str) -> bool:
+    return Location(spark, f"{folder}/{name}.parquet").exists()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, stored_as: str | None = None) -> DataFrame:
-    """An input table with its declared schema; ``stored_as`` is its name on disk if that differs."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{stored_as or name}.parquet")
+def _folder_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    holding = (folder for folder in data_dir.split(",") if _is_plain(spark, folder, name) or Output(spark, folder).has(name))
+    return next(holding, None)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # As a glob the path may also name a single file, which a streaming source otherwise refuses.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}}}.parquet")
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether any of the folders holds the table."""
+    return _folder_of(spark, data_dir, name) is not None
 
 
 def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Stop before any work is done, naming every table that is missing."""
-    missing = [name for name in names if not Location(spark, f"{data_dir}/{name}.parquet").exists()]
+    missing = [name for name in names if not has_table(spark, data_dir, name)]
     if missing:
         raise MissingTableError(f"missing in {data_dir}: {', '.join(missing)}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, stored_as: str | None = None) -> DataFrame:
+    """An input table with its declared schema; ``stored_as`` is its name on disk if that differs."""
+    stored_as = stored_as or name
+    folder = _folder_of(spark, data_dir, stored_as)
+    if folder is None:
+        raise MissingTableError(f"missing in {data_dir}: {stored_as}")
+    if _is_plain(spark, folder, stored_as):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{stored_as}.parquet")
+    return Output(spark, folder).read(stored_as).select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """A plain parquet table as a stream that picks up files as they are added, however old they are."""
+    folder = next((folder for folder in data_dir.split(",") if _is_plain(spark, folder, name)), None)
+    if folder is None:
+        raise MissingTableError(f"missing in {data_dir}: {name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    # As a glob the path may also name a single file, which a streaming source otherwise refuses.
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")

@@ -44,10 +44,12 @@ def _ingest(sink: Sink, run: Run, files: DataFrame) -> None:
     parsed = with_events(split_into_pieces(files)).withColumns(
         {"fingerprint": F.unhex(F.sha2("text", 256)), "text": F.when(F.isnull("created_at"), F.col("text"))}
     )
-    pieces, touched = materialize_measuring(parsed, months=F.collect_set(calendar_month("created_at")))
+    months = F.collect_set(calendar_month("created_at"))
+    pieces, figures = materialize_measuring(parsed, months=months, **sink.farthest("created_at"))
+    in_touched_months = F.col("month").isin(figures.pop("months"))
     events = archive.dated_events(pieces).dropDuplicates(["fingerprint"])
     if sink.output.has(sink.table):
-        events = events.join(sink.output.read(sink.table, F.col("month").isin(touched["months"])), "fingerprint", "left_anti")
-    with run.measuring(with_partitions(events), **sink.farthest("created_at")) as rows:
-        run.append(sink.table, rows, EVENT_PARTITIONS)
+        events = events.join(sink.output.read(sink.table, in_touched_months), "fingerprint", "left_anti")
+    run.report(**figures)
+    run.append(sink.table, with_partitions(events), EVENT_PARTITIONS)
     run.append(f"{sink.table}_quarantine", archive.rejects(pieces))

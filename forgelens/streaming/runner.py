@@ -48,7 +48,7 @@ class Sink:
         writer.outputMode("update").foreachBatch(publish).start().awaitTermination()
 
     def farthest(self, at: str) -> dict[str, Column]:
-        """A figure for ``Run.measuring``: the latest time in this batch or any before."""
+        """An aggregate to report: the latest time in this batch or any before."""
         name = f"{self.table}_farthest_at"
         return {name: F.greatest(iso_text(F.max(at)), F.lit(self.output.report().get(name)))}
 
