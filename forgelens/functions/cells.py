@@ -11,20 +11,18 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgelens.functions.text import non_empty
-
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
 
-def raw_cells(record: Column, separator: str) -> Column:
-    """A record's cells with their quotes still on; null if a quoted cell never closes."""
+def split_cells(record: Column, separator: str) -> Column:
+    """A record's cells, unquoted and untrimmed; null if a quoted cell never closes."""
     sep = re.escape(separator)
     cell = rf'\G((?:"{_INSIDE_QUOTES}"|(?!"))[^{sep}]*+){sep}'
-    cells = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell), 1)
-    return F.when(~record.contains('"'), F.split(record, sep)).when(F.array_join(cells, separator) == record, cells)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(cell), 1)
+    all_closed = F.array_join(quoted, separator) == record
+    return F.when(~record.contains('"'), F.split(record, sep)).when(all_closed, F.transform(quoted, _unquoted))
 
 
-def cell_value(raw_cell: Column) -> Column:
-    """The unquoted, untrimmed value of a raw cell; null if it is missing or empty."""
-    unquoted = F.replace(F.regexp_replace(raw_cell, f'^"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
-    return non_empty(F.when(raw_cell.startswith('"'), unquoted).otherwise(raw_cell))
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inside).otherwise(cell)

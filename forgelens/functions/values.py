@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select``, ``agg`` or ``struct``."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions."""
     return reduce(operator.and_, conditions, F.lit(True))
@@ -43,3 +48,8 @@ def first_reason(**conditions: Column) -> Column:
 def peak_position(histogram: Column | str) -> Column:
     """The 0-based place of the first maximum of an array; null if it has no non-null element."""
     return (F.array_position(histogram, F.array_max(histogram)) - 1).cast("int")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column, made by a one-row generator so that Spark does not copy it into later filters."""
+    return F.explode(F.array(value))

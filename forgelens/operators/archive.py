@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import HOUR, utc_date, utc_hour, utc_midnight
 from forgelens.functions.values import first_reason, present
-from forgelens.operators.events import of_type
 from forgelens.operators.tracking import only_tracked
+from forgelens.sources.scratch import materialize_measuring
 
 # An hourly file is named yyyy-MM-dd-H.json.gz, the UTC hour without padding.
 HOURLY_FILE = r"(?:^|/)((?!0000)\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz\z"
@@ -20,9 +20,16 @@ def _is(kind: str) -> Column:
     return F.col("kind") == kind
 
 
-def dated_events(pieces: DataFrame) -> DataFrame:
+def dated_objects(pieces: DataFrame) -> DataFrame:
     """The objects with a readable time, identified by ``path`` and ``pos``."""
-    return pieces.where(present("created_at")).drop("kind", "text")
+    return pieces.where(present("created_at")).drop("kind")
+
+
+def distinct_objects(pieces: DataFrame) -> DataFrame:
+    """``dated_objects`` with each text once, from its first place; ``fingerprint`` is the text's SHA-256."""
+    objects = dated_objects(pieces)
+    first = F.min_by(F.struct(*objects.columns), F.struct("path", "pos")).alias("first")
+    return objects.groupBy(F.unhex(F.sha2("text", 256)).alias("fingerprint")).agg(first).select("fingerprint", "first.*")
 
 
 def rejects(pieces: DataFrame) -> DataFrame:
@@ -32,9 +39,27 @@ def rejects(pieces: DataFrame) -> DataFrame:
     return undated.select("path", "pos", reason.alias("reason"), "text")
 
 
-def files_read(pieces: DataFrame) -> DataFrame:
-    """One row per readable file that the pieces came from."""
-    return pieces.where(_is("readable")).select("path", F.col("pos").alias("n_objects"))
+def files_tried(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One row per download that the pieces came from: whether it was readable, and its objects."""
+    verdicts = pieces.where(_is("readable") | _is("unreadable"))
+    return verdicts.join(files, "path").select(
+        "path", "fetched_at", _is("readable").alias("readable"), F.col("pos").alias("n_objects")
+    )
+
+
+def files_to_try(files: DataFrame, tried: DataFrame) -> DataFrame:
+    """The files that are new, or were unreadable and have been downloaded again.
+
+    They are picked from the listing alone. Their earliest download time then goes into the scan,
+    so that the content of older files is not even opened.
+    """
+    same_file = F.col("path") == F.col("tried_path")
+    settled = same_file & (F.col("readable") | (F.col("fetched_at") == F.col("tried_at")))
+    earlier = tried.withColumnsRenamed({"path": "tried_path", "fetched_at": "tried_at"})
+    pending = files.select("path", "fetched_at").join(earlier, settled, "left_anti")
+    pending, earliest = materialize_measuring(pending, micros=F.unix_micros(F.min("fetched_at")))
+    recent = files.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest["micros"]).cast("long")))
+    return recent.join(pending, "path", "left_semi")
 
 
 def audit(pieces: DataFrame) -> DataFrame:
@@ -51,10 +76,9 @@ def audit(pieces: DataFrame) -> DataFrame:
     )
 
 
-def tracked_events(events: DataFrame, tracked: DataFrame, event_type: str, marker: str) -> DataFrame:
-    """One type's events whose address, cut before ``marker``, is tracked; adds it as ``repository_url``."""
-    located = of_type(events, event_type).withColumn("repository_url", F.substring_index("url", marker, 1))
-    return only_tracked(located, tracked)
+def tracked_events(events: DataFrame, tracked: DataFrame, marker: str) -> DataFrame:
+    """The events whose address, cut before ``marker``, is tracked; adds that as ``repository_url``."""
+    return only_tracked(events.withColumn("repository_url", F.substring_index("url", marker, 1)), tracked)
 
 
 def missing_hours(files: DataFrame, month: date | None = None) -> DataFrame:

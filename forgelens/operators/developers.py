@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import owner_of
-from forgelens.functions.values import sum_or_zero
+from forgelens.functions.times import SECOND, micros_between, utc_hour
+from forgelens.functions.values import peak_position, present, sum_or_zero
 from forgelens.operators import follows, issues, quality, teams, timing
 from forgelens.operators.events import ALL_CONTRIBUTIONS, PUSH, of_type
 from forgelens.operators.skew import with_group_total
+from forgelens.sources.scratch import materialize
 
 COMMENT_TYPES = {
     "commit_comments": "CommitCommentEvent",
@@ -20,36 +22,75 @@ COMMENT_TYPES = {
     "review_comments": "PullRequestReviewCommentEvent",
 }
 
+_PAIR = ("login", "repo")
 _QUALITY = ("cyclomatic_density", "maintainability")
-_TIMING = ("days_since_first", "days_since_last", "mean_gap_seconds")
-
-
-def _located_pushes(events: DataFrame) -> DataFrame:
-    return of_type(events, PUSH, having=["login", "repo"])
-
-
-def _comments(events: DataFrame) -> DataFrame:
-    return of_type(events, list(COMMENT_TYPES.values()), having=["login", "repo"])
+_TIMING = ("days_since_first", "days_since_last", "mean_gap_seconds", "usual_hour")
+_SOCIAL = ("following", "followers", "developers", "collaborators", "foreign_collaborations", "foreign_contributions")
+_WORK = ("active_seconds", "commits", "discussions", "closed_features", "closed_bugs")
 
 
 def commit_shares(events: DataFrame) -> DataFrame:
     """Pushes and commits per developer and repository, and the repository's share of all their commits."""
-    counts = (
-        _located_pushes(events)
-        .groupBy("login", "repo")
-        .agg(owner_of("repo").alias("owner"), F.count("*").alias("pushes"), sum_or_zero("payload.size").alias("commits"))
-    )
-    totalled = with_group_total(counts, ["login"], "commits", "total_commits")
-    return totalled.withColumn("commit_share", F.try_divide("commits", "total_commits"))
+    pairs = of_type(events, PUSH, having=_PAIR).groupBy(*_PAIR)
+    totals = F.count("*").alias("pushes"), sum_or_zero("payload.size").alias("commits")
+    return _with_commit_share(pairs.agg(owner_of("repo").alias("owner"), *totals))
+
+
+def _with_commit_share(pairs: DataFrame) -> DataFrame:
+    totalled = with_group_total(pairs, ["login"], "commits", "total_commits")
+    return totalled.withColumn("commit_share", F.when(F.col("pushes") > 0, F.try_divide("commits", "total_commits")))
 
 
 def discussion_counts(events: DataFrame) -> DataFrame:
     """Comments per developer and repository, by kind and in total."""
     by_kind = (F.count_if(F.col("type") == kind).alias(name) for name, kind in COMMENT_TYPES.items())
-    return _comments(events).groupBy("login", "repo").agg(*by_kind, F.count("*").alias("discussions"))
+    comments = of_type(events, list(COMMENT_TYPES.values()), having=_PAIR)
+    return comments.groupBy(*_PAIR).agg(*by_kind, F.count("*").alias("discussions"))
+
+
+def _activity(events: DataFrame) -> DataFrame:
+    """What each developer did in each repository; ``repo`` is null for events that name none.
+
+    Contributions and comments are most of the store, so all dimensions that rest on them share
+    this one pass instead of making their own.
+    """
+    is_push, is_comment = F.col("type") == PUSH, F.col("type").isin(*COMMENT_TYPES.values())
+    pushed_at = F.when(is_push, F.col("created_at"))
+    slots = (
+        of_type(events, [*ALL_CONTRIBUTIONS, *COMMENT_TYPES.values()], having=["login"])
+        .groupBy(*_PAIR, timing.clock_slot(pushed_at))
+        .agg(
+            F.count_if(~is_comment).alias("contributions"),
+            F.count_if(is_comment).alias("discussions"),
+            F.count_if(is_push).alias("pushes"),
+            sum_or_zero(F.when(is_push, F.col("payload.size"))).alias("commits"),
+            F.min(pushed_at).alias("started_at"),
+            F.max(pushed_at).alias("ended_at"),
+        )
+    )
+    hourly = (sum_or_zero(F.when(F.col("hour") == hour, F.col("pushes"))) for hour in range(24))
+    return (
+        timing.with_active_time(slots.withColumn("hour", utc_hour("started_at")), _PAIR)
+        .groupBy(*_PAIR)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("contributions", "discussions", "pushes", "commits")),
+            F.min("started_at").alias("first_push"),
+            F.max("ended_at").alias("last_push"),
+            (F.sum("active") / SECOND).alias("active_seconds"),
+            F.array(*hourly).alias("pushes_by_hour"),
+        )
+    )
+
 
+def _push_habits(activity: DataFrame, as_of: str) -> DataFrame:
+    """The timing dimensions, over a developer's dated pushes to any repository or none."""
+    hourly = [F.sum(F.col("pushes_by_hour")[hour]) for hour in range(24)]
+    recency = timing.push_recency(F.min("first_push"), F.max("last_push"), sum(hourly), as_of)
+    pushers = activity.where(present("first_push")).groupBy("login")
+    return pushers.agg(*recency, peak_position(F.array(*hourly)).alias("usual_hour"))
 
-def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+
+def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of tables with one row per key, done as one union and one aggregation."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.drop(*keys).columns))
@@ -59,34 +100,31 @@ def developer_attributes(
     events: DataFrame, pages: DataFrame, documents: DataFrame, reports: DataFrame, as_of: str = timing.AS_OF
 ) -> DataFrame:
     """One row per person with all dimensions. Counts default to 0; measures that do not apply are null."""
-    members = teams.memberships(events, ALL_CONTRIBUTIONS)
+    activity = materialize(_activity(events))
+    located, contributed = activity.where(present("repo")), F.col("contributions") > 0
+    own_work = located.groupBy("login").agg(
+        F.count_if(contributed & (owner_of("repo") != F.col("login"))).alias("foreign_contributions"),
+        *(F.sum(name).alias(name) for name in ("active_seconds", "commits", "discussions")),
+    )
     closed = issues.closed_issue_counts(events, pages, documents)
-    rated = quality.developer_quality(events, reports)
     dimensions = [
+        own_work,
+        _push_habits(activity, as_of),
+        located.where(contributed).groupBy(owner_of("repo").alias("login")).agg(F.count("*").alias("developers")),
         follows.follow_stats(events).select("login", "following", "followers"),
-        members.groupBy(owner_of("repo").alias("login")).agg(F.count("*").alias("developers")),
         teams.collaborator_counts(events),
-        teams.foreign_contributions(members),
-        rated.where(F.col("repo") == quality.ALL_REPOS).select("login", *_QUALITY),
-        timing.time_in_repos(events).groupBy("login").agg(F.sum("active_seconds").alias("active_seconds")),
-        _located_pushes(events).groupBy("login").agg(F.sum("payload.size").alias("commits")),
-        _comments(events).groupBy("login").agg(F.count("*").alias("discussions")),
+        quality.developer_quality(events, reports).where(F.col("repo") == quality.ALL_REPOS).select("login", *_QUALITY),
         closed.select("login", F.col("feature").alias("closed_features"), F.col("bug").alias("closed_bugs")),
-        timing.push_recency(events, as_of).select("login", *_TIMING),
-        timing.usual_hours(events).select("login", "usual_hour"),
     ]
-    table = side_by_side(dimensions, ["login"])
-    return table.fillna(0, table.drop("login", *_QUALITY, *_TIMING, "usual_hour").columns)
+    table = _side_by_side(dimensions, ["login"]).fillna(0, [*_SOCIAL, *_WORK])
+    return table.select("login", *_SOCIAL, *_QUALITY, *_WORK, *_TIMING)
 
 
 def developer_repo_attributes(events: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per developer and repository they pushed to or commented in, with the dimensions that apply."""
-    keys = ("login", "repo")
-    rated = quality.developer_quality(events, reports)
-    dimensions = [
-        commit_shares(events).select(*keys, "pushes", "commits", "commit_share"),
-        timing.time_in_repos(events).select(*keys, "span_seconds", "active_seconds"),
-        discussion_counts(events).select(*keys, "discussions"),
-        rated.where(F.col("repo") != quality.ALL_REPOS).select(*keys, *_QUALITY),
-    ]
-    return side_by_side(dimensions, keys).fillna(0, ["pushes", "commits", "discussions"])
+    span = (micros_between("first_push", "last_push") / SECOND).alias("span_seconds")
+    pairs = _activity(events).where(present("repo") & (F.col("pushes") + F.col("discussions") > 0))
+    shared = _with_commit_share(pairs.select(*_PAIR, "pushes", "commits", span, "active_seconds", "discussions"))
+    return shared.join(quality.developer_quality(events, reports), list(_PAIR), "left").select(
+        *_PAIR, "pushes", "commits", "commit_share", "span_seconds", "active_seconds", "discussions", *_QUALITY
+    )

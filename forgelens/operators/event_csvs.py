@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import text
-from forgelens.functions.cells import cell_value, raw_cells
+from forgelens.functions.cells import split_cells
 from forgelens.functions.times import parse_time
-from forgelens.functions.values import any_of, first_reason, present
+from forgelens.functions.values import any_of, computed_once, first_reason, named, present, sum_or_zero
 from forgelens.operators.skew import skew_join
 
 # The columns of each kind, all of them text. Stages run in this order.
@@ -52,89 +53,99 @@ CHECKED_VALUES = ("username", "repository", "object", "target")
 STAGE_SCHEMA = "record_id bigint, kind string, created_at timestamp, " + ", ".join(f"{name} string" for name in VARIANTS)
 
 
-def _by_kind(value_for: Callable[[Sequence[str]], object]) -> Column:
-    """A constant that depends on the columns of a record's kind, so that one pass serves all kinds."""
-    values = {kind: value for kind, columns in KINDS.items() if (value := value_for(columns)) is not None}
-    return F.coalesce(*(F.when(F.col("kind") == kind, F.lit(value)) for kind, value in values.items()))
+def for_kinds(build: Callable[[str], DataFrame], kinds: Iterable[str] = KINDS) -> DataFrame:
+    """The union of one table per kind. Each reads only its own records, with its own list of columns."""
+    return reduce(DataFrame.unionByName, map(build, kinds))
 
 
-def _cell(column: str) -> Column:
-    return F.get("cells", _by_kind(lambda columns: columns.index(column) if column in columns else None))
-
-
-def _cleaned(column: str, url_prefixes: Sequence[str]) -> Column:
-    cell = _cell(column)
-    if column.endswith(".url"):
-        return text.without_url_prefixes(cell, url_prefixes)
-    if column == "payload.member":
-        return text.member_login(cell)
-    if column == "actor":
-        return F.when(F.col("kind") == "follows", text.printed_actor_login(cell)).otherwise(cell)
-    return cell
+def _declared_columns() -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == kind, F.lit(list(columns))) for kind, columns in KINDS.items()))
 
 
 def _with_cells(records: DataFrame) -> DataFrame:
-    cells = F.transform(raw_cells(F.col("raw_text"), ","), cell_value)
-    # Filters are not pushed through a generator, so each record is cut exactly once.
-    return records.where(F.col("kind").isin(*KINDS)).withColumn("cells", F.explode(F.array(cells)))
+    cells = computed_once(split_cells(F.col("raw_text"), ","))
+    return records.where(F.col("kind").isin(*KINDS)).withColumns({"cells": cells, "columns": _declared_columns()})
 
 
 def parse(records: DataFrame) -> DataFrame:
     """The data records of the event kinds with their ``cells``; ``reason`` is set for malformed ones."""
-    reason = first_reason(unclosed_quote=F.isnull("cells"), too_many_cells=F.size("cells") > _by_kind(len))
+    reason = first_reason(unclosed_quote=F.isnull("cells"), too_many_cells=F.size("cells") > F.size("columns"))
     return _with_cells(records.where(F.col("record_no") > 1)).withColumn("reason", reason)
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The records that cannot be used. Short ones can: their missing cells are null."""
-    return parsed.where(present("reason")).drop("cells")
+    return parsed.where(present("reason")).drop("cells", "columns")
 
 
 def unexpected_headers(records: DataFrame) -> DataFrame:
     """The first records of files whose header is not their kind's list of columns."""
     headers = _with_cells(records.where(F.col("record_no") == 1))
-    return headers.where(~F.col("cells").eqNullSafe(_by_kind(list))).select("kind", "file_name", "raw_text")
+    return headers.where(~F.col("cells").eqNullSafe(F.col("columns"))).select("kind", "file_name", "raw_text")
 
 
-def _with_variants(parsed: DataFrame, url_prefixes: Sequence[str]) -> DataFrame:
-    variants = {
-        name: text.distinct_variants([_cleaned(column, url_prefixes) for column in columns])
-        for name, columns in VARIANTS.items()
-    }
-    return parsed.withColumns({"created_at": parse_time(_cell("created_at")), **variants})
+def _cell(kind: str, column: str, url_prefixes: Sequence[str]) -> Column:
+    """One cell of a record, reduced to the login, repository or instant that it stands for."""
+    cell = F.get("cells", KINDS[kind].index(column))
+    if column == "created_at":
+        return parse_time(cell)
+    if column.endswith(".url"):
+        return text.without_url_prefixes(cell, url_prefixes)
+    if column == "payload.member":
+        return text.member_login(cell)
+    if (kind, column) == ("follows", "actor"):
+        return text.printed_actor_login(cell)
+    return cell
+
+
+def values_of(kind: str) -> dict[str, list[str]]:
+    """The normalised values for which a kind has source columns, with those columns."""
+    sources = {name: [column for column in columns if column in KINDS[kind]] for name, columns in VARIANTS.items()}
+    return {name: columns for name, columns in sources.items() if columns}
 
 
-def normalize(parsed: DataFrame, url_prefixes: Sequence[str] = text.URL_PREFIXES) -> DataFrame:
-    """The usable records in ``STAGE_SCHEMA``: one time, user, repository and so on for each."""
-    usable = _with_variants(parsed.where(F.isnull("reason")), url_prefixes)
-    return usable.select("record_id", "kind", "created_at", *(text.merged(name).alias(name) for name in VARIANTS))
+def _with_variants(parsed: DataFrame, kind: str, url_prefixes: Sequence[str]) -> DataFrame:
+    variants = {
+        name: text.distinct_variants([_cell(kind, column, url_prefixes) for column in columns])
+        for name, columns in values_of(kind).items()
+    }
+    own = parsed.where(F.col("kind") == kind)
+    return own.withColumns({"created_at": _cell(kind, "created_at", url_prefixes), **variants})
 
 
-def kinds_with(value: str) -> list[str]:
-    """The kinds that have a source column for a normalised value."""
-    return [kind for kind, columns in KINDS.items() if set(columns) & set(VARIANTS[value])]
+def normalize(parsed: DataFrame, kind: str, url_prefixes: Sequence[str] = text.URL_PREFIXES) -> DataFrame:
+    """One kind's usable records in ``STAGE_SCHEMA``: a single time, user, repository and so on for each."""
+    usable = _with_variants(parsed.where(F.isnull("reason")), kind, url_prefixes)
+    values = {name: text.merged(name) if name in values_of(kind) else F.lit(None).cast("string") for name in VARIANTS}
+    return usable.select("record_id", "kind", "created_at", *named(values))
 
 
 def quality_report(parsed: DataFrame, url_prefixes: Sequence[str] = text.URL_PREFIXES) -> DataFrame:
     """Per kind its records, and how many are malformed, short, incomplete or contradict themselves."""
-    findings = {
-        "n_short": F.size("cells") < _by_kind(len),
-        "n_bad_time": F.isnull("created_at"),
-        **{f"n_no_{name}": F.col("kind").isin(kinds_with(name)) & (F.size(name) == 0) for name in CHECKED_VALUES},
-        "n_conflicts": any_of(F.size(name) > 1 for name in VARIANTS),
-    }
-    counts = (F.count_if(F.isnull("reason") & finding).alias(name) for name, finding in findings.items())
-    by_kind = _with_variants(parsed, url_prefixes).groupBy("kind")
-    return by_kind.agg(F.count("*").alias("n_records"), F.count("reason").alias("n_malformed"), *counts)
+
+    def findings(kind: str) -> DataFrame:
+        merges = values_of(kind)
+        flaws = {
+            "n_short": F.size("cells") < len(KINDS[kind]),
+            "n_bad_time": F.isnull("created_at"),
+            **{f"n_no_{name}": F.size(name) == 0 if name in merges else F.lit(False) for name in CHECKED_VALUES},
+            "n_conflicts": any_of(F.size(name) > 1 for name in merges),
+        }
+        in_usable = {name: F.isnull("reason") & flaw for name, flaw in flaws.items()}
+        records = _with_variants(parsed, kind, url_prefixes)
+        return records.select("kind", present("reason").alias("n_malformed"), *named(in_usable))
+
+    found = for_kinds(findings)
+    counts = {name: F.count_if(name) for name in found.drop("kind").columns}
+    return found.groupBy("kind").agg(F.count("*").alias("n_records"), *named(counts))
 
 
 def column_profile(parsed: DataFrame) -> DataFrame:
     """Per kind and column its nulls, exact distinct values and the type that all values have."""
-    places = F.explode(F.sequence(F.lit(0), _by_kind(len) - 1))
     values = (
         parsed.where(F.isnull("reason"))
-        .withColumn("place", places)
-        .groupBy("kind", "place", F.get("cells", F.col("place")).alias("value"))
+        .select("kind", F.inline(F.arrays_zip("columns", "cells")).alias("column_name", "cell"))
+        .groupBy("kind", "column_name", text.non_empty("cell").alias("value"))
         .agg(F.count("*").alias("records"))
     )
     value, distinct = F.col("value"), F.count("value")
@@ -144,14 +155,12 @@ def column_profile(parsed: DataFrame) -> DataFrame:
         integer=F.bool_and(value.rlike(r"^-?[0-9]+\z")),
         text=F.lit(True),
     )
-    profile = values.groupBy("kind", "place").agg(
-        F.get(_by_kind(list), F.col("place")).alias("column_name"),
+    return values.groupBy("kind", "column_name").agg(
         F.sum("records").alias("n_records"),
-        F.sum(F.when(value.isNull(), F.col("records")).otherwise(0)).alias("n_null"),
+        sum_or_zero(F.when(value.isNull(), F.col("records"))).alias("n_null"),
         distinct.alias("n_distinct"),
         value_type.alias("value_type"),
     )
-    return profile.drop("place")
 
 
 def check_join_mode(mode: str) -> None:

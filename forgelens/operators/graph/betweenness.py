@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from forgelens.functions.values import present
 from forgelens.operators.graph.edges import degrees, neighbours
 from forgelens.operators.ordered import with_rank
-from forgelens.operators.skew import PinnedRows, skew_join
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.operators.skew import RepeatedJoin, skew_join
+from forgelens.sources.scratch import LoopState, materialize, materialize_measuring
 
 # By Bernstein's inequality an estimate from this many pairs is off by more than 0.01 plus 10%
 # with a probability below one in a million.
@@ -29,7 +29,9 @@ def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS, seed: int = 0) ->
     n = measured["n"]
     if n < 3:
         return nodes.select(F.col("node").alias("login"), "degree", F.lit(0.0).alias("betweenness"))
-    onward = skew_join(adjacent, nodes.select(F.col("node").alias("neighbour"), "degree"), ["neighbour"])
+    # No path leads through somebody with a single link, so searches never step onto one.
+    passable = nodes.where(F.col("degree") > 1).select(F.col("node").alias("neighbour"), "degree")
+    onward = skew_join(adjacent, passable, ["neighbour"])
     paths = _shortest_paths(_draw_pairs(nodes, n, pairs, seed), materialize(onward), seed)
     inner = F.slice("path", 2, F.size("path") - 2)
     visits = paths.select(F.explode(inner).alias("node")).groupBy("node").agg(F.count("*").alias("visits"))
@@ -61,13 +63,11 @@ def _shortest_paths(searches: DataFrame, onward: DataFrame, seed: int) -> DataFr
     of shortest ``routes`` from that side and one of them as ``path``. Where the sides meet, the node
     loses its side and its path runs from end to end.
     """
-    still_open = True
-    with PinnedRows(onward, ["node"]) as around:
-        searches = materialize(searches)
-        while still_open:
-            searches, measured = materialize_measuring(_advance(searches, around, seed), open=F.count("side"))
-            still_open = measured["open"] > 0
-    return searches.groupBy("pair").agg(F.min_by("path", _lot(seed, "pair", "node")).alias("path"))
+    state = LoopState(searches, open=F.count("side"))
+    with RepeatedJoin(onward, ["node"]) as around:
+        while state.figures["open"]:
+            state.update(_advance(state.rows, around, seed), open=F.count("side"))
+    return state.rows.groupBy("pair").agg(F.min_by("path", _lot(seed, "pair", "node")).alias("path"))
 
 
 def _lot(seed: int, *identity: str) -> Column:
@@ -76,7 +76,7 @@ def _lot(seed: int, *identity: str) -> Column:
     return -F.ln(uniform) / F.col("routes")
 
 
-def _advance(searches: DataFrame, around: PinnedRows, seed: int) -> DataFrame:
+def _advance(searches: DataFrame, around: RepeatedJoin, seed: int) -> DataFrame:
     """Grow the cheaper side of every open search by one level; finished ones keep only their meetings."""
     cost = [F.sum(F.when((F.col("side") == side) & (F.col("age") == 0), F.col("degree"))) for side in (0, 1)]
     is_open = F.count("side") == F.count("*")

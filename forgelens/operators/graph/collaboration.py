@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
-from forgelens.operators.skew import skew_join
+from forgelens.operators.skew import skew_join, tiled_join
 from forgelens.sources.scratch import materialize
 
-PEOPLE_PER_TILE = 500
-
 
 def _repo_counts(members: DataFrame) -> DataFrame:
     return members.groupBy("login").agg(F.count("*").alias("repos"))
@@ -32,7 +30,7 @@ def follow_density(members: DataFrame, edges: DataFrame) -> DataFrame:
         edges = skew_join(edges, reach, [end])
     narrow, wide = F.least("source_reach", "target_reach"), F.greatest("source_reach", "target_reach")
     oriented = materialize(edges.select(narrow.login.alias("login"), wide.login.alias("other")))
-    tried = skew_join(oriented, members, ["login"]).select("repo", F.col("other").alias("login"))
+    tried = tiled_join(oriented, members, ["login"]).select("repo", F.col("other").alias("login"))
     inside = tried.groupBy("repo", "login").agg(F.count("*").alias("edges")).join(members, ["repo", "login"], "left_semi")
     links = inside.groupBy("repo").agg(F.sum("edges").alias("follow_links"))
     size = F.col("team_size")
@@ -40,7 +38,7 @@ def follow_density(members: DataFrame, edges: DataFrame) -> DataFrame:
     return teams.withColumn("density", F.col("follow_links") / (size.cast("double") * (size - 1)))
 
 
-def co_contributors(members: DataFrame, people_per_tile: int = PEOPLE_PER_TILE) -> DataFrame:
+def co_contributors(members: DataFrame) -> DataFrame:
     """Every pair of people who share two or more repositories, with the Jaccard index of their repositories.
 
     This is an exact overlap join with a prefix filter (Chaudhuri et al., ICDE 2006). Two people who
@@ -52,7 +50,7 @@ def co_contributors(members: DataFrame, people_per_tile: int = PEOPLE_PER_TILE)
     sized = materialize(skew_join(members, _team_sizes(members), ["repo"]))
     people = sized.groupBy("login").agg(F.count("*").alias("repos"), F.max(F.struct("team_size", "repo")).alias("largest"))
     others = skew_join(members, people, ["login"]).where(F.col("repo") != F.col("largest.repo"))
-    candidates = materialize(_meetings(materialize(others), people_per_tile))
+    candidates = materialize(_meetings(materialize(others)))
 
     # Of the two repositories set aside, only the smaller can be shared.
     a, b = F.col("a"), F.col("b")
@@ -69,15 +67,8 @@ def co_contributors(members: DataFrame, people_per_tile: int = PEOPLE_PER_TILE)
     )
 
 
-def _meetings(entries: DataFrame, people_per_tile: int) -> DataFrame:
-    """How often two people meet outside their largest repositories; big teams are matched tile by tile."""
-    bands = entries.groupBy("repo").agg(F.ceil(F.count("*") / people_per_tile).alias("bands"))
-    banded = skew_join(entries, bands, ["repo"]).select(
-        "repo",
-        F.struct("login", "repos", "largest").alias("person"),
-        F.pmod(F.xxhash64("login"), "bands").alias("own_band"),
-        F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("other_band"),
-    )
-    left, right = banded.toDF("repo", "a", "band_a", "band_b"), banded.toDF("repo", "b", "band_b", "band_a")
-    met = left.join(right.hint("merge"), ["repo", "band_a", "band_b"]).where(F.col("a.login") < F.col("b.login"))
-    return met.groupBy("a", "b").agg(F.count("*").alias("meetings"))
+def _meetings(entries: DataFrame) -> DataFrame:
+    """How often two people, ``a`` and ``b``, meet in repositories that are the largest of neither."""
+    people = entries.select("repo", F.struct("login", "repos", "largest"))
+    met = tiled_join(people.toDF("repo", "a"), people.toDF("repo", "b"), ["repo"])
+    return met.where(F.col("a.login") < F.col("b.login")).groupBy("a", "b").agg(F.count("*").alias("meetings"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forgelens.functions.values import sum_or_zero
 from forgelens.operators.graph.components import flatten_levels, renamed
 from forgelens.operators.graph.edges import neighbours
-from forgelens.operators.skew import PinnedRows, skew_join
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.operators.skew import RepeatedJoin, skew_join
+from forgelens.sources.scratch import LoopState, materialize
 
 # If all nodes moved at once, neighbours would swap places for ever.
 MOVING_PERCENT = 60
@@ -40,19 +40,19 @@ def communities(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
 def _move_nodes(ties: DataFrame, tolerance: float, seed: int) -> tuple[DataFrame, int]:
     """One level: (node, group) starting from singletons, and the number of sweeps that took."""
     singletons = ties.groupBy("node").agg(F.col("node").alias("group"), F.sum("weight").alias("strength"))
-    nodes, measured = materialize_measuring(singletons, volume=sum_or_zero("strength"))
-    volume = max(measured["volume"], 1)
-    between = skew_join(ties.where(F.col("node") != F.col("neighbour")), nodes.select("node", "strength"), ["node"])
-    with PinnedRows(materialize(between), ["neighbour"]) as around:
+    nodes = LoopState(singletons, volume=sum_or_zero("strength"))
+    volume = max(nodes.figures["volume"], 1)
+    between = skew_join(ties.where(F.col("node") != F.col("neighbour")), nodes.rows.drop("group"), ["node"])
+    with RepeatedJoin(materialize(between), ["neighbour"]) as around:
         for sweep in range(1, SWEEPS_PER_LEVEL + 1):
-            moved = _sweep(nodes, around, volume, seed * SWEEPS_PER_LEVEL + sweep)
-            nodes, measured = materialize_measuring(moved, open_gain=sum_or_zero("gain"))
-            if 2 * measured["open_gain"] / volume < tolerance:
+            moved = _sweep(nodes.rows, around, volume, seed * SWEEPS_PER_LEVEL + sweep)
+            nodes.update(moved, open_gain=sum_or_zero("gain"))
+            if 2 * nodes.figures["open_gain"] / volume < tolerance:
                 break
-    return nodes.select("node", "group"), sweep
+    return nodes.rows.select("node", "group"), sweep
 
 
-def _sweep(nodes: DataFrame, around: PinnedRows, volume: int, seed: int) -> DataFrame:
+def _sweep(nodes: DataFrame, around: RepeatedJoin, volume: int, seed: int) -> DataFrame:
     """Let a random share of the nodes take their best group; ``gain`` is what each could have won."""
     totals = nodes.groupBy("group").agg(F.sum("strength").alias("group_strength"))
     placed = skew_join(nodes.select("node", "group", "strength"), totals, ["group"])

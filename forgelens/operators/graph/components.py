@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.graph.edges import neighbours
+from forgelens.operators.graph.edges import neighbours, ordered_ends
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.sources.scratch import LoopState, materialize
 
 
 def renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
@@ -33,15 +33,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     That removes a constant share of the nodes on average, so even long chains need few levels.
     """
     levels: list[DataFrame] = []
-    links, remaining = materialize(links), True
-    while remaining:
-        lots = (F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("node")) for end in ("node", "neighbour"))
-        groups = materialize(neighbours(links).groupBy("node").agg(F.min(F.least(*lots)).node.alias("group")))
+    remaining = LoopState(links)
+    while not levels or remaining.figures["links"]:
+        seed = F.lit(len(levels))
+        lowest = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in ("node", "neighbour")))
+        groups = materialize(neighbours(remaining.rows).groupBy("node").agg(F.min(lowest).node.alias("group")))
         levels.append(groups)
-        between = renamed(renamed(links, "source", groups), "target", groups).where(F.col("source") != F.col("target"))
-        ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-        links, measured = materialize_measuring(between.select(*ends).distinct(), links=F.count("*"))
-        remaining = measured["links"] > 0
+        merged = renamed(renamed(remaining.rows, "source", groups), "target", groups)
+        between = merged.where(F.col("source") != F.col("target")).select(*ordered_ends())
+        remaining.update(between.distinct(), links=F.count("*"))
     return flatten_levels(levels)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import degrees, neighbours
-from forgelens.operators.skew import PinnedRows
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.operators.skew import RepeatedJoin
+from forgelens.sources.scratch import LoopState, materialize
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
@@ -19,12 +19,13 @@ def core_numbers(links: DataFrame) -> DataFrame:
     """
     adjacent = materialize(neighbours(links))
     total = F.sum("core_number")
-    nodes, measured = materialize_measuring(degrees(adjacent).withColumn("core_number", F.col("degree")), total=total)
+    nodes = LoopState(degrees(adjacent).withColumn("core_number", F.col("degree")), total=total)
     at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("value")))
     before = None
-    with PinnedRows(adjacent, ["neighbour"]) as around:
-        while measured != before:
-            values = nodes.select(F.col("node").alias("neighbour"), F.col("core_number").alias("value"))
+    with RepeatedJoin(adjacent, ["neighbour"]) as around:
+        while nodes.figures != before:
+            before = nodes.figures
+            values = nodes.rows.select(F.col("node").alias("neighbour"), F.col("core_number").alias("value"))
             lowered = (
                 around.join(values)
                 .groupBy("node", "value")
@@ -33,6 +34,5 @@ def core_numbers(links: DataFrame) -> DataFrame:
                 .groupBy("node")
                 .agg(F.sum("neighbours").alias("degree"), F.max(F.least("value", "at_least")).alias("core_number"))
             )
-            before = measured
-            nodes, measured = materialize_measuring(lowered, total=total)
-    return nodes.withColumnRenamed("node", "login")
+            nodes.update(lowered, total=total)
+    return nodes.rows.withColumnRenamed("node", "login")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import directed_degrees
-from forgelens.operators.skew import PinnedRows
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.operators.skew import RepeatedJoin
+from forgelens.sources.scratch import LoopState, materialize
 
 
 def hops_to_hub(edges: DataFrame) -> DataFrame:
@@ -17,16 +19,16 @@ def hops_to_hub(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     most_followed = F.min(F.struct(-F.col("followers"), "login")).login
-    people, found = materialize_measuring(directed_degrees(edges), hub=most_followed)
-    hub = F.lit(found["hub"]).cast("string")
-    people = people.select("login", F.when(F.col("login") == hub, 0).alias("hops"))
-    hops, newly_reached = 0, 1
-    with PinnedRows(edges, ["target"]) as follows:
-        while newly_reached:
-            frontier = people.where(F.col("hops") == hops).select(F.col("login").alias("target"))
-            hops += 1
+    people = LoopState(directed_degrees(edges), hub=most_followed)
+    hub = F.lit(people.figures["hub"]).cast("string")
+    known = people.rows.select("login", F.when(F.col("login") == hub, 0).alias("hops"))
+    with RepeatedJoin(edges, ["target"]) as follows:
+        for hops in count(1):
+            frontier = known.where(F.col("hops") == hops - 1).select(F.col("login").alias("target"))
             reached = follows.join(frontier).select(F.col("source").alias("login"), F.lit(hops).alias("hops"))
-            nearest = people.unionByName(reached).groupBy("login").agg(F.min("hops").alias("hops"))
-            people, measured = materialize_measuring(nearest, new=F.count_if(F.col("hops") == hops))
-            newly_reached = measured["new"]
-    return people.select("login", hub.alias("hub"), "hops")
+            nearest = known.unionByName(reached).groupBy("login").agg(F.min("hops").alias("hops"))
+            people.update(nearest, new=F.count_if(F.col("hops") == hops))
+            known = people.rows
+            if not people.figures["new"]:
+                break
+    return known.select("login", hub.alias("hub"), "hops")

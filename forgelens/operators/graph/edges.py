@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.events import FOLLOW, of_type
@@ -19,12 +19,16 @@ def follow_edges(events: DataFrame) -> DataFrame:
     return follow_pairs(events).where(F.col("source") != F.col("target")).distinct()
 
 
+def ordered_ends() -> list[Column]:
+    """An edge's ends without its direction: ``source`` is the one that sorts first."""
+    return [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
+
+
 def follow_links(events: DataFrame) -> DataFrame:
     """One row per linked pair, ``source`` before ``target``; ``mutual`` if each follows the other."""
     forward = F.col("source") < F.col("target")
-    pair = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     others = follow_pairs(events).where(F.col("source") != F.col("target"))
-    return others.groupBy(*pair).agg((F.bool_or(forward) & F.bool_or(~forward)).alias("mutual"))
+    return others.groupBy(*ordered_ends()).agg((F.bool_or(forward) & F.bool_or(~forward)).alias("mutual"))
 
 
 def neighbours(links: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.values import sum_or_zero
 from forgelens.operators.graph.edges import directed_degrees
-from forgelens.operators.skew import PinnedRows
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.operators.skew import RepeatedJoin
+from forgelens.sources.scratch import LoopState, materialize
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,23 +19,23 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """
     edges = materialize(edges)
     is_idle = F.col("following") == 0
-    people, sizes = materialize_measuring(
-        directed_degrees(edges).withColumn("received", F.lit(0.0)), people=F.count("*"), idle=F.count_if(is_idle)
-    )
-    n_people = max(sizes["people"], 1)
+    start = directed_degrees(edges).withColumn("received", F.lit(0.0))
+    people = LoopState(start, n=F.count("*"), idle=F.count_if(is_idle))
+    n_people, n_idle = max(people.figures["n"], 1), people.figures["idle"]
     # A score is the part that everybody gets alike plus what the person received from followers.
     alike, received_by_idle = 1 / n_people, 0.0
-    with PinnedRows(edges, ["source"]) as follows:
+    with RepeatedJoin(edges, ["source"]) as follows:
         for _ in range(iterations):
             share = damping * (F.col("received") + alike) / F.col("following")
-            shares = follows.join(people.where(~is_idle).select(F.col("login").alias("source"), share.alias("received")))
+            givers = people.rows.where(~is_idle).select(F.col("login").alias("source"), share.alias("received"))
             updated = (
-                shares.select(F.col("target").alias("login"), "received")
-                .unionByName(people.drop("received"), allowMissingColumns=True)
+                follows.join(givers)
+                .select(F.col("target").alias("login"), "received")
+                .unionByName(people.rows.drop("received"), allowMissingColumns=True)
                 .groupBy("login")
                 .agg(*(sum_or_zero(name).alias(name) for name in ("following", "followers", "received")))
             )
-            alike = (1 - damping + damping * (alike * sizes["idle"] + received_by_idle)) / n_people
-            people, measured = materialize_measuring(updated, idle=sum_or_zero(F.when(is_idle, F.col("received"))))
-            received_by_idle = measured["idle"]
-    return people.select("login", "followers", (F.col("received") + alike).alias("score"))
+            alike = (1 - damping + damping * (alike * n_idle + received_by_idle)) / n_people
+            people.update(updated, received_by_idle=sum_or_zero(F.when(is_idle, F.col("received"))))
+            received_by_idle = people.figures["received_by_idle"]
+    return people.rows.select("login", "followers", (F.col("received") + alike).alias("score"))

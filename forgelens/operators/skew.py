@@ -7,7 +7,7 @@ misses the usual case here, a join with an aggregate, so hot keys are salted exp
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,11 @@ from forgelens.sources.scratch import materialize
 
 ROWS_PER_SALT = 1000
 
+# Salts land in partitions by hash, so it takes a few per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
+
+def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -29,68 +31,88 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-class SkewedRows:
-    """Rows with possibly hot ``keys``, to be joined with tables that have few rows per key.
+@dataclass(frozen=True)
+class HotKeys:
+    """The most frequent keys of a table, each with the number of salts that its rows are spread over.
 
-    A hot key's rows are spread over several salts by a hash of their content, which gives the
-    same answer when a lost task is rerun. Identical rows share a salt, so count those first.
+    With P shuffle partitions only the P most frequent keys can fill more than one. The list is
+    therefore bounded by a setting and can be broadcast; all other keys simply keep one salt.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = rows
-        self.keys = list(keys)
+    salts: DataFrame
+    keys: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the keys of ``rows``; no other column is read."""
+        size, partitions = F.col("_rows"), _partitions(rows)
+        sizes = rows.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        largest = sizes.where(size > ROWS_PER_SALT).orderBy(size.desc(), *keys).limit(partitions)
+        salts = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
+        return cls(largest.select(*keys, salts.alias("_salts")), list(keys))
 
-    def join(self, lookup: DataFrame, how: str = "inner", sized_like: DataFrame | None = None) -> DataFrame:
-        """An inner, left, semi or anti join. A lookup small enough to broadcast needs no salt.
+    def spread(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row one of its key's salts. Rows with a null key match nothing and may go anywhere.
 
-        ``sized_like`` is a table as large as the lookup, for lookups whose size Spark cannot estimate.
+        The salt is a hash of the row, so a task that is lost and rerun gives the same answer.
+        Identical rows share a salt; they should be counted first or carry an id.
         """
-        if fits_broadcast(lookup if sized_like is None else sized_like):
-            return self.rows.join(F.broadcast(lookup), self.keys, how)
-        hot_keys, salted_rows = self._salting
-        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-        replicated = lookup.join(F.broadcast(hot_keys), self.keys, "left").withColumn("_salt", every_salt)
-        return salted_rows.join(replicated.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
-
-    @cached_property
-    def _salting(self) -> tuple[DataFrame, DataFrame]:
-        hot_keys = self._hot_keys()
-        return hot_keys, self._salted(hot_keys)
-
-    def _hot_keys(self) -> DataFrame:
-        """Of P partitions' rows, only the P most frequent keys can fill one: a bounded broadcast."""
-        partitions = shuffle_partitions(self.rows)
-        sizes = self.rows.where(present(*self.keys)).groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        largest = sizes.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *self.keys).limit(partitions)
-        salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * partitions))
-        return largest.select(*self.keys, salts.alias("_salts"))
-
-    def _salted(self, hot_keys: DataFrame) -> DataFrame:
-        """Rows with a null key match nothing, so they may go anywhere."""
-        anywhere = F.when(~present(*self.keys), 4 * shuffle_partitions(self.rows))
-        salt = F.pmod(F.xxhash64(*self.rows.columns), F.coalesce("_salts", anywhere, F.lit(1)))
-        return self.rows.join(F.broadcast(hot_keys), self.keys, "left").withColumn("_salt", salt).drop("_salts")
-
-
-class PinnedRows(SkewedRows):
-    """``SkewedRows`` for a loop of joins: salted, shuffled and sorted once, then cached until the block ends."""
-
-    @cached_property
-    def _salting(self) -> tuple[DataFrame, DataFrame]:
-        hot_keys, join_keys = materialize(self._hot_keys()), [*self.keys, "_salt"]
-        return hot_keys, self._salted(hot_keys).repartition(*join_keys).sortWithinPartitions(*join_keys).persist()
-
-    def __enter__(self) -> PinnedRows:
-        return self
+        anywhere = F.when(~present(*self.keys), SALTS_PER_PARTITION * _partitions(rows))
+        chosen = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", anywhere, F.lit(1)))
+        return rows.join(F.broadcast(self.salts), self.keys, "left").withColumn(salt, chosen).drop("_salts")
 
-    def __exit__(self, *_) -> None:
-        if "_salting" in vars(self):
-            self._salting[1].unpersist()
+    def replicate(self, partners: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row of the other side for every salt of its key."""
+        every = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        return partners.join(F.broadcast(self.salts), self.keys, "left").withColumn(salt, every).drop("_salts")
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, with a ``lookup`` that has few rows per key."""
-    return SkewedRows(rows, keys).join(lookup, how)
+    """Join (inner, left, semi or anti) ``rows`` with possibly hot keys to a ``lookup`` with few rows per key."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = HotKeys.of(rows, keys)
+    return hot.spread(rows, "_salt").join(hot.replicate(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or both; its matches are made tile by tile.
+
+    The number of partitions is fixed, because a small input can have a very large output.
+    """
+    hot_left, hot_right = HotKeys.of(left, keys), HotKeys.of(right, keys)
+    tile, partitions = [*keys, "_row", "_column"], _partitions(left)
+    left = hot_right.replicate(hot_left.spread(left, "_row"), "_column").repartition(partitions, *tile)
+    right = hot_left.replicate(hot_right.spread(right, "_column"), "_row").repartition(partitions, *tile)
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+
+
+class RepeatedJoin:
+    """``skew_join`` for a loop: ``rows`` are salted, shuffled and sorted at most once, and cached for the block."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, list(keys)
+        self._hot: HotKeys | None = None
+        self._cached: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def join(self, lookup: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """An inner join. ``sized_like`` is a table at least as large as a lookup that Spark cannot size."""
+        if fits_broadcast(lookup if sized_like is None else sized_like):
+            return self._rows.join(F.broadcast(lookup), self._keys)
+        salted = [*self._keys, "_salt"]
+        if self._hot is None:
+            hot = HotKeys.of(self._rows, self._keys)
+            self._hot = replace(hot, salts=materialize(hot.salts))
+            spread = self._hot.spread(self._rows, "_salt")
+            self._cached = spread.repartition(*salted).sortWithinPartitions(*salted).persist()
+        return self._cached.join(self._hot.replicate(lookup, "_salt"), salted).drop("_salt")
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -103,6 +125,6 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Undo a counting of identical rows; the copies of a hot row are made by many tasks."""
     starts = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(ROWS_PER_SALT)))
-    chunks = rows.withColumn("_start", starts).repartition(*rows.columns, "_start")
+    chunks = rows.withColumn("_start", starts).repartition(_partitions(rows), *rows.columns, "_start")
     copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_start"), F.lit(ROWS_PER_SALT)))
     return chunks.withColumn("_copy", F.explode(copies)).drop(count, "_start", "_copy")

@@ -12,6 +12,7 @@ from forgelens.operators.captures import latest_answers
 from forgelens.sources.scratch import materialize
 
 HOURS = 24
+_ATTEMPTS = 10
 
 
 def day_shapes(profiles: DataFrame) -> DataFrame:
@@ -36,12 +37,16 @@ def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFram
 
 def _centres(shapes: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     """Equal shapes become one weighted point, so that a crowd of them cannot hide the rare ones."""
-    points = materialize(shapes.groupBy("shape").agg(F.count("*").alias("users")))
+    points = materialize(shapes.groupBy("shape").agg(F.count("*").alias("users")).sortWithinPartitions("shape"))
     some = points.take(clusters + 1)
     if len(some) <= clusters:
         return [row.shape for row in some]
-    search = KMeans(k=clusters, seed=seed, weightCol="users", initSteps=3, maxIter=200, tol=1e-5)
-    model = search.fit(points.withColumn("features", array_to_vector("shape")))
+    search = KMeans(k=clusters, weightCol="users", maxIter=200, tol=1e-5)
+    # An unlucky start can leave a cluster empty; another seed then mends it.
+    for attempt in range(_ATTEMPTS):
+        model = search.setSeed(seed + attempt).fit(points.withColumn("features", array_to_vector("shape")))
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            break
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -26,10 +26,14 @@ def dated_pushes(events: DataFrame) -> DataFrame:
     return of_type(events, PUSH, having=["created_at", "login"])
 
 
+def clock_slot(at: Column | str, gap_minutes: int = SESSION_GAP_MINUTES) -> Column:
+    """The stretch of one gap's length that an instant lies in; pushes in the same one share a session."""
+    return floor_div(F.unix_micros(at), gap_minutes * MINUTE).alias("slot")
+
+
 def push_bursts(pushes: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
-    """Pushes summed up per clock slot of one gap's length; those of a slot always share a session."""
-    slot = floor_div(F.unix_micros("created_at"), gap_minutes * MINUTE).alias("slot")
-    bursts = pushes.groupBy(*keys, slot).agg(
+    """Pushes summed up per ``clock_slot``."""
+    bursts = pushes.groupBy(*keys, clock_slot("created_at", gap_minutes)).agg(
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("ended_at"),
         F.count("*").alias("pushes"),
@@ -38,6 +42,14 @@ def push_bursts(pushes: DataFrame, keys: Sequence[str], gap_minutes: int) -> Dat
     return bursts.drop("slot")
 
 
+def with_active_time(bursts: DataFrame, keys: Sequence[str], gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Add whether a burst ``continues`` a session, and the microseconds it adds to its session as ``active``."""
+    pause = micros_between(F.lag("ended_at").over(Window.partitionBy(*keys).orderBy("started_at")), "started_at")
+    continues = (F.col("pause") <= gap_minutes * MINUTE).eqNullSafe(True)
+    active = micros_between("started_at", "ended_at") + F.when(continues, F.col("pause")).otherwise(0)
+    return bursts.withColumn("pause", pause).withColumns({"continues": continues, "active": active})
+
+
 def merge_into_sessions(bursts: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
     """Unite bursts or earlier sessions, which may overlap, unless more than the gap lies between them."""
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
@@ -56,12 +68,12 @@ def time_in_repos(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     keys = ("login", "repo")
     bursts = push_bursts(dated_pushes(events).where(present("repo")), keys, gap_minutes)
     return (
-        merge_into_sessions(bursts, keys, gap_minutes)
+        with_active_time(bursts, keys, gap_minutes)
         .groupBy(*keys)
         .agg(
             (micros_between(F.min("started_at"), F.max("ended_at")) / SECOND).alias("span_seconds"),
-            F.count("*").alias("n_sessions"),
-            (F.sum(micros_between("started_at", "ended_at")) / SECOND).alias("active_seconds"),
+            F.count_if(~F.col("continues")).alias("n_sessions"),
+            (F.sum("active") / SECOND).alias("active_seconds"),
         )
     )
 
@@ -90,22 +102,20 @@ def commit_timing(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
     The median is read off a histogram of gap lengths. Distinct gaps add up to no more than the
     observed time, so a login has at most about the square root of that many.
     """
-    return push_recency(events, as_of).join(_median_gaps(push_instants(dated_pushes(events))), "login", "left")
+    pushes, count = dated_pushes(events), F.count("*")
+    recency = pushes.groupBy("login").agg(
+        count.alias("pushes"), *push_recency(F.min("created_at"), F.max("created_at"), count, as_of)
+    )
+    return recency.join(_median_gaps(push_instants(pushes)), "login", "left")
 
 
-def push_recency(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """``commit_timing`` without the median, which takes a single aggregation."""
-    first, last, pushes = F.min("created_at"), F.max("created_at"), F.count("*")
-    return (
-        dated_pushes(events)
-        .groupBy("login")
-        .agg(
-            pushes.alias("pushes"),
-            (micros_between(first, instant(as_of)) / DAY).alias("days_since_first"),
-            (micros_between(last, instant(as_of)) / DAY).alias("days_since_last"),
-            F.try_divide(micros_between(first, last) / SECOND, pushes - 1).alias("mean_gap_seconds"),
-        )
-    )
+def push_recency(first: Column, last: Column, pushes: Column, as_of: str) -> list[Column]:
+    """The days since the first and the last push, and the mean gap between pushes."""
+    return [
+        (micros_between(first, instant(as_of)) / DAY).alias("days_since_first"),
+        (micros_between(last, instant(as_of)) / DAY).alias("days_since_last"),
+        F.try_divide(micros_between(first, last) / SECOND, pushes - 1).alias("mean_gap_seconds"),
+    ]
 
 
 def _median_gaps(instants: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.cells import cell_value, raw_cells
-from forgelens.functions.values import first_reason, present
+from forgelens.functions.cells import split_cells
+from forgelens.functions.text import non_empty
+from forgelens.functions.values import computed_once, first_reason, present
 from forgelens.operators.skew import skew_join
 
 REPOSITORY_COLUMNS = ("repository_owner", "repository_url", "repository_name")
@@ -48,11 +49,11 @@ def delivered_entries(records: DataFrame) -> DataFrame:
     """The entries of delivered ';' lists; ``reason`` is set for records that give no entry."""
     lists = records.where((F.col("kind") == LIST_KIND) & (F.col("record_no") > 1))
     cells = F.col("cells")
-    return lists.withColumn("cells", raw_cells(F.col("raw_text"), ";")).select(
+    return lists.withColumn("cells", computed_once(split_cells(F.col("raw_text"), ";"))).select(
         (F.col("record_id") + _DELIVERED_IDS).alias("list_id"),
         F.lit("file").alias("source"),
         F.col("record_id").alias("source_id"),
-        *(cell_value(F.get(cells, place)).alias(name) for place, name in enumerate(REPOSITORY_COLUMNS)),
+        *(non_empty(F.get(cells, place)).alias(name) for place, name in enumerate(REPOSITORY_COLUMNS)),
         "file_name",
         "record_no",
         "raw_text",

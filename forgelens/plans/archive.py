@@ -12,30 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions import identity
-from forgelens.functions.values import present
+from forgelens.functions.values import present, sum_or_zero
 from forgelens.operators import archive, tracking
-from forgelens.operators.events import EVENT_PARTITIONS, ISSUES, PUSH, WATCH, of_type, with_partitions
+from forgelens.operators.events import EVENT_PARTITIONS, ISSUES, PUSH, WATCH, with_partitions
 from forgelens.operators.ordered import with_serial_ids
-from forgelens.sources.archives import read_archives, split_into_pieces, with_events
+from forgelens.sources.archives import parse_events, read_archives, split_into_pieces
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import literal_table, materialize
 from forgelens.sources.tables import SCHEMAS, has_table, read_table
 
 
-def _load(files: DataFrame, output: Output, table: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append the selected events of files not loaded before, and return the whole table.
+def _load(
+    files: DataFrame, output: Output, table: str, event_type: str | None, to_events: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append the events made of the objects (of one type, or all) in new files, and return the whole table.
 
-    The events, the quarantine and the list of loaded files are published together, so a file is
-    loaded exactly once however often the job is stopped or repeated. An unreadable file does not
-    count as loaded, and is tried again in case it was downloaded anew.
+    The events, the quarantine and the list of files (``<table>_files``) are published together, so
+    a file is loaded exactly once however often the job is stopped or repeated.
     """
-    pieces = with_events(split_into_pieces(output.unseen(f"{table}_files", files, ["path"])))
-    pieces = materialize(pieces.withColumn("text", F.when(F.isnull("created_at"), F.col("text"))))
-    quarantine = f"{table}_quarantine"
+    ledger = f"{table}_files"
+    pieces = split_into_pieces(archive.files_to_try(files, output.read(ledger)) if output.has(ledger) else files)
+    if event_type is not None:
+        pieces = pieces.where((F.col("type") == event_type) | F.isnull("created_at"))
+    pieces = materialize(pieces)
     with output.run() as run:
-        run.append(table, with_partitions(select(archive.dated_events(pieces))), EVENT_PARTITIONS)
-        run.append(quarantine, output.unseen(quarantine, archive.rejects(pieces), ["path", "pos", "reason"]))
-        run.append(f"{table}_files", archive.files_read(pieces))
+        run.append(table, with_partitions(to_events(archive.dated_objects(pieces))), EVENT_PARTITIONS)
+        run.append(f"{table}_quarantine", archive.rejects(pieces))
+        run.append(ledger, archive.files_tried(files, pieces))
     return output.read(table)
 
 
@@ -52,13 +55,14 @@ def import_archive(
     Events get an id and a load time, so the table can serve other jobs as their event store.
     Unreadable files, broken values and undated objects go to ``<table>_quarantine``.
     """
-    output = Output(spark, out_dir)
+    output, ledger = Output(spark, out_dir), f"{table}_files"
+    objects_so_far = output.read(ledger).agg(sum_or_zero("n_objects")).first()[0] if output.has(ledger) else 0
 
-    def as_stored(events: DataFrame) -> DataFrame:
-        numbered = with_serial_ids(events, "path", "pos", "event_id", output.last_id(table, "event_id"))
-        return numbered.withColumn("loaded_at", F.current_timestamp())
+    def as_stored(objects: DataFrame) -> DataFrame:
+        numbered = with_serial_ids(objects, "path", "pos", "event_id", after=objects_so_far)
+        return parse_events(numbered).withColumn("loaded_at", F.current_timestamp())
 
-    loaded = _load(read_archives(spark, data_dir, archive_dir), output, table, as_stored)
+    loaded = _load(read_archives(spark, data_dir, archive_dir), output, table, None, as_stored)
     return loaded.select(
         "path", "pos", "type", "created_at", identity.login().alias("login"), identity.repo().alias("repo")
     )
@@ -73,7 +77,8 @@ def import_tracked_issues(
         read_archives(spark, data_dir, archive_dir),
         Output(spark, out_dir),
         "issues",
-        lambda events: archive.tracked_events(events, tracked, ISSUES, "/issues"),
+        ISSUES,
+        lambda objects: archive.tracked_events(parse_events(objects), tracked, "/issues"),
     )
     issue = F.col("payload_issue").alias("issue")
     return loaded.select("path", "pos", "repository_url", "created_at", issue, "payload.number", "payload.action")
@@ -88,7 +93,8 @@ def import_tracked_pushes(
         read_archives(spark, data_dir, archive_dir),
         Output(spark, out_dir),
         "pushes",
-        lambda events: archive.tracked_events(events, tracked, PUSH, "/compare"),
+        PUSH,
+        lambda objects: archive.tracked_events(parse_events(objects), tracked, "/compare"),
     )
     return loaded.select(
         "path",
@@ -115,19 +121,19 @@ def import_watch_events(
     """
     tracked = read_table(spark, data_dir, "tracked_repos")
 
-    def select(events: DataFrame) -> DataFrame:
-        watches = tracking.with_tracked_flag(of_type(events, WATCH), tracked, "url")
+    def as_watches(objects: DataFrame) -> DataFrame:
+        watches = tracking.with_tracked_flag(parse_events(objects), tracked, "url")
         return watches.where("tracked") if tracked_only else watches
 
     table = "tracked_stargazing" if tracked_only else "stargazing"
-    loaded = _load(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), table, select)
+    loaded = _load(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), table, WATCH, as_watches)
     login = identity.login().alias("login")
     return loaded.select("path", "pos", "created_at", "url", login, "repository.stargazers", "tracked")
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
     """Tell for every archive whether it is readable, and how many events and bad values it holds."""
-    return archive.audit(with_events(split_into_pieces(read_archives(spark, data_dir, archive_dir))))
+    return archive.audit(split_into_pieces(read_archives(spark, data_dir, archive_dir)))
 
 
 def archive_gaps(

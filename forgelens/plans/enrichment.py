@@ -58,7 +58,8 @@ def _insert_documents(output: Output, store: DataFrame, documents: DataFrame) ->
         run.append("issue_labels", output.unseen("issue_labels", store, ["label_doc_id"]))
     new = output.unseen("issue_labels", documents, ["issue"])
     with output.run() as run:
-        return run.append("issue_labels", new.to(store.schema))
+        run.append("issue_labels", new.to(store.schema))
+    return run.written("issue_labels")
 
 
 def import_api_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

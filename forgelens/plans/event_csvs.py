@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import URL_PREFIXES
 from forgelens.operators import event_csvs
-from forgelens.operators.event_csvs import ACTIVITY_KINDS, CHECKED_VALUES, KINDS, STAGE_SCHEMA, kinds_with
+from forgelens.operators.event_csvs import ACTIVITY_KINDS, KINDS, STAGE_SCHEMA, for_kinds
 from forgelens.operators.ordered import with_serial_ids
 from forgelens.operators.skew import skew_join
 from forgelens.operators.tracking import LIST_KIND
 from forgelens.sources.csv_files import read_csv_files
 from forgelens.sources.exports import CsvFormat
+from forgelens.sources.files import Location
 from forgelens.sources.outputs import Output
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import literal_table, materialize
 from forgelens.sources.tables import read_table
 
 STAGE_CSV = CsvFormat(quote_all=False)
@@ -28,17 +29,22 @@ def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     A file's name starts with its kind, as in ``member-adds.csv`` or ``repositories-07.csv``.
     """
-    output, name = Output(spark, out_dir), "csv_records"
-    separators = {**dict.fromkeys(KINDS, ","), LIST_KIND: ";"}
-    files = reduce(DataFrame.union, (read_csv_files(spark, data_dir, *dialect) for dialect in separators.items()))
-    new = materialize(files)
-    starts = output.unseen(name, new.groupBy("file_name").agg(F.min("place").alias("start")), ["file_name"])
-    records = skew_join(new, starts, ["file_name"]).select(
-        "kind", "file_name", (F.col("place") - F.col("start") + 1).alias("record_no"), "raw_text"
-    )
+    output, table = Output(spark, out_dir), "csv_records"
+    listing = literal_table(spark, [(name,) for name in Location(spark, data_dir).names()], "file_name string")
+    new_names = [row.file_name for row in output.unseen(table, listing, ["file_name"]).collect()]
+    last_id = (output.read(table).agg(F.max("record_id")).first()[0] if output.has(table) else None) or 0
+
+    def new_records(kind: str) -> DataFrame:
+        paths = [f"{data_dir}/{name}" for name in new_names if fnmatchcase(name, f"{kind}*.csv")]
+        return read_csv_files(spark, paths, ";" if kind == LIST_KIND else ",").withColumn("kind", F.lit(kind))
+
+    new = materialize(for_kinds(new_records, [*KINDS, LIST_KIND]))
+    starts = new.groupBy("file_name").agg(F.min("place").alias("start"))
+    record_no = (F.col("place") - F.col("start") + 1).alias("record_no")
+    records = skew_join(new, starts, ["file_name"]).select("kind", "file_name", record_no, "raw_text")
     with output.run() as run:
-        run.append(name, with_serial_ids(records, "file_name", "record_no", "record_id", output.last_id(name, "record_id")))
-    return output.read(name)
+        run.append(table, with_serial_ids(records, "file_name", "record_no", "record_id", after=last_id), ["kind"])
+    return output.read(table)
 
 
 def _stages_from(stage: str | None) -> list[str]:
@@ -48,13 +54,11 @@ def _stages_from(stage: str | None) -> list[str]:
     return stages[stages.index(stage) :] if stage else stages
 
 
-def _write_stage(output: Output, normalized: DataFrame, kind: str) -> None:
+def _write_stage(output: Output, kind: str, rows: DataFrame) -> None:
     """Publish one kind's table with a report of its size, missing values, types and outermost rows."""
-    rows = normalized.where(F.col("kind") == kind)
-    checked = (name for name in CHECKED_VALUES if kind in kinds_with(name))
     report = F.struct(
         F.count("*").alias("rows"),
-        *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in checked),
+        *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in event_csvs.values_of(kind)),
         F.lit(STAGE_SCHEMA).alias("column_types"),
         F.min_by(F.struct(*rows.columns), "record_id").alias("first_row"),
         F.max_by(F.struct(*rows.columns), "record_id").alias("last_row"),
@@ -87,9 +91,8 @@ def normalize_event_csvs(
     parsed = event_csvs.parse(read_table(spark, data_dir, "csv_records"))
     with output.run() as run:
         run.replace("malformed_records", event_csvs.malformed(parsed))
-    normalized = materialize(event_csvs.normalize(parsed.where(F.col("kind").isin(stages)), url_prefixes))
     for kind in stages:
-        _write_stage(output, normalized, kind)
+        _write_stage(output, kind, event_csvs.normalize(parsed, kind, url_prefixes))
     return _read_stages(output, list(KINDS))
 
 
@@ -110,10 +113,10 @@ def repo_creation_join(
     """
     event_csvs.check_join_mode(mode)
     output, stages = Output(spark, out_dir), _stages_from(resume_from)
-    normalized = event_csvs.normalize(event_csvs.parse(read_table(spark, data_dir, "csv_records")), url_prefixes)
+    parsed = event_csvs.parse(read_table(spark, data_dir, "csv_records"))
     if "created" in stages:
-        _write_stage(output, normalized, "created")
-    activities = normalized.where(F.col("kind").isin(*ACTIVITY_KINDS))
+        _write_stage(output, "created", event_csvs.normalize(parsed, "created", url_prefixes))
+    activities = for_kinds(lambda kind: event_csvs.normalize(parsed, kind, url_prefixes), ACTIVITY_KINDS)
     joined = materialize(event_csvs.with_repo_creation(activities, _read_stages(output, ["created"]), mode))
     with output.run() as run:
         STAGE_CSV.write(joined, run.export_path("with_creation"), ["kind"])

@@ -33,8 +33,8 @@ def dedupe_event_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the kept rows in full as ``archive_events``, each with the number of copies it stands for.
     """
     with Output(spark, out_dir).run() as run:
-        kept = run.replace("archive_events", events.without_copies(read_table(spark, data_dir, "archive_events")))
-    return kept.select("event_id", "type", "created_at", "n_copies", "last_loaded_at")
+        run.replace("archive_events", events.without_copies(read_table(spark, data_dir, "archive_events")))
+    return run.written("archive_events").select("event_id", "type", "created_at", "n_copies", "last_loaded_at")
 
 
 def monthly_event_counts(spark: SparkSession, data_dir: str, *, start: str = STUDY_START) -> DataFrame:

@@ -67,5 +67,5 @@ def working_hour_clusters(
     """Group developers by the shape of their working day; ``cluster_shapes`` holds each group's mean and size."""
     assigned = workdays.assign_clusters(workdays.day_shapes(read_table(spark, data_dir, "usage_profiles")), clusters)
     with Output(spark, out_dir).run() as run:
-        means = run.replace("cluster_shapes", workdays.cluster_means(assigned))
-    return workdays.with_distances(assigned, means)
+        run.replace("cluster_shapes", workdays.cluster_means(assigned))
+    return workdays.with_distances(assigned, run.written("cluster_shapes"))

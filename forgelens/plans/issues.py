@@ -178,6 +178,7 @@ def issue_close_prediction(
     probability = prediction.learn(described.where(opened_at < instant(train_until)))
     newer = described.where((opened_at >= instant(predict_from)) & (opened_at < instant(predict_until)))
     with Output(spark, out_dir).run() as run:
-        predictions = run.replace("issue_close_prediction", newer.withColumn("probability", probability).drop("features"))
+        run.replace("issue_close_prediction", newer.withColumn("probability", probability).drop("features"))
+        predictions = run.written("issue_close_prediction")
         run.report(area_under_roc=prediction.area_under_roc(predictions))
     return predictions

@@ -108,8 +108,8 @@ def import_code_quality(spark: SparkSession, data_dir: str, out_dir: str | None
     documents = quality.commit_documents(read_events(spark, data_dir), read_table(spark, data_dir, "quality_reports"))
     new = materialize(output.unseen("commit_quality", documents, quality.COMMIT_KEY))
     with output.run() as run:
-        measured = run.append("commit_quality", new.where(present("files")).drop("runs"))
-        run.append("file_quality", quality.file_rows(measured))
+        run.append("commit_quality", new.where(present("files")).drop("runs"))
+        run.append("file_quality", quality.file_rows(new))
         with run.measuring(new.where(F.isnull("files")).drop("files"), failed_commits=F.count("*")) as failed:
             run.replace("failed_commits", failed)
     return output.read("file_quality")

@@ -26,7 +26,8 @@ def _write_worklist(output: Output, name: str, rows: DataFrame, order: list[str]
     filed = with_batches(rows, order, batch_size).withColumn("folder", floor_div(F.col("batch"), batches_per_folder))
     with output.run() as run:
         run.report(**{f"{name}_batches_per_folder": batches_per_folder})
-        return run.replace(name, filed, ["folder"]).drop("folder")
+        run.replace(name, filed, ["folder"])
+    return output.read(name).drop("folder")
 
 
 def read_batch(output: Output, name: str, batch: int) -> DataFrame:

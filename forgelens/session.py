@@ -1,18 +1,26 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark session that the jobs are tuned for. Results never depend on these settings."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
+# Fixed when the application starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "forgelens",
+    "spark.ui.enabled": "false",
+    # One job can need more generated classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied unless the cluster has chosen a value.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps min/max statistics for this encoding, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Late events always count, so streaming state never expires and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,13 +30,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session, filling in recommended settings that the cluster leaves open."""
-    conf = SparkConf().setAppName("forgelens").set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not given.contains(key):
+    """Start or reuse a session; ``settings`` take precedence over the ones above."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, VariantType
 
 from forgelens.functions.text import variant_string
 from forgelens.functions.times import parse_time
 from forgelens.sources.files import Location
-from forgelens.sources.splitting import PIECE_SCHEMA, split_archives
+from forgelens.sources.splitting import PIECES, split_archives
 from forgelens.sources.tables import ANY_FILE_AGE, EVENT_FIELDS, read_table, stream_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,37 +42,37 @@ def _relative_to(folder: str, files: DataFrame) -> DataFrame:
 
 
 def split_into_pieces(files: DataFrame) -> DataFrame:
-    """Cut archives into rows of ``PIECE_SCHEMA``: objects, broken values and one verdict per file.
+    """Cut archives into objects, broken values and one verdict per file (see ``splitting.PIECES``).
 
-    Gzip can only be unpacked by one task, so the pieces are spread out before they are parsed.
+    ``created_at`` is set for the objects with a readable time and for nothing else.
     """
-    return files.select("path", "content").mapInArrow(split_archives, PIECE_SCHEMA).repartition("path", "pos")
+    pieces = files.select("path", "content").mapInArrow(split_archives, from_arrow_schema(PIECES))
+    return pieces.withColumn("created_at", parse_time(F.col("time_text"))).drop("time_text")
 
 
-def with_events(pieces: DataFrame) -> DataFrame:
-    """Add the columns of ``EVENT_FIELDS``, which are null for pieces that are not objects.
+def parse_events(objects: DataFrame) -> DataFrame:
+    """Replace the objects' text by the rest of ``EVENT_FIELDS``; a field of an unexpected JSON type is null."""
+    fields = StructType([field for field in StructType.fromDDL(EVENT_FIELDS) if field.name not in objects.columns])
 
-    A field of an unexpected JSON type counts as missing, and so does an unreadable time.
-    """
-    event_type = StructType.fromDDL(EVENT_FIELDS)
-    document = F.col("document")
-    member = document.payload.member
-    columns = {field.name: _typed(document[field.name], field.dataType) for field in event_type}
-    columns.update(
-        created_at=parse_time(variant_string(document.created_at)),
-        actor=F.when(_is_object(document.actor), F.struct(_login_inside(document.actor).alias("login"))),
-        actor_text=variant_string(document.actor),
-        payload_issue=document.payload.issue,
-        payload=columns["payload"].withField("member", F.coalesce(variant_string(member), _login_inside(member))),
-    )
-    parsed = F.from_json(F.when(F.col("kind") == "object", F.col("text")), _document_type(event_type))
-    # Filters are not pushed through a generator, so each text is parsed exactly once.
-    return pieces.withColumn("document", F.explode(F.array(parsed))).withColumns(columns).drop("document")
-
-
-def _document_type(event_type: StructType) -> StructType:
+    def as_event(document: Column) -> Column:
+        member = document.payload.member
+        columns = {field.name: _typed(document[field.name], field.dataType) for field in fields}
+        columns.update(
+            actor=F.when(_is_object(document.actor), F.struct(_login_inside(document.actor).alias("login"))),
+            actor_text=variant_string(document.actor),
+            payload_issue=document.payload.issue,
+            payload=columns["payload"].withField("member", F.coalesce(variant_string(member), _login_inside(member))),
+        )
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+    # As a generator this parses each text once, and stays out of generated code too long for the JIT.
+    events = F.transform(F.array(F.from_json("text", _document_type(fields))), as_event)
+    return objects.select("*", F.inline(events)).drop("text")
+
+
+def _document_type(event_fields: StructType) -> StructType:
     """The shape of an event in the files: the actor is a string or an object, the issue is in the payload."""
-    fields = {field.name: _lenient(field.dataType) for field in event_type}
+    fields = {field.name: _lenient(field.dataType) for field in event_fields}
     del fields["actor_text"], fields["payload_issue"]
     fields["actor"] = VariantType()
     fields["payload"].add("issue", LongType())
@@ -82,7 +83,7 @@ def _lenient(data_type: DataType) -> DataType:
     """Text is read as a variant, because ``from_json`` would turn any JSON value into a string."""
     if isinstance(data_type, StructType):
         return StructType([StructField(field.name, _lenient(field.dataType)) for field in data_type])
-    return VariantType() if isinstance(data_type, StringType | TimestampType) else data_type
+    return VariantType() if isinstance(data_type, StringType) else data_type
 
 
 def _typed(value: Column, data_type: DataType) -> Column:

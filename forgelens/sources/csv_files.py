@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.sources.files import Location
 
-
-def read_csv_files(spark: SparkSession, folder: str, kind: str, separator: str) -> DataFrame:
-    """(kind, file_name, place, raw_text) of the files ``<kind>*.csv``; ``place`` rises within a file.
+def read_csv_files(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
+    """(file_name, place, raw_text) of every record; ``place`` rises by one within a file.
 
     Quoted cells may hold line breaks, so Spark reads each file in one task. Nothing but the record
     boundaries is worked out there.
     """
     # The reader hands over untouched every record that does not fit the schema: all but single cells.
     reader = spark.read.schema("only_cell string, unfit string").options(columnNameOfCorruptRecord="unfit")
-    paths = [f"{folder}/{name}" for name in Location(spark, folder).names() if fnmatchcase(name, f"{kind}*.csv")]
-    records = reader.csv(paths, sep=separator, escape='"', multiLine=True)
+    records = reader.csv(list(paths), sep=separator, escape='"', multiLine=True)
     single = F.concat_ws("", F.lit('"'), F.replace("only_cell", F.lit('"'), F.lit('""')), F.lit('"'))
     return records.select(
-        F.lit(kind).alias("kind"),
         "_metadata.file_name",
         F.monotonically_increasing_id().alias("place"),
         F.coalesce("unfit", single).alias("raw_text"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,8 +46,18 @@ class Location:
         if not self._system.rename(self._path, other._path):
             raise OSError(f"could not rename {self.qualified()} to {other.qualified()}")
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends; refuses an existing path."""
+
+class TemporaryFolder(Location):
+    """A new folder of a random name, gone when the application ends. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/forgelens-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists() or not self._system.mkdirs(self._path):
-            raise FileExistsError(self.qualified())
+            raise FileExistsError(self.path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

@@ -17,6 +17,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,9 +37,10 @@ class MissingTableError(FileNotFoundError):
 
 
 class Run:
-    """One attempt to write a job's tables. ``replace`` and ``append`` return the rows as written."""
+    """One attempt to write a job's tables."""
 
-    def __init__(self, folder: str, number: int):
+    def __init__(self, spark: SparkSession, folder: str, number: int):
+        self._spark = spark
         self._folder = folder
         self.number = number
         self.tables: dict[str, dict] = {}
@@ -47,15 +49,15 @@ class Run:
     def export_path(self, name: str) -> str:
         """The folder for this run's version of an export, which replaces the earlier ones."""
         self.tables[name] = {"mode": "replace"}
-        return f"{self._folder}/{name}/run={self.number}"
+        return self._path(name)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, partition_by, mode="replace")
+        self._write(name, rows, partition_by, mode="replace")
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table."""
-        return self._write(name, rows, partition_by, mode="append")
+        self._write(name, rows, partition_by, mode="append")
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
         """Add ``rows`` in place of those with the same keys, and take out the rows in ``remove``.
@@ -67,6 +69,11 @@ class Run:
             changes = rows.unionByName(remove.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
         self._write(name, changes, (), mode="upsert", keys=list(keys), schema=rows.schema.jsonValue())
 
+    def written(self, name: str) -> DataFrame:
+        """The rows that this run wrote to a table."""
+        columns = StructType.fromJson(self.tables[name]["schema"])
+        return self._spark.read.schema(columns).parquet(self._path(name)).select(*columns.names)
+
     def report(self, **figures: Any) -> None:
         """Keep figures in the run's record."""
         self.figures.update(figures)
@@ -80,11 +87,12 @@ class Run:
         yield rows.observe(observation, as_json.alias("figures"))
         self.report(**json.loads(observation.get["figures"]))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], **change: Any) -> DataFrame:
-        path = self.export_path(name)
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}/run={self.number}"
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], **change: Any) -> None:
         self.tables[name] = {"schema": rows.schema.jsonValue(), **change}
-        grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(self._path(name))
 
 
 class Output:
@@ -94,12 +102,13 @@ class Output:
         self.spark = spark
         self.folder = (folder or f"{shared_folder(spark)}/forgelens-output-{uuid.uuid4().hex}").rstrip("/")
         self._records: dict[int, dict] = {}
+        self._last_started = 0
 
     @contextmanager
     def run(self) -> Iterator[Run]:
         """Start a run, and publish it if the block ends without an error."""
-        taken = [int(name.partition(".")[0]) for name in self._bookkeeping().names()]
-        run = Run(self.folder, max(taken, default=0) + 1)
+        self._published()
+        run = Run(self.spark, self.folder, self._last_started + 1)
         self._bookkeeping(f"{run.number}.started").create()
         yield run
         draft = self._bookkeeping(f"{run.number}.draft")
@@ -147,19 +156,18 @@ class Output:
             return rows
         return rows.join(self.read(name).select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
-    def last_id(self, name: str, column: str) -> int:
-        """The highest id that a table has given out; 0 if it is empty or unwritten."""
-        return (self.read(name).agg(F.max(column)).first()[0] or 0) if self.has(name) else 0
-
-    def _bookkeeping(self, name: str = "") -> Location:
+    def _bookkeeping(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/_runs/{name}")
 
     def _published(self) -> dict[int, dict]:
-        for name in self._bookkeeping().names():
-            number, _, suffix = name.partition(".")
-            if suffix == "json" and int(number) not in self._records:
-                self._records[int(number)] = json.loads(self._bookkeeping(name).read_text())
-        return dict(sorted(self._records.items()))
+        """The records of all published runs, catching up from the last run known to have started."""
+        for number in count(max(self._last_started, 1)):
+            if not self._bookkeeping(f"{number}.started").exists():
+                break
+            self._last_started = number
+            if number not in self._records and (record := self._bookkeeping(f"{number}.json")).exists():
+                self._records[number] = json.loads(record.read_text())
+        return self._records
 
     def _changes(self, name: str) -> dict[int, dict]:
         """What each run did to a table, from the last one that replaced it on."""

@@ -2,13 +2,16 @@
 
 A written table cuts lineage and survives the loss of any executor. Compared with an RDD
 checkpoint it is also compressed, can be read by column, and tells the planner its true size.
+All of them lie in a folder that this application makes for itself and removes when it ends.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -16,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forgelens.sources.files import Location
+from forgelens.sources.files import TemporaryFolder
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,33 +37,60 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """This application's own folder inside the shared one."""
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
-    if key not in _scratch_folders:
-        folder = f"{key[1]}/forgelens-scratch-{uuid.uuid4().hex}"
-        Location(spark, folder).create_temporary_folder()
-        _scratch_folders[key] = folder
-    return _scratch_folders[key]
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared_folder(spark))
+    return _block_folder.get() or _application_folders[key]
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    path, observation = f"{folder.path}/{uuid.uuid4().hex}", Observation()
+    figures = [value.alias(name) for name, value in aggregates.items()]
+    (rows.observe(observation, *figures) if figures else rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if figures else {}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts until the application ends."""
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once and return them as a table."""
+    return materialize_measuring(rows)[0]
 
 
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates over the rows without another pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return table, observation.get
+    return _write(rows, _current_folder(rows.sparkSession), aggregates)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized in this block as soon as it ends."""
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
+class LoopState:
+    """A table that a loop rewrites. Each version is removed once the next one is safely written."""
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self._folder: TemporaryFolder | None = None
+        self.update(rows, **aggregates)
+
+    def update(self, rows: DataFrame, **aggregates: Column) -> None:
+        """Make ``rows`` the current version, and the aggregates over them its ``figures``."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _current_folder(spark).path)
+        self.rows, self.figures = _write(rows, self._folder, aggregates)
+        if previous:
+            previous.remove()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A model's few result rows as a DataFrame; going through Arrow spares starting Python workers."""
+    """A few rows, such as a model's coefficients, as a DataFrame; Arrow spares starting Python workers."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

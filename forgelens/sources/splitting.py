@@ -1,8 +1,9 @@
 """Finding where each JSON object of a gzip archive starts and ends.
 
 Objects may share a line or span several, and Spark's JSON reader silently drops all but the first
-in either case. This is the only code of the package that runs in Python workers: it cuts the text
-and leaves parsing to the JVM. Archives are unpacked piecewise, so their size does not matter.
+in either case. This is the only code of the package that runs in Python workers. It cuts the text
+and notes each object's type and time, so that the JVM parses only the events a job wants. Archives
+are unpacked piecewise, so their size does not matter.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark import cloudpickle
 
 # ``kind`` is "object" (``pos`` counts those from 1) or "broken"; every file ends with one row
 # of kind "readable" or "unreadable".
-PIECE_SCHEMA = "path string, kind string, pos bigint, text string"
+PIECES = pa.schema(
+    {"path": "string", "kind": "string", "pos": "int64", "type": "string", "time_text": "string", "text": "string"}
+)
 
 CHUNK_CHARACTERS = 1 << 20
 _LONGEST_BARE_TOKEN = 16
@@ -44,11 +47,11 @@ def _is_complete_gzip(content: bytes) -> bool:
     return bool(content)
 
 
-def _cut_value(decoder: json.JSONDecoder, text: str, start: int, is_final: bool) -> tuple[str, int] | None:
-    """The kind and end of the value at ``start``, or None if only more text can tell."""
+def _cut_value(decoder: json.JSONDecoder, text: str, start: int, is_final: bool) -> tuple[dict | None, int] | None:
+    """The object at ``start`` (None if broken) and its end, or nothing if only more text can tell."""
     if text[start] == "{":
         try:
-            return "object", decoder.raw_decode(text, start)[1]
+            return decoder.raw_decode(text, start)
         except json.JSONDecodeError as error:
             ran_out = error.msg.startswith("Unterminated") or error.pos > len(text) - _LONGEST_BARE_TOKEN
             if ran_out and not is_final:
@@ -57,46 +60,54 @@ def _cut_value(decoder: json.JSONDecoder, text: str, start: int, is_final: bool)
             pass
     next_object = text.find("\n{", start)
     if next_object >= 0:
-        return "broken", next_object
-    return ("broken", len(text)) if is_final else None
+        return None, next_object
+    return (None, len(text)) if is_final else None
 
 
-def split_values(stream: io.TextIOBase, chunk: int = CHUNK_CHARACTERS) -> Iterator[tuple[str, str]]:
-    """Yield (kind, text) per value. A broken one reaches to the next line that starts with '{'."""
+def split_values(stream: io.TextIOBase, chunk: int = CHUNK_CHARACTERS) -> Iterator[tuple[dict | None, str]]:
+    """Yield each object with its text. A broken value gives None, and reaches to the next line that starts with '{'."""
     decoder = json.JSONDecoder(parse_constant=_reject_constant)
     text, at, is_final = "", 0, False
     while not is_final:
         more = stream.read(max(chunk, len(text) - at))
         text, at, is_final = text[at:] + more, 0, not more
         while (found := _VALUE_START.search(text, at)) and (cut := _cut_value(decoder, text, found.start(), is_final)):
-            kind, at = cut
-            yield kind, text[found.start() : at]
+            document, at = cut
+            yield document, text[found.start() : at]
 
 
-def _file_pieces(content: bytes) -> Iterator[tuple[str, int, str | None]]:
+def _text_field(document: dict, name: str) -> bytes | None:
+    """Encoded here, because JSON can hold half a surrogate pair and Arrow cannot."""
+    value = document.get(name)
+    return value.encode(errors="replace") if isinstance(value, str) else None
+
+
+def _file_pieces(content: bytes) -> Iterator[tuple]:
     if not _is_complete_gzip(content):
-        yield "unreadable", 0, None
+        yield "unreadable", 0, None, None, None
         return
     objects = 0
     with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace", newline="") as stream:
-        for kind, text in split_values(stream):
-            objects += kind == "object"
-            yield kind, objects, text
-    yield "readable", objects, None
+        for document, text in split_values(stream):
+            if document is None:
+                yield "broken", objects, None, None, text
+            else:
+                objects += 1
+                yield "object", objects, _text_field(document, "type"), _text_field(document, "created_at"), text
+    yield "readable", objects, None, None, None
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    schema = pa.schema({"path": pa.string(), "kind": pa.string(), "pos": pa.int64(), "text": pa.string()})
-    return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=PIECES)
 
 
 def split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` function from (path, content) to ``PIECE_SCHEMA``, in batches of bounded size."""
+    """``mapInArrow`` function from (path, content) to ``PIECES``, in batches of bounded size."""
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for kind, pos, text in _file_pieces(content.as_py()):
-                rows.append((path, kind, pos, text))
+            for *facts, text in _file_pieces(content.as_py()):
+                rows.append((path, *facts, text))
                 size += len(path) + len(text or "")
                 if size >= 4 * CHUNK_CHARACTERS:
                     yield _as_batch(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import calendar_month, utc_date
 from forgelens.operators import archive
 from forgelens.operators.events import EVENT_PARTITIONS, UNKNOWN_TYPE, with_partitions
-from forgelens.sources.archives import split_into_pieces, stream_archives, with_events
+from forgelens.sources.archives import parse_events, split_into_pieces, stream_archives
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize_measuring
 from forgelens.streaming.runner import FILES_PER_BATCH, Sink
@@ -37,19 +37,13 @@ def stream_archive_ingest(
 
 
 def _ingest(sink: Sink, run: Run, files: DataFrame) -> None:
-    """Objects with the same text are one event, recognised by its SHA-256 ``fingerprint``.
-
-    Copies share their time, so they are looked for only in the months that the batch touches.
-    """
-    parsed = with_events(split_into_pieces(files)).withColumns(
-        {"fingerprint": F.unhex(F.sha2("text", 256)), "text": F.when(F.isnull("created_at"), F.col("text"))}
-    )
+    """Copies of an event share its time, so they are looked for only in the months that the batch touches."""
     months = F.collect_set(calendar_month("created_at"))
-    pieces, figures = materialize_measuring(parsed, months=months, **sink.farthest("created_at"))
+    pieces, figures = materialize_measuring(split_into_pieces(files), months=months, **sink.farthest("created_at"))
     in_touched_months = F.col("month").isin(figures.pop("months"))
-    events = archive.dated_events(pieces).dropDuplicates(["fingerprint"])
+    new = archive.distinct_objects(pieces)
     if sink.output.has(sink.table):
-        events = events.join(sink.output.read(sink.table, in_touched_months), "fingerprint", "left_anti")
+        new = new.join(sink.output.read(sink.table, in_touched_months), "fingerprint", "left_anti")
     run.report(**figures)
-    run.append(sink.table, with_partitions(events), EVENT_PARTITIONS)
+    run.append(sink.table, with_partitions(parse_events(new)), EVENT_PARTITIONS)
     run.append(f"{sink.table}_quarantine", archive.rejects(pieces))

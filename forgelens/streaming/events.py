@@ -113,7 +113,8 @@ def stream_follower_counts(
     pairs = sightings.groupBy("source", "target").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def write_batch(seen: DataFrame, run: Run) -> None:
-        counts = directed_degrees(run.append("follows", seen.where("is_new").drop("is_new")))
+        run.append("follows", seen.where("is_new").drop("is_new"))
+        counts = directed_degrees(run.written("follows"))
         if sink.output.has(sink.table):
             before = sink.output.read(sink.table).join(counts, "login", "left_semi")
             totals = (F.sum(name).alias(name) for name in ("following", "followers"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import iso_text
 from forgelens.sources.outputs import Output, Run
+from forgelens.sources.scratch import short_lived
 
 FILES_PER_BATCH = 1000
 
@@ -37,7 +38,7 @@ class Sink:
             if number <= self.output.report().get(progress, -1):
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.output.run() as run:
+            with short_lived(self.output.spark), self.output.run() as run:
                 write_batch(batch, run)
                 run.report(**{progress: number})
             self._compact(run)

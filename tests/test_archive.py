@@ -90,7 +90,7 @@ FRAGMENTS = ['{"a":"}{\\"\\u00e9"}', '{\n"b": [1.5e10, true,\n{}]}', '{"a":', '{
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), st.integers(1, 40))
 def test_chunk_boundaries_do_not_matter(text, chunk):
-    found = [piece if kind == "object" else None for kind, piece in split_values(io.StringIO(text), chunk)]
+    found = [None if document is None else piece for document, piece in split_values(io.StringIO(text), chunk)]
     assert found == list(whole_text_values(text))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.functions import text, times
-from forgelens.functions.cells import cell_value, raw_cells
+from forgelens.functions.cells import split_cells
 from forgelens.functions.values import peak_position
 from forgelens.sources.scratch import literal_table
 from tests.building import at
@@ -115,9 +115,9 @@ def test_cells_agree_with_the_csv_module(check):
     for _ in range(3000):
         record = "".join(chance.choices('a ,,""\\', k=chance.randrange(1, 9)))
         try:
-            cases.append((record, [cell or None for cell in next(csv.reader([record], strict=True))]))
+            cases.append((record, next(csv.reader([record], strict=True))))
         except csv.Error as error:
             if "end of data" in str(error):
                 cases.append((record, None))
-    cases += [("", [None]), ('"a\n,b",c', ["a\n,b", "c"]), ('"' + 'x""' * 50_000 + '"', ['x"' * 50_000])]
-    check(lambda record: F.transform(raw_cells(record, ","), cell_value), cases)
+    cases += [("", [""]), ('"a\n,b",c', ["a\n,b", "c"]), ('"' + 'x""' * 50_000 + '"', ['x"' * 50_000])]
+    check(lambda record: split_cells(record, ","), cases)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.ordered import Ordered, running_max, running_sum, with_batches
-from forgelens.operators.skew import PinnedRows, repeat_rows, skew_join, with_group_total
+from forgelens.operators.skew import RepeatedJoin, repeat_rows, skew_join, tiled_join, with_group_total
 from tests.comparing import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -42,12 +42,20 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, rows, hot_key_is_null):
     assert largest_partition(skew_join(rows, lookup, ["key"], "left")) < ROWS * 0.45
 
 
-def test_pinned_rows_leave_nothing_cached(spark, rows):
-    with PinnedRows(rows, ["key"]) as pinned:
-        assert pinned.join(spark.range(20).toDF("key")).count() == ROWS
+def test_repeated_joins_leave_nothing_cached(spark, rows):
+    with RepeatedJoin(rows, ["key"]) as repeated:
+        assert repeated.join(spark.range(20).toDF("key")).count() == ROWS
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(rows):
+    left = rows.where("id < 300").select("key", "id")
+    right = left.toDF("key", "other")
+    joined = tiled_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_partition(joined) < joined.count() * 0.45
+
+
 def test_group_totals(rows):
     expected = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert_same_rows(with_group_total(rows, ["key"], "value", "total"), expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forgelens.sources import exports
 from forgelens.sources.exports import CsvFormat, read_json_maps, write_json_maps
 from forgelens.sources.outputs import MissingTableError, Output
-from forgelens.sources.scratch import literal_table, materialize, materialize_measuring, shared_folder
+from forgelens.sources.scratch import LoopState, literal_table, materialize, materialize_measuring, shared_folder, short_lived
 from forgelens.sources.tables import read_table, require_tables
 from tests.building import at, tracked
 from tests.comparing import rows_of
@@ -99,6 +99,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(table).inputFiles())
 
 
+def test_loops_and_blocks_give_their_scratch_space_back(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+    state = LoopState(pairs(spark, ("a", 1)))
+    first = folder_of(state.rows)
+    state.update(state.rows.withColumn("value", F.lit(2)), total=F.sum("value"))
+    with short_lived(spark):
+        inner = folder_of(materialize(state.rows))
+    assert not first.exists() and not inner.exists()
+    assert (rows_of(state.rows), state.figures) == ([("a", 2)], {"total": 2})
+
+
 def test_folders_are_searched_in_turn(spark, tables, output):
     data = tables(tracked_repos=tracked("ann/app", "bob/lib"))
     with output.run() as run:
