@@ -15,11 +15,15 @@ from forgelens.sources.outputs import MissingTableError, Output
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="forgelens", description="Analytics over a code-hosting site's event archive.")
+    parser = argparse.ArgumentParser(
+        prog="forgelens", description="Analytics over a code-hosting site's event archive."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables; several, comma-separated")
         command.add_argument("--out-dir", help="folder for the job's tables, exports and reports")
@@ -39,7 +43,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, action="store_true")
         else:
             value_type, count = (get_args(hint) or [hint])[0], "+" if get_origin(hint) is Sequence else None
-            command.add_argument(flag, type=value_type, nargs=count, default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=value_type, nargs=count, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

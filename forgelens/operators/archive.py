@@ -29,7 +29,8 @@ def distinct_objects(pieces: DataFrame) -> DataFrame:
     """``dated_objects`` with each text once, from its first place; ``fingerprint`` is the text's SHA-256."""
     objects = dated_objects(pieces)
     first = F.min_by(F.struct(*objects.columns), F.struct("path", "pos")).alias("first")
-    return objects.groupBy(F.unhex(F.sha2("text", 256)).alias("fingerprint")).agg(first).select("fingerprint", "first.*")
+    fingerprint = F.unhex(F.sha2("text", 256)).alias("fingerprint")
+    return objects.groupBy(fingerprint).agg(first).select("fingerprint", "first.*")
 
 
 def rejects(pieces: DataFrame) -> DataFrame:
@@ -65,7 +66,9 @@ def files_to_try(files: DataFrame, tried: DataFrame) -> DataFrame:
 def audit(pieces: DataFrame) -> DataFrame:
     """Per file its state, its numbers of objects and bad values, and the time span it covers."""
     objects, broken = F.count_if(_is("object")), F.count_if(_is("broken"))
-    state = first_reason(unreadable=F.bool_or(_is("unreadable")), damaged=broken > 0, empty=objects == 0, ok=objects > 0)
+    state = first_reason(
+        unreadable=F.bool_or(_is("unreadable")), damaged=broken > 0, empty=objects == 0, ok=objects > 0
+    )
     return pieces.groupBy("path").agg(
         state.alias("state"),
         objects.alias("n_objects"),

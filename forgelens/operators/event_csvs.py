@@ -50,7 +50,9 @@ VARIANTS = {
 ACTIVITY_KINDS = ("member-adds", "pulls", "issues", "pushes")
 JOIN_MODES = ("inner", "left")
 CHECKED_VALUES = ("username", "repository", "object", "target")
-STAGE_SCHEMA = "record_id bigint, kind string, created_at timestamp, " + ", ".join(f"{name} string" for name in VARIANTS)
+STAGE_SCHEMA = "record_id bigint, kind string, created_at timestamp, " + ", ".join(
+    f"{name} string" for name in VARIANTS
+)
 
 
 def for_kinds(build: Callable[[str], DataFrame], kinds: Iterable[str] = KINDS) -> DataFrame:

@@ -37,7 +37,9 @@ def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS, seed: int = 0) ->
     visits = paths.select(F.explode(inner).alias("node")).groupBy("node").agg(F.count("*").alias("visits"))
     # Only a share (n - 2) / n of the pairs drawn consists of two other people.
     estimate = F.least(F.coalesce("visits", F.lit(0)) * (n / (n - 2) / pairs), F.lit(1.0))
-    return nodes.join(visits, "node", "left").select(F.col("node").alias("login"), "degree", estimate.alias("betweenness"))
+    return nodes.join(visits, "node", "left").select(
+        F.col("node").alias("login"), "degree", estimate.alias("betweenness")
+    )
 
 
 def _draw_pairs(nodes: DataFrame, n: int, pairs: int, seed: int) -> DataFrame:
@@ -106,7 +108,9 @@ def _advance(searches: DataFrame, around: RepeatedJoin, seed: int) -> DataFrame:
     step, seen, routes = F.col("step"), F.col("known"), F.col("new_routes")
     updated = (
         F.when(seen.isNull(), state(step.side, routes, F.array_append(step.path, F.col("node"))))
-        .when(seen.side != step.side, state(F.lit(None), routes * seen.routes, F.concat(step.path, F.reverse(seen.path))))
+        .when(
+            seen.side != step.side, state(F.lit(None), routes * seen.routes, F.concat(step.path, F.reverse(seen.path)))
+        )
         .otherwise(seen)
     )
     grown = reached.select("pair", "node", "degree", updated.alias("state")).select("pair", "node", "degree", "state.*")

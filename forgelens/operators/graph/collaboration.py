@@ -31,7 +31,9 @@ def follow_density(members: DataFrame, edges: DataFrame) -> DataFrame:
     narrow, wide = F.least("source_reach", "target_reach"), F.greatest("source_reach", "target_reach")
     oriented = materialize(edges.select(narrow.login.alias("login"), wide.login.alias("other")))
     tried = tiled_join(oriented, members, ["login"]).select("repo", F.col("other").alias("login"))
-    inside = tried.groupBy("repo", "login").agg(F.count("*").alias("edges")).join(members, ["repo", "login"], "left_semi")
+    inside = tried.groupBy("repo", "login").agg(F.count("*").alias("edges")).join(
+        members, ["repo", "login"], "left_semi"
+    )
     links = inside.groupBy("repo").agg(F.sum("edges").alias("follow_links"))
     size = F.col("team_size")
     teams = _team_sizes(members).where(size >= 2).join(links, "repo", "left").fillna({"follow_links": 0})
@@ -48,7 +50,9 @@ def co_contributors(members: DataFrame) -> DataFrame:
     """
     members = materialize(members)
     sized = materialize(skew_join(members, _team_sizes(members), ["repo"]))
-    people = sized.groupBy("login").agg(F.count("*").alias("repos"), F.max(F.struct("team_size", "repo")).alias("largest"))
+    people = sized.groupBy("login").agg(
+        F.count("*").alias("repos"), F.max(F.struct("team_size", "repo")).alias("largest")
+    )
     others = skew_join(members, people, ["login"]).where(F.col("repo") != F.col("largest.repo"))
     candidates = materialize(_meetings(materialize(others)))
 

@@ -51,7 +51,9 @@ def contribution_networks(members: DataFrame) -> DataFrame:
         F.concat(F.lit("developer:"), "login").alias("source"), F.concat(F.lit("repo:"), "repo").alias("target")
     )
     kind_and_name = F.split("node", ":", 2)
-    nodes = connected_components(links).select(kind_and_name[0].alias("node_kind"), kind_and_name[1].alias("node"), "group")
+    nodes = connected_components(links).select(
+        kind_and_name[0].alias("node_kind"), kind_and_name[1].alias("node"), "group"
+    )
     is_developer = F.col("node_kind") == "developer"
     summaries = nodes.groupBy("group").agg(
         F.min(F.when(is_developer, F.col("node"))).alias("component"),

@@ -115,6 +115,9 @@ def growth(graphs: Mapping[str, tuple[DataFrame, GraphKind]]) -> DataFrame:
     filled = spans.withColumn("period", F.explode(F.sequence("since", "month_idx"))).select(
         "graph",
         F.col("period").alias("month_idx"),
-        *(F.when(F.col("period") == F.col("month_idx"), F.col(part)).otherwise(0).alias(f"new_{part}") for part in parts),
+        *(
+            F.when(F.col("period") == F.col("month_idx"), F.col(part)).otherwise(0).alias(f"new_{part}")
+            for part in parts
+        ),
     )
     return filled.withColumns({f"total_{part}": F.sum(f"new_{part}").over(in_order) for part in parts})

@@ -38,6 +38,8 @@ def _pointed_upwards(links: DataFrame, people: DataFrame) -> DataFrame:
 def _triangles_per_person(upwards: DataFrame) -> DataFrame:
     steps = upwards.withColumn("middle", F.explode("above"))
     onwards = upwards.select(F.col("login").alias("middle"), F.col("above").alias("above_middle"))
-    closed = skew_join(steps, onwards, ["middle"]).withColumn("top", F.explode(F.array_intersect("above", "above_middle")))
+    closed = skew_join(steps, onwards, ["middle"]).withColumn(
+        "top", F.explode(F.array_intersect("above", "above_middle"))
+    )
     corners = closed.select(F.explode(F.array("login", "middle", "top")).alias("login"))
     return corners.groupBy("login").agg(F.count("*").alias("triangles"))

@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.identity import in_event_order
-from forgelens.functions.times import DAY, HOUR, MINUTE, SECOND, STUDY_PERIODS, Periods, in_hundredths, instant, micros_between
+from forgelens.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    STUDY_PERIODS,
+    Periods,
+    in_hundredths,
+    instant,
+    micros_between,
+)
 from forgelens.functions.values import any_of, present
 from forgelens.operators.events import ISSUES, of_type
 from forgelens.operators.labels import LABEL_GROUPS, label_groups

@@ -37,7 +37,9 @@ def with_label_groups(issues: DataFrame, documents: DataFrame) -> DataFrame:
 
 def label_rows(documents: DataFrame) -> DataFrame:
     """One row per label of every document, with the repository taken from either style."""
-    repository = (F.coalesce(f"repository_{part}", part).alias(f"repository_{part}") for part in ("owner", "url", "name"))
+    repository = (
+        F.coalesce(f"repository_{part}", part).alias(f"repository_{part}") for part in ("owner", "url", "name")
+    )
     return documents.select(*repository, "issue", F.explode("labels").alias("label"))
 
 

@@ -18,7 +18,9 @@ def _answers(responses: DataFrame) -> DataFrame:
         "api_url",
         integer_entries(F.col("body")).alias("languages"),
     )
-    parsed = responses.select("full_name", "capture_id", "status", F.when(F.col("status") == OK, answer).alias("answer"))
+    parsed = responses.select(
+        "full_name", "capture_id", "status", F.when(F.col("status") == OK, answer).alias("answer")
+    )
     return parsed.groupBy("full_name").agg(
         F.count("*").alias("n_attempts"),
         F.max_by("status", "capture_id").alias("last_status"),

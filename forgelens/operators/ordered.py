@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import floor_div
+from forgelens.functions.values import named
 from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize
 
@@ -84,7 +85,10 @@ class Ordered:
         earlier = Window.partitionBy(*self.keys).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         rows = self._with_carried(
             {f"_carried_{name}": running.aggregate(running.value) for name, running in columns.items()},
-            {f"_carried_{name}": running.aggregate(f"_carried_{name}").over(earlier) for name, running in columns.items()},
+            {
+                f"_carried_{name}": running.aggregate(f"_carried_{name}").over(earlier)
+                for name, running in columns.items()
+            },
             direction,
         )
         results = (
@@ -102,7 +106,7 @@ class Ordered:
         """
         part = [*self.keys, _SLICE]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(direction(_SLICE)))
-        summaries = self.sliced.groupBy(*part).agg(*(value.alias(name) for name, value in summary.items()))
+        summaries = self.sliced.groupBy(*part).agg(*named(summary))
         crossing = summaries.withColumns({**carried, "_place": place}).where(F.col("_place") > 1).drop("_place")
         return self.sliced.join(F.broadcast(crossing), part, "left")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import markup
-from forgelens.functions.values import present
+from forgelens.functions.values import named, present
 from forgelens.operators.captures import latest_answers
 from forgelens.operators.events import ISSUES, of_type
 from forgelens.operators.skew import skew_join
@@ -54,5 +54,5 @@ def fill_facts(issue_events: DataFrame, facts: DataFrame) -> DataFrame:
     filled = {name: F.coalesce(name, f"page.{name}") for name in names}
     if "web_fetched" in filled:
         filled["web_fetched"] = F.col("web_fetched") | present("page")
-    changed = ~F.struct(*names).eqNullSafe(F.struct(*(value.alias(name) for name, value in filled.items())))
+    changed = ~F.struct(*names).eqNullSafe(F.struct(*named(filled)))
     return joined.withColumns({**filled, "changed": changed}).select(*issue_events.columns, "changed")

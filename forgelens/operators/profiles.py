@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import HOUR, floor_div, utc_date, utc_hour
+from forgelens.functions.times import floor_div, utc_date, utc_hour
 from forgelens.functions.values import peak_position, present, sum_or_zero
 from forgelens.operators.captures import latest_answers
 from forgelens.operators.events import PUSH, of_type

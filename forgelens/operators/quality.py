@@ -49,7 +49,9 @@ def commit_documents(events: DataFrame, reports: DataFrame) -> DataFrame:
     names = F.struct(*(F.col(f"repository.{part}").alias(f"repository_{part}") for part in ("owner", "name")))
     commits = _measurable_pushes(events).groupBy(*COMMIT_KEY).agg(F.min_by(names, "event_id").alias("names"))
     results = _latest_results(reports, F.filter(F.transform("reports", as_file), F.isnotnull))
-    return commits.join(results, list(COMMIT_KEY)).select(*COMMIT_KEY, "names.*", "runs", F.col("result").alias("files"))
+    return commits.join(results, list(COMMIT_KEY)).select(
+        *COMMIT_KEY, "names.*", "runs", F.col("result").alias("files")
+    )
 
 
 def unmeasured_commits(events: DataFrame, reports: DataFrame) -> DataFrame:

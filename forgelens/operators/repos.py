@@ -33,7 +33,9 @@ STAR_OBSERVATION = {
 def _creations(events: DataFrame) -> DataFrame:
     """Create events other than those of branches and tags; ``reason`` is set for unusable ones."""
     created = F.coalesce("payload.object", "payload.ref_type", F.lit("repository"))
-    reason = first_reason(no_payload=F.isnull("payload"), no_repo=F.isnull("created_repo"), no_time=F.isnull("created_at"))
+    reason = first_reason(
+        no_payload=F.isnull("payload"), no_repo=F.isnull("created_repo"), no_time=F.isnull("created_at")
+    )
     return (
         of_type(events, CREATE)
         .where(created == "repository")

@@ -38,7 +38,9 @@ def hazard_ratios(durations: DataFrame, terms: tuple[str, str]) -> DataFrame:
     n_closed = np.array([row.closed for row in patterns]) @ PATTERNS
     ratios = np.exp(_maximize(_risk_sets(issues), n_closed)).tolist() if _has_maximum(patterns) else [None, None]
     rows = zip(terms, n_issues.tolist(), n_closed.tolist(), ratios)
-    return literal_table(durations.sparkSession, rows, "term string, n_issues bigint, n_closed bigint, hazard_ratio double")
+    return literal_table(
+        durations.sparkSession, rows, "term string, n_issues bigint, n_closed bigint, hazard_ratio double"
+    )
 
 
 def _has_maximum(patterns: list) -> bool:

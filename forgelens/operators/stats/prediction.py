@@ -81,7 +81,9 @@ def learn(training: DataFrame) -> Column:
     examples, seen = materialize_measuring(labelled, n=F.count("*"), hits=sum_or_zero("label"))
     if seen["hits"] in (0, seen["n"]):
         return F.lit((seen["hits"] + 1) / (seen["n"] + 2))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("features", array_to_vector("features")))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
+        examples.withColumn("features", array_to_vector("features"))
+    )
     weighted = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
 

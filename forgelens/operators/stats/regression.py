@@ -103,7 +103,9 @@ def straight_lines(projects: DataFrame, sample: DataFrame) -> DataFrame:
     """One line per team predictor, each fitted on the pairs for which that predictor is defined."""
     fits = {name: fit_stars(projects, sample, {name: value}, {}) for name, value in team_predictors().items()}
     rows = [(name, fit.n, fit.coefficients[1], fit.coefficients[0], fit.r2) for name, fit in fits.items()]
-    return literal_table(projects.sparkSession, rows, "predictor string, n bigint, slope double, intercept double, r2 double")
+    return literal_table(
+        projects.sparkSession, rows, "predictor string, n bigint, slope double, intercept double, r2 double"
+    )
 
 
 def joint_fit(projects: DataFrame, sample: DataFrame) -> DataFrame:

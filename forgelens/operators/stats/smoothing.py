@@ -92,7 +92,9 @@ def _normal_equations(observations: DataFrame, position: Column, y: Column) -> t
     return gram, moments, squares
 
 
-def _penalized_fit(gram: np.ndarray, moments: np.ndarray, squares: float, n: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _penalized_fit(
+    gram: np.ndarray, moments: np.ndarray, squares: float, n: int
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Coefficients, their covariance and the degrees of freedom at the penalty that cross-validates best."""
     bends = np.diff(np.eye(_SIZE), 2, axis=0)
     candidates = []

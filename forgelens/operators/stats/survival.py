@@ -26,7 +26,9 @@ def _risk_table(durations: DataFrame, keys: Sequence[str]) -> Ordered:
     steps = durations.groupBy(*keys, "duration_us").agg(
         F.count_if("closed").alias("n_event"), F.count_if(~F.col("closed")).alias("n_censor")
     )
-    return Ordered.of(steps, keys, ["duration_us"]).from_here_on(n_risk=running_sum(F.col("n_event") + F.col("n_censor")))
+    return Ordered.of(steps, keys, ["duration_us"]).from_here_on(
+        n_risk=running_sum(F.col("n_event") + F.col("n_censor"))
+    )
 
 
 def _terms() -> dict[str, Column]:
@@ -66,7 +68,9 @@ def survival_at(durations: DataFrame, days: Sequence[int], keys: Sequence[str] =
     ``n_event`` counts the closings since the previous listed day.
     """
     days = sorted(set(days))
-    marks = (F.struct(F.lit(day).alias("days"), F.lit(before).alias("before")) for before, day in zip([-1, *days], days))
+    marks = (
+        F.struct(F.lit(day).alias("days"), F.lit(before).alias("before")) for before, day in zip([-1, *days], days)
+    )
     duration = F.col("duration_us")
     until, since = (F.col(name).cast("long") * DAY for name in ("days", "before"))
     summed = (

@@ -49,7 +49,9 @@ def arrivals(events: DataFrame, creations: DataFrame) -> DataFrame:
 def arrivals_before_creation(arrived: DataFrame) -> DataFrame:
     """``arrivals`` that precede their repository, in the shape of ``unusable_contributions``."""
     early = arrived.where(F.col("first_at") < F.col("repo_created_at"))
-    return early.select(F.col("first_at").alias("created_at"), "login", "repo", F.lit("before_creation").alias("reason"))
+    return early.select(
+        F.col("first_at").alias("created_at"), "login", "repo", F.lit("before_creation").alias("reason")
+    )
 
 
 def growth(creations: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import DAY, MINUTE, SECOND, floor_div, instant, micros_between, utc_hour
@@ -54,7 +54,9 @@ def merge_into_sessions(bursts: DataFrame, keys: Sequence[str], gap_minutes: int
     """Unite bursts or earlier sessions, which may overlap, unless more than the gap lies between them."""
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reached.isNull() | (micros_between(reached, "started_at") > gap_minutes * MINUTE), F.col("started_at"))
+    opens = F.when(
+        reached.isNull() | (micros_between(reached, "started_at") > gap_minutes * MINUTE), F.col("started_at")
+    )
     return (
         bursts.withColumn("opens", opens)
         .withColumn("started_at", F.max("opens").over(in_order))

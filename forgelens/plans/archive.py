@@ -164,7 +164,8 @@ def import_repository_list(spark: SparkSession, data_dir: str, out_dir: str | No
     Records that give no entry go to ``tracked_repos_quarantine``. A record is never added twice.
     """
     output, name = Output(spark, out_dir), "tracked_repos"
-    listed = read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else literal_table(spark, [], SCHEMAS[name])
+    is_first_list = not has_table(spark, data_dir, name)
+    listed = literal_table(spark, [], SCHEMAS[name]) if is_first_list else read_table(spark, data_dir, name)
     existing = tracking.existing_entries(listed)
     delivered = tracking.delivered_entries(read_table(spark, data_dir, "csv_records"))
     entries = existing.unionByName(delivered.where(F.isnull("reason")).select(*existing.columns))

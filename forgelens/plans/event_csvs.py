@@ -124,7 +124,7 @@ def repo_creation_join(
 
 
 def repo_creation_join_left(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Attach creation times like ``repo_creation_join``, keeping activities in repositories never seen being created."""
+    """Attach creation times like ``repo_creation_join``, but keep activities whose repository has none."""
     return repo_creation_join(spark, data_dir, out_dir, mode="left")
 
 

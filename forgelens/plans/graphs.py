@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import STUDY_START, Periods, iso_text
 from forgelens.operators import follows, teams
 from forgelens.operators.events import read_clock_as
-from forgelens.operators.graph import betweenness, communities, components, cores, distances, monthly, pagerank, triangles
+from forgelens.operators.graph import (
+    betweenness,
+    communities,
+    components,
+    cores,
+    distances,
+    monthly,
+    pagerank,
+    triangles,
+)
 from forgelens.operators.graph.edges import follow_edges, follow_links
 from forgelens.operators.graph.gexf import gexf_lines
 from forgelens.sources.events import read_events
@@ -21,7 +30,12 @@ PERIODS_PER_RUN = 24
 
 
 def _write_graph(
-    output: Output, kind: monthly.GraphKind, edges: DataFrame, unusable: DataFrame, periods_per_run: int, **figures: Column
+    output: Output,
+    kind: monthly.GraphKind,
+    edges: DataFrame,
+    unusable: DataFrame,
+    periods_per_run: int,
+    **figures: Column,
 ) -> None:
     """Publish a graph some periods at a time. An unfinished one is continued, a finished one replaced."""
     edges, measured = materialize_measuring(edges, last_period=F.coalesce(F.max("month_idx"), F.lit(0)), **figures)

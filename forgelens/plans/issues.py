@@ -70,7 +70,9 @@ def issue_lifecycles_enriched(spark: SparkSession, data_dir: str, out_dir: str |
 def _closers(spark: SparkSession, data_dir: str, output: Output, name: str, labels: Sequence[str]) -> DataFrame:
     pages, documents = read_table(spark, data_dir, "issue_pages"), read_table(spark, data_dir, "issue_labels")
     counts = issues.closed_issue_counts(read_events(spark, data_dir), pages, documents, {"closed_issues_count": labels})
-    ranking = materialize(counts.withColumnRenamed("login", "user_name")).orderBy(F.desc("closed_issues_count"), "user_name")
+    ranking = materialize(counts.withColumnRenamed("login", "user_name")).orderBy(
+        F.desc("closed_issues_count"), "user_name"
+    )
     with output.run() as run:
         QUOTED_CSV.write(ranking, run.export_path(name))
     return ranking

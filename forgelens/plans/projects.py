@@ -82,6 +82,8 @@ def stars_multiple_regression(spark: SparkSession, data_dir: str, *, team_csv: s
     return regression.joint_fit(*_projects_and_teams(spark, data_dir, team_csv))
 
 
-def stars_smooth_trend(spark: SparkSession, data_dir: str, *, team_csv: str | None = None, points: int = 80) -> DataFrame:
+def stars_smooth_trend(
+    spark: SparkSession, data_dir: str, *, team_csv: str | None = None, points: int = 80
+) -> DataFrame:
     """Fit smooth curves with 95% bands of a project's stars against company share and log followers."""
     return smoothing.smooth_trends(*_projects_and_teams(spark, data_dir, team_csv), points)

@@ -64,7 +64,9 @@ def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_pushes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every push to a tracked repository as ``pushes_csv``, which has no header."""
-    pushes = repos.tracked_pushes(read_table(spark, data_dir, "archive_events"), read_table(spark, data_dir, "tracked_repos"))
+    pushes = repos.tracked_pushes(
+        read_table(spark, data_dir, "archive_events"), read_table(spark, data_dir, "tracked_repos")
+    )
     with Output(spark, out_dir).run() as run:
         PUSH_CSV.write(pushes.drop("event_id"), run.export_path("pushes_csv"))
     return pushes
@@ -77,13 +79,14 @@ def star_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     were skipped for lack of a complete observation.
     """
     events = read_events(spark, data_dir)
-    source = F.when(F.col("type") == PUSH, "pushes").when(F.col("type") == WATCH, "watch_events").otherwise("other_events")
+    is_push, is_watch = F.col("type").eqNullSafe(PUSH), F.col("type").eqNullSafe(WATCH)
+    sources = {"pushes": is_push, "watch_events": is_watch, "other_events": ~is_push & ~is_watch}
     counts = {
         name: F.struct(
-            F.count_if(source == name).alias("processed"),
-            F.count_if((source == name) & ~repos.shows_stars()).alias("skipped"),
+            F.count_if(is_source).alias("processed"),
+            F.count_if(is_source & ~repos.shows_stars()).alias("skipped"),
         )
-        for name in ("pushes", "watch_events", "other_events")
+        for name, is_source in sources.items()
     }
     # Measuring keeps all columns of its input, so only the observed fields are passed on.
     snapshot = F.struct(*(f"repository.{name}" for name in ("url", "owner", "name", "stargazers")))

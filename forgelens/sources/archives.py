@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from forgelens.functions.text import variant_string
 from forgelens.functions.times import parse_time
+from forgelens.functions.values import named
 from forgelens.sources.files import Location
 from forgelens.sources.splitting import PIECES, split_archives
 from forgelens.sources.tables import ANY_FILE_AGE, EVENT_FIELDS, read_table, stream_table
@@ -63,7 +64,7 @@ def parse_events(objects: DataFrame) -> DataFrame:
             payload_issue=document.payload.issue,
             payload=columns["payload"].withField("member", F.coalesce(variant_string(member), _login_inside(member))),
         )
-        return F.struct(*(value.alias(name) for name, value in columns.items()))
+        return F.struct(*named(columns))
 
     # As a generator this parses each text once, and stays out of generated code too long for the JIT.
     events = F.transform(F.array(F.from_json("text", _document_type(fields))), as_event)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgelens.functions.values import named
 from forgelens.sources.files import Location
 from forgelens.sources.scratch import shared_folder
 
@@ -82,7 +83,7 @@ class Run:
     def measuring(self, rows: DataFrame, **aggregates: Column) -> Iterator[DataFrame]:
         """Report aggregates over ``rows``, gathered while the block writes them without a further shuffle."""
         observation = Observation()
-        figures = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+        figures = F.struct(*named(aggregates))
         as_json = F.to_json(figures, {"timeZone": "UTC", "ignoreNullFields": "false"})
         yield rows.observe(observation, as_json.alias("figures"))
         self.report(**json.loads(observation.get["figures"]))

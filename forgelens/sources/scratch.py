@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forgelens.functions.values import named
 from forgelens.sources.files import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -46,7 +47,7 @@ def _current_folder(spark: SparkSession) -> TemporaryFolder:
 
 def _write(rows: DataFrame, folder: TemporaryFolder, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
     path, observation = f"{folder.path}/{uuid.uuid4().hex}", Observation()
-    figures = [value.alias(name) for name, value in aggregates.items()]
+    figures = named(aggregates)
     (rows.observe(observation, *figures) if figures else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if figures else {}
 

@@ -68,7 +68,9 @@ def _is_plain(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def _folder_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    holding = (folder for folder in data_dir.split(",") if _is_plain(spark, folder, name) or Output(spark, folder).has(name))
+    holding = (
+        folder for folder in data_dir.split(",") if _is_plain(spark, folder, name) or Output(spark, folder).has(name)
+    )
     return next(holding, None)
 
 

@@ -30,7 +30,9 @@ def stream_archive_ingest(
     returns the stored events counted by UTC day and type.
     """
     sink = Sink(Output(spark, out_dir), "ingested_events", poll_seconds)
-    sink.consume(stream_archives(spark, data_dir, archive_dir, files_per_batch), lambda files, run: _ingest(sink, run, files))
+    sink.consume(
+        stream_archives(spark, data_dir, archive_dir, files_per_batch), lambda files, run: _ingest(sink, run, files)
+    )
     day_and_type = utc_date("created_at").alias("day"), F.coalesce("type", F.lit(UNKNOWN_TYPE)).alias("type")
     stored = sink.output.read(sink.table)
     return stored.groupBy(*day_and_type).agg(F.count("*").alias("n_events"), F.max("created_at").alias("latest_at"))

@@ -52,7 +52,9 @@ def stream_issue_state(
 ) -> DataFrame:
     """Keep ``issue_states`` current: every issue's status and times, in whatever order its events arrive."""
     sink = Sink(Output(spark, out_dir), "issue_states", poll_seconds)
-    return _keep_current(sink, issues.issue_states(issues.issue_events(_events(spark, data_dir, files_per_batch))), "issue")
+    return _keep_current(
+        sink, issues.issue_states(issues.issue_events(_events(spark, data_dir, files_per_batch))), "issue"
+    )
 
 
 def stream_monthly_repo_activity(

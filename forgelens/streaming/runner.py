@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import iso_text
+from forgelens.sources.files import Location
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import short_lived
 
@@ -32,7 +33,9 @@ class Sink:
         A batch's number is published with its tables. If the job stopped between publishing a batch
         and checkpointing it, Spark offers that batch again, and it then only restores the state.
         """
-        progress = f"{self.table}_batch"
+        progress, checkpoint = f"{self.table}_batch", f"{self.output.folder}/_checkpoints/{self.table}"
+        if progress in self.output.report() and not Location(self.output.spark, checkpoint).exists():
+            raise ValueError(f"{checkpoint} is gone, so the stream cannot tell what it has read; use a new out_dir")
 
         def publish(batch: DataFrame, number: int) -> None:
             if number <= self.output.report().get(progress, -1):
@@ -45,8 +48,8 @@ class Sink:
 
         polling = {"processingTime": f"{self.poll_seconds} seconds"}
         writer = stream.writeStream.trigger(**({"availableNow": True} if self.poll_seconds is None else polling))
-        writer = writer.option("checkpointLocation", f"{self.output.folder}/_checkpoints/{self.table}")
-        writer.outputMode("update").foreachBatch(publish).start().awaitTermination()
+        writer = writer.option("checkpointLocation", checkpoint).outputMode("update")
+        writer.foreachBatch(publish).start().awaitTermination()
 
     def farthest(self, at: str) -> dict[str, Column]:
         """An aggregate to report: the latest time in this batch or any before."""

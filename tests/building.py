@@ -22,23 +22,27 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def event(kind: str | None, when: str | datetime | None, login: str | None = "ann", repo: str | None = "ann/app", **fields) -> dict:
+def event(
+    kind: str | None, when: str | datetime | None, login: str | None = "ann", repo: str | None = "ann/app", **fields
+) -> dict:
     """A stored event in the later archive format; ids rise in the order of the calls."""
     owner, _, name = (repo or "").partition("/")
-    repository = {"url": f"{SITE}/{repo}", "owner": owner, "name": name, **fields.pop("repository", {})} if repo else None
+    repository = {"url": f"{SITE}/{repo}", "owner": owner, "name": name, **fields.pop("repository", {})}
     return {
         "event_id": next(_ids),
         "loaded_at": at("2014-01-20"),
         "type": kind,
         "created_at": at(when) if isinstance(when, str) else when,
         "actor_text": login,
-        "repository": repository,
+        "repository": repository if repo else None,
         "payload": {},
         **fields,
     }
 
 
-def push(when: str | datetime | None, login: str | None = "ann", repo: str | None = "ann/app", size: int | None = 1, **fields) -> dict:
+def push(
+    when: str | datetime | None, login: str | None = "ann", repo: str | None = "ann/app", size: int | None = 1, **fields
+) -> dict:
     """A push of ``size`` commits."""
     return event("PushEvent", when, login, repo, payload={"size": size, **fields.pop("payload", {})}, **fields)
 
@@ -53,7 +57,9 @@ def issue_url(issue: int, repo: str = "ann/app") -> str:
     return f"{SITE}/{repo}/issues/{issue}"
 
 
-def issue_event(issue: int, action: str | None, when: str | datetime | None, repo: str = "ann/app", login: str = "ann") -> dict:
+def issue_event(
+    issue: int, action: str | None, when: str | datetime | None, repo: str = "ann/app", login: str = "ann"
+) -> dict:
     """One step in an issue's history."""
     payload = {"action": action, "number": issue}
     return event("IssuesEvent", when, login, repo, url=issue_url(issue, repo), payload_issue=issue, payload=payload)
@@ -62,7 +68,12 @@ def issue_event(issue: int, action: str | None, when: str | datetime | None, rep
 def tracked(*repos: str) -> list[dict]:
     """A list of tracked repositories."""
     return [
-        dict(zip(("list_id", "repository_url", "repository_owner", "repository_name"), (place, f"{SITE}/{repo}", *repo.split("/"))))
+        dict(
+            zip(
+                ("list_id", "repository_url", "repository_owner", "repository_name"),
+                (place, f"{SITE}/{repo}", *repo.split("/")),
+            )
+        )
         for place, repo in enumerate(repos)
     ]
 

@@ -51,7 +51,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _exact_values(row: tuple) -> list[tuple]:
-    comparable = (None if isinstance(value, float) else repr(value) if isinstance(value, list | dict) else value for value in row)
+    comparable = (
+        None if isinstance(value, float) else repr(value) if isinstance(value, list | dict) else value for value in row
+    )
     return [(value is not None, value) for value in comparable]
 
 

@@ -28,7 +28,12 @@ NEVER_NULL = {
 
 # Columns that get one value in a large share of the rows, each group in rows of its own.
 HOT_COLUMNS = {
-    "archive_events": [("actor", "actor_text", "actor_attributes"), ("repo", "repository"), ("payload_issue",), ("url",)],
+    "archive_events": [
+        ("actor", "actor_text", "actor_attributes"),
+        ("repo", "repository"),
+        ("payload_issue",),
+        ("url",),
+    ],
     "issue_pages": [("url",)],
     "issue_labels": [("issue",)],
     "push_files": [("push_url",)],
@@ -49,14 +54,18 @@ def _roughen(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
     if "capture_id" in rows[0]:
         rows = list({row["capture_id"]: row for row in rows}.values())
     for columns in HOT_COLUMNS.get(name, []):
-        model = next(row for row in rows if row[columns[-1]] is not None and row.get("type", "IssuesEvent") == "IssuesEvent")
+        model = next(
+            row for row in rows if row[columns[-1]] is not None and row.get("type", "IssuesEvent") == "IssuesEvent"
+        )
         for row in chance.sample(rows, len(rows) // 3):
             row.update({column: copy.deepcopy(model[column]) for column in columns})
     for row in rows:
         row.update({column: _damaged(row[column], chance) for column in row if column not in NEVER_NULL[name]})
         if name == "archive_events" and row["created_at"]:
             on_the_hour = row["created_at"].replace(minute=0, second=0)
-            row["created_at"] = chance.choice([row["created_at"] + timedelta(microseconds=chance.randrange(3)), on_the_hour])
+            row["created_at"] = chance.choice(
+                [row["created_at"] + timedelta(microseconds=chance.randrange(3)), on_the_hour]
+            )
         if name == "csv_records" and chance.random() < 0.05:
             row["raw_text"] = row["raw_text"][: chance.randrange(len(row["raw_text"]))]
     repeats_allowed = name in ("issue_pages", "push_files", "project_sample")

@@ -84,7 +84,18 @@ def file_rows(**contents):
     return [{"path": path, "fetched_at": at("2012-06-01"), "content": content} for path, content in contents.items()]
 
 
-FRAGMENTS = ['{"a":"}{\\"\\u00e9"}', '{\n"b": [1.5e10, true,\n{}]}', '{"a":', '{"a":"cut', '{"n":NaN}', "[1]", "x", "}", " ", "\n"]
+FRAGMENTS = [
+    '{"a":"}{\\"\\u00e9"}',
+    '{\n"b": [1.5e10, true,\n{}]}',
+    '{"a":',
+    '{"a":"cut',
+    '{"n":NaN}',
+    "[1]",
+    "x",
+    "}",
+    " ",
+    "\n",
+]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -99,7 +110,9 @@ def test_import_of_all_events(spark, sample_dir, dated_objects):
         url = first_text(document, "repo.url", "repository.url", "head.repo.url", "payload.repo")
         return next(iter(re.findall(r"[^/]+/[^/]+\Z", url or "")), None)
 
-    expected = [(path, pos, field(doc, "type"), time, login_of(doc), repo_of(doc)) for path, pos, time, doc, _ in dated_objects]
+    expected = [
+        (path, pos, field(doc, "type"), time, login_of(doc), repo_of(doc)) for path, pos, time, doc, _ in dated_objects
+    ]
     assert_same_rows(archive.import_archive(spark, sample_dir), expected)
 
 
@@ -161,7 +174,11 @@ def test_fields_of_an_unexpected_type_count_as_missing(spark, tables, output):
     documents = [
         {"type": 5, "actor": 7, "repo": "a/b", "payload": {"actor": {"login": "x"}, "size": "3", "repo": "c/d"}},
         {"type": "", "actor": {"login": ""}, "actor_attributes": {"login": "null"}, "repository": {"url": ["a/b"]}},
-        {"type": "MemberEvent", "actor": "ann", "payload": {"member": {"login": "bob"}, "size": 2.5, "issue": {"id": 1}}},
+        {
+            "type": "MemberEvent",
+            "actor": "ann",
+            "payload": {"member": {"login": "bob"}, "size": 2.5, "issue": {"id": 1}},
+        },
         {"type": "MemberEvent", "actor": {"login": "cy"}, "payload": {"member": "dee", "size": 2, "issue": 9}},
     ]
     data = tables(archive_files=file_rows(f=gzipped(*({**document, "created_at": WHEN} for document in documents))))
@@ -178,7 +195,9 @@ def test_fields_of_an_unexpected_type_count_as_missing(spark, tables, output):
 def test_a_folder_is_loaded_once_however_often_it_is_imported(spark, tmp_path, output):
     feed = tmp_path / "the archives" / "feed 1"
     feed.mkdir(parents=True)
-    content = gzipped(*[{"type": "PushEvent", "created_at": WHEN, "payload": {"repo": "ann/app", "size": 2}}] * 2, "\nx")
+    content = gzipped(
+        *[{"type": "PushEvent", "created_at": WHEN, "payload": {"repo": "ann/app", "size": 2}}] * 2, "\nx"
+    )
     for second_download in (content[:-5], content):
         (feed / "b.json.gz").write_bytes(content)
         (feed / "a.json.gz").write_bytes(second_download)
@@ -204,14 +223,21 @@ def test_a_download_of_zero_bytes_is_still_missing(spark, tmp_path):
 
 
 def test_watch_import_can_be_limited_to_tracked_repositories(spark, tables):
-    watches = [{"type": "WatchEvent", "created_at": WHEN, "url": url} for url in (f"{SITE}/ann/app", f"{SITE}/bob/lib", None)]
+    watches = [
+        {"type": "WatchEvent", "created_at": WHEN, "url": url} for url in (f"{SITE}/ann/app", f"{SITE}/bob/lib", None)
+    ]
     data = tables(archive_files=file_rows(f=gzipped(*watches)), tracked_repos=tracked("ann/app", "ann/app"))
     assert rows_of(archive.import_watch_events(spark, data, tracked_only=True).select("pos", "tracked")) == [(1, True)]
 
 
 def test_gaps_follow_the_real_calendar(spark, tables, output):
     named = ["a/2012-02-01-0.json.gz", "b/2012-02-01-0.json.gz", "2012-02-29-23.json.gz"]
-    ignored = ["a/2012-03-01-05.json.gz", "a/2012-04-31-1.json.gz", "a/2012-05-01-24.json.gz", "a/x2012-06-01-1.json.gz"]
+    ignored = [
+        "a/2012-03-01-05.json.gz",
+        "a/2012-04-31-1.json.gz",
+        "a/2012-05-01-24.json.gz",
+        "a/x2012-06-01-1.json.gz",
+    ]
     data = tables(archive_files=file_rows(**dict.fromkeys(named + ignored, b"")))
     gaps = rows_of(archive.archive_gaps(spark, data, output.folder))
     assert len(gaps) == 29 * 24 - 2
@@ -234,4 +260,6 @@ def test_overlapping_files_arriving_over_time(spark, tmp_path, output):
     counted = stream_archive_ingest(spark, "unused", output.folder, **options)
     assert [(day.month, events) for day, _, events, _ in rows_of(counted)] == [(1, 2), (3, 1), (4, 1)]
     assert output.report() == {"ingested_events_batch": 2, "ingested_events_farthest_at": "2012-04-10T00:00:00Z"}
-    assert rows_of(output.read("ingested_events_quarantine").select("path", "reason")) == [("b.json.gz", "undated_object")]
+    assert rows_of(output.read("ingested_events_quarantine").select("path", "reason")) == [
+        ("b.json.gz", "undated_object")
+    ]

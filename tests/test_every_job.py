@@ -55,7 +55,11 @@ def test_the_command_line_writes_a_plain_result(spark, tables, output, capsys):
 
 
 def test_the_command_line_passes_options(spark, tables, output, capsys):
-    steps = [issue_event(1, "opened", "2012-01-01"), issue_event(2, "opened", "2012-03-01"), issue_event(3, "closed", "2012-01-01")]
+    steps = [
+        issue_event(1, "opened", "2012-01-01"),
+        issue_event(2, "opened", "2012-03-01"),
+        issue_event(3, "closed", "2012-01-01"),
+    ]
     data = tables(archive_events=steps, tracked_repos=tracked("ann/app"))
     options = ["--censor-date", "2012-02-01", "--days", "31", "32"]
     cli.main(["issue_survival_points", "--data-dir", data, "--out-dir", output.folder, *options])

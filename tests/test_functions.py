@@ -85,12 +85,23 @@ def test_file_extensions(check):
 
 def test_member_logins(check):
     cases = [("bob", "bob"), ("null", "null"), ('{"type": "User",\n"login": "b\\u00f6b"}', "böb")]
-    unusable = ['{"login":"bob","type"', '{"id":1,"login":""}', '{"id":1,"login":null}', '{"a":1,"login":"b"} x', "a,b", ""]
+    unusable = [
+        '{"login":"bob","type"',
+        '{"id":1,"login":""}',
+        '{"id":1,"login":null}',
+        '{"a":1,"login":"b"} x',
+        "a,b",
+        "",
+    ]
     check(text.member_login, cases + [(member, None) for member in unusable])
 
 
 def test_printed_actors(check):
-    cases = [("{ id : 1, type : User, login : bob , staff : false }", "bob"), ("{ id : 1, type : User }", None), (" a:b", " a:b")]
+    cases = [
+        ("{ id : 1, type : User, login : bob , staff : false }", "bob"),
+        ("{ id : 1, type : User }", None),
+        (" a:b", " a:b"),
+    ]
     check(text.printed_actor_login, cases)
 
 
@@ -101,7 +112,18 @@ def test_variants_merge_in_code_point_order(check):
 
 def test_objects_of_integers(check):
     cases = [(" {} ", []), ('{"C": 1, "C\\"#": 5000000000,\n"C": -3}', [('C"#', 5_000_000_000), ("C", -3)])]
-    others = ['{"C": 1', '{"C": 1.0}', '{"C": "1"}', '{"C": null}', "{'C': 1}", '{"C": 1} x', '{"C": 01}', "[]", "", None]
+    others = [
+        '{"C": 1',
+        '{"C": 1.0}',
+        '{"C": "1"}',
+        '{"C": null}',
+        "{'C': 1}",
+        '{"C": 1} x',
+        '{"C": 01}',
+        "[]",
+        "",
+        None,
+    ]
     check(lambda body: F.map_from_entries(text.integer_entries(body)), cases + [(body, None) for body in others])
 
 

@@ -14,7 +14,19 @@ from forgelens.operators.event_csvs import KINDS
 from forgelens.operators.events import between
 from forgelens.operators.graph.monthly import FOLLOWS
 from forgelens.operators.skills import skill_maps
-from forgelens.plans import archive, developers, enrichment, event_csvs, events, graphs, hours, issues, projects, repos, worklists
+from forgelens.plans import (
+    archive,
+    developers,
+    enrichment,
+    event_csvs,
+    events,
+    graphs,
+    hours,
+    issues,
+    projects,
+    repos,
+    worklists,
+)
 from forgelens.sources.outputs import MissingTableError, Run
 from tests.building import SITE, at, capture, event, follow, issue_event, issue_url, push, read_rows, tracked
 from tests.comparing import assert_same_rows, rows_of
@@ -50,11 +62,15 @@ def test_a_rerun_leaves_the_same_table(spark, tiny_dir, output, job):
     assert_same_rows(job(spark, tiny_dir, output.folder), first)
 
 
-@pytest.mark.parametrize("job", [enrichment.import_api_labels, enrichment.scrape_issue_labels], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [enrichment.import_api_labels, enrichment.scrape_issue_labels], ids=lambda job: job.__name__
+)
 def test_label_documents_are_inserted_once_beside_the_existing_ones(spark, sample_dir, output, job):
     inserted = {issue for issue, *_ in rows_of(job(spark, sample_dir, output.folder))}
     assert job(spark, sample_dir, output.folder).count() == 0
-    given = [row for row in read_rows(sample_dir, "issue_labels") if job is enrichment.scrape_issue_labels or not row["url"]]
+    given = [
+        row for row in read_rows(sample_dir, "issue_labels") if job is enrichment.scrape_issue_labels or not row["url"]
+    ]
     stored = output.read("issue_labels").orderBy("label_doc_id").toArrow().to_pylist()
     assert [row for row in stored if row["issue"] not in inserted] == sorted(given, key=lambda row: row["label_doc_id"])
     assert len({row["label_doc_id"] for row in stored}) == len(given) + len(inserted)
@@ -64,7 +80,10 @@ def test_enrichment_goes_on_with_the_events_that_lack_facts(spark, tables, outpu
     def page(issue, author, status=200):
         return capture(status, url=issue_url(issue), html=f'<a class="author">{author}</a>')
 
-    data = tables(archive_events=[issue_event(n, "opened", None) for n in (1, 2, 3)], issue_pages=[page(1, "ann"), page(2, "", 404)])
+    data = tables(
+        archive_events=[issue_event(n, "opened", None) for n in (1, 2, 3)],
+        issue_pages=[page(1, "ann"), page(2, "", 404)],
+    )
     enrichment.enrich_issue_opening(spark, data, output.folder)
     enrichment.enrich_issue_closing(spark, data, output.folder)
     tables(issue_pages=[page(1, "changed"), page(2, "bob")], archive_events=[issue_event(4, "opened", None)])
@@ -81,8 +100,13 @@ def test_enrichment_goes_on_with_the_events_that_lack_facts(spark, tables, outpu
 
 
 def test_a_late_snapshot_does_not_replace_a_newer_one(spark, tables, output):
-    repos.repo_latest_attributes(spark, tables(archive_events=[push("2013-01-01", repository={"forks": 2})]), output.folder)
-    late = [push("2012-01-01", repo=repo, repository={"forks": 1}, loaded_at=at("2014-03-01")) for repo in ("ann/app", "bob/lib")]
+    repos.repo_latest_attributes(
+        spark, tables(archive_events=[push("2013-01-01", repository={"forks": 2})]), output.folder
+    )
+    late = [
+        push("2012-01-01", repo=repo, repository={"forks": 1}, loaded_at=at("2014-03-01"))
+        for repo in ("ann/app", "bob/lib")
+    ]
     found = repos.repo_latest_attributes(spark, tables(archive_events=late), output.folder, loaded_since="2014-02-01")
     assert rows_of(found.select("name", "forks")) == [("app", 2), ("lib", 1)]
 
@@ -100,7 +124,9 @@ def test_lifecycle_export_per_repository(spark, tables, output):
 
 
 def test_closers_are_exported_in_ranking_order(spark, sample_dir, output):
-    ranking = sorted(rows_of(issues.closed_bug_issues(spark, sample_dir, output.folder)), key=lambda row: (-row[1], row[0]))
+    ranking = sorted(
+        rows_of(issues.closed_bug_issues(spark, sample_dir, output.folder)), key=lambda row: (-row[1], row[0])
+    )
     lines = exported_text(output.export_path("closed_bug_issues")).splitlines()
     assert lines == ['"user_name";"closed_issues_count"', *(f'"{name}";"{count}"' for name, count in ranking)]
 
@@ -111,7 +137,11 @@ def test_label_export_reads_back(spark, sample_dir, output):
 
 
 def test_push_and_star_exports(spark, tables, output):
-    stored = [push("2012-01-01", repository={"stargazers": 0, "name": 'a"p'}), push(None, repo="bob/lib"), event(None, None)]
+    stored = [
+        push("2012-01-01", repository={"stargazers": 0, "name": 'a"p'}),
+        push(None, repo="bob/lib"),
+        event(None, None),
+    ]
     data = tables(archive_events=stored, tracked_repos=tracked("ann/app"))
     repos.export_pushes(spark, data, output.folder)
     repos.star_history(spark, data, output.folder)
@@ -136,7 +166,10 @@ def test_json_exports(spark, tables, output):
     counts = developers.developer_skills(spark, data, output.folder)
     hours.export_hours(spark, data, output.folder)
     assert json.loads(exported_text(output.export_path("skills"))) == {"login": "ann", "skills": {"c": 1, "py": 2}}
-    assert json.loads(exported_text(output.export_path("working_hours"))) == {"ann": {"hour": 1, "timezone": -3}, "null": {}}
+    assert json.loads(exported_text(output.export_path("working_hours"))) == {
+        "ann": {"hour": 1, "timezone": -3},
+        "null": {},
+    }
     assert exported_text(output.export_path("working_hours_csv")) == '"user_name";"hour";"timezone"\n"ann";"1";"-3"\n'
     assert_same_rows(skill_maps(counts, entries_per_map=1).select("login", F.explode("skills")), rows_of(counts))
 
@@ -158,7 +191,13 @@ def test_a_worklist_batch_can_be_read_alone(spark, sample_dir, output, monkeypat
 
 def test_commits_whose_runs_all_failed_are_reported_until_one_succeeds(spark, tables, output):
     def report(number, files):
-        return {"report_id": number, "repository_url": f"{SITE}/ann/app", "sha1": "s", "clone_dir": "/c.", "reports": files}
+        return {
+            "report_id": number,
+            "repository_url": f"{SITE}/ann/app",
+            "sha1": "s",
+            "clone_dir": "/c.",
+            "reports": files,
+        }
 
     commit = push(None, repository={"language": "JavaScript"}, payload={"head": "s"})
     data = tables(archive_events=[commit], quality_reports=[report(1, None)])
@@ -173,7 +212,10 @@ def test_language_import_lists_failures_but_not_deletions(spark, tables, output)
     data = tables(
         project_sample=[{"repo_id": n} for n in (1, 2, 2, 3, None)],
         projects=[{"id": 1, "url": "a/gone"}, {"id": 2, "url": "a/broken"}],
-        language_responses=[capture(404, full_name="a/gone"), capture(full_name="a/broken", final_url="a/b", body='{"C":')],
+        language_responses=[
+            capture(404, full_name="a/gone"),
+            capture(full_name="a/broken", final_url="a/b", body='{"C":'),
+        ],
     )
     projects.import_project_languages(spark, data, output.folder, table="languages")
     assert rows_of(output.read("languages_failed")) == [(2, "a/broken")]
@@ -197,7 +239,11 @@ def test_a_stopped_graph_job_goes_on_after_its_last_period(spark, tiny_dir, outp
 
 
 def test_graph_exports_hold_everything_up_to_their_period(spark, tables, output):
-    follows = [follow("2011-02-12", "ann", "<b&b>"), follow("2011-04-01", "cy", "ann"), follow("2011-05-01", "dee", "ann")]
+    follows = [
+        follow("2011-02-12", "ann", "<b&b>"),
+        follow("2011-04-01", "cy", "ann"),
+        follow("2011-05-01", "dee", "ann"),
+    ]
     data = tables(archive_events=[*follows, follow(None, "ann", "cy"), follow("2012-01-01", "ann", "")])
     graphs.follow_graph_monthly(spark, data, output.folder, export_period=0)
     edges = spark.read.csv(output.export_path("follow_edges_as_of_0"), header=True)
@@ -238,14 +284,20 @@ def test_malformed_records_and_wrong_headers_are_set_aside(spark, tables, output
     normalized = event_csvs.normalize_event_csvs(spark, data, output.folder)
     event_csvs.csv_column_profile(spark, data, output.folder)
     assert rows_of(normalized.select("record_id", "username", "repository")) == [(2, "null", None), (5, None, "a/b")]
-    assert rows_of(output.read("malformed_records").select("record_id", "reason")) == [(3, "too_many_cells"), (4, "unclosed_quote")]
+    assert rows_of(output.read("malformed_records").select("record_id", "reason")) == [
+        (3, "too_many_cells"),
+        (4, "unclosed_quote"),
+    ]
     assert rows_of(output.read("unexpected_headers")) == [("pulls", "pulls.csv", "who,when")]
     report = output.report()["pulls"]
     assert (report["rows"], report["missing_username"], report["last_row"]["repository"]) == (2, 1, "a/b")
 
 
 def test_csv_files_become_the_records_they_hold(spark, sample_dir, tmp_path, output):
-    given = sorted((row["kind"], row["file_name"], row["record_no"], row["raw_text"]) for row in read_rows(sample_dir, "csv_records"))
+    given = sorted(
+        (row["kind"], row["file_name"], row["record_no"], row["raw_text"])
+        for row in read_rows(sample_dir, "csv_records")
+    )
     for kinds in (KINDS, ["repositories"]):
         for _, name, _, record in (row for row in given if row[0] in kinds):
             with (tmp_path / name).open("a", encoding="utf-8") as file:

@@ -119,6 +119,6 @@ def test_only_the_last_closing_block_counts(spark):
 
 def test_facts_at_the_end_of_a_very_long_page(spark):
     filler = '<div class="comment"><span class="hint">so</span> <a href="/x">long</a></div>' * 30_000
-    page = f'<div class="discussion-event-status-closed">{filler}<span class="label">bug</span><a class="author">zed</a>'
-    page += '<time class="js-relative-date" datetime="2012-01-01T00:00:00Z"></time></div>'
+    page = f'<div class="discussion-event-status-closed">{filler}<span class="label">bug</span>'
+    page += '<a class="author">zed</a><time class="js-relative-date" datetime="2012-01-01T00:00:00Z"></time></div>'
     assert facts_of(spark, [page]) == [(at("2012-01-01"), "zed", at("2012-01-01"), "zed", ["bug"])]

@@ -51,14 +51,21 @@ def test_only_the_first_and_last_action_decide_a_lifecycle(spark, tables):
 
 
 def test_a_moved_issue_belongs_to_the_repository_listed_first(spark, tables):
-    steps = [issue_event(1, "opened", FIRST, "x/untracked"), issue_event(1, "closed", LAST), issue_event(1, "closed", LAST, "bob/lib")]
+    steps = [
+        issue_event(1, "opened", FIRST, "x/untracked"),
+        issue_event(1, "closed", LAST),
+        issue_event(1, "closed", LAST, "bob/lib"),
+    ]
     data = tables(archive_events=steps, tracked_repos=tracked("bob/lib", "ann/app", "bob/lib"))
-    assert rows_of(issues.issue_lifecycles(spark, data).select("repository_name", "n_events", "opened_at")) == [("lib", 3, FIRST)]
+    found = issues.issue_lifecycles(spark, data).select("repository_name", "n_events", "opened_at")
+    assert rows_of(found) == [("lib", 3, FIRST)]
 
 
 def test_the_first_event_with_a_closer_and_the_first_document_count(spark, tables):
     data = tables(
-        archive_events=[issue_event(1, "closed", when, repo) for when, repo in ((None, "a/a"), (FIRST, "b/b"), (LAST, "c/c"))],
+        archive_events=[
+            issue_event(1, "closed", when, repo) for when, repo in ((None, "a/a"), (FIRST, "b/b"), (LAST, "c/c"))
+        ],
         issue_pages=[
             capture(url=issue_url(1, "a/a"), html=closed_by("undated")),
             capture(url=issue_url(1, "b/b"), html=closed_by("superseded")),
@@ -77,8 +84,12 @@ def test_the_first_event_with_a_closer_and_the_first_document_count(spark, table
 
 def test_arrival_buckets_at_their_edges(spark, tables, output):
     created, tick = at("2012-01-31T12:00"), timedelta(microseconds=1)
-    arrivals = [created + timedelta(days=days) + early for days in (0, 2, 3, 4, 8, 15) for early in (-tick, timedelta())]
-    arrivals += [at(day) + timedelta(hours=12) + late for day in ("2012-02-29", "2013-01-31") for late in (timedelta(), tick)]
+    arrivals = [
+        created + timedelta(days=days) + early for days in (0, 2, 3, 4, 8, 15) for early in (-tick, timedelta())
+    ]
+    arrivals += [
+        at(day) + timedelta(hours=12) + late for day in ("2012-02-29", "2013-01-31") for late in (timedelta(), tick)
+    ]
     stored = [push(when, f"p{n}") for n, when in enumerate(arrivals)] + [push(created, None), push(created, repo=None)]
     stored += [event("CreateEvent", when) for when in ("2011-06-01", created)]
     stored += [event("CreateEvent", "2013-01-01", payload=payload) for payload in ({"ref_type": "branch"}, None)]
@@ -99,7 +110,11 @@ def test_a_name_that_comes_back_starts_a_new_run(spark, tables):
 
 
 def test_a_follow_at_the_moment_of_joining_counts(spark, tables):
-    follows = [follow("2011-01-01", "bob", "ann", 5), follow("2012-01-01", "bob", "ann", 6), follow("2012-01-01", "ann", "ann")]
+    follows = [
+        follow("2011-01-01", "bob", "ann", 5),
+        follow("2012-01-01", "bob", "ann", 6),
+        follow("2012-01-01", "ann", "ann"),
+    ]
     pushes = [push("2010-01-01", repo="a/a"), push("2011-06-01", repo="b/b"), push("2012-01-01", repo="c/c")]
     data = tables(archive_events=[*pushes, *follows, follow("2013-01-01", "cy", "ann", 9)])
     found = teams.followers_at_joining(spark, data).select("repo", "followers_seen", "reported_followers")
@@ -107,7 +122,13 @@ def test_a_follow_at_the_moment_of_joining_counts(spark, tables):
 
 
 def test_gaps_across_midnight_and_between_simultaneous_pushes(spark, tables):
-    times = ["2012-01-01T23:59:50", "2012-01-02T00:00:00", "2012-01-02T00:00:00", "2012-01-02T00:00:30", "2012-01-09T00:00:30"]
+    times = [
+        "2012-01-01T23:59:50",
+        "2012-01-02T00:00:00",
+        "2012-01-02T00:00:00",
+        "2012-01-02T00:00:30",
+        "2012-01-09T00:00:30",
+    ]
     data = tables(archive_events=[*map(push, times), push("2014-02-02", "bob")])
     found = records_of(developers.commit_timing(spark, data), "login")
     assert (found["ann"]["median_gap_seconds"], found["ann"]["mean_gap_seconds"]) == (20, (7 * 86_400 + 40) / 4)

@@ -23,7 +23,9 @@ SETTINGS = ("fork", "has_wiki", "has_issues", "has_downloads")
 
 
 def durations(spark, *rows):
-    return literal_table(spark, [(int(days * DAY), closed) for days, closed in rows], "duration_us bigint, closed boolean")
+    return literal_table(
+        spark, [(int(days * DAY), closed) for days, closed in rows], "duration_us bigint, closed boolean"
+    )
 
 
 def stated(data_dir, name):
@@ -152,7 +154,11 @@ def test_closing_is_predicted_better_than_chance(spark, sample_dir, output):
             histories[row["issue"]][row["payload"]["action"]].append(row["created_at"])
     openings = {issue: min(times["opened"]) for issue, times in histories.items() if times["opened"]}
     assert [row[:3] for row in rows] == sorted(
-        (issue, opened, any(0 <= (closed - opened).total_seconds() <= 30 * 86_400 for closed in histories[issue]["closed"]))
+        (
+            issue,
+            opened,
+            any(0 <= (closed - opened).total_seconds() <= 30 * 86_400 for closed in histories[issue]["closed"]),
+        )
         for issue, opened in openings.items()
         if at("2013-07-01") <= opened < at("2013-12-01")
     )
@@ -178,8 +184,11 @@ def test_prediction_without_anything_to_learn_from(spark, tables):
 
 def test_working_hour_clusters_are_stable_under_their_own_means(spark, sample_dir, output):
     days = {row["user_name"]: (row["usage"] or {}).get("day") or [] for row in stated(sample_dir, "latest_profiles")}
-    shapes = {user: np.array(day) / sum(day) for user, day in days.items() if len(day) == 24 and None not in day and sum(day)}
-    users, peaks, clusters, found = map(np.array, zip(*rows_of(hours.working_hour_clusters(spark, sample_dir, output.folder))))
+    shapes = {
+        user: np.array(day) / sum(day) for user, day in days.items() if len(day) == 24 and None not in day and sum(day)
+    }
+    rows = rows_of(hours.working_hour_clusters(spark, sample_dir, output.folder))
+    users, peaks, clusters, found = map(np.array, zip(*rows))
     assert users.tolist() == sorted(shapes)
     points = np.array([shapes[user] for user in users])
     means = np.array([points[clusters == cluster].mean(0) for cluster in range(4)])
@@ -196,7 +205,11 @@ def test_rare_shapes_get_clusters_beside_a_crowd(spark, tables, kinds):
         return capture(user_name=user, usage={"day": [count * (hour == other) for other in range(24)]})
 
     crowd = [profile(f"crowd{n}", 0, n + 1) for n in range(60)] + [profile(f"rare{n}", n, 1) for n in range(1, kinds)]
-    unusable = [profile("idle", 0, 0), profile("negative", 0, -1), capture(user_name="gap", usage={"day": [None] + [1] * 23})]
+    unusable = [
+        profile("idle", 0, 0),
+        profile("negative", 0, -1),
+        capture(user_name="gap", usage={"day": [None] + [1] * 23}),
+    ]
     found = records_of(hours.working_hour_clusters(spark, tables(usage_profiles=crowd + unusable)), "user_name")
     assert len(found) == len(crowd)
     assert {row["cluster"] for row in found.values()} == set(range(min(kinds, 4)))
@@ -228,7 +241,9 @@ def test_estimates_of_distinct_people(spark, sample_dir):
 def test_estimated_gap_quantiles_have_nearly_the_right_rank(spark, sample_dir, tables, simultaneous):
     crowd = [push(f"2013-0{1 + n % 2}-20", "bot") for n in range(simultaneous)] + [push("2014-03-01", "new")] * 2
     data = tables(archive_events=read_rows(sample_dir, "archive_events") + crowd)
-    pushes = sorted((row["login"], row["micros"], row["month_idx"]) for row in stated(data, "dated_pushes") if row["month_idx"] >= 0)
+    pushes = sorted(
+        (row["login"], row["micros"], row["month_idx"]) for row in stated(data, "dated_pushes") if row["month_idx"] >= 0
+    )
     gaps = defaultdict(list)
     for before, after in pairwise(pushes):
         if before[0] == after[0]:

@@ -11,13 +11,33 @@ from pyspark.sql import functions as F
 from forgelens.sources import exports
 from forgelens.sources.exports import CsvFormat, read_json_maps, write_json_maps
 from forgelens.sources.outputs import MissingTableError, Output
-from forgelens.sources.scratch import LoopState, literal_table, materialize, materialize_measuring, shared_folder, short_lived
+from forgelens.sources.scratch import (
+    LoopState,
+    literal_table,
+    materialize,
+    materialize_measuring,
+    shared_folder,
+    short_lived,
+)
 from forgelens.sources.tables import read_table, require_tables
 from tests.building import at, tracked
 from tests.comparing import rows_of
 
 # Made-up texts that tend to be mangled on the way through a file.
-AWKWARD = ['say "hi"', "a;b,c", "back\\slash", "end\\", '\\"', " padded ", "two\nlines", "cr\r\nlf", "#1", "null", "要確認🙂", '"']
+AWKWARD = [
+    'say "hi"',
+    "a;b,c",
+    "back\\slash",
+    "end\\",
+    '\\"',
+    " padded ",
+    "two\nlines",
+    "cr\r\nlf",
+    "#1",
+    "null",
+    "要確認🙂",
+    '"',
+]
 
 
 def pairs(spark, *rows):
@@ -67,7 +87,9 @@ def test_reports_outlast_the_job(spark, output):
     assert Output(spark, output.folder).report() == {"total": 3, "note": "fine"}
 
 
-@pytest.mark.parametrize("dialect", [CsvFormat(), CsvFormat(quote_all=False), CsvFormat(escape="\\"), CsvFormat(null_text="\\N")])
+@pytest.mark.parametrize(
+    "dialect", [CsvFormat(), CsvFormat(quote_all=False), CsvFormat(escape="\\"), CsvFormat(null_text="\\N")]
+)
 def test_csv_reads_back_what_it_wrote(spark, tmp_path, dialect):
     texts = [*AWKWARD, None] + [""] * bool(dialect.null_text)
     rows = [(text, at("2012-03-11T05:30:00.000001") if text else None, n / 3, text) for n, text in enumerate(texts)]
@@ -84,7 +106,8 @@ def test_json_maps_stay_small_and_keep_their_keys(spark, tmp_path, monkeypatch):
     objects = [json.loads(line) for (line,) in rows_of(spark.read.text(path))]
     assert len(objects) > 1
     assert {key: entry for found in objects for key, entry in found.items()}[AWKWARD[0]] == {}
-    assert rows_of(read_json_maps(spark, path, "key", "struct<value: int>").select("key", "value.value")) == sorted(rows)
+    entries = read_json_maps(spark, path, "key", "struct<value: int>")
+    assert rows_of(entries.select("key", "value.value")) == sorted(rows)
 
 
 def test_a_json_map_may_fill_a_whole_file(spark, tmp_path):
@@ -115,7 +138,9 @@ def test_loops_and_blocks_give_their_scratch_space_back(spark):
 def test_folders_are_searched_in_turn(spark, tables, output):
     data = tables(tracked_repos=tracked("ann/app", "bob/lib"))
     with output.run() as run:
-        run.replace("tracked_repos", read_table(spark, data, "tracked_repos").where("list_id = 1").withColumn("x", F.lit(0)))
+        run.replace(
+            "tracked_repos", read_table(spark, data, "tracked_repos").where("list_id = 1").withColumn("x", F.lit(0))
+        )
     both = f"{output.folder},{data}"
     assert rows_of(read_table(spark, both, "tracked_repos")) == [(1, "bob", "https://forge.example/bob/lib", "lib")]
     assert read_table(spark, both, "projects").count() == 0
