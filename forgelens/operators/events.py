@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import identity
-from forgelens.functions.text import member_login, non_empty, owner_of
+from forgelens.functions.text import member_login, owner_of
 from forgelens.functions.times import STUDY_PERIODS, Periods, calendar_month, instant
 from forgelens.functions.values import first_reason, present
 
@@ -67,17 +67,21 @@ def read_clock_as(events: DataFrame, zone: str) -> DataFrame:
     return events if zone == "UTC" else events.withColumn("created_at", F.to_utc_timestamp("created_at", zone))
 
 
+def _type_folder(event_type: Column) -> Column:
+    return F.when(event_type.rlike(r"^\w{1,100}\z"), event_type).otherwise(UNKNOWN_TYPE)
+
+
 def with_partitions(events: DataFrame) -> DataFrame:
-    """Add ``EVENT_PARTITIONS``. The type is repeated because a folder name cannot tell '' from null."""
-    event_type = F.coalesce(non_empty("type"), F.lit(UNKNOWN_TYPE))
-    return events.withColumns({"event_type": event_type, "month": calendar_month("created_at")})
+    """Add ``EVENT_PARTITIONS``. ``type`` itself stays a column, because not every value can name a folder."""
+    return events.withColumns({"event_type": _type_folder(F.col("type")), "month": calendar_month("created_at")})
 
 
 def between(partitioned: DataFrame, event_type: str, start: str, end: str) -> DataFrame:
     """One type's events from ``start`` up to ``end`` (ISO times), opening only the partitions needed."""
-    since, until = instant(start), instant(end)
-    folders = (F.col("event_type") == event_type) & F.col("month").between(calendar_month(since), calendar_month(until))
-    return partitioned.where(folders & (F.col("created_at") >= since) & (F.col("created_at") < until))
+    since, until, at = instant(start), instant(end), F.col("created_at")
+    months = F.col("month").between(calendar_month(since), calendar_month(until))
+    folders = partitioned.where((F.col("event_type") == _type_folder(F.lit(event_type))) & months)
+    return of_type(folders, event_type).where((at >= since) & (at < until))
 
 
 def identities(events: DataFrame) -> DataFrame:

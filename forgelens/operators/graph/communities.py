@@ -17,7 +17,9 @@ SWEEPS_PER_LEVEL = 30
 
 
 def communities(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
-    """(login, community, community_size); a community is named after its first login.
+    """(login, community, community_size, inside_share) for everybody who has a link.
+
+    A community is named after its first login; ``inside_share`` is how much of its members' links stay in it.
 
     Nodes move to the neighbouring community that raises modularity most, until all moves still
     open would add less than ``tolerance`` together. Each community then becomes one node of a
@@ -25,16 +27,23 @@ def communities(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """
     ties = materialize(neighbours(links).withColumn("weight", F.lit(1).cast("long")))
     levels: list[DataFrame] = []
-    while True:
+    settled = False
+    while not settled:
         groups, sweeps = _move_nodes(ties, tolerance, seed=len(levels))
         levels.append(groups)
-        if sweeps == 1:
-            break
         merged = renamed(renamed(ties, "node", groups), "neighbour", groups)
         ties = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    members = flatten_levels(levels).withColumnRenamed("node", "login")
-    summaries = members.groupBy("group").agg(F.min("login").alias("community"), F.count("*").alias("community_size"))
-    return skew_join(members, summaries, ["group"]).drop("group")
+        settled = sweeps == 1
+    return _described(flatten_levels(levels), ties)
+
+
+def _described(members: DataFrame, ties: DataFrame) -> DataFrame:
+    """Name and measure the groups of (node, group), given the ``ties`` within and between groups."""
+    inside = sum_or_zero(F.when(F.col("node") == F.col("neighbour"), F.col("weight")))
+    cohesion = ties.groupBy(F.col("node").alias("group")).agg((inside / F.sum("weight")).alias("inside_share"))
+    names = members.groupBy("group").agg(F.min("node").alias("community"), F.count("*").alias("community_size"))
+    summaries = materialize(names.join(cohesion, "group"))
+    return skew_join(members.withColumnRenamed("node", "login"), summaries, ["group"]).drop("group")
 
 
 def _move_nodes(ties: DataFrame, tolerance: float, seed: int) -> tuple[DataFrame, int]:

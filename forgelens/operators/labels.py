@@ -70,7 +70,7 @@ def scraped_documents(events: DataFrame, pages: DataFrame) -> DataFrame:
         *(F.col(f"repository.{part}").alias(f"repository_{part}") for part in ("owner", "name", "url")),
     )
     captured = skew_join(candidates, page_facts(pages, "labels"), ["url"])
-    own_id = (-1 - F.abs("event_id")).alias("label_doc_id")
+    own_id = F.bitwise_not("event_id").alias("label_doc_id")
     fields = F.struct(own_id, "number", "repository_owner", "repository_name", "repository_url", "labels")
     return captured.groupBy("issue").agg(F.min_by(fields, "event_id").alias("first")).select("issue", "first.*")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import floor_div
 from forgelens.functions.values import named
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import materialize, materialize_measuring
 
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
@@ -47,6 +47,7 @@ class Ordered:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    is_cut: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
@@ -54,7 +55,8 @@ class Ordered:
         if not keys:
             rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), tuple(keys), tuple(order))
+        sliced, slices = materialize_measuring(sliced, several=F.min(_SLICE) < F.max(_SLICE))
+        return cls(sliced, tuple(keys), tuple(order), is_cut=bool(slices["several"]))
 
     @property
     def rows(self) -> DataFrame:
@@ -103,11 +105,13 @@ class Ordered:
         """Summarise each group's slices and hand every slice what it needs from the earlier ones.
 
         Only one group can cross each boundary, so the broadcast has fewer rows than there are slices.
+        With a single slice it is known to be empty, and Spark plans no join at all.
         """
         part = [*self.keys, _SLICE]
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(direction(_SLICE)))
         summaries = self.sliced.groupBy(*part).agg(*named(summary))
-        crossing = summaries.withColumns({**carried, "_place": place}).where(F.col("_place") > 1).drop("_place")
+        crosses = (F.col("_place") > 1) & self.is_cut
+        crossing = summaries.withColumns({**carried, "_place": place}).where(crosses).drop("_place")
         return self.sliced.join(F.broadcast(crossing), part, "left")
 
 

@@ -104,11 +104,28 @@ def commit_timing(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
     The median is read off a histogram of gap lengths. Distinct gaps add up to no more than the
     observed time, so a login has at most about the square root of that many.
     """
-    pushes, count = dated_pushes(events), F.count("*")
-    recency = pushes.groupBy("login").agg(
-        count.alias("pushes"), *push_recency(F.min("created_at"), F.max("created_at"), count, as_of)
+    # Of several pushes at one instant, all but the first come after a gap of 0.
+    gaps = F.stack(F.lit(2), "gap", present("gap").cast("long"), F.lit(0).cast("long"), F.col("pushes") - 1)
+    histogram = (
+        push_instants(dated_pushes(events))
+        .select("login", F.timestamp_micros("at").alias("at"), gaps.alias("gap", "times"))
+        .groupBy("login", "gap")
+        .agg(F.sum("times").alias("times"), F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    times = F.col("times")
+    up_to = F.sum(times).over(Window.partitionBy("login").orderBy("gap"))
+    total = F.sum(times).over(Window.partitionBy("login"))
+    middle = F.when((times > 0) & (2 * up_to >= total) & (2 * (up_to - times) <= total), F.col("gap"))
+    pushes = F.sum(times) + 1
+    return (
+        histogram.withColumn("middle", middle)
+        .groupBy("login")
+        .agg(
+            pushes.alias("pushes"),
+            *push_recency(F.min("first"), F.max("last"), pushes, as_of),
+            (F.avg("middle") / SECOND).alias("median_gap_seconds"),
+        )
     )
-    return recency.join(_median_gaps(push_instants(pushes)), "login", "left")
 
 
 def push_recency(first: Column, last: Column, pushes: Column, as_of: str) -> list[Column]:
@@ -120,22 +137,6 @@ def push_recency(first: Column, last: Column, pushes: Column, as_of: str) -> lis
     ]
 
 
-def _median_gaps(instants: DataFrame) -> DataFrame:
-    # Of several pushes at one instant, all but the first come after a gap of 0.
-    gaps = F.stack(F.lit(2), "gap", F.lit(1).cast("long"), F.lit(0).cast("long"), F.col("pushes") - 1)
-    histogram = (
-        instants.select("login", gaps.alias("gap", "times"))
-        .where(present("gap") & (F.col("times") > 0))
-        .groupBy("login", "gap")
-        .agg(F.sum("times").alias("times"))
-    )
-    up_to = F.sum("times").over(Window.partitionBy("login").orderBy("gap"))
-    total = F.sum("times").over(Window.partitionBy("login"))
-    is_middle = (2 * up_to >= total) & (2 * (up_to - F.col("times")) <= total)
-    middles = histogram.withColumn("is_middle", is_middle).where("is_middle")
-    return middles.groupBy("login").agg((F.avg("gap") / SECOND).alias("median_gap_seconds"))
-
-
 def usual_hours(events: DataFrame) -> DataFrame:
     """Per developer the UTC hour with most pushes, the earlier one in a tie."""
     hourly = dated_pushes(events).groupBy("login", utc_hour("created_at").alias("hour")).agg(F.count("*").alias("n"))

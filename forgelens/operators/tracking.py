@@ -13,8 +13,8 @@ from forgelens.operators.skew import skew_join
 REPOSITORY_COLUMNS = ("repository_owner", "repository_url", "repository_name")
 LIST_KIND = "repositories"
 
-# Delivered entries take their record id plus this as ``list_id``, which puts them after the original list.
-_DELIVERED_IDS = 1 << 62
+# A delivered entry's ``list_id`` is its record id with this bit set, which puts it after the original list.
+_DELIVERED_BIT = 1 << 62
 
 
 def tracked_urls(tracked: DataFrame, name: str = "repository_url") -> DataFrame:
@@ -50,7 +50,7 @@ def delivered_entries(records: DataFrame) -> DataFrame:
     lists = records.where((F.col("kind") == LIST_KIND) & (F.col("record_no") > 1))
     cells = F.col("cells")
     return lists.withColumn("cells", computed_once(split_cells(F.col("raw_text"), ";"))).select(
-        (F.col("record_id") + _DELIVERED_IDS).alias("list_id"),
+        F.col("record_id").bitwiseXOR(_DELIVERED_BIT).alias("list_id"),
         F.lit("file").alias("source"),
         F.col("record_id").alias("source_id"),
         *(non_empty(F.get(cells, place)).alias(name) for place, name in enumerate(REPOSITORY_COLUMNS)),

@@ -38,19 +38,21 @@ def _write_graph(
     **figures: Column,
 ) -> None:
     """Publish a graph some periods at a time. An unfinished one is continued, a finished one replaced."""
-    edges, measured = materialize_measuring(edges, last_period=F.coalesce(F.max("month_idx"), F.lit(0)), **figures)
+    edges, measured = materialize_measuring(edges, periods=F.collect_set("month_idx"), **figures)
     nodes = materialize(monthly.nodes_of(edges, kind))
-    last_period, progress = measured.pop("last_period"), output.report().get(kind.name, {"complete": True})
-    resume_at = 0 if progress["complete"] else progress["through_period"] + 1
-    for first in range(resume_at, max(last_period, resume_at) + 1, periods_per_run):
-        last = min(first + periods_per_run - 1, last_period)
+    progress = output.report().get(kind.name, {"complete": True})
+    first = 0 if progress["complete"] else progress["through_period"] + 1
+    pending = sorted(period for period in measured.pop("periods") if period >= first) or [first]
+    while pending:
+        last, pending = max(pending[:periods_per_run]), pending[periods_per_run:]
         with output.run() as run:
             write = run.replace if first == 0 else run.append
             for part, rows in {"nodes": nodes, "edges": edges}.items():
                 write(f"{kind.name}_{part}", rows.where(F.col("month_idx").between(first, last)), ["month_idx"])
             if first == 0:
                 run.replace(f"{kind.name}_quarantine", unusable)
-            run.report(**{kind.name: {"through_period": last, "complete": last == last_period}}, **measured)
+            run.report(**{kind.name: {"through_period": last, "complete": not pending}}, **measured)
+        first = last + 1
 
 
 def export_graph(output: Output, kind: monthly.GraphKind, period: int | None = None, gexf: bool = False) -> None:

@@ -15,12 +15,17 @@ from forgelens.operators.labels import LABEL_GROUPS, with_label_groups
 from forgelens.operators.stats import hazard, prediction, summary, survival
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, CsvFormat
-from forgelens.sources.outputs import Output, Run
+from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize, materialize_measuring
 from forgelens.sources.tables import read_table
 
 LIFECYCLE_CSV = CsvFormat(null_text="None")
 
+_ISSUE = "issue bigint, repository_owner string, repository_url string, repository_name string, status string"
+_TIMES = "opened_at timestamp, closed_at timestamp, diff_in_minutes double, diff_in_hours double, diff_in_days double"
+LIFECYCLE_SCHEMA = f"{_ISSUE}, {_TIMES}"
+ENRICHED_LIFECYCLE_SCHEMA = f"{_ISSUE}, opened_by string, closed_by string, {_TIMES}"
+
 
 def _lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.lifecycles(read_events(spark, data_dir), read_table(spark, data_dir, "tracked_repos"))
@@ -31,13 +36,6 @@ def _enriched_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.enriched_lifecycles(read_events(spark, data_dir), tracked, pages)
 
 
-def _through_export(run: Run, name: str, lifecycles: DataFrame) -> DataFrame:
-    """Export life-cycles and read them back, so that statistics describe exactly what was handed out."""
-    path = run.export_path(name)
-    LIFECYCLE_CSV.write(lifecycles, path)
-    return LIFECYCLE_CSV.read(lifecycles.sparkSession, path, lifecycles.schema)
-
-
 def issue_lifecycles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, per_repository: bool = False
 ) -> DataFrame:
@@ -98,12 +96,23 @@ def issue_backlog_by_month(spark: SparkSession, data_dir: str, *, start: str = S
 
 
 def issue_time_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, censor_date: str = CENSOR_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    censor_date: str = CENSOR_DATE,
+    export: str | None = None,
 ) -> DataFrame:
-    """Summarise the opening times, closing times and durations in the ``issue_lifecycles`` export."""
-    with Output(spark, out_dir).run() as run:
-        exported = _through_export(run, "issue_lifecycles", _lifecycles(spark, data_dir).drop("n_events"))
-    return summary.summarize(exported, issues.time_measures(censor_date))
+    """Summarise the opening times, closing times and durations of the exported issues.
+
+    Reads the given ``export`` of ``issue_lifecycles``, or writes one first, so that the figures
+    describe exactly what was handed out.
+    """
+    if export is None:
+        with Output(spark, out_dir).run() as run:
+            export = run.export_path("issue_lifecycles")
+            LIFECYCLE_CSV.write(_lifecycles(spark, data_dir).drop("n_events"), export)
+    return summary.summarize(LIFECYCLE_CSV.read(spark, export, LIFECYCLE_SCHEMA), issues.time_measures(censor_date))
 
 
 def issue_survival_points(
@@ -113,14 +122,19 @@ def issue_survival_points(
     *,
     censor_date: str = CENSOR_DATE,
     days: Sequence[int] = (1, 2, 3, 10, 50, 100, 365),
+    export: str | None = None,
 ) -> DataFrame:
-    """Estimate the share of issues still open after some days, from the ``issue_lifecycles_enriched`` export.
+    """Estimate the share of tracked issues that is still open after some days.
 
-    Reports how many issues had to be left out for lacking an opening time or ending before it.
+    Reads the given ``export`` of ``issue_lifecycles_enriched``, or writes one first. Reports how many
+    issues had to be left out for lacking an opening time or ending before it.
     """
     duration = F.col("duration_us")
     with Output(spark, out_dir).run() as run:
-        exported = _through_export(run, "issue_lifecycles_enriched", _enriched_lifecycles(spark, data_dir))
+        if export is None:
+            export = run.export_path("issue_lifecycles_enriched")
+            LIFECYCLE_CSV.write(_enriched_lifecycles(spark, data_dir), export)
+        exported = LIFECYCLE_CSV.read(spark, export, ENRICHED_LIFECYCLE_SCHEMA)
         durations, left_out = materialize_measuring(
             issues.open_durations(exported, censor_date).select(duration, "closed"),
             without_opened_at=F.count_if(duration.isNull()),

@@ -30,6 +30,9 @@ from forgelens.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
+# An upserted table is rewritten in one piece when it has more than this many, to keep reading it cheap.
+MAX_UPSERT_PIECES = 50
+
 _REMOVED = "_removed"
 
 
@@ -116,6 +119,7 @@ class Output:
         draft.create(json.dumps({"report": run.figures, "tables": run.tables}))
         draft.rename_to(self._bookkeeping(f"{run.number}.json"))
         log.info("run %d wrote %s to %s %s", run.number, ", ".join(run.tables), self.folder, run.figures or "")
+        self._compact(run)
 
     def report(self) -> dict[str, Any]:
         """The latest value of every figure that a published run reported."""
@@ -157,6 +161,12 @@ class Output:
             return rows
         return rows.join(self.read(name).select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
+    def _compact(self, last: Run) -> None:
+        for name, change in last.tables.items():
+            if change["mode"] == "upsert" and len(self.paths(name)) > MAX_UPSERT_PIECES:
+                with self.run() as run:
+                    run.replace(name, self.read(name))
+
     def _bookkeeping(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/_runs/{name}")
 

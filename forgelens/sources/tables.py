@@ -63,15 +63,19 @@ SCHEMAS = {
 }
 
 
+def _folders(data_dir: str) -> list[str]:
+    return str(data_dir).split(",")
+
+
 def _is_plain(spark: SparkSession, folder: str, name: str) -> bool:
     return Location(spark, f"{folder}/{name}.parquet").exists()
 
 
 def _folder_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    holding = (
-        folder for folder in data_dir.split(",") if _is_plain(spark, folder, name) or Output(spark, folder).has(name)
-    )
-    return next(holding, None)
+    for folder in _folders(data_dir):
+        if _is_plain(spark, folder, name) or Output(spark, folder).has(name):
+            return folder
+    return None
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -99,7 +103,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, stored_as: str | N
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A plain parquet table as a stream that picks up files as they are added, however old they are."""
-    folder = next((folder for folder in data_dir.split(",") if _is_plain(spark, folder, name)), None)
+    folder = next((folder for folder in _folders(data_dir) if _is_plain(spark, folder, name)), None)
     if folder is None:
         raise MissingTableError(f"missing in {data_dir}: {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)

@@ -15,9 +15,6 @@ from forgelens.sources.scratch import short_lived
 
 FILES_PER_BATCH = 1000
 
-# After this many batches an upserted table is rewritten as one, which keeps reading it cheap.
-BATCHES_PER_COMPACTION = 50
-
 
 @dataclass(frozen=True)
 class Sink:
@@ -44,7 +41,6 @@ class Sink:
             with short_lived(self.output.spark), self.output.run() as run:
                 write_batch(batch, run)
                 run.report(**{progress: number})
-            self._compact(run)
 
         polling = {"processingTime": f"{self.poll_seconds} seconds"}
         writer = stream.writeStream.trigger(**({"availableNow": True} if self.poll_seconds is None else polling))
@@ -55,9 +51,3 @@ class Sink:
         """An aggregate to report: the latest time in this batch or any before."""
         name = f"{self.table}_farthest_at"
         return {name: F.greatest(iso_text(F.max(at)), F.lit(self.output.report().get(name)))}
-
-    def _compact(self, last: Run) -> None:
-        for name, change in last.tables.items():
-            if change["mode"] == "upsert" and len(self.output.paths(name)) > BATCHES_PER_COMPACTION:
-                with self.output.run() as run:
-                    run.replace(name, self.output.read(name))

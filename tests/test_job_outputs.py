@@ -123,6 +123,11 @@ def test_lifecycle_export_per_repository(spark, tables, output):
     ]
 
 
+def test_statistics_can_start_from_an_earlier_export(spark, tiny_dir, output):
+    first = issues.issue_time_summary(spark, tiny_dir, output.folder)
+    assert_same_rows(issues.issue_time_summary(spark, "unused", export=output.export_path("issue_lifecycles")), first)
+
+
 def test_closers_are_exported_in_ranking_order(spark, sample_dir, output):
     ranking = sorted(
         rows_of(issues.closed_bug_issues(spark, sample_dir, output.folder)), key=lambda row: (-row[1], row[0])
