@@ -63,6 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{job.__name__}: {error}\n")
     if result_dir:
         with Output(spark, result_dir).run() as run:
-            result = run.replace(job.__name__, result)
+            run.replace(job.__name__, result)
+        result = run.written(job.__name__)
     if rows_to_show:
         result.show(rows_to_show)

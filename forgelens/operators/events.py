@@ -18,6 +18,7 @@ ISSUES = "IssuesEvent"
 WIKI_EDIT = "GollumEvent"
 CREATE = "CreateEvent"
 MEMBER = "MemberEvent"
+TEAM_ADD = "TeamAddEvent"
 FOLLOW = "FollowEvent"
 WATCH = "WatchEvent"
 UNKNOWN_TYPE = "unknown"

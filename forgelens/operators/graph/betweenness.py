@@ -21,8 +21,11 @@ from forgelens.sources.scratch import LoopState, materialize, materialize_measur
 # with a probability below one in a million.
 DEFAULT_PAIRS = 8192
 
+# From this degree on it pays to check whether a search can end without visiting all of a node's neighbours.
+HUB_DEGREE = 2000
 
-def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS, seed: int = 0) -> DataFrame:
+
+def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS) -> DataFrame:
     """(login, degree, betweenness); exactly 0 for people who are on no shortest path."""
     adjacent = materialize(neighbours(links))
     nodes, measured = materialize_measuring(with_rank(degrees(adjacent), ["node"], "place"), n=F.count("*"))
@@ -32,20 +35,19 @@ def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS, seed: int = 0) ->
     # No path leads through somebody with a single link, so searches never step onto one.
     passable = nodes.where(F.col("degree") > 1).select(F.col("node").alias("neighbour"), "degree")
     onward = skew_join(adjacent, passable, ["neighbour"])
-    paths = _shortest_paths(_draw_pairs(nodes, n, pairs, seed), materialize(onward), seed)
+    paths = _shortest_paths(_draw_pairs(nodes, n, pairs), materialize(onward))
     inner = F.slice("path", 2, F.size("path") - 2)
     visits = paths.select(F.explode(inner).alias("node")).groupBy("node").agg(F.count("*").alias("visits"))
     # Only a share (n - 2) / n of the pairs drawn consists of two other people.
     estimate = F.least(F.coalesce("visits", F.lit(0)) * (n / (n - 2) / pairs), F.lit(1.0))
-    return nodes.join(visits, "node", "left").select(
-        F.col("node").alias("login"), "degree", estimate.alias("betweenness")
-    )
+    counted = nodes.join(visits, "node", "left")
+    return counted.select(F.col("node").alias("login"), "degree", estimate.alias("betweenness"))
 
 
-def _draw_pairs(nodes: DataFrame, n: int, pairs: int, seed: int) -> DataFrame:
+def _draw_pairs(nodes: DataFrame, n: int, pairs: int) -> DataFrame:
     """The start of every search: two different nodes per pair, on sides 0 and 1."""
-    first = F.pmod(F.xxhash64(F.lit(seed), "id", F.lit(0)), F.lit(n))
-    second = (first + 1 + F.pmod(F.xxhash64(F.lit(seed), "id", F.lit(1)), F.lit(n - 1))) % n
+    first = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(n))
+    second = (first + 1 + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n - 1))) % n
     ends = nodes.sparkSession.range(pairs).select("id", F.posexplode(F.array(first, second)).alias("side", "place"))
     return ends.join(nodes, "place").select(
         F.col("id").alias("pair"),
@@ -58,46 +60,69 @@ def _draw_pairs(nodes: DataFrame, n: int, pairs: int, seed: int) -> DataFrame:
     )
 
 
-def _shortest_paths(searches: DataFrame, onward: DataFrame, seed: int) -> DataFrame:
+def _shortest_paths(searches: DataFrame, onward: DataFrame) -> DataFrame:
     """One uniformly drawn shortest ``path`` for every connected pair.
 
     A search keeps the last two levels of each side (``age`` 0 and 1). Each node there has its number
     of shortest ``routes`` from that side and one of them as ``path``. Where the sides meet, the node
     loses its side and its path runs from end to end.
     """
-    state = LoopState(searches, open=F.count("side"))
+    figures = {"open": F.count("side"), "hubs": F.count_if(present("side") & _is_hub())}
+    state = LoopState(searches, **figures)
     with RepeatedJoin(onward, ["node"]) as around:
         while state.figures["open"]:
-            state.update(_advance(state.rows, around, seed), open=F.count("side"))
-    return state.rows.groupBy("pair").agg(F.min_by("path", _lot(seed, "pair", "node")).alias("path"))
-
-
-def _lot(seed: int, *identity: str) -> Column:
+            current = _with_turn(state.rows)
+            frontier = current.where(F.col("has_turn") & (F.col("age") == 0)).drop("degree")
+            direct = _steps_from_hubs(current, onward) if state.figures["hubs"] else None
+            if direct is not None:
+                spared = current.where(_is_hub()).join(direct, "pair", "left_semi")
+                frontier = frontier.join(spared, ["pair", "node"], "left_anti")
+            steps = around.join(frontier, sized_like=state.rows)
+            steps = steps if direct is None else steps.unionByName(direct)
+            state.update(_after_steps(current, steps).unionByName(state.rows.where(F.isnull("side"))), **figures)
+    return state.rows.groupBy("pair").agg(F.min_by("path", _lot("pair", "node")).alias("path"))
+
+
+def _lot(*identity: str) -> Column:
     """An exponential draw: among rows, the chance of having the least is proportional to ``routes``."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 52)) + 1) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(*identity), F.lit(1 << 52)) + 1) / float(1 << 52)
     return -F.ln(uniform) / F.col("routes")
 
 
-def _advance(searches: DataFrame, around: RepeatedJoin, seed: int) -> DataFrame:
-    """Grow the cheaper side of every open search by one level; finished ones keep only their meetings."""
+def _is_hub() -> Column:
+    return (F.col("age") == 0) & (F.col("degree") >= HUB_DEGREE)
+
+
+def _with_turn(searches: DataFrame) -> DataFrame:
+    """The searches that have neither met nor run dry; the side that is cheaper to grow ``has_turn``."""
     cost = [F.sum(F.when((F.col("side") == side) & (F.col("age") == 0), F.col("degree"))) for side in (0, 1)]
     is_open = F.count("side") == F.count("*")
     turns = searches.groupBy("pair").agg(F.when(is_open, (cost[1] < cost[0]).cast("int")).alias("turn"))
     # One row per pair drawn, so the broadcast does not grow with the network.
     current = searches.join(F.broadcast(turns.where(present("turn"))), "pair")
-    has_turn = F.col("side") == F.col("turn")
-    frontier = current.where(has_turn & (F.col("age") == 0)).select("pair", "node", "side", "routes", "path")
-    steps = around.join(frontier, sized_like=searches).select(
+    return current.withColumn("has_turn", F.col("side") == F.col("turn")).drop("turn")
+
+
+def _steps_from_hubs(current: DataFrame, onward: DataFrame) -> DataFrame:
+    """The links from hubs whose turn it is straight to the other side, which end their searches."""
+    hubs = current.where(F.col("has_turn") & _is_hub()).drop("degree")
+    opposite = current.where(~F.col("has_turn") & (F.col("age") == 0)).select("pair", F.col("node").alias("neighbour"))
+    return materialize(hubs.join(opposite, "pair").join(onward, ["node", "neighbour"]))
+
+
+def _after_steps(current: DataFrame, steps: DataFrame) -> DataFrame:
+    """The searches once the sides that have the turn have taken ``steps`` from ``node`` to ``neighbour``."""
+    arrivals = steps.select(
         "pair",
         F.col("neighbour").alias("node"),
         "degree",
         F.col("routes").alias("new_routes"),
-        F.struct(_lot(seed, "pair", "node", "neighbour").alias("lot"), "side", "path").alias("step"),
+        F.struct(_lot("pair", "node", "neighbour").alias("lot"), "side", "path").alias("step"),
     )
-    aged = (F.col("age") + has_turn.cast("int")).alias("age")
+    aged = (F.col("age") + F.col("has_turn").cast("int")).alias("age")
     known = current.select("pair", "node", "degree", F.struct("side", aged, "routes", "path").alias("known"))
     reached = (
-        steps.unionByName(known, allowMissingColumns=True)
+        arrivals.unionByName(known, allowMissingColumns=True)
         .groupBy("pair", "node", "degree")
         .agg(F.sum("new_routes").alias("new_routes"), F.min("step").alias("step"), F.max("known").alias("known"))
     )
@@ -106,12 +131,7 @@ def _advance(searches: DataFrame, around: RepeatedJoin, seed: int) -> DataFrame:
         return F.struct(side.alias("side"), F.lit(0).alias("age"), routes.alias("routes"), path.alias("path"))
 
     step, seen, routes = F.col("step"), F.col("known"), F.col("new_routes")
-    updated = (
-        F.when(seen.isNull(), state(step.side, routes, F.array_append(step.path, F.col("node"))))
-        .when(
-            seen.side != step.side, state(F.lit(None), routes * seen.routes, F.concat(step.path, F.reverse(seen.path)))
-        )
-        .otherwise(seen)
-    )
-    grown = reached.select("pair", "node", "degree", updated.alias("state")).select("pair", "node", "degree", "state.*")
-    return grown.where(F.col("age") < 2).unionByName(searches.where(F.isnull("side")))
+    first_visit = state(step.side, routes, F.array_append(step.path, F.col("node")))
+    meeting = state(F.lit(None), routes * seen.routes, F.concat(step.path, F.reverse(seen.path)))
+    updated = F.when(seen.isNull(), first_visit).when(seen.side != step.side, meeting).otherwise(seen)
+    return reached.withColumn("state", updated).select("pair", "node", "degree", "state.*").where(F.col("age") < 2)

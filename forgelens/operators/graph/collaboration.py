@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
+from forgelens.operators.graph.edges import oriented_by
 from forgelens.operators.skew import skew_join, tiled_join
 from forgelens.sources.scratch import materialize
 
@@ -24,12 +25,7 @@ def follow_density(members: DataFrame, edges: DataFrame) -> DataFrame:
     Each edge tries the repositories of whichever end has fewer, and keeps those the other end is in.
     """
     members = materialize(members)
-    counts = materialize(_repo_counts(members))
-    for end in ("source", "target"):
-        reach = counts.select(F.col("login").alias(end), F.struct("repos", "login").alias(f"{end}_reach"))
-        edges = skew_join(edges, reach, [end])
-    narrow, wide = F.least("source_reach", "target_reach"), F.greatest("source_reach", "target_reach")
-    oriented = materialize(edges.select(narrow.login.alias("login"), wide.login.alias("other")))
+    oriented = materialize(oriented_by(edges, _repo_counts(members), "repos").toDF("login", "other"))
     tried = tiled_join(oriented, members, ["login"]).select("repo", F.col("other").alias("login"))
     inside = tried.groupBy("repo", "login").agg(F.count("*").alias("edges")).join(
         members, ["repo", "login"], "left_semi"

@@ -31,7 +31,7 @@ def communities(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
     while not settled:
         groups, sweeps = _move_nodes(ties, tolerance, seed=len(levels))
         levels.append(groups)
-        merged = renamed(renamed(ties, "node", groups), "neighbour", groups)
+        merged = renamed(ties, ["node", "neighbour"], groups)
         ties = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
         settled = sweeps == 1
     return _described(flatten_levels(levels), ties)

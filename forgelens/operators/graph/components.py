@@ -12,17 +12,21 @@ from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import LoopState, materialize
 
 
-def renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their group in (node, group), where they have one."""
-    lookup = groups.select(F.col("node").alias(column), F.col("group").alias("_group"))
-    return skew_join(rows, lookup, [column], "left").withColumn(column, F.coalesce("_group", column)).drop("_group")
+def renamed(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their group in (node, group), where they have one."""
+    result = rows
+    for column in columns:
+        lookup = groups.select(F.col("node").alias(column), F.col("group").alias("_group"))
+        joined = skew_join(result, lookup, [column], "left", counted_in=rows)
+        result = joined.withColumn(column, F.coalesce("_group", column)).drop("_group")
+    return result
 
 
 def flatten_levels(levels: Sequence[DataFrame]) -> DataFrame:
     """The first level's nodes with their final group, when each level groups the groups of the one before."""
     groups = levels[-1]
     for level in reversed(levels[:-1]):
-        groups = materialize(renamed(level, "group", groups))
+        groups = materialize(renamed(level, ["group"], groups))
     return groups
 
 
@@ -39,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in ("node", "neighbour")))
         groups = materialize(neighbours(remaining.rows).groupBy("node").agg(F.min(lowest).node.alias("group")))
         levels.append(groups)
-        merged = renamed(renamed(remaining.rows, "source", groups), "target", groups)
+        merged = renamed(remaining.rows, ["source", "target"], groups)
         between = merged.where(F.col("source") != F.col("target")).select(*ordered_ends())
         remaining.update(between.distinct(), links=F.count("*"))
     return flatten_levels(levels)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.events import FOLLOW, of_type
 from forgelens.operators.follows import seen_from_both_ends
+from forgelens.operators.skew import skew_join
 
 
 def follow_pairs(events: DataFrame) -> DataFrame:
@@ -46,3 +47,13 @@ def directed_degrees(edges: DataFrame) -> DataFrame:
     outgoing = F.col("outgoing")
     people = seen_from_both_ends(edges).groupBy("login")
     return people.agg(F.count_if(outgoing).alias("following"), F.count_if(~outgoing).alias("followers"))
+
+
+def oriented_by(edges: DataFrame, people: DataFrame, measure: str) -> DataFrame:
+    """Edges as (lower, upper): the ends with the smaller and the greater ``measure`` in ``people``."""
+    measured = edges
+    for end in ("source", "target"):
+        standing = people.select(F.col("login").alias(end), F.struct(measure, "login").alias(f"{end}_standing"))
+        measured = skew_join(measured, standing, [end], counted_in=edges)
+    ends = ("source_standing", "target_standing")
+    return measured.select(F.least(*ends).login.alias("lower"), F.greatest(*ends).login.alias("upper"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.follows import seen_from_both_ends
+from forgelens.operators.graph.edges import oriented_by
 from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize
 
@@ -20,21 +21,13 @@ def clustering(links: DataFrame) -> DataFrame:
     links = materialize(links)
     by_person = seen_from_both_ends(links).groupBy("login")
     people = materialize(by_person.agg(F.count("*").alias("degree"), F.count_if("mutual").alias("mutual")))
-    triangles = _triangles_per_person(materialize(_pointed_upwards(links, people)))
+    upwards = oriented_by(links, people, "degree").groupBy(F.col("lower").alias("login"))
+    triangles = _triangles_per_person(materialize(upwards.agg(F.collect_list("upper").alias("above"))))
     possible = F.col("degree") / 2 * (F.col("degree") - 1)
     counted = people.join(triangles, "login", "left").fillna({"triangles": 0})
     return counted.withColumn("clustering", F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)))
 
 
-def _pointed_upwards(links: DataFrame, people: DataFrame) -> DataFrame:
-    """(login, above): each person's neighbours of higher degree."""
-    for end in ("source", "target"):
-        standing = people.select(F.col("login").alias(end), F.struct("degree", "login").alias(f"{end}_standing"))
-        links = skew_join(links, standing, [end])
-    lower, upper = F.least("source_standing", "target_standing"), F.greatest("source_standing", "target_standing")
-    return links.groupBy(lower.login.alias("login")).agg(F.collect_list(upper.login).alias("above"))
-
-
 def _triangles_per_person(upwards: DataFrame) -> DataFrame:
     steps = upwards.withColumn("middle", F.explode("above"))
     onwards = upwards.select(F.col("login").alias("middle"), F.col("above").alias("above_middle"))

@@ -82,7 +82,7 @@ def lifecycles(events: DataFrame, tracked: DataFrame) -> DataFrame:
 def enriched_lifecycles(events: DataFrame, tracked: DataFrame, pages: DataFrame) -> DataFrame:
     """``lifecycles`` with opener and closer, and missing times filled from the first event's page."""
     facts = page_facts(pages, *OPENING_FACTS, *CLOSING_FACTS)
-    issues = skew_join(_tracked_states(events, tracked), facts, ["url"], "left")
+    issues = skew_join(_tracked_states(events, tracked), facts, ["url"], "left", counted_in=issue_events(events))
     filled = issues.select(
         "issue",
         *REPOSITORY_COLUMNS,

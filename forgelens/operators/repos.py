@@ -9,7 +9,19 @@ from forgelens.functions.identity import in_event_order
 from forgelens.functions.text import owner_of
 from forgelens.functions.times import STUDY_PERIODS, Periods, parse_time
 from forgelens.functions.values import first_reason, present, sum_or_zero
-from forgelens.operators.events import CREATE, PULL_REQUEST, PUSH, WATCH, WIKI_EDIT, in_periods, of_type
+from forgelens.operators.events import (
+    ALL_CONTRIBUTIONS,
+    CREATE,
+    ISSUES,
+    MEMBER,
+    PULL_REQUEST,
+    PUSH,
+    TEAM_ADD,
+    WATCH,
+    WIKI_EDIT,
+    in_periods,
+    of_type,
+)
 from forgelens.operators.ordered import Ordered, running_sum
 from forgelens.operators.skew import skew_join
 from forgelens.operators.tracking import only_tracked
@@ -21,6 +33,8 @@ SNAPSHOT_FIELDS = (
     *("fork", "private", "has_wiki", "has_issues", "has_downloads"),
 )
 
+_STANDING = ("language", "stargazers", "forks")
+
 STAR_OBSERVATION = {
     "repo_key": "repository.url",
     "repo_owner": "repository.owner",
@@ -78,6 +92,48 @@ def activity_by_period(events: DataFrame, periods: Periods = STUDY_PERIODS) -> D
     return pushes.groupBy("repo", "month_idx").agg(*push_totals(), F.max("created_at").alias("last_push_at"))
 
 
+def attributes(events: DataFrame) -> DataFrame:
+    """One row per repository that any event names, with its dates, people, activity and latest standing."""
+
+    def of(*types: str) -> Column:
+        return F.col("type").isin(*types)
+
+    opened, created = F.col("payload.action") == "opened", F.coalesce("payload.object", "payload.ref_type")
+    counted = {
+        "pushes": of(PUSH),
+        "issues_opened": of(ISSUES) & opened,
+        "pull_requests_opened": of(PULL_REQUEST) & opened,
+        "wiki_edits": of(WIKI_EDIT),
+        "branches_created": of(CREATE) & (created == "branch"),
+        "tags_created": of(CREATE) & (created == "tag"),
+        "team_adds": of(TEAM_ADD),
+    }
+    standing = in_event_order(*(F.col(f"repository.{name}").alias(name) for name in _STANDING))
+    # Grouping by person first counts distinct people without gathering a repository's events in one task.
+    per_person = events.where(present("repo")).groupBy(
+        "repo",
+        F.when(of(*ALL_CONTRIBUTIONS), F.col("login")).alias("contributor"),
+        F.when(of(MEMBER), F.col("member")).alias("collaborator"),
+    )
+    partial = per_person.agg(
+        F.min("created_at").alias("first_event_at"),
+        F.max("created_at").alias("last_event_at"),
+        sum_or_zero(F.when(of(PUSH), F.col("payload.size"))).alias("commits"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        F.max(F.when(present("created_at", "repository.stargazers"), standing)).alias("standing"),
+    )
+    totals = partial.groupBy("repo").agg(
+        owner_of("repo").alias("owner"),
+        F.min("first_event_at").alias("first_event_at"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.count("contributor").alias("contributors"),
+        F.count("collaborator").alias("collaborators"),
+        *(F.sum(name).alias(name) for name in ["commits", *counted]),
+        *(F.max("standing")[name].alias(name) for name in _STANDING),
+    )
+    return totals.join(creation_dates(events).select("repo", "created_at"), "repo", "left")
+
+
 def pull_requests(events: DataFrame) -> DataFrame:
     """Per developer and repository the pull request events, those opening one, and the commits proposed."""
     opened = F.col("payload.action") == "opened"

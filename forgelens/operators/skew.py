@@ -67,11 +67,16 @@ class HotKeys:
         return partners.join(F.broadcast(self.salts), self.keys, "left").withColumn(salt, every).drop("_salts")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join (inner, left, semi or anti) ``rows`` with possibly hot keys to a ``lookup`` with few rows per key."""
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Join (inner, left, semi or anti) ``rows`` with possibly hot keys to a ``lookup`` with few rows per key.
+
+    If ``rows`` is costly to compute, ``counted_in`` names a cheaper table in which the same keys are hot.
+    """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys.of(rows, keys)
+    hot = HotKeys.of(rows if counted_in is None else counted_in, keys)
     return hot.spread(rows, "_salt").join(hot.replicate(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -98,7 +98,7 @@ def _penalized_fit(
     """Coefficients, their covariance and the degrees of freedom at the penalty that cross-validates best."""
     bends = np.diff(np.eye(_SIZE), 2, axis=0)
     candidates = []
-    for penalty in np.geomspace(1e4 * n, 1e-3, 120):
+    for penalty in np.geomspace(1e4 * n, max(1e-3, 1e-10 * n), 120):
         inverse = np.linalg.inv(gram + penalty * bends.T @ bends)
         coefficients, freedom = inverse @ moments, float(np.trace(inverse @ gram))
         residual = max(squares - 2 * coefficients @ moments + coefficients @ gram @ coefficients, 0.0)

@@ -44,7 +44,8 @@ def _write_graph(
     first = 0 if progress["complete"] else progress["through_period"] + 1
     pending = sorted(period for period in measured.pop("periods") if period >= first) or [first]
     while pending:
-        last, pending = max(pending[:periods_per_run]), pending[periods_per_run:]
+        last = min((pending[0] // periods_per_run + 1) * periods_per_run - 1, pending[-1])
+        pending = [period for period in pending if period > last]
         with output.run() as run:
             write = run.replace if first == 0 else run.append
             for part, rows in {"nodes": nodes, "edges": edges}.items():

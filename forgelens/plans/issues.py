@@ -15,7 +15,7 @@ from forgelens.operators.labels import LABEL_GROUPS, with_label_groups
 from forgelens.operators.stats import hazard, prediction, summary, survival
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, CsvFormat
-from forgelens.sources.outputs import Output
+from forgelens.sources.outputs import Output, grouped_for_writing
 from forgelens.sources.scratch import materialize, materialize_measuring
 from forgelens.sources.tables import read_table
 
@@ -48,7 +48,8 @@ def issue_lifecycles(
     with Output(spark, out_dir).run() as run:
         path = run.export_path("issue_lifecycles")
         if per_repository:
-            LIFECYCLE_CSV.write(exported.withColumn("repository", F.col("repository_url")), path, ["repository"])
+            filed = exported.withColumn("repository", F.col("repository_url"))
+            LIFECYCLE_CSV.write(grouped_for_writing(filed, ["repository"]), path, ["repository"])
         else:
             LIFECYCLE_CSV.write(exported, path)
     return lifecycles

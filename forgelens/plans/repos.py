@@ -19,6 +19,18 @@ PUSH_CSV = CsvFormat(header=False)
 STAR_CSV = CsvFormat(escape="\\")
 
 
+def repo_attributes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str = "repos"
+) -> DataFrame:
+    """Build the table of repositories: creation, contributors, collaborators, activity and latest standing.
+
+    Language, stars and forks are those of the latest event that recorded a star count.
+    """
+    with Output(spark, out_dir).run() as run:
+        run.replace(table, repos.attributes(read_events(spark, data_dir)))
+    return run.written(table)
+
+
 def repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pushes and commits of each repository."""
     return repos.activity(read_events(spark, data_dir))

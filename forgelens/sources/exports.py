@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.functions.times import utc_text
-from forgelens.sources.outputs import grouped_for_writing
 
 ENTRIES_PER_JSON_MAP = 1000
 
@@ -27,8 +26,7 @@ class CsvFormat:
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         as_text = rows.withColumns({name: utc_text(name) for name, kind in rows.dtypes if kind == "timestamp"})
-        writer = grouped_for_writing(as_text, partition_by).write.partitionBy(*partition_by)
-        writer.options(**self._options()).csv(path, quoteAll=self.quote_all)
+        as_text.write.partitionBy(*partition_by).options(**self._options()).csv(path, quoteAll=self.quote_all)
 
     def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
         reader = spark.read.schema(schema).options(**self._options())
@@ -39,6 +37,7 @@ class CsvFormat:
             "sep": self.separator,
             "header": self.header,
             "escape": self.escape,
+            "charToEscapeQuoteEscaping": self.escape,
             "nullValue": self.null_text,
             "lineSep": "\n",
             "timeZone": "UTC",

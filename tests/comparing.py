@@ -32,9 +32,9 @@ def rows_of(table: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
     return sorted(table, key=_exact_values)
 
 
-def records_of(rows: DataFrame, key: str) -> dict:
+def records_of(rows: DataFrame | pa.Table, key: str) -> dict:
     """The rows as dicts, by the value of a unique column."""
-    records = rows.toArrow().to_pylist()
+    records = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
     by_key = {record[key]: record for record in records}
     assert len(by_key) == len(records)
     return by_key

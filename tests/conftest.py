@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from forgelens.operators import skew
 from forgelens.session import build_session
 from forgelens.sources.outputs import Output
 from tests.building import write_tables
+from tests.running import large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -41,15 +41,10 @@ def tiny_dir() -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: no broadcast joins, many slices, salted keys."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def as_if_large(spark):
+    """Run a test under ``large_input_paths``."""
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture

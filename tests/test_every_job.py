@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +14,7 @@ from forgelens.jobs import all_jobs
 from forgelens.plans.repos import repo_activity
 from tests.building import issue_event, push, tracked, write_tables
 from tests.comparing import rows_of
+from tests.running import run_together, selected_names
 
 # Jobs that return one row per term or measure, even without data.
 FIXED_ROWS = {"issue_time_summary": 4, "issue_hazard_model": 2, "stars_regression": 2, "stars_multiple_regression": 7}
@@ -22,22 +25,29 @@ def physical_plan(rows):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_empty_results_without_cross_joins(spark, empty_dir, monkeypatch, name):
-    plans, start_writing = [], DataFrameWriter.__init__
+def on_empty_tables(request, spark, tmp_path_factory):
+    """Per job its rows, and the physical plans of its result and of everything it wrote."""
+    data_dir, jobs = write_tables(tmp_path_factory.mktemp("empty")), all_jobs()
+    written, start_writing = defaultdict(list), DataFrameWriter.__init__
 
     def recording(writer, rows):
-        plans.append(physical_plan(rows))
+        written[threading.get_ident()].append(physical_plan(rows))
         start_writing(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
-    result = all_jobs()[name](spark, empty_dir)
-    assert len(rows_of(result)) == FIXED_ROWS.get(name, 0)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, physical_plan(result)]))
+    def run(name):
+        result = jobs[name](spark, data_dir)
+        return rows_of(result), [physical_plan(result), *written.pop(threading.get_ident(), [])]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        return run_together(run, selected_names(request))
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_empty_tables_give_empty_results_without_cross_joins(on_empty_tables, name):
+    rows, plans = on_empty_tables[name].result()
+    assert len(rows) == FIXED_ROWS.get(name, 0)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 def test_a_job_reads_only_its_own_fields_and_event_types(spark, sample_dir, capsys):

@@ -8,27 +8,41 @@ from forgelens import equivalent_sql
 from forgelens.jobs import all_jobs
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.roughening import roughened_copy
+from tests.running import large_input_paths, run_together, selected_names
 
-STATED = [name for name in all_jobs() if name in equivalent_sql.statement_names()]
+JOBS = all_jobs()
+STATED = [name for name in JOBS if name in equivalent_sql.statement_names()]
+
+
+def results_of_job_and_sql(spark, data_dir, names):
+    def both(name):
+        expected = duckdb_over(data_dir).sql(equivalent_sql.statement(name)).to_arrow_table()
+        return JOBS[name](spark, data_dir).toArrow(), expected
+
+    return run_together(both, names)
 
 
 @pytest.fixture(scope="module")
-def rough_dir(spark, sample_dir, tmp_path_factory):
-    return roughened_copy(sample_dir, tmp_path_factory.mktemp("rough"))
+def on_supplied_tables(request, spark, sample_dir):
+    return results_of_job_and_sql(spark, sample_dir, selected_names(request))
 
 
-def assert_matches_sql(spark, name, data_dir):
-    expected = duckdb_over(data_dir).sql(equivalent_sql.statement(name)).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def on_rough_tables(request, spark, sample_dir, tmp_path_factory):
+    data_dir = roughened_copy(sample_dir, tmp_path_factory.mktemp("rough"))
+    with large_input_paths(spark):
+        return results_of_job_and_sql(spark, data_dir, selected_names(request))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_supplied_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+def test_on_the_supplied_tables(on_supplied_tables, name):
+    found, expected = on_supplied_tables[name].result()
+    assert expected.num_rows > 0
+    assert_same_rows(found, expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_with_hot_keys_and_missing_values(spark, rough_dir, name):
-    assert_matches_sql(spark, name, rough_dir)
+def test_with_hot_keys_and_missing_values(on_rough_tables, name):
+    found, expected = on_rough_tables[name].result()
+    assert expected.num_rows > 0
+    assert_same_rows(found, expected)

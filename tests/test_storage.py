@@ -34,6 +34,7 @@ AWKWARD = [
     "two\nlines",
     "cr\r\nlf",
     "#1",
+    'nul \0 and "',
     "null",
     "要確認🙂",
     '"',
