@@ -23,7 +23,9 @@ _INTEGER_OBJECT = rf"^{_BLANKS}\{{{_BLANKS}(?:{_INTEGER_ENTRY}(?:,{_BLANKS}{_INT
 
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty. Words such as 'null' and 'nan' are ordinary values."""
-    return F.nullif(text, F.lit(""))
+    value = F.col(text) if isinstance(text, str) else text
+    # Not ``nullif``, whose extra projection keeps Spark from pruning nested fields in the scan.
+    return F.when(value != "", value)
 
 
 def first_non_empty(*texts: Column | str) -> Column:

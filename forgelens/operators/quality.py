@@ -15,10 +15,8 @@ COMMIT_KEY = ("repository_url", "sha1")
 HALSTEAD_METRICS = ("difficulty", "volume", "effort", "bugs", "time")
 ALL_REPOS = "*"
 
-_METRICS = {
-    "cyclomatic_density": lambda file: file.aggregate.cyclomatic_density,
-    "maintainability": lambda file: file.maintainability,
-}
+# The metrics that are averaged, and where a report keeps them for all its files.
+_METRICS = {"cyclomatic_density": "reports.aggregate.cyclomatic_density", "maintainability": "reports.maintainability"}
 
 
 def _measurable_pushes(events: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def _measurable_pushes(events: DataFrame) -> DataFrame:
 
 def _latest_results(reports: DataFrame, result: Column) -> DataFrame:
     """Per commit its ``runs`` and the ``result`` of the last that succeeded; null if none did."""
-    good_run = F.when(present("reports"), F.col("report_id")).alias("good_run")
+    good_run = F.when(present("reports.maintainability"), F.col("report_id")).alias("good_run")
     results = reports.select(*COMMIT_KEY, good_run, result.alias("result"))
     return results.groupBy(*COMMIT_KEY).agg(F.count("*").alias("runs"), F.max_by("result", "good_run").alias("result"))
 
@@ -84,16 +82,17 @@ def _commit_totals(reports: DataFrame, *metrics: str) -> DataFrame:
     """
 
     def counts(file: Column) -> Column:
-        return (file.aggregate.sloc > 0) & all_of(is_finite(_METRICS[name](file)) for name in metrics)
+        return (file.sloc > 0) & all_of(is_finite(file[name]) for name in metrics)
 
     def add(total: Column, file: Column) -> Column:
-        sloc = file.aggregate.sloc
-        weighted = ((total[name] + sloc * _METRICS[name](file)).alias(name) for name in metrics)
-        return F.struct((total.n_files + 1).alias("n_files"), (total.sloc + sloc).alias("sloc"), *weighted)
+        weighted = ((total[name] + file.sloc * file[name]).alias(name) for name in metrics)
+        return F.struct((total.n_files + 1).alias("n_files"), (total.sloc + file.sloc).alias("sloc"), *weighted)
 
     none = F.lit(0).cast("long")
     zero = F.struct(none.alias("n_files"), none.alias("sloc"), *(F.lit(0.0).alias(name) for name in metrics))
-    totals = _latest_results(reports, F.aggregate(F.filter("reports", counts), zero, add))
+    fields = {"sloc": "reports.aggregate.sloc", **{name: _METRICS[name] for name in metrics}}
+    files = F.arrays_zip(*(F.col(field).alias(name) for name, field in fields.items()))
+    totals = _latest_results(reports, F.aggregate(F.filter(files, counts), zero, add))
     return totals.select(*COMMIT_KEY, "result.*").where(F.col("n_files") > 0)
 
 

@@ -41,19 +41,34 @@ def profile_commit_hours(spark: SparkSession, data_dir: str, out_dir: str | None
     return _profile_hours(spark, data_dir, out_dir, "commit")
 
 
-def export_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten both JSON maps of peak hours into ``working_hours_csv`` and ``commit_hours_csv``."""
-    users = materialize(profiles.pushers(read_events(spark, data_dir)))
-    captures = read_table(spark, data_dir, "usage_profiles")
-    exported = []
+def _flatten_hour_maps(spark: SparkSession, run: Run, source: str, given_json: str | None) -> DataFrame:
+    path = given_json or run.export_path(f"{source}_hours")
+    entries = read_json_maps(spark, path, "user_name", HOUR_ENTRY, whole_files=given_json is not None)
+    hours = entries.select("user_name", "value.*").where(present("hour"))
+    QUOTED_CSV.write(hours, run.export_path(f"{source}_hours_csv"))
+    return hours.select(F.lit(source).alias("source"), "*")
+
+
+def export_hours(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    working_json: str | None = None,
+    commit_json: str | None = None,
+) -> DataFrame:
+    """Flatten both JSON maps of peak hours into ``working_hours_csv`` and ``commit_hours_csv``.
+
+    A map is read from the given file, which holds one JSON object, or else is built and written first.
+    """
+    given = {"working": working_json, "commit": commit_json}
     with Output(spark, out_dir).run() as run:
-        for source in HISTOGRAMS:
-            _write_hour_maps(run, users, captures, source)
-            entries = read_json_maps(spark, run.export_path(f"{source}_hours"), "user_name", HOUR_ENTRY)
-            hours = entries.select("user_name", "value.*").where(present("hour"))
-            QUOTED_CSV.write(hours, run.export_path(f"{source}_hours_csv"))
-            exported.append(hours.select(F.lit(source).alias("source"), "*"))
-    return DataFrame.unionByName(*exported)
+        if to_build := [source for source, path in given.items() if path is None]:
+            users = materialize(profiles.pushers(read_events(spark, data_dir)))
+            for source in to_build:
+                _write_hour_maps(run, users, read_table(spark, data_dir, "usage_profiles"), source)
+        working, commit = (_flatten_hour_maps(spark, run, source, path) for source, path in given.items())
+    return working.unionByName(commit)
 
 
 def local_commit_hours(spark: SparkSession, data_dir: str) -> DataFrame:

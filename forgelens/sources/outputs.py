@@ -104,7 +104,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = (folder or f"{shared_folder(spark)}/forgelens-output-{uuid.uuid4().hex}").rstrip("/")
+        self.folder = str(folder or f"{shared_folder(spark)}/forgelens-output-{uuid.uuid4().hex}").rstrip("/")
         self._records: dict[int, dict] = {}
         self._last_started = 0
 

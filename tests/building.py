@@ -95,5 +95,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(columns)))
-            pq.write_table(rows, path / f"part-{next(_ids):09}.parquet")
+            # A running stream must not see half a file; it ignores names that start with a dot.
+            pq.write_table(rows, path / ".arriving")
+            (path / ".arriving").rename(path / f"part-{next(_ids):09}.parquet")
     return str(folder)

@@ -58,6 +58,13 @@ def test_a_job_reads_only_its_own_fields_and_event_types(spark, sample_dir, caps
     assert "actor" not in plan
 
 
+def test_no_job_reads_bulky_fields_it_has_no_use_for(spark, tiny_dir, capsys):
+    for name in ("collaborator_counts", "team_size_history", "developer_code_quality", "commit_timing"):
+        all_jobs()[name](spark, tiny_dir).explain("formatted")
+        scanned = "".join(re.findall("ReadSchema: .*", capsys.readouterr().out))
+        assert scanned and "description" not in scanned and "halstead" not in scanned
+
+
 def test_the_command_line_writes_a_plain_result(spark, tables, output, capsys):
     cli.main(["repo_activity", "--data-dir", tables(archive_events=[push(None, size=3)]), "--out-dir", output.folder])
     assert "ann/app" in capsys.readouterr().out

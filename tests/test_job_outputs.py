@@ -179,6 +179,13 @@ def test_json_exports(spark, tables, output):
     assert_same_rows(skill_maps(counts, entries_per_map=1).select("login", F.explode("skills")), rows_of(counts))
 
 
+def test_hours_can_be_exported_from_given_json_files(spark, tmp_path):
+    given = tmp_path / "hours.json"
+    given.write_text(json.dumps({"a.b": {"hour": 0, "timezone": None}, "idle": {}}, indent=2))
+    found = hours.export_hours(spark, "unused", working_json=str(given), commit_json=str(given))
+    assert rows_of(found) == [("commit", "a.b", 0, None), ("working", "a.b", 0, None)]
+
+
 def test_accepted_events_can_be_read_by_type_and_time(spark, tables, output):
     times = ["2012-01-31T23:59:59", "2012-02-01", "2012-03-14", "2012-03-15"]
     data = tables(archive_events=[*map(push, times), event("WatchEvent", "2012-02-02"), push("2012-02-02", "")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(table).inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_loops_and_blocks_give_their_scratch_space_back(spark):
     def folder_of(table):
         return Path(table.inputFiles()[0].removeprefix("file:")).parent
