@@ -1,4 +1,4 @@
-"""Ties within teams. Neither measure lists the pairs of a team, which a very large one would not allow."""
+"""Ties within teams, measured exactly without pairing up everybody in a crowded repository."""
 
 from __future__ import annotations
 
@@ -27,9 +27,8 @@ def follow_density(members: DataFrame, edges: DataFrame) -> DataFrame:
     members = materialize(members)
     oriented = materialize(oriented_by(edges, _repo_counts(members), "repos").toDF("login", "other"))
     tried = tiled_join(oriented, members, ["login"]).select("repo", F.col("other").alias("login"))
-    inside = tried.groupBy("repo", "login").agg(F.count("*").alias("edges")).join(
-        members, ["repo", "login"], "left_semi"
-    )
+    asked = tried.groupBy("repo", "login").agg(F.count("*").alias("edges"))
+    inside = asked.join(members, ["repo", "login"], "left_semi")
     links = inside.groupBy("repo").agg(F.sum("edges").alias("follow_links"))
     size = F.col("team_size")
     teams = _team_sizes(members).where(size >= 2).join(links, "repo", "left").fillna({"follow_links": 0})
@@ -42,7 +41,8 @@ def co_contributors(members: DataFrame) -> DataFrame:
     This is an exact overlap join with a prefix filter (Chaudhuri et al., ICDE 2006). Two people who
     share two repositories share one that is the largest of neither, so each person's largest is set
     aside and only looked up afterwards. A crowded repository thus pairs up just those of its people
-    who are also in a still more crowded one.
+    who are also in a still more crowded one. In the k-th largest they have fewer than k to choose
+    from, so about one in k of its candidates or more is a result: hot groups cost what they yield.
     """
     members = materialize(members)
     sized = materialize(skew_join(members, _team_sizes(members), ["repo"]))

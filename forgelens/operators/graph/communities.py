@@ -11,8 +11,9 @@ from forgelens.operators.graph.edges import neighbours
 from forgelens.operators.skew import RepeatedJoin, skew_join
 from forgelens.sources.scratch import LoopState, materialize
 
-# If all nodes moved at once, neighbours would swap places for ever.
-MOVING_PERCENT = 60
+# If all nodes moved at once, neighbours would swap places for ever. Moves into a larger group are
+# always made, but only this share of those into a smaller one.
+DOWNWARD_PERCENT = 25
 SWEEPS_PER_LEVEL = 30
 
 
@@ -62,7 +63,7 @@ def _move_nodes(ties: DataFrame, tolerance: float, seed: int) -> tuple[DataFrame
 
 
 def _sweep(nodes: DataFrame, around: RepeatedJoin, volume: int, seed: int) -> DataFrame:
-    """Let a random share of the nodes take their best group; ``gain`` is what each could have won."""
+    """Let the nodes move to their best group; ``gain`` is what each could have won."""
     totals = nodes.groupBy("group").agg(F.sum("strength").alias("group_strength"))
     placed = skew_join(nodes.select("node", "group", "strength"), totals, ["group"])
     offers = around.join(placed.select(F.col("node").alias("neighbour"), "group", "group_strength"), sized_like=nodes)
@@ -73,9 +74,9 @@ def _sweep(nodes: DataFrame, around: RepeatedJoin, volume: int, seed: int) -> Da
         .agg(sum_or_zero("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("is_own"))
     )
     others = F.col("group_strength") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    option = F.struct((F.col("weight") - F.col("strength") / volume * others).alias("score"), "is_own", "group")
+    size = F.struct("group_strength", "group").alias("size")
+    option = F.struct((F.col("weight") - F.col("strength") / volume * others).alias("score"), "is_own", size)
     best, own = F.max(option), F.max(F.when(F.col("is_own"), option))
-    moves = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < MOVING_PERCENT
-    return options.groupBy("node", "strength").agg(
-        F.when(moves, best.group).otherwise(own.group).alias("group"), (best.score - own.score).alias("gain")
-    )
+    moves = (best.size > own.size) | (F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < DOWNWARD_PERCENT)
+    chosen = F.when(moves, best.size.group).otherwise(own.size.group)
+    return options.groupBy("node", "strength").agg(chosen.alias("group"), (best.score - own.score).alias("gain"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import neighbours, ordered_ends
-from forgelens.operators.skew import skew_join
+from forgelens.operators.skew import fits_broadcast, skew_join
 from forgelens.sources.scratch import LoopState, materialize
 
 
@@ -23,11 +24,16 @@ def renamed(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataF
 
 
 def flatten_levels(levels: Sequence[DataFrame]) -> DataFrame:
-    """The first level's nodes with their final group, when each level groups the groups of the one before."""
-    groups = levels[-1]
-    for level in reversed(levels[:-1]):
-        groups = materialize(renamed(level, ["group"], groups))
-    return groups
+    """The first level's nodes with their final group, when each level groups the groups of the one before.
+
+    Levels shrink quickly, so they are resolved from the last one down, the small ones all in one pass.
+    """
+    later: list[DataFrame] = []
+    for level in reversed(levels):
+        if level is levels[0] or not fits_broadcast(level):
+            level, later = materialize(reduce(lambda rows, groups: renamed(rows, ["group"], groups), later, level)), []
+        later.insert(0, level)
+    return later[0]
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ _ATTEMPTS = 10
 def day_shapes(profiles: DataFrame) -> DataFrame:
     """(user_name, peak_hour, shape) for complete profiles; a shape is each hour's share of the activity."""
     day = F.col("day")
-    totalled = latest_answers(profiles, "user_name", F.col("usage.day").alias("day")).withColumn(
-        "total", F.aggregate(day, F.lit(0.0), lambda total, count: total + count)
-    )
+    latest = latest_answers(profiles, "user_name", F.col("usage.day").alias("day"))
+    totalled = latest.withColumn("total", F.aggregate(day, F.lit(0.0), lambda total, count: total + count))
     complete = totalled.where((F.size(day) == HOURS) & (F.array_min(day) >= 0) & (F.col("total") > 0))
     shape = F.transform(day, lambda count: count / F.col("total"))
     return complete.select("user_name", peak_position(day).alias("peak_hour"), shape.alias("shape"))

@@ -54,11 +54,9 @@ def merge_into_sessions(bursts: DataFrame, keys: Sequence[str], gap_minutes: int
     """Unite bursts or earlier sessions, which may overlap, unless more than the gap lies between them."""
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(
-        reached.isNull() | (micros_between(reached, "started_at") > gap_minutes * MINUTE), F.col("started_at")
-    )
+    after_pause = reached.isNull() | (micros_between(reached, "started_at") > gap_minutes * MINUTE)
     return (
-        bursts.withColumn("opens", opens)
+        bursts.withColumn("opens", F.when(after_pause, F.col("started_at")))
         .withColumn("started_at", F.max("opens").over(in_order))
         .groupBy(*keys, "started_at")
         .agg(F.max("ended_at").alias("ended_at"), F.sum("pushes").alias("pushes"), F.sum("commits").alias("commits"))
