@@ -58,6 +58,12 @@ def of_type(events: DataFrame, types: str | Sequence[str], having: Sequence[str]
     return events.where(F.col("type").isin([types] if isinstance(types, str) else list(types)) & present(*having))
 
 
+def lacking(events: DataFrame, about: str = "repo", **needed: str) -> DataFrame:
+    """The events in which a needed column is null, for a quarantine; the first such keyword is the ``reason``."""
+    reason = first_reason(**{name: F.isnull(column) for name, column in needed.items()}).alias("reason")
+    return events.where(~present(*needed.values())).select("event_id", "type", "created_at", "login", about, reason)
+
+
 def in_periods(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:
     """The events from the start of the study on, with their period as ``month_idx``."""
     return events.where(periods.covers("created_at")).withColumn("month_idx", periods.index("created_at"))

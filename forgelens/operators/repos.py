@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.identity import in_event_order
 from forgelens.functions.text import owner_of
 from forgelens.functions.times import STUDY_PERIODS, Periods, parse_time
-from forgelens.functions.values import first_reason, present, sum_or_zero
+from forgelens.functions.values import present, sum_or_zero
 from forgelens.operators.events import (
     ALL_CONTRIBUTIONS,
     CREATE,
@@ -20,6 +20,7 @@ from forgelens.operators.events import (
     WATCH,
     WIKI_EDIT,
     in_periods,
+    lacking,
     of_type,
 )
 from forgelens.operators.ordered import Ordered, running_sum
@@ -45,23 +46,16 @@ STAR_OBSERVATION = {
 
 
 def _creations(events: DataFrame) -> DataFrame:
-    """Create events other than those of branches and tags; ``reason`` is set for unusable ones."""
+    """Create events other than those of branches and tags."""
     created = F.coalesce("payload.object", "payload.ref_type", F.lit("repository"))
-    reason = first_reason(
-        no_payload=F.isnull("payload"), no_repo=F.isnull("created_repo"), no_time=F.isnull("created_at")
-    )
-    return (
-        of_type(events, CREATE)
-        .where(created == "repository")
-        .select("event_id", "type", "created_at", "login", F.col("created_repo").alias("repo"), reason.alias("reason"))
-    )
+    return of_type(events, CREATE).where(created == "repository").withColumn("repo", F.col("created_repo"))
 
 
 def creation_dates(events: DataFrame) -> DataFrame:
     """When each repository was created; one that was deleted and made again counts from the last time."""
     return (
         _creations(events)
-        .where(F.isnull("reason"))
+        .where(present("payload", "repo", "created_at"))
         .groupBy("repo")
         .agg(
             owner_of("repo").alias("owner"),
@@ -73,7 +67,7 @@ def creation_dates(events: DataFrame) -> DataFrame:
 
 def unusable_creations(events: DataFrame) -> DataFrame:
     """The create events that ``creation_dates`` has to leave out, with the reason."""
-    return _creations(events).where(present("reason"))
+    return lacking(_creations(events), no_payload="payload", no_repo="repo", no_time="created_at")
 
 
 def push_totals() -> list[Column]:

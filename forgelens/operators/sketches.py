@@ -27,6 +27,7 @@ def active_developers(events: DataFrame, periods: Periods = STUDY_PERIODS) -> Da
     """Per period its events and estimates of the people active in it and up to its end."""
     active = in_periods(events.where(present("login")), periods)
     monthly = active.groupBy("month_idx").agg(F.count("*").alias("n_events"), _people())
+    # The window is over the whole table, which by now is one sketch per period.
     so_far = F.hll_union_agg("people").over(Window.orderBy("month_idx"))
     return monthly.select(
         "month_idx",

@@ -74,7 +74,7 @@ def _basis(t):
 
 
 def _normal_equations(observations: DataFrame, position: Column, y: Column) -> tuple[np.ndarray, np.ndarray, float]:
-    """B'B, B'y and y'y of the spline basis B."""
+    """B'B, B'y and y'y of the spline basis B, put together from one row of sums per segment."""
     segment, weight = F.least(F.floor(position), F.lit(SEGMENTS - 1)), F.col("weight")
     located = observations.withColumns({"segment": segment, "basis": F.array(*_basis(position - segment)), "y": y})
     basis = [F.col("basis")[place] for place in range(4)]

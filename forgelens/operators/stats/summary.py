@@ -30,6 +30,7 @@ def summarize(rows: DataFrame, measures: Mapping[str, tuple[Column, Column]]) ->
         .agg(F.count("value").alias("times"), F.count_if(F.isnull("value")).alias("nulls"))
     )
     ranked = Ordered.of(histogram, ["measure"], ["value"]).up_to_here(up_to=running_sum("times")).rows
+    # One row per measure, so it can be broadcast.
     totals = ranked.groupBy("measure").agg(F.sum("times").alias("n"))
     quartile = {name: _quantile(share).alias(name) for name, share in QUARTILES.items()}
     statistics = (

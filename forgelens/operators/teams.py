@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forgelens.functions.identity import in_event_order
 from forgelens.functions.text import owner_of
 from forgelens.functions.times import DAY, STUDY_PERIODS, Periods, add_months, floor_div, micros_between
-from forgelens.functions.values import first_reason, present
-from forgelens.operators.events import ALL_CONTRIBUTIONS, CODE_CONTRIBUTIONS, MEMBER, in_periods, of_type
+from forgelens.functions.values import first_reason
+from forgelens.operators.events import ALL_CONTRIBUTIONS, CODE_CONTRIBUTIONS, MEMBER, in_periods, lacking, of_type
 from forgelens.operators.skew import skew_join
 
 # Arrival buckets after a repository's creation: whole days elapsed, then calendar months.
@@ -29,9 +29,7 @@ def dated_contributions(events: DataFrame) -> DataFrame:
 
 def unusable_contributions(events: DataFrame) -> DataFrame:
     """The pushes and pull requests that ``dated_contributions`` leaves out, with the reason."""
-    reason = first_reason(no_time=F.isnull("created_at"), no_login=F.isnull("login"), no_repo=F.isnull("repo"))
-    marked = of_type(events, CODE_CONTRIBUTIONS).withColumn("reason", reason)
-    return marked.where(present("reason")).select("event_id", "type", "created_at", "login", "repo", "reason")
+    return lacking(of_type(events, CODE_CONTRIBUTIONS), no_time="created_at", no_login="login", no_repo="repo")
 
 
 def first_contributions(events: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     output, table = Output(spark, out_dir), "csv_records"
     listing = literal_table(spark, [(name,) for name in Location(spark, data_dir).names()], "file_name string")
+    # No longer than the folder's listing, which Spark's reader would hold as well.
     new_names = [row.file_name for row in output.unseen(table, listing, ["file_name"]).collect()]
     last_id = (output.read(table).agg(F.max("record_id")).first()[0] if output.has(table) else None) or 0
 

@@ -1,7 +1,9 @@
 -- Every stored event with its login, repository, follow target, member and monthly period.
 SELECT
     event_id, type, created_at, url, repository, payload, payload_issue AS issue,
-    coalesce(nullif(actor.login, ''), nullif(payload.actor, ''), nullif(actor_attributes.login, ''), nullif(actor_text, '')) AS login,
+    coalesce(
+        nullif(actor.login, ''), nullif(payload.actor, ''), nullif(actor_attributes.login, ''), nullif(actor_text, '')
+    ) AS login,
     nullif(regexp_extract(
         coalesce(nullif(e.repo.url, ''), nullif(repository.url, ''), nullif(head.repo.url, ''), nullif(payload.repo, '')),
         '[^/]+/[^/]+$'), '') AS repo,
