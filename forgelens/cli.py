@@ -27,6 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables; several, comma-separated")
         command.add_argument("--out-dir", help="folder for the job's tables, exports and reports")
+        command.add_argument("--save-as", metavar="TABLE", help="also write the returned rows to --out-dir")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         _add_job_options(command, job)
@@ -53,7 +54,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, master, rows_to_show = options.pop("job"), options.pop("master"), options.pop("show")
-    result_dir = None if "out_dir" in inspect.signature(job).parameters else options.pop("out_dir")
+    out_dir, save_as = options["out_dir"], options.pop("save_as")
+    if save_as and not out_dir:
+        parser.error("--save-as needs --out-dir")
+    if "out_dir" not in inspect.signature(job).parameters:
+        del options["out_dir"]
+        save_as = save_as or job.__name__
     logging.basicConfig(format="%(message)s")
     logging.getLogger("forgelens").setLevel(logging.INFO)
     spark = build_session(master)
@@ -61,9 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, **options)
     except (MissingTableError, ValueError) as error:
         parser.exit(2, f"{job.__name__}: {error}\n")
-    if result_dir:
-        with Output(spark, result_dir).run() as run:
-            run.replace(job.__name__, result)
-        result = run.written(job.__name__)
+    if out_dir and save_as:
+        with Output(spark, out_dir).run() as run:
+            run.replace(save_as, result)
+        result = run.written(save_as)
     if rows_to_show:
         result.show(rows_to_show)

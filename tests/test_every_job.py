@@ -78,10 +78,11 @@ def test_the_command_line_passes_options(spark, tables, output, capsys):
         issue_event(3, "closed", "2012-01-01"),
     ]
     data = tables(archive_events=steps, tracked_repos=tracked("ann/app"))
-    options = ["--censor-date", "2012-02-01", "--days", "31", "32"]
+    options = ["--censor-date", "2012-02-01", "--days", "31", "32", "--save-as", "points"]
     cli.main(["issue_survival_points", "--data-dir", data, "--out-dir", output.folder, *options])
     assert re.findall(r"^\| +(\d+)\|", capsys.readouterr().out, re.MULTILINE) == ["31"]
     assert output.report() == {"without_opened_at": 1, "negative_durations": 1}
+    assert rows_of(output.read("points").select("days", "survival")) == [(31, 1.0)]
 
 
 def test_the_command_line_names_a_missing_table(spark, tmp_path, capsys):
