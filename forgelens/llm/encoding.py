@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +27,7 @@ _WORDS_PER_CALL = 256
 
 # The published split pattern of word-end BPE vocabularies; byte-level BPE has its own built in.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
 _WORD_LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -55,31 +58,38 @@ def _steps(stage: dict | None, name: str) -> list[dict]:
 def _is_word_local(definition: dict) -> bool:
     """Whether the tokenizer is known to treat the two sides of every cut of ``_word_starts`` independently."""
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
-    word_split = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
     byte_levels = [step for step in splitters if step["type"] == "ByteLevel" and not step["add_prefix_space"]]
     return (
-        any(step == word_split or step.get("use_regex") for step in splitters[:1])
-        and all(step == word_split or step in byte_levels for step in splitters)
+        any(step == _WORD_SPLITTER or step.get("use_regex") for step in splitters[:1])
+        and all(step == _WORD_SPLITTER or step in byte_levels for step in splitters)
         and all(step in _WORD_LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks where ASCII white space follows something else, and where '.' or ',' follows an ASCII letter."""
-    starts = np.zeros(len(data) + 1, bool)
-    before, here = data[:-1], data[1:]
-    is_space = (here == ord(" ")) | (here - np.uint8(ord("\t")) < 5)
-    follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    starts[1:-1] = is_space & (before > ord(" ")) | ((here == ord(".")) | (here == ord(","))) & follows_letter
+def _is_among(text: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(text.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
+def _word_starts(text: bytes, punctuation: str) -> np.ndarray:
+    """Marks where ASCII white space follows something else, and where ``punctuation`` follows an ASCII letter."""
+    data, starts = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    before = data[:-1]
+    starts[1:-1] = _is_among(text, string.whitespace)[1:] & (before > ord(" "))
+    starts[1:-1] |= _is_among(text, punctuation)[1:] & _is_among(text, string.ascii_letters)[:-1]
     after_wide = np.flatnonzero(starts[1:-1] & (before >= 0x80)) + 1
     starts[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
     return starts
 
 
+def _is_plain(words: pa.Array) -> pa.Array:
+    """Whether a word is all letters, after any white space before it."""
+    return pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(words))
+
+
 class Encoder:
     """Gives exactly the ids of the tokenizer, without added special tokens, truncation or padding.
 
@@ -88,20 +98,29 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        in_special_tokens = "".join(token["content"] for token in parsed["added_tokens"])
         self._definition = definition
-        self._by_words = _is_word_local(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
+        self._by_words = _is_word_local(parsed)
+        self._punctuation = "".join(mark for mark in string.punctuation if mark not in in_special_tokens)
+        drops_spaces = _steps(parsed["pre_tokenizer"], "pretokenizers")[:1] == [_WORD_SPLITTER]
+        self._word_end = parsed["model"].get("end_of_word_suffix") if self._by_words and drops_spaces else None
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
-    @property
+    @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, loaded on first use."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+        """The library's tokenizer, loaded on first use. A task has one core, so it needs no threads."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        tokens = map(self.tokenizer.id_to_token, range(max(self.tokenizer.get_vocab().values()) + 1))
+        return np.array([(token or "").endswith(self._word_end) for token in tokens])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each non-null text."""
@@ -119,7 +138,7 @@ class Encoder:
         """The texts' words as numbers, each text's range of them, and the ids of every number."""
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_starts = bounds_of(pc.binary_length(texts).to_numpy())
-        is_cut = _word_starts(np.frombuffer(data, np.uint8)) if self._by_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_starts(data, self._punctuation) if self._by_words else np.zeros(len(data) + 1, bool)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -131,8 +150,9 @@ class Encoder:
         known = np.flatnonzero(asked_as >= 0)
         places = np.full(len(distinct), -1)
         places[asked_as[known]] = known
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        missing = np.flatnonzero(places < 0)
+        missing = missing[pc.sort_indices(_is_plain(distinct.take(missing))).to_numpy()]
+        new, places[missing] = distinct.take(missing), len(self._words) + np.arange(len(missing))
         calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._encoded, calls)])
         self._words = pa.concat_arrays([self._words, new])
@@ -142,6 +162,13 @@ class Encoder:
         return ids
 
     def _encoded(self, words: pa.Array) -> pa.LargeListArray:
+        """Plain words go in as one text, at half the cost, if their ids show where each of them ends."""
+        if self._word_end and pc.all(_is_plain(words)).as_py():
+            (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
         encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pa.LargeListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, np.uint32))
