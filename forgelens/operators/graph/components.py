@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from forgelens.operators.graph.edges import neighbours, ordered_ends
 from forgelens.operators.skew import fits_broadcast, skew_join
 from forgelens.sources.scratch import LoopState, materialize
 
+FEW_LINKS = 100_000
+
 
 def renamed(rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
     """Replace the nodes in ``columns`` by their group in (node, group), where they have one."""
@@ -36,15 +38,19 @@ def flatten_levels(levels: Sequence[DataFrame]) -> DataFrame:
     return later[0]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, group) for every end of the (source, target) links; a group is named after one of its nodes.
 
     At each level every node merges into whichever of itself and its neighbours has the lowest hash.
     That removes a constant share of the nodes on average, so even long chains need few levels.
+    The last levels are mostly overhead. If given, ``finish`` does them in one step once ``FEW_LINKS`` are left.
     """
     levels: list[DataFrame] = []
     remaining = LoopState(links)
     while not levels or remaining.figures["links"]:
+        if levels and finish and remaining.figures["links"] <= FEW_LINKS:
+            levels.append(materialize(finish(remaining.rows)))
+            break
         seed = F.lit(len(levels))
         lowest = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in ("node", "neighbour")))
         groups = materialize(neighbours(remaining.rows).groupBy("node").agg(F.min(lowest).node.alias("group")))
