@@ -10,6 +10,18 @@ from forgelens.sources.scratch import materialize
 # Null fields of a struct compare as equal, so joins on this key also match documents without an id.
 DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    With Spark's default every task holds several buffers of up to 64 MB outside the heap. No result depends on it.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs
+
 
 def whole_text() -> Column:
     """The text, empty where it is null."""
@@ -23,7 +35,7 @@ def document_key() -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """(doc, text) of every row."""
-    return docs.select(document_key().alias("doc"), whole_text().alias("text"))
+    return in_small_batches(docs).select(document_key().alias("doc"), whole_text().alias("text"))
 
 
 def total_bytes(docs: DataFrame) -> int:

@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.documents import whole_text
-from forgelens.llm.encoding import BATCH_BYTES, Encoder, broadcast_encoder
+from forgelens.llm.documents import in_small_batches, whole_text
+from forgelens.llm.encoding import Encoder, broadcast_encoder
 from forgelens.llm.numbering import with_slots
 from forgelens.llm.words import bounds_of, text_batches
 from forgelens.sources.scratch import materialize_measuring
@@ -37,7 +37,7 @@ def decompose(docs: DataFrame, tokenizer: str, end_id: int, max_length: int = MA
     null or empty text is that id alone. Longer pieces come first. Every input row is cut, so repeated
     rows give repeated pieces. There is no shuffle.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     cut = partial(_pieces, broadcast_encoder(docs.sparkSession, tokenizer), end_id, _lengths(max_length)[::-1])
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
@@ -76,7 +76,7 @@ def _lengths(max_length: int) -> list[int]:
 def _pieces(
     encoder: Broadcast[Encoder], end_id: int, lengths: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, BATCH_BYTES):
+    for batch in text_batches(batches):
         ids, counts = encoder.value.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
         # One row per document and one column per length: how many such pieces it has.

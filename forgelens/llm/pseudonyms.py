@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from forgelens.llm.documents import in_small_batches
 from forgelens.llm.feistel import Permutation
 
 # Dates are permuted within these days; others are not taken for dates.
@@ -228,5 +229,6 @@ def pseudonymize(docs: DataFrame, secret: str, undo: bool = False) -> DataFrame:
     Other columns are left as they are, except that an existing ``pii_spans`` is replaced. Rows do
     not affect one another, so null ids and repeated rows need no rule, and there is no shuffle.
     """
-    rows = docs.withColumn("pii_spans", with_pseudonyms(F.col("text").cast("string"), secret, undo))
+    rewritten = with_pseudonyms(F.col("text").cast("string"), secret, undo)
+    rows = in_small_batches(docs).withColumn("pii_spans", rewritten)
     return rows.withColumns({"text": F.col("pii_spans.text"), "pii_spans": F.col("pii_spans.spans")})

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.documents import shuffle_partitions, total_bytes, whole_text
+from forgelens.llm.documents import in_small_batches, shuffle_partitions, total_bytes, whole_text
 from forgelens.llm.words import NON_SPACE, OTHER_BASE, Words, mix, rolling_hashes, sums_between, text_batches
 
 # Smallest difference covers by their period: the perfect difference sets of Singer.
@@ -41,7 +41,7 @@ COVERS = {
 MIN_ANCHOR_WORDS = 8
 
 # The text hashed at a time, and the text whose hashes make one bucket, which is what a task holds at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
 BUCKETS_PER_PARTITION = 2
 
@@ -88,7 +88,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
 
     doc_id, stand_in = F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + (1 << 62)
     place = [F.coalesce(doc_id, stand_in).alias("id"), F.hash(whole_text()).alias("tag")]
-    texts = docs.select(doc_id, *place, whole_text().alias("text"))
+    texts = in_small_batches(docs).select(doc_id, *place, whole_text().alias("text"))
 
     # The two joins take the same columns in the same way, so Spark shuffles the texts only once.
     anchors = texts.mapInArrow(partial(_anchor_parcels, scheme), _parcel_schema("int"))

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding
 
-from forgelens.llm.documents import DOC, document_key, once_per_row, shuffle_partitions, whole_text
-from forgelens.llm.encoding import BATCH_BYTES, Encoder, broadcast_encoder
+from forgelens.llm.documents import DOC, document_key, in_small_batches, once_per_row, shuffle_partitions, whole_text
+from forgelens.llm.encoding import Encoder, broadcast_encoder
 from forgelens.llm.words import text_batches
 from forgelens.sources.scratch import materialize, materialize_measuring
 
@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_characters: int = 32_768
     if not 0 < 2 * overlap <= chunk_characters:
         raise ValueError("the overlap must be positive and at most half a chunk")
     encoder = broadcast_encoder(docs.sparkSession, tokenizer)
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         document_key().alias("doc"),
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
         F.make_valid_utf8(whole_text()).alias("text"),
@@ -69,7 +69,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_characters: int = 32_768
 
 
 def _counted(encoder: Broadcast[Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, BATCH_BYTES):
+    for batch in text_batches(batches):
         yield batch.drop_columns("text").append_column("n_tokens", pa.array(encoder.value.count(batch["text"])))
 
 
