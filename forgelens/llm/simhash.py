@@ -62,7 +62,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     distinct = documents.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
     distinct, figures = materialize_measuring(distinct, count=F.count("*"))
 
-    groups = connected_components(link_fingerprints(distinct.select("fingerprint"), figures["count"], radius))
+    links = link_fingerprints(distinct.select("fingerprint"), figures["count"], radius)
+    groups = connected_components(links, finish=_groups_of_few)
     grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", "fingerprint")))
     components = grouped.groupBy("group").agg(F.min("first").doc.alias("first"), F.sum("size").alias("component_size"))
@@ -105,6 +106,16 @@ def link_fingerprints(distinct: DataFrame, count: int, radius: int) -> DataFrame
     return spread.groupBy(*cell).applyInArrow(compare, "source bigint, target bigint")
 
 
+def _groups_of_few(links: DataFrame) -> DataFrame:
+    """(node, group) for the bounded rest of the links that distributed contraction leaves."""
+
+    def unite(rest: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([rest["source"].to_numpy(), rest["target"].to_numpy()], return_inverse=True)
+        return pa.table({"node": nodes, "group": nodes[_united(np.arange(len(nodes)), *ends.reshape(2, -1))]})
+
+    return links.groupBy().applyInArrow(unite, "node bigint, group bigint")
+
+
 def _block_masks(count: int, radius: int) -> list[int]:
     """Signed masks for all ways to leave out ``radius`` blocks, of the fewest blocks that keep groups small."""
     bits_needed = math.log2(max(count / GROUP_SIZE, 1))
