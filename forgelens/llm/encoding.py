@@ -17,12 +17,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from forgelens.llm.broadcasting import broadcast
+from forgelens.llm.word_memory import WordMemory
 from forgelens.llm.words import bounds_of, ranges, sums_between
 
-# The text to encode at a time, and the size at which a worker forgets the words that this text lacks.
-BATCH_BYTES = 8 << 20
-MEMORY_BYTES = 64 << 20
-
 _WORDS_PER_CALL = 256
 
 # The published split pattern of word-end BPE vocabularies; byte-level BPE has its own built in.
@@ -105,8 +102,6 @@ class Encoder:
         self._punctuation = "".join(mark for mark in string.punctuation if mark not in in_special_tokens)
         drops_spaces = _steps(parsed["pre_tokenizer"], "pretokenizers")[:1] == [_WORD_SPLITTER]
         self._word_end = parsed["model"].get("end_of_word_suffix") if self._by_words and drops_spaces else None
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -117,6 +112,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory()
+
     @cached_property
     def _ends_word(self) -> np.ndarray:
         tokens = map(self.tokenizer.id_to_token, range(max(self.tokenizer.get_vocab().values()) + 1))
@@ -134,41 +133,35 @@ class Encoder:
         lengths = np.diff(offsets)[words]
         return ids.values.to_numpy()[ranges(offsets[words], lengths)], sums_between(lengths, bounds)
 
-    def _looked_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.LargeListArray]:
+    def _looked_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """The texts' words as numbers, each text's range of them, and the ids of every number."""
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_starts = bounds_of(pc.binary_length(texts).to_numpy())
         is_cut = _word_starts(data, self._punctuation) if self._by_words else np.zeros(len(data) + 1, bool)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
         coded = words.dictionary_encode()
         return coded.indices.to_numpy(), np.searchsorted(cuts, text_starts), self._ids_of(coded.dictionary)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
-        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked_as[known]] = known
-        missing = np.flatnonzero(places < 0)
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        is_known, known_ids = self._memory.recall(distinct)
+        missing = np.flatnonzero(~is_known)
         missing = missing[pc.sort_indices(_is_plain(distinct.take(missing))).to_numpy()]
-        new, places[missing] = distinct.take(missing), len(self._words) + np.arange(len(missing))
+        new = distinct.take(missing)
         calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encoded, calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._words, self._ids = distinct, ids
-        return ids
-
-    def _encoded(self, words: pa.Array) -> pa.LargeListArray:
+        ids = pa.concat_arrays([known_ids, *map(self._encoded, calls)])
+        self._memory.learn(new, ids[len(known_ids) :])
+        return ids.take(np.argsort(np.concatenate([np.flatnonzero(is_known), missing]), kind="stable"))
+
+    def _encoded(self, words: pa.Array) -> pa.ListArray:
         """Plain words go in as one text, at half the cost, if their ids show where each of them ends."""
         if self._word_end and pc.all(_is_plain(words)).as_py():
             (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
             ids = np.array(encoding.ids, np.uint32)
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):
-                return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
         encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, np.uint32))
+        return pa.ListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, np.uint32))

@@ -65,6 +65,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty range of bytes: the scrambled sum of its scrambled eight-byte lanes."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def lanes(first: np.ndarray, left: np.ndarray) -> np.ndarray:
+        surplus_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        return mix((eight_bytes_at[first] << surplus_bits) + left.astype(np.uint64) * np.uint64(BASE))
+
+    hashes = lanes(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    np.add.at(hashes, owner, lanes(starts[owner] + skipped, lengths[owner] - skipped))
+    return mix(hashes)
+
+
 def rolling_hashes(hashes: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """The polynomial hash of every run of ``length`` hashes, by its start; built from two runs of half the length."""
     if length == 1:
@@ -121,21 +138,8 @@ class Words(NamedTuple):
         return np.diff(self.offsets - np.searchsorted(continuations, self.offsets)) - 1
 
     def hashes(self) -> np.ndarray:
-        """For every word, a 64-bit hash: the scrambled sum of its scrambled eight-byte lanes."""
-        padded = np.concatenate([self.joined, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.joined), "<u8", padded, strides=(1,))
-
-        def lanes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            surplus_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
-            return mix((eight_bytes_at[starts] << surplus_bits) + left.astype(np.uint64) * np.uint64(BASE))
-
-        starts, lengths = self.offsets[:-1], np.diff(self.offsets) - 1
-        hashes = lanes(starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        np.add.at(hashes, word, lanes(starts[word] + skipped, lengths[word] - skipped))
-        return mix(hashes)
+        """For every word, a 64-bit hash."""
+        return hash_ranges(self.joined, self.offsets[:-1], np.diff(self.offsets) - 1)
 
     def window_starts(self, length: int) -> np.ndarray:
         """The first words of all runs of ``length`` words that lie within one text."""

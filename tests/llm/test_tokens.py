@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from forgelens.llm import encoding, queries
+from forgelens.llm import queries, word_memory
 from forgelens.llm.encoding import Encoder, tokenizer_path
 from forgelens.llm.packing import pack, write_buckets
 from forgelens.llm.token_counts import count_tokens
@@ -57,7 +57,7 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
 
 
 def test_a_full_memory_and_other_tokenizers_change_nothing(monkeypatch):
-    monkeypatch.setattr(encoding, "MEMORY_BYTES", 2000)
+    monkeypatch.setattr(word_memory, "CAPACITY", 64)
     definition, chance = json.loads(library(TOKENIZERS[0]).to_str()), random.Random(1)
     for adds_space in (False, True):
         definition["pre_tokenizer"]["add_prefix_space"] = adds_space
