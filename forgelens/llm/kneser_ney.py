@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import all_of
-from forgelens.llm.documents import whole_text
+from forgelens.llm.documents import in_small_batches, whole_text
 from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, text_batches
 from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize
@@ -74,7 +74,7 @@ def train(texts: DataFrame, order: int = 3, min_count: int = 2) -> Model:
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    counts = materialize(_counts(texts, order))
+    counts = _counts(in_small_batches(texts), order)
     count, length = F.col("count"), F.size("gram")
     discounted = skew_join(counts.withColumn("length", length), materialize(_discounts(counts)), ["language", "length"])
     is_kept = (length == 1) | (F.col("occurrences") >= min_count)
@@ -117,6 +117,7 @@ def _counts(texts: DataFrame, order: int) -> DataFrame:
     seen = texts.select(language_key(), whole_text().alias("text")).mapInArrow(partial(_longest_grams, order), schema)
     level, levels = seen.groupBy("language", *words).count().withColumn("occurrences", F.col("count")), []
     for dropped in range(order):
+        level = materialize(level)
         levels.append(level.select("language", F.array(*words[dropped:]).alias("gram"), "occurrences", "count"))
         shorter = level.groupBy("language", *words[dropped + 1 :])
         level = shorter.agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("count"))
