@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.values import sum_or_zero
+from forgelens.functions.values import present, sum_or_zero
 from forgelens.operators.graph.components import flatten_levels, renamed
 from forgelens.operators.graph.edges import neighbours
 from forgelens.operators.skew import RepeatedJoin, skew_join
@@ -14,27 +18,31 @@ from forgelens.sources.scratch import LoopState, materialize
 # If all nodes moved at once, neighbours would swap places for ever. Moves into a larger group are
 # always made, but only this share of those into a smaller one.
 DOWNWARD_PERCENT = 25
-SWEEPS_PER_LEVEL = 30
+
+# A rise in modularity of less than this counts as none.
+TOLERANCE = 0.001
 
 
-def communities(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(login, community, community_size, inside_share) for everybody who has a link.
 
     A community is named after its first login; ``inside_share`` is how much of its members' links stay in it.
 
-    Nodes move to the neighbouring community that raises modularity most, until all moves still
-    open would add less than ``tolerance`` together. Each community then becomes one node of a
-    smaller graph, and so on until a level has nothing to gain.
+    Nodes move to the neighbouring community that raises modularity most, sweep after sweep, until the
+    measured modularity stops rising by ``tolerance``. Each community then becomes one node of a smaller
+    graph, and so on until the moves open on a whole level add up to less than that.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     ties = materialize(neighbours(links).withColumn("weight", F.lit(1).cast("long")))
     levels: list[DataFrame] = []
-    settled = False
-    while not settled:
-        groups, sweeps = _move_nodes(ties, tolerance, seed=len(levels))
+    seeds, improved = count(), True
+    while improved:
+        groups, improved = _move_nodes(ties, tolerance, seeds)
         levels.append(groups)
-        merged = renamed(ties, ["node", "neighbour"], groups)
-        ties = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        settled = sweeps == 1
+        if improved:
+            merged = renamed(ties, ["node", "neighbour"], groups)
+            ties = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
     return _described(flatten_levels(levels), ties)
 
 
@@ -47,31 +55,42 @@ def _described(members: DataFrame, ties: DataFrame) -> DataFrame:
     return skew_join(members.withColumnRenamed("node", "login"), summaries, ["group"]).drop("group")
 
 
-def _move_nodes(ties: DataFrame, tolerance: float, seed: int) -> tuple[DataFrame, int]:
-    """One level: (node, group) starting from singletons, and the number of sweeps that took."""
+def _move_nodes(ties: DataFrame, tolerance: float, seeds: Iterator[int]) -> tuple[DataFrame, bool]:
+    """One level: the best (node, group) measured on the way from singletons, and whether it beats them.
+
+    A sweep measures the groups it starts from, so each version of the nodes also remembers the two before.
+    """
     singletons = ties.groupBy("node").agg(F.col("node").alias("group"), F.sum("weight").alias("strength"))
-    nodes = LoopState(singletons, volume=sum_or_zero("strength"))
-    volume = max(nodes.figures["volume"], 1)
-    between = skew_join(ties.where(F.col("node") != F.col("neighbour")), nodes.rows.drop("group"), ["node"])
+    nodes = LoopState(singletons.withColumn("measured", F.col("group")), volume=sum_or_zero("strength"))
+    volume, seen = max(nodes.figures["volume"], 1), [-math.inf]
+    strengths = nodes.rows.select("node", "strength")
+    between = skew_join(ties.where(F.col("node") != F.col("neighbour")), strengths, ["node"])
     with RepeatedJoin(materialize(between), ["neighbour"]) as around:
-        for sweep in range(1, SWEEPS_PER_LEVEL + 1):
-            moved = _sweep(nodes.rows, around, volume, seed * SWEEPS_PER_LEVEL + sweep)
-            nodes.update(moved, open_gain=sum_or_zero("gain"))
-            if 2 * nodes.figures["open_gain"] / volume < tolerance:
+        while True:
+            figures = {"open_gain": 2 * sum_or_zero("gain") / volume, "modularity": sum_or_zero("score") / volume}
+            nodes.update(_sweep(nodes.rows, around, volume, next(seeds)), **figures)
+            seen.append(nodes.figures["modularity"])
+            if min(seen[-1] - seen[-2], nodes.figures["open_gain"]) < tolerance:
                 break
-    return nodes.rows.select("node", "group"), sweep
+    best = "measured" if seen[-1] >= seen[-2] else "measured_before"
+    return nodes.rows.select("node", F.col(best).alias("group")), max(seen) > seen[1]
 
 
 def _sweep(nodes: DataFrame, around: RepeatedJoin, volume: int, seed: int) -> DataFrame:
-    """Let the nodes move to their best group; ``gain`` is what each could have won."""
+    """Let the nodes move to their best group.
+
+    ``gain`` is what each could win. The ``score`` of all before moving is the modularity times the volume,
+    but for a constant.
+    """
     totals = nodes.groupBy("group").agg(F.sum("strength").alias("group_strength"))
-    placed = skew_join(nodes.select("node", "group", "strength"), totals, ["group"])
+    placed = skew_join(nodes.select("node", "group", "strength", "measured"), totals, ["group"])
     offers = around.join(placed.select(F.col("node").alias("neighbour"), "group", "group_strength"), sized_like=nodes)
     options = (
         offers.drop("neighbour")
         .unionByName(placed, allowMissingColumns=True)
         .groupBy("node", "strength", "group", "group_strength")
-        .agg(sum_or_zero("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("is_own"))
+        .agg(sum_or_zero("weight").alias("weight"), F.max("measured").alias("measured"))
+        .withColumn("is_own", present("measured"))
     )
     others = F.col("group_strength") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     size = F.struct("group_strength", "group").alias("size")
@@ -79,4 +98,10 @@ def _sweep(nodes: DataFrame, around: RepeatedJoin, volume: int, seed: int) -> Da
     best, own = F.max(option), F.max(F.when(F.col("is_own"), option))
     moves = (best.size > own.size) | (F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < DOWNWARD_PERCENT)
     chosen = F.when(moves, best.size.group).otherwise(own.size.group)
-    return options.groupBy("node", "strength").agg(chosen.alias("group"), (best.score - own.score).alias("gain"))
+    return options.groupBy("node", "strength").agg(
+        chosen.alias("group"),
+        own.size.group.alias("measured"),
+        F.max("measured").alias("measured_before"),
+        own.score.alias("score"),
+        (best.score - own.score).alias("gain"),
+    )

@@ -11,8 +11,6 @@ from forgelens.operators.captures import latest_answers
 from forgelens.operators.events import PUSH, of_type
 from forgelens.operators.skew import skew_join, with_group_total
 
-ENTRIES_PER_SKILL_MAP = 100_000
-
 
 def _extensions() -> Column:
     return F.array_compact(F.transform("files.filename", file_extension))
@@ -31,15 +29,10 @@ def files_per_skill(events: DataFrame, push_files: DataFrame) -> DataFrame:
     return files.groupBy("login", "extension").agg(F.count("*").alias("n_files"))
 
 
-def skill_maps(counts: DataFrame, entries_per_map: int = ENTRIES_PER_SKILL_MAP) -> DataFrame:
-    """From ``files_per_skill`` one map of extension to count per developer.
-
-    Generated files can give a bot any number of extensions; its map then goes on in further rows.
-    """
-    outsize = counts.groupBy("login").agg(F.ceil(F.count("*") / entries_per_map).alias("maps")).where(F.col("maps") > 1)
-    part = F.pmod(F.xxhash64("extension"), F.coalesce("maps", F.lit(1))).alias("part")
-    skills = F.map_from_entries(F.sort_array(F.collect_list(F.struct("extension", "n_files")))).alias("skills")
-    return skew_join(counts, outsize, ["login"], "left").groupBy("login", part).agg(skills).drop("part")
+def skill_maps(counts: DataFrame) -> DataFrame:
+    """From ``files_per_skill`` one map of extension to count per developer, however many extensions they have."""
+    skills = F.map_from_entries(F.sort_array(F.collect_list(F.struct("extension", "n_files"))))
+    return counts.groupBy("login").agg(skills.alias("skills"))
 
 
 def commits_per_skill(events: DataFrame, push_files: DataFrame) -> DataFrame:

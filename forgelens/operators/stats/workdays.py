@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,10 @@ from forgelens.operators.captures import latest_answers
 from forgelens.sources.scratch import materialize
 
 HOURS = 24
-_ATTEMPTS = 10
+TOLERANCE = 1e-5
+
+# MLlib gets this many iterations; ``settled_centres`` does any that are needed after them.
+_FIRST_ITERATIONS = 200
 
 
 def day_shapes(profiles: DataFrame) -> DataFrame:
@@ -30,8 +35,13 @@ def assign_clusters(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFram
     shapes = materialize(shapes)
     centres = _centres(shapes, clusters, seed)
     centres.sort(key=lambda centre: (centre.index(max(centre)), centre))
+    return _with_nearest(shapes, centres).drop("distance")
+
+
+def _with_nearest(shapes: DataFrame, centres: list[list[float]]) -> DataFrame:
     closeness = F.array(*(-_distance(F.col("shape"), F.lit(centre)) for centre in centres)).cast("array<double>")
-    return shapes.withColumn("closeness", closeness).withColumn("cluster", peak_position("closeness")).drop("closeness")
+    nearest = {"cluster": peak_position("closeness"), "distance": -F.array_max("closeness")}
+    return shapes.withColumn("closeness", closeness).withColumns(nearest).drop("closeness")
 
 
 def _centres(shapes: DataFrame, clusters: int, seed: int) -> list[list[float]]:
@@ -40,13 +50,27 @@ def _centres(shapes: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     some = points.take(clusters + 1)
     if len(some) <= clusters:
         return [row.shape for row in some]
-    search = KMeans(k=clusters, weightCol="users", maxIter=200, tol=1e-5)
-    # An unlucky start can leave a cluster empty; another seed then mends it.
-    for attempt in range(_ATTEMPTS):
-        model = search.setSeed(seed + attempt).fit(points.withColumn("features", array_to_vector("shape")))
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    search = KMeans(k=clusters, weightCol="users", maxIter=_FIRST_ITERATIONS, tol=TOLERANCE, seed=seed)
+    model = search.fit(points.withColumn("features", array_to_vector("shape")))
+    return settled_centres(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
+
+
+def settled_centres(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Go on with k-means over (shape, users) until all ``clusters`` are in use and no centre moves any more.
+
+    An empty cluster starts again at the shape that is farthest from its centre. Every step lowers the sum
+    of squares, so the loop ends; after a fit that converged, it only confirms that.
+    """
+    mean = F.array(*(F.sum(F.col("shape")[hour] * F.col("users")) / F.sum("users") for hour in range(HOURS)))
+    farthest = F.max(F.struct("distance", "shape"))
+    while True:
+        found = _with_nearest(points, centres).groupBy("cluster").agg(mean.alias("mean"), farthest.alias("farthest"))
+        found = sorted(found.collect())
+        if len(found) == clusters and all(math.dist(row.mean, centres[row.cluster]) <= TOLERANCE for row in found):
+            return centres
+        centres = [row.mean for row in found]
+        if len(centres) < clusters:
+            centres.append(max(row.farthest for row in found).shape)
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from forgelens.functions.times import DAY
 from forgelens.operators.stats.hazard import hazard_ratios
 from forgelens.operators.stats.smoothing import smooth
 from forgelens.operators.stats.survival import survival_at, survival_curve
+from forgelens.operators.stats.workdays import settled_centres
 from forgelens.plans import events, hours, issues, projects
 from forgelens.sources.scratch import literal_table
 from tests.building import at, capture, issue_event, push, read_rows, write_tables
@@ -254,3 +255,10 @@ def test_estimated_gap_quantiles_have_nearly_the_right_rank(spark, sample_dir, t
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             ranks = [rank for rank, gap in enumerate(sorted(gaps[month]), 1) if gap == value]
             assert min(abs(rank - share * n) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_an_empty_cluster_starts_again_at_the_farthest_shape(spark):
+    shapes = [[float(hour == peak) for hour in range(24)] for peak in range(5)]
+    points = literal_table(spark, [(shape, 1) for shape in shapes], "shape array<double>, users bigint")
+    centres = settled_centres(points, [shapes[0], [9.0] * 24, [8.0] * 24], clusters=4)
+    assert sorted(max(centre) for centre in centres) == [0.5, 1.0, 1.0, 1.0]
