@@ -3,15 +3,21 @@
 A person's betweenness is the chance that they lie on a random shortest path between a random pair
 of other people (Riondato and Kornaropoulos, WSDM 2014). The number of pairs needed depends on the
 accuracy, not on the size of the network. Each pair is searched from both ends, always advancing the
-cheaper one (Borassi and Natale, ESA 2016), so that searches meet at hubs without fanning out of them.
+cheaper one (Borassi and Natale, ESA 2016).
+
+No search ever fans out of a hub. The distances from each hub are worked out once and shared: a search
+that gets to a hub looks up how far it is to the other side, and goes on without it.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.values import present
+from forgelens.functions.values import named, present
 from forgelens.operators.graph.edges import degrees, neighbours
 from forgelens.operators.ordered import with_rank
 from forgelens.operators.skew import RepeatedJoin, skew_join
@@ -21,21 +27,30 @@ from forgelens.sources.scratch import LoopState, materialize, materialize_measur
 # with a probability below one in a million.
 DEFAULT_PAIRS = 8192
 
-# From this degree on it pays to check whether a search can end without visiting all of a node's neighbours.
-HUB_DEGREE = 2000
+
+def hub_degree(nodes: int, arcs: int, pairs: int) -> float:
+    """The degree from which a node is a hub.
+
+    About pairs * degree / nodes searches start next to a node. From this degree on, their fanning out of it
+    would cost more than one search of the whole network.
+    """
+    return max(math.sqrt(nodes * arcs / pairs), 2 * arcs / nodes, 3)
 
 
 def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS) -> DataFrame:
     """(login, degree, betweenness); exactly 0 for people who are on no shortest path."""
     adjacent = materialize(neighbours(links))
-    nodes, measured = materialize_measuring(with_rank(degrees(adjacent), ["node"], "place"), n=F.count("*"))
+    ranked = with_rank(degrees(adjacent), ["node"], "place")
+    nodes, measured = materialize_measuring(ranked, n=F.count("*"), arcs=F.sum("degree"))
     n = measured["n"]
     if n < 3:
         return nodes.select(F.col("node").alias("login"), "degree", F.lit(0.0).alias("betweenness"))
+    is_hub = F.col("degree") >= hub_degree(n, measured["arcs"], pairs)
     # No path leads through somebody with a single link, so searches never step onto one.
     passable = nodes.where(F.col("degree") > 1).select(F.col("node").alias("neighbour"), "degree")
-    onward = skew_join(adjacent, passable, ["neighbour"])
-    paths = _shortest_paths(_draw_pairs(nodes, n, pairs), materialize(onward))
+    with RepeatedJoin(materialize(skew_join(adjacent, passable, ["neighbour"])), ["node"]) as around:
+        rings = _rings(nodes.where(is_hub), around)
+        paths = _completed(_shortest_paths(_draw_pairs(nodes, n, pairs), around, is_hub, rings), around, rings)
     inner = F.slice("path", 2, F.size("path") - 2)
     visits = paths.select(F.explode(inner).alias("node")).groupBy("node").agg(F.count("*").alias("visits"))
     # Only a share (n - 2) / n of the pairs drawn consists of two other people.
@@ -44,6 +59,20 @@ def betweenness(links: DataFrame, pairs: int = DEFAULT_PAIRS) -> DataFrame:
     return counted.select(F.col("node").alias("login"), "degree", estimate.alias("betweenness"))
 
 
+def _rings(hubs: DataFrame, around: RepeatedJoin) -> list[DataFrame]:
+    """For each distance from 0 on: (hub, node, gap, ways), the nodes that far from a hub and the paths to them."""
+    start = hubs.select(F.col("node").alias("hub"), "node", F.lit(0).alias("gap"), F.lit(1.0).alias("ways"))
+    rings = [start]
+    while True:
+        steps = around.join(rings[-1]).select("hub", F.col("neighbour").alias("node"), F.col("gap") + 1, "ways")
+        reached = reduce(DataFrame.union, [*rings[-2:], steps]).groupBy("hub", "node")
+        reached = reached.agg(F.min("gap").alias("gap"), F.sum("ways").alias("ways"))
+        ring, figures = materialize_measuring(reached.where(F.col("gap") == len(rings)), size=F.count("*"))
+        if not figures["size"]:
+            return rings
+        rings.append(ring)
+
+
 def _draw_pairs(nodes: DataFrame, n: int, pairs: int) -> DataFrame:
     """The start of every search: two different nodes per pair, on sides 0 and 1."""
     first = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(n))
@@ -57,30 +86,28 @@ def _draw_pairs(nodes: DataFrame, n: int, pairs: int) -> DataFrame:
         F.lit(0).alias("age"),
         F.lit(1.0).alias("routes"),
         F.array("node").alias("path"),
+        F.col("node").alias("hub"),
+        F.lit(0).alias("gap"),
     )
 
 
-def _shortest_paths(searches: DataFrame, onward: DataFrame) -> DataFrame:
-    """One uniformly drawn shortest ``path`` for every connected pair.
+def _shortest_paths(searches: DataFrame, around: RepeatedJoin, is_hub: Column, rings: list[DataFrame]) -> DataFrame:
+    """One uniformly drawn shortest path for every connected pair, as (pair, path, hub, node, gap).
 
     A search keeps the last two levels of each side (``age`` 0 and 1). Each node there has its number
-    of shortest ``routes`` from that side and one of them as ``path``. Where the sides meet, the node
-    loses its side and its path runs from end to end.
+    of shortest ``routes`` from that side and one of them as ``path``. A row without a side is a way from
+    end to end. If it has a ``gap``, its path lacks so many nodes between its ``hub`` and its ``node``.
     """
-    figures = {"open": F.count("side"), "hubs": F.count_if(present("side") & _is_hub())}
-    state = LoopState(searches, **figures)
-    with RepeatedJoin(onward, ["node"]) as around:
-        while state.figures["open"]:
-            current = _with_turn(state.rows)
-            frontier = current.where(F.col("has_turn") & (F.col("age") == 0)).drop("degree")
-            direct = _steps_from_hubs(current, onward) if state.figures["hubs"] else None
-            if direct is not None:
-                spared = current.where(_is_hub()).join(direct, "pair", "left_semi")
-                frontier = frontier.join(spared, ["pair", "node"], "left_anti")
-            steps = around.join(frontier, sized_like=state.rows)
-            steps = steps if direct is None else steps.unionByName(direct)
-            state.update(_after_steps(current, steps).unionByName(state.rows.where(F.isnull("side"))), **figures)
-    return state.rows.groupBy("pair").agg(F.min_by("path", _lot("pair", "node")).alias("path"))
+    state, distances = LoopState(searches, open=F.count("side")), reduce(DataFrame.union, rings)
+    while state.figures["open"]:
+        current = _with_turn(state.rows, is_hub)
+        is_due = F.col("has_turn") & (F.col("age") == 0)
+        steps = around.join(current.where(is_due & ~is_hub).drop("degree"), sized_like=state.rows)
+        stepped = _after_steps(current.where(~(is_due & is_hub)), steps)
+        stepped = stepped.withColumns({"hub": F.col("node"), "gap": F.lit(0)})
+        found = _best(_through_hubs(current, is_hub, distances).unionByName(state.rows.where(F.isnull("side")), True))
+        state.update(stepped.unionByName(found, allowMissingColumns=True), open=F.count("side"))
+    return _best(state.rows)
 
 
 def _lot(*identity: str) -> Column:
@@ -89,25 +116,62 @@ def _lot(*identity: str) -> Column:
     return -F.ln(uniform) / F.col("routes")
 
 
-def _is_hub() -> Column:
-    return (F.col("age") == 0) & (F.col("degree") >= HUB_DEGREE)
+def _nodes_on_path() -> Column:
+    return F.size("path") + F.col("gap")
 
 
-def _with_turn(searches: DataFrame) -> DataFrame:
-    """The searches that have neither met nor run dry; the side that is cheaper to grow ``has_turn``."""
-    cost = [F.sum(F.when((F.col("side") == side) & (F.col("age") == 0), F.col("degree"))) for side in (0, 1)]
-    is_open = F.count("side") == F.count("*")
-    turns = searches.groupBy("pair").agg(F.when(is_open, (cost[1] < cost[0]).cast("int")).alias("turn"))
-    # One row per pair drawn, so the broadcast does not grow with the network.
-    current = searches.join(F.broadcast(turns.where(present("turn"))), "pair")
-    return current.withColumn("has_turn", F.col("side") == F.col("turn")).drop("turn")
+def _best(ways: DataFrame) -> DataFrame:
+    """Per pair the shortest way from end to end, drawn by its routes if there are several."""
+    way = F.struct("path", "hub", "node", "gap", "routes")
+    best = F.min_by(way, F.struct(_nodes_on_path(), _lot("pair", "path", "gap"))).alias("best")
+    return ways.groupBy("pair").agg(best).select("pair", "best.*")
+
 
+def _with_turn(searches: DataFrame, is_hub: Column) -> DataFrame:
+    """The searches that can still find a shortest way; the side that is cheaper to grow ``has_turn``.
 
-def _steps_from_hubs(current: DataFrame, onward: DataFrame) -> DataFrame:
-    """The links from hubs whose turn it is straight to the other side, which end their searches."""
-    hubs = current.where(F.col("has_turn") & _is_hub()).drop("degree")
-    opposite = current.where(~F.col("has_turn") & (F.col("age") == 0)).select("pair", F.col("node").alias("neighbour"))
-    return materialize(hubs.join(opposite, "pair").join(onward, ["node", "neighbour"]))
+    A hub costs next to nothing, but an end with a single link comes first, since no ring holds it.
+    """
+    frontiers = [(F.col("side") == side) & (F.col("age") == 0) for side in (0, 1)]
+    cost = [F.sum(F.when(frontier, F.when(is_hub, 2).otherwise(F.col("degree")))) for frontier in frontiers]
+    reach = sum(F.max(F.when(frontier, F.size("path"))) for frontier in frontiers)
+    shortest = F.min(F.when(F.isnull("side"), _nodes_on_path()))
+    sides_met = F.bool_or(F.isnull("side") & (F.col("hub") == F.col("node")))
+    is_open = ~sides_met & F.coalesce(reach <= shortest, F.lit(True))
+    turns = searches.groupBy("pair").agg(F.when(is_open, (cost[1] < cost[0]).cast("int")).alias("turn"))
+    # One row per pair drawn, so the broadcast does not grow with the network.
+    current = searches.where(present("side")).join(F.broadcast(turns.where(present("turn"))), "pair")
+    return current.withColumn("has_turn", F.col("side") == F.col("turn")).drop("turn", "hub", "gap")
+
+
+def _through_hubs(current: DataFrame, is_hub: Column, distances: DataFrame) -> DataFrame:
+    """The ways from the hubs whose turn it is to the frontier of the other side."""
+    frontier = current.where(F.col("age") == 0)
+    near = F.struct("routes", "path").alias("near")
+    hubs = frontier.where(F.col("has_turn") & is_hub).select("pair", F.col("node").alias("hub"), near)
+    ways = frontier.where(~F.col("has_turn")).join(hubs, "pair").join(distances, ["hub", "node"])
+    columns = {
+        "path": F.concat("near.path", F.reverse("path")),
+        "gap": F.col("gap") - 1,
+        "routes": F.col("near.routes") * F.col("ways") * F.col("routes"),
+    }
+    return ways.select("pair", "hub", "node", *named(columns))
+
+
+def _completed(ways: DataFrame, around: RepeatedJoin, rings: list[DataFrame]) -> DataFrame:
+    """Fill the gaps ring by ring. The steps back from a node are found once, and every pair draws its own."""
+    state = LoopState(ways.drop("routes"), widest=F.max("gap"))
+    for gap in range(state.figures["widest"] or 0, 0, -1):
+        walking = state.rows.where(F.col("gap") == gap)
+        ring = rings[gap].select("hub", F.col("node").alias("neighbour"), F.col("ways").alias("routes"))
+        places = walking.select("hub", "node").distinct()
+        steps = around.join(places, sized_like=state.rows).join(ring, ["hub", "neighbour"])
+        step = F.min_by("neighbour", _lot("pair", "neighbour", "gap"))
+        choices = steps.join(F.broadcast(walking), ["hub", "node"])
+        walked = choices.groupBy("pair", "path", "hub").agg(step.alias("node"))
+        walked = walked.withColumns({"path": F.array_insert("path", 2, F.col("node")), "gap": F.lit(gap - 1)})
+        state.update(walked.unionByName(state.rows.where(F.col("gap") < gap)))
+    return state.rows
 
 
 def _after_steps(current: DataFrame, steps: DataFrame) -> DataFrame:

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import directed_degrees
 from forgelens.operators.skew import RepeatedJoin
-from forgelens.sources.scratch import LoopState, materialize
+from forgelens.sources.scratch import materialize, materialize_measuring
 
 
 def hops_to_hub(edges: DataFrame) -> DataFrame:
     """(login, hub, hops): the fewest follows leading to the hub, null if none do.
 
-    A breadth-first search runs against the direction of the edges until it finds nobody new.
+    A breadth-first search runs against the direction of the edges until it finds nobody new. Each
+    step writes only the people it found.
     """
     edges = materialize(edges)
     most_followed = F.min(F.struct(-F.col("followers"), "login")).login
-    people = LoopState(directed_degrees(edges), hub=most_followed)
-    hub = F.lit(people.figures["hub"]).cast("string")
-    known = people.rows.select("login", F.when(F.col("login") == hub, 0).alias("hops"))
+    people, figures = materialize_measuring(directed_degrees(edges), hub=most_followed)
+    hub = F.lit(figures["hub"]).cast("string")
+    rings = [people.where(F.col("login") == hub).select("login", F.lit(0).alias("hops"))]
     with RepeatedJoin(edges, ["target"]) as follows:
-        for hops in count(1):
-            frontier = known.where(F.col("hops") == hops - 1).select(F.col("login").alias("target"))
-            reached = follows.join(frontier).select(F.col("source").alias("login"), F.lit(hops).alias("hops"))
-            nearest = known.unionByName(reached).groupBy("login").agg(F.min("hops").alias("hops"))
-            people.update(nearest, new=F.count_if(F.col("hops") == hops))
-            known = people.rows
-            if not people.figures["new"]:
-                break
-    return known.select("login", hub.alias("hub"), "hops")
+        while True:
+            known = reduce(DataFrame.union, rings)
+            reached = follows.join(rings[-1].withColumnRenamed("login", "target")).select("source", F.col("hops") + 1)
+            nearest = known.union(reached).groupBy("login").agg(F.min("hops").alias("hops"))
+            ring, figures = materialize_measuring(nearest.where(F.col("hops") == len(rings)), size=F.count("*"))
+            if not figures["size"]:
+                return people.join(known, "login", "left").select("login", hub.alias("hub"), "hops")
+            rings.append(ring)
