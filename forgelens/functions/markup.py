@@ -6,13 +6,13 @@ quantifiers so that their work stays linear on very long pages.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forgelens.functions.entities import decoded
 from forgelens.functions.text import non_empty
 from forgelens.functions.times import parse_time
+from forgelens.functions.values import let, named
 
 # CSS classes that mark the facts on an issue page.
 TIME_CLASS = "js-relative-date"
@@ -21,6 +21,7 @@ CLOSING_CLASS = "discussion-event-status-closed"
 LABEL_CLASS = "label"
 
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_TAG = rf"</?[a-zA-Z]{_REST_OF_TAG}"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _UNRENDERED = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 
@@ -56,15 +57,8 @@ def _element_content(after_start_tag: Column, tag: str) -> Column:
 
 
 def _visible_text(content: Column) -> Column:
-    """Markup without its tags, entities decoded; an impossible entity leaves the text as it is."""
-    text = F.replace(F.regexp_replace(content, rf"</?[a-zA-Z]{_REST_OF_TAG}", ""), F.lit("&apos;"), F.lit("'"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text)
-    return F.coalesce(F.when(content.contains("&"), decoded), text)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    """Markup without its tags, entities decoded."""
+    return let(F.regexp_replace(content, _TAG, ""), decoded)
 
 
 def rendered(html: Column | str) -> Column:
@@ -75,26 +69,71 @@ def rendered(html: Column | str) -> Column:
 def first_time(markup: Column) -> Column:
     """The instant of the first relative-date ``time`` element; null if missing or unreadable."""
     datetime = rf"""(?:{_up_to_value("datetime")}["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    return _let(F.regexp_extract(markup, _class_is("time", TIME_CLASS) + datetime, 1), parse_time)
+    return let(F.regexp_extract(markup, _class_is("time", TIME_CLASS) + datetime, 1), parse_time)
 
 
 def first_author(markup: Column) -> Column:
     """The untrimmed text of the first author link; null if missing or empty."""
     link = rf"(?s){_class_is('a', AUTHOR_CLASS)}{_REST_OF_TAG}(.*?)(?:</[aA]\s*>|\z)"
-    return non_empty(_let(F.regexp_extract(markup, link, 1), _visible_text))
+    return non_empty(let(F.regexp_extract(markup, link, 1), _visible_text))
 
 
 def closing_block(markup: Column) -> Column:
     """The content of the last "closed this" block; null if the page has none."""
     parts = F.split(markup, _class_contains("div", CLOSING_CLASS) + _REST_OF_TAG)
-    return _let(parts, lambda cut: F.when(F.size(cut) > 1, _element_content(F.element_at(cut, -1), "div")))
+    return let(parts, lambda cut: F.when(F.size(cut) > 1, _element_content(F.element_at(cut, -1), "div")))
 
 
 def label_texts(markup: Column) -> Column:
-    """The non-empty, untrimmed texts of all label spans in page order; empty for a null page."""
-    # A span that nests no other ends at the next end tag; otherwise the rest of the page is scanned.
-    flat = r"(?:[^<]++|<(?!/?(?i:span)[\s/>]))*+(?=</)"
-    spans = rf"(?s){_class_contains('span', LABEL_CLASS)}{_REST_OF_TAG}(?=({flat}|.*+))"
-    contents = F.regexp_extract_all(F.coalesce(markup, F.lit("")), F.lit(spans), 1)
-    texts = F.transform(contents, lambda rest: _let(_element_content(rest, "span"), _visible_text))
-    return F.array_remove(texts, "")
+    """The non-empty, untrimmed texts of all label spans in page order; empty for a null page.
+
+    The page is cut into tokens once, so the work is linear in the page and the labels however spans nest.
+    """
+    every = F.regexp_extract_all(F.coalesce(markup, F.lit("")), F.lit(rf"{_TAG}|[^<]++|<"), 0)
+    spans_and_texts = F.filter(every, lambda token: ~_is_tag(token) | token.rlike(r"^</?(?i:span)[\s/>]"))
+
+    def labels(tokens: Column) -> Column:
+        placed = F.transform(tokens, lambda token, place: F.struct(token.alias("token"), place.alias("place")))
+        tags = F.transform(F.filter(placed, lambda tag: _is_tag(tag.token)), lambda tag, n: tag.withField("number", n))
+
+        def enclosed(texts: Column) -> Column:
+            spans = let(let(tags, _by_depth), lambda paired: _label_spans(paired, F.size(texts)))
+            joined = F.transform(spans, lambda span: F.array_join(F.slice(texts, span.start + 1, span.length), ""))
+            return F.transform(joined, decoded)
+
+        return let(F.filter(tokens, lambda token: ~_is_tag(token)), enclosed)
+
+    return F.array_remove(let(spans_and_texts, labels), "")
+
+
+def _is_tag(token: Column) -> Column:
+    return token.startswith("<") & (token != "<")
+
+
+def _by_depth(tags: Column) -> Column:
+    """Span tags sorted by depth and then by place, which puts each end tag right after its start tag."""
+
+    def described(tag: Column, depth: Column) -> Column:
+        fields = {"depth": depth, "number": tag.number, "texts": tag.place - tag.number, "token": tag.token}
+        return F.struct(*named(fields))
+
+    starts = F.filter(tags, lambda tag: ~tag.token.startswith("</"))
+    ends = F.filter(tags, lambda tag: tag.token.startswith("</"))
+    return F.sort_array(
+        F.concat(
+            F.transform(starts, lambda tag, earlier: described(tag, 2 * earlier - tag.number + 1)),
+            F.transform(ends, lambda tag, earlier: described(tag, tag.number - 2 * earlier)),
+        )
+    )
+
+
+def _label_spans(by_depth: Column, all_texts: Column) -> Column:
+    """The range of text tokens in each label span, in page order. An unclosed span runs to the end."""
+
+    def span(tag: Column, place: Column) -> Column:
+        following = F.get(by_depth, place + 1)
+        end = F.when(following.depth == tag.depth, following.texts).otherwise(all_texts)
+        fields = F.struct(tag.number.alias("number"), tag.texts.alias("start"), (end - tag.texts).alias("length"))
+        return F.when(tag.token.rlike(f"^{_class_contains('span', LABEL_CLASS)}"), fields)
+
+    return F.sort_array(F.array_compact(F.transform(by_depth, span)))

@@ -20,6 +20,14 @@ def latest_answers(captures: DataFrame, address: str, *facts: Column | str) -> D
     return answers.groupBy(address).agg(F.max_by("facts", "capture_id").alias("facts")).select(address, "facts.*")
 
 
+def only_latest(captures: DataFrame, wanted: DataFrame, address: str) -> DataFrame:
+    """The latest successful captures of the addresses in ``wanted``, chosen without reading any body."""
+    answers = captures.where(F.col("status") == OK)
+    mentions = answers.select(address, "capture_id").unionByName(wanted.select(address), allowMissingColumns=True)
+    latest = F.when(F.bool_or(F.isnull("capture_id")), F.max("capture_id")).alias("capture_id")
+    return answers.join(mentions.groupBy(address).agg(latest).drop(address), "capture_id", "left_semi")
+
+
 def never_captured(wanted: DataFrame, captures: DataFrame, address: str) -> DataFrame:
     """The addresses of ``wanted`` events without a successful capture, with their events and failed attempts."""
     addresses = wanted.where(present(address)).groupBy(address).agg(F.count("*").alias("n_events"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions import markup
 from forgelens.functions.values import named, present
-from forgelens.operators.captures import latest_answers
+from forgelens.operators.captures import latest_answers, only_latest
 from forgelens.operators.events import ISSUES, of_type
 from forgelens.operators.skew import skew_join
 
@@ -15,11 +15,18 @@ OPENING_FACTS = ("web_start_date", "web_opened_author")
 CLOSING_FACTS = ("web_closed_date", "web_closed_author")
 
 
-def page_facts(pages: DataFrame, *facts: str) -> DataFrame:
+def page_facts(pages: DataFrame, *facts: str, needed_by: DataFrame | None = None) -> DataFrame:
     """Per ``url`` the named facts of its latest good capture; the others are never computed.
 
-    On offer: ``OPENING_FACTS``, ``CLOSING_FACTS`` (both or neither), ``web_fetched`` and ``labels``.
+    On offer: ``OPENING_FACTS``, ``CLOSING_FACTS`` (both or neither), ``web_fetched`` and ``labels``. With
+    ``needed_by``, only the latest captures of its urls are parsed. Nothing is parsed if ``pages`` are enriched
+    issue events rather than captures; they have no labels.
     """
+    if "html" not in pages.columns:
+        stored = pages.where(present("url")).groupBy("url").agg(F.max_by(F.struct(*facts), "event_id").alias("facts"))
+        return stored.select("url", "facts.*")
+    if needed_by is not None:
+        pages = only_latest(pages, needed_by, "url")
     page, block = F.col("page"), F.col("block")
     closed = present("closed_at", "closed_by")
     read = (

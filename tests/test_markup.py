@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass, field
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
+from forgelens.operators.captures import only_latest
 from forgelens.operators.pages import CLOSING_FACTS, OPENING_FACTS, page_facts
 from forgelens.sources.scratch import literal_table
 from forgelens.sources.tables import SCHEMAS
@@ -122,3 +125,28 @@ def test_facts_at_the_end_of_a_very_long_page(spark):
     page = f'<div class="discussion-event-status-closed">{filler}<span class="label">bug</span>'
     page += '<a class="author">zed</a><time class="js-relative-date" datetime="2012-01-01T00:00:00Z"></time></div>'
     assert facts_of(spark, [page]) == [(at("2012-01-01"), "zed", at("2012-01-01"), "zed", ["bug"])]
+
+
+def test_entities_are_decoded_one_by_one(spark):
+    texts = [f"a&{name}b" for name in html5]
+    texts += [f"&#{number};&amp;" for number in (0, 65, 128, 129, 159, 0xD800, 0xFEFF, 0x10FFFD, 0x110000, 10**30)]
+    texts += ["a&amp;b&#x110000;", "&#x00041x", "&#X41;", "&notit;", "&nosuch;", "&&amp;&", "&#;", "&#x;", "&amp;amp;"]
+    page = "".join(f'<span class="label">{text}</span>' for text in texts)
+    (facts,) = facts_of(spark, ['<a class="author">a&lowbar;b&#x110000;</a>' + page])
+    assert (facts[1], facts[4]) == ("a_b\ufffd", [unescape(text) for text in texts])
+
+
+def test_many_nested_and_unbalanced_label_spans(spark):
+    label, count = '<span class="label">', 20_000
+    pages = [
+        f"{label}<span>a</span>b</span>" * count,
+        f"{label * count}c{'</span>' * count}",
+        f"</span>{label}1 < 2</span></span>{label}d{label}e</span><span>f",
+    ]
+    assert [facts[4] for facts in facts_of(spark, pages)] == [["ab"] * count, ["c"] * count, ["1 < 2", "def", "e"]]
+
+
+def test_only_the_latest_captures_of_wanted_pages_are_read(spark):
+    rows = [(1, "a", 200, "old"), (2, "a", 200, "new"), (3, "a", 500, "failed"), (4, "b", 200, "unwanted")]
+    wanted = literal_table(spark, [("a",), ("a",), ("c",), (None,)], "url string")
+    assert rows_of(only_latest(literal_table(spark, rows, SCHEMAS["issue_pages"]), wanted, "url")) == [rows[1]]
