@@ -19,6 +19,10 @@ def build_parser() -> argparse.ArgumentParser:
         prog="forgelens", description="Analytics over a code-hosting site's event archive."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
+    locate = commands.add_parser("paths", help="Print the folders that make up a written table or export now.")
+    locate.add_argument("table")
+    locate.add_argument("--out-dir", required=True, help="folder that a job wrote the table to")
+    locate.add_argument("--master", help="Spark master, unless spark-submit sets it")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -53,6 +57,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A job that writes nothing itself has its result written as a table of its name."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
+    if "job" not in options:
+        output = Output(build_session(options["master"]), options["out_dir"])
+        if not output.has(options["table"]):
+            parser.error(f"no finished run has written {options['table']} to {output.folder}")
+        print(*output.paths(options["table"]), sep="\n")
+        return
     job, master, rows_to_show = options.pop("job"), options.pop("master"), options.pop("show")
     out_dir, save_as = options["out_dir"], options.pop("save_as")
     if save_as and not out_dir:

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SITE_URL = "https://forge.example/"
+
 # What precedes "owner/name" in site and API addresses, in the order of removal.
 URL_PREFIXES = (
-    "https://forge.example/",
+    SITE_URL,
     "https://api.forge.example/repos/",
     "https://api.forge.test/repos/",
     "https://api.forge.example/",

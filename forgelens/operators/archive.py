@@ -9,28 +9,38 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import HOUR, utc_date, utc_hour, utc_midnight
 from forgelens.functions.values import first_reason, present
+from forgelens.operators.ordered import with_rank
 from forgelens.operators.tracking import only_tracked
 from forgelens.sources.scratch import materialize_measuring
 
 # An hourly file is named yyyy-MM-dd-H.json.gz, the UTC hour without padding.
 HOURLY_FILE = r"(?:^|/)((?!0000)\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz\z"
 
+_POSITION_BITS = 32
+
 
 def _is(kind: str) -> Column:
     return F.col("kind") == kind
 
 
-def dated_objects(pieces: DataFrame) -> DataFrame:
-    """The objects with a readable time, identified by ``path`` and ``pos``."""
-    return pieces.where(present("created_at")).drop("kind")
+def _dated_objects(pieces: DataFrame) -> DataFrame:
+    return pieces.where(present("created_at")).drop("kind", "text").withColumn("loaded_at", F.current_timestamp())
+
+
+def stored_events(pieces: DataFrame) -> DataFrame:
+    """The objects with a readable time, with ``path``, ``pos`` and all columns of the event store.
+
+    The id follows from the file's number and the place in it, so it needs no shuffle and is the same on rereading.
+    """
+    event_id = F.shiftleft("file_no", _POSITION_BITS) + F.col("pos")
+    return _dated_objects(pieces).withColumn("event_id", event_id).drop("file_no")
 
 
 def distinct_objects(pieces: DataFrame) -> DataFrame:
-    """``dated_objects`` with each text once, from its first place; ``fingerprint`` is the text's SHA-256."""
-    objects = dated_objects(pieces)
-    first = F.min_by(F.struct(*objects.columns), F.struct("path", "pos")).alias("first")
-    fingerprint = F.unhex(F.sha2("text", 256)).alias("fingerprint")
-    return objects.groupBy(fingerprint).agg(first).select("fingerprint", "first.*")
+    """The objects with a readable time, each text once and from its first place. They still lack an ``event_id``."""
+    objects = _dated_objects(pieces).drop("file_no")
+    first = F.min_by(F.struct(*objects.drop("fingerprint").columns), F.struct("path", "pos")).alias("first")
+    return objects.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
 
 
 def rejects(pieces: DataFrame) -> DataFrame:
@@ -44,23 +54,27 @@ def files_tried(files: DataFrame, pieces: DataFrame) -> DataFrame:
     """One row per download that the pieces came from: whether it was readable, and its objects."""
     verdicts = pieces.where(_is("readable") | _is("unreadable"))
     return verdicts.join(files, "path").select(
-        "path", "fetched_at", _is("readable").alias("readable"), F.col("pos").alias("n_objects")
+        "path", "file_no", "fetched_at", _is("readable").alias("readable"), F.col("pos").alias("n_objects")
     )
 
 
-def files_to_try(files: DataFrame, tried: DataFrame) -> DataFrame:
-    """The files that are new, or were unreadable and have been downloaded again.
+def files_to_try(files: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """The files that are new, or were unreadable and have been downloaded again, with a ``file_no`` in path order.
 
     They are picked from the listing alone. Their earliest download time then goes into the scan,
     so that the content of older files is not even opened.
     """
-    same_file = F.col("path") == F.col("tried_path")
-    settled = same_file & (F.col("readable") | (F.col("fetched_at") == F.col("tried_at")))
-    earlier = tried.withColumnsRenamed({"path": "tried_path", "fetched_at": "tried_at"})
-    pending = files.select("path", "fetched_at").join(earlier, settled, "left_anti")
-    pending, earliest = materialize_measuring(pending, micros=F.unix_micros(F.min("fetched_at")))
-    recent = files.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest["micros"]).cast("long")))
-    return recent.join(pending, "path", "left_semi")
+    pending, numbers_used = files.select("path", "fetched_at"), 0
+    if tried is not None:
+        same_file = F.col("path") == F.col("tried_path")
+        settled = same_file & (F.col("readable") | (F.col("fetched_at") == F.col("tried_at")))
+        earlier = tried.withColumnsRenamed({"path": "tried_path", "fetched_at": "tried_at"})
+        pending = pending.join(earlier, settled, "left_anti")
+        pending, earliest = materialize_measuring(pending, micros=F.unix_micros(F.min("fetched_at")))
+        files = files.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest["micros"]).cast("long")))
+        numbers_used = tried.count()
+    numbered = with_rank(pending.select("path"), ["path"], "file_no")
+    return files.join(numbered.withColumn("file_no", F.col("file_no") + numbers_used), "path")
 
 
 def audit(pieces: DataFrame) -> DataFrame:

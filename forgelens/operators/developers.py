@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.functions.text import owner_of
-from forgelens.functions.times import SECOND, micros_between, utc_hour
-from forgelens.functions.values import peak_position, present, sum_or_zero
+from forgelens.functions.text import SITE_URL, owner_of
+from forgelens.functions.times import SECOND, STUDY_PERIODS, Periods, micros_between, utc_hour
+from forgelens.functions.values import named, peak_position, present, sum_or_zero
 from forgelens.operators import follows, issues, quality, teams, timing
-from forgelens.operators.events import ALL_CONTRIBUTIONS, PUSH, of_type
-from forgelens.operators.skew import with_group_total
+from forgelens.operators.combining import side_by_side
+from forgelens.operators.events import ALL_CONTRIBUTIONS, FOLLOW, PUSH, in_periods, of_type
+from forgelens.operators.skew import skew_join, with_group_total
 from forgelens.sources.scratch import materialize
 
 COMMENT_TYPES = {
@@ -24,7 +22,7 @@ COMMENT_TYPES = {
 
 _PAIR = ("login", "repo")
 _QUALITY = ("cyclomatic_density", "maintainability")
-_TIMING = ("days_since_first", "days_since_last", "mean_gap_seconds", "usual_hour")
+_TIMING = ("days_since_first", "days_since_last", "mean_gap_seconds")
 _SOCIAL = ("following", "followers", "developers", "collaborators", "foreign_collaborations", "foreign_contributions")
 _WORK = ("active_seconds", "commits", "discussions", "closed_features", "closed_bugs")
 
@@ -90,12 +88,6 @@ def _push_habits(activity: DataFrame, as_of: str) -> DataFrame:
     return pushers.agg(*recency, peak_position(F.array(*hourly)).alias("usual_hour"))
 
 
-def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The full outer join of tables with one row per key, done as one union and one aggregation."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.drop(*keys).columns))
-
-
 def developer_attributes(
     events: DataFrame, pages: DataFrame, documents: DataFrame, reports: DataFrame, as_of: str = timing.AS_OF
 ) -> DataFrame:
@@ -116,8 +108,8 @@ def developer_attributes(
         quality.developer_quality(events, reports).where(F.col("repo") == quality.ALL_REPOS).select("login", *_QUALITY),
         closed.select("login", F.col("feature").alias("closed_features"), F.col("bug").alias("closed_bugs")),
     ]
-    table = _side_by_side(dimensions, ["login"]).fillna(0, [*_SOCIAL, *_WORK])
-    return table.select("login", *_SOCIAL, *_QUALITY, *_WORK, *_TIMING)
+    table = side_by_side(dimensions, ["login"]).fillna(0, [*_SOCIAL, *_WORK])
+    return table.select("login", *_SOCIAL, *_QUALITY, *_WORK, *_TIMING, "usual_hour")
 
 
 def developer_repo_attributes(events: DataFrame, reports: DataFrame) -> DataFrame:
@@ -128,3 +120,48 @@ def developer_repo_attributes(events: DataFrame, reports: DataFrame) -> DataFram
     return shared.join(quality.developer_quality(events, reports), list(_PAIR), "left").select(
         *_PAIR, "pushes", "commits", "commit_share", "span_seconds", "active_seconds", "discussions", *_QUALITY
     )
+
+
+def team_averages(members: DataFrame, developers: DataFrame) -> DataFrame:
+    """Per repository of (login, repo) pairs: its team's size, and the mean of each dimension where that is known."""
+    averages = {f"average_{name}": F.avg(name) for name in (*_SOCIAL, *_QUALITY, *_WORK, *_TIMING)}
+    described = skew_join(members, developers.drop("usual_hour"), ["login"], "left")
+    url = F.concat(F.lit(SITE_URL), "repo").alias("repository_url")
+    return described.groupBy("repo").agg(url, F.count("*").alias("team_size"), *named(averages))
+
+
+def history(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:
+    """For each person and period in which an event concerns them, their figures up to its end.
+
+    A tie to a followed person or to a repository counts in its first period only, which turns distinct
+    counts into running sums. Both windows see one row per period at most.
+    """
+    is_follow, is_push = F.col("type") == FOLLOW, F.col("type") == PUSH
+    other = F.when(is_follow, F.col("target")).otherwise(F.col("repo"))
+    acts = in_periods(of_type(events, [FOLLOW, *ALL_CONTRIBUTIONS], having=["login"]), periods).where(other.isNotNull())
+    ties = acts.groupBy("login", is_follow.alias("follows"), other.alias("other"), "month_idx").agg(
+        F.count_if(is_push).alias("pushes"), sum_or_zero(F.when(is_push, F.col("payload.size"))).alias("commits")
+    )
+    is_new = F.row_number().over(Window.partitionBy("login", "follows", "other").orderBy("month_idx")) == 1
+    follows_person, active = F.col("follows"), F.col("active")
+    counterpart = F.when(follows_person, F.col("other")).otherwise(owner_of("other"))
+    roles = F.stack(F.lit(2), F.col("login"), F.lit(True), counterpart, F.lit(False)).alias("person", "active")
+    gains = {
+        "following": follows_person & active,
+        "followers": follows_person & ~active,
+        "developers": ~follows_person & ~active,
+        "foreign_contributions": ~follows_person & active & (counterpart != F.col("login")),
+    }
+    changes = {name: F.count_if(F.col("is_new") & gain) for name, gain in gains.items()}
+    changes |= {name: sum_or_zero(F.when(active, F.col(name))) for name in ("pushes", "commits")}
+    monthly = ties.withColumn("is_new", is_new).select("*", roles).groupBy("person", "month_idx").agg(*named(changes))
+    so_far = Window.partitionBy("person").orderBy("month_idx")
+    totals = {name: F.sum(name).over(so_far) for name in changes}
+    return monthly.select(F.col("person").alias("login"), "month_idx", *named(totals))
+
+
+def standing_as_of(monthly: DataFrame, period: int | None = None) -> DataFrame:
+    """From ``history``: the latest row, up to any given period, of everybody known by then."""
+    known = monthly if period is None else monthly.where(F.col("month_idx") <= period)
+    latest = F.max_by(F.struct(*monthly.drop("login").columns), "month_idx").alias("latest")
+    return known.groupBy("login").agg(latest).select("login", "latest.*")

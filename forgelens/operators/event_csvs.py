@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions import text
-from forgelens.functions.cells import split_cells
+from forgelens.functions.cells import split_cells, split_records
 from forgelens.functions.times import parse_time
 from forgelens.functions.values import any_of, computed_once, first_reason, named, present, sum_or_zero
 from forgelens.operators.skew import skew_join
+from forgelens.operators.tracking import LIST_KIND
 
 # The columns of each kind, all of them text. Stages run in this order.
 KINDS = {
@@ -55,9 +55,22 @@ STAGE_SCHEMA = "record_id bigint, kind string, created_at timestamp, " + ", ".jo
 )
 
 
-def for_kinds(build: Callable[[str], DataFrame], kinds: Iterable[str] = KINDS) -> DataFrame:
-    """The union of one table per kind. Each reads only its own records, with its own list of columns."""
-    return reduce(DataFrame.unionByName, map(build, kinds))
+def kind_of_file(name: Column) -> Column:
+    """The kind that a file named KIND.csv or KIND-*.csv holds; null for any other name."""
+    kinds = "|".join([*KINDS, LIST_KIND])
+    return text.non_empty(F.regexp_extract(name, rf"(?s)^({kinds})(?:-.*)?\.csv\z", 1))
+
+
+def file_records(files: DataFrame) -> DataFrame:
+    """(kind, file_name, record_no, raw_text) of whole files. One that gives no record has a row with a ``reason``."""
+    kind = F.col("kind")
+    records = split_records(F.col("content"), F.when(kind == LIST_KIND, ";").otherwise(","))
+    reason = first_reason(unknown_kind=kind.isNull(), zero_bytes=F.col("size") == 0, no_records=F.isnull("raw_text"))
+    named_files = files.withColumns({"kind": kind_of_file(F.col("file_name")), "size": F.length("content")})
+    numbered = F.posexplode_outer(F.when(kind.isNotNull(), records)).alias("place", "raw_text")
+    cut = named_files.select("kind", "file_name", "size", numbered)
+    record_no = (F.col("place") + 1).cast("bigint").alias("record_no")
+    return cut.select("kind", "file_name", record_no, "raw_text", reason.alias("reason"))
 
 
 def _declared_columns() -> Column:
@@ -77,7 +90,7 @@ def parse(records: DataFrame) -> DataFrame:
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The records that cannot be used. Short ones can: their missing cells are null."""
-    return parsed.where(present("reason")).drop("cells", "columns")
+    return parsed.where(present("reason")).select("record_id", "kind", "file_name", "record_no", "raw_text", "reason")
 
 
 def unexpected_headers(records: DataFrame) -> DataFrame:
@@ -86,60 +99,72 @@ def unexpected_headers(records: DataFrame) -> DataFrame:
     return headers.where(~F.col("cells").eqNullSafe(F.col("columns"))).select("kind", "file_name", "raw_text")
 
 
-def _cell(kind: str, column: str, url_prefixes: Sequence[str]) -> Column:
-    """One cell of a record, reduced to the login, repository or instant that it stands for."""
-    cell = F.get("cells", KINDS[kind].index(column))
+def _cell(column: str, url_prefixes: Sequence[str]) -> Column:
+    """A record's cell, reduced to the login, repository or instant it stands for; null if its kind lacks the column."""
+    places = (F.when(F.col("kind") == kind, names.index(column)) for kind, names in KINDS.items() if column in names)
+    cell = F.get("cells", F.coalesce(*places))
     if column == "created_at":
         return parse_time(cell)
     if column.endswith(".url"):
         return text.without_url_prefixes(cell, url_prefixes)
     if column == "payload.member":
         return text.member_login(cell)
-    if (kind, column) == ("follows", "actor"):
-        return text.printed_actor_login(cell)
+    if column == "actor":
+        return F.when(F.col("kind") == "follows", text.printed_actor_login(cell)).otherwise(cell)
     return cell
 
 
-def values_of(kind: str) -> dict[str, list[str]]:
-    """The normalised values for which a kind has source columns, with those columns."""
-    sources = {name: [column for column in columns if column in KINDS[kind]] for name, columns in VARIANTS.items()}
-    return {name: columns for name, columns in sources.items() if columns}
+def values_of(kind: str) -> list[str]:
+    """The normalised values for which a kind has source columns."""
+    return [name for name, columns in VARIANTS.items() if set(columns) & set(KINDS[kind])]
 
 
-def _with_variants(parsed: DataFrame, kind: str, url_prefixes: Sequence[str]) -> DataFrame:
+def _with_variants(parsed: DataFrame, url_prefixes: Sequence[str]) -> DataFrame:
     variants = {
-        name: text.distinct_variants([_cell(kind, column, url_prefixes) for column in columns])
-        for name, columns in values_of(kind).items()
+        name: text.distinct_variants([_cell(column, url_prefixes) for column in columns])
+        for name, columns in VARIANTS.items()
     }
-    own = parsed.where(F.col("kind") == kind)
-    return own.withColumns({"created_at": _cell(kind, "created_at", url_prefixes), **variants})
+    return parsed.withColumns({"created_at": _cell("created_at", url_prefixes), **variants})
+
+
+def normalize(parsed: DataFrame, url_prefixes: Sequence[str] = text.URL_PREFIXES) -> DataFrame:
+    """Give the records of all kinds a single time, user, repository and so on. Only malformed ones keep their text."""
+    values = {name: text.merged(name) for name in VARIANTS} | {"raw_text": F.when(present("reason"), F.col("raw_text"))}
+    return _with_variants(parsed, url_prefixes).withColumns(values).drop("cells", "columns")
+
 
+def usable(normalized: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """The well-formed records of some kinds, in ``STAGE_SCHEMA``."""
+    chosen = normalized.where(F.isnull("reason") & F.col("kind").isin(*kinds))
+    return chosen.select("record_id", "kind", "created_at", *VARIANTS)
 
-def normalize(parsed: DataFrame, kind: str, url_prefixes: Sequence[str] = text.URL_PREFIXES) -> DataFrame:
-    """One kind's usable records in ``STAGE_SCHEMA``: a single time, user, repository and so on for each."""
-    usable = _with_variants(parsed.where(F.isnull("reason")), kind, url_prefixes)
-    values = {name: text.merged(name) if name in values_of(kind) else F.lit(None).cast("string") for name in VARIANTS}
-    return usable.select("record_id", "kind", "created_at", *named(values))
+
+def outermost_rows(records: DataFrame, count: int) -> DataFrame:
+    """Per kind its ``first_rows`` and ``last_rows`` by record_id. Each task passes on just ``count`` rows per end."""
+
+    def end(name: str, order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("kind").orderBy(order))
+        outermost = records.withColumn("place", place).where(F.col("place") <= count)
+        return outermost.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct(*records.columns))).alias(name))
+
+    return end("first_rows", F.asc("record_id")).join(end("last_rows", F.desc("record_id")), "kind")
 
 
 def quality_report(parsed: DataFrame, url_prefixes: Sequence[str] = text.URL_PREFIXES) -> DataFrame:
     """Per kind its records, and how many are malformed, short, incomplete or contradict themselves."""
 
-    def findings(kind: str) -> DataFrame:
-        merges = values_of(kind)
-        flaws = {
-            "n_short": F.size("cells") < len(KINDS[kind]),
-            "n_bad_time": F.isnull("created_at"),
-            **{f"n_no_{name}": F.size(name) == 0 if name in merges else F.lit(False) for name in CHECKED_VALUES},
-            "n_conflicts": any_of(F.size(name) > 1 for name in merges),
-        }
-        in_usable = {name: F.isnull("reason") & flaw for name, flaw in flaws.items()}
-        records = _with_variants(parsed, kind, url_prefixes)
-        return records.select("kind", present("reason").alias("n_malformed"), *named(in_usable))
-
-    found = for_kinds(findings)
-    counts = {name: F.count_if(name) for name in found.drop("kind").columns}
-    return found.groupBy("kind").agg(F.count("*").alias("n_records"), *named(counts))
+    def lacks(value: str) -> Column:
+        return F.col("kind").isin([kind for kind in KINDS if value in values_of(kind)]) & (F.size(value) == 0)
+
+    flaws = {
+        "n_short": F.size("cells") < F.size("columns"),
+        "n_bad_time": F.isnull("created_at"),
+        **{f"n_no_{name}": lacks(name) for name in CHECKED_VALUES},
+        "n_conflicts": any_of(F.size(name) > 1 for name in VARIANTS),
+    }
+    counts = {name: F.count_if(F.isnull("reason") & flaw) for name, flaw in flaws.items()}
+    by_kind = _with_variants(parsed, url_prefixes).groupBy("kind")
+    return by_kind.agg(F.count("*").alias("n_records"), F.count("reason").alias("n_malformed"), *named(counts))
 
 
 def column_profile(parsed: DataFrame) -> DataFrame:

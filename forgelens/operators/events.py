@@ -11,10 +11,12 @@ from forgelens.functions import identity
 from forgelens.functions.text import member_login, owner_of
 from forgelens.functions.times import STUDY_PERIODS, Periods, calendar_month, instant
 from forgelens.functions.values import first_reason, present
+from forgelens.operators.ordered import Ordered, running_sum
 
 PUSH = "PushEvent"
 PULL_REQUEST = "PullRequestEvent"
 ISSUES = "IssuesEvent"
+ISSUE_COMMENT = "IssueCommentEvent"
 WIKI_EDIT = "GollumEvent"
 CREATE = "CreateEvent"
 MEMBER = "MemberEvent"
@@ -25,6 +27,7 @@ UNKNOWN_TYPE = "unknown"
 
 CODE_CONTRIBUTIONS = (PUSH, PULL_REQUEST)
 ALL_CONTRIBUTIONS = (PUSH, ISSUES, PULL_REQUEST, WIKI_EDIT)
+STUDY_TYPES = (CREATE, PUSH, PULL_REQUEST, TEAM_ADD, MEMBER, FOLLOW, ISSUES, WIKI_EDIT)
 
 # Partition columns of every written event table.
 EVENT_PARTITIONS = ("event_type", "month")
@@ -50,12 +53,32 @@ def resolve(stored: DataFrame) -> DataFrame:
         F.col("payload_issue").alias("issue"),
         "repository",
         "payload",
+        *(EVENT_PARTITIONS if is_partitioned(stored) else ()),
     )
 
 
+def is_partitioned(events: DataFrame) -> bool:
+    """Whether the events carry ``EVENT_PARTITIONS``. The selections below then open only the folders they need."""
+    return set(EVENT_PARTITIONS) <= set(events.columns)
+
+
 def of_type(events: DataFrame, types: str | Sequence[str], having: Sequence[str] = ()) -> DataFrame:
     """The events of one or more types in which the ``having`` columns are not null."""
-    return events.where(F.col("type").isin([types] if isinstance(types, str) else list(types)) & present(*having))
+    types = [types] if isinstance(types, str) else list(types)
+    if is_partitioned(events):
+        events = events.where(F.col("event_type").isin([_type_folder(F.lit(name)) for name in types]))
+    return events.where(F.col("type").isin(types) & present(*having))
+
+
+def between(events: DataFrame, start: str, end: str | None = None) -> DataFrame:
+    """The events from ``start`` on and before any ``end``, both ISO times."""
+    at, month = F.col("created_at"), F.col("month")
+    in_time, in_months = at >= instant(start), month >= calendar_month(instant(start))
+    if end is not None:
+        last_month = calendar_month(F.timestamp_micros(F.unix_micros(instant(end)) - 1))
+        in_time, in_months = in_time & (at < instant(end)), in_months & (month <= last_month)
+    # Years beyond 9999 are written with a sign, which sorts before the digits.
+    return events.where(in_time & (in_months | month.startswith("+")) if is_partitioned(events) else in_time)
 
 
 def lacking(events: DataFrame, about: str = "repo", **needed: str) -> DataFrame:
@@ -66,12 +89,15 @@ def lacking(events: DataFrame, about: str = "repo", **needed: str) -> DataFrame:
 
 def in_periods(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:
     """The events from the start of the study on, with their period as ``month_idx``."""
-    return events.where(periods.covers("created_at")).withColumn("month_idx", periods.index("created_at"))
+    return between(events, periods.start).withColumn("month_idx", periods.index("created_at"))
 
 
 def read_clock_as(events: DataFrame, zone: str) -> DataFrame:
     """Correct a store whose times are really clock readings in ``zone`` rather than in UTC."""
-    return events if zone == "UTC" else events.withColumn("created_at", F.to_utc_timestamp("created_at", zone))
+    if zone == "UTC":
+        return events
+    corrected = events.withColumn("created_at", F.to_utc_timestamp("created_at", zone))
+    return corrected.withColumn("month", calendar_month("created_at")) if is_partitioned(events) else corrected
 
 
 def _type_folder(event_type: Column) -> Column:
@@ -83,12 +109,12 @@ def with_partitions(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_type": _type_folder(F.col("type")), "month": calendar_month("created_at")})
 
 
-def between(partitioned: DataFrame, event_type: str, start: str, end: str) -> DataFrame:
-    """One type's events from ``start`` up to ``end`` (ISO times), opening only the partitions needed."""
-    since, until, at = instant(start), instant(end), F.col("created_at")
-    months = F.col("month").between(calendar_month(since), calendar_month(until))
-    folders = partitioned.where((F.col("event_type") == _type_folder(F.lit(event_type))) & months)
-    return of_type(folders, event_type).where((at >= since) & (at < until))
+def in_slices(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:
+    """Who did what where, with ``seq``: the 1-based place in time among the events of the same type and period."""
+    listed = in_periods(events, periods).select("event_id", "type", "month_idx", "created_at", "login", "repo")
+    ordered = Ordered.of(listed, ["type", "month_idx"], ["created_at", "event_id"])
+    numbered = ordered.up_to_here(seq=running_sum(F.lit(1))).rows
+    return numbered.select("event_id", "type", "month_idx", "seq", "created_at", "login", "repo")
 
 
 def identities(events: DataFrame) -> DataFrame:

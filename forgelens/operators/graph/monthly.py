@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import STUDY_PERIODS, Periods
 from forgelens.functions.values import sum_or_zero
-from forgelens.operators.events import PUSH
+from forgelens.operators.events import PUSH, between
 from forgelens.operators.follows import dated_follows
 from forgelens.operators.teams import dated_contributions
 
@@ -42,8 +42,7 @@ def follow_graph(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFra
     """One directed edge per follower and followed person, starting with the first such follow."""
     start = F.min("created_at")
     return (
-        dated_follows(events)
-        .where(periods.covers("created_at"))
+        between(dated_follows(events), periods.start)
         .groupBy(F.col("login").alias("source"), "target")
         .agg(
             start.alias("start_at"),
@@ -58,8 +57,7 @@ def contribution_graph(events: DataFrame, periods: Periods = STUDY_PERIODS) -> D
     """One edge per developer and repository, from the first contribution on, weighted by commits pushed."""
     start, is_push = F.min("created_at"), F.col("type") == PUSH
     return (
-        dated_contributions(events)
-        .where(periods.covers("created_at"))
+        between(dated_contributions(events), periods.start)
         .groupBy("login", "repo")
         .agg(
             start.alias("start_at"),

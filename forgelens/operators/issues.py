@@ -19,12 +19,14 @@ from forgelens.functions.times import (
     instant,
     micros_between,
 )
-from forgelens.functions.values import any_of, present
-from forgelens.operators.events import ISSUES, of_type
+from forgelens.functions.values import any_of, named, present
+from forgelens.operators.events import ISSUE_COMMENT, ISSUES, of_type
 from forgelens.operators.labels import LABEL_GROUPS, label_groups
+from forgelens.operators.ordered import Ordered, running_sum
 from forgelens.operators.pages import CLOSING_FACTS, OPENING_FACTS, page_facts
 from forgelens.operators.skew import skew_join
 from forgelens.operators.tracking import REPOSITORY_COLUMNS, first_listings
+from forgelens.sources.scratch import materialize
 
 OPENED, CLOSED, REOPENED = "opened", "closed", "reopened"
 
@@ -81,7 +83,7 @@ def lifecycles(events: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def enriched_lifecycles(events: DataFrame, tracked: DataFrame, pages: DataFrame) -> DataFrame:
     """``lifecycles`` with opener and closer, and missing times filled from the first event's page."""
-    facts = page_facts(pages, *OPENING_FACTS, *CLOSING_FACTS)
+    facts = page_facts(pages, *OPENING_FACTS, *CLOSING_FACTS, needed_by=issue_events(events))
     issues = skew_join(_tracked_states(events, tracked), facts, ["url"], "left", counted_in=issue_events(events))
     filled = issues.select(
         "issue",
@@ -126,13 +128,69 @@ def closed_issue_counts(
     An issue's closer is the one shown on the page of its first event whose page shows any.
     """
     steps = of_type(events, ISSUES, having=["issue"]).select("issue", "created_at", "event_id", "url")
-    shown = skew_join(steps, page_facts(pages, "web_closed_author").where(present("web_closed_author")), ["url"])
-    undated_last = F.struct(F.isnull("created_at"), in_event_order())
-    closers = shown.groupBy("issue").agg(F.min_by("web_closed_author", undated_last).alias("login"))
+    facts = page_facts(pages, "web_closed_author", needed_by=steps)
+    shown = skew_join(steps, facts.where(present("web_closed_author")), ["url"])
+    closers = shown.groupBy("issue").agg(F.min_by("web_closed_author", _undated_last()).alias("login"))
     labelled = label_groups(documents, groups).where(any_of(map(F.col, groups)))
     return closers.join(labelled, "issue").groupBy("login").agg(*(F.count_if(name).alias(name) for name in groups))
 
 
+def _undated_last() -> Column:
+    return F.struct(F.isnull("created_at"), in_event_order())
+
+
+def handovers(enriched: DataFrame) -> DataFrame:
+    """From enriched issue events: per opener and closer their issues, and the exact median of the days these took.
+
+    A duration is a middle one if the issues below and above it differ by no more than its own.
+    """
+    pair = ["opened_by", "closed_by"]
+    known = enriched.where(present("payload_issue", "web_opened_author", "web_closed_author"))
+    first = F.min_by(F.struct(*OPENING_FACTS, *CLOSING_FACTS), _undated_last()).alias("first")
+    elapsed = micros_between("first.web_start_date", "first.web_closed_date")
+    keys = {
+        "opened_by": F.col("first.web_opened_author"),
+        "closed_by": F.col("first.web_closed_author"),
+        "duration": F.when(elapsed >= 0, elapsed),
+    }
+    durations = known.groupBy("payload_issue").agg(first).groupBy(*named(keys))
+    durations = durations.agg(F.count("*").alias("issues"), F.max("first.web_closed_date").alias("closed_at"))
+    timed = F.when(present("duration"), F.col("issues")).otherwise(0)
+    ordered = Ordered.of(durations, pair, ["duration"]).up_to_here(up_to=running_sum(timed))
+    placed = ordered.from_here_on(onwards=running_sum(timed)).rows
+    is_middle = F.abs(F.col("up_to") - F.col("onwards")) <= timed
+    return placed.groupBy(*pair).agg(
+        F.sum("issues").alias("n_issues"),
+        F.sum(timed).alias("n_timed"),
+        F.avg(F.when(is_middle, F.col("duration") / DAY)).alias("median_days"),
+        F.max("closed_at").alias("last_closed_at"),
+    )
+
+
+def first_responses(events: DataFrame) -> DataFrame:
+    """Per issue seen being opened: the first comment or closing by somebody else, and how many people responded."""
+    steps = of_type(events, [ISSUES, ISSUE_COMMENT], having=["issue", "login", "created_at"])
+    action = F.when(F.col("type") == ISSUE_COMMENT, "comment").when(F.col("payload.action") == CLOSED, CLOSED)
+    openings = of_type(steps, ISSUES).where(F.col("payload.action") == OPENED).groupBy("issue")
+    openings = materialize(openings.agg(F.min(in_event_order("login", "repo")).alias("opening")))
+    reactions = steps.select("issue", "created_at", "event_id", "login", action.alias("kind")).where(present("kind"))
+    is_response = (F.col("created_at") >= F.col("opening.created_at")) & (F.col("login") != F.col("opening.login"))
+    responders = skew_join(reactions, openings, ["issue"]).where(is_response).groupBy("issue", "login")
+    responders = responders.agg(F.min(in_event_order("login", "kind")).alias("response"))
+    responses = responders.groupBy("issue").agg(F.min("response").alias("response"), F.count("*").alias("responders"))
+    return openings.join(responses, "issue", "left").select(
+        "issue",
+        "opening.repo",
+        F.col("opening.created_at").alias("opened_at"),
+        F.col("opening.login").alias("opened_by"),
+        F.col("response.created_at").alias("responded_at"),
+        F.col("response.login").alias("responded_by"),
+        F.col("response.kind").alias("response_kind"),
+        (micros_between("opening.created_at", "response.created_at") / HOUR).alias("wait_hours"),
+        F.coalesce("responders", F.lit(0)).alias("n_responders"),
+    )
+
+
 def backlog_by_period(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:
     """Per repository and period its openings, closings and reopenings, and the issues open at its end.
 

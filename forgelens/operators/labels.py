@@ -57,8 +57,8 @@ def api_documents(events: DataFrame, answers: DataFrame) -> DataFrame:
     return firsts.join(known, "issue", "left_semi").select("issue", "first.*")
 
 
-def scraped_documents(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """For every issue a document from the page of its first-loaded event that has a good capture.
+def scraped_documents(events: DataFrame, pages: DataFrame, existing: DataFrame) -> DataFrame:
+    """For every issue without an ``existing`` document, one from its first-loaded event that has a good capture.
 
     Its id is derived from that event and negative, so it cannot clash with a delivered document's.
     """
@@ -69,7 +69,8 @@ def scraped_documents(events: DataFrame, pages: DataFrame) -> DataFrame:
         "payload.number",
         *(F.col(f"repository.{part}").alias(f"repository_{part}") for part in ("owner", "name", "url")),
     )
-    captured = skew_join(candidates, page_facts(pages, "labels"), ["url"])
+    candidates = skew_join(candidates, existing.select("issue").distinct(), ["issue"], "left_anti")
+    captured = skew_join(candidates, page_facts(pages, "labels", needed_by=candidates), ["url"])
     own_id = F.bitwise_not("event_id").alias("label_doc_id")
     fields = F.struct(own_id, "number", "repository_owner", "repository_name", "repository_url", "labels")
     return captured.groupBy("issue").agg(F.min_by(fields, "event_id").alias("first")).select("issue", "first.*")

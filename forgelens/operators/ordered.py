@@ -126,6 +126,23 @@ def with_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     return with_rank(rows, order, "batch").withColumn("batch", floor_div(F.col("batch"), size))
 
 
+def with_whole_batches(rows: DataFrame, group: str, order: Sequence[str], size: int) -> DataFrame:
+    """Add ``batch``, numbered from 0, so that only a group of more than ``size`` rows is split.
+
+    Such a group gives full batches in the given order, and a rest. Groups and rests of which k fit into
+    a batch are put together k at a time, so all but a few batches are more than half full.
+    """
+    place = {"_place": running_sum(F.lit(1))}
+    cut = Ordered.of(rows, [group], order).up_to_here(**place).rows
+    cut = materialize(cut.withColumn("_part", floor_div(F.col("_place") - 1, size)).drop("_place"))
+    parts = cut.groupBy(group, "_part").agg(F.floor(size / F.count("*")).alias("_fitting"))
+    alike = Ordered.of(parts, ["_fitting"], [group, "_part"]).up_to_here(**place).rows
+    opens_batch = ((F.col("_place") - 1) % F.col("_fitting") == 0).cast("long")
+    numbered = Ordered.of(alike, [], ["_fitting", "_place"]).up_to_here(batch=running_sum(opens_batch)).rows
+    batches = numbered.select(group, "_part", (F.col("batch") - 1).alias("batch"))
+    return cut.join(batches, [group, "_part"]).select(*rows.columns, "batch")
+
+
 def with_serial_ids(rows: DataFrame, file: str, place: str, name: str, after: int = 0) -> DataFrame:
     """Add ids above ``after`` that rise by file name and then by the rows' 1-based ``place`` in the file.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.identity import in_event_order
 from forgelens.functions.text import owner_of
-from forgelens.functions.times import STUDY_PERIODS, Periods, parse_time
+from forgelens.functions.times import DAY, STUDY_PERIODS, Periods, micros_between, parse_time
 from forgelens.functions.values import present, sum_or_zero
+from forgelens.operators.combining import side_by_side
 from forgelens.operators.events import (
     ALL_CONTRIBUTIONS,
     CREATE,
@@ -267,3 +268,23 @@ def watch_totals(events: DataFrame) -> DataFrame:
             F.max(reported).stars.alias("stargazers"),
         )
     )
+
+
+def export_totals(lifecycles: DataFrame, pushes: DataFrame, stars: DataFrame) -> DataFrame:
+    """Per repository_url, what the exports of issue life-cycles, pushes and star counts say about it."""
+    issue_totals = lifecycles.groupBy("repository_url").agg(
+        F.count("*").alias("n_issues"),
+        F.count_if(F.col("status") == "closed").alias("n_closed"),
+        F.avg(micros_between("opened_at", "closed_at") / DAY).alias("mean_days_to_close"),
+    )
+    push_totals = pushes.groupBy("repository_url").agg(
+        F.count("*").alias("n_pushes"),
+        F.count_distinct("push_author").alias("n_pushers"),
+        F.sum("commits_size").alias("commits"),
+    )
+    star_totals = stars.groupBy(F.col("repo_key").alias("repository_url")).agg(
+        F.count("*").alias("n_star_observations"),
+        F.max(F.struct("entry_date", "stargazers_count")).stargazers_count.alias("stars"),
+    )
+    counts = ["n_issues", "n_closed", "n_pushes", "n_pushers", "commits", "n_star_observations"]
+    return side_by_side([issue_totals, push_totals, star_totals], ["repository_url"]).fillna(0, counts)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forgelens.functions.identity import in_event_order
 from forgelens.functions.text import owner_of
 from forgelens.functions.times import DAY, STUDY_PERIODS, Periods, add_months, floor_div, micros_between
-from forgelens.functions.values import first_reason
-from forgelens.operators.events import ALL_CONTRIBUTIONS, CODE_CONTRIBUTIONS, MEMBER, in_periods, lacking, of_type
+from forgelens.functions.values import first_reason, sum_or_zero
+from forgelens.operators.events import ALL_CONTRIBUTIONS, CODE_CONTRIBUTIONS, MEMBER, PUSH, in_periods, lacking, of_type
 from forgelens.operators.skew import skew_join
 
 # Arrival buckets after a repository's creation: whole days elapsed, then calendar months.
@@ -38,6 +38,23 @@ def first_contributions(events: DataFrame) -> DataFrame:
     return dated_contributions(events).groupBy("repo", "login").agg(F.min("created_at").alias("first_at"), first_type)
 
 
+def contribution_totals(events: DataFrame, gained_after: int) -> DataFrame:
+    """Contributions per repository and developer, and how many have an id above ``gained_after``. Works on streams."""
+    is_push = F.col("type") == PUSH
+    return (
+        dated_contributions(events)
+        .groupBy("repo", "login")
+        .agg(
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+            F.count_if(is_push).alias("pushes"),
+            F.count_if(~is_push).alias("pull_events"),
+            sum_or_zero(F.when(is_push, F.col("payload.size"))).alias("commits"),
+            F.count_if(F.col("event_id") > gained_after).alias("n_gained"),
+        )
+    )
+
+
 def arrivals(events: DataFrame, creations: DataFrame) -> DataFrame:
     """(repo, login, first_at, repo_created_at) for the repositories in ``creations``."""
     created = creations.select("repo", F.col("created_at").alias("repo_created_at"))
@@ -119,3 +136,32 @@ def collaborator_counts(events: DataFrame) -> DataFrame:
         .groupBy("login")
         .agg(F.count_if("owns").alias("collaborators"), F.count_if("joined").alias("foreign_collaborations"))
     )
+
+
+def concentration(events: DataFrame) -> DataFrame:
+    """Per repository its top committer, the fewest who make over half of its commits, and their Gini coefficient.
+
+    Developers with equally many commits are one row, so the window over t commits holds under sqrt(2t) rows.
+    """
+    pushes = of_type(events, PUSH, having=["login", "repo"])
+    people = pushes.groupBy("repo", "login").agg(F.sum("payload.size").alias("each")).where(F.col("each") > 0)
+    tiers = people.groupBy("repo", "each").agg(F.count("*").alias("people"), F.min("login").alias("login"))
+    each, size, whole = F.col("each"), F.col("people"), Window.partitionBy("repo")
+    downwards = whole.orderBy(each.desc())
+    placed = tiers.withColumns(
+        {
+            "above": F.sum(size).over(downwards) - size,
+            "below": F.sum(size).over(whole) - F.sum(size).over(downwards),
+            "twice_lacking": F.sum(each * size).over(whole) - 2 * (F.sum(each * size).over(downwards) - each * size),
+        }
+    )
+    needed = F.least(size, F.call_function("div", F.col("twice_lacking"), 2 * each) + 1)
+    total, differences = F.sum(each * size), F.sum(each.cast("double") * size * (F.col("below") - F.col("above")))
+    return placed.groupBy("repo").agg(
+        F.sum(size).alias("n_developers"),
+        total.alias("commits"),
+        F.max_by("login", each).alias("top_login"),
+        (F.max(each) / total).alias("top_share"),
+        F.sum(F.when(F.col("twice_lacking") >= 0, needed)).alias("bus_factor"),
+        (differences / F.sum(size) / total).alias("gini"),
+    )

@@ -1,45 +1,29 @@
 """Jobs that bring hourly archives and repository lists into tables.
 
 The archive jobs read the gzip files below ``archive_dir`` or, without one, the ``archive_files`` table.
+Each table they write can be another job's event store, as in ``archive_events=imports/issues``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions import identity
-from forgelens.functions.values import present, sum_or_zero
+from forgelens.functions.values import present
 from forgelens.operators import archive, tracking
-from forgelens.operators.events import EVENT_PARTITIONS, ISSUES, PUSH, WATCH, with_partitions
-from forgelens.operators.ordered import with_serial_ids
-from forgelens.sources.archives import parse_events, read_archives, split_into_pieces
+from forgelens.operators.events import EVENT_PARTITIONS, WATCH
+from forgelens.plans.loading import Collection, load, tracked_issues, tracked_pushes, tracked_watches
+from forgelens.sources.archives import downloads, read_archives, split_into_pieces
 from forgelens.sources.outputs import Output
-from forgelens.sources.scratch import literal_table, materialize
-from forgelens.sources.tables import SCHEMAS, has_table, read_table
+from forgelens.sources.tables import read_table, read_table_or_nothing
 
 
-def _load(
-    files: DataFrame, output: Output, table: str, event_type: str | None, to_events: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append the events made of the objects (of one type, or all) in new files, and return the whole table.
-
-    The events, the quarantine and the list of files (``<table>_files``) are published together, so
-    a file is loaded exactly once however often the job is stopped or repeated.
-    """
-    ledger = f"{table}_files"
-    pieces = split_into_pieces(archive.files_to_try(files, output.read(ledger)) if output.has(ledger) else files)
-    if event_type is not None:
-        pieces = pieces.where((F.col("type") == event_type) | F.isnull("created_at"))
-    pieces = materialize(pieces)
-    with output.run() as run:
-        run.append(table, with_partitions(to_events(archive.dated_objects(pieces))), EVENT_PARTITIONS)
-        run.append(f"{table}_quarantine", archive.rejects(pieces))
-        run.append(ledger, archive.files_tried(files, pieces))
-    return output.read(table)
+def _loaded(files: DataFrame, output: Output, collection: Collection, tracked: DataFrame | None = None) -> DataFrame:
+    load(files, output, collection.table, [collection], tracked)
+    return output.read(collection.table)
 
 
 def import_archive(
@@ -55,14 +39,7 @@ def import_archive(
     Events get an id and a load time, so the table can serve other jobs as their event store.
     Unreadable files, broken values and undated objects go to ``<table>_quarantine``.
     """
-    output, ledger = Output(spark, out_dir), f"{table}_files"
-    objects_so_far = output.read(ledger).agg(sum_or_zero("n_objects")).first()[0] if output.has(ledger) else 0
-
-    def as_stored(objects: DataFrame) -> DataFrame:
-        numbered = with_serial_ids(objects, "path", "pos", "event_id", after=objects_so_far)
-        return parse_events(numbered).withColumn("loaded_at", F.current_timestamp())
-
-    loaded = _load(read_archives(spark, data_dir, archive_dir), output, table, None, as_stored)
+    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), Collection(table))
     return loaded.select(
         "path", "pos", "type", "created_at", identity.login().alias("login"), identity.repo().alias("repo")
     )
@@ -72,14 +49,8 @@ def import_tracked_issues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, archive_dir: str | None = None
 ) -> DataFrame:
     """Load the issue events of tracked repositories from the hourly archives into ``issues``."""
-    tracked = read_table(spark, data_dir, "tracked_repos")
-    loaded = _load(
-        read_archives(spark, data_dir, archive_dir),
-        Output(spark, out_dir),
-        "issues",
-        ISSUES,
-        lambda objects: archive.tracked_events(parse_events(objects), tracked, "/issues"),
-    )
+    files, tracked = read_archives(spark, data_dir, archive_dir), read_table(spark, data_dir, "tracked_repos")
+    loaded = _loaded(files, Output(spark, out_dir), tracked_issues(tracked), tracked)
     issue = F.col("payload_issue").alias("issue")
     return loaded.select("path", "pos", "repository_url", "created_at", issue, "payload.number", "payload.action")
 
@@ -88,14 +59,8 @@ def import_tracked_pushes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, archive_dir: str | None = None
 ) -> DataFrame:
     """Load the pushes to tracked repositories from the hourly archives into ``pushes``."""
-    tracked = read_table(spark, data_dir, "tracked_repos")
-    loaded = _load(
-        read_archives(spark, data_dir, archive_dir),
-        Output(spark, out_dir),
-        "pushes",
-        PUSH,
-        lambda objects: archive.tracked_events(parse_events(objects), tracked, "/compare"),
-    )
+    files, tracked = read_archives(spark, data_dir, archive_dir), read_table(spark, data_dir, "tracked_repos")
+    loaded = _loaded(files, Output(spark, out_dir), tracked_pushes(tracked), tracked)
     return loaded.select(
         "path",
         "pos",
@@ -117,23 +82,33 @@ def import_watch_events(
 ) -> DataFrame:
     """Load starring events from the hourly archives into ``stargazing``.
 
-    With ``tracked_only`` just those of tracked repositories are loaded, into ``tracked_stargazing``.
+    The flag ``tracked`` always follows the present list. With ``tracked_only`` just the events of tracked
+    repositories are loaded, into ``tracked_stargazing``.
     """
-    tracked = read_table(spark, data_dir, "tracked_repos")
-
-    def as_watches(objects: DataFrame) -> DataFrame:
-        watches = tracking.with_tracked_flag(parse_events(objects), tracked, "url")
-        return watches.where("tracked") if tracked_only else watches
-
-    table = "tracked_stargazing" if tracked_only else "stargazing"
-    loaded = _load(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), table, WATCH, as_watches)
+    files, tracked = read_archives(spark, data_dir, archive_dir), read_table(spark, data_dir, "tracked_repos")
+    output = Output(spark, out_dir)
+    if tracked_only:
+        loaded = _loaded(files, output, tracked_watches(tracked, "tracked_stargazing"), tracked)
+    else:
+        watches = Collection("stargazing", WATCH, lambda events: tracking.with_tracked_flag(events, tracked, "url"))
+        _refresh_flags(output, watches)
+        loaded = _loaded(files, output, watches)
     login = identity.login().alias("login")
     return loaded.select("path", "pos", "created_at", "url", login, "repository.stargazers", "tracked")
 
 
+def _refresh_flags(output: Output, watches: Collection) -> None:
+    """Rewrite the stored events if the list has changed for any of them."""
+    if output.has(watches.table):
+        flagged = watches.pick(output.read(watches.table).withColumnRenamed("tracked", "was_tracked"))
+        if not flagged.where(F.col("tracked") != F.col("was_tracked")).isEmpty():
+            with output.run() as run:
+                run.replace(watches.table, flagged.drop("was_tracked"), EVENT_PARTITIONS)
+
+
 def archive_file_audit(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
     """Tell for every archive whether it is readable, and how many events and bad values it holds."""
-    return archive.audit(split_into_pieces(read_archives(spark, data_dir, archive_dir)))
+    return archive.audit(split_into_pieces(read_archives(spark, data_dir, archive_dir), types=[]))
 
 
 def archive_gaps(
@@ -147,12 +122,13 @@ def archive_gaps(
 ) -> DataFrame:
     """List the hourly files still to download, for one month or for all months begun.
 
-    Writes their names, one per line, as ``download_list``.
+    Writes their names, one per line, as ``download_list``. In a folder, a file of zero bytes is still to download.
     """
     if (year is None) != (month is None):
         raise ValueError("give both year and month, or neither")
     first_day = None if year is None else date(year, month, 1)
-    gaps = archive.missing_hours(read_archives(spark, data_dir, archive_dir), first_day)
+    files = read_archives(spark, data_dir) if archive_dir is None else downloads(spark, archive_dir)
+    gaps = archive.missing_hours(files, first_day)
     with Output(spark, out_dir).run() as run:
         gaps.sortWithinPartitions("hour_start").select("file_name").write.text(run.export_path("download_list"))
     return gaps
@@ -164,9 +140,7 @@ def import_repository_list(spark: SparkSession, data_dir: str, out_dir: str | No
     Records that give no entry go to ``tracked_repos_quarantine``. A record is never added twice.
     """
     output, name = Output(spark, out_dir), "tracked_repos"
-    is_first_list = not has_table(spark, data_dir, name)
-    listed = literal_table(spark, [], SCHEMAS[name]) if is_first_list else read_table(spark, data_dir, name)
-    existing = tracking.existing_entries(listed)
+    existing = tracking.existing_entries(read_table_or_nothing(spark, data_dir, name))
     delivered = tracking.delivered_entries(read_table(spark, data_dir, "csv_records"))
     entries = existing.unionByName(delivered.where(F.isnull("reason")).select(*existing.columns))
     unusable = delivered.where(present("reason")).select("file_name", "record_no", "raw_text", "reason")

@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
-from forgelens.operators import labels, pages
-from forgelens.operators.skew import skew_join
+from forgelens.operators import issues, labels, pages
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table
 
 # A label may be empty or the word "None", so nulls get a marker of their own.
-LABEL_CSV = CsvFormat(null_text="\\N")
+LABEL_CSV = CsvFormat(null_text="\\N", guard_null_text=True)
 
 
 def _enrich(spark: SparkSession, data_dir: str, output: Output, facts: Sequence[str], lacks: Column) -> DataFrame:
@@ -26,8 +25,7 @@ def _enrich(spark: SparkSession, data_dir: str, output: Output, facts: Sequence[
     pending = output.unseen("issue_events", stored, ["event_id"]).withColumn("is_new", F.lit(True))
     if output.has("issue_events"):
         pending = pending.unionByName(output.read("issue_events").where(lacks).withColumn("is_new", F.lit(False)))
-        captures = skew_join(captures, pending.select("url").distinct(), ["url"], "left_semi")
-    filled = pages.fill_facts(pending, pages.page_facts(captures, *facts))
+    filled = pages.fill_facts(pending, pages.page_facts(captures, *facts, needed_by=pending))
     with output.run() as run:
         changes = filled.where(F.col("is_new") | F.col("changed")).select(*stored.columns)
         with run.measuring(changes, events_written=F.count("*")) as rows:
@@ -52,6 +50,20 @@ def enrich_issue_closing(spark: SparkSession, data_dir: str, out_dir: str | None
     return _enrich(spark, data_dir, Output(spark, out_dir), facts, ~F.col("web_fetched"))
 
 
+def issue_handovers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, enriched_dir: str | None = None
+) -> DataFrame:
+    """Show who closes whose issues and how fast, from the page facts stored with the issue events.
+
+    Brings both kinds of facts in ``issue_events`` up to date, or takes that table as it is from ``enriched_dir``.
+    """
+    output = Output(spark, enriched_dir or out_dir)
+    if enriched_dir is None:
+        facts = (*pages.OPENING_FACTS, "web_fetched", *pages.CLOSING_FACTS)
+        _enrich(spark, data_dir, output, facts, ~present(*pages.OPENING_FACTS) | ~F.col("web_fetched"))
+    return issues.handovers(output.read("issue_events"))
+
+
 def _insert_documents(output: Output, store: DataFrame, documents: DataFrame) -> DataFrame:
     """Bring the written copy of the label store up to date, then add and return documents for new issues."""
     with output.run() as run:
@@ -78,8 +90,9 @@ def scrape_issue_labels(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Returns the labels of the documents added by this run.
     """
-    scraped = labels.scraped_documents(read_events(spark, data_dir), read_table(spark, data_dir, "issue_pages"))
-    inserted = _insert_documents(Output(spark, out_dir), read_table(spark, data_dir, "issue_labels"), scraped)
+    store = read_table(spark, data_dir, "issue_labels")
+    scraped = labels.scraped_documents(read_events(spark, data_dir), read_table(spark, data_dir, "issue_pages"), store)
+    inserted = _insert_documents(Output(spark, out_dir), store, scraped)
     return labels.numbered_labels(inserted, "number", "repository_owner", "repository_name", "repository_url")
 
 

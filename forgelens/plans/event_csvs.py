@@ -2,50 +2,54 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import URL_PREFIXES
+from forgelens.functions.values import present
 from forgelens.operators import event_csvs
-from forgelens.operators.event_csvs import ACTIVITY_KINDS, KINDS, STAGE_SCHEMA, for_kinds
+from forgelens.operators.event_csvs import ACTIVITY_KINDS, KINDS, STAGE_SCHEMA
 from forgelens.operators.ordered import with_serial_ids
 from forgelens.operators.skew import skew_join
-from forgelens.operators.tracking import LIST_KIND
 from forgelens.sources.csv_files import read_csv_files
 from forgelens.sources.exports import CsvFormat
-from forgelens.sources.files import Location
-from forgelens.sources.outputs import Output
-from forgelens.sources.scratch import literal_table, materialize
-from forgelens.sources.tables import read_table
+from forgelens.sources.outputs import Output, as_json
+from forgelens.sources.scratch import materialize
+from forgelens.sources.tables import read_table, read_table_or_nothing
 
 STAGE_CSV = CsvFormat(quote_all=False)
+PREVIEW_ROWS = 20
 
 
-def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the CSV files in ``data_dir`` that are not loaded yet to ``csv_records``, for the other CSV jobs.
+def import_csv_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
+    """Append whole CSV files, each once, to a copy of ``csv_records`` (if any), for the other CSV jobs.
 
-    A file's name starts with its kind, as in ``member-adds.csv`` or ``repositories-07.csv``.
+    Reads the files in ``csv_dir`` or, without one, the ``csv_files`` table. A file is named after its kind, as
+    in ``member-adds.csv`` or ``repositories-07.csv``. Those that add nothing in this run are listed with the
+    reason in ``skipped_csv_files``. Returns all records that have been added to the copy.
     """
     output, table = Output(spark, out_dir), "csv_records"
-    listing = literal_table(spark, [(name,) for name in Location(spark, data_dir).names()], "file_name string")
-    # No longer than the folder's listing, which Spark's reader would hold as well.
-    new_names = [row.file_name for row in output.unseen(table, listing, ["file_name"]).collect()]
-    last_id = (output.read(table).agg(F.max("record_id")).first()[0] if output.has(table) else None) or 0
-
-    def new_records(kind: str) -> DataFrame:
-        paths = [f"{data_dir}/{name}" for name in new_names if fnmatchcase(name, f"{kind}*.csv")]
-        return read_csv_files(spark, paths, ";" if kind == LIST_KIND else ",").withColumn("kind", F.lit(kind))
-
-    new = materialize(for_kinds(new_records, [*KINDS, LIST_KIND]))
-    starts = new.groupBy("file_name").agg(F.min("place").alias("start"))
-    record_no = (F.col("place") - F.col("start") + 1).alias("record_no")
-    records = skew_join(new, starts, ["file_name"]).select("kind", "file_name", record_no, "raw_text")
+    given, files = read_table_or_nothing(spark, data_dir, table), read_csv_files(spark, data_dir, csv_dir)
+    if not output.has(table):
+        with output.run() as run:
+            run.append(table, given)
+    stored = output.read(table)
+    loaded = materialize(stored.groupBy("file_name").agg(F.max("record_id").alias("last_id")))
+    last_id = loaded.agg(F.max("last_id")).first()[0] or 0
+    cut = materialize(event_csvs.file_records(files.join(loaded, "file_name", "left_anti")))
+    records = cut.where(F.isnull("reason")).drop("reason")
+    records = with_serial_ids(records, "file_name", "record_no", "record_id", after=last_id)
+    known = files.join(loaded, "file_name", "left_semi").select("file_name", F.lit("already_loaded").alias("reason"))
     with output.run() as run:
-        run.append(table, with_serial_ids(records, "file_name", "record_no", "record_id", after=last_id), ["kind"])
-    return output.read(table)
+        run.append(table, records)
+        run.replace("skipped_csv_files", cut.where(present("reason")).select("file_name", "reason").union(known))
+    added = skew_join(output.read(table), given.select("file_name").distinct(), ["file_name"], "left_anti")
+    return added.select(*given.columns)
 
 
 def _stages_from(stage: str | None) -> list[str]:
@@ -55,17 +59,21 @@ def _stages_from(stage: str | None) -> list[str]:
     return stages[stages.index(stage) :] if stage else stages
 
 
-def _write_stage(output: Output, kind: str, rows: DataFrame) -> None:
-    """Publish one kind's table with a report of its size, missing values, types and outermost rows."""
+def _normalized(spark: SparkSession, data_dir: str, url_prefixes: Sequence[str]) -> DataFrame:
+    return event_csvs.normalize(event_csvs.parse(read_table(spark, data_dir, "csv_records")), url_prefixes)
+
+
+def _write_stage(output: Output, kind: str, normalized: DataFrame, preview: dict | None = None) -> None:
+    """Publish one kind's table with a report of its size, missing values and types, and any ``preview``."""
     report = F.struct(
         F.count("*").alias("rows"),
         *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in event_csvs.values_of(kind)),
         F.lit(STAGE_SCHEMA).alias("column_types"),
-        F.min_by(F.struct(*rows.columns), "record_id").alias("first_row"),
-        F.max_by(F.struct(*rows.columns), "record_id").alias("last_row"),
     )
-    with output.run() as run, run.measuring(rows, **{kind: report}) as measured:
-        STAGE_CSV.write(measured, run.export_path(kind))
+    with output.run() as run:
+        with run.measuring(event_csvs.usable(normalized, [kind]), **{kind: report}) as measured:
+            STAGE_CSV.write(measured, run.export_path(kind))
+        run.report(**{kind: run.figures[kind] | (preview or {})})
 
 
 def _read_stages(output: Output, kinds: Sequence[str]) -> DataFrame:
@@ -79,22 +87,31 @@ def normalize_event_csvs(
     *,
     resume_from: str | None = None,
     url_prefixes: Sequence[str] = URL_PREFIXES,
+    preview_rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """Turn the seven kinds of event CSV into one normalised ';' CSV table each.
 
     The stages run in the order team-adds, member-adds, created, pulls, follows, issues, pushes;
     ``resume_from`` keeps the tables of the stages before it. Malformed records go to ``malformed_records``.
+    Each stage reports its first and last ``preview_rows`` rows.
     """
     output, stages = Output(spark, out_dir), _stages_from(resume_from)
-    unwritten = [kind for kind in KINDS if kind not in stages and not output.has(kind)]
+    reused = [kind for kind in KINDS if kind not in stages]
+    unwritten = [kind for kind in reused if not output.has(kind)]
     if unwritten:
         raise ValueError(f"cannot resume from {resume_from}: {output.folder} lacks {', '.join(unwritten)}")
-    parsed = event_csvs.parse(read_table(spark, data_dir, "csv_records"))
+    normalized = materialize(_normalized(spark, data_dir, url_prefixes).where(F.col("kind").isin(stages)), ["kind"])
+    records, malformed = event_csvs.usable(normalized), event_csvs.malformed(normalized)
+    outermost = event_csvs.outermost_rows(records, preview_rows)
+    previews = dict(outermost.select("kind", as_json(F.struct("first_rows", "last_rows"))).collect())
+    if reused:
+        records = records.union(_read_stages(output, reused))
+        malformed = malformed.union(output.read("malformed_records", F.col("kind").isin(reused)))
     with output.run() as run:
-        run.replace("malformed_records", event_csvs.malformed(parsed))
+        run.replace("malformed_records", malformed)
     for kind in stages:
-        _write_stage(output, kind, event_csvs.normalize(parsed, kind, url_prefixes))
-    return _read_stages(output, list(KINDS))
+        _write_stage(output, kind, normalized, json.loads(previews.get(kind, '{"first_rows": [], "last_rows": []}')))
+    return records
 
 
 def repo_creation_join(
@@ -114,10 +131,10 @@ def repo_creation_join(
     """
     event_csvs.check_join_mode(mode)
     output, stages = Output(spark, out_dir), _stages_from(resume_from)
-    parsed = event_csvs.parse(read_table(spark, data_dir, "csv_records"))
+    normalized = _normalized(spark, data_dir, url_prefixes)
     if "created" in stages:
-        _write_stage(output, "created", event_csvs.normalize(parsed, "created", url_prefixes))
-    activities = for_kinds(lambda kind: event_csvs.normalize(parsed, kind, url_prefixes), ACTIVITY_KINDS)
+        _write_stage(output, "created", normalized)
+    activities = event_csvs.usable(normalized, ACTIVITY_KINDS)
     joined = materialize(event_csvs.with_repo_creation(activities, _read_stages(output, ["created"]), mode))
     with output.run() as run:
         STAGE_CSV.write(joined, run.export_path("with_creation"), ["kind"])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import STUDY_START, Periods
 from forgelens.functions.values import present
 from forgelens.operators import events, sketches
-from forgelens.sources.events import read_events
+from forgelens.sources.events import read_events, read_store
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table
 
@@ -30,13 +32,41 @@ def event_identities(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def dedupe_event_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the copies that repeated imports left in the event store.
 
-    Writes the kept rows in full as ``archive_events``, each with the number of copies it stands for.
+    Writes the kept rows in full as ``archive_events``, partitioned by type and calendar month, each with
+    the number of copies it stands for.
     """
+    kept = events.without_copies(read_table(spark, data_dir, "archive_events"))
     with Output(spark, out_dir).run() as run:
-        run.replace("archive_events", events.without_copies(read_table(spark, data_dir, "archive_events")))
+        run.replace("archive_events", events.with_partitions(kept), events.EVENT_PARTITIONS)
     return run.written("archive_events").select("event_id", "type", "created_at", "n_copies", "last_loaded_at")
 
 
+def replay_monthly_events(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    types: Sequence[str] = events.STUDY_TYPES,
+    since: str | None = None,
+    until: str | None = None,
+    start: str = STUDY_START,
+) -> DataFrame:
+    """Deliver the events of each type and monthly period in time order, as ``event_slices``.
+
+    Takes the events from ``since`` up to, not including, ``until``, opening only the store's folders for those
+    types and months. A store without such folders is first copied into them, as ``archive_events``. Every slice
+    gets a folder of its own, whose files, taken by name, are in the order of ``seq``.
+    """
+    store = read_store(spark, data_dir)
+    with Output(spark, out_dir).run() as run:
+        if not events.is_partitioned(store):
+            run.replace("archive_events", events.with_partitions(store), events.EVENT_PARTITIONS)
+            store = run.written("archive_events")
+        requested = events.between(events.of_type(events.resolve(store), types), since or start, until)
+        run.replace("event_slices", events.in_slices(requested, Periods(start)), ["type", "month_idx"], sort_by=["seq"])
+    return run.written("event_slices")
+
+
 def monthly_event_counts(spark: SparkSession, data_dir: str, *, start: str = STUDY_START) -> DataFrame:
     """Count the events of each type per monthly period, and show how far the data reaches."""
     return events.counts_by_period(read_events(spark, data_dir), Periods(start))

@@ -23,7 +23,6 @@ from forgelens.operators.graph.gexf import gexf_lines
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
-from forgelens.sources.scratch import materialize, materialize_measuring
 
 VIEWER_CSV = CsvFormat(separator=",")
 PERIODS_PER_RUN = 24
@@ -37,22 +36,30 @@ def _write_graph(
     periods_per_run: int,
     **figures: Column,
 ) -> None:
-    """Publish a graph some periods at a time. An unfinished one is continued, a finished one replaced."""
-    edges, measured = materialize_measuring(edges, periods=F.collect_set("month_idx"), **figures)
-    nodes = materialize(monthly.nodes_of(edges, kind))
+    """Publish a graph some periods at a time. An unfinished one is continued, a finished one replaced.
+
+    The events are aggregated once, into staged edges and nodes, from which a restart goes on.
+    """
     progress = output.report().get(kind.name, {"complete": True})
-    first = 0 if progress["complete"] else progress["through_period"] + 1
-    pending = sorted(period for period in measured.pop("periods") if period >= first) or [first]
+    if progress["complete"]:
+        with output.run() as run:
+            with run.measuring(edges, **{f"{kind.name}_periods": F.collect_set("month_idx")}, **figures) as measured:
+                run.replace(f"{kind.name}_staged_edges", measured)
+            run.replace(f"{kind.name}_staged_nodes", monthly.nodes_of(run.written(f"{kind.name}_staged_edges"), kind))
+            run.replace(f"{kind.name}_quarantine", unusable)
+            progress = {"through_period": -1, "complete": False}
+            run.report(**{kind.name: progress})
+    first = progress["through_period"] + 1
+    pending = sorted(period for period in output.report()[f"{kind.name}_periods"] if period >= first) or [first]
     while pending:
         last = min((pending[0] // periods_per_run + 1) * periods_per_run - 1, pending[-1])
         pending = [period for period in pending if period > last]
         with output.run() as run:
             write = run.replace if first == 0 else run.append
-            for part, rows in {"nodes": nodes, "edges": edges}.items():
-                write(f"{kind.name}_{part}", rows.where(F.col("month_idx").between(first, last)), ["month_idx"])
-            if first == 0:
-                run.replace(f"{kind.name}_quarantine", unusable)
-            run.report(**{kind.name: {"through_period": last, "complete": not pending}}, **measured)
+            for part in ("nodes", "edges"):
+                rows = output.read(f"{kind.name}_staged_{part}", F.col("month_idx").between(first, last))
+                write(f"{kind.name}_{part}", rows, ["month_idx"])
+            run.report(**{kind.name: {"through_period": last, "complete": not pending}})
         first = last + 1
 
 
@@ -149,9 +156,12 @@ def follow_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.core_numbers(follow_links(read_events(spark, data_dir)))
 
 
-def follow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the follow network into communities whose members mostly follow each other."""
-    return communities.communities(follow_links(read_events(spark, data_dir)))
+def follow_communities(spark: SparkSession, data_dir: str, *, tolerance: float = communities.TOLERANCE) -> DataFrame:
+    """Split the follow network into communities whose members mostly follow each other.
+
+    The search goes on until modularity rises by less than ``tolerance``.
+    """
+    return communities.communities(follow_links(read_events(spark, data_dir)), tolerance)
 
 
 def follow_betweenness(spark: SparkSession, data_dir: str, *, pairs: int = betweenness.DEFAULT_PAIRS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs on issue life-cycles: exports, closers, backlog, and models of how long issues stay open."""
+"""Jobs on issue life-cycles: exports, closers, backlog, and models of how long issues stay open.
+
+Given an ``enriched_dir``, a job takes page facts from the ``issue_events`` stored there and parses no pages.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,7 @@ from forgelens.operators.stats import hazard, prediction, summary, survival
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, CsvFormat
 from forgelens.sources.outputs import Output, grouped_for_writing
+from forgelens.sources.pages import read_page_source
 from forgelens.sources.scratch import materialize, materialize_measuring
 from forgelens.sources.tables import read_table
 
@@ -31,8 +35,8 @@ def _lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.lifecycles(read_events(spark, data_dir), read_table(spark, data_dir, "tracked_repos"))
 
 
-def _enriched_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    tracked, pages = read_table(spark, data_dir, "tracked_repos"), read_table(spark, data_dir, "issue_pages")
+def _enriched_lifecycles(spark: SparkSession, data_dir: str, enriched_dir: str | None) -> DataFrame:
+    tracked, pages = read_table(spark, data_dir, "tracked_repos"), read_page_source(spark, data_dir, enriched_dir)
     return issues.enriched_lifecycles(read_events(spark, data_dir), tracked, pages)
 
 
@@ -55,19 +59,22 @@ def issue_lifecycles(
     return lifecycles
 
 
-def issue_lifecycles_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def issue_lifecycles_enriched(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, enriched_dir: str | None = None
+) -> DataFrame:
     """Export issue life-cycles with opener and closer, filling in from pages what the archive missed.
 
     Writes the CSV export ``issue_lifecycles_enriched``.
     """
-    lifecycles = materialize(_enriched_lifecycles(spark, data_dir))
+    lifecycles = materialize(_enriched_lifecycles(spark, data_dir, enriched_dir))
     with Output(spark, out_dir).run() as run:
         LIFECYCLE_CSV.write(lifecycles, run.export_path("issue_lifecycles_enriched"))
     return lifecycles
 
 
-def _closers(spark: SparkSession, data_dir: str, output: Output, name: str, labels: Sequence[str]) -> DataFrame:
-    pages, documents = read_table(spark, data_dir, "issue_pages"), read_table(spark, data_dir, "issue_labels")
+def _closers(output: Output, data_dir: str, enriched_dir: str | None, name: str, labels: Sequence[str]) -> DataFrame:
+    spark = output.spark
+    pages, documents = read_page_source(spark, data_dir, enriched_dir), read_table(spark, data_dir, "issue_labels")
     counts = issues.closed_issue_counts(read_events(spark, data_dir), pages, documents, {"closed_issues_count": labels})
     ranking = materialize(counts.withColumnRenamed("login", "user_name")).orderBy(
         F.desc("closed_issues_count"), "user_name"
@@ -78,17 +85,27 @@ def _closers(spark: SparkSession, data_dir: str, output: Output, name: str, labe
 
 
 def closed_bug_issues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, labels: Sequence[str] = LABEL_GROUPS["bug"]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    labels: Sequence[str] = LABEL_GROUPS["bug"],
+    enriched_dir: str | None = None,
 ) -> DataFrame:
     """Rank developers by the bug issues they closed, as the CSV export ``closed_bug_issues``."""
-    return _closers(spark, data_dir, Output(spark, out_dir), "closed_bug_issues", labels)
+    return _closers(Output(spark, out_dir), data_dir, enriched_dir, "closed_bug_issues", labels)
 
 
 def closed_feature_issues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, labels: Sequence[str] = LABEL_GROUPS["feature"]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    labels: Sequence[str] = LABEL_GROUPS["feature"],
+    enriched_dir: str | None = None,
 ) -> DataFrame:
     """Rank developers by the feature issues they closed, as the CSV export ``closed_feature_issues``."""
-    return _closers(spark, data_dir, Output(spark, out_dir), "closed_feature_issues", labels)
+    return _closers(Output(spark, out_dir), data_dir, enriched_dir, "closed_feature_issues", labels)
 
 
 def issue_backlog_by_month(spark: SparkSession, data_dir: str, *, start: str = STUDY_START) -> DataFrame:
@@ -96,6 +113,11 @@ def issue_backlog_by_month(spark: SparkSession, data_dir: str, *, start: str = S
     return issues.backlog_by_period(read_events(spark, data_dir), Periods(start))
 
 
+def issue_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each issue waited until somebody other than its opener commented on it or closed it."""
+    return issues.first_responses(read_events(spark, data_dir))
+
+
 def issue_time_summary(
     spark: SparkSession,
     data_dir: str,
@@ -124,6 +146,7 @@ def issue_survival_points(
     censor_date: str = CENSOR_DATE,
     days: Sequence[int] = (1, 2, 3, 10, 50, 100, 365),
     export: str | None = None,
+    enriched_dir: str | None = None,
 ) -> DataFrame:
     """Estimate the share of tracked issues that is still open after some days.
 
@@ -134,7 +157,7 @@ def issue_survival_points(
     with Output(spark, out_dir).run() as run:
         if export is None:
             export = run.export_path("issue_lifecycles_enriched")
-            LIFECYCLE_CSV.write(_enriched_lifecycles(spark, data_dir), export)
+            LIFECYCLE_CSV.write(_enriched_lifecycles(spark, data_dir, enriched_dir), export)
         exported = LIFECYCLE_CSV.read(spark, export, ENRICHED_LIFECYCLE_SCHEMA)
         durations, left_out = materialize_measuring(
             issues.open_durations(exported, censor_date).select(duration, "closed"),

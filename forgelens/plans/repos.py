@@ -9,7 +9,7 @@ from forgelens.functions.times import STUDY_START, Periods, instant
 from forgelens.functions.values import present
 from forgelens.operators import quality, repos
 from forgelens.operators.events import PUSH, WATCH
-from forgelens.sources.events import read_events
+from forgelens.sources.events import read_events, read_store
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize
@@ -76,9 +76,7 @@ def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_pushes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every push to a tracked repository as ``pushes_csv``, which has no header."""
-    pushes = repos.tracked_pushes(
-        read_table(spark, data_dir, "archive_events"), read_table(spark, data_dir, "tracked_repos")
-    )
+    pushes = repos.tracked_pushes(read_store(spark, data_dir), read_table(spark, data_dir, "tracked_repos"))
     with Output(spark, out_dir).run() as run:
         PUSH_CSV.write(pushes.drop("event_id"), run.export_path("pushes_csv"))
     return pushes

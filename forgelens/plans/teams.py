@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import STUDY_START, Periods
-from forgelens.operators import follows, repos, teams
+from forgelens.operators import developers, follows, repos, teams
 from forgelens.operators.events import ALL_CONTRIBUTIONS, read_clock_as
 from forgelens.operators.graph import collaboration
 from forgelens.operators.graph.edges import follow_edges
+from forgelens.plans.developers import developer_attributes
 from forgelens.sources.events import read_events
-from forgelens.sources.exports import QUOTED_CSV
+from forgelens.sources.exports import QUOTED_CSV, CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize
 
+AVERAGES_CSV = CsvFormat(separator=",", quote_all=False)
+
 
 def team_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start: str = STUDY_START, zone: str = "UTC"
@@ -76,3 +79,25 @@ def team_follow_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_contributor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of developers who work together in at least two repositories."""
     return collaboration.co_contributors(teams.memberships(read_events(spark, data_dir)))
+
+
+def team_attribute_averages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, developers_dir: str | None = None
+) -> DataFrame:
+    """Average the developer dimensions over each repository's team, as the ',' CSV export ``team_averages``.
+
+    Takes the table ``developers`` from ``developers_dir``, or builds it first.
+    """
+    output, members = Output(spark, out_dir), teams.memberships(read_events(spark, data_dir), ALL_CONTRIBUTIONS)
+    if developers_dir is None:
+        developer_attributes(spark, data_dir, output.folder)
+    table = Output(spark, developers_dir or output.folder).read("developers")
+    averages = materialize(developers.team_averages(members, table))
+    with output.run() as run:
+        AVERAGES_CSV.write(averages, run.export_path("team_averages"))
+    return averages
+
+
+def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on how few developers each repository's commits depend, and how unequally its work is shared."""
+    return teams.concentration(read_events(spark, data_dir))

@@ -12,7 +12,7 @@ from forgelens.functions.times import floor_div
 from forgelens.operators import labels, quality
 from forgelens.operators.captures import never_captured
 from forgelens.operators.events import ISSUES, PUSH, of_type
-from forgelens.operators.ordered import with_batches
+from forgelens.operators.ordered import with_batches, with_whole_batches
 from forgelens.sources.events import read_events
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table
@@ -22,8 +22,12 @@ ROWS_PER_FOLDER = 10_000
 
 
 def _write_worklist(output: Output, name: str, rows: DataFrame, order: list[str], batch_size: int) -> DataFrame:
+    return _write_batches(output, name, with_batches(rows, order, batch_size), batch_size)
+
+
+def _write_batches(output: Output, name: str, batched: DataFrame, batch_size: int) -> DataFrame:
     batches_per_folder = max(ROWS_PER_FOLDER // batch_size, 1)
-    filed = with_batches(rows, order, batch_size).withColumn("folder", floor_div(F.col("batch"), batches_per_folder))
+    filed = batched.withColumn("folder", floor_div(F.col("batch"), batches_per_folder))
     with output.run() as run:
         run.report(**{f"{name}_batches_per_folder": batches_per_folder})
         run.replace(name, filed, ["folder"])
@@ -76,7 +80,8 @@ def commit_measure_worklist(
 ) -> DataFrame:
     """List the pushed JavaScript commits without a successful complexity run, as ``commit_worklist``.
 
-    A repository's commits are kept together, so that a worker clones it once.
+    A repository's commits share a batch if they fit into one, so that a worker clones it once.
     """
     missing = quality.unmeasured_commits(read_events(spark, data_dir), read_table(spark, data_dir, "quality_reports"))
-    return _write_worklist(Output(spark, out_dir), "commit_worklist", missing, list(quality.COMMIT_KEY), batch_size)
+    batched = with_whole_batches(missing, "repository_url", ["sha1"], batch_size)
+    return _write_batches(Output(spark, out_dir), "commit_worklist", batched, batch_size)

@@ -2,101 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
-from forgelens.functions.text import variant_string
 from forgelens.functions.times import parse_time
-from forgelens.functions.values import named
-from forgelens.sources.files import Location
-from forgelens.sources.splitting import PIECES, split_archives
-from forgelens.sources.tables import ANY_FILE_AGE, EVENT_FIELDS, read_table, stream_table
+from forgelens.sources.splitting import split_archives
+from forgelens.sources.tables import EVENT_FIELDS, find_table, read_table
+from forgelens.sources.whole_files import read_whole_files, stream_whole_files, zero_byte_files
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
 
 
 def read_archives(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """(path, fetched_at, content) of the gzip files below ``archive_dir``, else of the ``archive_files`` table.
-
-    Spark does not list files of zero bytes, so in a folder these count as not yet downloaded.
-    """
+    """(path, fetched_at, content) of the gzip files below ``archive_dir``, else of the ``archive_files`` table."""
     if archive_dir is None:
         return read_table(spark, data_dir, "archive_files")
-    return _relative_to(archive_dir, spark.read.load(archive_dir, "binaryFile", **_FOLDER_OPTIONS))
+    return downloads(spark, archive_dir).union(empty_downloads(spark, archive_dir))
 
 
 def stream_archives(spark: SparkSession, data_dir: str, archive_dir: str | None, files_per_batch: int) -> DataFrame:
-    """``read_archives`` as a stream that picks up files as they are added."""
+    """``read_archives`` as a stream that picks up files as they are added, but for ``empty_downloads``."""
     if archive_dir is None:
-        return stream_table(spark, data_dir, "archive_files", files_per_batch)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, **_FOLDER_OPTIONS)
-    return _relative_to(archive_dir, reader.load(archive_dir, "binaryFile", _BINARY_FILE_SCHEMA))
-
-
-def _relative_to(folder: str, files: DataFrame) -> DataFrame:
-    prefix = Location(files.sparkSession, folder).qualified().rstrip("/") + "/"
-    path = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(path.alias("path"), F.col("modificationTime").alias("fetched_at"), "content")
-
-
-def split_into_pieces(files: DataFrame) -> DataFrame:
-    """Cut archives into objects, broken values and one verdict per file (see ``splitting.PIECES``).
-
-    ``created_at`` is set for the objects with a readable time and for nothing else.
-    """
-    pieces = files.select("path", "content").mapInArrow(split_archives, from_arrow_schema(PIECES))
-    return pieces.withColumn("created_at", parse_time(F.col("time_text"))).drop("time_text")
+        return find_table(spark, data_dir, "archive_files").stream(files_per_batch)
+    return stream_whole_files(spark, archive_dir, files_per_batch, **_FOLDER_OPTIONS)
 
 
-def parse_events(objects: DataFrame) -> DataFrame:
-    """Replace the objects' text by the rest of ``EVENT_FIELDS``; a field of an unexpected JSON type is null."""
-    fields = StructType([field for field in StructType.fromDDL(EVENT_FIELDS) if field.name not in objects.columns])
+def downloads(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The archives below a folder that hold anything."""
+    return read_whole_files(spark, archive_dir, **_FOLDER_OPTIONS)
 
-    def as_event(document: Column) -> Column:
-        member = document.payload.member
-        columns = {field.name: _typed(document[field.name], field.dataType) for field in fields}
-        columns.update(
-            actor=F.when(_is_object(document.actor), F.struct(_login_inside(document.actor).alias("login"))),
-            actor_text=variant_string(document.actor),
-            payload_issue=document.payload.issue,
-            payload=columns["payload"].withField("member", F.coalesce(variant_string(member), _login_inside(member))),
-        )
-        return F.struct(*named(columns))
 
-    # As a generator this parses each text once, and stays out of generated code too long for the JIT.
-    events = F.transform(F.array(F.from_json("text", _document_type(fields))), as_event)
-    return objects.select("*", F.inline(events)).drop("text")
+def empty_downloads(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The archives of zero bytes below a folder."""
+    return zero_byte_files(spark, archive_dir, **_FOLDER_OPTIONS)
 
 
-def _document_type(event_fields: StructType) -> StructType:
-    """The shape of an event in the files: the actor is a string or an object, the issue is in the payload."""
-    fields = {field.name: _lenient(field.dataType) for field in event_fields}
-    del fields["actor_text"], fields["payload_issue"]
-    fields["actor"] = VariantType()
-    fields["payload"].add("issue", LongType())
-    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
+def split_into_pieces(files: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+    """Cut archives into pieces, each with its file's path and ``file_no`` (if given), a ``kind`` and a ``pos``.
 
-
-def _lenient(data_type: DataType) -> DataType:
-    """Text is read as a variant, because ``from_json`` would turn any JSON value into a string."""
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _lenient(field.dataType)) for field in data_type])
-    return VariantType() if isinstance(data_type, StringType) else data_type
-
-
-def _typed(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StructType):
-        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in data_type)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return variant_string(value) if isinstance(data_type, StringType) else value
-
-
-def _is_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
-def _login_inside(value: Column) -> Column:
-    return variant_string(F.try_variant_get(value, "$.login", "variant"))
+    The kind is "object", which ``pos`` counts from 1, or "broken"; every file ends with one piece of
+    kind "readable" or "unreadable". Objects of the given ``types``, by default all, have ``EVENT_FIELDS``,
+    null where the JSON type is unexpected. ``created_at`` is set for all objects with a readable time.
+    These have the SHA-256 of their text as ``fingerprint``; other objects and broken values keep their ``text``.
+    """
+    event = StructType.fromDDL(EVENT_FIELDS)
+    event["created_at"].dataType = StringType()
+    schema = StructType.fromDDL("path string, file_no bigint, kind string, pos bigint, text string").add("event", event)
+    file_no = "file_no" if "file_no" in files.columns else F.lit(None).cast("bigint").alias("file_no")
+    split = partial(split_archives, to_arrow_schema(schema), None if types is None else list(types))
+    pieces = files.select("path", file_no, "content").mapInArrow(split, schema).select(*schema.names[:-1], "event.*")
+    pieces = pieces.withColumn("created_at", parse_time(F.col("created_at")))
+    text = F.when(F.isnull("created_at"), F.col("text"))
+    return pieces.withColumns({"fingerprint": F.unhex(F.sha2("text", 256)), "text": text})

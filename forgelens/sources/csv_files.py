@@ -1,25 +1,17 @@
-"""CSV files as unparsed records, the form in which the ``csv_records`` table keeps them."""
+"""Newly delivered CSV files, each as one row, because only a reader from the start can tell where quoting ends."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.sources.tables import read_table
+from forgelens.sources.whole_files import read_whole_files, zero_byte_files
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
-    """(file_name, place, raw_text) of every record; ``place`` rises by one within a file.
 
-    Quoted cells may hold line breaks, so Spark reads each file in one task. Nothing but the record
-    boundaries is worked out there.
-    """
-    # The reader hands over untouched every record that does not fit the schema: all but single cells.
-    reader = spark.read.schema("only_cell string, unfit string").options(columnNameOfCorruptRecord="unfit")
-    records = reader.csv(list(paths), sep=separator, escape='"', multiLine=True)
-    single = F.concat_ws("", F.lit('"'), F.replace("only_cell", F.lit('"'), F.lit('""')), F.lit('"'))
-    return records.select(
-        "_metadata.file_name",
-        F.monotonically_increasing_id().alias("place"),
-        F.coalesce("unfit", single).alias("raw_text"),
-    )
+def read_csv_files(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """(file_name, content) of the files in ``csv_dir``, else of the ``csv_files`` table."""
+    if csv_dir is None:
+        return read_table(spark, data_dir, "csv_files")
+    files = read_whole_files(spark, csv_dir).union(zero_byte_files(spark, csv_dir))
+    return files.select(F.col("path").alias("file_name"), "content")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.operators.events import resolve
-from forgelens.sources.tables import read_table
+from forgelens.operators.events import EVENT_PARTITIONS, resolve
+from forgelens.sources.tables import find_table
+
+
+def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event store. A partitioned one keeps ``EVENT_PARTITIONS``, with which selections skip whole folders."""
+    return find_table(spark, data_dir, "archive_events").read(*EVENT_PARTITIONS)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event store with login, repository and follow target resolved."""
-    return resolve(read_table(spark, data_dir, "archive_events"))
+    return resolve(read_store(spark, data_dir))

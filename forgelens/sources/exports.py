@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,21 +16,33 @@ ENTRIES_PER_JSON_MAP = 1000
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """A UTF-8 CSV dialect that reads back what it wrote: blanks, quotes, line breaks and microseconds."""
+    """A UTF-8 CSV dialect that reads back what it wrote: blanks, quotes, line breaks and microseconds.
+
+    With ``guard_null_text``, a text that is ``null_text`` after any backslashes is written with one backslash more.
+    """
 
     separator: str = ";"
     header: bool = True
     quote_all: bool = True
     escape: str = '"'
     null_text: str = ""
+    guard_null_text: bool = False
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        rows = self._where_like_null(rows, lambda text: F.concat(F.lit("\\"), text))
         as_text = rows.withColumns({name: utc_text(name) for name, kind in rows.dtypes if kind == "timestamp"})
         as_text.write.partitionBy(*partition_by).options(**self._options()).csv(path, quoteAll=self.quote_all)
 
     def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
         reader = spark.read.schema(schema).options(**self._options())
-        return reader.csv(path, multiLine=True, mode="FAILFAST", timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        rows = reader.csv(path, multiLine=True, mode="FAILFAST", timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        return self._where_like_null(rows, lambda text: F.substr(text, F.lit(2)))
+
+    def _where_like_null(self, rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+        pattern = rf"^\\*\Q{self.null_text}\E\z"
+        texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string" and self.guard_null_text}
+        changed = {name: F.when(text.rlike(pattern), change(text)).otherwise(text) for name, text in texts.items()}
+        return rows.withColumns(changed)
 
     def _options(self) -> dict[str, str | bool]:
         return {

@@ -55,13 +55,15 @@ class Run:
         self.tables[name] = {"mode": "replace"}
         return self._path(name)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(name, rows, partition_by, mode="replace")
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole table. With ``sort_by``, a folder's files are in that order when taken by name."""
+        self._write(name, grouped_for_writing(rows, partition_by, sort_by), partition_by, mode="replace")
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to the table."""
-        self._write(name, rows, partition_by, mode="append")
+        self._write(name, grouped_for_writing(rows, partition_by), partition_by, mode="append")
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
         """Add ``rows`` in place of those with the same keys, and take out the rows in ``remove``.
@@ -86,9 +88,7 @@ class Run:
     def measuring(self, rows: DataFrame, **aggregates: Column) -> Iterator[DataFrame]:
         """Report aggregates over ``rows``, gathered while the block writes them without a further shuffle."""
         observation = Observation()
-        figures = F.struct(*named(aggregates))
-        as_json = F.to_json(figures, {"timeZone": "UTC", "ignoreNullFields": "false"})
-        yield rows.observe(observation, as_json.alias("figures"))
+        yield rows.observe(observation, as_json(F.struct(*named(aggregates))).alias("figures"))
         self.report(**json.loads(observation.get["figures"]))
 
     def _path(self, name: str) -> str:
@@ -96,7 +96,7 @@ class Run:
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], **change: Any) -> None:
         self.tables[name] = {"schema": rows.schema.jsonValue(), **change}
-        grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(self._path(name))
+        rows.write.partitionBy(*partition_by).parquet(self._path(name))
 
 
 class Output:
@@ -189,6 +189,13 @@ class Output:
         return {run: change for run, change in changes.items() if run >= since}
 
 
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each output partition's rows together; adaptive execution splits the large ones."""
+def as_json(figures: Column) -> Column:
+    """A struct in the form in which runs report it."""
+    return F.to_json(figures, {"timeZone": "UTC", "ignoreNullFields": "false"})
+
+
+def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Bring each output partition's rows together; large ones are split by range or by adaptive execution."""
+    if sort_by:
+        return rows.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
     return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -45,16 +45,18 @@ def _current_folder(spark: SparkSession) -> TemporaryFolder:
     return _block_folder.get() or _application_folders[key]
 
 
-def _write(rows: DataFrame, folder: TemporaryFolder, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+def _write(
+    rows: DataFrame, folder: TemporaryFolder, aggregates: dict[str, Column], partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, Any]]:
     path, observation = f"{folder.path}/{uuid.uuid4().hex}", Observation()
     figures = named(aggregates)
-    (rows.observe(observation, *figures) if figures else rows).write.parquet(path)
+    (rows.observe(observation, *figures) if figures else rows).write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if figures else {}
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table."""
-    return materialize_measuring(rows)[0]
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and return them as a table, in which any partition columns come last."""
+    return _write(rows, _current_folder(rows.sparkSession), {}, partition_by)[0]
 
 
 def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,9 +1,8 @@
 """Finding where each JSON object of a gzip archive starts and ends.
 
 Objects may share a line or span several, and Spark's JSON reader silently drops all but the first
-in either case. This is the only code of the package that runs in Python workers. It cuts the text
-and notes each object's type and time, so that the JVM parses only the events a job wants. Archives
-are unpacked piecewise, so their size does not matter.
+in either case. So this runs in Python workers, where one parser both decides what is a valid object
+and yields its fields. Large archives are unpacked piecewise, so their size does not matter.
 """
 
 from __future__ import annotations
@@ -14,20 +13,21 @@ import json
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# ``kind`` is "object" (``pos`` counts those from 1) or "broken"; every file ends with one row
-# of kind "readable" or "unreadable".
-PIECES = pa.schema(
-    {"path": "string", "kind": "string", "pos": "int64", "type": "string", "time_text": "string", "text": "string"}
-)
-
 CHUNK_CHARACTERS = 1 << 20
+
+# An archive of up to this size is unpacked once. A larger one is read through first, to see that it is complete.
+UNPACKED_AT_ONCE = 64 << 20
+
 _LONGEST_BARE_TOKEN = 16
+_LEVELS_AT_ONCE = 100
 _VALUE_START = re.compile(r"[^ \t\r\n]")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 
 # Sent along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,27 +37,57 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _is_complete_gzip(content: bytes) -> bool:
+def _long_or_nothing(digits: str) -> int | None:
+    return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else None
+
+
+def _unpacked(content: bytes) -> io.BufferedIOBase | None:
+    """The bytes in an archive, or nothing unless it is complete gzip."""
     try:
         with gzip.open(io.BytesIO(content)) as stream:
-            while stream.read(CHUNK_CHARACTERS):
-                pass
+            kept, size = [], 0
+            while part := stream.read(CHUNK_CHARACTERS):
+                size += len(part)
+                kept = [*kept, part] if size <= UNPACKED_AT_ONCE else []
     except (OSError, EOFError, zlib.error):
-        return False
-    return bool(content)
+        return None
+    if size > UNPACKED_AT_ONCE:
+        return gzip.open(io.BytesIO(content))
+    return io.BytesIO(b"".join(kept)) if content else None
+
+
+def _decode_deep(decoder: json.JSONDecoder, text: str, start: int) -> tuple[dict, int] | None:
+    """``raw_decode`` beyond Python's recursion limit: the innermost parts are checked first and then left out."""
+    layers, depth, copied = [[]], 0, start
+    for token in _STRING_OR_BRACKET.finditer(text, start):
+        if token[0] in "[{":
+            if depth and depth % _LEVELS_AT_ONCE == 0:
+                layers[-1].append(f"{text[copied : token.start()]}[]")
+                layers.append([])
+                copied = token.start()
+            depth += 1
+        elif token[0] in "]}":
+            depth -= 1
+            if depth % _LEVELS_AT_ONCE == 0:
+                value, copied = decoder.decode("".join(layers.pop()) + text[copied : token.end()]), token.end()
+                if not depth:
+                    return value, copied
+    return None
 
 
 def _cut_value(decoder: json.JSONDecoder, text: str, start: int, is_final: bool) -> tuple[dict | None, int] | None:
     """The object at ``start`` (None if broken) and its end, or nothing if only more text can tell."""
     if text[start] == "{":
-        try:
-            return decoder.raw_decode(text, start)
-        except json.JSONDecodeError as error:
-            ran_out = error.msg.startswith("Unterminated") or error.pos > len(text) - _LONGEST_BARE_TOKEN
-            if ran_out and not is_final:
-                return None
-        except (ValueError, RecursionError):
-            pass
+        with suppress(ValueError):
+            try:
+                return decoder.raw_decode(text, start)
+            except json.JSONDecodeError as error:
+                ran_out = error.msg.startswith("Unterminated") or error.pos > len(text) - _LONGEST_BARE_TOKEN
+                if ran_out and not is_final:
+                    return None
+            except RecursionError:
+                if (decoded := _decode_deep(decoder, text, start)) or not is_final:
+                    return decoded
     next_object = text.find("\n{", start)
     if next_object >= 0:
         return None, next_object
@@ -66,7 +96,7 @@ def _cut_value(decoder: json.JSONDecoder, text: str, start: int, is_final: bool)
 
 def split_values(stream: io.TextIOBase, chunk: int = CHUNK_CHARACTERS) -> Iterator[tuple[dict | None, str]]:
     """Yield each object with its text. A broken value gives None, and reaches to the next line that starts with '{'."""
-    decoder = json.JSONDecoder(parse_constant=_reject_constant)
+    decoder = json.JSONDecoder(parse_constant=_reject_constant, parse_int=_long_or_nothing)
     text, at, is_final = "", 0, False
     while not is_final:
         more = stream.read(max(chunk, len(text) - at))
@@ -76,41 +106,59 @@ def split_values(stream: io.TextIOBase, chunk: int = CHUNK_CHARACTERS) -> Iterat
             yield document, text[found.start() : at]
 
 
-def _text_field(document: dict, name: str) -> bytes | None:
-    """Encoded here, because JSON can hold half a surrogate pair and Arrow cannot."""
-    value = document.get(name)
-    return value.encode(errors="replace") if isinstance(value, str) else None
-
-
-def _file_pieces(content: bytes) -> Iterator[tuple]:
-    if not _is_complete_gzip(content):
-        yield "unreadable", 0, None, None, None
+def _conforming(kind: pa.DataType) -> Callable[[object], object]:
+    """A function that keeps what fits ``kind`` of a JSON value; anything of another JSON type becomes null."""
+    if pa.types.is_struct(kind):
+        fields = [(field.name, _conforming(field.type)) for field in kind]
+        return lambda value: (
+            {name: conform(value[name]) for name, conform in fields if name in value} if type(value) is dict else None
+        )
+    if pa.types.is_string(kind):
+        # Encoded here, because JSON can hold half a surrogate pair and Arrow cannot.
+        return lambda value: value.encode(errors="replace") if type(value) is str else None
+    wanted = bool if pa.types.is_boolean(kind) else int
+    return lambda value: value if type(value) is wanted else None
+
+
+def _as_stored(document: dict) -> dict:
+    """In the files, actor and member are a login or an object, and the issue is in the payload."""
+    payload = document.get("payload")
+    if type(payload) is not dict:
+        payload = {}
+    elif type(payload.get("member")) is dict:
+        payload["member"] = payload["member"].get("login")
+    return document | {"actor_text": document.get("actor"), "payload_issue": payload.get("issue")}
+
+
+def _file_pieces(content: bytes) -> Iterator[tuple[str, int, str | None, dict | None]]:
+    unpacked, objects = _unpacked(content), 0
+    if unpacked is None:
+        yield "unreadable", objects, None, None
         return
-    objects = 0
-    with gzip.open(io.BytesIO(content), "rt", encoding="utf-8", errors="replace", newline="") as stream:
+    with io.TextIOWrapper(unpacked, encoding="utf-8", errors="replace", newline="") as stream:
         for document, text in split_values(stream):
-            if document is None:
-                yield "broken", objects, None, None, text
-            else:
-                objects += 1
-                yield "object", objects, _text_field(document, "type"), _text_field(document, "created_at"), text
-    yield "readable", objects, None, None, None
-
+            objects += document is not None
+            yield "broken" if document is None else "object", objects, text, document
+    yield "readable", objects, None, None
 
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows)], schema=PIECES)
 
+def split_archives(
+    pieces: pa.Schema, types: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From (path, file_no, content) to (path, file_no, kind, pos, text, event), in batches of bounded size.
 
-def split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` function from (path, content) to ``PIECES``, in batches of bounded size."""
-    rows, size = [], 0
+    Of events that are not among the given ``types``, only type and time are filled in.
+    """
+    conform, rows, size = _conforming(pieces.field("event").type), [], 0
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for *facts, text in _file_pieces(content.as_py()):
-                rows.append((path, *facts, text))
+        for path, file_no, content in zip(batch["path"].to_pylist(), batch["file_no"].to_pylist(), batch["content"]):
+            for kind, pos, text, document in _file_pieces(content.as_py()):
+                if document and types is not None and document.get("type") not in types:
+                    document = {name: document.get(name) for name in ("type", "created_at")}
+                rows.append((path, file_no, kind, pos, text, conform(document and _as_stored(document))))
                 size += len(path) + len(text or "")
                 if size >= 4 * CHUNK_CHARACTERS:
-                    yield _as_batch(rows)
+                    yield pa.record_batch(list(map(list, zip(*rows))), schema=pieces)
                     rows, size = [], 0
     if rows:
-        yield _as_batch(rows)
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=pieces)

@@ -3,15 +3,20 @@
 A table is ``<data_dir>/<name>.parquet`` (a file or a folder of files) or else a table of that name
 which a job wrote to ``data_dir``. Several folders, separated by commas, are searched in turn. That
 is how jobs are chained: ``cleaned,raw`` takes from ``raw`` whatever ``cleaned`` does not hold.
+An entry such as ``archive_events=imports/issues`` lets one table of a folder stand for another.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forgelens.sources.files import Location
 from forgelens.sources.outputs import MissingTableError, Output
+from forgelens.sources.scratch import literal_table
 
 ANY_FILE_AGE = "36500d"
 
@@ -37,6 +42,7 @@ EVENT_FIELDS = f"""
 SCHEMAS = {
     "archive_events": f"event_id bigint, loaded_at timestamp, {EVENT_FIELDS}",
     "archive_files": "path string, fetched_at timestamp, content binary",
+    "csv_files": "file_name string, content binary",
     "csv_records": "record_id bigint, kind string, file_name string, record_no bigint, raw_text string",
     "tracked_repos": "list_id bigint, repository_owner string, repository_url string, repository_name string",
     "issue_pages": "capture_id bigint, url string, status int, html string",
@@ -63,24 +69,56 @@ SCHEMAS = {
 }
 
 
-def _folders(data_dir: str) -> list[str]:
-    return str(data_dir).split(",")
-
-
-def _is_plain(spark: SparkSession, folder: str, name: str) -> bool:
-    return Location(spark, f"{folder}/{name}.parquet").exists()
-
-
-def _folder_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    for folder in _folders(data_dir):
-        if _is_plain(spark, folder, name) or Output(spark, folder).has(name):
-            return folder
+@dataclass(frozen=True)
+class Table:
+    """Where a table lies, with its declared columns. A plain one is parquet files; a job wrote any other."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+    columns: str
+    is_plain: bool = False
+
+    def paths(self) -> list[str]:
+        """The files or folders that make up the table now."""
+        if self.is_plain:
+            return [f"{self.folder}/{self.name}.parquet"]
+        return Output(self.spark, self.folder).paths(self.name)
+
+    def read(self, *if_written: str) -> DataFrame:
+        """The declared columns, and those of the named further ones that a job has written."""
+        if self.is_plain:
+            return self.spark.read.schema(self.columns).parquet(*self.paths())
+        rows = Output(self.spark, self.folder).read(self.name)
+        further = [name for name in if_written if name in rows.columns]
+        return rows.select(*StructType.fromDDL(self.columns).names, *further)
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """A stream of the table's files, however old. Of a written table it sees the runs published so far."""
+        reader = self.spark.readStream.schema(self.columns)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        if self.is_plain:
+            # As a glob the path may also name a single file, which a streaming source otherwise refuses.
+            return reader.parquet(f"{self.folder}/{{{self.name}}}.parquet")
+        runs = ",".join(path.rpartition("/")[2] for path in self.paths())
+        return reader.parquet(f"{self.folder}/{self.name}/{{{runs}}}", recursiveFileLookup=True)
+
+
+def _search(spark: SparkSession, data_dir: str, name: str, columns: str = "") -> Table | None:
+    for entry in str(data_dir).split(","):
+        alias = re.fullmatch(r"(\w+)=(.+)/([^/]+)", entry)
+        if alias and alias[1] != name:
+            continue
+        folder, stored_as = alias.group(2, 3) if alias else (entry, name)
+        is_plain = Location(spark, f"{folder}/{stored_as}.parquet").exists()
+        if is_plain or Output(spark, folder).has(stored_as):
+            return Table(spark, folder, stored_as, columns, is_plain)
     return None
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether any of the folders holds the table."""
-    return _folder_of(spark, data_dir, name) is not None
+    return _search(spark, data_dir, name) is not None
 
 
 def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
@@ -90,22 +128,20 @@ def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
         raise MissingTableError(f"missing in {data_dir}: {', '.join(missing)}")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str, stored_as: str | None = None) -> Table:
+    """Locate an input table; ``stored_as`` is its name on disk if that differs."""
+    table = _search(spark, data_dir, stored_as or name, SCHEMAS[name])
+    if table is None:
+        raise MissingTableError(f"missing in {data_dir}: {stored_as or name}")
+    return table
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, stored_as: str | None = None) -> DataFrame:
-    """An input table with its declared schema; ``stored_as`` is its name on disk if that differs."""
-    stored_as = stored_as or name
-    folder = _folder_of(spark, data_dir, stored_as)
-    if folder is None:
-        raise MissingTableError(f"missing in {data_dir}: {stored_as}")
-    if _is_plain(spark, folder, stored_as):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{stored_as}.parquet")
-    return Output(spark, folder).read(stored_as).select(*StructType.fromDDL(SCHEMAS[name]).names)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A plain parquet table as a stream that picks up files as they are added, however old they are."""
-    folder = next((folder for folder in _folders(data_dir) if _is_plain(spark, folder, name)), None)
-    if folder is None:
-        raise MissingTableError(f"missing in {data_dir}: {name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    # As a glob the path may also name a single file, which a streaming source otherwise refuses.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    """An input table with its declared schema."""
+    return find_table(spark, data_dir, name, stored_as).read()
+
+
+def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that need not exist yet, and is then empty."""
+    table = _search(spark, data_dir, name, SCHEMAS[name])
+    return table.read() if table else literal_table(spark, [], SCHEMAS[name])

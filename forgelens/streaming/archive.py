@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import calendar_month, utc_date
-from forgelens.operators import archive
+from forgelens.operators import archive, teams
 from forgelens.operators.events import EVENT_PARTITIONS, UNKNOWN_TYPE, with_partitions
-from forgelens.sources.archives import parse_events, split_into_pieces, stream_archives
+from forgelens.operators.ordered import with_serial_ids
+from forgelens.sources.archives import empty_downloads, split_into_pieces, stream_archives
 from forgelens.sources.outputs import Output, Run
-from forgelens.sources.scratch import materialize_measuring
+from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.sources.tables import read_table
+from forgelens.streaming.events import follow_events
 from forgelens.streaming.runner import FILES_PER_BATCH, Sink
 
 
@@ -27,25 +32,63 @@ def stream_archive_ingest(
 
     Watches the gzip files below ``archive_dir`` or, without one, the ``archive_files`` table. What
     cannot be stored goes to ``ingested_events_quarantine``. Reports the latest event seen so far and
-    returns the stored events counted by UTC day and type.
+    returns the stored events counted by UTC day and type. The table can be other jobs' event store.
     """
     sink = Sink(Output(spark, out_dir), "ingested_events", poll_seconds)
-    sink.consume(
-        stream_archives(spark, data_dir, archive_dir, files_per_batch), lambda files, run: _ingest(sink, run, files)
-    )
+    sink.consume(stream_archives(spark, data_dir, archive_dir, files_per_batch), partial(_ingest, sink, archive_dir))
     day_and_type = utc_date("created_at").alias("day"), F.coalesce("type", F.lit(UNKNOWN_TYPE)).alias("type")
     stored = sink.output.read(sink.table)
     return stored.groupBy(*day_and_type).agg(F.count("*").alias("n_events"), F.max("created_at").alias("latest_at"))
 
 
-def _ingest(sink: Sink, run: Run, files: DataFrame) -> None:
+def stream_extend_event_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Add arriving archives to a copy of the event store, and keep ``contributions`` current from that store.
+
+    The first run copies the store to ``archive_events``. Archives are then added as in ``stream_archive_ingest``;
+    their events are not compared with the copied ones. After each batch a second stream reads what the store has
+    gained, and upserts the developers' pushes, pull requests and commits per repository.
+    """
+    store = Sink(Output(spark, out_dir), "archive_events", poll_seconds)
+    output, totals = store.output, Sink(store.output, "contributions")
+    if not output.has(store.table):
+        copied, last_id = read_table(spark, data_dir, "archive_events"), F.greatest(F.max("event_id"), F.lit(0))
+        with output.run() as run, run.measuring(copied, last_copied_id=last_id, archive_events_last_id=last_id) as rows:
+            run.append(store.table, with_partitions(rows), EVENT_PARTITIONS)
+    if "last_copied_id" not in output.report():
+        raise ValueError(f"another job wrote {store.table} to {output.folder}; use a new out_dir")
+    query = partial(teams.contribution_totals, gained_after=output.report()["last_copied_id"])
+
+    def catch_up() -> DataFrame:
+        return follow_events(totals, output.folder, FILES_PER_BATCH, query, totals.upserting("repo", "login"))
+
+    arriving = stream_archives(spark, data_dir, archive_dir, files_per_batch)
+    store.consume(arriving, partial(_ingest, store, archive_dir), afterwards=catch_up)
+    return catch_up()
+
+
+def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run) -> None:
     """Copies of an event share its time, so they are looked for only in the months that the batch touches."""
+    output, quarantine, last_id = sink.output, f"{sink.table}_quarantine", f"{sink.table}_last_id"
     months = F.collect_set(calendar_month("created_at"))
     pieces, figures = materialize_measuring(split_into_pieces(files), months=months, **sink.farthest("created_at"))
     in_touched_months = F.col("month").isin(figures.pop("months"))
-    new = archive.distinct_objects(pieces)
-    if sink.output.has(sink.table):
-        new = new.join(sink.output.read(sink.table, in_touched_months), "fingerprint", "left_anti")
+    new, rejects = archive.distinct_objects(pieces), archive.rejects(pieces)
+    if f"{sink.table}_batch" in output.report():
+        new = new.join(output.read(sink.table, in_touched_months), "fingerprint", "left_anti")
+    if archive_dir is not None:
+        unreported = output.unseen(quarantine, empty_downloads(files.sparkSession, archive_dir), ["path"])
+        rejects = rejects.union(archive.rejects(split_into_pieces(unreported)))
+    ids_used = output.report().get(last_id, 0)
+    numbered = with_partitions(with_serial_ids(materialize(new), "path", "pos", "event_id", after=ids_used))
+    with run.measuring(numbered, **{last_id: F.greatest(F.max("event_id"), F.lit(ids_used))}) as events:
+        run.append(sink.table, events, EVENT_PARTITIONS)
+    run.append(quarantine, rejects)
     run.report(**figures)
-    run.append(sink.table, with_partitions(parse_events(new)), EVENT_PARTITIONS)
-    run.append(f"{sink.table}_quarantine", archive.rejects(pieces))

@@ -6,26 +6,31 @@ before the shuffle, keeps one small state per key, and emits only the keys that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.functions.values import present
 from forgelens.operators import issues, repos, teams, timing
-from forgelens.operators.events import resolve
-from forgelens.operators.graph.edges import directed_degrees, follow_pairs
+from forgelens.operators.events import FOLLOW, of_type, resolve
 from forgelens.operators.tracking import tracked_urls
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize
-from forgelens.sources.tables import read_table, stream_table
+from forgelens.sources.tables import find_table, read_table
 from forgelens.streaming import sessions
-from forgelens.streaming.runner import FILES_PER_BATCH, Sink
-
+from forgelens.streaming.runner import FILES_PER_BATCH, BatchWriter, Sink
 
-def _events(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    return resolve(stream_table(spark, data_dir, "archive_events", files_per_batch))
+# The repeats of one follow are spread over so many tasks before they are brought together.
+_REPEAT_SALTS = 64
 
 
-def _keep_current(sink: Sink, changes: DataFrame, *keys: str) -> DataFrame:
-    sink.consume(changes, lambda batch, run: run.upsert(sink.table, batch, keys))
+def follow_events(
+    sink: Sink, data_dir: str, files_per_batch: int, query: Callable[[DataFrame], DataFrame], write_batch: BatchWriter
+) -> DataFrame:
+    """Run a ``query`` of resolved events over the growing event store, and return the sink's table."""
+    store = find_table(sink.output.spark, data_dir, "archive_events")
+    sink.follow(store, lambda: query(resolve(store.stream(files_per_batch))), write_batch)
     return sink.output.read(sink.table)
 
 
@@ -39,7 +44,7 @@ def stream_first_contributions(
 ) -> DataFrame:
     """Keep ``first_contributions`` current: each developer's first push or pull request to each repository."""
     sink = Sink(Output(spark, out_dir), "first_contributions", poll_seconds)
-    return _keep_current(sink, teams.first_contributions(_events(spark, data_dir, files_per_batch)), "repo", "login")
+    return follow_events(sink, data_dir, files_per_batch, teams.first_contributions, sink.upserting("repo", "login"))
 
 
 def stream_issue_state(
@@ -52,9 +57,11 @@ def stream_issue_state(
 ) -> DataFrame:
     """Keep ``issue_states`` current: every issue's status and times, in whatever order its events arrive."""
     sink = Sink(Output(spark, out_dir), "issue_states", poll_seconds)
-    return _keep_current(
-        sink, issues.issue_states(issues.issue_events(_events(spark, data_dir, files_per_batch))), "issue"
-    )
+
+    def states(events: DataFrame) -> DataFrame:
+        return issues.issue_states(issues.issue_events(events))
+
+    return follow_events(sink, data_dir, files_per_batch, states, sink.upserting("issue"))
 
 
 def stream_monthly_repo_activity(
@@ -75,8 +82,7 @@ def stream_monthly_repo_activity(
         with run.measuring(changed, **sink.farthest("last_push_at")) as rows:
             run.upsert(sink.table, rows, ["repo", "month_idx"])
 
-    sink.consume(repos.activity_by_period(_events(spark, data_dir, files_per_batch)), write_batch)
-    return sink.output.read(sink.table)
+    return follow_events(sink, data_dir, files_per_batch, repos.activity_by_period, write_batch)
 
 
 def stream_tracked_stars(
@@ -95,8 +101,7 @@ def stream_tracked_stars(
         # Written first, because a join may stop reading early and the state is only saved at the end.
         run.upsert(sink.table, materialize(changed).join(tracked, "repository_url", "left_semi"), ["repository_url"])
 
-    sink.consume(repos.watch_totals(_events(spark, data_dir, files_per_batch)), write_batch)
-    return sink.output.read(sink.table)
+    return follow_events(sink, data_dir, files_per_batch, repos.watch_totals, write_batch)
 
 
 def stream_follower_counts(
@@ -109,22 +114,26 @@ def stream_follower_counts(
 ) -> DataFrame:
     """Keep ``follower_counts`` current, appending each follow to ``follows`` the first time it is seen."""
     sink = Sink(Output(spark, out_dir), "follower_counts", poll_seconds)
-    # A pair is new if all its sightings are in one batch. Unlike dropDuplicates, this aggregation
-    # combines the repeats of a pair before the shuffle.
-    sightings = follow_pairs(_events(spark, data_dir, files_per_batch)).withColumn("batch_time", F.current_timestamp())
-    pairs = sightings.groupBy("source", "target").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-
-    def write_batch(seen: DataFrame, run: Run) -> None:
-        run.append("follows", seen.where("is_new").drop("is_new"))
-        counts = directed_degrees(run.written("follows"))
-        if sink.output.has(sink.table):
-            before = sink.output.read(sink.table).join(counts, "login", "left_semi")
-            totals = (F.sum(name).alias(name) for name in ("following", "followers"))
-            counts = before.unionByName(counts).groupBy("login").agg(*totals)
-        run.upsert(sink.table, counts, ["login"])
-
-    sink.consume(pairs, write_batch)
-    return sink.output.read(sink.table)
+
+    def write_batch(changed: DataFrame, run: Run) -> None:
+        changed = materialize(changed)
+        run.append("follows", changed.where(present("target")).select(F.col("login").alias("source"), "target"))
+        run.upsert(sink.table, changed.where(F.isnull("target")).drop("target"), ["login"])
+
+    return follow_events(sink, data_dir, files_per_batch, _new_follows_and_counts, write_batch)
+
+
+def _new_follows_and_counts(events: DataFrame) -> DataFrame:
+    """A row with a ``target`` for each new follow, and one without for each person whose counts it changes.
+
+    The pairs seen and the counts are keyed state, so a batch touches only its own keys.
+    """
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(_REPEAT_SALTS)).alias("salt")
+    sightings = of_type(events, FOLLOW, having=["login", "target"]).select("login", "target", salt)
+    new = sightings.dropDuplicates().drop("salt").dropDuplicates()
+    effects = F.expr("stack(3, login, target, 0, 0, login, null, 1, 0, target, null, 0, 1)")
+    counted = new.select(effects.alias("login", "target", "following", "followers")).groupBy("login", "target")
+    return counted.agg(F.sum("following").alias("following"), F.sum("followers").alias("followers"))
 
 
 def stream_push_sessions(
@@ -141,7 +150,11 @@ def stream_push_sessions(
     A late push may extend a session or unite two; the sessions it replaces leave the table.
     """
     sink = Sink(Output(spark, out_dir), "push_sessions", poll_seconds)
-    pushes = timing.dated_pushes(_events(spark, data_dir, files_per_batch))
-    narrow = pushes.select("login", "created_at", F.struct("payload.size").alias("payload"))
-    sink.consume(narrow, lambda batch, run: sessions.add_pushes(sink, run, batch, gap_minutes))
-    return sink.output.read(sink.table)
+
+    def pushes(events: DataFrame) -> DataFrame:
+        return timing.dated_pushes(events).select("login", "created_at", F.struct("payload.size").alias("payload"))
+
+    def write_batch(batch: DataFrame, run: Run) -> None:
+        sessions.add_pushes(sink, run, batch, gap_minutes)
+
+    return follow_events(sink, data_dir, files_per_batch, pushes, write_batch)

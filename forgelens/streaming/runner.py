@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from forgelens.functions.times import iso_text
 from forgelens.sources.files import Location
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import short_lived
+from forgelens.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
+BatchWriter = Callable[[DataFrame, Run], object]
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -24,8 +28,34 @@ class Sink:
     table: str
     poll_seconds: int | None = None
 
-    def consume(self, stream: DataFrame, write_batch: Callable[[DataFrame, Run], object]) -> None:
-        """Publish one run per batch of new or changed rows.
+    def follow(self, source: Table, query: Callable[[], DataFrame], write_batch: BatchWriter) -> None:
+        """``consume`` a query over the stream of a table.
+
+        Of a table that a job writes, only published runs may be read. The query is therefore started anew,
+        from its checkpoint, whenever there are further ones.
+        """
+        if source.is_plain:
+            return self.consume(query(), write_batch)
+        origin, seen = f"{self.table}_source", []
+
+        def write_noting_origin(batch: DataFrame, run: Run) -> None:
+            write_batch(batch, run)
+            run.report(**{origin: first_run})
+
+        while True:
+            if (paths := source.paths()) != seen:
+                seen, first_run = paths, paths[0].rpartition("/")[2]
+                if self.output.report().get(origin, first_run) != first_run:
+                    raise ValueError(f"{source.name} was replaced, so its rows would count twice; use a new out_dir")
+                replace(self, poll_seconds=None).consume(query(), write_noting_origin)
+            if self.poll_seconds is None:
+                return None
+            time.sleep(self.poll_seconds)
+
+    def consume(
+        self, stream: DataFrame, write_batch: BatchWriter, afterwards: Callable[[], object] | None = None
+    ) -> None:
+        """Publish one run per batch of new or changed rows, and then call any ``afterwards``.
 
         A batch's number is published with its tables. If the job stopped between publishing a batch
         and checkpointing it, Spark offers that batch again, and it then only restores the state.
@@ -41,12 +71,18 @@ class Sink:
             with short_lived(self.output.spark), self.output.run() as run:
                 write_batch(batch, run)
                 run.report(**{progress: number})
+            if afterwards:
+                afterwards()
 
         polling = {"processingTime": f"{self.poll_seconds} seconds"}
         writer = stream.writeStream.trigger(**({"availableNow": True} if self.poll_seconds is None else polling))
         writer = writer.option("checkpointLocation", checkpoint).outputMode("update")
         writer.foreachBatch(publish).start().awaitTermination()
 
+    def upserting(self, *keys: str) -> BatchWriter:
+        """A writer that puts a batch's rows into the table, in place of those with the same keys."""
+        return lambda batch, run: run.upsert(self.table, batch, keys)
+
     def farthest(self, at: str) -> dict[str, Column]:
         """An aggregate to report: the latest time in this batch or any before."""
         name = f"{self.table}_farthest_at"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -83,6 +85,59 @@ def capture(status: int = 200, **fields) -> dict:
     return {"capture_id": next(_ids), "status": status, **fields}
 
 
+def page(issue: int, opened: tuple | None = None, closed: tuple | None = None, repo: str = "ann/app") -> dict:
+    """A capture of an issue's page that shows any opening and closing, each as (login, time text)."""
+    shown = '<a class="author">{}</a><time class="js-relative-date" datetime="{}"></time>'
+    html = shown.format(*opened or ("", ""))
+    html += f'<div class="discussion-event-status-closed">{shown.format(*closed)}</div>' if closed else ""
+    return capture(url=issue_url(issue, repo), html=html)
+
+
+def gzipped(*values: str | dict) -> bytes:
+    """An archive of JSON objects and literal text."""
+    return gzip.compress("".join(value if isinstance(value, str) else json.dumps(value) for value in values).encode())
+
+
+def file_rows(**contents: bytes) -> list[dict]:
+    """Downloaded archives by path."""
+    return [{"path": path, "fetched_at": at("2012-06-01"), "content": content} for path, content in contents.items()]
+
+
+def csv_records(kind: str, *texts: str, first_id: int = 1) -> list[dict]:
+    """The records of one CSV file, the first being its header."""
+    return [
+        {"record_id": first_id + n, "kind": kind, "file_name": f"{kind}.csv", "record_no": n + 1, "raw_text": text}
+        for n, text in enumerate(texts)
+    ]
+
+
+def javascript_push(
+    when: str | None, sha1: str | None, login: str = "ann", repo: str = "ann/app", size: int = 1
+) -> dict:
+    """A push of a commit that can be measured."""
+    return push(when, login, repo, size, payload={"head": sha1}, repository={"language": "JavaScript"})
+
+
+def quality_run(sha1: str, *files: tuple, repo: str = "ann/app") -> dict:
+    """A run of the complexity tool with (sloc, density, maintainability) per file; without files it failed."""
+    reports = [
+        {"maintainability": index, "aggregate": {"sloc": sloc, "cyclomatic_density": density}}
+        for sloc, density, index in files
+    ]
+    commit = {"repository_url": f"{SITE}/{repo}", "sha1": sha1}
+    return {"report_id": next(_ids), **commit, "clone_dir": "", "reports": reports or None}
+
+
+def member_added(when: str | None, member: str, repo: str = "ann/app") -> dict:
+    """A collaborator is added to a repository."""
+    return event("MemberEvent", when, "admin", repo, payload={"member": member})
+
+
+def reimported(row: dict) -> dict:
+    """An event as a second import stores it."""
+    return {**row, "event_id": next(_ids)}
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """An input table as dicts."""
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()

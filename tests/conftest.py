@@ -28,16 +28,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at a size where every job has something to do."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest supplied tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture

@@ -14,6 +14,7 @@ from tests.building import read_rows, write_tables
 NEVER_NULL = {
     "archive_events": {"event_id", "loaded_at"},
     "archive_files": {"path", "fetched_at", "content"},
+    "csv_files": {"file_name", "content"},
     "csv_records": {"record_id", "kind", "file_name", "record_no", "raw_text"},
     "tracked_repos": {"list_id"},
     "issue_pages": {"capture_id", "url", "status"},

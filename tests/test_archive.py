@@ -15,10 +15,11 @@ from hypothesis import strategies as st
 
 from forgelens.plans import archive
 from forgelens.plans.repos import repo_activity
+from forgelens.sources import splitting
 from forgelens.sources.splitting import split_values
 from forgelens.streaming.archive import stream_archive_ingest
-from tests.building import SITE, at, read_rows, tracked
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import SITE, at, file_rows, gzipped, read_rows, tracked
+from tests.comparing import assert_same_rows, records_of, rows_of
 
 WHEN = "2012-03-10T22:55:43Z"
 
@@ -76,14 +77,6 @@ def dated_objects(sample_dir):
     return [row for row in found if row[2]]
 
 
-def gzipped(*values):
-    return gzip.compress("".join(value if isinstance(value, str) else json.dumps(value) for value in values).encode())
-
-
-def file_rows(**contents):
-    return [{"path": path, "fetched_at": at("2012-06-01"), "content": content} for path, content in contents.items()]
-
-
 FRAGMENTS = [
     '{"a":"}{\\"\\u00e9"}',
     '{\n"b": [1.5e10, true,\n{}]}',
@@ -204,10 +197,10 @@ def test_a_folder_is_loaded_once_however_often_it_is_imported(spark, tmp_path, o
         for _ in range(2):
             loaded = archive.import_archive(spark, "unused", output.folder, archive_dir=str(feed.parent))
     assert rows_of(output.read("archive_events").select("event_id", "path", "pos")) == [
-        (1, "feed 1/b.json.gz", 1),
-        (2, "feed 1/b.json.gz", 2),
-        (3, "feed 1/a.json.gz", 1),
-        (4, "feed 1/a.json.gz", 2),
+        (2**32 + 1, "feed 1/b.json.gz", 1),
+        (2**32 + 2, "feed 1/b.json.gz", 2),
+        (2 * 2**32 + 1, "feed 1/a.json.gz", 1),
+        (2 * 2**32 + 2, "feed 1/a.json.gz", 2),
     ]
     reasons = output.read("archive_events_quarantine").groupBy("reason").count()
     assert rows_of(reasons) == [("broken_value", 2), ("unreadable_file", 1)]
@@ -259,7 +252,43 @@ def test_overlapping_files_arriving_over_time(spark, tmp_path, output):
     (folder / "c.json.gz").write_bytes(gzipped(second, late, json.dumps(late, indent=1)))
     counted = stream_archive_ingest(spark, "unused", output.folder, **options)
     assert [(day.month, events) for day, _, events, _ in rows_of(counted)] == [(1, 2), (3, 1), (4, 1)]
-    assert output.report() == {"ingested_events_batch": 2, "ingested_events_farthest_at": "2012-04-10T00:00:00Z"}
+    assert output.report() == {
+        "ingested_events_batch": 2,
+        "ingested_events_farthest_at": "2012-04-10T00:00:00Z",
+        "ingested_events_last_id": max(records_of(output.read("ingested_events"), "event_id")),
+    }
     assert rows_of(output.read("ingested_events_quarantine").select("path", "reason")) == [
         ("b.json.gz", "undated_object")
     ]
+
+
+def test_unusual_but_valid_json_keeps_its_fields(spark, tables):
+    rest = f'"created_at":"{WHEN}","actor":{{"id":1,"id":2,"login":"ann"}},"repo":{{"url":"ann/app"}}}}\n'
+    oddities = ["[" * 1200 + "]" * 1200, '{"]":' * 200_000 + "0" + "}" * 200_000, "9" * 5000, '"\\ud800"', "1e999"]
+    broken = "[" * 200_000 + "1 2" + "]" * 200_000
+    content = gzipped(*(f'{{"odd":{value},{rest}' for value in [broken, *oddities]))
+    loaded = archive.import_archive(spark, tables(archive_files=file_rows(f=content)))
+    assert rows_of(loaded.select("pos", "login", "repo")) == [(pos, "ann", "ann/app") for pos in range(1, 6)]
+
+
+def test_archives_too_large_to_unpack_at_once(spark, tables, monkeypatch):
+    monkeypatch.setattr(splitting, "UNPACKED_AT_ONCE", 100)
+    content = gzipped(*[{"created_at": WHEN}] * 50)
+    audited = archive.archive_file_audit(spark, tables(archive_files=file_rows(cut=content[:-1], whole=content)))
+    assert rows_of(audited.select("state", "n_objects")) == [("ok", 50), ("unreadable", 0)]
+
+
+def test_zero_byte_files_in_a_folder_are_quarantined_once(spark, tmp_path, output):
+    folder = tmp_path / "a feed"
+    folder.mkdir()
+    (folder / "nothing +%.json.gz").touch()
+    for name in ("one +%", "two"):
+        (folder / f"{name}.json.gz").write_bytes(gzipped({"created_at": WHEN, "url": name}))
+        archive.import_archive(spark, "unused", output.folder, archive_dir=str(folder))
+        stream_archive_ingest(spark, "unused", output.folder, archive_dir=str(folder))
+    for table in ("archive_events", "ingested_events"):
+        assert output.read(table).count() == 2
+        quarantined = output.read(f"{table}_quarantine").select("path", "reason")
+        assert rows_of(quarantined) == [("nothing +%.json.gz", "unreadable_file")]
+    audited = archive.archive_file_audit(spark, "unused", archive_dir=str(folder))
+    assert rows_of(audited.select("state")) == [("ok",), ("ok",), ("unreadable",)]

@@ -98,3 +98,11 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert "--data-dir" in capsys.readouterr().out
+
+
+def test_the_command_line_tells_other_tools_where_a_table_is(spark, output, capsys):
+    for _ in range(2):
+        with output.run() as run:
+            run.replace("numbers", spark.range(3))
+    cli.main(["paths", "numbers", "--out-dir", output.folder])
+    assert capsys.readouterr().out == f"{output.folder}/numbers/run=2\n"

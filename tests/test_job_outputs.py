@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.operators.event_csvs import KINDS
-from forgelens.operators.events import between
+from forgelens.operators.events import between, of_type
 from forgelens.operators.graph.monthly import FOLLOWS
 from forgelens.operators.skills import skill_maps
 from forgelens.plans import (
@@ -28,7 +28,20 @@ from forgelens.plans import (
     worklists,
 )
 from forgelens.sources.outputs import MissingTableError, Run
-from tests.building import SITE, at, capture, event, follow, issue_event, issue_url, push, read_rows, tracked
+from tests.building import (
+    SITE,
+    at,
+    capture,
+    csv_records,
+    event,
+    follow,
+    issue_event,
+    issue_url,
+    push,
+    read_rows,
+    tracked,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -36,13 +49,6 @@ def exported_text(folder):
     return "".join(file.read_text(encoding="utf-8") for file in sorted(Path(folder).glob("part-*")))
 
 
-def csv_records(kind, *records):
-    return [
-        {"record_id": number, "kind": kind, "file_name": f"{kind}.csv", "record_no": number, "raw_text": record}
-        for number, record in enumerate(records, 1)
-    ]
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -136,6 +142,14 @@ def test_closers_are_exported_in_ranking_order(spark, sample_dir, output):
     assert lines == ['"user_name";"closed_issues_count"', *(f'"{name}";"{count}"' for name, count in ranking)]
 
 
+def test_labels_that_look_like_the_null_marker_read_back(spark, tables, output):
+    labels = ["\\N", "\\\\N", "N", "\\", "", None]
+    data = tables(issue_labels=[{"label_doc_id": 1, "owner": "\\N", "labels": labels}])
+    rows = enrichment.export_issue_labels(spark, data, output.folder)
+    read_back = enrichment.LABEL_CSV.read(spark, output.export_path("issue_labels_csv"), rows.schema)
+    assert_same_rows(read_back, [("\\N", None, None, None, label) for label in labels])
+
+
 def test_label_export_reads_back(spark, sample_dir, output):
     rows = enrichment.export_issue_labels(spark, sample_dir, output.folder)
     assert_same_rows(enrichment.LABEL_CSV.read(spark, output.export_path("issue_labels_csv"), rows.schema), rows)
@@ -176,7 +190,12 @@ def test_json_exports(spark, tables, output):
         "null": {},
     }
     assert exported_text(output.export_path("working_hours_csv")) == '"user_name";"hour";"timezone"\n"ann";"1";"-3"\n'
-    assert_same_rows(skill_maps(counts, entries_per_map=1).select("login", F.explode("skills")), rows_of(counts))
+    assert_same_rows(skill_maps(counts).select("login", F.explode("skills")), rows_of(counts))
+
+
+def test_a_developer_has_one_skill_map_however_large(spark):
+    counts = spark.range(100_250).selectExpr("'bot' AS login", "string(id) AS extension", "1 AS n_files")
+    assert rows_of(skill_maps(counts).select("login", F.size("skills"))) == [("bot", 100_250)]
 
 
 def test_hours_can_be_exported_from_given_json_files(spark, tmp_path):
@@ -190,7 +209,7 @@ def test_accepted_events_can_be_read_by_type_and_time(spark, tables, output):
     times = ["2012-01-31T23:59:59", "2012-02-01", "2012-03-14", "2012-03-15"]
     data = tables(archive_events=[*map(push, times), event("WatchEvent", "2012-02-02"), push("2012-02-02", "")])
     events.event_identities(spark, data, output.folder)
-    found = between(output.read("events"), "PushEvent", "2012-02-01", "2012-03-15")
+    found = between(of_type(output.read("events"), "PushEvent"), "2012-02-01", "2012-03-15")
     assert rows_of(found.select("created_at")) == [(at("2012-02-01"),), (at("2012-03-14"),)]
     assert rows_of(output.read("rejected_events").select("reject_reason")) == [("no_login",)]
 
@@ -245,7 +264,8 @@ def test_a_stopped_graph_job_goes_on_after_its_last_period(spark, tiny_dir, outp
         graphs.contribution_graph_monthly(spark, tiny_dir, output.folder, periods_per_run=20)
     finished = output.paths("contribution_edges")
     assert output.report()["contribution"] == {"through_period": 19, "complete": False}
-    resumed = graphs.contribution_graph_monthly(spark, tiny_dir, output.folder)
+    without_events = write_tables(Path(output.folder).with_name("empty"))
+    resumed = graphs.contribution_graph_monthly(spark, without_events, output.folder)
     assert_same_rows(resumed, graphs.contribution_graph_monthly(spark, tiny_dir))
     assert output.paths("contribution_edges")[:1] == finished
 
@@ -302,7 +322,7 @@ def test_malformed_records_and_wrong_headers_are_set_aside(spark, tables, output
     ]
     assert rows_of(output.read("unexpected_headers")) == [("pulls", "pulls.csv", "who,when")]
     report = output.report()["pulls"]
-    assert (report["rows"], report["missing_username"], report["last_row"]["repository"]) == (2, 1, "a/b")
+    assert (report["rows"], report["missing_username"], report["last_rows"][-1]["repository"]) == (2, 1, "a/b")
 
 
 def test_csv_files_become_the_records_they_hold(spark, sample_dir, tmp_path, output):
@@ -310,12 +330,50 @@ def test_csv_files_become_the_records_they_hold(spark, sample_dir, tmp_path, out
         (row["kind"], row["file_name"], row["record_no"], row["raw_text"])
         for row in read_rows(sample_dir, "csv_records")
     )
+    folder = tmp_path / "delivered"
+    folder.mkdir()
     for kinds in (KINDS, ["repositories"]):
         for _, name, _, record in (row for row in given if row[0] in kinds):
-            with (tmp_path / name).open("a", encoding="utf-8") as file:
+            with (folder / name).open("a", encoding="utf-8") as file:
                 file.write(record + "\n")
-        loaded = event_csvs.import_csv_files(spark, str(tmp_path), output.folder)
+        loaded = event_csvs.import_csv_files(spark, "unused", output.folder, csv_dir=str(folder))
     assert rows_of(loaded.drop("record_id")) == given
     assert rows_of(loaded.select("record_id")) == [(n + 1,) for n in range(len(given))]
     first = rows_of(archive.import_repository_list(spark, output.folder, output.folder))
     assert first and rows_of(archive.import_repository_list(spark, output.folder, output.folder)) == first
+
+
+def test_csv_files_are_cut_only_outside_quoting(spark, tables, output):
+    # Made-up files, some of them damaged on purpose.
+    contents = {
+        "pulls-1.csv": b'\xef\xbb\xbf"a\nb",c\r\n\r\n \nx"y,"z""\r\n"tail"\nlone\rreturn\xe2\x80\xa8\xff\n,"cut\noff\n',
+        "repositories.csv": b'a;"b\nc"\na,"b\nc"',
+        "pulls.csv": b"loaded before",
+        "Pulls-2.csv": b"wrong case",
+        "pushes-0.csv": b"",
+        "pushes-1.csv": b"\xef\xbb\xbf\n\r\n",
+    }
+    files = [{"file_name": name, "content": content} for name, content in contents.items()]
+    data = tables(csv_files=files, csv_records=csv_records("pulls", "old"))
+    added = rows_of(event_csvs.import_csv_files(spark, data, output.folder))
+    pulls = ['"a\nb",c', " ", 'x"y,"z""\r\n"tail"', "lone\rreturn\u2028\ufffd", ',"cut\noff\n']
+    assert [row[1:] for row in added] == [
+        *(("pulls", "pulls-1.csv", place, text) for place, text in enumerate(pulls, 1)),
+        *(("repositories", "repositories.csv", *record) for record in enumerate(['a;"b\nc"', 'a,"b', 'c"'], 1)),
+    ]
+    assert dict(rows_of(output.read("skipped_csv_files"))) == {
+        "pulls.csv": "already_loaded",
+        "Pulls-2.csv": "unknown_kind",
+        "pushes-0.csv": "zero_bytes",
+        "pushes-1.csv": "no_records",
+    }
+    assert rows_of(event_csvs.import_csv_files(spark, data, output.folder)) == added
+    assert rows_of(output.read("csv_records").select("record_id")) == [(n,) for n in range(1, 10)]
+
+
+def test_stages_report_their_outermost_rows(spark, tables, output):
+    data = tables(csv_records=csv_records("pulls", "header", *"abcde"))
+    event_csvs.normalize_event_csvs(spark, data, output.folder, preview_rows=2)
+    pulls, pushes = output.report()["pulls"], output.report()["pushes"]
+    assert [row["username"] for row in pulls["first_rows"] + pulls["last_rows"]] == list("abde")
+    assert (pushes["rows"], pushes["first_rows"], pushes["last_rows"]) == (0, [], [])
