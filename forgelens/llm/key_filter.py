@@ -18,7 +18,7 @@ _BIT_FIELDS, _BLOCK_SHIFT = (0, 6, 12, 18), 24
 
 
 class KeyFilter(NamedTuple):
-    """At most 32 MB for any number of keys. Beyond some millions it lets more strangers pass, but never misses a key."""
+    """At most 32 MB for any number of keys. Beyond some millions more strangers pass, but no key is ever missed."""
 
     blocks: np.ndarray
 

@@ -131,7 +131,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
         return F.count_if(F.col("count") == count)
 
     ratio = F.try_divide(having(1), having(1) + 2 * having(2))
-    estimates = {count: count - (count + 1) * ratio * F.try_divide(having(count + 1), having(count)) for count in (1, 2, 3)}
+    estimates = {n: n - (n + 1) * ratio * F.try_divide(having(n + 1), having(n)) for n in (1, 2, 3)}
     are_sound = all_of((estimate > 0) & (estimate < count) for count, estimate in estimates.items())
     discounts = F.when(are_sound, F.array(*estimates.values())).otherwise(F.lit(FALLBACK_DISCOUNTS))
     return counts.groupBy("language", F.size("gram").alias("length")).agg(discounts.alias("discounts"))

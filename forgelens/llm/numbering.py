@@ -24,7 +24,8 @@ def with_slots(rows: DataFrame, group: str, order: Sequence[str | Column], name:
     lane, before = unused_name(rows, "lane"), unused_name(rows, "before")
     lane_bits = (LANES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
     rank = F.xxhash64(*order)
-    laned = rows.withColumn(lane, F.struct(F.col(group).alias("of"), F.shiftright(rank, 64 - lane_bits).alias("number")))
+    number = F.shiftright(rank, 64 - lane_bits).alias("number")
+    laned = rows.withColumn(lane, F.struct(F.col(group).alias("of"), number))
     earlier = Window.partitionBy(f"{lane}.of").orderBy(f"{lane}.number")
     sizes = laned.groupBy(lane).count()
     offsets = sizes.select(lane, (F.sum("count").over(earlier) - F.col("count")).alias(before))

@@ -112,7 +112,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.decompose(read_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     sequences = packing.assign_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
-    return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket", "batch")
+    place = ["sequence_id", "offset", "bucket", "batch"]
+    return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *place)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ def _marked_positions(parcels: DataFrame, spare_first: bool) -> DataFrame:
         return marked.group_by(_PLACE, use_threads=False).aggregate([("position", "list")])
 
     marked = parcels.groupBy("bucket", "settled").applyInArrow(mark, "id long, tag int, position_list array<int>")
-    return marked.repartition(*_PLACE).groupBy(*_PLACE).agg(F.flatten(F.collect_list("position_list")).alias("positions"))
+    positions = F.flatten(F.collect_list("position_list")).alias("positions")
+    return marked.repartition(*_PLACE).groupBy(*_PLACE).agg(positions)
 
 
 def _repeats(seen: _Sightings, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +185,8 @@ def _window_parcels(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _settled_parcels(marked: _Sightings, scheme: _Scheme) -> pa.RecordBatch:
     """Repeats found within a batch need no hash any more, and are dealt out by their text."""
-    return _parcels(marked._replace(hash=np.zeros_like(marked.hash)), mix(marked.id.view(np.uint64)) % scheme.buckets, True)
+    buckets = mix(marked.id.view(np.uint64)) % scheme.buckets
+    return _parcels(marked._replace(hash=np.zeros_like(marked.hash)), buckets, settled=True)
 
 
 def _shortened(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,7 +108,8 @@ def _chunks(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Itera
         for row, text in enumerate(batch["text"].to_pylist()):
             starts = range(0, max(len(text) - overlap, 1), size)
             for number, start in enumerate(starts):
-                chunks.append((row, number, start == starts[-1], text[max(start - overlap, 0) : start + size + overlap]))
+                chunk = text[max(start - overlap, 0) : start + size + overlap]
+                chunks.append((row, number, start == starts[-1], chunk))
         rows, numbers, is_last, texts = map(list, zip(*chunks))
         columns = [*batch.drop_columns("text").take(rows).columns, pa.array(numbers, pa.int32()), is_last, texts]
         yield pa.record_batch(columns, names=["doc", "n_bytes", "chunk", "is_last", "text"])
@@ -120,7 +121,8 @@ def _encoded_chunks(
     """Each chunk's token count, and the boundaries in its two overlaps with the tokens that a splice there drops."""
     for batch in text_batches(batches):
         tokenizer = encoder.value.tokenizer
-        longest_special = max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=0)
+        special_tokens = tokenizer.get_added_tokens_decoder().values()
+        longest_special = max((len(token.content) for token in special_tokens), default=0)
         reach = overlap - longest_special - _LOOKAHEAD
         counts, heads, tails = [], [], []
         for number, text in zip(batch["chunk"].to_pylist(), batch["text"].to_pylist()):

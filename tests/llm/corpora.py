@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working and result columns.
-CLASHING_NAMES = "doc _doc key count slot lane place language kept fingerprint text_hash n_words start length id".split()
+CLASHING_NAMES = [
+    *("doc", "_doc", "key", "count", "slot", "lane", "place", "language"),
+    *("kept", "fingerprint", "text_hash", "n_words", "start", "length", "id"),
+]
 
 ODD_TEXTS = [
     None,

@@ -50,7 +50,8 @@ def test_every_shared_window_is_found(spark, as_if_large, gram_words):
         quotes = [words_of(text)[chance.randrange(3) :][: chance.randrange(25)] for _, text in chance.sample(items, 3)]
         rows.append((doc_id, " ".join(f"{prose(chance, chance.randrange(4))} {', '.join(quote)}" for quote in quotes)))
     found = contamination(spark, rows, items, gram_words=gram_words)
-    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items", "contaminated"), list(brute_force(rows, items)))
+    columns = ["doc_id", "n_words", "n_hit", "items", "contaminated"]
+    assert_same_rows(found.select(*columns), list(brute_force(rows, items)))
 
 
 def test_windows_merge_into_spans_and_never_cross_documents(spark):

@@ -64,12 +64,14 @@ def test_perplexities_follow_the_recursion(spark, monkeypatch, order, min_count)
     monkeypatch.setattr(perplexity, "SHARD_GRAMS", 400)
     monkeypatch.setattr(perplexity, "SLICE_BYTES_PER_SHARD", 20_000)
     chance = random.Random(order)
-    trusted = [(doc_id, prose(chance, 80, 300), "en") for doc_id in range(40)] + [(40, "a b a b c", None), (41, "", None)]
+    trusted = [(doc_id, prose(chance, 80, 300), "en") for doc_id in range(40)]
+    trusted += [(40, "a b a b c", None), (41, "", None)]
     rows = [(100 + place, prose(chance, 30, 600), "en") for place in range(10)] + [(110, "a b w1 c", None), trusted[0]]
     rows += [(*row, "en") for row in odd_rows()]
     plain = {lang: PlainModel([row[1] for row in trusted if row[2] == lang], order, min_count) for lang in ("en", None)}
     context = tuple(words_of(trusted[0][1])[: order - 1])
-    assert sum(plain["en"].probability((*context, word)) for word in [*plain["en"].following[()], "?"]) == pytest.approx(1)
+    vocabulary = [*plain["en"].following[()], "?"]
+    assert sum(plain["en"].probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
     scored = perplexity.score(documents(spark, rows), train(documents(spark, trusted), order, min_count))
     found = sorted(value or 0 for (value,) in rows_of(scored.select("perplexity")))

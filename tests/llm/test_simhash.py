@@ -36,7 +36,8 @@ def all_pairs_groups(values, radius):
 def brute_force(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = all_pairs_groups({value for _, value in prints}, 4)
-    first = {groups[value]: doc_id for doc_id, value in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    downwards = sorted((row for row in prints if row[0] is not None), reverse=True)
+    first = {groups[value]: doc_id for doc_id, value in downwards}
     return [(doc_id, f"{value:016x}", first.get(groups[value])) for doc_id, value in prints]
 
 

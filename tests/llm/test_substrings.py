@@ -36,7 +36,8 @@ def test_passages_of_every_length_and_alignment(spark, as_if_large, size):
     chance, rows = random.Random(size), odd_rows() if size > 3 else []
     passages = [prose(chance, 3 * size).split() for _ in range(25)] + [["ab", "cd"] * 2 * size]
     for doc_id in chance.sample(range(-100, 1000), 250):
-        quotes = (words[chance.randrange(size) :][: size + chance.randrange(-2, 4)] for words in chance.choices(passages, k=3))
+        quoted = chance.choices(passages, k=3)
+        quotes = (words[chance.randrange(size) :][: size + chance.randrange(-2, 4)] for words in quoted)
         rows.append((doc_id, " ".join(f"{prose(chance, chance.randrange(15))} {' '.join(quote)}" for quote in quotes)))
     rows += [(None, rows[-1][1]), rows[-2]]
     found = remove_repeated_passages(documents(spark, rows, partitions=5), size).drop("removed")
