@@ -21,12 +21,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

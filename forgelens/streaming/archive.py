@@ -59,9 +59,10 @@ def stream_extend_event_store(
     store = Sink(Output(spark, out_dir), "archive_events", poll_seconds)
     output, totals = store.output, Sink(store.output, "contributions")
     if not output.has(store.table):
-        copied, last_id = read_table(spark, data_dir, "archive_events"), F.greatest(F.max("event_id"), F.lit(0))
-        with output.run() as run, run.measuring(copied, last_copied_id=last_id, archive_events_last_id=last_id) as rows:
-            run.append(store.table, with_partitions(rows), EVENT_PARTITIONS)
+        with output.run() as run:
+            run.append(store.table, with_partitions(read_table(spark, data_dir, "archive_events")), EVENT_PARTITIONS)
+            last_id = run.written(store.table).agg(F.max("event_id")).first()[0] or 0
+            run.report(last_copied_id=last_id, archive_events_last_id=last_id)
     if "last_copied_id" not in output.report():
         raise ValueError(f"another job wrote {store.table} to {output.folder}; use a new out_dir")
     query = partial(teams.contribution_totals, gained_after=output.report()["last_copied_id"])
@@ -77,8 +78,13 @@ def stream_extend_event_store(
 def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run) -> None:
     """Copies of an event share its time, so they are looked for only in the months that the batch touches."""
     output, quarantine, last_id = sink.output, f"{sink.table}_quarantine", f"{sink.table}_last_id"
-    months = F.collect_set(calendar_month("created_at"))
-    pieces, figures = materialize_measuring(split_into_pieces(files), months=months, **sink.farthest("created_at"))
+    ids_used = output.report().get(last_id, 0)
+    pieces, figures = materialize_measuring(
+        split_into_pieces(files),
+        months=F.collect_set(calendar_month("created_at")),
+        **{last_id: ids_used + F.count_if(F.col("kind") == "object")},
+        **sink.farthest("created_at"),
+    )
     in_touched_months = F.col("month").isin(figures.pop("months"))
     new, rejects = archive.distinct_objects(pieces), archive.rejects(pieces)
     if f"{sink.table}_batch" in output.report():
@@ -86,9 +92,7 @@ def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run) ->
     if archive_dir is not None:
         unreported = output.unseen(quarantine, empty_downloads(files.sparkSession, archive_dir), ["path"])
         rejects = rejects.union(archive.rejects(split_into_pieces(unreported)))
-    ids_used = output.report().get(last_id, 0)
-    numbered = with_partitions(with_serial_ids(materialize(new), "path", "pos", "event_id", after=ids_used))
-    with run.measuring(numbered, **{last_id: F.greatest(F.max("event_id"), F.lit(ids_used))}) as events:
-        run.append(sink.table, events, EVENT_PARTITIONS)
+    numbered = with_serial_ids(materialize(new), "path", "pos", "event_id", after=ids_used)
+    run.append(sink.table, with_partitions(numbered), EVENT_PARTITIONS)
     run.append(quarantine, rejects)
     run.report(**figures)

@@ -31,6 +31,10 @@ def follow_events(
     """Run a ``query`` of resolved events over the growing event store, and return the sink's table."""
     store = find_table(sink.output.spark, data_dir, "archive_events")
     sink.follow(store, lambda: query(resolve(store.stream(files_per_batch))), write_batch)
+    if not sink.output.has(sink.table):
+        # A store without files gives no batch at all.
+        with sink.output.run() as run:
+            write_batch(query(resolve(store.read().limit(0))), run)
     return sink.output.read(sink.table)
 
 

@@ -6,7 +6,7 @@ import gzip
 import io
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import pytest
@@ -15,9 +15,10 @@ from hypothesis import strategies as st
 
 from forgelens.plans import archive
 from forgelens.plans.repos import repo_activity
+from forgelens.plans.study import tracked_archive_study
 from forgelens.sources import splitting
 from forgelens.sources.splitting import split_values
-from forgelens.streaming.archive import stream_archive_ingest
+from forgelens.streaming.archive import stream_archive_ingest, stream_extend_event_store
 from tests.building import SITE, at, file_rows, gzipped, read_rows, tracked
 from tests.comparing import assert_same_rows, records_of, rows_of
 
@@ -67,6 +68,11 @@ def login_of(document):
     return first_text(document, "actor.login", "payload.actor", "actor_attributes.login", "actor")
 
 
+def repo_of(document):
+    url = first_text(document, "repo.url", "repository.url", "head.repo.url", "payload.repo")
+    return next(iter(re.findall(r"[^/]+/[^/]+\Z", url or "")), None)
+
+
 @pytest.fixture(scope="module")
 def dated_objects(sample_dir):
     """(path, pos, time, document, text) of every dated object in the supplied archives."""
@@ -99,10 +105,6 @@ def test_chunk_boundaries_do_not_matter(text, chunk):
 
 
 def test_import_of_all_events(spark, sample_dir, dated_objects):
-    def repo_of(document):
-        url = first_text(document, "repo.url", "repository.url", "head.repo.url", "payload.repo")
-        return next(iter(re.findall(r"[^/]+/[^/]+\Z", url or "")), None)
-
     expected = [
         (path, pos, field(doc, "type"), time, login_of(doc), repo_of(doc)) for path, pos, time, doc, _ in dated_objects
     ]
@@ -134,6 +136,26 @@ def test_streamed_import_stores_each_text_once(spark, sample_dir, dated_objects)
     assert_same_rows(stream_archive_ingest(spark, sample_dir), expected)
 
 
+def test_the_extended_store_gains_each_contribution_once(spark, sample_dir, dated_objects, tables):
+    distinct = {text: doc for *_, doc, text in dated_objects if field(doc, "type") in ("PushEvent", "PullRequestEvent")}
+    gained = Counter((repo_of(doc), login_of(doc)) for doc in distinct.values())
+    data = f"archive_files={sample_dir}/archive_files,{tables()}"
+    found = stream_extend_event_store(spark, data).select("repo", "login", "n_gained")
+    assert_same_rows(found, [(*pair, count) for pair, count in gained.items() if all(pair)])
+
+
+def test_the_study_counts_the_star_observations_of_tracked_events(spark, sample_dir, dated_objects):
+    urls, seen = {row["repository_url"] for row in read_rows(sample_dir, "tracked_repos")}, defaultdict(list)
+    markers = {"IssuesEvent": "/issues", "PushEvent": "/compare", "WatchEvent": "\0"}
+    for _, _, time, doc, _ in dated_objects:
+        marker, stars = markers.get(field(doc, "type")), field(doc, "repository.stargazers", int)
+        names = [field(doc, f"repository.{name}") for name in ("url", "owner", "name")]
+        if marker and (field(doc, "url") or "").split(marker)[0] in urls and None not in [*names, stars]:
+            seen[names[0]].append((time, stars))
+    found = tracked_archive_study(spark, sample_dir).select("repository_url", "n_star_observations", "stars").dropna()
+    assert_same_rows(found, [(url, len(counts), max(counts)[1]) for url, counts in seen.items()])
+
+
 def test_audit_and_quarantine_of_damaged_files(spark, tables, output):
     good = {"type": "PushEvent", "created_at": WHEN}
     data = tables(
@@ -255,8 +277,9 @@ def test_overlapping_files_arriving_over_time(spark, tmp_path, output):
     assert output.report() == {
         "ingested_events_batch": 2,
         "ingested_events_farthest_at": "2012-04-10T00:00:00Z",
-        "ingested_events_last_id": max(records_of(output.read("ingested_events"), "event_id")),
+        "ingested_events_last_id": 8,
     }
+    assert set(records_of(output.read("ingested_events"), "event_id")) < set(range(1, 9))
     assert rows_of(output.read("ingested_events_quarantine").select("path", "reason")) == [
         ("b.json.gz", "undated_object")
     ]

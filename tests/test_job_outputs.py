@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+from fnmatch import fnmatchcase
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -371,6 +372,33 @@ def test_csv_files_are_cut_only_outside_quoting(spark, tables, output):
     assert rows_of(output.read("csv_records").select("record_id")) == [(n,) for n in range(1, 10)]
 
 
+def plain_records(text, separator):
+    """Cut a file into records one character at a time."""
+    records, state = [""], "cell start"
+    for character in text:
+        if state == "quoted":
+            state = "after quote" if character == '"' else state
+        elif character == "\n":
+            records[-1:], state = [records[-1].removesuffix("\r"), ""], "cell start"
+            continue
+        else:
+            opens = character == '"' and state != "plain"
+            state = "quoted" if opens else "cell start" if character == separator else "plain"
+        records[-1] += character
+    return filter(None, records)
+
+
+def test_supplied_csv_files_match_a_plain_reader(spark, sample_dir):
+    loaded, expected = {row["file_name"] for row in read_rows(sample_dir, "csv_records")}, []
+    for file in read_rows(sample_dir, "csv_files"):
+        name, text = file["file_name"], file["content"].decode("utf-8-sig", "replace")
+        for kind in [*KINDS, "repositories"]:
+            if name not in loaded and (name == f"{kind}.csv" or fnmatchcase(name, f"{kind}-*.csv")):
+                records = plain_records(text, ";" if kind == "repositories" else ",")
+                expected += [(kind, name, *record) for record in enumerate(records, 1)]
+    assert_same_rows(event_csvs.import_csv_files(spark, sample_dir).drop("record_id"), expected)
+
+
 def test_stages_report_their_outermost_rows(spark, tables, output):
     data = tables(csv_records=csv_records("pulls", "header", *"abcde"))
     event_csvs.normalize_event_csvs(spark, data, output.folder, preview_rows=2)
