@@ -27,24 +27,19 @@ def page_facts(pages: DataFrame, *facts: str, needed_by: DataFrame | None = None
         return stored.select("url", "facts.*")
     if needed_by is not None:
         pages = only_latest(pages, needed_by, "url")
-    page, block = F.col("page"), F.col("block")
-    closed = present("closed_at", "closed_by")
-    read = (
-        pages.withColumn("page", markup.rendered("html"))
-        .withColumn("block", markup.closing_block(page))
-        .withColumns({"closed_at": markup.first_time(block), "closed_by": markup.first_author(block)})
-        .withColumns(
-            {
-                "web_fetched": F.lit(True),
-                "web_start_date": markup.first_time(page),
-                "web_opened_author": markup.first_author(page),
-                "web_closed_date": F.when(closed, F.col("closed_at")),
-                "web_closed_author": F.when(closed, F.col("closed_by")),
-                "labels": markup.label_texts(page),
-            }
-        )
-    )
-    return latest_answers(read, "url", *facts)
+    read, page, block = pages.withColumn("page", markup.rendered("html")), F.col("page"), F.col("block")
+    if set(facts) & set(CLOSING_FACTS):
+        closing = {"closed_at": markup.first_time(block), "closed_by": markup.first_author(block)}
+        read = read.withColumn("block", markup.closing_block(page)).withColumns(closing)
+    readers = {
+        "web_fetched": lambda: F.lit(True),
+        "web_start_date": lambda: markup.first_time(page),
+        "web_opened_author": lambda: markup.first_author(page),
+        "web_closed_date": lambda: F.when(present("closed_by"), F.col("closed_at")),
+        "web_closed_author": lambda: F.when(present("closed_at"), F.col("closed_by")),
+        "labels": lambda: markup.label_texts(page),
+    }
+    return latest_answers(read, "url", *(readers[name]().alias(name) for name in facts))
 
 
 def unenriched(stored: DataFrame) -> DataFrame:
