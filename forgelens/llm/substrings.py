@@ -111,16 +111,15 @@ def _marked_positions(parcels: DataFrame, spare_first: bool) -> DataFrame:
         seen = _Sightings(*(bucket[name].combine_chunks().flatten().to_numpy() for name in _Sightings._fields))
         if not bucket["settled"][0].as_py():
             seen = seen.take(_repeats(seen, spare_first)[0])
-        marked = pa.table({"id": seen.id, "tag": seen.tag, "position": seen.position})
-        return marked.group_by(_PLACE, use_threads=False).aggregate([("position", "list")])
+        return pa.table({"id": seen.id, "tag": seen.tag, "position": seen.position})
 
-    marked = parcels.groupBy("bucket", "settled").applyInArrow(mark, "id long, tag int, position_list array<int>")
-    positions = F.flatten(F.collect_list("position_list")).alias("positions")
+    marked = parcels.groupBy("bucket", "settled").applyInArrow(mark, "id long, tag int, position int")
+    positions = F.collect_list("position").alias("positions")
     return marked.repartition(*_PLACE).groupBy(*_PLACE).agg(positions)
 
 
 def _repeats(seen: _Sightings, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The sightings to mark, and a mask of one earliest sighting for every hash."""
+    """The sightings to mark, in their given order, and a mask of one earliest sighting for every hash."""
     groups = pa.array(seen.hash).dictionary_encode().indices.to_numpy()
     is_earliest = np.bincount(groups)[groups] == 1
     shared = np.flatnonzero(~is_earliest)
@@ -130,7 +129,7 @@ def _repeats(seen: _Sightings, spare_first: bool) -> tuple[np.ndarray, np.ndarra
     if spare_first:
         earliest = shared[leads][np.cumsum(leads) - 1]
         shared = shared[np.any([column[shared] != column[earliest] for column in seen], axis=0)]
-    return shared, is_earliest
+    return np.sort(shared), is_earliest
 
 
 def _parcels(seen: _Sightings, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
