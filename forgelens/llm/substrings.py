@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,6 @@ MIN_ANCHOR_WORDS = 8
 # The text hashed at a time, and the text whose hashes make one bucket, which is what a task holds at once.
 BATCH_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
-BUCKETS_PER_PARTITION = 2
 
 # A text's place in the corpus: its id, and a tag that tells apart texts with the same id.
 _PLACE = ["id", "tag"]
@@ -83,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     if window_words < 1:
         raise ValueError("a window needs a word")
     period = max(period for period in COVERS if window_words - period + 1 >= min(window_words, MIN_ANCHOR_WORDS))
-    buckets = max(math.ceil(total_bytes(docs) / BUCKET_BYTES), BUCKETS_PER_PARTITION * shuffle_partitions(docs))
+    buckets = max(math.ceil(total_bytes(docs) / BUCKET_BYTES), shuffle_partitions(docs))
     scheme = _Scheme(window_words, period, buckets)
 
     doc_id, stand_in = F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + (1 << 62)
@@ -92,32 +92,36 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
 
     # The two joins take the same columns in the same way, so Spark shuffles the texts only once.
     anchors = texts.mapInArrow(partial(_anchor_parcels, scheme), _parcel_schema("int"))
-    anchored = texts.join(_marked_positions(anchors, spare_first=False), _PLACE, "left")
+    anchored = texts.join(_marked_positions(anchors, scheme, spare_first=False), _PLACE, "left")
     windows = anchored.mapInArrow(partial(_window_parcels, scheme), _parcel_schema("bigint"))
-    judged = texts.join(_marked_positions(windows, spare_first=True), _PLACE, "left")
+    judged = texts.join(_marked_positions(windows, scheme, spare_first=True), _PLACE, "left")
     result = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text binary"
     return judged.mapInArrow(partial(_shortened, scheme), result).withColumn("text", F.col("text").cast("string"))
 
 
 def _parcel_schema(hash_type: str) -> str:
     """A batch's sightings for one bucket travel as one row of arrays, at a third of the cost of a row each."""
-    return f"bucket long, settled boolean, hash array<{hash_type}>, id array<long>, tag array<int>, position array<int>"
+    return f"bucket int, settled boolean, hash array<{hash_type}>, id array<long>, tag array<int>, position array<int>"
 
 
-def _marked_positions(parcels: DataFrame, spare_first: bool) -> DataFrame:
+def _marked_positions(parcels: DataFrame, scheme: _Scheme, spare_first: bool) -> DataFrame:
     """Per text, the ``positions`` of hashes that were seen more than once, with or without the first sighting."""
 
     def mark(bucket: pa.Table) -> pa.Table:
-        seen = _Sightings(*(bucket[name].combine_chunks().flatten().to_numpy() for name in _Sightings._fields))
-        if not bucket["settled"][0].as_py():
-            seen = seen.take(_repeats(seen, spare_first)[0])
-        return pa.table({"id": seen.id, "tag": seen.tag, "position": seen.position})
+        settled, seen = (_unpacked(bucket.filter(pc.field("settled") == flag)) for flag in (True, False))
+        marked = _Sightings(*map(np.concatenate, zip(settled, seen.take(_repeats(seen, spare_first)[0]))))
+        return pa.table(marked._asdict()).drop_columns("hash")
 
-    marked = parcels.groupBy("bucket", "settled").applyInArrow(mark, "id long, tag int, position int")
+    by_bucket = parcels.repartitionById(scheme.buckets, "bucket").groupBy("bucket")
+    marked = by_bucket.applyInArrow(mark, "id long, tag int, position int")
     positions = F.collect_list("position").alias("positions")
     return marked.repartition(*_PLACE).groupBy(*_PLACE).agg(positions)
 
 
+def _unpacked(parcels: pa.Table) -> _Sightings:
+    return _Sightings(*(parcels[name].combine_chunks().flatten().to_numpy() for name in _Sightings._fields))
+
+
 def _repeats(seen: _Sightings, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """The sightings to mark, in their given order, and a mask of one earliest sighting for every hash."""
     groups = pa.array(seen.hash).dictionary_encode().indices.to_numpy()
@@ -134,7 +138,7 @@ def _repeats(seen: _Sightings, spare_first: bool) -> tuple[np.ndarray, np.ndarra
 
 def _parcels(seen: _Sightings, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int64)
+    buckets = buckets[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
     offsets = pa.array(np.append(firsts, len(order)), pa.int32())
     lists = {name: pa.ListArray.from_arrays(offsets, column) for name, column in seen.take(order)._asdict().items()}
