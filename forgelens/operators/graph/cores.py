@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import degrees, neighbours
-from forgelens.operators.skew import RepeatedJoin
+from forgelens.operators.skew import RepeatedJoin, skew_join
 from forgelens.sources.scratch import LoopState, materialize
 
 
@@ -16,23 +16,27 @@ def core_numbers(links: DataFrame) -> DataFrame:
     Starting from the degrees, every node repeatedly takes the h-index of its neighbours' values;
     this only ever lowers them and stops at the core numbers (Lü et al., Nature Communications 2016).
     The h-index is read off a histogram, so a hub's neighbours are never gathered in one task.
+    After the first step only the neighbours of nodes that were lowered are worked on.
     """
     adjacent = materialize(neighbours(links))
-    total = F.sum("core_number")
-    nodes = LoopState(degrees(adjacent).withColumn("core_number", F.col("degree")), total=total)
+    start = degrees(adjacent).withColumns({"core_number": F.col("degree"), "lowered": F.lit(True)})
+    nodes = LoopState(start, lowered=F.count("*"))
     at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("value")))
-    before = None
-    with RepeatedJoin(adjacent, ["neighbour"]) as around:
-        while nodes.figures != before:
-            before = nodes.figures
+    changes = {"lowered": F.col("h_index") < F.col("core_number"), "core_number": F.least("h_index", "core_number")}
+    with RepeatedJoin(adjacent, ["node"]) as around:
+        edges = adjacent
+        while nodes.figures["lowered"]:
             values = nodes.rows.select(F.col("node").alias("neighbour"), F.col("core_number").alias("value"))
-            lowered = (
-                around.join(values)
+            indices = (
+                skew_join(edges, values, ["neighbour"])
                 .groupBy("node", "value")
                 .agg(F.count("*").alias("neighbours"))
                 .withColumn("at_least", at_least)
                 .groupBy("node")
-                .agg(F.sum("neighbours").alias("degree"), F.max(F.least("value", "at_least")).alias("core_number"))
+                .agg(F.max(F.least("value", "at_least")).alias("h_index"))
             )
-            nodes.update(lowered, total=total)
-    return nodes.rows.withColumnRenamed("node", "login")
+            updated = nodes.rows.join(indices, "node", "left").withColumns(changes).drop("h_index")
+            nodes.update(updated, lowered=F.count_if("lowered"))
+            affected = around.join(nodes.rows.where("lowered").select("node")).select(F.col("neighbour").alias("node"))
+            edges = around.join(affected.distinct(), sized_like=nodes.rows)
+    return nodes.rows.drop("lowered").withColumnRenamed("node", "login")
