@@ -1,4 +1,7 @@
-"""Decoding HTML character references as HTML 5 does, each one on its own."""
+"""Decoding HTML character references as HTML 5 does, each one on its own.
+
+The expression is SQL text, because building it call by call would take longer than small jobs run.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +11,48 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgelens.functions.values import let
+# All names as one text. It is searched from the end, where the short, common ones stand.
+_NAMES = "".join(f"\x01&{name}={html5[name]}" for name in sorted(html5, key=len, reverse=True))
 
 # A few old names need no semicolon; the longest that fits counts.
 _BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
-_NUMBER = r"^&#(?:[0-9]++|[xX]\p{XDigit}++);?"
-_REPLACEMENT = 0xFFFD
+_NUMBER = "^&#(?:[0-9]++|[xX][0-9a-fA-F]++);?"
 
 # Numbers from 128 to 159 mean the characters of Windows-1252.
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
+# Each of these gives the meaning of `found`; an unknown name has none.
+_OF_NAME = "nullif(substring_index(substring_index(names, char(1) || found || '=', -1), char(1), 1), '')"
+_OF_NUMBER = f"""
+    transform(
+        transform(
+            array(regexp_replace(found, '^&#[xX]?0*|;', '')),
+            digits -> if(length(digits) BETWEEN 1 AND 7, int(conv(digits, if(found ILIKE '%x%', 16, 10), 10)), NULL)),
+        point -> CASE
+            WHEN point BETWEEN 128 AND 159 THEN substr('{_WINDOWS_CHARACTERS}', point - 127, 1)
+            WHEN point < {0xD800} OR point BETWEEN {0xE000} AND {0x10FFFF}
+                THEN decode(unhex('0000FEFF' || lpad(hex(point), 8, '0')), 'UTF-32')
+            ELSE '\N{REPLACEMENT CHARACTER}'
+        END)[0]"""
+
+# A `piece` may begin with a reference and holds no other.
+_DECODED_PIECE = f"""
+    coalesce(
+        get(array_compact(transform(
+            array(
+                regexp_extract(piece, '{_NUMBER}|^&[0-9A-Za-z]++;', 0),
+                regexp_extract(piece, '^&(?:{_BARE_NAMES})', 0)),
+            found -> CASE WHEN found LIKE '&#%' THEN {_OF_NUMBER} WHEN found != '' THEN {_OF_NAME} END
+                || substr(piece, length(found) + 1))), 0),
+        piece)"""
+
+_DECODED = f"""
+    (whole, names) -> if(
+        contains(whole, '&'),
+        array_join(transform(regexp_extract_all(whole, '&[^&]*+|[^&]++', 0), piece -> {_DECODED_PIECE}), ''),
+        whole)"""
+
 
 def decoded(text: Column) -> Column:
     """The text with its references decoded. Unknown names stay, and impossible numbers become U+FFFD."""
-    pieces = F.transform(F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0), _with_first_decoded)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
-
-
-def _with_first_decoded(piece: Column) -> Column:
-    """Text that may begin with a reference and holds no other."""
-
-    def replaced(reference: Column, meaning: Column) -> Column:
-        return F.concat(meaning, F.substr(piece, F.length(reference) + 1))
-
-    names = F.array(F.regexp_extract(piece, r"^&\w++;", 0), F.regexp_extract(piece, f"^&(?:{_BARE_NAMES})", 0))
-    by_name = F.array_compact(F.transform(names, lambda name: replaced(name, F.try_element_at(_meanings(), name))))
-    by_number = let(F.regexp_extract(piece, _NUMBER, 0), lambda number: replaced(number, _character(number)))
-    return F.coalesce(F.when(piece.rlike(_NUMBER), by_number).when(piece.startswith("&"), F.get(by_name, 0)), piece)
-
-
-def _meanings() -> Column:
-    """All names of HTML 5 as a constant map. Spark searches it from the front, where the short, common ones stand."""
-    entries = "\x01".join(f"&{name}\x02{html5[name]}" for name in sorted(html5, key=len))
-    return F.str_to_map(F.lit(entries), F.lit("\x01"), F.lit("\x02"))
-
-
-def _character(reference: Column) -> Column:
-    digits = F.regexp_replace(reference, "^&#[xX]?0*|;", "")
-    value = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
-    number = F.when(F.length(digits).between(1, 7), value.cast("int"))
-    code = F.when((number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF), number).otherwise(_REPLACEMENT)
-
-    def as_text(point: Column) -> Column:
-        plain = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(point), 8, "0"))), "UTF-32")
-        windows = F.substr(F.lit(_WINDOWS_CHARACTERS), point - 127, F.lit(1))
-        return F.when(point.between(128, 159), windows).otherwise(plain)
-
-    return let(code, as_text)
+    return F.call_function("zip_with", F.array(text), F.array(F.lit(_NAMES)), F.expr(_DECODED))[0]
