@@ -92,6 +92,15 @@ def test_thresholds_are_per_language_and_need_evidence(spark, as_if_large):
     assert thresholds["plain"] < thresholds[None] and thresholds["unseen"] is None
 
 
+def test_the_training_text_grows_with_the_trusted_text(spark):
+    sizes = {"rare": 5, "some": 20, "much": 100, None: 420}
+    rows = [(doc_id, "text", lang) for lang, size in sizes.items() for doc_id in range(size)]
+    docs = documents(spark, [*rows, rows[0], (None, "text", "rare")])
+    split = perplexity.split_trusted(docs, docs, base_documents=10, training_stride=4)
+    counts = split.groupBy("language").agg(F.count("*"), F.count_if("trains")).drop("language")
+    assert sorted(rows_of(counts)) == [(5, 3), (20, 10), (100, 30), (420, 110)]
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert perplexity.classify_quality(nothing, nothing).count() == 0
