@@ -7,6 +7,10 @@ Each language and order has three discounts, for counts of 1, 2 and more. Below
 uniform distribution over the vocabulary and one unknown word. A document is one sequence, with begin
 marks that fill the first context and an end mark that is predicted like a word.
 
+Most n-grams occur once and are pruned, so only repeated ones are tabulated. Nothing is lost by that: the
+distinct words before an n-gram are its occurrences less the repeats of its extensions, and the n-grams
+seen once are as many as the positions that repeated ones leave over.
+
 All tables stay on Spark. Frequent words and contexts are combined before each shuffle and salted in joins.
 """
 
@@ -18,14 +22,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import all_of
+from forgelens.llm.broadcasting import broadcast
 from forgelens.llm.documents import in_small_batches, whole_text
-from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, text_batches
+from forgelens.llm.key_filter import KeyFilter
+from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, rolling_hashes, text_batches
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import materialize, materialize_measuring
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -66,6 +73,11 @@ def marked_tokens(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.nda
     return mix(tokens + np.repeat(batch["language"].to_numpy().view(np.uint64), lengths)), lengths
 
 
+def gram_key() -> Column:
+    """The rolling hash of the tokens in ``gram``, under which tasks look it up."""
+    return F.arrow_udf(_gram_keys, "bigint")("gram").alias("key")
+
+
 def train(texts: DataFrame, order: int = 3, min_count: int = 2) -> Model:
     """Estimate the model from all rows of (lang, text), however many. Null is a language like any other.
 
@@ -74,22 +86,19 @@ def train(texts: DataFrame, order: int = 3, min_count: int = 2) -> Model:
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    counts = _counts(in_small_batches(texts), order)
+    texts = materialize(in_small_batches(texts).select(language_key(), whole_text().alias("text")))
+    listed = _listed_grams(texts, order, min(min_count, 2))
+    counts = materialize(_counts(listed, order))
     count, length = F.col("count"), F.size("gram")
-    discounted = skew_join(counts.withColumn("length", length), materialize(_discounts(counts)), ["language", "length"])
-    is_kept = (length == 1) | (F.col("occurrences") >= min_count)
-    mass = F.when(is_kept, count - F.element_at("discounts", F.least(count, F.lit(3)).cast("int")))
-    discounted = discounted.select(*counts.columns, F.slice("gram", 1, length - 1).alias("context"), mass.alias("mass"))
-
-    contexts = discounted.groupBy("language", "context").agg(
-        F.sum("count").alias("total"),
-        (1 - F.sum("mass") / F.sum("count")).alias("backoff"),
-        F.count("*").alias("continuations"),
-        F.sum("occurrences").alias("occurrences"),
-    )
-    contexts = materialize(contexts.where(F.col("backoff").isNotNull()))
-    kept = skew_join(discounted.where(is_kept), contexts.drop("occurrences"), ["language", "context"])
-    gains = _gains(materialize(kept.drop("language", "context", "count")), order)
+    kept = counts.where((length == 1) | (F.col("occurrences") >= min_count)).withColumn("length", length)
+    kept = skew_join(kept, materialize(_discounts(counts)), ["language", "length"])
+    mass = count - F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+    context = F.slice("gram", 1, length - 1).alias("context")
+    kept = kept.select("language", "gram", "occurrences", context, mass.alias("mass"))
+
+    contexts = materialize(_contexts(listed, kept, order))
+    kept = skew_join(kept, contexts.drop("occurrences"), ["language", "context"])
+    gains = _gains(materialize(kept.drop("language", "context")), order)
 
     backoffs = contexts.select(F.col("context").alias("gram"), "occurrences", F.ln("backoff").alias("weight"))
     grams = gains.unionByName(backoffs.where(F.size("gram") > 0)).groupBy("gram")
@@ -101,40 +110,100 @@ def train(texts: DataFrame, order: int = 3, min_count: int = 2) -> Model:
     )
 
 
-def _longest_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gram_keys(grams: pa.Array) -> pa.Array:
+    lengths = grams.value_lengths().to_numpy()
+    tokens, starts = grams.flatten().to_numpy().view(np.uint64), bounds_of(lengths)[:-1]
+    keys = np.zeros(len(grams), np.uint64)
+    for length in np.unique(lengths).tolist():
+        keys[lengths == length] = rolling_hashes(tokens, length)[starts[lengths == length]]
+    return pa.array(keys.view(np.int64))
+
+
+def _candidates(
+    order: int, length: int, shorter: Broadcast[KeyFilter] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The n-grams of a length whose prefix and suffix may both be among the ``shorter`` ones."""
+    first_end = order - 1 if length == order else order - 2
     for batch in text_batches(batches):
         tokens, lengths = marked_tokens(batch, order)
-        predicted = lengths - order + 1
-        starts = ranges(bounds_of(lengths)[:-1], predicted)
-        columns = {f"word_{place}": tokens[starts + place].view(np.int64) for place in range(order)}
-        yield pa.record_batch({"language": np.repeat(batch["language"].to_numpy(), predicted), **columns})
-
-
-def _counts(texts: DataFrame, order: int) -> DataFrame:
-    """(language, gram, occurrences, count) for all orders, each derived from the next higher one."""
-    words = [f"word_{place}" for place in range(order)]
-    schema = ", ".join(f"{name} bigint" for name in ["language", *words])
-    seen = texts.select(language_key(), whole_text().alias("text")).mapInArrow(partial(_longest_grams, order), schema)
-    level, levels = seen.groupBy("language", *words).count().withColumn("occurrences", F.col("count")), []
-    for dropped in range(order):
-        level = materialize(level)
-        levels.append(level.select("language", F.array(*words[dropped:]).alias("gram"), "occurrences", "count"))
-        shorter = level.groupBy("language", *words[dropped + 1 :])
-        level = shorter.agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("count"))
+        owners, ends = np.repeat(np.arange(len(lengths)), lengths - first_end), ranges(first_end, lengths - first_end)
+        starts = bounds_of(lengths)[owners] + ends - length + 1
+        columns = {"language": batch["language"].take(owners), "is_predicted": ends >= order - 1}
+        columns |= {f"word_{place}": tokens[starts + place].view(np.int64) for place in range(length)}
+        if shorter is None:
+            yield pa.record_batch(columns)
+        else:
+            is_held = shorter.value.may_hold(rolling_hashes(tokens, length - 1))
+            yield pa.record_batch(columns).filter(is_held[starts] & is_held[starts + 1])
+
+
+def _listed_grams(texts: DataFrame, order: int, least: int) -> DataFrame:
+    """(language, gram, is_predicted, occurrences) of all words and of the n-grams that occur ``least`` times or more.
+
+    An n-gram is no more frequent than its prefix and suffix, so each length narrows the search for the next
+    (Agrawal and Srikant, 1994). Runs of begin marks are listed too, as contexts that are not predicted.
+    """
+    levels, shorter, is_frequent = [], None, F.col("occurrences") >= least
+    for length in range(1, order + 1):
+        words = [f"word_{place}" for place in range(length)]
+        schema = ", ".join(["language bigint, is_predicted boolean", *(f"{word} bigint" for word in words)])
+        seen = texts.mapInArrow(partial(_candidates, order, length, shorter), schema)
+        level = seen.groupBy(*seen.columns).agg(F.count("*").alias("occurrences"))
+        level = level.select("language", F.array(*words).alias("gram"), "is_predicted", "occurrences")
+        level, found = materialize_measuring(level.where(is_frequent | (length == 1)), count=F.count_if(is_frequent))
+        levels.append(level)
+        if length < order:
+            frequent = level.where(is_frequent).select(gram_key())
+            shorter = broadcast(texts.sparkSession, KeyFilter.of(frequent, "key", found["count"]))
     return reduce(DataFrame.union, levels)
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """(language, length, discounts), from how many n-grams have each of the counts 1 to 4."""
+def _counts(listed: DataFrame, order: int) -> DataFrame:
+    """(language, gram, occurrences, count) of the predicted n-grams."""
+    predicted, length, occurrences = listed.where("is_predicted"), F.size("gram"), F.col("occurrences")
+    own = predicted.select("language", "gram", occurrences, occurrences.alias("count"))
+    repeats = predicted.where(length > 1).select("language", F.slice("gram", 2, order), F.lit(0), 1 - occurrences)
+    shorter = own.where(length < order).union(repeats).groupBy("language", "gram")
+    return own.where(length == order).union(shorter.agg(F.sum(occurrences), F.sum("count")))
 
-    def having(count: int) -> Column:
-        return F.count_if(F.col("count") == count)
 
-    ratio = F.try_divide(having(1), having(1) + 2 * having(2))
-    estimates = {n: n - (n + 1) * ratio * F.try_divide(having(n + 1), having(n)) for n in (1, 2, 3)}
+def _contexts(listed: DataFrame, kept: DataFrame, order: int) -> DataFrame:
+    """(language, context, total, backoff, continuations, occurrences) for the contexts of the ``kept`` n-grams.
+
+    The total includes the pruned n-grams: it is the context's occurrences less the repeats of the n-grams
+    that enclose it. The empty context occurs before every word.
+    """
+    predicted, length, occurrences = listed.where("is_predicted"), F.size("gram"), F.col("occurrences")
+    own = listed.where(length < order).select("language", "gram", occurrences, occurrences.alias("total"))
+    words = predicted.where(length == 1).select("language", F.slice("gram", 1, 0), occurrences, occurrences)
+    repeats = predicted.where(length > 1).select("language", F.slice("gram", 2, length - 2), F.lit(0), 1 - occurrences)
+    totals = own.union(words).union(repeats).withColumnRenamed("gram", "context")
+    parts = totals.unionByName(kept.select("language", "context", "mass"), allowMissingColumns=True)
+    contexts = parts.groupBy("language", "context").agg(
+        F.sum("total").alias("total"),
+        (1 - F.sum("mass") / F.sum("total")).alias("backoff"),
+        F.count("mass").alias("continuations"),
+        F.sum(occurrences).alias("occurrences"),
+    )
+    return contexts.where(F.col("continuations") > 0)
+
+
+def _discounts(counts: DataFrame) -> DataFrame:
+    """(language, length, discounts), from how many n-grams have each of the counts 1 to 4.
+
+    The window sees one row per length.
+    """
+    tallies = (F.count_if(F.col("count") == count).alias(f"having_{count}") for count in (1, 2, 3, 4))
+    levels = counts.groupBy("language", F.size("gram").alias("length"))
+    levels = levels.agg(F.sum("occurrences").alias("covered"), *tallies)
+    having = {count: F.col(f"having_{count}") for count in (1, 2, 3, 4)}
+    having[1] += F.max("covered").over(Window.partitionBy("language")) - F.col("covered")
+
+    ratio = F.try_divide(having[1], having[1] + 2 * having[2])
+    estimates = {n: n - (n + 1) * ratio * F.try_divide(having[n + 1], having[n]) for n in (1, 2, 3)}
     are_sound = all_of((estimate > 0) & (estimate < count) for count, estimate in estimates.items())
     discounts = F.when(are_sound, F.array(*estimates.values())).otherwise(F.lit(FALLBACK_DISCOUNTS))
-    return counts.groupBy("language", F.size("gram").alias("length")).agg(discounts.alias("discounts"))
+    return levels.select("language", "length", discounts.alias("discounts"))
 
 
 def _gains(kept: DataFrame, order: int) -> DataFrame:

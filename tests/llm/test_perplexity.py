@@ -59,7 +59,7 @@ class PlainModel:
         return math.exp(-sum(times * math.log(self.probability(gram)) for gram, times in grams.items()) / grams.total())
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1), (1, 1)])
+@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1), (1, 1), (4, 3)])
 def test_perplexities_follow_the_recursion(spark, monkeypatch, order, min_count):
     monkeypatch.setattr(perplexity, "SHARD_GRAMS", 400)
     monkeypatch.setattr(perplexity, "SLICE_BYTES_PER_SHARD", 20_000)
