@@ -1,6 +1,7 @@
 """Decoding HTML character references as HTML 5 does, each one on its own.
 
 The expression is SQL text, because building it call by call would take longer than small jobs run.
+It changes no letter's case either: the first such call makes a JVM spend seconds on Unicode case tables.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _OF_NUMBER = f"""
     transform(
         transform(
             array(regexp_replace(found, '^&#[xX]?0*|;', '')),
-            digits -> if(length(digits) BETWEEN 1 AND 7, int(conv(digits, if(found ILIKE '%x%', 16, 10), 10)), NULL)),
+            digits -> if(length(digits) BETWEEN 1 AND 7, int(conv(digits, if(found RLIKE '[xX]', 16, 10), 10)), NULL)),
         point -> CASE
             WHEN point BETWEEN 128 AND 159 THEN substr('{_WINDOWS_CHARACTERS}', point - 127, 1)
             WHEN point < {0xD800} OR point BETWEEN {0xE000} AND {0x10FFFF}

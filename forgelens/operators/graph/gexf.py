@@ -20,7 +20,8 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The lines of the document for ``viewer_tables``, sorted so that written part files concatenate to it."""
     shared = {"label": "Label", "start": "month_idx"}
     node = _element("node", id="Id", **shared)
-    edge = _element("edge", source="Source", target="Target", type=F.lower("Type"), weight="Weight", **shared)
+    direction = F.when(F.col("Type") == "Directed", "directed").otherwise("undirected")
+    edge = _element("edge", source="Source", target="Target", type=direction, weight="Weight", **shared)
     frame = literal_table(nodes.sparkSession, _FRAME, "section int, line string")
     lines = frame.union(nodes.select(F.lit(1), node)).union(edges.select(F.lit(3), edge))
     return lines.orderBy("section", "line").select("line")
