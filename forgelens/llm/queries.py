@@ -103,7 +103,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's SimHash fingerprint and its group of near copies."""
     grouped = find_near_duplicates(read_documents(spark, data_dir))
-    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
     return grouped.select("doc_id", fingerprint, "component_id", "component_size")
 
 
