@@ -1,23 +1,26 @@
-"""Each operator applied, with its production parameters, to the whole ``documents`` table of a folder."""
+"""Each operator applied, with its production parameters, to a whole table of a folder."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import packing, sharding
 from forgelens.llm.decontamination import find_contamination
 from forgelens.llm.documents import whole_text
 from forgelens.llm.encoding import tokenizer_path
+from forgelens.llm.infilling import fill_in_middle, restored
 from forgelens.llm.licenses import scan_licenses
+from forgelens.llm.main_text import extract_main_text
 from forgelens.llm.perplexity import classify_quality
 from forgelens.llm.pseudonyms import pseudonymize
 from forgelens.llm.repetition import measure_repetition
 from forgelens.llm.simhash import find_near_duplicates
 from forgelens.llm.substrings import remove_repeated_passages
 from forgelens.llm.token_counts import count_tokens
+from forgelens.llm.whitening import Moments, fit_whitening, measure_moments, whiten
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,10 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+WHITENED_COMPONENTS = 32
+
+# Embeddings are put on a grid of whole numbers with so many steps per unit and this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.forgelens.pseudonyms.secret"
@@ -126,3 +133,61 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's perplexity under a model of the trusted documents, and whether it is kept."""
     return classify_quality(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir)).drop("text_hash")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the main text of every web page in ``pages``, its blocks joined by spaces."""
+    articles = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    joined = articles.withColumn("text", F.array_join("blocks", " "))
+    return joined.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_aligned")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the usable ``embeddings``, put on a grid, and list each one's components with checks on the fit.
+
+    ``deviation`` is exactly n squared times the vector's squared distance from the mean, and null where a long
+    cannot hold that. ``identity_error`` is measured on the whitened vectors. An entry beyond the grid's
+    range counts as infinite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ORIGIN)
+
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = vectors.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    model = fit_whitening(vectors, components=WHITENED_COMPONENTS)
+    whitened = whiten(vectors, model)
+    identity_error = measure_moments(whitened, "whitened").identity_error()
+    listed = whitened.select("vec_id", _deviation(model.moments).alias("deviation"), "whitened")
+    listed = listed.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return listed.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def _deviation(moments: Moments) -> Column:
+    """The sums of grid points are whole numbers, which doubles hold exactly up to 2 ** 53."""
+    totals = F.lit(moments.total.tolist()).try_cast("array<bigint>")
+    count = F.lit(moments.count)
+    gaps = F.zip_with("embedding", totals, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for filling in the middle, with digests of the result and of its undoing."""
+    return fill_in_middle(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
