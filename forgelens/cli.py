@@ -9,9 +9,17 @@ from collections.abc import Callable, Sequence
 from typing import get_args, get_origin, get_type_hints
 
 from forgelens.jobs import all_jobs
+from forgelens.plans import archive, lookups
 from forgelens.session import build_session
 from forgelens.sources.outputs import MissingTableError, Output
 
+_LOOKUPS = {
+    "issue": lookups.issue_history,
+    "repository": lookups.repository_events,
+    "issues_of": lookups.repository_issues,
+    "field": archive.read_field,
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
@@ -23,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     locate.add_argument("table")
     locate.add_argument("--out-dir", required=True, help="folder that a job wrote the table to")
     locate.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    _add_lookup(commands.add_parser("lookup", help="Print one issue, repository or field from a written store."))
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -38,6 +47,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_lookup(command: argparse.ArgumentParser) -> None:
+    subject = command.add_mutually_exclusive_group(required=True)
+    subject.add_argument("--issue", type=int, help="an issue's history, from the store of issue_histories")
+    subject.add_argument("--repository", metavar="URL", help="a repository's events, from the same store")
+    subject.add_argument("--issues-of", metavar="URL", help="a repository's distinct issues, from the same store")
+    subject.add_argument("--field", metavar="PATH", help="a field's values, from the store of archive_field_catalog")
+    command.add_argument("--out-dir", required=True, help="folder that the job wrote its store to")
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    command.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
+
+
+def _look_up(parser: argparse.ArgumentParser, options: dict) -> None:
+    subject = next(name for name in _LOOKUPS if options[name] is not None)
+    try:
+        rows = _LOOKUPS[subject](Output(build_session(options["master"]), options["out_dir"]), options[subject])
+    except (MissingTableError, ValueError) as error:
+        parser.exit(2, f"lookup: {error}\n")
+    rows.show(options["show"], truncate=60)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
@@ -57,6 +86,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A job that writes nothing itself has its result written as a table of its name."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
+    if _LOOKUPS.keys() <= options.keys():
+        _look_up(parser, options)
+        return
     if "job" not in options:
         output = Output(build_session(options["master"]), options["out_dir"])
         if not output.has(options["table"]):

@@ -1,4 +1,4 @@
-"""Cutting a CSV file into records, and a record into cells.
+"""Cutting CSV text into records, and a record into cells.
 
 ``from_csv`` cannot tell a short record (kept) from a long or unclosed one (malformed), so the
 cells are matched by pattern instead.
@@ -28,12 +28,11 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
-def split_records(content: Column, separator: Column) -> Column:
-    """The non-empty records of a whole UTF-8 file, without their line ends and otherwise unchanged.
+def split_records(text: Column, separator: Column) -> Column:
+    """The non-empty records of a text that starts with one, without their line ends and otherwise unchanged.
 
-    A quote opens quoting only at a cell's start. A record ends at LF or CRLF outside quoting, or with the
-    file. A byte order mark is dropped, and bytes that are not UTF-8 become U+FFFD.
+    A quote opens quoting only at a cell's start. A record ends at LF or CRLF outside quoting, or with the text.
     """
     cell = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^%1$s\r\n]++|\r(?!\n))*+'
-    record = F.format_string(rf"\G(?:\A\uFEFF)?+({cell}(?:%1$s{cell})*+)(?:\r?\n|\z)", separator)
-    return F.array_remove(F.regexp_extract_all(F.make_valid_utf8(content.cast("string")), record, 1), "")
+    record = F.format_string(rf"\G({cell}(?:%1$s{cell})*+)(?:\r?\n|\z)", separator)
+    return F.array_remove(F.regexp_extract_all(text, record, 1), "")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions import text
-from forgelens.functions.cells import split_cells, split_records
+from forgelens.functions.cells import split_cells
 from forgelens.functions.times import parse_time
 from forgelens.functions.values import any_of, computed_once, first_reason, named, present, sum_or_zero
 from forgelens.operators.skew import skew_join
@@ -61,16 +61,9 @@ def kind_of_file(name: Column) -> Column:
     return text.non_empty(F.regexp_extract(name, rf"(?s)^({kinds})(?:-.*)?\.csv\z", 1))
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """(kind, file_name, record_no, raw_text) of whole files. One that gives no record has a row with a ``reason``."""
-    kind = F.col("kind")
-    records = split_records(F.col("content"), F.when(kind == LIST_KIND, ";").otherwise(","))
-    reason = first_reason(unknown_kind=kind.isNull(), zero_bytes=F.col("size") == 0, no_records=F.isnull("raw_text"))
-    named_files = files.withColumns({"kind": kind_of_file(F.col("file_name")), "size": F.length("content")})
-    numbered = F.posexplode_outer(F.when(kind.isNotNull(), records)).alias("place", "raw_text")
-    cut = named_files.select("kind", "file_name", "size", numbered)
-    record_no = (F.col("place") + 1).cast("bigint").alias("record_no")
-    return cut.select("kind", "file_name", record_no, "raw_text", reason.alias("reason"))
+def separator_of(kind: Column) -> Column:
+    """The character between the cells of a kind's records."""
+    return F.when(kind == LIST_KIND, ";").otherwise(",")
 
 
 def _declared_columns() -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import STUDY_PERIODS, Periods
-from forgelens.functions.values import sum_or_zero
-from forgelens.operators.events import PUSH, between
+from forgelens.functions.values import present, sum_or_zero
+from forgelens.operators.events import CODE_CONTRIBUTIONS, FOLLOW, PUSH, between, in_periods, of_type
 from forgelens.operators.follows import dated_follows
 from forgelens.operators.teams import dated_contributions
 
@@ -36,6 +36,21 @@ FOLLOWS = GraphKind("follow", ("source", "target"), ("developer", "developer"),
 CONTRIBUTIONS = GraphKind(
     "contribution", ("login", "repo"), ("developer", "repo"), "weight", "contributes", directed=False
 )
+GRAPHS = {"follows": FOLLOWS, "contributions": CONTRIBUTIONS}
+
+
+def edge_events(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:
+    """The events behind the edges of both ``GRAPHS``, each in the period of its own time. Works on streams too."""
+    is_follow = F.col("type") == FOLLOW
+    taken = in_periods(of_type(events, (FOLLOW, *CODE_CONTRIBUTIONS), having=["login"]), periods).select(
+        F.when(is_follow, "follows").otherwise("contributions").alias("graph"),
+        "month_idx",
+        F.col("login").alias("source"),
+        F.when(is_follow, F.col("target")).otherwise(F.col("repo")).alias("target"),
+        "created_at",
+        "event_id",
+    )
+    return taken.where(present("target"))
 
 
 def follow_graph(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:

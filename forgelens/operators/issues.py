@@ -22,7 +22,7 @@ from forgelens.functions.times import (
 from forgelens.functions.values import any_of, named, present
 from forgelens.operators.events import ISSUE_COMMENT, ISSUES, of_type
 from forgelens.operators.labels import LABEL_GROUPS, label_groups
-from forgelens.operators.ordered import Ordered, running_sum
+from forgelens.operators.ordered import Ordered, running_max, running_sum
 from forgelens.operators.pages import CLOSING_FACTS, OPENING_FACTS, page_facts
 from forgelens.operators.skew import skew_join
 from forgelens.operators.tracking import REPOSITORY_COLUMNS, first_listings
@@ -62,6 +62,22 @@ def issue_states(steps: DataFrame, *further: Column) -> DataFrame:
     )
 
 
+def histories(events: DataFrame, fit_tasks: bool = False) -> DataFrame:
+    """Every event that names an issue, with its place ``seq`` in that issue's history and the ``status`` after it.
+
+    Undated events come last. The status is the action of the latest issue event so far, even a null one.
+    Unless all histories are known to ``fit_tasks``, long ones are cut into slices.
+    """
+    shown = ["event_id", "type", "created_at", "action", "login", "repo"]
+    steps = events.where(present("issue")).withColumn("action", F.col("payload.action")).select("issue", *shown)
+    order = ["undated", "created_at", "event_id"]
+    in_order = Ordered.uncut if fit_tasks else Ordered.of
+    numbered = in_order(steps.withColumn("undated", F.isnull("created_at")), ["issue"], order).up_to_here(
+        seq=running_sum(F.lit(1)), latest=running_max(F.when(F.col("type") == ISSUES, F.struct(*order, "action")))
+    )
+    return numbered.rows.select("issue", "seq", *shown, F.col("latest.action").alias("status"))
+
+
 def _tracked_states(events: DataFrame, tracked: DataFrame) -> DataFrame:
     """Exportable issues seen in a tracked repository; one seen in several goes to the first listed."""
     steps = skew_join(issue_events(events), first_listings(tracked), ["repository_url"], "left")

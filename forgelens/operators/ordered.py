@@ -58,6 +58,11 @@ class Ordered:
         sliced, slices = materialize_measuring(sliced, several=F.min(_SLICE) < F.max(_SLICE))
         return cls(sliced, tuple(keys), tuple(order), is_cut=bool(slices["several"]))
 
+    @classmethod
+    def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+        """Rows whose groups are known to fit a task. They need no shuffle if they already lie together."""
+        return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), is_cut=False)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""

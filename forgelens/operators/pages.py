@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import markup
 from forgelens.functions.values import named, present
 from forgelens.operators.captures import latest_answers, only_latest
-from forgelens.operators.events import ISSUES, of_type
+from forgelens.operators.events import EVENT_PARTITIONS, ISSUES, of_type
 from forgelens.operators.skew import skew_join
 
 OPENING_FACTS = ("web_start_date", "web_opened_author")
@@ -27,6 +29,11 @@ def page_facts(pages: DataFrame, *facts: str, needed_by: DataFrame | None = None
         return stored.select("url", "facts.*")
     if needed_by is not None:
         pages = only_latest(pages, needed_by, "url")
+    return latest_answers(capture_facts(pages, *facts, further=["status"]), "url", *facts)
+
+
+def capture_facts(pages: DataFrame, *facts: str, further: Sequence[str] = ()) -> DataFrame:
+    """The url, capture_id, ``further`` columns and named facts of every capture. Works on streams too."""
     read, page, block = pages.withColumn("page", markup.rendered("html")), F.col("page"), F.col("block")
     if set(facts) & set(CLOSING_FACTS):
         closing = {"closed_at": markup.first_time(block), "closed_by": markup.first_author(block)}
@@ -39,14 +46,14 @@ def page_facts(pages: DataFrame, *facts: str, needed_by: DataFrame | None = None
         "web_closed_author": lambda: F.when(present("closed_at"), F.col("closed_by")),
         "labels": lambda: markup.label_texts(page),
     }
-    return latest_answers(read, "url", *(readers[name]().alias(name) for name in facts))
+    return read.select("url", "capture_id", *further, *(readers[name]().alias(name) for name in facts))
 
 
 def unenriched(stored: DataFrame) -> DataFrame:
     """The stored issue events with all page facts still blank."""
     no_time, no_text = F.lit(None).cast("timestamp"), F.lit(None).cast("string")
     blanks = dict(zip(OPENING_FACTS + CLOSING_FACTS, (no_time, no_text, no_time, no_text)))
-    return of_type(stored, ISSUES).withColumns({**blanks, "web_fetched": F.lit(False)})
+    return of_type(stored, ISSUES).drop(*EVENT_PARTITIONS).withColumns({**blanks, "web_fetched": F.lit(False)})
 
 
 def fill_facts(issue_events: DataFrame, facts: DataFrame) -> DataFrame:

@@ -80,6 +80,19 @@ def skew_join(
     return hot.spread(rows, "_salt").join(hot.replicate(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, salts: int, how: str = "inner"
+) -> DataFrame:
+    """``skew_join`` for a stream, whose hot keys cannot be counted beforehand: every key gets the same ``salts``."""
+    if salts < 1:
+        raise ValueError("a key needs at least one salt")
+    if not lookup.isStreaming and fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(salts)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side or both; its matches are made tile by tile.
 

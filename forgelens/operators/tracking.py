@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.cells import split_cells
-from forgelens.functions.text import non_empty
+from forgelens.functions.text import last_two_segments, non_empty
 from forgelens.functions.values import computed_once, first_reason, present
+from forgelens.operators.captures import NOT_FOUND
 from forgelens.operators.skew import skew_join
 
 REPOSITORY_COLUMNS = ("repository_owner", "repository_url", "repository_name")
@@ -59,3 +60,20 @@ def delivered_entries(records: DataFrame) -> DataFrame:
         "raw_text",
         first_reason(unclosed_quote=cells.isNull(), too_few_cells=F.size(cells) < 3).alias("reason"),
     )
+
+
+def revised_list(tracked: DataFrame, records: DataFrame, responses: DataFrame) -> DataFrame:
+    """The present and the delivered addresses, without those that the site last answered with "not found"."""
+    delivered = delivered_entries(records).where(F.isnull("reason"))
+    urls = tracked_urls(tracked.select("repository_url").union(delivered.select("repository_url")))
+    last_status = responses.groupBy("full_name").agg(F.max_by("status", "capture_id").alias("status"))
+    is_same = last_two_segments(F.col("repository_url")) == F.col("full_name")
+    return urls.join(last_status.where(F.col("status") == NOT_FOUND), is_same, "left_anti")
+
+
+def compared_lists(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(repository_url, was_listed, is_listed) for the addresses of either list."""
+    is_new = F.col("is_new")
+    both = old.select("repository_url", F.lit(False).alias("is_new")).union(new.select("repository_url", F.lit(True)))
+    urls = both.where(present("repository_url")).groupBy("repository_url")
+    return urls.agg(F.bool_or(~is_new).alias("was_listed"), F.bool_or(is_new).alias("is_listed"))

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from forgelens.functions import identity
 from forgelens.functions.values import present
-from forgelens.operators import archive, tracking
-from forgelens.operators.events import EVENT_PARTITIONS, WATCH
+from forgelens.operators import archive, tracking, whole_documents
+from forgelens.operators.events import EVENT_PARTITIONS, WATCH, of_type
 from forgelens.plans.loading import Collection, load, tracked_issues, tracked_pushes, tracked_watches
 from forgelens.sources.archives import downloads, read_archives, split_into_pieces
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table, read_table_or_nothing
 
+DOCUMENTS = "archive_documents"
+
 
 def _loaded(files: DataFrame, output: Output, collection: Collection, tracked: DataFrame | None = None) -> DataFrame:
     load(files, output, collection.table, [collection], tracked)
@@ -45,6 +47,30 @@ def import_archive(
     )
 
 
+def archive_field_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+    table: str = DOCUMENTS,
+) -> DataFrame:
+    """Store the archives' events whole, and list every JSON field with its types and its first and last month.
+
+    Loads like ``import_archive``, but every event also keeps all its fields, declared or not, in the VARIANT
+    column ``document``. The list comes from the stored table alone, and ``read_field`` reads any path in it.
+    """
+    documents = Collection(table, pick=whole_documents.with_documents, whole=True)
+    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), documents)
+    return whole_documents.field_catalog(loaded)
+
+
+def read_field(store: Output, field_path: str, event_type: str | None = None, table: str = DOCUMENTS) -> DataFrame:
+    """(event_id, type, created_at, value) for every value at a path of the catalogue, in the events of any one type."""
+    stored = store.read(table) if event_type is None else of_type(store.read(table), event_type)
+    return whole_documents.values_at(stored, field_path, "event_id", "type", "created_at")
+
+
 def import_tracked_issues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, archive_dir: str | None = None
 ) -> DataFrame:

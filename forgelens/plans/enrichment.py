@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
 from forgelens.operators import issues, labels, pages
-from forgelens.sources.events import read_events
+from forgelens.sources.events import read_events, read_store
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output
 from forgelens.sources.tables import read_table
@@ -21,7 +21,7 @@ LABEL_CSV = CsvFormat(null_text="\\N", guard_null_text=True)
 def _enrich(spark: SparkSession, data_dir: str, output: Output, facts: Sequence[str], lacks: Column) -> DataFrame:
     """Upsert page ``facts`` into ``issue_events``, working only on new events and those that lack them."""
     captures = read_table(spark, data_dir, "issue_pages")
-    stored = pages.unenriched(read_table(spark, data_dir, "archive_events"))
+    stored = pages.unenriched(read_store(spark, data_dir))
     pending = output.unseen("issue_events", stored, ["event_id"]).withColumn("is_new", F.lit(True))
     if output.has("issue_events"):
         pending = pending.unionByName(output.read("issue_events").where(lacks).withColumn("is_new", F.lit(False)))

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import URL_PREFIXES
-from forgelens.functions.values import present
-from forgelens.operators import event_csvs
+from forgelens.functions.values import first_reason, present
+from forgelens.operators import event_csvs, reconciling
+from forgelens.operators.csv_cutting import cut_into_records
 from forgelens.operators.event_csvs import ACTIVITY_KINDS, KINDS, STAGE_SCHEMA
 from forgelens.operators.ordered import with_serial_ids
 from forgelens.operators.skew import skew_join
-from forgelens.sources.csv_files import read_csv_files
+from forgelens.sources.csv_files import PART_BYTES, CsvFiles
+from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output, as_json
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import materialize, materialize_measuring
 from forgelens.sources.tables import read_table, read_table_or_nothing
 
 STAGE_CSV = CsvFormat(quote_all=False)
@@ -25,29 +27,38 @@ PREVIEW_ROWS = 20
 
 
 def import_csv_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Append whole CSV files, each once, to a copy of ``csv_records`` (if any), for the other CSV jobs.
 
-    Reads the files in ``csv_dir`` or, without one, the ``csv_files`` table. A file is named after its kind, as
+    Reads the files in ``csv_dir``, which may have any size, or else the ``csv_files`` table. They are cut
+    into records in parts of about ``part_bytes``, side by side. A file is named after its kind, as
     in ``member-adds.csv`` or ``repositories-07.csv``. Those that add nothing in this run are listed with the
     reason in ``skipped_csv_files``. Returns all records that have been added to the copy.
     """
     output, table = Output(spark, out_dir), "csv_records"
-    given, files = read_table_or_nothing(spark, data_dir, table), read_csv_files(spark, data_dir, csv_dir)
+    given, files = read_table_or_nothing(spark, data_dir, table), CsvFiles(spark, data_dir, csv_dir)
+    listing, kind = files.listing(), event_csvs.kind_of_file(F.col("file_name"))
     if not output.has(table):
         with output.run() as run:
             run.append(table, given)
-    stored = output.read(table)
-    loaded = materialize(stored.groupBy("file_name").agg(F.max("record_id").alias("last_id")))
-    last_id = loaded.agg(F.max("last_id")).first()[0] or 0
-    cut = materialize(event_csvs.file_records(files.join(loaded, "file_name", "left_anti")))
-    records = cut.where(F.isnull("reason")).drop("reason")
-    records = with_serial_ids(records, "file_name", "record_no", "record_id", after=last_id)
-    known = files.join(loaded, "file_name", "left_semi").select("file_name", F.lit("already_loaded").alias("reason"))
+    loaded = output.read(table).groupBy("file_name").agg(F.max("record_id").alias("last_id"))
+    loaded, figures = materialize_measuring(loaded, last_id=F.max("last_id"))
+    reason = first_reason(already_loaded=present("last_id"), unknown_kind=kind.isNull(), zero_bytes=F.col("size") == 0)
+    listing = materialize(listing.join(loaded, "file_name", "left").withColumn("reason", reason))
+
+    parts = files.parts(listing.where(F.isnull("reason")), part_bytes)
+    records = cut_into_records(parts, event_csvs.separator_of(kind))
+    numbered = with_serial_ids(records, "file_name", "record_no", "record_id", after=figures["last_id"] or 0)
+    skipped = listing.join(records.where(F.col("record_no") == 1), "file_name", "left_anti")
     with output.run() as run:
-        run.append(table, records)
-        run.replace("skipped_csv_files", cut.where(present("reason")).select("file_name", "reason").union(known))
+        run.append(table, numbered.withColumn("kind", kind).select(*given.columns))
+        run.replace("skipped_csv_files", skipped.select("file_name", "reason").fillna({"reason": "no_records"}))
     added = skew_join(output.read(table), given.select("file_name").distinct(), ["file_name"], "left_anti")
     return added.select(*given.columns)
 
@@ -161,3 +172,18 @@ def csv_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
 def csv_quality_report(spark: SparkSession, data_dir: str, *, url_prefixes: Sequence[str] = URL_PREFIXES) -> DataFrame:
     """Count the malformed, incomplete and self-contradicting records in each kind of event CSV."""
     return event_csvs.quality_report(event_csvs.parse(read_table(spark, data_dir, "csv_records")), url_prefixes)
+
+
+def reconcile_csv_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, url_prefixes: Sequence[str] = URL_PREFIXES
+) -> DataFrame:
+    """Check the event CSVs against the event store, counting per kind and month what only one of the two holds.
+
+    Events match if they agree in kind, time, person and subject. All such signatures with rows left over
+    are listed in ``unmatched_events``, with their count on each side.
+    """
+    exported = event_csvs.usable(_normalized(spark, data_dir, url_prefixes))
+    counts = materialize(reconciling.signature_counts(exported, read_events(spark, data_dir)))
+    with Output(spark, out_dir).run() as run:
+        run.replace("unmatched_events", reconciling.left_over(counts))
+    return reconciling.monthly_balance(counts)

@@ -16,15 +16,15 @@ from forgelens.operators.graph import (
     distances,
     monthly,
     pagerank,
+    temporal,
     triangles,
 )
 from forgelens.operators.graph.edges import follow_edges, follow_links
 from forgelens.operators.graph.gexf import gexf_lines
 from forgelens.sources.events import read_events
-from forgelens.sources.exports import CsvFormat
+from forgelens.sources.exports import VIEWER_CSV
 from forgelens.sources.outputs import Output
 
-VIEWER_CSV = CsvFormat(separator=",")
 PERIODS_PER_RUN = 24
 
 
@@ -146,6 +146,11 @@ def follow_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.hops_to_hub(follow_edges(read_events(spark, data_dir)))
 
 
+def follow_earliest_reach(spark: SparkSession, data_dir: str, *, start: str = STUDY_START) -> DataFrame:
+    """Find when each developer could first be reached from the most followed person, by follows made in time order."""
+    return temporal.earliest_reach(monthly.follow_graph(read_events(spark, data_dir), Periods(start)))
+
+
 def follow_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how tightly knit each developer's circle is in the follow graph."""
     return triangles.clustering(follow_links(read_events(spark, data_dir)))

@@ -17,11 +17,15 @@ from forgelens.sources.scratch import materialize
 
 
 class Collection(NamedTuple):
-    """A table of the events of one type, or of all, and how they are chosen or marked."""
+    """A table of the events of one type, or of all, and how they are chosen or marked.
+
+    The events of a ``whole`` collection come with their ``source_text``.
+    """
 
     table: str
     event_type: str | None = None
     pick: Callable[[DataFrame], DataFrame] | None = None
+    whole: bool = False
 
     def among(self, pieces: DataFrame) -> DataFrame:
         """The collection's events in the pieces of numbered files."""
@@ -52,20 +56,24 @@ def load(
 
     They are published together with ``<name>_quarantine`` and the list of files, ``<name>_files``, so a
     file is loaded once however often the job is stopped or repeated. If the collections depend on a
-    ``tracked`` list, that is kept as ``<name>_urls``; when it has grown, the files loaded before are
-    searched again for the events that the collections lack.
+    ``tracked`` list, that is kept as ``<name>_urls``. When it has grown, the files loaded before are
+    searched again for the events that the collections lack. The events of repositories that have left it
+    are taken out of the collections, for which no archive is read.
     """
     ledger, listed = f"{name}_files", f"{name}_urls"
     tried = output.read(ledger) if output.has(ledger) else None
     pieces, earlier = _pieces_for(collections, archive.files_to_try(files, tried)), None
     if output.has(listed) and not output.unseen(listed, tracked_urls(tracked), ["repository_url"]).isEmpty():
         earlier = _pieces_for(collections, files.join(tried.where("readable").select("path", "file_no"), "path"))
+    has_shrunk = output.has(listed) and not output.read(listed).join(tracked, "repository_url", "left_anti").isEmpty()
     with output.run() as run:
         for collection in collections:
             events = collection.among(pieces)
             if earlier is not None:
                 events = events.unionByName(output.unseen(collection.table, collection.among(earlier), ["event_id"]))
-            run.append(collection.table, events, EVENT_PARTITIONS)
+            if has_shrunk:
+                events = events.unionByName(collection.pick(output.read(collection.table).drop("tracked")))
+            (run.replace if has_shrunk else run.append)(collection.table, events, EVENT_PARTITIONS)
         run.append(f"{name}_quarantine", archive.rejects(pieces))
         run.append(ledger, archive.files_tried(files, pieces))
         if tracked is not None:
@@ -75,7 +83,8 @@ def load(
 def _pieces_for(collections: Sequence[Collection], files: DataFrame) -> DataFrame:
     """Parse the files once, keeping the events of the wanted types and all that is not an event."""
     types = [collection.event_type for collection in collections]
+    whole = any(collection.whole for collection in collections)
     if None in types:
-        return materialize(split_into_pieces(files).drop("fingerprint"))
+        return materialize(split_into_pieces(files, whole=whole).drop("fingerprint"))
     is_wanted = F.col("type").isin(types) | F.isnull("created_at")
-    return materialize(split_into_pieces(files, types).where(is_wanted).drop("fingerprint"))
+    return materialize(split_into_pieces(files, types, whole).where(is_wanted).drop("fingerprint"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import STUDY_START, Periods, instant
 from forgelens.functions.values import present
-from forgelens.operators import quality, repos
+from forgelens.operators import quality, renames, repos
 from forgelens.operators.events import PUSH, WATCH
 from forgelens.sources.events import read_events, read_store
 from forgelens.sources.exports import CsvFormat
@@ -58,7 +58,7 @@ def repo_latest_attributes(
     A snapshot that arrives late never replaces a newer one.
     """
     output = Output(spark, out_dir)
-    load = read_table(spark, data_dir, "archive_events")
+    load = read_store(spark, data_dir)
     if loaded_since is not None:
         load = load.where(F.col("loaded_at") >= instant(loaded_since))
     snapshots = repos.latest_snapshots(load)
@@ -69,6 +69,20 @@ def repo_latest_attributes(
     return output.read("repositories").drop("event_id")
 
 
+def merge_renamed_repos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total each repository's activity under its latest name, across renames, redirects and reused names.
+
+    Writes every dated event's repository as ``event_repo_identities``, and who held which name from when on
+    as ``repo_name_periods``. An identity is a repository.id, or a name for which no id was ever seen.
+    """
+    named = materialize(renames.named_events(read_events(spark, data_dir)))
+    links = renames.redirects(read_table(spark, data_dir, "language_responses"))
+    with Output(spark, out_dir).run() as run:
+        run.replace("repo_name_periods", renames.name_periods(named))
+        run.replace("event_repo_identities", renames.with_identities(named, run.written("repo_name_periods"), links))
+    return renames.identity_totals(run.written("event_repo_identities"))
+
+
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct which address each repository had when, so that it can be followed through renames."""
     return repos.name_history(read_events(spark, data_dir))

@@ -1,10 +1,14 @@
 """Jobs that list what has still to be fetched or measured, in stable batches that workers take one by one.
 
 The library does no fetching itself. Workers store their answers as captures, which other jobs read.
+The lists of one kind are cut by rank, for working through them once. The batches of ``fetch_queue`` also
+stay put when it is drawn up again while workers are busy with it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,10 @@ from forgelens.operators import labels, quality
 from forgelens.operators.captures import never_captured
 from forgelens.operators.events import ISSUES, PUSH, of_type
 from forgelens.operators.ordered import with_batches, with_whole_batches
+from forgelens.operators.rendezvous import batches_needed, with_stable_batches
 from forgelens.sources.events import read_events
 from forgelens.sources.outputs import Output
+from forgelens.sources.scratch import materialize_measuring
 from forgelens.sources.tables import read_table
 
 # Small batches share a folder, so that a long list does not become millions of tiny files.
@@ -25,11 +31,11 @@ def _write_worklist(output: Output, name: str, rows: DataFrame, order: list[str]
     return _write_batches(output, name, with_batches(rows, order, batch_size), batch_size)
 
 
-def _write_batches(output: Output, name: str, batched: DataFrame, batch_size: int) -> DataFrame:
+def _write_batches(output: Output, name: str, batched: DataFrame, batch_size: int, **figures: int) -> DataFrame:
     batches_per_folder = max(ROWS_PER_FOLDER // batch_size, 1)
     filed = batched.withColumn("folder", floor_div(F.col("batch"), batches_per_folder))
     with output.run() as run:
-        run.report(**{f"{name}_batches_per_folder": batches_per_folder})
+        run.report(**{f"{name}_batches_per_folder": batches_per_folder}, **figures)
         run.replace(name, filed, ["folder"])
     return output.read(name).drop("folder")
 
@@ -40,11 +46,30 @@ def read_batch(output: Output, name: str, batch: int) -> DataFrame:
     return output.read(name, (F.col("folder") == folder) & (F.col("batch") == batch)).drop("folder")
 
 
+def _missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.labels_to_fetch(read_events(spark, data_dir), read_table(spark, data_dir, "issue_labels"))
+
+
+def _missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = of_type(read_events(spark, data_dir), ISSUES)
+    return never_captured(wanted, read_table(spark, data_dir, "issue_pages"), "url")
+
+
+def _missing_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = of_type(read_events(spark, data_dir), PUSH, having=["login"]).withColumnRenamed("url", "push_url")
+    return never_captured(wanted, read_table(spark, data_dir, "push_files"), "push_url")
+
+
+def _missing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    wanted = of_type(read_events(spark, data_dir), PUSH).withColumnRenamed("login", "user_name")
+    return never_captured(wanted, read_table(spark, data_dir, "usage_profiles"), "user_name")
+
+
 def label_fetch_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 10_000
 ) -> DataFrame:
     """List the issues that have no label document yet, as ``label_worklist``."""
-    missing = labels.labels_to_fetch(read_events(spark, data_dir), read_table(spark, data_dir, "issue_labels"))
+    missing = _missing_labels(spark, data_dir)
     return _write_worklist(Output(spark, out_dir), "label_worklist", missing, ["issue"], batch_size)
 
 
@@ -52,8 +77,7 @@ def page_fetch_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 100
 ) -> DataFrame:
     """List the issue pages never fetched successfully, with their failed attempts, as ``page_worklist``."""
-    wanted = of_type(read_events(spark, data_dir), ISSUES)
-    missing = never_captured(wanted, read_table(spark, data_dir, "issue_pages"), "url")
+    missing = _missing_pages(spark, data_dir)
     return _write_worklist(Output(spark, out_dir), "page_worklist", missing, ["url"], batch_size)
 
 
@@ -61,8 +85,7 @@ def push_fetch_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 1000
 ) -> DataFrame:
     """List the pushes whose touched files are unknown and so missing from skills, as ``push_worklist``."""
-    wanted = of_type(read_events(spark, data_dir), PUSH, having=["login"]).withColumnRenamed("url", "push_url")
-    missing = never_captured(wanted, read_table(spark, data_dir, "push_files"), "push_url")
+    missing = _missing_pushes(spark, data_dir)
     return _write_worklist(Output(spark, out_dir), "push_worklist", missing, ["push_url"], batch_size)
 
 
@@ -70,8 +93,7 @@ def profile_fetch_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 1000
 ) -> DataFrame:
     """List the pushing developers whose activity profile is still missing, as ``profile_worklist``."""
-    wanted = of_type(read_events(spark, data_dir), PUSH).withColumnRenamed("login", "user_name")
-    missing = never_captured(wanted, read_table(spark, data_dir, "usage_profiles"), "user_name")
+    missing = _missing_profiles(spark, data_dir)
     return _write_worklist(Output(spark, out_dir), "profile_worklist", missing, ["user_name"], batch_size)
 
 
@@ -85,3 +107,26 @@ def commit_measure_worklist(
     missing = quality.unmeasured_commits(read_events(spark, data_dir), read_table(spark, data_dir, "quality_reports"))
     batched = with_whole_batches(missing, "repository_url", ["sha1"], batch_size)
     return _write_batches(Output(spark, out_dir), "commit_worklist", batched, batch_size)
+
+
+def fetch_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = 100) -> DataFrame:
+    """List all labels, pages, pushes and profiles still to fetch, in batches that stay put as the list shrinks.
+
+    A batch has at most ``batch_size`` items. When the job is run again, finished items leave their batch
+    and nearly all others stay in theirs. New items fill the room left; only if that runs out are batches added.
+    """
+    sources = {
+        "labels": (_missing_labels, "url"),
+        "page": (_missing_pages, "url"),
+        "push": (_missing_pushes, "push_url"),
+        "profile": (_missing_profiles, "user_name"),
+    }
+    lists = [
+        missing(spark, data_dir).select(F.lit(kind).alias("kind"), F.col(address).alias("address")).distinct()
+        for kind, (missing, address) in sources.items()
+    ]
+    output = Output(spark, out_dir)
+    items, figures = materialize_measuring(reduce(DataFrame.union, lists), count=F.count("*"))
+    batches = batches_needed(figures["count"], batch_size, output.report().get("fetch_queue_batches", 0))
+    batched = with_stable_batches(items, items.columns, batch_size, batches)
+    return _write_batches(output, "fetch_queue", batched, batch_size, fetch_queue_batches=batches)

@@ -42,13 +42,14 @@ def empty_downloads(spark: SparkSession, archive_dir: str) -> DataFrame:
     return zero_byte_files(spark, archive_dir, **_FOLDER_OPTIONS)
 
 
-def split_into_pieces(files: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+def split_into_pieces(files: DataFrame, types: Sequence[str] | None = None, whole: bool = False) -> DataFrame:
     """Cut archives into pieces, each with its file's path and ``file_no`` (if given), a ``kind`` and a ``pos``.
 
     The kind is "object", which ``pos`` counts from 1, or "broken"; every file ends with one piece of
     kind "readable" or "unreadable". Objects of the given ``types``, by default all, have ``EVENT_FIELDS``,
     null where the JSON type is unexpected. ``created_at`` is set for all objects with a readable time.
     These have the SHA-256 of their text as ``fingerprint``; other objects and broken values keep their ``text``.
+    With ``whole``, the dated objects keep theirs too, as ``source_text``.
     """
     event = StructType.fromDDL(EVENT_FIELDS)
     event["created_at"].dataType = StringType()
@@ -57,5 +58,7 @@ def split_into_pieces(files: DataFrame, types: Sequence[str] | None = None) -> D
     split = partial(split_archives, to_arrow_schema(schema), None if types is None else list(types))
     pieces = files.select("path", file_no, "content").mapInArrow(split, schema).select(*schema.names[:-1], "event.*")
     pieces = pieces.withColumn("created_at", parse_time(F.col("created_at")))
+    if whole:
+        pieces = pieces.withColumn("source_text", F.when(F.col("created_at").isNotNull(), F.col("text")))
     text = F.when(F.isnull("created_at"), F.col("text"))
     return pieces.withColumns({"fingerprint": F.unhex(F.sha2("text", 256)), "text": text})

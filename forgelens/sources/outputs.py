@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import Any
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.functions.values import named
+from forgelens.sources.buckets import Buckets
 from forgelens.sources.files import Location
 from forgelens.sources.scratch import shared_folder
 
@@ -61,19 +62,39 @@ class Run:
         """Make ``rows`` the whole table. With ``sort_by``, a folder's files are in that order when taken by name."""
         self._write(name, grouped_for_writing(rows, partition_by, sort_by), partition_by, mode="replace")
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
         """Add ``rows`` to the table."""
-        self._write(name, grouped_for_writing(rows, partition_by), partition_by, mode="append")
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
+        self._write(name, grouped_for_writing(rows, partition_by, sort_by), partition_by, mode="append")
+
+    def append_bucketed(self, name: str, rows: DataFrame, buckets: Buckets, sort_by: Sequence[str]) -> None:
+        """Add ``rows`` to a table that all runs bucket alike; ``sort_by`` orders the rows of one key."""
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "mode": "append", "buckets": buckets}
+        buckets.write(rows, self._path(name), sort_by)
+        self.tables[name]["sizes"] = buckets.sizes(self.written(name))
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        remove: DataFrame | None = None,
+        version: str | None = None,
+    ) -> None:
         """Add ``rows`` in place of those with the same keys, and take out the rows in ``remove``.
 
-        Only the changes are written; reading picks the newest version of every key.
+        Only the changes are written; reading picks the newest version of every key. That is the one written
+        last or, given a ``version`` column, the one with the highest value there, null being the lowest.
         """
         changes = rows
         if remove is not None:
             changes = rows.unionByName(remove.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        self._write(name, changes, (), mode="upsert", keys=list(keys), schema=rows.schema.jsonValue())
+        self._write(name, changes, (), mode="upsert", keys=list(keys), version=version, schema=rows.schema.jsonValue())
+
+    def note(self, name: str, summary: Any) -> None:
+        """Keep a small summary of what this run appended to a table, by which readers can pass the run over."""
+        self.tables[name]["note"] = summary
 
     def written(self, name: str) -> DataFrame:
         """The rows that this run wrote to a table."""
@@ -137,21 +158,40 @@ class Output:
         """The folder of an export's current version."""
         return self.paths(name)[-1]
 
-    def read(self, name: str, where: Column | None = None) -> DataFrame:
-        """The current rows of a table.
+    def columns(self, name: str) -> StructType:
+        """A table's schema, without a look at its files."""
+        return StructType.fromJson(list(self._changes(name).values())[-1]["schema"])
+
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table is bucketed, if all its runs agree on that."""
+        layouts = {tuple(change.get("buckets", ())) for change in self._changes(name).values()}
+        return Buckets(*layouts.pop()) if len(layouts) == 1 and all(layouts) else None
+
+    def has_even_buckets(self, name: str) -> bool:
+        """Whether a table is bucketed, and no hot key makes one bucket far larger than the others."""
+        buckets, changes = self.buckets(name), self._changes(name).values()
+        return bool(buckets) and buckets.are_even(*map(sum, zip(*(change["sizes"] for change in changes))))
+
+    def read(self, name: str, where: Column | None = None, noted: Callable[[Any], bool] | None = None) -> DataFrame:
+        """The current rows of a table, or of those of its runs whose note passes the test ``noted``.
 
         ``where`` is applied in the scan. In an upserted table it must therefore accept the later
-        versions of every row it accepts.
+        versions of every row it accepts. Uneven buckets only serve to skip files for ``where``;
+        without it they are read as a plain table, which Spark spreads over tasks by size.
         """
-        changes = list(self._changes(name).values())
-        columns, keys = StructType.fromJson(changes[-1]["schema"]), changes[-1].get("keys")
-        names = columns.fieldNames()
-        reader = self.spark.read.schema(columns.add(_REMOVED, "boolean").add("run", "integer"))
-        rows = reader.option("basePath", f"{self.folder}/{name}").parquet(*self.paths(name))
+        changes, columns = list(self._changes(name).values()), self.columns(name)
+        paths = [path for path, change in zip(self.paths(name), changes) if not noted or noted(change["note"])]
+        names, keys, buckets = columns.fieldNames(), changes[-1].get("keys"), self.buckets(name)
+        if paths and buckets and (where is not None or self.has_even_buckets(name)):
+            rows = buckets.read(self.spark, columns, paths)
+        else:
+            reader = self.spark.read.schema(columns.add(_REMOVED, "boolean").add("run", "integer"))
+            rows = reader.option("basePath", f"{self.folder}/{name}").parquet(*paths)
         if where is not None:
             rows = rows.where(where)
         if keys and len(changes) > 1:
-            newest = F.max_by(F.struct(*rows.drop(*keys).columns), "run").alias("newest")
+            age = F.struct(version, "run") if (version := changes[-1].get("version")) else F.col("run")
+            newest = F.max_by(F.struct(*rows.drop(*keys).columns), age).alias("newest")
             rows = rows.groupBy(*keys).agg(newest).select(*keys, "newest.*").where(F.isnull(_REMOVED))
         return rows.select(*names)
 

@@ -46,11 +46,16 @@ def _current_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def _write(
-    rows: DataFrame, folder: TemporaryFolder, aggregates: dict[str, Column], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: TemporaryFolder,
+    aggregates: dict[str, Column],
+    partition_by: Sequence[str] = (),
+    **options: int,
 ) -> tuple[DataFrame, dict[str, Any]]:
     path, observation = f"{folder.path}/{uuid.uuid4().hex}", Observation()
     figures = named(aggregates)
-    (rows.observe(observation, *figures) if figures else rows).write.partitionBy(*partition_by).parquet(path)
+    writer = (rows.observe(observation, *figures) if figures else rows).write
+    writer.options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if figures else {}
 
 
@@ -64,6 +69,11 @@ def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return _write(rows, _current_folder(rows.sparkSession), aggregates)
 
 
+def materialize_bulky(rows: DataFrame, rows_per_file: int, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize_measuring`` for very large rows, of which a reader would otherwise take thousands at once."""
+    return _write(rows, _current_folder(rows.sparkSession), aggregates, maxRecordsPerFile=rows_per_file)
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized in this block as soon as it ends."""

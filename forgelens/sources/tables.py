@@ -9,6 +9,7 @@ An entry such as ``archive_events=imports/issues`` lets one table of a folder st
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,15 +94,20 @@ class Table:
         further = [name for name in if_written if name in rows.columns]
         return rows.select(*StructType.fromDDL(self.columns).names, *further)
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """A stream of the table's files, however old. Of a written table it sees the runs published so far."""
-        reader = self.spark.readStream.schema(self.columns)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    def stream(self, files_per_batch: int, *if_written: str, finished: Sequence[str] = ()) -> DataFrame:
+        """``read`` as a stream of the table's files, however old.
+
+        Of a written table it sees the runs published so far, and does not list the ``finished`` paths again.
+        """
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         if self.is_plain:
             # As a glob the path may also name a single file, which a streaming source otherwise refuses.
-            return reader.parquet(f"{self.folder}/{{{self.name}}}.parquet")
-        runs = ",".join(path.rpartition("/")[2] for path in self.paths())
-        return reader.parquet(f"{self.folder}/{self.name}/{{{runs}}}", recursiveFileLookup=True)
+            return reader.schema(self.columns).parquet(f"{self.folder}/{{{self.name}}}.parquet")
+        output, base = Output(self.spark, self.folder), f"{self.folder}/{self.name}"
+        further = [field for field in output.columns(self.name) if field.name in if_written]
+        columns, paths = StructType([*StructType.fromDDL(self.columns), *further]), output.paths(self.name)
+        runs = ",".join(path.rpartition("/")[2] for path in sorted(set(paths) - set(finished)) or paths[-1:])
+        return reader.schema(columns).option("basePath", base).parquet(f"{base}/{{{runs}}}").select(*columns.names)
 
 
 def _search(spark: SparkSession, data_dir: str, name: str, columns: str = "") -> Table | None:

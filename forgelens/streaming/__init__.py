@@ -2,5 +2,5 @@
 
 Each job works off what is there and returns its table, or keeps running if given ``poll_seconds``.
 Started again with the same ``out_dir`` it goes on where it stopped. Events reach the store up to
-months late and must still count, so no job has a watermark.
+months late and must still count, so no job drops an event for being late.
 """

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import calendar_month, utc_date
+from forgelens.functions.times import utc_date
+from forgelens.functions.values import present
 from forgelens.operators import archive, teams
 from forgelens.operators.events import EVENT_PARTITIONS, UNKNOWN_TYPE, with_partitions
 from forgelens.operators.ordered import with_serial_ids
@@ -16,6 +17,7 @@ from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize, materialize_measuring
 from forgelens.sources.tables import read_table
 from forgelens.streaming.events import follow_events
+from forgelens.streaming.fingerprints import FingerprintIndex, cell
 from forgelens.streaming.runner import FILES_PER_BATCH, Sink
 
 
@@ -35,6 +37,7 @@ def stream_archive_ingest(
     returns the stored events counted by UTC day and type. The table can be other jobs' event store.
     """
     sink = Sink(Output(spark, out_dir), "ingested_events", poll_seconds)
+    _index_earlier_events(sink)
     sink.consume(stream_archives(spark, data_dir, archive_dir, files_per_batch), partial(_ingest, sink, archive_dir))
     day_and_type = utc_date("created_at").alias("day"), F.coalesce("type", F.lit(UNKNOWN_TYPE)).alias("type")
     stored = sink.output.read(sink.table)
@@ -70,29 +73,39 @@ def stream_extend_event_store(
     def catch_up() -> DataFrame:
         return follow_events(totals, output.folder, FILES_PER_BATCH, query, totals.upserting("repo", "login"))
 
+    _index_earlier_events(store)
     arriving = stream_archives(spark, data_dir, archive_dir, files_per_batch)
     store.consume(arriving, partial(_ingest, store, archive_dir), afterwards=catch_up)
     return catch_up()
 
 
 def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run) -> None:
-    """Copies of an event share its time, so they are looked for only in the months that the batch touches."""
+    """Copies are looked for in the index ``<table>_fingerprints``, so the stored events are never read again."""
     output, quarantine, last_id = sink.output, f"{sink.table}_quarantine", f"{sink.table}_last_id"
-    ids_used = output.report().get(last_id, 0)
+    index, ids_used = FingerprintIndex(output, f"{sink.table}_fingerprints"), output.report().get(last_id, 0)
     pieces, figures = materialize_measuring(
         split_into_pieces(files),
-        months=F.collect_set(calendar_month("created_at")),
+        cells=F.collect_set(cell()),
         **{last_id: ids_used + F.count_if(F.col("kind") == "object")},
         **sink.farthest("created_at"),
     )
-    in_touched_months = F.col("month").isin(figures.pop("months"))
-    new, rejects = archive.distinct_objects(pieces), archive.rejects(pieces)
+    cells, new, rejects = figures.pop("cells"), archive.distinct_objects(pieces), archive.rejects(pieces)
     if f"{sink.table}_batch" in output.report():
-        new = new.join(output.read(sink.table, in_touched_months), "fingerprint", "left_anti")
+        new = new.join(index.near(cells), "fingerprint", "left_anti")
     if archive_dir is not None:
         unreported = output.unseen(quarantine, empty_downloads(files.sparkSession, archive_dir), ["path"])
         rejects = rejects.union(archive.rejects(split_into_pieces(unreported)))
-    numbered = with_serial_ids(materialize(new), "path", "pos", "event_id", after=ids_used)
+    new = materialize(new)
+    numbered = with_serial_ids(new, "path", "pos", "event_id", after=ids_used)
     run.append(sink.table, with_partitions(numbered), EVENT_PARTITIONS)
+    index.add(run, new)
     run.append(quarantine, rejects)
     run.report(**figures)
+
+
+def _index_earlier_events(sink: Sink) -> None:
+    """Give a table that was ingested without an index its own, once."""
+    output, index = sink.output, FingerprintIndex(sink.output, f"{sink.table}_fingerprints")
+    if f"{sink.table}_batch" in output.report() and not output.has(index.name):
+        with output.run() as run:
+            index.add(run, output.read(sink.table, present("fingerprint")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.values import present
 from forgelens.operators import issues, repos, teams, timing
 from forgelens.operators.events import FOLLOW, of_type, resolve
+from forgelens.operators.skew import salted_join
 from forgelens.operators.tracking import tracked_urls
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize
@@ -21,7 +22,7 @@ from forgelens.sources.tables import find_table, read_table
 from forgelens.streaming import sessions
 from forgelens.streaming.runner import FILES_PER_BATCH, BatchWriter, Sink
 
-# The repeats of one follow are spread over so many tasks before they are brought together.
+# The repeats of one follow, or the stars of one repository, are spread over so many tasks before they are combined.
 _REPEAT_SALTS = 64
 
 
@@ -30,11 +31,7 @@ def follow_events(
 ) -> DataFrame:
     """Run a ``query`` of resolved events over the growing event store, and return the sink's table."""
     store = find_table(sink.output.spark, data_dir, "archive_events")
-    sink.follow(store, lambda: query(resolve(store.stream(files_per_batch))), write_batch)
-    if not sink.output.has(sink.table):
-        # A store without files gives no batch at all.
-        with sink.output.run() as run:
-            write_batch(query(resolve(store.read().limit(0))), run)
+    sink.follow([store], files_per_batch, lambda stored: query(resolve(stored)), write_batch)
     return sink.output.read(sink.table)
 
 
@@ -97,15 +94,17 @@ def stream_tracked_stars(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep ``tracked_stars`` current: the watch events and latest star count of each tracked repository."""
+    """Keep ``tracked_stars`` current: the watch events and latest star count of each tracked repository.
+
+    Only tracked addresses reach the stream's state, so one that joins the list later counts from then on.
+    """
     sink = Sink(Output(spark, out_dir), "tracked_stars", poll_seconds)
-    tracked = tracked_urls(read_table(spark, data_dir, "tracked_repos"))
+    tracked = materialize(tracked_urls(read_table(spark, data_dir, "tracked_repos"), "url"))
 
-    def write_batch(changed: DataFrame, run: Run) -> None:
-        # Written first, because a join may stop reading early and the state is only saved at the end.
-        run.upsert(sink.table, materialize(changed).join(tracked, "repository_url", "left_semi"), ["repository_url"])
+    def totals(events: DataFrame) -> DataFrame:
+        return repos.watch_totals(salted_join(events, tracked, ["url"], "event_id", _REPEAT_SALTS, "left_semi"))
 
-    return follow_events(sink, data_dir, files_per_batch, repos.watch_totals, write_batch)
+    return follow_events(sink, data_dir, files_per_batch, totals, sink.upserting("repository_url"))
 
 
 def stream_follower_counts(

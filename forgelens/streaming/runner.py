@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import iso_text
+from forgelens.operators.events import EVENT_PARTITIONS
 from forgelens.sources.files import Location
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import short_lived
@@ -22,35 +23,56 @@ BatchWriter = Callable[[DataFrame, Run], object]
 
 @dataclass(frozen=True)
 class Sink:
-    """The output folder of a stream and its main ``table``, after which its checkpoint is named."""
+    """The output folder of a stream and its main ``table``, after which its checkpoint is named.
+
+    ``mode`` is the stream's output mode.
+    """
 
     output: Output
     table: str
     poll_seconds: int | None = None
+    mode: str = "update"
+    _finished: dict[Table, list[str]] = field(default_factory=dict)
 
-    def follow(self, source: Table, query: Callable[[], DataFrame], write_batch: BatchWriter) -> None:
-        """``consume`` a query over the stream of a table.
+    def follow(
+        self, sources: Sequence[Table], files_per_batch: int, query: Callable[..., DataFrame], write_batch: BatchWriter
+    ) -> None:
+        """``consume`` a query over the streams of some tables, which keep any ``EVENT_PARTITIONS`` they have.
 
         Of a table that a job writes, only published runs may be read. The query is therefore started anew,
-        from its checkpoint, whenever there are further ones.
+        from its checkpoint, whenever there are further ones, and then lists only these.
         """
-        if source.is_plain:
-            return self.consume(query(), write_batch)
-        origin, seen = f"{self.table}_source", []
 
-        def write_noting_origin(batch: DataFrame, run: Run) -> None:
+        def streams() -> Iterator[DataFrame]:
+            for source in sources:
+                yield source.stream(files_per_batch, *EVENT_PARTITIONS, finished=self._finished.get(source, ()))
+
+        def write_noting_origins(batch: DataFrame, run: Run) -> None:
             write_batch(batch, run)
-            run.report(**{origin: first_run})
+            run.report(**origins)
 
+        written = [source for source in sources if not source.is_plain]
         while True:
-            if (paths := source.paths()) != seen:
-                seen, first_run = paths, paths[0].rpartition("/")[2]
-                if self.output.report().get(origin, first_run) != first_run:
-                    raise ValueError(f"{source.name} was replaced, so its rows would count twice; use a new out_dir")
-                replace(self, poll_seconds=None).consume(query(), write_noting_origin)
-            if self.poll_seconds is None:
-                return None
+            paths = {source: source.paths() for source in written}
+            if paths != self._finished or len(written) < len(sources):
+                origins = self._checked_origins(paths)
+                (replace(self, poll_seconds=None) if written else self).consume(query(*streams()), write_noting_origins)
+                self._finished.update(paths)
+            if self.poll_seconds is None or not written:
+                break
             time.sleep(self.poll_seconds)
+        if not self.output.has(self.table):
+            # Tables without files give no batch at all.
+            with self.output.run() as run:
+                write_batch(query(*(source.read().limit(0) for source in sources)), run)
+
+    def _checked_origins(self, paths: dict[Table, list[str]]) -> dict[str, str]:
+        """A figure to report: the runs with which the written sources begin. They must be those of the first batch."""
+        name, first_runs = f"{self.table}_source", ",".join(runs[0].rpartition("/")[2] for runs in paths.values())
+        if paths and self.output.report().get(name, first_runs) != first_runs:
+            replaced = " or ".join(source.name for source in paths)
+            raise ValueError(f"{replaced} was replaced, so its rows would count twice; use a new out_dir")
+        return {name: first_runs} if paths else {}
 
     def consume(
         self, stream: DataFrame, write_batch: BatchWriter, afterwards: Callable[[], object] | None = None
@@ -76,7 +98,7 @@ class Sink:
 
         polling = {"processingTime": f"{self.poll_seconds} seconds"}
         writer = stream.writeStream.trigger(**({"availableNow": True} if self.poll_seconds is None else polling))
-        writer = writer.option("checkpointLocation", checkpoint).outputMode("update")
+        writer = writer.option("checkpointLocation", checkpoint).outputMode(self.mode)
         writer.foreachBatch(publish).start().awaitTermination()
 
     def upserting(self, *keys: str) -> BatchWriter:

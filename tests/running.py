@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.operators import skew
 
@@ -36,3 +36,26 @@ def run_together(run: Callable[[str], object], names: Iterable[str]) -> dict[str
 def selected_names(request: pytest.FixtureRequest) -> list[str]:
     """The ``name`` parameters of the selected tests that use the requesting fixture."""
     return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a query and add up a metric of its scans."""
+
+    def below(node):
+        if "Adaptive" in node.nodeName() or "QueryStage" in node.nodeName():
+            return below(node.executedPlan() if "Adaptive" in node.nodeName() else node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith("Scan") else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def files_opened(rows: DataFrame) -> int:
+    """Run a query and count the files that its scans took."""
+    return scanned(rows, "numFiles")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -13,9 +13,22 @@ from forgelens.plans import archive, developers, enrichment, events, issues, rep
 from forgelens.sources.outputs import Output
 from forgelens.streaming import events as streams
 from forgelens.streaming.archive import stream_archive_ingest, stream_extend_event_store
-from tests.building import SITE, at, event, file_rows, follow, gzipped, push, read_rows, tracked, write_tables
+from tests.building import (
+    SITE,
+    at,
+    event,
+    file_rows,
+    follow,
+    gzipped,
+    issue_event,
+    page,
+    push,
+    read_rows,
+    tracked,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, records_of, rows_of
-from tests.running import run_together
+from tests.running import files_opened, run_together
 
 
 def document(kind, day, repo="ann/app", login="ann", stars=None, **payload):
@@ -35,19 +48,6 @@ def activity(repo, issue):
     ]
 
 
-def files_opened(rows):
-    """Run a query and count the files that its scans took."""
-
-    def below(node):
-        if "Adaptive" in node.nodeName() or "QueryStage" in node.nodeName():
-            return below(node.executedPlan() if "Adaptive" in node.nodeName() else node.plan())
-        own = node.metrics().apply("numFiles").value() if node.nodeName().startswith("Scan") else 0
-        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
-
-    rows.collect()
-    return below(rows._jdf.queryExecution().executedPlan())
-
-
 def test_after_import_and_dedupe_jobs_open_only_their_own_types(spark, tables, tmp_path):
     content = gzipped(*activity("ann/app", 1) * 2, document("FollowEvent", 3, target={"login": "bob"}))
     store, clean = str(tmp_path / "store"), str(tmp_path / "clean")
@@ -72,6 +72,22 @@ def test_a_partitioned_store_gives_the_results_of_a_flat_one(spark, tiny_dir, ou
         assert_same_rows(*results.result())
 
 
+def test_enrichment_snapshots_and_streams_skip_the_folders_of_other_types(spark, tables, output):
+    stored = [issue_event(1, "opened", "2012-03-01"), push("2012-03-02"), event("ForkEvent", "2012-03-03")]
+    data = tables(archive_events=stored, issue_pages=[page(1, ("ann", "2012-03-01T00:00:00Z"))])
+    events.dedupe_event_store(spark, data, output.folder)
+    (unneeded,) = Path(output.folder).glob("archive_events/*/event_type=ForkEvent/*/*.parquet")
+    unneeded.write_text("made-up damage, which shows if the file is opened")
+    names = ["enrich_issue_opening", "enrich_issue_closing", "issue_handovers", "repo_latest_attributes"]
+    names += [name for name in all_jobs() if re.match("stream_(?!archive|extend)", name)]
+
+    def on_both(name):
+        return [all_jobs()[name](spark, folders).toArrow() for folders in (f"{output.folder},{data}", data)]
+
+    for results in run_together(on_both, names).values():
+        assert_same_rows(*results.result())
+
+
 def test_slices_are_delivered_in_order_from_the_months_asked_for(spark, tables, tmp_path, output):
     times = ["2012-03-12", "2012-03-11T23:59:59", "2012-02-20", "2012-02-20"]
     times += ["2012-04-01", "2012-01-31", "2011-02-11", None]
@@ -103,6 +119,19 @@ def test_after_the_list_grows_a_rerun_equals_a_fresh_run(spark, tables, output,
     assert rows_of(job(spark, data, output.folder)) == fresh == rows_of(job(spark, data, output.folder))
 
 
+def test_after_the_list_shrinks_a_rerun_equals_a_fresh_run_without_the_archives(spark, tmp_path, output):
+    files = file_rows(a=gzipped(*activity("ann/app", 1), *activity("bob/lib", 2)))
+    both = write_tables(tmp_path / "both", archive_files=files, tracked_repos=tracked("ann/app", "bob/lib"))
+    one = write_tables(tmp_path / "one", archive_files=files, tracked_repos=tracked("bob/lib"))
+    list_alone = write_tables(tmp_path / "list alone", tracked_repos=tracked("bob/lib"))
+    fresh = Output(spark)
+    for data, folder in ((both, output.folder), (list_alone, output.folder), (one, fresh.folder)):
+        study.tracked_archive_study(spark, data, folder)
+    for table, size in {"issues": 2, "pushes": 1, "stargazing": 1}.items():
+        assert fresh.read(table).count() == size
+        assert_same_rows(output.read(table).drop("loaded_at"), fresh.read(table).drop("loaded_at"))
+
+
 def test_imported_collections_serve_as_event_stores(spark, tables, tmp_path, output):
     data = tables(archive_files=file_rows(f=gzipped(*activity("ann/app", 1))), tracked_repos=tracked("ann/app"))
     for job in (archive.import_tracked_issues, archive.import_tracked_pushes, stream_archive_ingest):

@@ -14,14 +14,16 @@ from forgelens.jobs import all_jobs
 from forgelens.plans.repos import repo_activity
 from tests.building import issue_event, push, tracked, write_tables
 from tests.comparing import rows_of
-from tests.running import run_together, selected_names
+from tests.running import physical_plan, run_together, selected_names
 
 # Jobs that return one row per term or measure, even without data.
-FIXED_ROWS = {"issue_time_summary": 4, "issue_hazard_model": 2, "stars_regression": 2, "stars_multiple_regression": 7}
-
-
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+FIXED_ROWS = {
+    "issue_time_summary": 4,
+    "issue_hazard_model": 2,
+    "stars_regression": 2,
+    "stars_multiple_regression": 7,
+    "developer_dimension_correlations": 120,
+}
 
 
 @pytest.fixture(scope="module")
