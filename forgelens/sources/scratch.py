@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -75,12 +75,13 @@ def materialize_bulky(rows: DataFrame, rows_per_file: int, **aggregates: Column)
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized in this block as soon as it ends."""
-    folder = TemporaryFolder(spark, _current_folder(spark).path)
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables materialized in this block as soon as it ends. Gives a ``materialize`` for those to keep."""
+    outer = _current_folder(spark)
+    folder = TemporaryFolder(spark, outer.path)
     token = _block_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _write(rows, outer, {})[0]
     finally:
         _block_folder.reset(token)
         folder.remove()
