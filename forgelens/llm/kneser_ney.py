@@ -7,38 +7,37 @@ Each language and order has three discounts, for counts of 1, 2 and more. Below
 uniform distribution over the vocabulary and one unknown word. A document is one sequence, with begin
 marks that fill the first context and an end mark that is predicted like a word.
 
-Most n-grams occur once and are pruned, so only repeated ones are tabulated. Nothing is lost by that: the
-distinct words before an n-gram are its occurrences less the repeats of its extensions, and the n-grams
-seen once are as many as the positions that repeated ones leave over.
-
-All tables stay on Spark. Frequent words and contexts are combined before each shuffle and salted in joins.
+Nothing is pruned: every n-gram of the text is in the model. All tables stay on Spark. Frequent words and
+contexts are combined before each shuffle and salted in joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.values import all_of
-from forgelens.llm.broadcasting import broadcast
+from forgelens.functions.values import all_of, named
 from forgelens.llm.documents import in_small_batches, whole_text
-from forgelens.llm.key_filter import KeyFilter
-from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, rolling_hashes, text_batches
+from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, text_batches
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.sources.scratch import materialize, short_lived
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
+MAX_ORDER = 8
+
 _BEGIN, _END = 1, 2
 
+# An n-gram's key is the exclusive-or of its tokens, each rotated by so many bits for every word after it.
+_ROTATION = 7
+
 
 class Model(NamedTuple):
     """A model in additive form.
@@ -73,150 +72,100 @@ def marked_tokens(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.nda
     return mix(tokens + np.repeat(batch["language"].to_numpy().view(np.uint64), lengths)), lengths
 
 
-def gram_key() -> Column:
-    """The rolling hash of the tokens in ``gram``, under which tasks look it up."""
-    return F.arrow_udf(_gram_keys, "bigint")("gram").alias("key")
-
-
-def train(texts: DataFrame, order: int = 3, min_count: int = 2) -> Model:
-    """Estimate the model from all rows of (lang, text), however many. Null is a language like any other.
-
-    N-grams of several words that occur under ``min_count`` times are pruned after counting: their
-    probability goes to their context's backoff, so every distribution still sums to 1.
-    """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
-    texts = materialize(in_small_batches(texts).select(language_key(), whole_text().alias("text")))
-    listed = _listed_grams(texts, order, min(min_count, 2))
-    counts = materialize(_counts(listed, order))
-    count, length = F.col("count"), F.size("gram")
-    kept = counts.where((length == 1) | (F.col("occurrences") >= min_count)).withColumn("length", length)
-    kept = skew_join(kept, materialize(_discounts(counts)), ["language", "length"])
-    mass = count - F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
-    context = F.slice("gram", 1, length - 1).alias("context")
-    kept = kept.select("language", "gram", "occurrences", context, mass.alias("mass"))
-
-    contexts = materialize(_contexts(listed, kept, order))
-    kept = skew_join(kept, contexts.drop("occurrences"), ["language", "context"])
-    gains = _gains(materialize(kept.drop("language", "context")), order)
-
-    backoffs = contexts.select(F.col("context").alias("gram"), "occurrences", F.ln("backoff").alias("weight"))
-    grams = gains.unionByName(backoffs.where(F.size("gram") > 0)).groupBy("gram")
-    unknown = F.ln(F.col("backoff") / (F.col("continuations") + 1)).alias("log_unknown")
-    return Model(
-        order,
-        grams.agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight")),
-        contexts.where(F.size("context") == 0).select("language", unknown),
-    )
-
-
-def _gram_keys(grams: pa.Array) -> pa.Array:
-    lengths = grams.value_lengths().to_numpy()
-    tokens, starts = grams.flatten().to_numpy().view(np.uint64), bounds_of(lengths)[:-1]
-    keys = np.zeros(len(grams), np.uint64)
-    for length in np.unique(lengths).tolist():
-        keys[lengths == length] = rolling_hashes(tokens, length)[starts[lengths == length]]
-    return pa.array(keys.view(np.int64))
-
-
-def _candidates(
-    order: int, length: int, shorter: Broadcast[KeyFilter] | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The n-grams of a length whose prefix and suffix may both be among the ``shorter`` ones."""
-    first_end = order - 1 if length == order else order - 2
+def gram_keys(tokens: np.ndarray, order: int) -> np.ndarray:
+    """For every token a row with the keys of the n-grams of all lengths that end there, reading round the start."""
+    keys = [tokens]
+    while len(keys) < order:
+        before = np.roll(keys[-1], 1)
+        keys.append((before << _ROTATION | before >> 64 - _ROTATION) ^ tokens)
+    return np.stack(keys, axis=1)
+
+
+def train(texts: DataFrame, order: int = 3) -> Model:
+    """Estimate the model from all rows of (lang, text), however many. Null is a language like any other."""
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
+    count, backoff = F.col("count"), F.col("backoff")
+    with short_lived(texts.sparkSession) as keep:
+        counts = _counts(texts, order)
+        discount = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+        counts = skew_join(counts, materialize(_discounts(counts)), ["language", "length"])
+        counts = counts.withColumn("discount", discount).drop("discounts")
+        contexts = materialize(
+            counts.groupBy("language", "length", "context").agg(
+                F.sum(count).alias("total"),
+                (F.sum("discount") / F.sum(count)).alias("backoff"),
+                F.when(F.col("length") == 1, 1 / (F.count("*") + 1)).alias("uniform"),
+                F.sum("occurrences").alias("occurrences"),
+            )
+        )
+        shares = skew_join(counts, contexts.select("context", "total", backoff, "uniform"), ["context"])
+        share = ((count - F.col("discount")) / F.col("total")).alias("share")
+        shares = shares.select("language", "key", "suffix", "occurrences", share, backoff, "uniform", "length")
+        gains = _gains(materialize(shares, partition_by=["length"]), order)
+        backoffs = contexts.where("length > 1").select("language", "context", "occurrences", F.ln(backoff))
+        grams = gains.union(backoffs).groupBy("language", "key")
+        unknown = F.ln(backoff * F.col("uniform")).alias("log_unknown")
+        return Model(
+            order,
+            keep(grams.agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))),
+            keep(contexts.where("length = 1").select("language", unknown)),
+        )
+
+
+def _longest_grams(words: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every predicted word, with a column for it and each word of its context."""
     for batch in text_batches(batches):
-        tokens, lengths = marked_tokens(batch, order)
-        owners, ends = np.repeat(np.arange(len(lengths)), lengths - first_end), ranges(first_end, lengths - first_end)
-        starts = bounds_of(lengths)[owners] + ends - length + 1
-        columns = {"language": batch["language"].take(owners), "is_predicted": ends >= order - 1}
-        columns |= {f"word_{place}": tokens[starts + place].view(np.int64) for place in range(length)}
-        if shorter is None:
-            yield pa.record_batch(columns)
-        else:
-            is_held = shorter.value.may_hold(rolling_hashes(tokens, length - 1))
-            yield pa.record_batch(columns).filter(is_held[starts] & is_held[starts + 1])
-
-
-def _listed_grams(texts: DataFrame, order: int, least: int) -> DataFrame:
-    """(language, gram, is_predicted, occurrences) of all words and of the n-grams that occur ``least`` times or more.
-
-    An n-gram is no more frequent than its prefix and suffix, so each length narrows the search for the next
-    (Agrawal and Srikant, 1994). Runs of begin marks are listed too, as contexts that are not predicted.
-    """
-    levels, shorter, is_frequent = [], None, F.col("occurrences") >= least
-    for length in range(1, order + 1):
-        words = [f"word_{place}" for place in range(length)]
-        schema = ", ".join(["language bigint, is_predicted boolean", *(f"{word} bigint" for word in words)])
-        seen = texts.mapInArrow(partial(_candidates, order, length, shorter), schema)
-        level = seen.groupBy(*seen.columns).agg(F.count("*").alias("occurrences"))
-        level = level.select("language", F.array(*words).alias("gram"), "is_predicted", "occurrences")
-        level, found = materialize_measuring(level.where(is_frequent | (length == 1)), count=F.count_if(is_frequent))
-        levels.append(level)
-        if length < order:
-            frequent = level.where(is_frequent).select(gram_key())
-            shorter = broadcast(texts.sparkSession, KeyFilter.of(frequent, "key", found["count"]))
+        tokens, lengths = marked_tokens(batch, len(words))
+        predicted = lengths - len(words) + 1
+        starts = ranges(bounds_of(lengths)[:-1], predicted)
+        columns = {word: tokens[starts + place].view(np.int64) for place, word in enumerate(words)}
+        yield pa.record_batch({"language": np.repeat(batch["language"].to_numpy(), predicted), **columns})
+
+
+def _key(words: Sequence[str]) -> Column:
+    """``gram_keys`` for columns of tokens. The language stands for the empty n-gram."""
+    turns = {word: _ROTATION * later for later, word in enumerate(reversed(words))}
+    rotated = (F.shiftleft(word, by).bitwiseOR(F.shiftrightunsigned(word, -by % 64)) for word, by in turns.items())
+    return reduce(lambda key, token: key.bitwiseXOR(token), rotated) if words else F.col("language")
+
+
+def _counts(texts: DataFrame, order: int) -> DataFrame:
+    """(language, length, key, context, suffix, count, occurrences) of all n-grams, the longest counted first."""
+    words = [f"word_{place}" for place in range(order)]
+    texts = in_small_batches(texts).select(language_key(), whole_text().alias("text"))
+    level = texts.mapInArrow(partial(_longest_grams, words), ", ".join(f"{name} long" for name in ["language", *words]))
+    level, levels = level.withColumn("occurrences", F.lit(1)), []
+    for gram in (words[skipped:] for skipped in range(order)):
+        level = level.groupBy("language", *gram)
+        level = materialize(level.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")))
+        keys = {"length": F.lit(len(gram)), "key": _key(gram), "context": _key(gram[:-1]), "suffix": _key(gram[1:])}
+        levels.append(level.select("language", *named(keys), "count", "occurrences"))
     return reduce(DataFrame.union, levels)
 
 
-def _counts(listed: DataFrame, order: int) -> DataFrame:
-    """(language, gram, occurrences, count) of the predicted n-grams."""
-    predicted, length, occurrences = listed.where("is_predicted"), F.size("gram"), F.col("occurrences")
-    own = predicted.select("language", "gram", occurrences, occurrences.alias("count"))
-    repeats = predicted.where(length > 1).select("language", F.slice("gram", 2, order), F.lit(0), 1 - occurrences)
-    shorter = own.where(length < order).union(repeats).groupBy("language", "gram")
-    return own.where(length == order).union(shorter.agg(F.sum(occurrences), F.sum("count")))
-
-
-def _contexts(listed: DataFrame, kept: DataFrame, order: int) -> DataFrame:
-    """(language, context, total, backoff, continuations, occurrences) for the contexts of the ``kept`` n-grams.
-
-    The total includes the pruned n-grams: it is the context's occurrences less the repeats of the n-grams
-    that enclose it. The empty context occurs before every word.
-    """
-    predicted, length, occurrences = listed.where("is_predicted"), F.size("gram"), F.col("occurrences")
-    own = listed.where(length < order).select("language", "gram", occurrences, occurrences.alias("total"))
-    words = predicted.where(length == 1).select("language", F.slice("gram", 1, 0), occurrences, occurrences)
-    repeats = predicted.where(length > 1).select("language", F.slice("gram", 2, length - 2), F.lit(0), 1 - occurrences)
-    totals = own.union(words).union(repeats).withColumnRenamed("gram", "context")
-    parts = totals.unionByName(kept.select("language", "context", "mass"), allowMissingColumns=True)
-    contexts = parts.groupBy("language", "context").agg(
-        F.sum("total").alias("total"),
-        (1 - F.sum("mass") / F.sum("total")).alias("backoff"),
-        F.count("mass").alias("continuations"),
-        F.sum(occurrences).alias("occurrences"),
-    )
-    return contexts.where(F.col("continuations") > 0)
-
-
 def _discounts(counts: DataFrame) -> DataFrame:
-    """(language, length, discounts), from how many n-grams have each of the counts 1 to 4.
-
-    The window sees one row per length.
-    """
-    tallies = (F.count_if(F.col("count") == count).alias(f"having_{count}") for count in (1, 2, 3, 4))
-    levels = counts.groupBy("language", F.size("gram").alias("length"))
-    levels = levels.agg(F.sum("occurrences").alias("covered"), *tallies)
-    having = {count: F.col(f"having_{count}") for count in (1, 2, 3, 4)}
-    having[1] += F.max("covered").over(Window.partitionBy("language")) - F.col("covered")
-
+    """(language, length, discounts), from how many n-grams have each of the counts 1 to 4."""
+    having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
     estimates = {n: n - (n + 1) * ratio * F.try_divide(having[n + 1], having[n]) for n in (1, 2, 3)}
     are_sound = all_of((estimate > 0) & (estimate < count) for count, estimate in estimates.items())
     discounts = F.when(are_sound, F.array(*estimates.values())).otherwise(F.lit(FALLBACK_DISCOUNTS))
-    return levels.select("language", "length", discounts.alias("discounts"))
+    return counts.groupBy("language", "length").agg(discounts.alias("discounts"))
 
 
-def _gains(kept: DataFrame, order: int) -> DataFrame:
-    """(gram, occurrences, weight): the log of each n-gram's probability over what backing off alone would give it."""
+def _gains(shares: DataFrame, order: int) -> DataFrame:
+    """(language, key, occurrences, weight): the log of each n-gram's probability over what backing off gives it."""
     gains, shorter = [], None
     for length in range(1, order + 1):
-        level = kept.where(F.size("gram") == length)
-        if shorter is None:
-            level = level.withColumn("lower", 1 / (F.col("continuations") + 1))
-        else:
-            level = skew_join(level.withColumn("suffix", F.slice("gram", 2, length - 1)), shorter, ["suffix"])
+        level = shares.where(F.col("length") == length)
+        level = level.withColumn("lower", F.col("uniform")) if length == 1 else skew_join(level, shorter, ["suffix"])
         backed_off = F.col("backoff") * F.col("lower")
-        probability = F.col("mass") / F.col("total") + backed_off
-        gains.append(level.select("gram", "occurrences", F.ln(probability / backed_off).alias("weight")))
-        shorter = level.select(F.col("gram").alias("suffix"), probability.alias("lower"))
+        probability = F.col("share") + backed_off
+        weight = F.ln(probability / backed_off).alias("weight")
+        level = level.select("language", "key", "occurrences", weight, probability.alias("lower"))
+        if 1 < length < order:
+            level = materialize(level)
+        gains.append(level.drop("lower"))
+        shorter = level.select(F.col("key").alias("suffix"), "lower")
     return reduce(DataFrame.union, gains)

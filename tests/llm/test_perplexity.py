@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import perplexity, queries
 from forgelens.llm.kneser_ney import FALLBACK_DISCOUNTS, train
+from forgelens.llm.perplexity import Sample
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -18,10 +19,9 @@ from tests.llm.corpora import documents, odd_rows, prose, words_of
 class PlainModel:
     """Interpolated modified Kneser-Ney in dictionaries; 0 and 1 are the begin and end marks."""
 
-    def __init__(self, texts, order, min_count):
-        self.order, self.min_count = order, min_count
+    def __init__(self, texts, order):
+        self.order = order
         level = Counter(gram for text in texts for gram in self.grams(text))
-        self.occurrences = Counter(gram[cut:] for gram in level.elements() for cut in range(order))
         self.following, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             for gram, count in level.items():
@@ -46,11 +46,7 @@ class PlainModel:
         if not gram:
             return 1 / (len(self.following[()]) + 1)
         counts = self.following.get(gram[:-1], {})
-        masses = {
-            word: count - self.discounts[len(gram)][min(count, 3) - 1]
-            for word, count in counts.items()
-            if len(gram) == 1 or self.occurrences[(*gram[:-1], word)] >= self.min_count
-        }
+        masses = {word: count - self.discounts[len(gram)][min(count, 3) - 1] for word, count in counts.items()}
         total = max(sum(counts.values()), 1)
         return masses.get(gram[-1], 0) / total + (1 - sum(masses.values()) / total) * self.probability(gram[1:])
 
@@ -59,26 +55,54 @@ class PlainModel:
         return math.exp(-sum(times * math.log(self.probability(gram)) for gram, times in grams.items()) / grams.total())
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1), (1, 1), (4, 3)])
-def test_perplexities_follow_the_recursion(spark, monkeypatch, order, min_count):
-    monkeypatch.setattr(perplexity, "SHARD_GRAMS", 400)
-    monkeypatch.setattr(perplexity, "SLICE_BYTES_PER_SHARD", 20_000)
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_perplexities_follow_the_recursion(spark, monkeypatch, order):
+    monkeypatch.setattr(perplexity, "SLICE_BYTES", 50_000)
     chance = random.Random(order)
     trusted = [(doc_id, prose(chance, 80, 300), "en") for doc_id in range(40)]
     trusted += [(40, "a b a b c", None), (41, "", None)]
     rows = [(100 + place, prose(chance, 30, 600), "en") for place in range(10)] + [(110, "a b w1 c", None), trusted[0]]
     rows += [(*row, "en") for row in odd_rows()]
-    plain = {lang: PlainModel([row[1] for row in trusted if row[2] == lang], order, min_count) for lang in ("en", None)}
+    plain = {lang: PlainModel([row[1] for row in trusted if row[2] == lang], order) for lang in ("en", None)}
     context = tuple(words_of(trusted[0][1])[: order - 1])
     vocabulary = [*plain["en"].following[()], "?"]
     assert sum(plain["en"].probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
-    scored = perplexity.score(documents(spark, rows), train(documents(spark, trusted), order, min_count))
+    model = train(documents(spark, trusted), order)
+    seen = sum(len(words) for own in plain.values() for words in own.following.values())
+    assert model.grams.count() == seen + len(plain) * (order - 1)
+    scored = perplexity.score(documents(spark, rows), model)
     found = sorted(value or 0 for (value,) in rows_of(scored.select("perplexity")))
     expected = sorted(plain[lang].perplexity(text) if words_of(text) else 0 for _, text, lang in rows)
     assert found == pytest.approx(expected, rel=1e-6)
 
 
+def test_sample_thresholds_and_verdicts_match_a_plain_version(spark):
+    chance, expected = random.Random(11), []
+    rows = [(n, prose(chance, 60, 40 if n < 140 else 3 * n - 380), "de" if n % 3 else None) for n in range(180)]
+    docs, trusted_ids = documents(spark, rows), spark.range(120).select(F.col("id").alias("doc_id"))
+    turn = dict(rows_of(trusted_ids.select("doc_id", F.xxhash64("doc_id"))))
+    for lang in ("de", None):
+        texts = {doc_id: text for doc_id, text, own in rows if own == lang}
+        trusted = sorted(texts.keys() & turn.keys(), key=turn.get)
+        sample = (trusted[:20:2] + trusted[22::3])[:22]
+        model = PlainModel([texts[doc_id] for doc_id in sample], 3)
+        scores = {doc_id: model.perplexity(text) for doc_id, text in texts.items()}
+        held_out = sorted(scores[doc_id] for doc_id in trusted if doc_id not in sample)
+        edge = math.ceil(math.log(held_out[math.ceil(0.9 * len(held_out)) - 1]) / perplexity.BIN_WIDTH)
+        limit = 1.25 * math.exp(edge * perplexity.BIN_WIDTH)
+        expected += [(n, pytest.approx(score), pytest.approx(limit), score <= limit) for n, score in scores.items()]
+    judged = perplexity.classify_quality(docs, trusted_ids, sample=Sample(10, 3, 22), quantile=0.9)
+    assert rows_of(judged.select("doc_id", "perplexity", "threshold", "kept")) == sorted(expected)
+    assert 10 < sum(not kept for *_, kept in expected) < 60
+
+
+def test_a_document_asks_a_fixed_number_of_shards(spark):
+    chance = random.Random(12)
+    docs = documents(spark, [(doc_id, prose(chance, 5000)) for doc_id in range(20)])
+    assert perplexity.lookups(docs, train(docs, 2)).count() == 20 * perplexity.SHARDS
+
+
 def test_thresholds_are_per_language_and_need_evidence(spark, as_if_large):
     chance = random.Random(10)
     rows = [(doc_id, prose(chance, 200, 50), "plain") for doc_id in range(40)]
@@ -92,13 +116,13 @@ def test_thresholds_are_per_language_and_need_evidence(spark, as_if_large):
     assert thresholds["plain"] < thresholds[None] and thresholds["unseen"] is None
 
 
-def test_the_training_text_grows_with_the_trusted_text(spark):
-    sizes = {"rare": 5, "some": 20, "much": 100, None: 420}
+def test_the_training_text_grows_with_the_trusted_text_up_to_its_bound(spark):
+    sizes = {"rare": 5, "some": 20, "much": 100, None: 420, "most": 900}
     rows = [(doc_id, "text", lang) for lang, size in sizes.items() for doc_id in range(size)]
     docs = documents(spark, [*rows, rows[0], (None, "text", "rare")])
-    split = perplexity.split_trusted(docs, docs, base_documents=10, training_stride=4)
+    split = perplexity.split_trusted(docs, docs, Sample(base=10, stride=4, most=150))
     counts = split.groupBy("language").agg(F.count("*"), F.count_if("trains")).drop("language")
-    assert sorted(rows_of(counts)) == [(5, 3), (20, 10), (100, 30), (420, 110)]
+    assert sorted(rows_of(counts)) == [(5, 3), (20, 10), (100, 30), (420, 110), (900, 150)]
 
 
 def test_empty_tables(spark):
