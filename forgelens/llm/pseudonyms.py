@@ -3,14 +3,18 @@
 A value that passes its format's validation is replaced by its image under a keyed permutation of
 all valid values of that format. Equal values therefore stay linked across documents, different ones
 stay different, and no table of replacements is kept or shuffled. The secret undoes the replacement.
+
+Where a value ends follows from its own beginning, such as an account's country, and never from the words
+or numbers after it.
 """
 
 from __future__ import annotations
 
 import re
-import string
+import unicodedata
 from collections.abc import Callable
 from datetime import date
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from forgelens.llm.documents import in_small_batches
 from forgelens.llm.feistel import Permutation
+from forgelens.llm.number_plans import CALLING_CODE, IBAN_LENGTHS, NATIONAL_DIGITS, USUAL_NATIONAL_DIGITS
 
 # Dates are permuted within these days; others are not taken for dates.
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
@@ -28,11 +33,14 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.struct({"text": pa.string(), "spans": _SPANS})
 
-# Every value holds one of these characters, and none holds a line break.
-_CLUE = re.compile("[0-9@]")
+# Every value holds one of these, and none holds a line break.
+_CLUE = re.compile("[0-9@]|[Ff][CDcd][A-Fa-f]{2}:")
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
+_DIALLED_CODES = [code for code in range(200, 1000) if code % 100 != 11]
+_RESERVED_CODES = sorted(set(range(1000)) - set(_DIALLED_CODES))
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
 
 
 def _digits(value: str) -> str:
@@ -69,22 +77,32 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _iban(found: re.Match, permutation: Permutation) -> str | None:
-    """Valid by its two check digits. The country and any letters stay."""
+    """Valid by its country's length and its two check digits. The country and any letters stay."""
     compact = found[0].replace(" ", "")
     country, check, account = compact[:2], compact[2:4], compact[4:]
-    if len(compact) < 15 or not _digits(account) or _iban_check(country, account) != check:
+    if not _digits(account) or _iban_check(country, account) != check:
         return None
     digits = _permuted_digits(_digits(account), permutation, f"iban {country}")
     return _with_digits(found[0], _iban_check(country, _with_digits(account, digits)) + digits)
 
 
-def _phone(found: re.Match, permutation: Permutation) -> str | None:
-    """Valid with 8 to 15 digits. The start of the country code stays: one digit in zones 1 and 7, else two."""
+def _north_american_phone(found: re.Match, permutation: Permutation) -> str | None:
+    """Area and exchange codes that can be dialled are permuted among themselves, and so are reserved ones."""
     digits = _digits(found[0])
-    if not 8 <= len(digits) <= 15:
+    parts = [int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])]
+    alphabets = [_RESERVED_CODES if code in _RESERVED_CODES else _DIALLED_CODES for code in parts[:2]]
+    image = permutation.of_symbols(parts, [*alphabets, range(10_000)], "phone 1")
+    return _with_digits(found[0], digits[:-10] + "{:03}{:03}{:04}".format(*image))
+
+
+def _international_phone(found: re.Match, permutation: Permutation) -> str | None:
+    """Valid with at most 15 digits. The calling code and any leading zeros stay."""
+    digits, number = _digits(found[0]), _digits(found["national"]).lstrip("0")
+    if not number or len(found["code"] + number) > 15:
         return None
-    kept = 0 if found[0][0] != "+" else 1 if digits[0] in "17" else 2
-    return _with_digits(found[0], digits[:kept] + _permuted_digits(digits[kept:], permutation, "phone"))
+    alike = range(10 ** (len(number) - 1), 10 ** len(number))
+    (image,) = permutation.of_symbols([int(number)], [alike], f"phone {found['code']}")
+    return _with_digits(found[0], f"{digits.removesuffix(number)}{image}")
 
 
 def _social_security_number(found: re.Match, permutation: Permutation) -> str | None:
@@ -104,10 +122,23 @@ def _ip_address(found: re.Match, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.of_symbols(octets, alphabets, "ip")))
 
 
+def _ipv6_address(found: re.Match, permutation: Permutation) -> str | None:
+    """The first group, which tells the kind of network, and zeros stay. Other groups keep their number of digits."""
+    try:
+        groups = [int(group, 16) for group in IPv6Address(found[0]).exploded.split(":")[1:] if int(group, 16)]
+    except ValueError:
+        return None
+    if not groups:
+        return None
+    alphabets = [range(16 ** (len(f"{group:x}") - 1), 16 ** len(f"{group:x}")) for group in groups]
+    images, case = iter(permutation.of_symbols(groups, alphabets, "ipv6")), "X" if found[0].isupper() else "x"
+    return found[0][:4] + re.sub("[^:0][^:]*", lambda _: format(next(images), case), found[0][4:])
+
+
 def _date(found: re.Match, permutation: Permutation) -> str | None:
     """Valid if the calendar has the day. It gets the same pseudonym in every notation."""
-    is_named = found["month"] in _MONTHS
-    month = _MONTHS.index(found["month"]) + 1 if is_named else int(found["month"])
+    names = next((names for names in (_MONTHS, _SHORT_MONTHS) if found["month"] in names), None)
+    month = names.index(found["month"]) + 1 if names else int(found["month"])
     try:
         day = date(int(found["year"]), month, int(found["day"])).toordinal()
     except ValueError:
@@ -115,26 +146,43 @@ def _date(found: re.Match, permutation: Permutation) -> str | None:
     if day not in DAYS:
         return None
     image = date.fromordinal(*permutation.of_symbols([day], [DAYS], "date"))
-    width = 1 + found["day"].startswith("0") if is_named else min(len(found["day"]), len(found["month"]))
+    width = 1 + found["day"].startswith("0") if names else min(len(found["day"]), len(found["month"]))
     fields = {
         "year": str(image.year),
-        "month": _MONTHS[image.month - 1] if is_named else f"{image.month:0{width}}",
+        "month": names[image.month - 1] if names else f"{image.month:0{width}}",
         "day": f"{image.day:0{width}}",
     }
     in_order = iter(sorted(fields, key=found.start))
     return re.sub(r"\w+", lambda _: fields[next(in_order)], found[0])
 
 
+def _has_two_cases(symbol: str) -> bool:
+    return symbol.swapcase() != symbol and len(symbol.swapcase()) == 1 and symbol.swapcase().swapcase() == symbol
+
+
+def _alphabet_of(symbol: str) -> list[str]:
+    """The characters of a letter's or digit's kind in its block of 128 code points, and so of its script."""
+
+    def kind(character: str) -> tuple[str, bool]:
+        return unicodedata.category(character), _has_two_cases(character)
+
+    first, wanted = ord(symbol) // 128 * 128, kind(symbol)
+    return [other for other in filter(str.isalnum, map(chr, range(first, first + 128))) if kind(other) == wanted]
+
+
 def _mailbox(found: re.Match, permutation: Permutation) -> str | None:
-    """The ASCII letters and digits before the '@' are permuted, whatever their case; the domain stays."""
+    """The letters and digits before the '@' are permuted within their scripts, in either case; the domain stays."""
     name, domain = found[0].split("@")
-    symbols = [symbol.lower() for symbol in re.findall("[0-9A-Za-z]", name)]
+    symbols = [symbol.lower() if _has_two_cases(symbol) else symbol for symbol in name if symbol.isalnum()]
     if not symbols:
         return None
-    alphabets = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in symbols]
-    images = iter(permutation.of_symbols(symbols, alphabets, f"email {domain.lower()}"))
-    name = re.sub("[0-9A-Za-z]", lambda old: next(images).upper() if old[0].isupper() else next(images), name)
-    return f"{name}@{domain}"
+    pairs = zip(symbols, permutation.of_symbols(symbols, [*map(_alphabet_of, symbols)], f"email {domain.lower()}"))
+
+    def replaced(written: str) -> str:
+        symbol, image = next(pairs)
+        return image if written == symbol else image.upper()
+
+    return "".join(replaced(written) if written.isalnum() else written for written in name) + f"@{domain}"
 
 
 class Format(NamedTuple):
@@ -150,23 +198,50 @@ def _standing_alone(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{pattern})(?![0-9A-Za-z]|\.\d)", re.ASCII)
 
 
+def _iban_pattern(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    last_group = f" ?[0-9A-Z]{{{rest}}}" if rest else ""
+    return rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]{{4}}){{{groups}}}{last_group}"
+
+
+def _international_pattern() -> str:
+    """A number ends with the group of digits in which it reaches the fewest that its country's numbers have."""
+
+    def at_least(count: int) -> str:
+        return rf"(?: ?\(0\))?+(?:(?:[ .-]| ?\(|\) ?)?\d){{{count}}}\d*+"
+
+    listed = {count: [rf"\+{code}" for code in codes.split()] for count, codes in NATIONAL_DIGITS.items()}
+    known = [f"(?:{'|'.join(f'(?<={code})' for code in codes)}){at_least(count)}" for count, codes in listed.items()]
+    other = "".join(f"(?<!{code})" for codes in listed.values() for code in codes) + at_least(USUAL_NATIONAL_DIGITS)
+    return rf"\+(?P<code>(?>{CALLING_CODE}))(?P<national>{'|'.join([*known, other])})"
+
+
+_IBAN = r"(?=[A-Z]{2}\d\d)(?:" + "|".join(_iban_pattern(*entry) for entry in IBAN_LENGTHS.items()) + ")"
+# Global, unique local and link-local addresses.
+_IPV6 = r"(?i:(?:[23][0-9a-f]|f[cd]|fe(?=80))[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}+(?:::)?+)"
+# With nothing but spaces, three numbers are only taken for a phone number if it could be one.
+_NORTH_AMERICAN = (
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+    r"|\d{3}[ .-]\d{3}[.-]\d{4}|(?:[2-9](?!11)\d\d ){2}\d{4}"
+)
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+_MONTH_NAME = f"(?P<month>{'|'.join([*_MONTHS, *_SHORT_MONTHS])})"
 
 # Of two valid values that overlap, the one whose format comes first is taken.
 FORMATS = (
-    Format("email", re.compile(r"[\w.%+-]{1,64}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,63}"), _mailbox),
-    Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d[0-9A-Z]{0,2})?"), _iban),
-    Format("phone", _standing_alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"), _phone),
+    Format("email", re.compile(r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}(?:[A-Za-z]{2,63}|[^\W\d_]{2,6}\b)"), _mailbox),
+    Format("iban", _standing_alone(_IBAN), _iban),
+    Format("ip", _standing_alone(_IPV6), _ipv6_address),
+    Format("phone", _standing_alone(_international_pattern()), _international_phone),
+    Format("phone", _standing_alone(_NORTH_AMERICAN), _north_american_phone),
     Format("ssn", _standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format("ip", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Format("date", re.compile(rf"(?<![\w.]){_YEAR}([-/]){_MONTH}\2{_DAY}(?![0-9A-SU-Za-z])", re.ASCII), _date),
-    Format("date", _standing_alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Format("date", _standing_alone(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
+    Format("date", _standing_alone(rf"{_DAY}([.-]){_MONTH}\2{_YEAR}"), _date),
+    Format("date", _standing_alone(rf"{_MONTH}([/-]){_DAY}\2{_YEAR}"), _date),
     Format("date", _standing_alone(rf"{_DAY}/{_MONTH}/{_YEAR}"), _date),
-    Format("date", _standing_alone(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
-    Format("date", _standing_alone(rf"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
-    Format("phone", _standing_alone(r"\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){5,12}"), _phone),
+    Format("date", _standing_alone(rf"{_DAY}([ -]){_MONTH_NAME}\2{_YEAR}"), _date),
+    Format("date", _standing_alone(rf"{_MONTH_NAME}\.? {_DAY},? {_YEAR}"), _date),
     Format("card", _standing_alone(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
 )
 
@@ -203,8 +278,8 @@ def with_pseudonyms(text: str | Column, secret: str, undo: bool = False) -> Colu
     """A struct of the rewritten ``text`` and the ``spans`` (kind, start, end) replaced, in code points of the input.
 
     A null text stays null and has no spans. With ``undo`` the original values come back, but for
-    two ambiguous notations: a date may gain or lose a leading zero, and a day/month/year date is
-    read month first wherever that is possible.
+    ambiguous notations: a date may gain or lose a leading zero, "May" counts as a month's full name, and where
+    both readings are possible, a date with slashes is read month first and one with hyphens day first.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")

@@ -64,6 +64,11 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return secret or TRIAL_SECRET
 
 
+def protection_mark(spark: SparkSession) -> Column:
+    """``pii_protected``, which is false where pseudonyms are made with the published secret."""
+    return F.lit(spark.conf.get(SECRET_SETTING, None) not in (None, "", TRIAL_SECRET)).alias("pii_protected")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's shard and slot, its size and checksum, and its shard once one more is added."""
     text = whole_text().cast("binary")
@@ -77,9 +82,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text with pseudonyms in place of personal data, and say what was replaced where."""
+    """Give every text with pseudonyms in place of personal data, what was replaced where, and whether safely."""
     rewritten = pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), pseudonym_secret(spark))
-    return rewritten.withColumn("n_replaced", F.size("pii_spans").cast("bigint"))
+    return rewritten.select("*", F.size("pii_spans").cast("bigint").alias("n_replaced"), protection_mark(spark))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
+from contextlib import suppress
 from datetime import datetime
+from ipaddress import ip_address
 
 import pytest
 
@@ -33,6 +36,21 @@ VALID = [
     ("date", "February 29, 1984"),
     ("email", "Ann.Lee+7@mail.example.com"),
 ]
+FURTHER = [
+    ("iban", "BE68 5390 0754 7034"),
+    ("iban", "NO9386011117947"),
+    ("phone", "212 555 0123"),
+    ("phone", "+12125550123"),
+    ("phone", "+33 1 23 45 67 89"),
+    ("phone", "+44 (0)20 7946 0958"),
+    ("date", "Feb 29, 1984"),
+    ("date", "29 Feb 1984"),
+    ("date", "29-02-1984"),
+    ("ip", "2001:db8::8a2e:370:7334"),
+    ("ip", "2001:0DB8:0:0:0:8A2E:0370:7334"),
+    ("email", "иван@example.com"),
+    ("email", "Zoë.李@example.org"),
+]
 INVALID = [
     "4111111111111112",
     "DE88 3704 0044 0532 0130 01",
@@ -54,6 +72,40 @@ def rewritten(spark, texts, secret=SECRET, undo=False):
     return [rows[place] for place in range(len(texts))]
 
 
+def kind_of(value):
+    """What a whole string is a valid value of, judged without the library."""
+    digits, compact = re.sub(r"\D", "", value), value.replace(" ", "")
+    with suppress(ValueError):
+        return ip_address(value) and "ip"
+    for notation in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d-%m-%Y", "%d %B %Y", "%B %d, %Y", "%d %b %Y", "%b %d, %Y"):
+        with suppress(ValueError):
+            if 5 <= len(digits) <= 8 and 1900 <= datetime.strptime(value, notation).year < 2100:
+                return "date"
+    luhn = sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1]))
+    rules = {
+        "email": re.fullmatch(r"[\w.+]+@[\w.]+", value),
+        "ssn": re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", value),
+        "card": re.fullmatch(r"\d{4}([ -]?\d{4,6}){2,3}", value) and len(digits) in (15, 16) and luhn % 10 == 0,
+        "phone": re.fullmatch(r"(\+1 ?)?\(?([2-9](?!11)\d\d\)?[ -]?){2}\d{4}", value)
+        or re.fullmatch(r"\+(33[1-9]\d{8}|44\(0\)[1-9]\d{9}|49[1-9]\d{8})", compact),
+        "iban": re.fullmatch(r"(BE\d{14}|NO\d{13}|DE\d{20}|GB\d\d[A-Z]{4}\d{14})", compact)
+        and int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1,
+    }
+    return next((kind for kind, holds in rules.items() if holds), None)
+
+
+def valid_values(text):
+    """Try all runs of words from left to right, the longest first."""
+    words, found = list(re.finditer(r"\S+", text)), []
+    while words:
+        runs = ((words[0].start(), last.end()) for last in words[5::-1])
+        start, end = next((run for run in runs if kind_of(text[slice(*run)])), (None, words[0].end()))
+        if start is not None:
+            found.append({"kind": kind_of(text[start:end]), "start": start, "end": end})
+        words = [word for word in words if word.start() > end]
+    return found
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 1013])
 def test_permutation_is_one_to_one_and_moves_everything(size):
     images = [Permutation(b"k").of_number(value, size, "test") for value in range(size)]
@@ -83,6 +135,39 @@ def test_equal_values_stay_linked_across_documents_and_notations(spark):
     assert rewritten(spark, [VALID[0][1]], secret="another")[0]["text"] != images[0]
 
 
+def test_a_value_has_one_valid_pseudonym_in_any_surroundings(spark):
+    chance, values = random.Random(2), [value for _, value in VALID + FURTHER]
+    images = {value: row["text"] for value, row in zip(values, rewritten(spark, values))}
+    assert [kind_of(image) for image in images.values()] == [kind for kind, _ in VALID + FURTHER]
+    assert not set(images.values()) & set(values)
+    assert ip_address(images[FURTHER[9][1]]) == ip_address(images[FURTHER[10][1]])
+
+    fillers = ["100 EUR", "24 hours", "7 days", "2020 was", "EURO or", "and\n", "(see", "é"]
+    triples = (chance.sample(values, 3) for _ in range(150))
+    planted = [[part for value in triple for part in (value, chance.choice(fillers))] for triple in triples]
+    planted += [[value, filler] for value in ("BE68 5390 0754 7034", "+49 30 1234567") for filler in fillers]
+    for parts, row in zip(planted, rewritten(spark, [" ".join(parts) for parts in planted])):
+        assert row["pii_spans"] == valid_values(" ".join(parts))
+        assert row["text"] == " ".join(images.get(part, part) for part in parts)
+
+
+def test_north_american_pseudonyms_can_be_dialled(spark):
+    images = {row["text"] for row in rewritten(spark, [f"212-555-{line:04}" for line in range(1000)])}
+    assert len(images) == 1000 and {kind_of(image) for image in images} == {"phone"}
+
+
+def test_output_is_marked_unless_the_session_has_a_secret(spark, tiny_dir):
+    def marks():
+        return rows_of(queries.pseudonymized_documents(spark, tiny_dir).select("pii_protected").distinct())
+
+    assert marks() == [(False,)]
+    spark.conf.set(queries.SECRET_SETTING, SECRET)
+    try:
+        assert marks() == [(True,)]
+    finally:
+        spark.conf.unset(queries.SECRET_SETTING)
+
+
 def test_adjacent_values_are_told_apart(spark):
     (row,) = rewritten(spark, ["+1 (212) 555-0123 4111111111111111 192.0.2.17 1984-02-29T10:00 a@example.com"])
     assert [span["kind"] for span in row["pii_spans"]] == ["phone", "card", "ip", "date", "email"]
