@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.documents import DOC, keyed_texts
-from forgelens.llm.words import BASE, NON_SPACE, Words, mix, sums_between, text_batches
+from forgelens.llm.words import NON_SPACE, Words, sums_between, text_batches
 
 # The greatest share that a document may have of each measure.
 LIMITS = {
@@ -105,19 +105,21 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated_grams(words: Words, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length: where n-grams start that their text repeats, and a number that equal ones share.
 
-    The hashes start from the text's number and roll on by a word per length. Only a repeated n-gram
-    can begin a repeated longer one, so few are left after the first steps.
+    The hashes start from the text's number and roll on by a word's dictionary code per length, with the
+    dictionary's size as base. They are renumbered after each step, so they never overflow and never collide.
+    Only a repeated n-gram can begin a repeated longer one, so few are left after the first steps.
     """
-    hashes, text_ends = words.hashes(), words.bounds[1:][owners]
-    starts, rolled = np.arange(words.total), mix(owners.astype(np.uint64)) * np.uint64(BASE) + hashes
-    for length in (*TOP_LENGTHS, *DUPLICATE_LENGTHS):
+    coded, text_ends = words.coded(), words.bounds[1:][owners]
+    codes, base = coded.indices.to_numpy(), np.int64(len(coded.dictionary))
+    starts, grams = np.arange(words.total), owners
+    for length in range(1, DUPLICATE_LENGTHS.stop):
         fits = starts + length <= text_ends[starts]
         starts = starts[fits]
-        rolled = rolled[fits] * np.uint64(BASE) + hashes[starts + length - 1]
-        grams = pa.array(rolled).dictionary_encode().indices.to_numpy()
+        grams = pa.array(grams[fits] * base + codes[starts + length - 1]).dictionary_encode().indices.to_numpy()
         repeated = np.bincount(grams)[grams] > 1
-        starts, rolled = starts[repeated], rolled[repeated]
-        yield length, starts, grams[repeated]
+        starts, grams = starts[repeated], grams[repeated]
+        if length >= TOP_LENGTHS.start:
+            yield length, starts, grams
 
 
 def _most_frequent(starts: np.ndarray, grams: np.ndarray, owners: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -138,9 +139,20 @@ class Words(NamedTuple):
         return np.diff(self.offsets - np.searchsorted(continuations, self.offsets)) - 1
 
     def hashes(self) -> np.ndarray:
-        """For every word, a 64-bit hash."""
+        """For every word, a 64-bit hash. It is fast, but words can be built to collide."""
         return hash_ranges(self.joined, self.offsets[:-1], np.diff(self.offsets) - 1)
 
+    def coded(self) -> pa.DictionaryArray:
+        """The words, each with its space, as indices into a dictionary of the distinct ones."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.joined)]
+        return pa.Array.from_buffers(pa.large_binary(), self.total, buffers).dictionary_encode()
+
+    def digests(self, key: bytes) -> np.ndarray:
+        """Two rows with the halves of every word's keyed 128-bit BLAKE2 digest."""
+        coded = self.coded()
+        distinct = b"".join([blake2b(key + word, digest_size=16).digest() for word in coded.dictionary.to_pylist()])
+        return np.frombuffer(distinct, "<u8").reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
+
     def window_starts(self, length: int) -> np.ndarray:
         """The first words of all runs of ``length`` words that lie within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts() - length + 1, 0))

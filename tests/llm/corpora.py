@@ -28,6 +28,9 @@ ODD_TEXTS = [
     "again " * 20_000,
 ]
 
+# Two words made up to have the same fast hash.
+COLLIDING_WORDS = ["z`&gusto!BybBB1b", 'ya%hvtup"AzaAA0a']
+
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """A table of (doc_id, text) or (doc_id, text, lang) rows with extra columns under clashing names."""

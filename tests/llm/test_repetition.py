@@ -9,7 +9,7 @@ from collections import Counter
 from forgelens.llm import queries
 from forgelens.llm.repetition import LIMITS, measure_repetition
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of
+from tests.llm.corpora import COLLIDING_WORDS, documents, odd_rows, prose, stored_rows, words_of
 
 COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
@@ -38,6 +38,7 @@ def test_measures_of_repetitive_and_odd_texts(spark):
     for doc_id in range(200):
         lines = [prose(chance, chance.randrange(14), chance.choice([3, 5000])) for _ in range(chance.randrange(1, 40))]
         rows.append((doc_id, "\n".join(chance.choices([*lines, " ", "<#>", "<#> ", "<#>\r"], k=8))))
+    rows.append((200, " ".join(f"a b c d {word} e f g" for word in COLLIDING_WORDS)))
     measured = measure_repetition(documents(spark, rows)).select(*COLUMNS, *LIMITS)
     assert_same_rows(measured, [brute_force(*row) for row in rows])
 
