@@ -6,25 +6,27 @@ equal windows therefore hold an equal anchor at the same offset, however they ar
 only about sqrt(v) of every v positions are hashed.
 
 Shared anchors are found first. Each is then extended to the windows around it, and only those are
-compared to see which start earlier elsewhere. Both steps group by hash and never form pairs, and
-tasks settle their own repeats before the shuffle, so a passage in a third of all documents is no
-hot key. Windows count as equal if they agree in a 64-bit hash and in a bucket drawn from another.
+compared to see which start earlier elsewhere. Both steps group sightings and never form pairs.
+
+Anchors have a fast hash, whose collisions only cost a few windows. Windows are compared by over 96 bits
+that are rolled from BLAKE2 digests of their words, under a key drawn afresh for each run. No text can be
+built to collide, and the chance that any window of 100 TB is misjudged is below one in a million.
 """
 
 from __future__ import annotations
 
-import math
+import secrets
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.documents import in_small_batches, shuffle_partitions, total_bytes, whole_text
+from forgelens.llm.documents import in_small_batches, total_bytes, whole_text
+from forgelens.llm.sightings import PLACE, Search, Sightings
 from forgelens.llm.words import NON_SPACE, OTHER_BASE, Words, mix, rolling_hashes, sums_between, text_batches
 
 # Smallest difference covers by their period: the perfect difference sets of Singer.
@@ -41,36 +43,17 @@ COVERS = {
 # Shorter anchors would often be shared by chance.
 MIN_ANCHOR_WORDS = 8
 
-# The text hashed at a time, and the text whose hashes make one bucket, which is what a task holds at once.
-BATCH_BYTES = 2 << 20
-BUCKET_BYTES = 8 << 20
-
-# A text's place in the corpus: its id, and a tag that tells apart texts with the same id.
-_PLACE = ["id", "tag"]
-
 
 class _Scheme(NamedTuple):
     window: int
     period: int
-    buckets: int
+    key: bytes
 
     @property
     def anchor(self) -> int:
         return self.window - self.period + 1
 
 
-class _Sightings(NamedTuple):
-    """Hashes with the places where they were seen."""
-
-    hash: np.ndarray
-    id: np.ndarray
-    tag: np.ndarray
-    position: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> _Sightings:
-        return self._make(column[chosen] for column in self)
-
-
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
     """For every row: doc_id, n_words, n_removed, the ``removed`` ranges (start, end) of words and the ``text`` left.
 
@@ -83,72 +66,25 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     if window_words < 1:
         raise ValueError("a window needs a word")
     period = max(period for period in COVERS if window_words - period + 1 >= min(window_words, MIN_ANCHOR_WORDS))
-    buckets = max(math.ceil(total_bytes(docs) / BUCKET_BYTES), shuffle_partitions(docs))
-    scheme = _Scheme(window_words, period, buckets)
+    scheme, search = _Scheme(window_words, period, secrets.token_bytes(16)), Search.over(docs, total_bytes(docs))
 
     doc_id, stand_in = F.col("doc_id").cast("bigint"), F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + (1 << 62)
     place = [F.coalesce(doc_id, stand_in).alias("id"), F.hash(whole_text()).alias("tag")]
     texts = in_small_batches(docs).select(doc_id, *place, whole_text().alias("text"))
 
     # The two joins take the same columns in the same way, so Spark shuffles the texts only once.
-    anchors = texts.mapInArrow(partial(_anchor_parcels, scheme), _parcel_schema("int"))
-    anchored = texts.join(_marked_positions(anchors, scheme, spare_first=False), _PLACE, "left")
-    windows = anchored.mapInArrow(partial(_window_parcels, scheme), _parcel_schema("bigint"))
-    judged = texts.join(_marked_positions(windows, scheme, spare_first=True), _PLACE, "left")
+    shared = search.repeated_positions(texts, partial(_anchors, scheme), lanes=1, spare_first=False)
+    anchored = texts.join(shared, PLACE, "left")
+    repeated = search.repeated_positions(anchored, partial(_windows, scheme), lanes=3, spare_first=True)
+    judged = texts.join(repeated, PLACE, "left")
     result = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text binary"
     return judged.mapInArrow(partial(_shortened, scheme), result).withColumn("text", F.col("text").cast("string"))
 
 
-def _parcel_schema(hash_type: str) -> str:
-    """A batch's sightings for one bucket travel as one row of arrays, at a third of the cost of a row each."""
-    return f"bucket int, settled boolean, hash array<{hash_type}>, id array<long>, tag array<int>, position array<int>"
-
-
-def _marked_positions(parcels: DataFrame, scheme: _Scheme, spare_first: bool) -> DataFrame:
-    """Per text, the ``positions`` of hashes that were seen more than once, with or without the first sighting."""
-
-    def mark(bucket: pa.Table) -> pa.Table:
-        settled, seen = (_unpacked(bucket.filter(pc.field("settled") == flag)) for flag in (True, False))
-        marked = _Sightings(*map(np.concatenate, zip(settled, seen.take(_repeats(seen, spare_first)[0]))))
-        return pa.table(marked._asdict()).drop_columns("hash")
-
-    by_bucket = parcels.repartitionById(scheme.buckets, "bucket").groupBy("bucket")
-    marked = by_bucket.applyInArrow(mark, "id long, tag int, position int")
-    positions = F.collect_list("position").alias("positions")
-    return marked.repartition(*_PLACE).groupBy(*_PLACE).agg(positions)
-
-
-def _unpacked(parcels: pa.Table) -> _Sightings:
-    return _Sightings(*(parcels[name].combine_chunks().flatten().to_numpy() for name in _Sightings._fields))
-
-
-def _repeats(seen: _Sightings, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The sightings to mark, in their given order, and a mask of one earliest sighting for every hash."""
-    groups = pa.array(seen.hash).dictionary_encode().indices.to_numpy()
-    is_earliest = np.bincount(groups)[groups] == 1
-    shared = np.flatnonzero(~is_earliest)
-    shared = shared[np.lexsort(seen.take(shared)[::-1])]
-    leads = np.diff(groups[shared], prepend=-1) != 0
-    is_earliest[shared[leads]] = True
-    if spare_first:
-        earliest = shared[leads][np.cumsum(leads) - 1]
-        shared = shared[np.any([column[shared] != column[earliest] for column in seen], axis=0)]
-    return np.sort(shared), is_earliest
-
-
-def _parcels(seen: _Sightings, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int32)
-    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    offsets = pa.array(np.append(firsts, len(order)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(offsets, column) for name, column in seen.take(order)._asdict().items()}
-    return pa.record_batch({"bucket": buckets[firsts], "settled": np.full(len(firsts), settled), **lists})
-
-
-def _sightings(batch: pa.RecordBatch, words: Words, starts: np.ndarray, hashes: np.ndarray) -> _Sightings:
+def _sightings(batch: pa.RecordBatch, words: Words, starts: np.ndarray, *hashes: np.ndarray) -> Sightings:
     owners = words.owners()[starts]
-    positions = (starts - words.bounds[owners]).astype(np.int32)
-    return _Sightings(hashes, batch["id"].to_numpy()[owners], batch["tag"].to_numpy()[owners], positions)
+    ids, tags = (batch[name].to_numpy()[owners] for name in PLACE)
+    return Sightings(np.stack([mix(own[starts]) for own in hashes], axis=1), ids, tags, starts - words.bounds[owners])
 
 
 def _marked_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -157,39 +93,24 @@ def _marked_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     return np.repeat(words.bounds[:-1], positions.value_lengths().fill_null(0)) + positions.flatten().to_numpy()
 
 
-def _anchor_parcels(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Half of an anchor's hash picks the bucket and the other half is sent: a collision only costs a few windows."""
+def _anchors(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Sightings]:
     is_covered = np.isin(np.arange(scheme.period), COVERS[scheme.period])
-    for batch in text_batches(batches, BATCH_BYTES):
+    for batch in text_batches(batches):
         words = Words.of(batch["text"], NON_SPACE)
         starts = words.window_starts(scheme.anchor)
         starts = starts[is_covered[words.positions()[starts] % scheme.period]]
-        seen = _sightings(batch, words, starts, mix(rolling_hashes(words.hashes(), scheme.anchor)[starts]))
-        marked, is_earliest = _repeats(seen, spare_first=False)
-        sent = seen._replace(hash=seen.hash.astype(np.int32))
-        yield _parcels(sent.take(is_earliest), (seen.hash[is_earliest] >> 32) % scheme.buckets, settled=False)
-        yield _settled_parcels(sent.take(marked), scheme)
+        yield _sightings(batch, words, starts, rolling_hashes(words.hashes(), scheme.anchor))
 
 
-def _window_parcels(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Sightings]:
     """Extend every shared anchor to all windows that hold it."""
-    anchored = (batch.filter(batch["positions"].is_valid()) for batch in batches)
-    for batch in text_batches(anchored, BATCH_BYTES):
+    for batch in text_batches(batch.filter(batch["positions"].is_valid()) for batch in batches):
         words = Words.of(batch["text"], NON_SPACE)
         anchors_before = np.cumsum(np.bincount(_marked_words(batch, words) + 1, minlength=words.total + 1))
-        starts, hashes = words.window_starts(scheme.window), words.hashes()
+        starts, (low, high) = words.window_starts(scheme.window), words.digests(scheme.key)
         starts = starts[anchors_before[starts + scheme.period] > anchors_before[starts]]
-        seen = _sightings(batch, words, starts, rolling_hashes(hashes, scheme.window)[starts].view(np.int64))
-        marked, is_earliest = _repeats(seen, spare_first=True)
-        buckets = mix(rolling_hashes(hashes, scheme.window, OTHER_BASE)[starts[is_earliest]]) % scheme.buckets
-        yield _parcels(seen.take(is_earliest), buckets, settled=False)
-        yield _settled_parcels(seen.take(marked), scheme)
-
-
-def _settled_parcels(marked: _Sightings, scheme: _Scheme) -> pa.RecordBatch:
-    """Repeats found within a batch need no hash any more, and are dealt out by their text."""
-    buckets = mix(marked.id.view(np.uint64)) % scheme.buckets
-    return _parcels(marked._replace(hash=np.zeros_like(marked.hash)), buckets, settled=True)
+        halves = rolling_hashes(low, scheme.window), rolling_hashes(high, scheme.window, OTHER_BASE)
+        yield _sightings(batch, words, starts, *halves)
 
 
 def _shortened(scheme: _Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

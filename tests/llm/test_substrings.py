@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from forgelens.llm import queries
+from forgelens.llm import queries, sightings
 from forgelens.llm.substrings import COVERS, remove_repeated_passages
+from forgelens.llm.words import NON_SPACE, Words, mix
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of
+from tests.llm.corpora import COLLIDING_WORDS, documents, odd_rows, prose, stored_rows, words_of
 
 
 def brute_force(rows, size):
@@ -44,6 +47,38 @@ def test_passages_of_every_length_and_alignment(spark, as_if_large, size):
     assert_same_rows([(*row, " ".join(words_of(text))) for *row, text in rows_of(found)], brute_force(rows, size))
 
 
+def test_words_with_the_same_hash_stay_different(spark):
+    assert len(set(Words.of(pa.array(COLLIDING_WORDS), NON_SPACE).hashes())) == 1
+    rest = " ".join(f"w{place}" for place in range(19))
+    rows = [(doc_id, f"{COLLIDING_WORDS[doc_id % 2]} {rest}") for doc_id in range(3)]
+    found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "n_removed")
+    assert rows_of(found) == [(0, 0), (1, 0), (2, 20)]
+
+
+def test_many_buckets_in_few_partitions_and_many_rounds(spark, monkeypatch):
+    for name, value in {"BUCKET_BYTES": 50_000, "MAX_PARTITIONS": 5, "ROUND_SIGHTINGS": 10}.items():
+        monkeypatch.setattr(sightings, name, value)
+    chance = random.Random(9)
+    common = prose(chance, 30)
+    rows = [(doc_id, f"{prose(chance, 6000 + doc_id)} {common}") for doc_id in chance.sample(range(80), 80)]
+    found = remove_repeated_passages(documents(spark, rows, partitions=1)).select("doc_id", "n_words", "n_removed")
+    assert_same_rows(found, [row[:3] for row in brute_force(rows, 20)])
+
+
+def test_the_cost_of_an_anchor_hardly_depends_on_the_size_of_the_corpus(spark):
+    numbers, row_bytes = np.arange(sightings.ROUND_SIGHTINGS), 40
+    seen = sightings.Sightings(mix(numbers.astype(np.uint64))[:, None], numbers // 100, numbers // 100, numbers % 100)
+
+    def sent(n_bytes):
+        search = sightings.Search.over(spark.range(1), n_bytes)
+        assert search.partitions <= sightings.MAX_PARTITIONS
+        parcels = pa.Table.from_batches(sightings._parcels(lambda _: [seen], search.buckets, 1, False, []))
+        return sum(len(records) + row_bytes for records in parcels["records"].to_pylist())
+
+    assert sent(10**12) < 1.1 * sent(10**8)
+    assert sightings.Search.over(spark.range(1), 10**14).partitions == sightings.MAX_PARTITIONS
+
+
 def test_the_layout_of_what_is_kept_stays(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\na  b\tc y\nz a b c")])
     spans = [{"start": 1, "end": 4}, {"start": 6, "end": 9}]
