@@ -1,30 +1,53 @@
-"""The usual wordings of widespread licenses and their notices, under their SPDX identifiers."""
+"""The wordings of widespread licenses under their SPDX identifiers: whole texts, notices and names.
+
+The texts lie in ``license_texts`` as their stewards publish them; a further file there is a further template.
+A part that differs from copy to copy is marked like ``<<holder>>``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
+# The license itself, a statement that a work is under it, and its bare name.
+TEXT, NOTICE, MENTION = "text", "notice", "mention"
+
+VARIABLE_PART = "<<[^<>]*>>"
+
 
 class Template(NamedTuple):
-    """One wording of a license. Wordings of one ``family`` differ so little that only the closest counts."""
+    """One wording of a license."""
 
     license: str
     text: str
-    family: str | None = None
+    kind: str = TEXT
 
 
-_GNU_HEADER = (
-    "is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
-    "Free Software Foundation, either version {version} of the License, or (at your option) any later version."
-)
-_GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+_VERSIONED_NAMES = {
+    "AGPL-3.0": "GNU Affero General Public License",
+    "Apache-2.0": "Apache License",
+    "BSL-1.0": "Boost Software License",
+    "EPL-1.0": "Eclipse Public License",
+    "EPL-2.0": "Eclipse Public License",
+    "GFDL-1.2": "GNU Free Documentation License",
+    "GFDL-1.3": "GNU Free Documentation License",
+    "GPL-1.0": "GNU General Public License",
+    "GPL-2.0": "GNU General Public License",
+    "GPL-3.0": "GNU General Public License",
+    "LGPL-2.0": "GNU Library General Public License",
+    "LGPL-2.1": "GNU Lesser General Public License",
+    "LGPL-3.0": "GNU Lesser General Public License",
+    "MPL-1.1": "Mozilla Public License",
+    "MPL-2.0": "Mozilla Public License",
+}
+_OTHER_NAMES = {
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "ISC": "the ISC License",
+    "MIT": "the MIT License",
 }
-
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -33,48 +56,41 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-
-_BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
-    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
-    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
-    "materials provided with the distribution."
-)
-_BSD_ENDORSEMENT = (
-    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-    "promote products derived from this software without specific prior written permission."
-)
-_BSD_DISCLAIMER = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
-
-TEMPLATES = (
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    Template("MIT", "under the MIT License"),
-    Template(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions:",
-    ),
-    Template("Apache-2.0", "Apache License, Version 2.0"),
-    Template("MPL-2.0", "Mozilla Public License, v. 2.0"),
-    Template("MPL-2.0", "Mozilla Public License Version 2.0"),
-    Template("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", "BSD"),
-    Template("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", "BSD"),
-    Template(
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("CC0-1.0", "CC0 1.0 Universal"),
-    *(Template(spdx, f"{name}, version {version}", "GNU notice") for spdx, (name, version) in _GNU_LICENSES.items()),
-    *(
-        Template(spdx, _GNU_HEADER.format(name=name, version=version), "GNU header")
-        for spdx, (name, version) in _GNU_LICENSES.items()
-    ),
-    *(Template(f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS_TERMS),
-    *(Template(f"CC-{code}-4.0", f"Creative Commons {terms} 4.0") for code, terms in _CREATIVE_COMMONS_TERMS.items()),
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
+    "Free Software Foundation, either version {version} of the License"
 )
+
+
+def _texts() -> Iterator[Template]:
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
+        yield Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    yield from _OTHER_NAMES.items()
+    for spdx, name in _VERSIONED_NAMES.items():
+        version = spdx.partition("-")[2].removesuffix(".0")
+        yield from ((spdx, f"{name} {mark}{version}") for mark in ("version ", "v. ", "v", ""))
+    for code, terms in _CREATIVE_COMMONS_TERMS.items():
+        yield from ((f"CC-{code}-4.0", f"{name} 4.0") for name in (f"CC {code}", f"Creative Commons {terms}"))
+
+
+def _statements() -> Iterator[Template]:
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved", MENTION)
+    for spdx, name in _names():
+        yield Template(spdx, name, MENTION)
+        for grant in ("under", "under the", "the terms of the"):
+            yield Template(spdx, f"{grant} {name.removeprefix('the ')}", NOTICE)
+    for spdx, name in _VERSIONED_NAMES.items():
+        if "GPL" in spdx:
+            version = spdx.partition("-")[2].removesuffix(".0")
+            yield Template(spdx, _GNU_HEADER.format(name=name, version=version), NOTICE)
+
+
+def _with_tags(*templates: Template) -> tuple[Template, ...]:
+    licenses = sorted({template.license for template in templates})
+    return *templates, *(Template(spdx, f"SPDX-License-Identifier: {spdx}", NOTICE) for spdx in licenses)
+
+
+TEMPLATES = _with_tags(*_texts(), *_statements())

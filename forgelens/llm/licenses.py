@@ -1,14 +1,14 @@
 """Finding license wordings with MinHash bands, in Spark's built-in functions alone.
 
-Texts are cut into overlapping windows of ``WINDOW_SHINGLES`` shingles. A window that agrees with a
-template in any band makes the passages around it candidates, and the exact share of the template's
-shingles in such a passage decides. Only candidate passages are shuffled.
-
-A band is a single MinHash value, because a window and a template are never much alike as sets. Say
-a passage holds s of a template's m shingles. The template's least shingle in a band is one of them
-with probability s / m, and then also the least of its window of w with probability at least
-m / (m + w - 1). So b bands all miss with probability at most (1 - s / (m + w - 1)) ** b, wherever
-the shingles lie, and each template gets as many bands as that bound asks for.
+Texts are cut into overlapping windows of ``WINDOW_SHINGLES`` shingles. Where a window's least shingle in a band
+is a template's, it votes for the place at which that template would begin. Passages with enough votes are
+candidates, and the exact share of the template's shingles in them decides.
+
+A band is a single MinHash value, because a window and a template are never much alike as sets. A window of
+w shingles, k of them the template's, votes with probability k / w. With b bands, a passage that holds s
+different ones expects m = b * s / w votes, wherever they lie. It gets none with probability at most exp(-m), and
+under m - sqrt(2 * m * L) with at most exp(-L) (Chernoff). Each template's bands and quorum follow from these
+bounds. One that is too short for them is looked up shingle by shingle, which misses nothing.
 """
 
 from __future__ import annotations
@@ -20,17 +20,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import named
-from forgelens.llm.documents import keyed_texts
-from forgelens.llm.license_templates import TEMPLATES, Template
+from forgelens.llm.documents import document_key, whole_text
+from forgelens.llm.license_templates import MENTION, TEMPLATES, VARIABLE_PART, Template
+from forgelens.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 8
+MAX_BANDS = 8
 
-# Passages start every so many template lengths and are twice as long, which leaves room for inserted words.
-PASSAGE_STEP = 1.25
+# A template with fewer shingles must occur whole, because a name with another number is another license.
+SHORT_SHINGLES = 12
 
-# The templates are broadcast, so their size is checked.
-MAX_TEMPLATE_CHARACTERS = 16 << 20
+# Insertions and deletions may shift a copy's words by this share of the template's length.
+SLACK = 0.25
+
+# A match reaches no further than this beyond where its mean shift puts it, whatever a neighbouring text repeats of it.
+DRIFT_WORDS = 32
+
+# The templates' shingles are broadcast, so their size is checked.
+MAX_TEMPLATE_CHARACTERS = 8 << 20
+
+# The documents with candidates are marked in a broadcast bitmap of at most so many 64-bit blocks.
+_MARKED_BLOCKS = 1 << 20
+
+_CELL_WORDS = 64
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def scan_licenses(
@@ -39,87 +53,90 @@ def scan_licenses(
     min_containment: float = 0.8,
     miss_probability: float = 1e-6,
 ) -> DataFrame:
-    """For every row: doc_id, has_license, its sorted ``licenses``, their ``matches`` and text_hash.
+    """For every row: doc_id, has_license, ``licenses``, ``mentions``, ``matches`` and text_hash.
+
+    ``licenses`` are those whose text or notice the document holds, and ``mentions`` those that it merely
+    names, both sorted. A match gives the passage as a range of words, the license, the template's kind and the
+    share of its shingles found (``containment``). Words are runs of letters and digits in any case.
 
-    A match gives the license, the share of a template's shingles found (``containment``) and the
-    passage as a range of words; of equally good passages the first counts. Words are runs of letters
-    and digits in any case. Texts without a match, null and empty ones among them, get empty lists,
-    and a template of under three words matches nothing. Equally close wordings of a family all count.
+    A passage goes to the template with most shingles found less those missing, and of equally good ones to the
+    first. So what a license text quotes is not reported, and an unlisted license that is close to a listed one
+    shows as that, with a containment below 1. Texts without a match, null and empty ones among them, get
+    empty lists, and a template of under three words matches nothing.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"one scan takes templates of 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
-    known = _template_table(docs.sparkSession, templates, min_containment, miss_probability)
-    texts = keyed_texts(docs)
-    matches = _closest(_verified(_candidate_passages(texts, known), known))
+    shingles = _template_shingles(docs.sparkSession, templates)
+    known = materialize(_with_bands(shingles, min_containment, miss_probability))
+    texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
+    matches = _unbeaten(_verified(texts, materialize(_candidates(texts, known)), known))
     listed = matches.groupBy("doc").agg(F.sort_array(F.collect_list("match")).alias("matches"))
     found = F.coalesce("matches", F.array())
-    columns = {"has_license": F.size(found) > 0, "licenses": F.array_distinct(found.license), "matches": found}
+    licenses = F.sort_array(F.array_distinct(F.filter(found, lambda match: match.kind != MENTION).license))
+    columns = {
+        "has_license": F.size(licenses) > 0,
+        "licenses": licenses,
+        "mentions": F.sort_array(F.array_except(found.license, licenses)),
+        "matches": found,
+    }
     return texts.select("doc").join(listed, "doc", "left").select("doc.doc_id", *named(columns), "doc.text_hash")
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: str, word: str = _WORD) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(word), 0).alias("words")
 
 
-def _shingles(words: str) -> Column:
-    """The distinct runs of ``SHINGLE_WORDS`` words, joined by spaces."""
-    starts = F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " "))
-    return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(shingles))
+def _shingle_at(position: Column) -> list[Column]:
+    return [F.get("words", position + offset) for offset in range(SHINGLE_WORDS)]
 
 
-def _in_band(shingle_hash: Column, salt: Column) -> Column:
+def _in_band(shingle_hash: str, band: Column) -> Column:
     """A shingle's rank in a band. Bands have different salts, so the least rank alone serves as the band's key."""
-    return F.xxhash64(shingle_hash.bitwiseXOR(salt))
+    return F.xxhash64(F.col(shingle_hash).bitwiseXOR(F.xxhash64(band)))
 
 
-def _template_table(
-    spark: SparkSession, templates: Sequence[Template], min_containment: float, miss_probability: float
-) -> DataFrame:
-    """Each template's shingles, how many of them a match needs, its number of bands and its passages' step."""
-    fields = {
-        "license": [template.license for template in templates],
-        "family": [template.family or template.text for template in templates],
-        "text": [template.text for template in templates],
-    }
-    listed = F.arrays_zip(*(F.lit(values).alias(name) for name, values in fields.items()))
+def _template_shingles(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """One row for every shingle without a variable part, with its ``place`` and its template's ``size`` in shingles."""
+    listed = F.arrays_zip(*(F.lit(list(values)).alias(name) for name, values in zip(Template._fields, zip(*templates))))
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "fields"))
-    rows = rows.select("template", "fields.license", "fields.family", _words("fields.text").alias("words"))
-    rows = rows.withColumn("shingles", _shingles("words")).where(F.size("words") >= SHINGLE_WORDS)
-    needed = F.greatest(F.ceil(F.round(F.size("shingles") * min_containment, 9)), F.lit(1))
-    collision = needed / (F.size("shingles") + WINDOW_SHINGLES - 1)
+    rows = rows.select("template", "fields.license", "fields.kind", _words("fields.text", f"{VARIABLE_PART}|{_WORD}"))
+    rows = rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    words = _shingle_at(F.col("place"))
+    hashed = F.xxhash64(*map(F.xxhash64, words))
+    columns = {"length": F.size("words"), "shingle": F.concat_ws(" ", *words), "hash": hashed}
+    rows = rows.withColumns(columns).where(words[-1].isNotNull() & ~F.col("shingle").contains("<<")).drop("words")
+    size, times = (F.count("*").over(Window.partitionBy("template", *further)) for further in ([], ["shingle"]))
+    return rows.withColumns({"size": size, "is_unique": times == 1})
+
+
+def _with_bands(shingles: DataFrame, min_containment: float, miss_probability: float) -> DataFrame:
+    """Add each template's ``needed`` shingles, ``slack`` in words, ``bands`` (0 if too short) and ``quorum``."""
+    size, certainty = F.col("size"), -math.log(miss_probability)
+    is_short = size < SHORT_SHINGLES
+    needed = F.when(is_short, size).otherwise(F.greatest(F.ceil(F.round(size * min_containment, 9)), F.lit(1)))
+    # No more bands than it takes for a quorum of half the expected votes.
+    bands = F.least(F.ceil(8 * certainty * WINDOW_SHINGLES / needed), F.lit(MAX_BANDS))
+    expected = bands * needed / WINDOW_SHINGLES
+    quorum = F.greatest(F.floor(expected - F.sqrt(2 * expected * certainty)), F.lit(1))
     columns = {
         "needed": needed,
-        "bands": F.ceil(math.log(miss_probability) / F.log1p(-collision)).cast("int"),
-        "step": F.ceil(F.size("words") * PASSAGE_STEP).cast("int"),
+        "slack": F.when(is_short, 1).otherwise(F.ceil(F.col("length") * SLACK)),
+        "bands": F.when(expected >= certainty, bands).otherwise(0),
+        "quorum": F.when(expected >= certainty, quorum).otherwise(needed),
     }
-    return rows.withColumns(columns).drop("words")
-
-
-def _band_index(known: DataFrame) -> DataFrame:
-    """(minhash, template, step) for every band of every template."""
-
-    def rank(shingle: Column) -> Column:
-        word_hashes = (F.xxhash64(F.split(shingle, " ")[place]) for place in range(SHINGLE_WORDS))
-        return _in_band(F.xxhash64(*word_hashes), F.xxhash64("band"))
+    return shingles.withColumns({name: column.cast("int") for name, column in columns.items()})
 
-    banded = known.withColumn("band", F.explode(F.sequence(F.lit(1), "bands")))
-    return banded.select(F.array_min(F.transform("shingles", rank)).alias("minhash"), "template", "step")
 
+def _signatures(texts: DataFrame) -> DataFrame:
+    """(doc, n_words, start, key): every window's MinHash in each band, and its shingles' own hashes.
 
-def _candidate_passages(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The passages around every window that shares a band with a template.
-
-    Windows and bands are rows, and a window's shingles are columns, so that everything up to the
-    final ``distinct`` is one generated loop in which a text's words are never copied.
+    Windows are rows and their shingles are columns, so this is one generated loop that never copies a text's words.
     """
-    bands = known.agg(F.max("bands")).first()[0] or 1
-    place = ["doc", "words", "start"]
+    place = ["doc", "n_words", "start"]
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.lit(WINDOW_SHINGLES))
-    windows = texts.select("doc", _words("text").alias("words")).withColumn("start", F.explode(starts))
-
+    windows = texts.select("doc", _words("text")).withColumns({"n_words": F.size("words"), "start": F.explode(starts)})
     word_hashes = {
         f"word_{offset}": F.xxhash64(F.get("words", F.col("start") + offset))
         for offset in range(WINDOW_SHINGLES + SHINGLE_WORDS - 1)
@@ -129,34 +146,84 @@ def _candidate_passages(texts: DataFrame, known: DataFrame) -> DataFrame:
         for offset in range(WINDOW_SHINGLES)
     }
     windows = windows.select(*place, *named(word_hashes)).select(*place, *named(shingle_hashes))
-    salts = F.array(*(F.xxhash64(F.lit(band)) for band in range(1, bands + 1)))
-    minhash = F.least(*(_in_band(F.col(shingle), F.col("salt")) for shingle in shingle_hashes))
-    signatures = windows.withColumn("salt", F.explode(salts)).select(*place, minhash.alias("minhash"))
-    collisions = signatures.join(F.broadcast(_band_index(known)), "minhash")
+    band = F.col("band")
+    key = F.when(band > 0, F.least(*(_in_band(shingle, band) for shingle in shingle_hashes)))
+    for offset, shingle in enumerate(shingle_hashes):
+        key = key.when(band == -offset, F.col(shingle))
+    bands = F.lit(list(range(1 - WINDOW_SHINGLES, MAX_BANDS + 1)))
+    return windows.withColumn("band", F.explode(bands)).select(*place, key.alias("key"))
+
+
+def _candidates(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per document, the ``passages`` that reach their template's quorum.
+
+    A passage stands for the copies whose words are shifted against the template's by between ``low`` and ``high``.
+    These ranges are twice the slack wide and overlap by half, so every copy lies wholly in one.
+    """
+    band, slack, low = F.col("band"), F.col("slack"), F.col("low")
+    index = known.withColumn("band", F.explode(F.sequence(F.least("bands", F.lit(1)), "bands")))
+    key = F.when(band > 0, _in_band("hash", band)).otherwise(F.col("hash")).alias("key")
+    index = index.select(key, "template", "place", "length", "needed", "slack", "quorum")
+    collisions = _signatures(texts).join(F.broadcast(index), "key").where(F.col("n_words") > F.col("needed"))
 
-    start, step = F.col("start"), F.col("step")
-    earliest = F.greatest(start - start % step - step, F.lit(0))
-    passages = collisions.withColumn("first", F.explode(F.sequence(earliest, start + WINDOW_SHINGLES - 1, step)))
-    passage = F.slice("words", F.col("first") + 1, 2 * step)
-    return passages.select("doc", "template", "first", passage.alias("passage")).distinct()
+    shift = F.col("start") - F.col("place")
+    lows = F.sequence(shift - F.pmod(shift, slack) - slack, shift + WINDOW_SHINGLES - 1, slack)
+    votes = collisions.withColumn("low", F.explode(lows)).groupBy("doc", "template", "length", "quorum", slack, low)
+    elected = votes.count().where(F.col("count") >= F.col("quorum"))
+    passage = F.struct("template", low, (low + 2 * slack).alias("high"), F.col("length").alias("extent"))
+    return elected.groupBy("doc").agg(F.collect_list(passage).alias("passages"))
 
 
-def _verified(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """For each document and template the best passage, if it holds enough of the template's shingles."""
-    shared = F.coalesce(F.array_size(F.array_intersect("shingles", _shingles("passage"))), F.lit(0))
+def _texts_of(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Join candidates and texts. If the former are too many to broadcast, a bitmap spares most texts a shuffle."""
+    block, bit = F.expr(f"pmod(shiftright(hash(doc), 6), {_MARKED_BLOCKS})"), F.expr("shiftleft(1L, hash(doc))")
+    marked = candidates.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(marked), is_marked, "left_semi").join(candidates, "doc")
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The passages that hold enough of their template's shingles, each with its ``match`` and ``rank``.
+
+    The shingles found are shuffled as bits. Those that a template has only once tell the copy's mean shift.
+    """
+    position, shift, shared = F.col("position"), F.col("position") - F.col("place"), F.col("shared")
+    passages = _texts_of(texts, candidates).select("doc", _words("text"), "passages")
+    last = F.least(F.col("high") + F.col("extent"), F.size("words"))
+    positions = F.explode(F.sequence(F.greatest("low", F.lit(0)), last))
+    words = passages.select("doc", "words", F.inline("passages")).withColumn("position", positions)
+    shingles = words.withColumn("shingle", F.concat_ws(" ", *_shingle_at(position))).drop("words")
+    places = F.broadcast(known.select("template", "shingle", "place", "is_unique"))
+    found = shingles.join(places, ["template", "shingle"]).where((shift >= F.col("low")) & (shift < F.col("high")))
+
+    passage, telling = ["doc", "template", "low"], F.when(F.col("is_unique"), shift)
+    blocks = found.groupBy(*passage, F.shiftright("place", 6)).agg(
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits"),
+        *named({"first": F.min(position), "last": F.max(position), "shifts": F.sum(telling), "n": F.count(telling)}),
+    )
+    totals = blocks.groupBy(*passage).agg(
+        F.sum(F.bit_count("bits")).alias("shared"),
+        *named({"first": F.min("first"), "last": F.max("last"), "origin": F.floor(F.sum("shifts") / F.sum("n"))}),
+    )
+    wordings = known.select("template", "license", "kind", "length", "size", "needed").distinct()
     match = {
+        "start": F.greatest("first", F.col("origin") - DRIFT_WORDS),
+        "end": F.least(F.col("last") + SHINGLE_WORDS, F.col("origin") + F.col("length") + DRIFT_WORDS),
         "license": F.col("license"),
-        "containment": F.col("shared") / F.size("shingles"),
-        "start": F.col("first"),
-        "end": F.col("first") + F.size("passage"),
+        "kind": F.col("kind"),
+        "containment": shared / F.col("size"),
     }
-    scored = candidates.join(F.broadcast(known), "template").withColumn("shared", shared)
-    best = F.max_by(F.struct(*named(match)), F.struct("shared", -F.col("first")))
-    passing = scored.where(F.col("shared") >= F.col("needed"))
-    return passing.groupBy("doc", "template", "family").agg(best.alias("match"))
-
-
-def _closest(matches: DataFrame) -> DataFrame:
-    """Keep a document's best matches of each family; the window holds one row per template at most."""
-    rivals = Window.partitionBy("doc", "family").orderBy(F.desc("match.containment"))
-    return matches.withColumn("rank", F.rank().over(rivals)).where(F.col("rank") == 1)
+    rank = F.struct(2 * shared - F.col("size"), -F.col("template"), -F.col("low"))
+    passing = totals.join(F.broadcast(wordings), "template").where(shared >= F.col("needed"))
+    return passing.select("doc", F.struct(*named(match)).alias("match"), rank.alias("rank"))
+
+
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """Drop the matches whose middle lies in a better one. Rivals meet in short cells, however long the text."""
+    start, end, rank = F.col("match.start"), F.col("match.end"), F.col("rank")
+    middle = (start + end) / 2
+    cells = F.explode(F.sequence(F.floor(start / _CELL_WORDS), F.floor(end / _CELL_WORDS)))
+    rivals = F.collect_list(F.struct(start, end, rank)).over(Window.partitionBy("doc", "cell"))
+    met = matches.withColumn("cell", cells).withColumn("rivals", rivals)
+    is_beaten = F.exists("rivals", lambda rival: (rival.start < middle) & (middle < rival.end) & (rival.rank > rank))
+    return met.where((F.col("cell") == F.floor(middle / _CELL_WORDS)) & ~is_beaten)

@@ -1,72 +1,121 @@
-"""License scans against a search of every passage for every template."""
+"""License scans against a search of every passage for every template. The copyright holders are made up."""
 
 from __future__ import annotations
 
 import math
 import random
 import re
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import regex
 
-from forgelens.llm import queries
-from forgelens.llm.license_templates import TEMPLATES, Template
-from forgelens.llm.licenses import PASSAGE_STEP, scan_licenses
+from forgelens.llm import licenses, queries
+from forgelens.llm.license_templates import MENTION, TEMPLATES, TEXT, VARIABLE_PART, Template
+from forgelens.llm.licenses import DRIFT_WORDS, SHORT_SHINGLES, SLACK, scan_licenses
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
+HOLDER = "the Trustees of the Quillworth Institute of Applied Tinkering"
+WHOLE = {wording.license: re.sub("<<holders?>>", HOLDER, wording.text) for wording in TEMPLATES if wording.kind == TEXT}
 
-def words_of(text):
-    return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
 
+def shingles_of(text, word=r"[\p{L}\p{N}]+"):
+    words = regex.findall(word, (text or "").lower())
+    return list(map(" ".join, zip(words, words[1:], words[2:])))
 
-def shingles_of(words):
-    return set(zip(words, words[1:], words[2:]))
+
+WORDINGS = [shingles_of(template.text, rf"{VARIABLE_PART}|[\p{{L}}\p{{N}}]+") for template in TEMPLATES]
+FIXED = [Counter(shingle for shingle in wording if "<<" not in shingle) for wording in WORDINGS]
+PLACES = defaultdict(list)
+for number, wording in enumerate(WORDINGS):
+    for place, shingle in enumerate(wording):
+        PLACES[shingle].append((number, place))
 
 
 def brute_force(text):
-    words, found = words_of(text), []
-    everywhere = shingles_of(words)
-    for template in TEMPLATES:
-        wanted, step = shingles_of(words_of(template.text)), math.ceil(len(words_of(template.text)) * PASSAGE_STEP)
-        if wanted & everywhere:
-            best = max(len(wanted & shingles_of(words[at : at + 2 * step])) for at in range(0, len(words), step))
-            found.append((template.family or template.text, best / len(wanted), template.license))
-    closest = {family: share for family, share, _ in sorted(found)}
-    return sorted({name for family, share, name in found if 0.8 <= share == closest[family]})
-
-
-def test_every_template_is_found_wherever_it_stands(spark):
-    chance = random.Random(3)
-    rows = [
-        (place, f"{prose(chance, place % 19)} {template.text.upper()}\n{prose(chance, place % 3 * 40)}")
-        for place, template in enumerate(TEMPLATES * 3)
+    found, ranked = defaultdict(list), []
+    for position, shingle in enumerate(shingles_of(text)):
+        for number, place in PLACES.get(shingle, ()):
+            found[number].append((position, place, FIXED[number][shingle] == 1))
+    for number, pairs in found.items():
+        size, length, (name, _, kind) = FIXED[number].total(), len(WORDINGS[number]) + 2, TEMPLATES[number]
+        slack, share = (1, 1) if size < SHORT_SHINGLES else (math.ceil(length * SLACK), 0.8)
+        for low in {((at - place) // slack - back) * slack for at, place, _ in pairs for back in (0, 1)}:
+            inside = [pair for pair in pairs if low <= pair[0] - pair[1] < low + 2 * slack]
+            if (shared := len({place for _, place, _ in inside})) / size >= share:
+                origin = math.floor(fmean(at - place for at, place, is_unique in inside if is_unique))
+                span = max(inside[0][0], origin - DRIFT_WORDS), min(inside[-1][0] + 3, origin + length + DRIFT_WORDS)
+                ranked.append(((2 * shared - size, -number, -low), (*span, name, kind, shared / size)))
+    return sorted(
+        match
+        for rank, match in ranked
+        if not any(better > rank and other[0] < (match[0] + match[1]) / 2 < other[1] for better, other in ranked)
+    )
+
+
+def assert_matches_brute_force(scanned, rows):
+    found = [(doc_id, [tuple(match.values()) for match in matches]) for doc_id, matches in rows_of(scanned)]
+    assert_same_rows(found, [(doc_id, brute_force(text)) for doc_id, text in rows])
+
+
+def edited(chance, text, share):
+    """The text with a share of its words dropped, replaced, or replaced by two."""
+    return " ".join(word if chance.random() > share else prose(chance, chance.randrange(3)) for word in text.split())
+
+
+def test_every_wording_gives_its_own_name_and_no_other(spark):
+    chance, rows, expected = random.Random(3), [], []
+    for place, (name, text, kind) in enumerate(TEMPLATES):
+        wording = WHOLE[name] if kind == TEXT else text.upper()
+        rows.append((place, f"{prose(chance, place % 19)} {wording}\n{prose(chance, place % 3 * 40)}"))
+        expected.append((place, [], [name]) if kind == MENTION else (place, [name], []))
+    assert_same_rows(scan_licenses(documents(spark, rows)).select("doc_id", "licenses", "mentions"), expected)
+
+
+def test_each_passage_of_a_document_is_judged_by_itself(spark):
+    together = [
+        ["BSD-2-Clause", "BSD-3-Clause"],
+        ["BSD-4-Clause", "BSD-2-Clause", "MIT", "BSD-2-Clause"],
+        ["GPL-2.0", "LGPL-2.1"],
+        ["ISC", "0BSD"],
+        ["MPL-2.0", "GFDL-1.3", "GFDL-1.2"],
     ]
-    expected = [(place, [template.license]) for place, template in enumerate(TEMPLATES * 3)]
-    assert_same_rows(scan_licenses(documents(spark, rows)).select("doc_id", "licenses"), expected)
+    texts = ["\n".join([*map(WHOLE.get, names), "Unlike the Apache License 2.0"]) for names in together]
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))))
+    expected = [(n, [*names, "Apache-2.0"], sorted(set(names)), ["Apache-2.0"]) for n, names in enumerate(together)]
+    assert rows_of(scanned.select("doc_id", "matches.license", "licenses", "mentions")) == expected
+
+
+def test_recall_on_edited_texts(spark):
+    chance, names = random.Random(5), sorted(WHOLE) * 5
+    rows = [(doc_id, edited(chance, WHOLE[name], 0.03)) for doc_id, name in enumerate(names)]
+    found = rows_of(scan_licenses(documents(spark, rows)).select("doc_id", "licenses"))
+    assert sum(listed == [names[doc_id]] for doc_id, listed in found) >= 0.97 * len(names)
 
 
-def test_edited_wordings_and_odd_rows_match_brute_force(spark):
+def test_wordings_near_the_threshold_and_odd_rows_match_brute_force(spark, as_if_large):
     chance, rows = random.Random(4), odd_rows()
-    for doc_id in range(150):
-        words = " ".join(template.text for template in chance.sample(TEMPLATES, 2)).split()
-        edited = [word if chance.random() > 0.05 else prose(chance, chance.randrange(3)) for word in words]
-        rows.append((doc_id, " ".join([prose(chance, 30), *edited, prose(chance, 5)])))
+    for doc_id, whole in enumerate([*WHOLE.values()] * 3):
+        wordings = " ".join([whole, *(template.text for template in chance.sample(TEMPLATES[len(WHOLE) :], 6))])
+        rows.append((doc_id, f"{prose(chance, 30)} {edited(chance, wordings, 0.07)} {prose(chance, 5)}"))
     rows += [(None, "All rights reserved"), (500, f"{prose(chance, 100_000)} All rights reserved"), rows[-1]]
-    scanned = scan_licenses(documents(spark, rows))
-    assert_same_rows(scanned.select("doc_id", "licenses"), [(doc_id, brute_force(text)) for doc_id, text in rows])
+    assert_matches_brute_force(scan_licenses(documents(spark, rows)).select("doc_id", "matches"), rows)
 
 
 def test_own_templates_and_the_reported_passage(spark):
     templates = [Template("house", "for the house only, thanks"), Template("too short", "no copies")]
     docs = documents(spark, [(1, "a b c d e f g h i j k l m n o no copies For the house ONLY; thanks")])
-    match = {"license": "house", "containment": 1.0, "start": 14, "end": 22}
+    match = {"start": 17, "end": 22, "license": "house", "kind": TEXT, "containment": 1.0}
     assert rows_of(scan_licenses(docs, templates).select("has_license", "matches")) == [(True, [match])]
-    assert scan_licenses(documents(spark, [])).count() == 0
+    assert scan_licenses(documents(spark, []), templates).count() == 0
 
 
-def test_supplied_documents_are_scanned_without_python(spark, sample_dir):
+def test_supplied_documents_are_scanned_without_python(spark, sample_dir, monkeypatch):
+    steps, materialize = [], licenses.materialize
+    monkeypatch.setattr(licenses, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     scanned = queries.document_licenses(spark, sample_dir)
-    expected = [(doc_id, brute_force(text)) for doc_id, text in stored_rows(sample_dir)]
-    assert len({name for _, names in expected for name in names}) == 5
-    assert_same_rows(scanned.select("doc_id", "licenses"), expected)
-    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", scanned._jdf.queryExecution().toString())
+    assert len({match[2] for _, text in stored_rows(sample_dir) for match in brute_force(text)}) == 5
+    assert_matches_brute_force(scanned.select("doc_id", "matches"), stored_rows(sample_dir))
+    for step in (*steps, scanned):
+        assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", step._jdf.queryExecution().toString())
