@@ -46,15 +46,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     windows = items.mapInArrow(partial(_item_windows, window_words, gram_words), f"item_id string, {_WINDOW}")
     windows = windows.groupBy("fingerprint", "phrase", "length").agg(F.collect_set("item_id").alias("items"))
+    windows = windows.withColumn("item_list", F.unhex(F.sha2(F.to_json("items"), 256)))
     windows, found = materialize_measuring(windows, count=F.count("*"), lengths=F.to_json(F.collect_set("length")))
     known = broadcast(docs.sparkSession, KeyFilter.of(windows, "fingerprint", found["count"]))
 
     scan = partial(_scanned, known, json.loads(found["lengths"]), gram_words)
     scanned = materialize(keyed_texts(docs).mapInArrow(scan, f"{DOC}, n_words bigint, start bigint, {_WINDOW}"))
     candidates = scanned.where(F.col("n_words").isNull()).drop("n_words")
-    hits = _merged(skew_join(candidates, windows.drop("length"), ["fingerprint", "phrase"]))
+    hits = skew_join(candidates, windows.drop("length", "items"), ["fingerprint", "phrase"])
+    hits = materialize(_merged(hits))
     documents = scanned.where(F.col("n_words").isNotNull()).select("doc", "n_words")
-    return documents.join(hits, "doc", "left").select(
+    return documents.join(hits, "doc", "left").join(_items_hit(hits, windows), "doc", "left").select(
         "doc.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -66,20 +68,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def _merged(occurrences: DataFrame) -> DataFrame:
-    """Per document: its occurrences of windows as spans, the words in them and the items they come from."""
+    """Per document: its occurrences of windows as spans, the words in them and the digests of their item lists."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = occurrences.select("doc", "start", (F.col("start") + F.col("length")).alias("end"), "items")
+    rows = occurrences.select("doc", "start", (F.col("start") + F.col("length")).alias("end"), "item_list")
     rows = rows.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
-    all_items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
-    spans = rows.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), all_items)
+    lists = F.collect_set("item_list").alias("item_lists")
+    spans = rows.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), lists)
     return spans.groupBy("doc").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        all_items,
+        F.flatten(F.collect_set("item_lists")).alias("item_lists"),
     )
 
 
+def _items_hit(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document its ``items``. It fetches a list once, however many of its windows share that list."""
+    wanted = hits.select("doc", F.explode("item_lists").alias("item_list")).distinct()
+    lists = windows.select("item_list", "items").distinct()
+    items = skew_join(wanted, lists, ["item_list"]).select("doc", F.explode("items").alias("item"))
+    return items.groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
 def _window_minima(hashes: np.ndarray, length: int, gram_words: int) -> np.ndarray:
     """The least k-gram hash in every run of ``length`` words, by its start."""
     gram_words = min(gram_words, length)
