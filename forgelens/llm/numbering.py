@@ -18,8 +18,8 @@ def with_slots(rows: DataFrame, group: str, order: Sequence[str | Column], name:
 
     The hash's leading bits cut every group into lanes. Rows are numbered within their lane and add
     the sizes of the lanes before it, so no task holds a group, and the result does not depend on
-    the number of lanes. Null is a group like any other. Rows equal in ``order`` get adjacent numbers.
-    ``rows`` is read twice, the first time only for ``group`` and ``order``.
+    the number of lanes. Null is a group like any other. Rows equal in ``order`` get adjacent numbers,
+    by the hash of all their columns. ``rows`` is read twice, the first time only for ``group`` and ``order``.
     """
     lane, before = unused_name(rows, "lane"), unused_name(rows, "before")
     lane_bits = (LANES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
@@ -29,5 +29,11 @@ def with_slots(rows: DataFrame, group: str, order: Sequence[str | Column], name:
     earlier = Window.partitionBy(f"{lane}.of").orderBy(f"{lane}.number")
     sizes = laned.groupBy(lane).count()
     offsets = sizes.select(lane, (F.sum("count").over(earlier) - F.col("count")).alias(before))
-    within = F.row_number().over(Window.partitionBy(lane).orderBy(rank, *order)) - 1
+    within = F.row_number().over(Window.partitionBy(lane).orderBy(rank, *order, _content_hash(rows))) - 1
     return laned.join(offsets, lane).withColumn(name, F.col(before) + within).drop(lane, before)
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so these are taken as text."""
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    return F.xxhash64(*(own.cast("string") if "map<" in kind or "variant" in kind else own for own, kind in columns))

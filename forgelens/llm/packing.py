@@ -47,7 +47,8 @@ def assign_sequences(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFra
 
     Adds ``bucket`` (the length's binary logarithm), ``slot`` (the place in the bucket), ``batch`` (runs
     of slots that hold ``max_length`` tokens together), ``sequence_id`` (gapless from 0, through the
-    buckets) and ``offset``, the piece's place in its sequence, which is always 0.
+    buckets) and ``offset``, the piece's place in its sequence, which is always 0. Pieces of different
+    texts with one id are ordered by their content.
     """
     sizes = {f"of_{length}": F.count_if(F.col("length") == length) for length in _lengths(max_length)}
     pieces, counted = materialize_measuring(pieces, **sizes)

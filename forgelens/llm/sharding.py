@@ -47,7 +47,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow the hash of ``doc_id``, which shuffles each shard reproducibly and spreads the work
     even if one key holds most rows. Every row stays, with all its columns; existing ``shard`` and
-    ``slot`` columns are replaced. Repeated rows share a shard and get adjacent slots, as do null ids.
+    ``slot`` columns are replaced. Repeated rows share a shard and get adjacent slots. So do
+    different rows with one id or none, in an order that follows from their content.
     """
     return with_slots(rows.withColumn("shard", shard_of(key, shards)), "shard", ["doc_id"])
 

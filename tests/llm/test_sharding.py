@@ -54,6 +54,12 @@ def test_odd_rows_all_get_a_slot(spark):
     assert assign_shards(documents(spark, []), 3).count() == 0
 
 
+def test_different_rows_with_one_id_get_their_slots_in_any_order_of_arrival(spark):
+    rows = [(doc_id, f"text {place}") for doc_id in (7, None) for place in range(12)]
+    tagged = (documents(spark, own, 1).withColumn("tags", F.expr("map('a', 1)")) for own in (rows, rows[::-1]))
+    assert_same_rows(*(assign_shards(docs, 3).select("doc_id", "text", "slot") for docs in tagged))
+
+
 def test_a_hot_key_stays_together_and_slots_ignore_the_number_of_lanes(spark, monkeypatch):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("site"))
     sharded = assign_shards(rows, 5, key="site")
