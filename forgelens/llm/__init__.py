@@ -3,11 +3,15 @@
 The operators take a DataFrame with ``doc_id`` and ``text`` and ignore its other columns, whatever
 their names. Unless a docstring says otherwise, all of them treat odd input alike:
 
-- A null text is an empty text, and texts of any length are processed whole.
+- A null text is an empty text. Texts are processed whole, for which a task needs about twenty
+  times the size of its longest text in memory.
 - A document is a distinct pair of id and text, so ids may be null or shared. Rows that repeat
   both are the same document, and each of them gets its result.
 - An empty table gives an empty result.
 
+Operators that use Python workers set ``spark.sql.execution.arrow.maxBytesPerBatch`` to 2 MB for the rest of the
+session, unless it already has a value. Spark reads that setting only when a result is computed.
+
 Nothing else in the library imports this package.
 """
 

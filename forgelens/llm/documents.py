@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import materialize, materialize_measuring
 
 # Null fields of a struct compare as equal, so joins on this key also match documents without an id.
 DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
@@ -62,21 +62,30 @@ def once_per_row(results: DataFrame, copies: str) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for those that ``rejected`` lists by (doc_id, text_hash)."""
-    key = unused_name(docs, "doc")
-    return _unlisted(docs, rejected, key).drop(key)
+    """The rows of ``docs``, unchanged, but for those that ``rejected`` lists by (doc_id, text_hash).
 
+    The list is written first: Spark then knows its size, and moves no text if it is small enough to broadcast.
+    """
+    key = unused_name(docs, "doc")
+    listed = materialize(rejected.select(F.struct("doc_id", "text_hash").alias(key)))
+    return docs.withColumn(key, document_key()).join(listed, key, "left_anti").drop(key)
 
-def distinct_without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``without``, also keeping just one row of a repeated document: the one whose other columns sort first."""
-    key, place = unused_name(docs, "doc"), unused_name(docs, "place")
-    others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
-    rows = _unlisted(docs, rejected, key)
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-    return numbered.where(F.col(place) == 1).drop(key, place)
 
+def once_each(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+    """``without`` the documents that do not stay, and with just one row of a repeated one that does.
 
-def _unlisted(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
-    """The list is written first: Spark then knows its size, and moves no text if it is small enough to broadcast."""
-    listed = materialize(rejected.select(F.struct("doc_id", "text_hash").alias(key)))
-    return docs.withColumn(key, document_key()).join(listed, key, "left_anti")
+    ``verdicts`` has (doc_id, text_hash) and the boolean ``stays`` for each row of any such document. Only the
+    rows of repeated documents are brought together, and the one whose other columns sort first is kept.
+    """
+    key, place = unused_name(docs, "doc"), unused_name(docs, "place")
+    counted = verdicts.groupBy(F.struct("doc_id", "text_hash").alias(key), stays).count()
+    loses_rows = ~F.col(stays) | (F.col("count") > 1)
+    listed, found = materialize_measuring(counted.where(loses_rows), repeated=F.count_if(stays))
+    keyed = docs.withColumn(key, document_key())
+    kept = keyed.join(listed.select(key), key, "left_anti")
+    if found["repeated"]:
+        copies = keyed.join(listed.where(stays).select(key), key, "left_semi")
+        others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
+        numbered = copies.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+        kept = kept.union(numbered.where(F.col(place) == 1).drop(place))
+    return kept.drop(key)

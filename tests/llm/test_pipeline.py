@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from forgelens.llm import queries
+from forgelens.sources.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import test_decontamination, test_simhash, test_tokens
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of
+from tests.running import physical_plan
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypatch):
@@ -52,6 +54,30 @@ def test_odd_rows_and_clashing_columns_pass_through_each_stage(spark, tiny_dir):
     assert [row for row in distinct if not words_of(row[1])] == [(9000, None)]
     assert_same_rows([row for row in clean if row not in good], [row for row in rows[60:] if row[1] != leaked])
     assert len(private) == len(rows) and set(rows[60:]) - set(private) == {rows[-1]}
+    sequences = corpus_pipeline.pack_sequences(spark, docs, tiny_dir).where("not pii_protected")
+    pieces = sequences.select("doc_id", "start", "length", "doc_tokens", "ids")
+    assert_same_rows(pieces, list(test_tokens.plain_pieces(rows, 4096)))
+
+
+def test_near_dedup_moves_no_text_unless_rows_repeat(spark, tiny_dir):
+    kept = corpus_pipeline.drop_near_duplicates(spark, queries.read_documents(spark, tiny_dir), tiny_dir)
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
+def test_texts_with_one_id_are_packed_alike_in_any_order_of_arrival(spark, tiny_dir):
+    rows = [(7, letter) for letter in "abcdefgh"]
+    packed = (corpus_pipeline.pack_sequences(spark, documents(spark, own, 1), tiny_dir) for own in (rows, rows[::-1]))
+    assert_same_rows(*packed)
+
+
+def test_a_text_of_a_million_words_without_a_language_passes_every_stage_whole(spark, tiny_dir):
+    rows = [(10**6, prose(random.Random(2), 10**6))]
+    docs = documents(spark, rows, 1).select("doc_id", "text")
+    for _, stage in corpus_pipeline.STAGES:
+        assert rows_of(docs) == rows
+        docs = materialize(stage(spark, docs, tiny_dir))
+    ((packed, tokens),) = rows_of(docs.agg(F.sum("length"), F.max("doc_tokens")))
+    assert packed == tokens > 10**6
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
