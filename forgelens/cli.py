@@ -13,6 +13,10 @@ from forgelens.plans import archive, lookups
 from forgelens.session import build_session
 from forgelens.sources.outputs import MissingTableError, Output
 
+_TABLE_COMMANDS = {
+    "paths": "Print the folders that make up a written table or export now.",
+    "compact": "Rewrite a table that many runs have added to in one folder, and print that.",
+}
 _LOOKUPS = {
     "issue": lookups.issue_history,
     "repository": lookups.repository_events,
@@ -27,10 +31,12 @@ def build_parser() -> argparse.ArgumentParser:
         prog="forgelens", description="Analytics over a code-hosting site's event archive."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    locate = commands.add_parser("paths", help="Print the folders that make up a written table or export now.")
-    locate.add_argument("table")
-    locate.add_argument("--out-dir", required=True, help="folder that a job wrote the table to")
-    locate.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    for name, purpose in _TABLE_COMMANDS.items():
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(compact=name == "compact")
+        command.add_argument("table")
+        command.add_argument("--out-dir", required=True, help="folder that a job wrote the table to")
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     _add_lookup(commands.add_parser("lookup", help="Print one issue, repository or field from a written store."))
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
@@ -93,6 +99,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         output = Output(build_session(options["master"]), options["out_dir"])
         if not output.has(options["table"]):
             parser.error(f"no finished run has written {options['table']} to {output.folder}")
+        if options["compact"]:
+            output.compact(options["table"])
         print(*output.paths(options["table"]), sep="\n")
         return
     job, master, rows_to_show = options.pop("job"), options.pop("master"), options.pop("show")

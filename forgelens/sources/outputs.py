@@ -17,7 +17,6 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from forgelens.functions.values import named
 from forgelens.sources.buckets import Buckets
-from forgelens.sources.files import Location
+from forgelens.sources.run_log import RunLog
 from forgelens.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -60,17 +59,20 @@ class Run:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:
         """Make ``rows`` the whole table. With ``sort_by``, a folder's files are in that order when taken by name."""
-        self._write(name, grouped_for_writing(rows, partition_by, sort_by), partition_by, mode="replace")
+        grouped = grouped_for_writing(rows, partition_by, sort_by)
+        self._write(name, grouped, partition_by, mode="replace", sort_by=list(sort_by))
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:
         """Add ``rows`` to the table."""
-        self._write(name, grouped_for_writing(rows, partition_by, sort_by), partition_by, mode="append")
+        grouped = grouped_for_writing(rows, partition_by, sort_by)
+        self._write(name, grouped, partition_by, mode="append", sort_by=list(sort_by))
 
     def append_bucketed(self, name: str, rows: DataFrame, buckets: Buckets, sort_by: Sequence[str]) -> None:
         """Add ``rows`` to a table that all runs bucket alike; ``sort_by`` orders the rows of one key."""
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "mode": "append", "buckets": buckets}
+        layout = {"buckets": buckets, "sort_by": list(sort_by)}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "mode": "append", **layout}
         buckets.write(rows, self._path(name), sort_by)
         self.tables[name]["sizes"] = buckets.sizes(self.written(name))
 
@@ -116,7 +118,7 @@ class Run:
         return f"{self._folder}/{name}/run={self.number}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], **change: Any) -> None:
-        self.tables[name] = {"schema": rows.schema.jsonValue(), **change}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), **change}
         rows.write.partitionBy(*partition_by).parquet(self._path(name))
 
 
@@ -126,29 +128,26 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or f"{shared_folder(spark)}/forgelens-output-{uuid.uuid4().hex}").rstrip("/")
-        self._records: dict[int, dict] = {}
-        self._last_started = 0
+        self._runs = RunLog(spark, f"{self.folder}/_runs")
 
     @contextmanager
     def run(self) -> Iterator[Run]:
         """Start a run, and publish it if the block ends without an error."""
-        self._published()
-        run = Run(self.spark, self.folder, self._last_started + 1)
-        self._bookkeeping(f"{run.number}.started").create()
+        run = Run(self.spark, self.folder, self._runs.start())
         yield run
-        draft = self._bookkeeping(f"{run.number}.draft")
-        draft.create(json.dumps({"report": run.figures, "tables": run.tables}))
-        draft.rename_to(self._bookkeeping(f"{run.number}.json"))
+        self._runs.publish(run.number, run.figures, run.tables)
         log.info("run %d wrote %s to %s %s", run.number, ", ".join(run.tables), self.folder, run.figures or "")
-        self._compact(run)
+        for name, change in run.tables.items():
+            if change["mode"] == "upsert" and len(self.paths(name)) > MAX_UPSERT_PIECES:
+                self.compact(name)
 
     def report(self) -> dict[str, Any]:
         """The latest value of every figure that a published run reported."""
-        return {name: value for record in self._published().values() for name, value in record["report"].items()}
+        return dict(self._runs.caught_up().figures)
 
     def has(self, name: str) -> bool:
         """Whether any published run wrote ``name``."""
-        return any(name in record["tables"] for record in self._published().values())
+        return name in self._runs.caught_up().tables
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up a table now, oldest first. Its other folders are no longer needed."""
@@ -173,14 +172,15 @@ class Output:
         return bool(buckets) and buckets.are_even(*map(sum, zip(*(change["sizes"] for change in changes))))
 
     def read(self, name: str, where: Column | None = None, noted: Callable[[Any], bool] | None = None) -> DataFrame:
-        """The current rows of a table, or of those of its runs whose note passes the test ``noted``.
+        """The current rows of a table, without those of its runs whose note fails the test ``noted``.
 
         ``where`` is applied in the scan. In an upserted table it must therefore accept the later
         versions of every row it accepts. Uneven buckets only serve to skip files for ``where``;
         without it they are read as a plain table, which Spark spreads over tasks by size.
         """
         changes, columns = list(self._changes(name).values()), self.columns(name)
-        paths = [path for path, change in zip(self.paths(name), changes) if not noted or noted(change["note"])]
+        notes = (change.get("note") if noted else None for change in changes)
+        paths = [path for path, note in zip(self.paths(name), notes) if note is None or noted(note)]
         names, keys, buckets = columns.fieldNames(), changes[-1].get("keys"), self.buckets(name)
         if paths and buckets and (where is not None or self.has_even_buckets(name)):
             rows = buckets.read(self.spark, columns, paths)
@@ -201,32 +201,26 @@ class Output:
             return rows
         return rows.join(self.read(name).select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
-    def _compact(self, last: Run) -> None:
-        for name, change in last.tables.items():
-            if change["mode"] == "upsert" and len(self.paths(name)) > MAX_UPSERT_PIECES:
-                with self.run() as run:
-                    run.replace(name, self.read(name))
-
-    def _bookkeeping(self, name: str) -> Location:
-        return Location(self.spark, f"{self.folder}/_runs/{name}")
-
-    def _published(self) -> dict[int, dict]:
-        """The records of all published runs, catching up from the last run known to have started."""
-        for number in count(max(self._last_started, 1)):
-            if not self._bookkeeping(f"{number}.started").exists():
-                break
-            self._last_started = number
-            if number not in self._records and (record := self._bookkeeping(f"{number}.json")).exists():
-                self._records[number] = json.loads(record.read_text())
-        return self._records
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one run, partitioned, bucketed and sorted as before, so that readers open fewer files.
+
+        A stream that follows the table takes this for a replacement, and refuses to go on.
+        """
+        *earlier, last = self._changes(name).values()
+        if earlier:
+            rows, buckets = self.read(name), self.buckets(name)
+            with self.run() as run:
+                if buckets:
+                    run.append_bucketed(name, rows, buckets, last.get("sort_by", ()))
+                    run.tables[name]["mode"] = "replace"
+                else:
+                    run.replace(name, rows, last.get("partition_by", ()), last.get("sort_by", ()))
 
     def _changes(self, name: str) -> dict[int, dict]:
         """What each run did to a table, from the last one that replaced it on."""
-        changes = {run: record["tables"][name] for run, record in self._published().items() if name in record["tables"]}
-        if not changes:
+        if not self.has(name):
             raise MissingTableError(f"no finished run has written {name} to {self.folder}")
-        since = max((run for run, change in changes.items() if change["mode"] == "replace"), default=0)
-        return {run: change for run, change in changes.items() if run >= since}
+        return dict(self._runs.tables[name])
 
 
 def as_json(figures: Column) -> Column:
