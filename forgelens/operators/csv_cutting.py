@@ -1,11 +1,7 @@
 """Cutting CSV files of any size into numbered records, by a parallel prefix scan over the quoting state.
 
-Whether a line break ends a record depends on every quote before it. But a part of whole lines can begin in
-only two ways, outside or inside quoting. So each part reports for both how it ends and how many records it
-starts. These effects compose: they are combined up a tree and handed down again, which tells every part
-its *standing*, the quoting state and the number of records at its start (Blelloch, 1990).
-
-The parts are then cut independently. Only the effects, and records that cross a seam, are shuffled.
+The scan tells every part of whole lines whether it begins inside quoting, and how many records come before it.
+The parts are then cut independently, and only the records that cross a seam are shuffled.
 """
 
 from __future__ import annotations
@@ -15,29 +11,20 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.cells import split_records
 from forgelens.functions.values import let
-from forgelens.sources.csv_files import Parts
+from forgelens.operators.prefix_scan import PART, reopened, standing, with_standings
 from forgelens.sources.scratch import materialize
-
-FAN_OUT = 32
-
-_PART = ["file_name", "position"]
-_EFFECTS = {"from_outside": False, "from_inside": True}
+from forgelens.sources.text_parts import Parts
 
 
 def cut_into_records(parts: Parts, separator: Column) -> DataFrame:
     """(file_name, record_no, raw_text) of the non-empty records; ``separator`` may depend on the file's name."""
-    if parts.last_position:
-        effects = (_effect(quoted, separator).alias(name) for name, quoted in _EFFECTS.items())
-        effects = materialize(parts.rows.select(*_PART, *effects))
-        placed = parts.rows.join(materialize(_standings(effects, FAN_OUT * parts.size, parts.last_position)), _PART)
-    else:
-        placed = parts.rows.withColumn("standing", _standing(F.lit(False), F.lit(0)))
+    placed = with_standings(parts, lambda quoted: _effect(quoted, separator))
     quoted, place, piece = F.col("standing.quoted"), F.col("place"), F.col("piece")
     continues = quoted & (place == 0)
     pieces = materialize(
-        placed.select(*_PART, "standing", F.posexplode(_pieces(quoted, separator)).alias("place", "piece")).select(
+        placed.select(*PART, "standing", F.posexplode(_pieces(quoted, separator)).alias("place", "piece")).select(
             "file_name",
-            (F.col("standing.records") + place + (~quoted).cast("int")).alias("record_no"),
+            (F.col("standing.total") + place + (~quoted).cast("int")).alias("record_no"),
             F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("raw_text"),
             F.when(continues | _is_unclosed(piece), F.col("position")).alias("seam"),
         )
@@ -48,49 +35,19 @@ def cut_into_records(parts: Parts, separator: Column) -> DataFrame:
 
 
 def _pieces(quoted: Column, separator: Column) -> Column:
-    """A part's records and ends of records. A quote put in front makes it begin inside quoting."""
-    return split_records(F.concat(F.when(quoted, '"').otherwise(""), "text"), separator)
+    """A part's records and ends of records."""
+    return split_records(reopened(quoted), separator)
 
 
 def _is_unclosed(piece: Column) -> Column:
     return piece.endswith("\n")
 
 
-def _standing(quoted: Column, records: Column) -> Column:
-    return F.struct(quoted.alias("quoted"), records.cast("bigint").alias("records"))
-
-
 def _effect(quoted: bool, separator: Column) -> Column:
     """The standing after a part that begins with no records before it."""
 
     def standing_after(pieces: Column) -> Column:
         ends_quoted = _is_unclosed(F.try_element_at(pieces, F.lit(-1))).eqNullSafe(True)
-        return _standing(ends_quoted, F.size(pieces) - int(quoted))
+        return standing(ends_quoted, F.size(pieces) - int(quoted))
 
     return let(_pieces(F.lit(quoted), separator), standing_after)
-
-
-def _after(members: Column | str, start: Column) -> Column:
-    """The standing after some consecutive parts, or groups of parts."""
-
-    def step(standing: Column, member: Column) -> Column:
-        effect = F.when(standing.quoted, member.from_inside).otherwise(member.from_outside)
-        return _standing(effect.quoted, standing.records + effect.records)
-
-    return F.aggregate(members, start, step)
-
-
-def _standings(effects: DataFrame, span: int, last_position: int) -> DataFrame:
-    """The standing at the start of every part. Parts within ``span`` bytes form a group: a part of the next level."""
-    position, members = F.col("position"), F.sort_array(F.collect_list(F.struct("position", *_EFFECTS)))
-    groups = effects.groupBy("file_name", (position - position % span).alias("position")).agg(members.alias("members"))
-    if span > last_position:
-        entered = groups.withColumn("standing", _standing(F.lit(False), F.lit(0)))
-    else:
-        composed = {name: _after("members", _standing(F.lit(quoted), F.lit(0))) for name, quoted in _EFFECTS.items()}
-        entered = groups.join(_standings(groups.withColumns(composed), FAN_OUT * span, last_position), _PART)
-
-    def with_standing(member: Column, earlier: Column) -> Column:
-        return F.struct(member.position, _after(F.slice("members", 1, earlier), F.col("standing")))
-
-    return entered.select("file_name", F.inline(F.transform("members", with_standing)).alias("position", "standing"))

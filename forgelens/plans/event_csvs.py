@@ -15,12 +15,13 @@ from forgelens.operators.csv_cutting import cut_into_records
 from forgelens.operators.event_csvs import ACTIVITY_KINDS, KINDS, STAGE_SCHEMA
 from forgelens.operators.ordered import with_serial_ids
 from forgelens.operators.skew import skew_join
-from forgelens.sources.csv_files import PART_BYTES, CsvFiles
+from forgelens.sources.csv_files import CsvFiles
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import CsvFormat
 from forgelens.sources.outputs import Output, as_json
 from forgelens.sources.scratch import materialize, materialize_measuring
 from forgelens.sources.tables import read_table, read_table_or_nothing
+from forgelens.sources.text_parts import PART_BYTES
 
 STAGE_CSV = CsvFormat(quote_all=False)
 PREVIEW_ROWS = 20

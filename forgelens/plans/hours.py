@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
 from forgelens.operators import profiles
+from forgelens.operators.json_cutting import read_map_files
 from forgelens.operators.stats import workdays
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, read_json_maps, write_json_maps
@@ -43,7 +44,7 @@ def profile_commit_hours(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _flatten_hour_maps(spark: SparkSession, run: Run, source: str, given_json: str | None) -> DataFrame:
     path = given_json or run.export_path(f"{source}_hours")
-    entries = read_json_maps(spark, path, "user_name", HOUR_ENTRY, whole_files=given_json is not None)
+    entries = (read_map_files if given_json else read_json_maps)(spark, path, "user_name", HOUR_ENTRY)
     hours = entries.select("user_name", "value.*").where(present("hour"))
     QUOTED_CSV.write(hours, run.export_path(f"{source}_hours_csv"))
     return hours.select(F.lit(source).alias("source"), "*")

@@ -7,44 +7,17 @@ A file in a folder is read by as many tasks as Spark makes splits of it, so it m
 from __future__ import annotations
 
 import codecs
-import sys
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.values import present
-from forgelens.sources.scratch import materialize, materialize_bulky
+from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_table
+from forgelens.sources.text_parts import PART_BYTES, Parts, runs_of_lines, source
 from forgelens.sources.whole_files import zero_byte_files
 
-PART_BYTES = 1 << 20
-
-# So much text goes into one scratch file, which a later task reads at once.
-_SCRATCH_FILE_BYTES = 8 << 20
-
-# Sent along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class Parts(NamedTuple):
-    """Files as ``rows`` of (file_name, position, text). In order of position the texts make up the file.
-
-    Each has about ``size`` bytes at most, or one longer line, and all but a file's last end with LF. A byte
-    order mark is dropped, and bytes that are not UTF-8 are U+FFFD. Positions are roughly byte offsets.
-    """
-
-    rows: DataFrame
-    size: int
-    last_position: int
-
 
 class CsvFiles(NamedTuple):
     """The files in ``csv_dir`` or, without one, those of the ``csv_files`` table."""
@@ -59,17 +32,16 @@ class CsvFiles(NamedTuple):
             return self._table().select("file_name", F.length("content").alias("size"))
         name = F.substring_index("path", "/", -1).alias("file_name")
         files = self.spark.read.load(self.csv_dir, "binaryFile")
-        filled = files.select(name, F.col("length").alias("size"), "modificationTime", _source())
+        filled = files.select(name, F.col("length").alias("size"), "modificationTime", source())
         empty = zero_byte_files(self.spark, self.csv_dir).select(name, F.lit(0).alias("size"))
         return filled.unionByName(empty, allowMissingColumns=True)
 
     def parts(self, wanted: DataFrame, size: int = PART_BYTES) -> Parts:
-        """The parts of the ``wanted`` rows of the listing. They are written, as splits may differ between two reads."""
-        if size < 1:
-            raise ValueError("a part needs a byte")
-        read = self._table_parts(wanted, size) if self.csv_dir is None else self._folder_parts(wanted, size)
-        rows, figures = materialize_bulky(read, max(_SCRATCH_FILE_BYTES // size, 1), last=F.max("position"))
-        return Parts(rows if self.csv_dir is None else _with_true_ends(rows), size, figures["last"] or 0)
+        """The ``wanted`` rows of the listing, without byte order marks and with U+FFFD for what is not UTF-8."""
+        if self.csv_dir is None:
+            return Parts.written(self._table_parts(wanted, size), size)
+        parts = Parts.written(self._folder_parts(wanted, size), size)
+        return parts._replace(rows=_with_true_ends(parts.rows))
 
     def _table(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "csv_files")
@@ -86,36 +58,10 @@ class CsvFiles(NamedTuple):
         earliest = wanted.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
         is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
         lines = self.spark.read.text(self.csv_dir, lineSep="\n").where(is_recent)
-        lines = lines.select(_source(), "_metadata.file_block_start", F.col("value").cast("binary"))
-        runs = lines.mapInArrow(partial(_runs_of_lines, size), "source bigint, position bigint, content binary")
-        named = runs.join(wanted.select("source", "file_name", "size"), "source")
+        named = runs_of_lines(lines, "\n", size).join(wanted.select("source", "file_name", "size"), "source")
         return named.select("file_name", "size", "position", F.length("content").alias("n_bytes"), "content")
 
 
-def _source() -> Column:
-    """A short name for the file that a row comes from."""
-    return F.xxhash64("_metadata.file_path").alias("source")
-
-
-def _runs_of_lines(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the lines of each split together again, every one with an LF."""
-    split, position = None, 0
-    for batch in filter(len, batches):
-        sources, split_starts, lines = batch["source"].to_numpy(), batch["file_block_start"].to_numpy(), batch["value"]
-        filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // size
-        cuts = np.flatnonzero(np.diff([sources, split_starts, filled]).any(axis=0)) + 1
-        runs = []
-        for first, end in pairwise([0, *cuts.tolist(), len(lines)]):
-            if split != (sources[first], split_starts[first]):
-                split = int(sources[first]), int(split_starts[first])
-                # A line that starts on the very border belongs to the split before.
-                position = split[1] + (split[1] > 0)
-            content = b"\n".join([*lines[first:end].to_pylist(), b""])
-            runs.append({"source": split[0], "position": position, "content": content})
-            position += len(content)
-        yield pa.RecordBatch.from_pylist(runs)
-
-
 def _with_true_ends(runs: DataFrame) -> DataFrame:
     """Take back the last LF of files that have none. Only their sizes tell, give or take a byte order mark."""
     lacks_line_end = F.pmod(F.sum("n_bytes") - F.max("size"), F.lit(len(codecs.BOM_UTF8))) == 1

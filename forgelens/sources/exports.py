@@ -74,7 +74,7 @@ def write_json_maps(rows: DataFrame, key: str, value: Column, path: str) -> None
     grouped.agg(as_json.alias("json")).select("json").write.text(path)
 
 
-def read_json_maps(spark: SparkSession, path: str, key: str, value_type: str, whole_files: bool = False) -> DataFrame:
-    """One row (``key``, value) per entry of JSON maps stored one per line or, if told so, one per file."""
+def read_json_maps(spark: SparkSession, path: str, key: str, value_type: str) -> DataFrame:
+    """One row (``key``, value) per entry of JSON maps stored one per line."""
     maps = F.from_json("value", f"map<string, {value_type}>", {"mode": "FAILFAST"})
-    return spark.read.text(path, wholetext=whole_files).select(F.explode(maps).alias(key, "value"))
+    return spark.read.text(path).select(F.explode(maps).alias(key, "value"))

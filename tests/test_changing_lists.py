@@ -19,7 +19,7 @@ def batches_of(items, size, batches):
 
 
 def test_a_change_of_list_is_applied_once_even_after_a_stop(spark, tables, output, monkeypatch):
-    stored = [push("2011-03-01", login, repo) for login, repo in [("ann", "a/stays"), ("ann", "a/goes"), ("bob", "a/goes")]]
+    stored = [push("2011-03-01", *pair) for pair in [("ann", "a/stays"), ("ann", "a/goes"), ("bob", "a/goes")]]
     stored += [push("2011-03-02", None, "a/comes"), push("2011-02-11", repo="a/comes"), push(None, repo="a/comes")]
     stored += [event("WatchEvent", "2011-03-12", repo="a/goes"), event("ForkEvent", "2011-03-12", repo="a/stays")]
     answers = [capture(404, full_name="a/stays"), capture(500, full_name="a/stays"), capture(404, full_name="a/goes")]
@@ -103,6 +103,7 @@ def test_the_queue_holds_the_worklists_and_keeps_its_batches(spark, sample_dir,
 
     done = [capture(push_url=address) for kind, address, _ in queue[::2] if kind == "push"]
     fetched = tables(push_files=read_rows(sample_dir, "push_files") + done)
-    shorter = worklists.fetch_queue(spark, f"push_files={fetched}/push_files,{sample_dir}", output.folder, batch_size=40)
+    folders = f"push_files={fetched}/push_files,{sample_dir}"
+    shorter = worklists.fetch_queue(spark, folders, output.folder, batch_size=40)
     assert shorter.count() == len(queue) - len(done) < 0.9 * len(queue)
     assert len(set(rows_of(shorter)) - set(queue)) < 0.02 * len(queue)

@@ -8,13 +8,14 @@ import random
 
 import pytest
 
-from forgelens.operators import csv_cutting, event_csvs
+from forgelens.operators import csv_cutting, event_csvs, prefix_scan
 from forgelens.plans.event_csvs import import_csv_files
 from forgelens.sources.csv_files import CsvFiles
 from tests.comparing import assert_same_rows, rows_of
 from tests.test_job_outputs import plain_records
 
-PIECES = [b'"', b'"', b'""', b",", b";", b"\n", b"\n", b"\r\n", b"\r", b"a", b" ", "é".encode(), b"\xe2", codecs.BOM_UTF8]
+SYNTAX = [b'"', b'"', b'""', b",", b";", b"\n", b"\n", b"\r\n"]
+PIECES = [*SYNTAX, b"\r", b"a", b" ", "é".encode(), b"\xe2", codecs.BOM_UTF8]
 
 
 def made_up_files() -> dict[str, bytes]:
@@ -45,11 +46,12 @@ def small_splits(spark):
 def test_files_in_a_table(spark, tables, part_bytes):
     files = made_up_files()
     data = tables(csv_files=[{"file_name": name, "content": content} for name, content in files.items()])
-    assert_same_rows(import_csv_files(spark, data, part_bytes=part_bytes).drop("record_id", "kind"), expected_records(files))
+    records = import_csv_files(spark, data, part_bytes=part_bytes)
+    assert_same_rows(records.drop("record_id", "kind"), expected_records(files))
 
 
 def test_files_in_a_folder_are_read_by_many_tasks(spark, tmp_path, small_splits, monkeypatch):
-    monkeypatch.setattr(csv_cutting, "FAN_OUT", 6)
+    monkeypatch.setattr(prefix_scan, "FAN_OUT", 6)
     files = made_up_files()
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)

@@ -30,7 +30,8 @@ def store(spark, sample_dir, tmp_path_factory):
 
 
 def test_loading_in_parts_and_again_equals_loading_at_once(spark, sample_dir, store):
-    assert_same_rows(lookups.issue_histories(spark, sample_dir, store.folder), lookups.issue_histories(spark, sample_dir))
+    at_once = lookups.issue_histories(spark, sample_dir)
+    assert_same_rows(lookups.issue_histories(spark, sample_dir, store.folder), at_once)
     assert not spark.catalog.listTables()
     with pytest.raises(ValueError, match="16 buckets"):
         lookups.issue_histories(spark, sample_dir, store.folder, buckets=3)
@@ -90,7 +91,8 @@ def test_a_hot_issue_is_spread_over_tasks(spark, tables, output, monkeypatch, as
     stored = [issue_event(max(n, 300), ("opened", "closed")[n % 2], "2012-01-01") for n in range(400)]
     histories = lookups.issue_histories(spark, tables(archive_events=stored), output.folder, buckets=16)
     assert not output.has_even_buckets(lookups.BY_ISSUE)
-    assert output.read(lookups.BY_ISSUE).where("payload_issue = 300").selectExpr("input_file_name()").distinct().count() > 2
+    hot = output.read(lookups.BY_ISSUE).where("payload_issue = 300")
+    assert hot.selectExpr("input_file_name()").distinct().count() > 2
     expected = [(n + 1, ("opened", "closed")[n % 2]) for n in range(301)]
     assert rows_of(histories.where("issue = 300").select("seq", "status")) == expected
     assert rows_of(lookups.issue_history(output, 300).select("seq", "status")) == expected
@@ -106,4 +108,5 @@ def test_a_stop_between_the_two_tables_adds_nothing_twice(spark, tables, output,
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Run, "append_bucketed", stopping)
         lookups.issue_histories(spark, data, output.folder)
-    assert lookups.issue_histories(spark, data, output.folder).count() == output.read(lookups.BY_REPOSITORY).count() == 1
+    assert lookups.issue_histories(spark, data, output.folder).count() == 1
+    assert output.read(lookups.BY_REPOSITORY).count() == 1

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from forgelens.operators.json_cutting import read_map_files
 from forgelens.sources import exports
 from forgelens.sources.exports import CsvFormat, read_json_maps, write_json_maps
 from forgelens.sources.outputs import MissingTableError, Output
@@ -114,7 +115,7 @@ def test_json_maps_stay_small_and_keep_their_keys(spark, tmp_path, monkeypatch):
 
 def test_a_json_map_may_fill_a_whole_file(spark, tmp_path):
     (tmp_path / "map.json").write_text(json.dumps({"ann": 1, "bob": 2}, indent=2))
-    assert rows_of(read_json_maps(spark, str(tmp_path), "key", "int", whole_files=True)) == [("ann", 1), ("bob", 2)]
+    assert rows_of(read_map_files(spark, str(tmp_path), "key", "int")) == [("ann", 1), ("bob", 2)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -93,7 +93,8 @@ def test_earliest_reach_equals_a_search_in_time_order(spark, tables, monkeypatch
 
 
 def test_events_that_only_one_side_holds_are_listed(spark, tables, output):
-    exported = [f"2012-03-01T00:00:00Z,ann,,,{SITE}/ann/app"] * 3 + [f"never,ann,,,{SITE}/ann/app", "2012-04-01T00:00:00Z"]
+    exported = [f"2012-03-01T00:00:00Z,ann,,,{SITE}/ann/app"] * 3
+    exported += [f"never,ann,,,{SITE}/ann/app", "2012-04-01T00:00:00Z"]
     stored = [push("2012-03-01"), push(None), push("2012-04-01", None, None), event("WatchEvent", "2012-03-01")]
     data = tables(csv_records=csv_records("pushes", "header", *exported), archive_events=stored)
     assert rows_of(event_csvs.reconcile_csv_exports(spark, data, output.folder).drop("kind")) == [
@@ -130,7 +131,8 @@ def test_suggestions_are_new_complete_and_blind_to_the_future(spark, tables):
     assert {login: len(listed) for login, listed in lists.items()} == {"ann": 10, "bob": 10, "bot": 1, "cy": 10}
     assert [lists[login][0][0] for login in ("ann", "bob", "bot")] == ["bob/rare", "r/3", "bob/rare"]
 
-    future = [push("2013-06-01", "ann", "bob/rare"), push("2013-06-02", "new", "r/9"), follow("2013-06-01", "cy", "bob")]
+    future = [push("2013-06-01", "ann", "bob/rare"), push("2013-06-02", "new", "r/9")]
+    future.append(follow("2013-06-01", "cy", "bob"))
     after = rows_of(developers.recommend_repositories(spark, tables(archive_events=[*future, push(None, "cy", "r/0")])))
     assert [row[:4] for row in after] == [row[:4] for row in before]
     assert [row[:3] for row in after if row[4]] == [("ann", 1, "bob/rare")]
