@@ -137,9 +137,7 @@ class Output:
         yield run
         self._runs.publish(run.number, run.figures, run.tables)
         log.info("run %d wrote %s to %s %s", run.number, ", ".join(run.tables), self.folder, run.figures or "")
-        for name, change in run.tables.items():
-            if change["mode"] == "upsert" and len(self.paths(name)) > MAX_UPSERT_PIECES:
-                self.compact(name)
+        self._tidy_after(run)
 
     def report(self) -> dict[str, Any]:
         """The latest value of every figure that a published run reported."""
@@ -216,6 +214,11 @@ class Output:
                 else:
                     run.replace(name, rows, last.get("partition_by", ()), last.get("sort_by", ()))
 
+    def _tidy_after(self, run: Run) -> None:
+        for name, change in run.tables.items():
+            if change["mode"] == "upsert" and len(self.paths(name)) > MAX_UPSERT_PIECES:
+                self.compact(name)
+
     def _changes(self, name: str) -> dict[int, dict]:
         """What each run did to a table, from the last one that replaced it on."""
         if not self.has(name):

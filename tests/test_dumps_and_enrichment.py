@@ -107,7 +107,7 @@ def test_shuffled_arrivals_end_in_the_batch_enrichment(spark, tiny_dir, tables,
     assert_same_rows(from_stream, stated(tiny_dir, "issue_handovers"))
 
 
-@pytest.mark.parametrize("step", [(Run, "report"), (Output, "_compact")], ids=["unpublished", "published"])
+@pytest.mark.parametrize("step", [(Run, "report"), (Output, "_tidy_after")], ids=["unpublished", "published"])
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, tables, output, monkeypatch, step):
     def crash(*_, **__):
         raise RuntimeError("made-up crash")
