@@ -1,4 +1,4 @@
-"""Finding the places of hashes that a corpus holds more than once, at a fixed cost per place.
+"""Finding the places of hashes that a corpus holds more than once, at a bounded cost per place.
 
 Hashes are dealt into buckets of bounded size, and a bounded number of partitions work through their buckets one
 by one. A task gathers a round of sightings and sends those of each bucket as one parcel of packed records.

@@ -65,7 +65,7 @@ def test_many_buckets_in_few_partitions_and_many_rounds(spark, monkeypatch):
     assert_same_rows(found, [row[:3] for row in brute_force(rows, 20)])
 
 
-def test_the_cost_of_an_anchor_hardly_depends_on_the_size_of_the_corpus(spark):
+def test_the_uncompressed_size_of_an_anchor_hardly_depends_on_the_size_of_the_corpus(spark):
     numbers, row_bytes = np.arange(sightings.ROUND_SIGHTINGS), 40
     seen = sightings.Sightings(mix(numbers.astype(np.uint64))[:, None], numbers // 100, numbers // 100, numbers % 100)
 
