@@ -34,10 +34,7 @@ def issue_histories(
     store, events = Output(spark, out_dir), read_table(spark, data_dir, "archive_events")
     if loaded_since is not None:
         events = events.where(F.col("loaded_at") >= instant(loaded_since))
-    fixed = store.buckets(BY_ISSUE).count if store.has(BY_ISSUE) else None
-    if fixed and buckets not in (None, fixed):
-        raise ValueError(f"{store.folder} has {fixed} buckets; use a new out_dir for another number")
-    count = fixed or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = store.bucket_count(BY_ISSUE, buckets)
     copies = {
         BY_ISSUE: (events, "payload_issue"),
         BY_REPOSITORY: (events.withColumn("repository_url", F.col("repository.url")), "repository_url"),

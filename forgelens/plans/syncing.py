@@ -61,8 +61,9 @@ def apply_list(
     """Make a collection, new or written before, follow the addresses in column ``repository_url`` of any list.
 
     With a ``store``, repositories that stay also get the events loaded into it since the last time, which
-    are known by their higher ids. Nothing is written if there is nothing to change.
+    are known by their higher ids. Nothing is written if there is nothing to change. The first run fixes the periods.
     """
+    settings = collection.fixed(TOTALS, start=periods.start)
     is_first, seen_id = not collection.has(EVENTS), collection.report().get("last_event_id")
     was_listed, is_listed = F.col("was_listed"), F.col("is_listed")
     with short_lived(collection.spark):
@@ -79,7 +80,8 @@ def apply_list(
             parts.append(_gained(store, urls, seen_id, bool(moves["repositories_joined"])))
         if parts:
             changes = materialize(parts[0].unionByName(parts[1], allowMissingColumns=True) if parts[1:] else parts[0])
-            _publish(collection, changes, urls, periods, any(moves.values()), {"last_event_id": last_id, **moves})
+            figures = {"last_event_id": last_id, **moves, **settings}
+            _publish(collection, changes, urls, periods, any(moves.values()), figures)
 
 
 def _gained(store: DataFrame, urls: DataFrame, seen_id: int | None, any_joined: bool) -> DataFrame:

@@ -143,6 +143,14 @@ class Output:
         """The latest value of every figure that a published run reported."""
         return dict(self._runs.caught_up().figures)
 
+    def fixed(self, name: str, **settings: Any) -> dict[str, Any]:
+        """Figures to report: the settings on which a growing table rests. They must be those of its earlier runs."""
+        reported = self.report()
+        for setting, value in settings.items():
+            if (earlier := reported.get(f"{name}_{setting}", value)) != value:
+                raise ValueError(f"{self.folder} was started with {setting} {earlier}; use a new out_dir for {value}")
+        return {f"{name}_{setting}": value for setting, value in settings.items()}
+
     def has(self, name: str) -> bool:
         """Whether any published run wrote ``name``."""
         return name in self._runs.caught_up().tables
@@ -164,6 +172,13 @@ class Output:
         layouts = {tuple(change.get("buckets", ())) for change in self._changes(name).values()}
         return Buckets(*layouts.pop()) if len(layouts) == 1 and all(layouts) else None
 
+    def bucket_count(self, name: str, wanted: int | None) -> int:
+        """How many buckets to write: those a table has, else the ``wanted`` ones, else one per shuffle partition."""
+        fixed = self.buckets(name).count if self.has(name) else None
+        if fixed and wanted not in (None, fixed):
+            raise ValueError(f"{self.folder} has {fixed} buckets; use a new out_dir for another number")
+        return fixed or wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def has_even_buckets(self, name: str) -> bool:
         """Whether a table is bucketed, and no hot key makes one bucket far larger than the others."""
         buckets, changes = self.buckets(name), self._changes(name).values()

@@ -42,13 +42,19 @@ def stream_monthly_dumps(
     A period closes with the first event dated ``wait_hours`` or more after its end. Its edges are then appended
     to ``monthly_dumps`` and never change; its later events go to ``monthly_corrections``. Reports the farthest
     event time and the last closed period, and exports both cumulative graphs as of that or ``export_period``.
-    Returns every period's edges with their events, and how many of these were late.
+    Returns every period's edges with their events, and how many of these were late. The first run fixes ``start``.
     """
     if wait_hours < 0:
         raise ValueError("the waiting time cannot be negative")
     sink, periods = Sink(Output(spark, out_dir), DUMPS, poll_seconds), Periods(start)
     output, query = sink.output, partial(monthly.edge_events, periods=periods)
-    follow_events(sink, data_dir, files_per_batch, query, partial(_add_batch, sink, periods, wait_hours))
+    settings = output.fixed(DUMPS, start=start)
+
+    def write_batch(batch: DataFrame, run: Run) -> None:
+        _add_batch(sink, periods, wait_hours, batch, run)
+        run.report(**settings)
+
+    follow_events(sink, data_dir, files_per_batch, query, write_batch)
     period = output.report()["last_closed_period"] if export_period is None else export_period
     if period is not None:
         export_closed_graphs(output, period)

@@ -45,6 +45,8 @@ def test_a_change_of_list_is_applied_once_even_after_a_stop(spark, tables, outpu
     assert rows_of(output.read(syncing.EVENTS).select("event_id")) == [(stored[n]["event_id"],) for n in (0, 3, 4)]
     _, change = output.paths(syncing.EVENTS)
     assert f"{SITE}/a/stays" not in {url for (url,) in rows_of(spark.read.parquet(change).select("repository_url"))}
+    with pytest.raises(ValueError, match="start 2011-02-12"):
+        syncing.sync_tracked_events(spark, data, output.folder, start="2011-03-01")
 
 
 def test_any_sequence_of_lists_ends_like_a_fresh_run(spark, tiny_dir, tmp_path, tables, output):

@@ -38,6 +38,8 @@ def test_a_period_closes_after_the_wait_and_its_dump_never_changes(spark, tables
     assert output.report()["last_closed_period"] is None and output.read(DUMPS).count() == 0
     with pytest.raises(ValueError, match="has not closed"):
         export_closed_graphs(output, 0)
+    with pytest.raises(ValueError, match="start 2011-02-12"):
+        stream_monthly_dumps(spark, tables(), output.folder, start="2011-03-01")
 
     closing = [push("2011-03-13"), follow("2011-03-01", "ann", "bob")]
     late = [follow("2011-02-12", "ann", "bob"), push("2011-03-11", repo="bob/lib")]
