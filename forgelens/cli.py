@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import get_args, get_origin, get_type_hints
 
 from forgelens.jobs import all_jobs
-from forgelens.plans import archive, lookups
+from forgelens.plans import archive, lookups, team_store
 from forgelens.session import build_session
 from forgelens.sources.outputs import MissingTableError, Output
 
@@ -21,6 +21,7 @@ _LOOKUPS = {
     "issue": lookups.issue_history,
     "repository": lookups.repository_events,
     "issues_of": lookups.repository_issues,
+    "team": team_store.stored_arrivals,
     "field": archive.read_field,
 }
 
@@ -37,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("table")
         command.add_argument("--out-dir", required=True, help="folder that a job wrote the table to")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    _add_lookup(commands.add_parser("lookup", help="Print one issue, repository or field from a written store."))
+    _add_lookup(commands.add_parser("lookup", help="Print one issue, repository, team or field from a written store."))
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
@@ -58,7 +59,9 @@ def _add_lookup(command: argparse.ArgumentParser) -> None:
     subject.add_argument("--issue", type=int, help="an issue's history, from the store of issue_histories")
     subject.add_argument("--repository", metavar="URL", help="a repository's events, from the same store")
     subject.add_argument("--issues-of", metavar="URL", help="a repository's distinct issues, from the same store")
+    subject.add_argument("--team", metavar="OWNER/NAME", help="a repository's team, from the store of team_arrivals")
     subject.add_argument("--field", metavar="PATH", help="a field's values, from the store of archive_field_catalog")
+    command.add_argument("--table", help="with --field: another table, which was imported with --whole")
     command.add_argument("--out-dir", required=True, help="folder that the job wrote its store to")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     command.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
@@ -66,8 +69,12 @@ def _add_lookup(command: argparse.ArgumentParser) -> None:
 
 def _look_up(parser: argparse.ArgumentParser, options: dict) -> None:
     subject = next(name for name in _LOOKUPS if options[name] is not None)
+    if options["table"] and subject != "field":
+        parser.error("--table needs --field")
+    chosen = {"table": options["table"]} if options["table"] else {}
+    store = Output(build_session(options["master"]), options["out_dir"])
     try:
-        rows = _LOOKUPS[subject](Output(build_session(options["master"]), options["out_dir"]), options[subject])
+        rows = _LOOKUPS[subject](store, options[subject], **chosen)
     except (MissingTableError, ValueError) as error:
         parser.exit(2, f"lookup: {error}\n")
     rows.show(options["show"], truncate=60)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from forgelens.functions.values import present
 from forgelens.sources.scratch import materialize
@@ -31,6 +32,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a large ``table`` for a join with a written one: if that is small, only its keys leave the scan."""
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The most frequent keys of a table, each with the number of salts that its rows are spread over.
@@ -58,7 +66,8 @@ class HotKeys:
         Identical rows share a salt; they should be counted first or carry an id.
         """
         anywhere = F.when(~present(*self.keys), SALTS_PER_PARTITION * _partitions(rows))
-        chosen = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", anywhere, F.lit(1)))
+        hashable = (field.name for field in rows.schema if not isinstance(field.dataType, VariantType))
+        chosen = F.pmod(F.xxhash64(*hashable), F.coalesce("_salts", anywhere, F.lit(1)))
         return rows.join(F.broadcast(self.salts), self.keys, "left").withColumn(salt, chosen).drop("_salts")
 
     def replicate(self, partners: DataFrame, salt: str) -> DataFrame:

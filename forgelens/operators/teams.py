@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.identity import in_event_order
@@ -69,15 +69,20 @@ def arrivals_before_creation(arrived: DataFrame) -> DataFrame:
     )
 
 
-def growth(creations: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per created repository how many contributors arrived in each of the disjoint buckets."""
+def arrival_age() -> dict[str, Column]:
+    """The whole ``days`` from a creation to one of its ``arrivals``, and its ``bucket``: null if none holds it."""
     days = floor_div(micros_between("repo_created_at", "first_at"), DAY)
     fits = {name: days <= limit for name, limit in DAY_BUCKETS.items()}
     fits |= {name: F.col("first_at") <= add_months("repo_created_at", limit) for name, limit in MONTH_BUCKETS.items()}
-    bucketed = arrived.where(days >= 0).select("repo", first_reason(**fits).alias("bucket"))
-    counts = bucketed.groupBy("repo").agg(*(F.count_if(F.col("bucket") == name).alias(name) for name in fits))
+    return {"days": days, "bucket": F.when(days >= 0, first_reason(**fits))}
+
+
+def growth(creations: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per created repository how many contributors arrived in each of the disjoint buckets."""
+    bucketed, names = arrived.withColumns(arrival_age()), [*DAY_BUCKETS, *MONTH_BUCKETS]
+    counts = bucketed.groupBy("repo").agg(*(F.count_if(F.col("bucket") == name).alias(name) for name in names))
     created = creations.select("repo", F.col("created_at").alias("repo_created_at"))
-    return created.join(counts, "repo", "left").fillna(0, list(fits))
+    return created.join(counts, "repo", "left").fillna(0, names)
 
 
 def size_history(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:

@@ -10,6 +10,7 @@ from forgelens.operators import developers, follows, repos, teams
 from forgelens.operators.events import ALL_CONTRIBUTIONS, read_clock_as
 from forgelens.operators.graph import collaboration
 from forgelens.operators.graph.edges import follow_edges
+from forgelens.plans import team_store
 from forgelens.plans.developers import developer_attributes
 from forgelens.sources.events import read_events
 from forgelens.sources.exports import QUOTED_CSV, CsvFormat
@@ -20,23 +21,36 @@ AVERAGES_CSV = CsvFormat(separator=",", quote_all=False)
 
 
 def team_growth(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start: str = STUDY_START, zone: str = "UTC"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start: str = STUDY_START,
+    zone: str = "UTC",
+    teams_dir: str | None = None,
 ) -> DataFrame:
     """Count the contributors who joined each repository within days, weeks and months of its creation.
 
     Writes the CSV export ``team_growth``. Unusable events and arrivals that precede their repository
     go to ``team_growth_quarantine``. ``zone`` is the zone in which the stored times were clocked.
+    Given the store of ``team_arrivals`` as ``teams_dir``, it reads no events and so quarantines only such arrivals.
     """
-    events = read_clock_as(read_events(spark, data_dir), zone)
-    events = events.where(Periods(start).covers("created_at") | F.isnull("created_at"))
-    creations = materialize(repos.creation_dates(events).select("repo", "created_at"))
-    arrived = materialize(teams.arrivals(events, creations))
-    unusable = repos.unusable_creations(events).unionByName(teams.unusable_contributions(events))
+    if teams_dir is None:
+        events = read_clock_as(read_events(spark, data_dir), zone)
+        events = events.where(Periods(start).covers("created_at") | F.isnull("created_at"))
+        creations = materialize(repos.creation_dates(events).select("repo", "created_at"))
+        arrived = materialize(teams.arrivals(events, creations))
+        unusable = repos.unusable_creations(events).unionByName(teams.unusable_contributions(events))
+        set_aside = unusable.unionByName(teams.arrivals_before_creation(arrived), allowMissingColumns=True)
+    else:
+        store = Output(spark, teams_dir)
+        store.fixed(team_store.TEAMS, start=start, zone=zone)
+        creations, arrived = team_store.CREATIONS.read(store), team_store.stored_arrivals(store)
+        set_aside = teams.arrivals_before_creation(arrived)
     growth = teams.growth(creations, arrived)
     with Output(spark, out_dir).run() as run:
         QUOTED_CSV.write(growth, run.export_path("team_growth"))
-        early = teams.arrivals_before_creation(arrived)
-        run.replace("team_growth_quarantine", unusable.unionByName(early, allowMissingColumns=True))
+        run.replace("team_growth_quarantine", set_aside)
     return growth
 
 
