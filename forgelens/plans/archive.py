@@ -2,6 +2,7 @@
 
 The archive jobs read the gzip files below ``archive_dir`` or, without one, the ``archive_files`` table.
 Each table they write can be another job's event store, as in ``archive_events=imports/issues``.
+With ``whole``, an import also keeps every field that the store does not declare, for ``read_field``.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from forgelens.sources.tables import read_table, read_table_or_nothing
 DOCUMENTS = "archive_documents"
 
 
-def _loaded(files: DataFrame, output: Output, collection: Collection, tracked: DataFrame | None = None) -> DataFrame:
-    load(files, output, collection.table, [collection], tracked)
+def _loaded(
+    files: DataFrame, output: Output, collection: Collection, whole: bool, tracked: DataFrame | None = None
+) -> DataFrame:
+    load(files, output, collection.table, [collection._replace(whole=whole)], tracked)
     return output.read(collection.table)
 
 
@@ -35,13 +38,14 @@ def import_archive(
     *,
     archive_dir: str | None = None,
     table: str = "archive_events",
+    whole: bool = False,
 ) -> DataFrame:
     """Load all events of the hourly archives into a table partitioned by type and calendar month.
 
     Events get an id and a load time, so the table can serve other jobs as their event store.
     Unreadable files, broken values and undated objects go to ``<table>_quarantine``.
     """
-    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), Collection(table))
+    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), Collection(table), whole)
     return loaded.select(
         "path", "pos", "type", "created_at", identity.login().alias("login"), identity.repo().alias("repo")
     )
@@ -60,33 +64,44 @@ def archive_field_catalog(
     Loads like ``import_archive``, but every event also keeps all its fields, declared or not, in the VARIANT
     column ``document``. The list comes from the stored table alone, and ``read_field`` reads any path in it.
     """
-    documents = Collection(table, pick=whole_documents.with_documents, whole=True)
-    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), documents)
+    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), Collection(table), whole=True)
     return whole_documents.field_catalog(loaded)
 
 
 def read_field(store: Output, field_path: str, event_type: str | None = None, table: str = DOCUMENTS) -> DataFrame:
     """(event_id, type, created_at, value) for every value at a path of the catalogue, in the events of any one type."""
     stored = store.read(table) if event_type is None else of_type(store.read(table), event_type)
+    if "document" not in stored.columns:
+        raise ValueError(f"{table} was imported without whole documents")
     return whole_documents.values_at(stored, field_path, "event_id", "type", "created_at")
 
 
 def import_tracked_issues(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Load the issue events of tracked repositories from the hourly archives into ``issues``."""
     files, tracked = read_archives(spark, data_dir, archive_dir), read_table(spark, data_dir, "tracked_repos")
-    loaded = _loaded(files, Output(spark, out_dir), tracked_issues(tracked), tracked)
+    loaded = _loaded(files, Output(spark, out_dir), tracked_issues(tracked), whole, tracked)
     issue = F.col("payload_issue").alias("issue")
     return loaded.select("path", "pos", "repository_url", "created_at", issue, "payload.number", "payload.action")
 
 
 def import_tracked_pushes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Load the pushes to tracked repositories from the hourly archives into ``pushes``."""
     files, tracked = read_archives(spark, data_dir, archive_dir), read_table(spark, data_dir, "tracked_repos")
-    loaded = _loaded(files, Output(spark, out_dir), tracked_pushes(tracked), tracked)
+    loaded = _loaded(files, Output(spark, out_dir), tracked_pushes(tracked), whole, tracked)
     return loaded.select(
         "path",
         "pos",
@@ -105,6 +120,7 @@ def import_watch_events(
     *,
     archive_dir: str | None = None,
     tracked_only: bool = False,
+    whole: bool = False,
 ) -> DataFrame:
     """Load starring events from the hourly archives into ``stargazing``.
 
@@ -114,11 +130,11 @@ def import_watch_events(
     files, tracked = read_archives(spark, data_dir, archive_dir), read_table(spark, data_dir, "tracked_repos")
     output = Output(spark, out_dir)
     if tracked_only:
-        loaded = _loaded(files, output, tracked_watches(tracked, "tracked_stargazing"), tracked)
+        loaded = _loaded(files, output, tracked_watches(tracked, "tracked_stargazing"), whole, tracked)
     else:
         watches = Collection("stargazing", WATCH, lambda events: tracking.with_tracked_flag(events, tracked, "url"))
         _refresh_flags(output, watches)
-        loaded = _loaded(files, output, watches)
+        loaded = _loaded(files, output, watches, whole)
     login = identity.login().alias("login")
     return loaded.select("path", "pos", "created_at", "url", login, "repository.stargazers", "tracked")
 

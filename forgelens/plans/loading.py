@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forgelens.operators import archive
 from forgelens.operators.events import EVENT_PARTITIONS, ISSUES, PUSH, WATCH, of_type, with_partitions
 from forgelens.operators.tracking import tracked_urls, with_tracked_flag
+from forgelens.operators.whole_documents import with_documents
 from forgelens.sources.archives import split_into_pieces
 from forgelens.sources.outputs import Output
 from forgelens.sources.scratch import materialize
@@ -19,7 +20,7 @@ from forgelens.sources.scratch import materialize
 class Collection(NamedTuple):
     """A table of the events of one type, or of all, and how they are chosen or marked.
 
-    The events of a ``whole`` collection come with their ``source_text``.
+    The events of a ``whole`` collection keep all their fields, declared or not, in the VARIANT ``document``.
     """
 
     table: str
@@ -31,7 +32,15 @@ class Collection(NamedTuple):
         """The collection's events in the pieces of numbered files."""
         events = archive.stored_events(pieces)
         events = of_type(events, self.event_type) if self.event_type else events
-        return with_partitions(self.pick(events) if self.pick else events)
+        events = self.pick(events) if self.pick else events
+        return with_partitions(with_documents(events) if self.whole else events.drop("source_text"))
+
+
+def require_same_form(output: Output, table: str, whole: bool) -> None:
+    """Refuse to mix events with and without their documents in one table."""
+    if output.has(table) and ("document" in output.columns(table).names) != whole:
+        form = "without" if whole else "with"
+        raise ValueError(f"{output.folder}/{table} was started {form} whole documents; go on so, or use a new out_dir")
 
 
 def tracked_issues(tracked: DataFrame) -> Collection:
@@ -60,6 +69,8 @@ def load(
     searched again for the events that the collections lack. The events of repositories that have left it
     are taken out of the collections, for which no archive is read.
     """
+    for collection in collections:
+        require_same_form(output, collection.table, collection.whole)
     ledger, listed = f"{name}_files", f"{name}_urls"
     tried = output.read(ledger) if output.has(ledger) else None
     pieces, earlier = _pieces_for(collections, archive.files_to_try(files, tried)), None

@@ -12,6 +12,8 @@ from forgelens.functions.values import present
 from forgelens.operators import archive, teams
 from forgelens.operators.events import EVENT_PARTITIONS, UNKNOWN_TYPE, with_partitions
 from forgelens.operators.ordered import with_serial_ids
+from forgelens.operators.whole_documents import with_documents
+from forgelens.plans.loading import require_same_form
 from forgelens.sources.archives import empty_downloads, split_into_pieces, stream_archives
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize, materialize_measuring
@@ -27,6 +29,7 @@ def stream_archive_ingest(
     out_dir: str | None = None,
     *,
     archive_dir: str | None = None,
+    whole: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -35,10 +38,13 @@ def stream_archive_ingest(
     Watches the gzip files below ``archive_dir`` or, without one, the ``archive_files`` table. What
     cannot be stored goes to ``ingested_events_quarantine``. Reports the latest event seen so far and
     returns the stored events counted by UTC day and type. The table can be other jobs' event store.
+    With ``whole``, every event keeps all its fields, declared or not, in the VARIANT column ``document``.
     """
     sink = Sink(Output(spark, out_dir), "ingested_events", poll_seconds)
+    require_same_form(sink.output, sink.table, whole)
     _index_earlier_events(sink)
-    sink.consume(stream_archives(spark, data_dir, archive_dir, files_per_batch), partial(_ingest, sink, archive_dir))
+    arriving = stream_archives(spark, data_dir, archive_dir, files_per_batch)
+    sink.consume(arriving, partial(_ingest, sink, archive_dir, whole=whole))
     day_and_type = utc_date("created_at").alias("day"), F.coalesce("type", F.lit(UNKNOWN_TYPE)).alias("type")
     stored = sink.output.read(sink.table)
     return stored.groupBy(*day_and_type).agg(F.count("*").alias("n_events"), F.max("created_at").alias("latest_at"))
@@ -79,12 +85,12 @@ def stream_extend_event_store(
     return catch_up()
 
 
-def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run) -> None:
+def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run, whole: bool = False) -> None:
     """Copies are looked for in the index ``<table>_fingerprints``, so the stored events are never read again."""
     output, quarantine, last_id = sink.output, f"{sink.table}_quarantine", f"{sink.table}_last_id"
     index, ids_used = FingerprintIndex(output, f"{sink.table}_fingerprints"), output.report().get(last_id, 0)
     pieces, figures = materialize_measuring(
-        split_into_pieces(files),
+        split_into_pieces(files, whole=whole),
         cells=F.collect_set(cell()),
         **{last_id: ids_used + F.count_if(F.col("kind") == "object")},
         **sink.farthest("created_at"),
@@ -97,7 +103,7 @@ def _ingest(sink: Sink, archive_dir: str | None, files: DataFrame, run: Run) ->
         rejects = rejects.union(archive.rejects(split_into_pieces(unreported)))
     new = materialize(new)
     numbered = with_serial_ids(new, "path", "pos", "event_id", after=ids_used)
-    run.append(sink.table, with_partitions(numbered), EVENT_PARTITIONS)
+    run.append(sink.table, with_partitions(with_documents(numbered) if whole else numbered), EVENT_PARTITIONS)
     index.add(run, new)
     run.append(quarantine, rejects)
     run.report(**figures)

@@ -14,7 +14,8 @@ from forgelens import cli
 from forgelens.plans import archive, repos
 from forgelens.sources.outputs import Output
 from forgelens.sources.splitting import split_values
-from tests.building import SITE, file_rows, gzipped, read_rows, write_tables
+from forgelens.streaming.archive import stream_archive_ingest
+from tests.building import SITE, file_rows, gzipped, read_rows, tracked, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -96,6 +97,48 @@ def test_the_documents_serve_as_an_event_store_and_on_the_command_line(spark, od
     assert '"kept"' in capsys.readouterr().out
 
 
+def pushed(repo, message):
+    """A push with a list of commits, which the store does not declare."""
+    place = {"created_at": "2012-03-01T00:00:00Z", "url": f"{SITE}/{repo}/compare/a...b"}
+    return {"type": "PushEvent", **place, "payload": {"commits": [{"message": message}]}}
+
+
+def messages(store, table):
+    values = archive.read_field(store, "$.payload.commits[].message", table=table)
+    return [message for (message,) in rows_of(values.select(F.col("value").cast("string")))]
+
+
+def test_a_tracked_collection_stays_whole_when_its_list_changes(spark, tmp_path, output, as_if_large):
+    files = file_rows(a=gzipped(*(pushed(f"a/{name}", name) for name in ("stays", "goes", "comes"))))
+    for names in (["goes", "stays"], ["comes", "stays"]):
+        listed = tracked(*(f"a/{name}" for name in names))
+        data = write_tables(tmp_path / names[0], archive_files=files, tracked_repos=listed)
+        archive.import_tracked_pushes(spark, data, output.folder, whole=True)
+        assert messages(output, "pushes") == names
+    with pytest.raises(ValueError, match="started with whole"):
+        archive.import_tracked_pushes(spark, data, output.folder)
+
+
+def test_the_ingest_stream_keeps_each_document_whole_and_once(spark, tables, output, capsys):
+    tables(archive_files=file_rows(a=gzipped(pushed("a/b", "first"))))
+    data = tables(archive_files=file_rows(b=gzipped(pushed("a/b", "first"), pushed("a/b", "second"))))
+    stream_archive_ingest(spark, data, output.folder, whole=True, files_per_batch=1)
+    assert messages(output, "ingested_events") == ["first", "second"]
+    cli.main(["lookup", "--field", "$.payload.commits", "--table", "ingested_events", "--out-dir", output.folder])
+    assert "second" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="started with whole"):
+        stream_archive_ingest(spark, data, output.folder)
+
+
+def test_a_table_without_documents_is_not_catalogued_in_part(spark, tables, output):
+    data = tables(archive_files=file_rows(a=gzipped(pushed("a/b", "lost"))))
+    archive.import_archive(spark, data, output.folder)
+    with pytest.raises(ValueError, match="started without whole"):
+        archive.archive_field_catalog(spark, data, output.folder, table="archive_events")
+    with pytest.raises(ValueError, match="imported without whole"):
+        messages(output, "archive_events")
+
+
 def test_supplied_archives(spark, sample_dir):
     imported = rows_of(archive.import_archive(spark, sample_dir).select("path", "pos", "created_at"))
     contents, objects = {file["path"]: file["content"] for file in read_rows(sample_dir, "archive_files")}, {}
