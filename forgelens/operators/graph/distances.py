@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import directed_degrees
-from forgelens.operators.skew import RepeatedJoin
+from forgelens.operators.skew import RepeatedJoin, fits_broadcast, narrowed_to
 from forgelens.sources.scratch import materialize, materialize_measuring
 
+# The people found so far are merged into one table after so many steps, which keeps the plans small.
+STEPS_PER_MERGE = 12
+
 
 def hops_to_hub(edges: DataFrame) -> DataFrame:
     """(login, hub, hops): the fewest follows leading to the hub, null if none do.
 
     A breadth-first search runs against the direction of the edges until it finds nobody new. Each
-    step writes only the people it found.
+    step writes only the people it found, and a step that reaches few shuffles none of those found before.
     """
     edges = materialize(edges)
     most_followed = F.min(F.struct(-F.col("followers"), "login")).login
     people, figures = materialize_measuring(directed_degrees(edges), hub=most_followed)
     hub = F.lit(figures["hub"]).cast("string")
-    rings = [people.where(F.col("login") == hub).select("login", F.lit(0).alias("hops"))]
+    known = ring = materialize(people.where(F.col("login") == hub).select("login", F.lit(0).alias("hops")))
     with RepeatedJoin(edges, ["target"]) as follows:
-        while True:
-            known = reduce(DataFrame.union, rings)
-            reached = follows.join(rings[-1].withColumnRenamed("login", "target")).select("source", F.col("hops") + 1)
-            nearest = known.union(reached).groupBy("login").agg(F.min("hops").alias("hops"))
-            ring, figures = materialize_measuring(nearest.where(F.col("hops") == len(rings)), size=F.count("*"))
+        for hops in count(1):
+            reached = follows.join(ring.withColumnRenamed("login", "target")).select(F.col("source").alias("login"))
+            new = _strangers(reached.distinct(), known).withColumn("hops", F.lit(hops))
+            ring, figures = materialize_measuring(new, size=F.count("*"))
             if not figures["size"]:
                 return people.join(known, "login", "left").select("login", hub.alias("hub"), "hops")
-            rings.append(ring)
+            known = known.union(ring) if hops % STEPS_PER_MERGE else materialize(known.union(ring))
+
+
+def _strangers(reached: DataFrame, known: DataFrame) -> DataFrame:
+    if not fits_broadcast(known):
+        reached = materialize(reached)
+        known = narrowed_to(known, reached, ["login"])
+    return reached.join(known, "login", "left_anti")
