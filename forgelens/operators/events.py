@@ -32,20 +32,24 @@ STUDY_TYPES = (CREATE, PUSH, PULL_REQUEST, TEAM_ADD, MEMBER, FOLLOW, ISSUES, WIK
 # Partition columns of every written event table.
 EVENT_PARTITIONS = ("event_type", "month")
 
+# A store may have this column. Where it is not null, the event counts for that repository instead of the one it names.
+CURRENT_REPO = "current_repo"
+
 
 def resolve(stored: DataFrame) -> DataFrame:
     """Stored events with who, where and whom resolved. Operators that take ``events`` expect these columns.
 
     This is a projection only, so a job still reads just the nested fields it ends up using.
     """
+    renamed = [CURRENT_REPO] if CURRENT_REPO in stored.columns else []
     return stored.select(
         "event_id",
         "type",
         "created_at",
         "url",
         identity.login().alias("login"),
-        identity.repo().alias("repo"),
-        identity.repo(identity.CREATED_REPO_FIELDS).alias("created_repo"),
+        F.coalesce(*renamed, identity.repo()).alias("repo"),
+        F.coalesce(*renamed, identity.repo(identity.CREATED_REPO_FIELDS)).alias("created_repo"),
         identity.target("login").alias("target"),
         identity.target("followers").alias("target_followers"),
         identity.target("repos").alias("target_repos"),

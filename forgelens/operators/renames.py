@@ -13,7 +13,7 @@ from forgelens.functions.identity import in_event_order
 from forgelens.functions.text import repo_key
 from forgelens.functions.values import present, sum_or_zero
 from forgelens.operators.captures import latest_answers
-from forgelens.operators.events import CODE_CONTRIBUTIONS, PUSH
+from forgelens.operators.events import CODE_CONTRIBUTIONS, CURRENT_REPO, PUSH
 from forgelens.operators.intervals import join_valid_at
 from forgelens.operators.ordered import Ordered
 from forgelens.operators.skew import skew_join
@@ -95,3 +95,24 @@ def identity_totals(identified: DataFrame) -> DataFrame:
         sum_or_zero("commits").alias("commits"),
         F.count_distinct("contributor").alias("contributors"),
     )
+
+
+def current_names(identified: DataFrame) -> DataFrame:
+    """(identity, current_repo): the name under which each was last sighted, and no name twice.
+
+    Of several repositories that ended under one name, the last sighted keeps it. The others become ``name@id``.
+    """
+    last_sighting = F.max(F.when(present("repository_id"), in_event_order("name"))).alias("last")
+    ends = identified.groupBy("identity").agg(last_sighting).withColumn("name", F.coalesce("last.name", "identity"))
+    ends = materialize(ends)
+    shared = ends.groupBy("name").agg(F.max_by("identity", "last").alias("holder"), F.count("*").alias("claims"))
+    claimed = skew_join(ends, materialize(shared.where(F.col("claims") > 1)), ["name"], "left")
+    lost_by = F.when(F.col("identity") != F.col("holder"), F.col("identity"))
+    return claimed.select("identity", F.concat_ws("@", "name", lost_by).alias(CURRENT_REPO))
+
+
+def renamed_events(identified: DataFrame) -> DataFrame:
+    """(event_id, created_at, name, current_repo) of the events whose repository now goes by another name."""
+    events = identified.select("event_id", "created_at", "name", "identity")
+    named = skew_join(events, materialize(current_names(identified)), ["identity"]).drop("identity")
+    return named.where(F.col("name") != F.col(CURRENT_REPO))

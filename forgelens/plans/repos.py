@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import STUDY_START, Periods, instant
 from forgelens.functions.values import present
 from forgelens.operators import quality, renames, repos
-from forgelens.operators.events import PUSH, WATCH
+from forgelens.operators.events import CURRENT_REPO, EVENT_PARTITIONS, PUSH, WATCH, resolve, with_partitions
 from forgelens.sources.events import read_events, read_store
 from forgelens.sources.exports import CsvFormat
-from forgelens.sources.outputs import Output
+from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import read_table
 
@@ -75,12 +75,35 @@ def merge_renamed_repos(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes every dated event's repository as ``event_repo_identities``, and who held which name from when on
     as ``repo_name_periods``. An identity is a repository.id, or a name for which no id was ever seen.
     """
-    named = materialize(renames.named_events(read_events(spark, data_dir)))
-    links = renames.redirects(read_table(spark, data_dir, "language_responses"))
     with Output(spark, out_dir).run() as run:
-        run.replace("repo_name_periods", renames.name_periods(named))
-        run.replace("event_repo_identities", renames.with_identities(named, run.written("repo_name_periods"), links))
-    return renames.identity_totals(run.written("event_repo_identities"))
+        identified = _write_identities(spark, data_dir, run)
+    return renames.identity_totals(identified)
+
+
+def unify_repo_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an event store over which other jobs count a renamed repository once, and a reused name apart.
+
+    Writes the tables of ``merge_renamed_repos``, and ``archive_events``: all events unchanged, with a
+    ``current_repo`` where that is not the repository they name. Jobs that go by ``owner/name`` then take it.
+    Addresses stay, so that lists and captures still match. Returns how many events moved from which name to which.
+    """
+    with Output(spark, out_dir).run() as run:
+        moved = materialize(renames.renamed_events(_write_identities(spark, data_dir, run)))
+        stored = read_table(spark, data_dir, "archive_events")
+        unified = stored.join(moved.select("event_id", CURRENT_REPO), "event_id", "left")
+        run.replace("archive_events", with_partitions(unified), EVENT_PARTITIONS)
+    return moved.groupBy("name", CURRENT_REPO).agg(
+        F.count("*").alias("n_events"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+    )
+
+
+def _write_identities(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    """Identities rest on the names that the events themselves give, even in a store that was unified before."""
+    named = materialize(renames.named_events(resolve(read_store(spark, data_dir))))
+    links = renames.redirects(read_table(spark, data_dir, "language_responses"))
+    run.replace("repo_name_periods", renames.name_periods(named))
+    run.replace("event_repo_identities", renames.with_identities(named, run.written("repo_name_periods"), links))
+    return run.written("event_repo_identities")
 
 
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

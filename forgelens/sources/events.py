@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.operators.events import EVENT_PARTITIONS, resolve
+from forgelens.operators.events import CURRENT_REPO, EVENT_PARTITIONS, resolve
 from forgelens.sources.tables import find_table
 
 
@@ -15,4 +15,4 @@ def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event store with login, repository and follow target resolved."""
-    return resolve(read_store(spark, data_dir))
+    return resolve(find_table(spark, data_dir, "archive_events").read(*EVENT_PARTITIONS, CURRENT_REPO))

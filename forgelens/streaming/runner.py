@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import iso_text
-from forgelens.operators.events import EVENT_PARTITIONS
+from forgelens.operators.events import CURRENT_REPO, EVENT_PARTITIONS
 from forgelens.sources.files import Location
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import short_lived
@@ -37,7 +37,7 @@ class Sink:
     def follow(
         self, sources: Sequence[Table], files_per_batch: int, query: Callable[..., DataFrame], write_batch: BatchWriter
     ) -> None:
-        """``consume`` a query over the streams of some tables, which keep any ``EVENT_PARTITIONS`` they have.
+        """``consume`` a query over the streams of some tables, with any ``EVENT_PARTITIONS`` and ``CURRENT_REPO``.
 
         Of a table that a job writes, only published runs may be read. The query is therefore started anew,
         from its checkpoint, whenever there are further ones, and then lists only these.
@@ -45,7 +45,8 @@ class Sink:
 
         def streams() -> Iterator[DataFrame]:
             for source in sources:
-                yield source.stream(files_per_batch, *EVENT_PARTITIONS, finished=self._finished.get(source, ()))
+                finished = self._finished.get(source, ())
+                yield source.stream(files_per_batch, CURRENT_REPO, *EVENT_PARTITIONS, finished=finished)
 
         def write_noting_origins(batch: DataFrame, run: Run) -> None:
             write_batch(batch, run)

@@ -11,10 +11,12 @@ from itertools import pairwise
 import pandas as pd
 import pytest
 
-from forgelens.operators.graph import temporal
+from forgelens.operators.graph import distances, temporal
 from forgelens.operators.stats.correlation import rank_correlations
-from forgelens.plans import developers, event_csvs, graphs, repos
+from forgelens.plans import developers, event_csvs, graphs, repos, teams
 from forgelens.sources.scratch import literal_table
+from forgelens.sources.tables import read_table
+from forgelens.streaming.events import stream_first_contributions
 from tests.building import SITE, at, capture, csv_records, event, follow, push
 from tests.comparing import assert_same_rows, rows_of
 from tests.conftest import supplied_tables
@@ -62,6 +64,34 @@ def test_a_renamed_repository_counts_once_and_a_reused_name_apart(spark, tables,
     assert rows_of(output.read("repo_name_periods")) == periods
 
 
+def test_other_jobs_follow_renames_in_the_unified_store(spark, tables, output):
+    renamed = [event("CreateEvent", "2011-03-01", repo="a/first"), push("2011-03-02", "bob", "a/first")]
+    renamed += [sighting("2012-03-01", "a/old", 1), sighting("2012-05-01", "b/new", 1)]
+    reused = [sighting("2012-06-01", "a/old", 3), sighting("2012-07-01", "a/old", 2)]
+    stored = [*renamed, *reused, push(None, repo="never/dated"), follow("2012-01-01", "ann", "bob")]
+    data = tables(archive_events=stored, language_responses=[redirect("a/first", "a/old")])
+    moves = [("a/first", "b/new", 2), ("a/old", "a/old@3", 1), ("a/old", "b/new", 1)]
+    for source in (data, f"{output.folder},{data}"):
+        assert rows_of(repos.unify_repo_names(spark, source, output.folder).drop("first_at", "last_at")) == moves
+
+    assert_same_rows(*(read_table(spark, folder, "archive_events") for folder in (output.folder, data)))
+    pushes = rows_of(repos.repo_activity(spark, output.folder).select("repo", "owner", "push_count"))
+    assert pushes == [("a/old", "a", 1), ("a/old@3", "a", 1), ("b/new", "b", 3), ("never/dated", "never", 1)]
+    growth = teams.team_growth(spark, output.folder)
+    assert rows_of(growth.select("repo", "dev_1_day", "dev_12_month")) == [("b/new", 1, 1)]
+    streamed = stream_first_contributions(spark, output.folder).select("repo", "login")
+    assert rows_of(streamed) == [("a/old", "ann"), ("a/old@3", "ann"), ("b/new", "ann"), ("b/new", "bob")]
+
+
+def test_distances_along_a_chain_behind_a_large_crowd(spark, tables, monkeypatch):
+    monkeypatch.setattr(distances, "STEPS_PER_MERGE", 2)
+    monkeypatch.setattr(distances, "fits_broadcast", lambda known: False)
+    edges = [*((f"fan{n}", "hub") for n in range(5)), *pairwise([*"cba", "fan0"]), ("fan1", "c"), ("hub", "far")]
+    found = graphs.follow_distances(spark, tables(archive_events=[follow(None, *edge) for edge in edges]))
+    expected = {"hub": 0, **{f"fan{n}": 1 for n in range(5)}, "a": 2, "b": 3, "c": 4, "far": None}
+    assert rows_of(found.drop("hub")) == sorted(expected.items())
+
+
 def plain_earliest_reach(edges):
     """Settle people in the order of their times."""
     followers = Counter(target for _, target in edges)
