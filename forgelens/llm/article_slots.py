@@ -4,7 +4,8 @@ The decision is taken once per wrapper, on the evidence of all its pages. So a p
 than its comments, its sidebar or the site's small print is read like its neighbours.
 
 1. The *core* is the element with the most running text that differs from page to page.
-2. The article is the core, widened to the ``<article>`` around it or else up to its headline.
+2. The article is the core, widened to the ``<article>`` around it or else up to its headline. That is
+   the ``<h1>`` or, on a site that has none but for its own name, an ``<h2>`` that does not repeat.
 3. Within it go: what the markup calls furniture, lists of links, the template's constant texts, boxes
    that start with such a text, and what only ever follows the running text, such as reader comments.
 
@@ -18,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from forgelens.llm.html_tokens import ARTICLE, FURNITURE, HEADER, LINK, MAIN, TEXT
+from forgelens.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, LINK, MAIN, TEXT
 from forgelens.llm.wrappers import RUNNING_TEXT, Block, Term
 
 # A text belongs to the template if its term has it on this share of its pages.
@@ -31,6 +32,8 @@ CONTINUATION_SHARE = 1 / 3
 _ROLE_WEIGHTS = {ARTICLE: 8, MAIN: 3}
 _HEADLINE_WEIGHT = 4
 
+_FRAME_TAGS = ("article", "div", "form", "section")
+
 Path = tuple[Term, ...]
 
 
@@ -53,7 +56,7 @@ class _Usage(NamedTuple):
 
 def article_blocks(wrapper: Term) -> list[Block]:
     """The blocks of the articles on all the wrapper's pages, by page and place."""
-    layout, blocks, settled = _Layout(wrapper), [], 0
+    layout, blocks, settled = _Layout.of(wrapper), [], 0
     scored = [(layout.score(path), path) for path in layout.containers((wrapper,))]
     for score, path in sorted(scored, key=lambda candidate: -candidate[0]):
         pages = path[-1].pages
@@ -66,12 +69,18 @@ def article_blocks(wrapper: Term) -> list[Block]:
 
 
 class _Layout:
-    """A wrapper with the usage of its text terms."""
+    """A wrapper with the usage of its text terms, and the tag of its headlines."""
 
-    def __init__(self, wrapper: Term):
-        self.usage = {term: _Usage.of(term) for term in wrapper.texts()}
+    def __init__(self, wrapper: Term, usage: dict[Term, _Usage], rank: str):
+        self.usage, self._rank = usage, rank
         self._prose_per_page = self._prose(wrapper) / wrapper.count
 
+    @classmethod
+    def of(cls, wrapper: Term) -> _Layout:
+        usage = {term: _Usage.of(term) for term in wrapper.texts()}
+        layouts = [cls(wrapper, usage, rank) for rank in ("h1", "h2")]
+        return next((layout for layout in layouts if layout._has_headline(wrapper)), layouts[0])
+
     def containers(self, path: Path) -> Iterator[Path]:
         """The paths to all elements that could be the core."""
         yield path
@@ -93,32 +102,63 @@ class _Layout:
             weight *= _HEADLINE_WEIGHT
         elif len(path) > 1:
             earlier = path[-2].body[: path[-2].body.index(element)]
-            weight *= _HEADLINE_WEIGHT if any(map(self._is_title, earlier)) else 1
+            weight *= _HEADLINE_WEIGHT if any(map(self.is_title, earlier)) else 1
         return weight * self.running_text(element) / math.sqrt(element.count * element.pages.bit_count())
 
     def headline(self, term: Term, depth: int = 3, in_article: bool = False) -> Term | None:
-        """The ``<h1>`` at most ``depth`` levels down, unless it is the site's name.
+        """The headline at most ``depth`` levels down, unless it is the site's name.
 
         That is so if it is constant, or stands in a header outside the article and is not seen to change.
         """
-        if term.tag == "h1":
-            return term if in_article or not all(self.usage[text].is_constant for text in term.texts()) else None
+        if self._rank != "h1" and (term.repeated or term.joined or term.role == FURNITURE):
+            return None
+        if term.tag == self._rank:
+            return term if in_article or self._changes(term) else None
         if not depth or term.role == FURNITURE or (term.role == HEADER and term.count == 1 and not in_article):
             return None
         return next(filter(None, (self.headline(part, depth - 1, in_article) for part in term.body)), None)
 
-    def _is_title(self, term: Term) -> bool:
+    def headings(self, term: Term, in_article: bool) -> Iterator[Term]:
+        """The headings of any rank that a header is or holds, but for the site's name."""
+        if term.tag in HEADINGS:
+            if in_article or self._changes(term):
+                yield term
+        elif in_article or term.count > 1:
+            for part in term.body:
+                if part.role != FURNITURE or part.tag == "h1":
+                    yield from self.headings(part, in_article)
+
+    def is_title(self, term: Term) -> bool:
         """Whether a term is a headline with little beside it."""
         headline = self.headline(term)
         return headline is not None and 4 * headline.size >= term.size
 
+    def _changes(self, term: Term) -> bool:
+        return not all(self.usage[text].is_constant for text in term.texts())
+
+    def _has_headline(self, wrapper: Term) -> bool:
+        """A heading among the links of a menu does not count: it names the site."""
+        for path in self.containers((wrapper,)):
+            element, in_article = path[-1], any(term.role == ARTICLE for term in path)
+            parts = (part for part in element.body if part.role == HEADER or part.tag == self._rank)
+            is_headed = any(self.headline(part, in_article=in_article) for part in parts)
+            if is_headed and (not _is_link_list(element) or self.is_title(element)):
+                return True
+        return False
+
     def _is_frame(self, element: Term) -> bool:
         """Whether a form, or an element with a misleading name, is really wrapped around the whole page."""
-        holds_most = 2 * self._prose(element) / element.pages.bit_count() > self._prose_per_page
-        landmarks = ("main", "h1") if element.tag in ("div", "form", "section") else ("main",)
-        return holds_most and any(
-            part.tag in landmarks and (part.tag == "main" or 2 * part.size < element.size) for part in _within(element)
-        )
+        if 2 * self._prose(element) / element.pages.bit_count() <= self._prose_per_page:
+            return False
+        if any(part.tag == "main" for part in _within(element)):
+            return True
+        if self._rank == "h1":
+            titles = [part for part in _within(element) if part.tag == "h1"]
+        else:
+            # An <h2> right inside a box is the box's own label.
+            parts = (part for part in element.body if part.tag != "h2" and 2 * part.size > element.size)
+            titles = list(filter(None, map(self.headline, parts)))
+        return element.tag in _FRAME_TAGS and any(2 * title.size < element.size for title in titles)
 
     def _prose(self, element: Term) -> float:
         return sum(self.usage[text].prose for text in element.texts())
@@ -193,24 +233,32 @@ class _Article:
             constants = usage[term].constants if trusts_constants else ()
             yield from (block for block in term.blocks if block.text not in constants)
         elif term.role == HEADER or term.tag == "h1":
-            if headline := self._layout.headline(term, in_article=self._is_marked or not self._varies):
-                yield from (block for text in headline.texts() for block in text.blocks)
+            yield from self._heading_blocks(term)
         elif term.role != FURNITURE and term.tag != "article":
-            texts = list(term.texts())
-            is_link_list = 2 * sum(text.size for text in texts if text.tag == LINK) > term.size
-            is_box = trusts_constants and term.tag in ("div", "section") and self._is_labelled(term, texts)
-            if not (is_box or (is_link_list and (term.names or not _is_paragraph(term)))):
+            if _is_link_list(term) and (term.names or not _is_paragraph(term)):
+                if self._layout.is_title(term):
+                    yield from self._heading_blocks(self._layout.headline(term))
+            elif not (trusts_constants and term.tag in ("div", "section") and self._is_labelled(term)):
                 for part in term.body:
                     yield from self._content(part, is_plain)
 
-    def _is_labelled(self, box: Term, texts: list[Term]) -> bool:
+    def _heading_blocks(self, term: Term) -> Iterator[Block]:
+        for heading in self._layout.headings(term, in_article=self._is_marked or not self._varies):
+            yield from (block for text in heading.texts() for block in text.blocks)
+
+    def _is_labelled(self, box: Term) -> bool:
         """Whether an element starts with a constant text, or with the only one that all its occurrences share."""
+        texts = list(box.texts())
         times = Counter(block.text for text in texts for block in text.blocks)
         recurring = [text for text, n in times.items() if n >= box.count > 1]
         is_constant = any(box.first_text in self._layout.usage[text].constants for text in texts)
         return is_constant or (recurring == [box.first_text] and len(times) > 1 and box not in self._continuations)
 
 
+def _is_link_list(term: Term) -> bool:
+    return 2 * sum(text.size for text in term.texts() if text.tag == LINK) > term.size
+
+
 def _is_paragraph(term: Term) -> bool:
     return term.tag in RUNNING_TEXT and all(part.blocks for part in term.body)
 

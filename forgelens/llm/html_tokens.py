@@ -73,7 +73,9 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 # Class names that tell an element's state, topic or serial number rather than its place in the layout.
-_INCIDENTAL_NAME = re.compile(r"(?:category|has|is|no|tag|with)[-_]|.*[-_]\d{3}|(?:active|current|even|odd)\Z")
+_INCIDENTAL_NAME = re.compile(
+    r"(?:category|has|is|no|tag|with)[-_]|.*[-_]\d{3}|(?:active|current|even|odd|comments[-_](?:open|closed))\Z"
+)
 _PADDED_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 _REMEMBERED_TAGS = 1 << 14
 
