@@ -7,7 +7,7 @@ and neighbours are spliced where both begin a pre-token, away from either chunk'
 Such a boundary is stable. Pre-tokens are matched from left to right without looking back, and no
 token spans two of them. The left chunk agrees with the whole text up to the boundary, so the whole
 text begins a pre-token there, and from there on it must agree with the right chunk. An overlap
-without a common boundary proves nothing, and the document is done again with wider overlaps.
+without a common boundary proves nothing. It is widened, and only the two chunks beside it are encoded again.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -22,17 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding
 
+from forgelens.functions.values import present
 from forgelens.llm.documents import DOC, document_key, in_small_batches, once_per_row, shuffle_partitions, whole_text
 from forgelens.llm.encoding import Encoder, broadcast_encoder
 from forgelens.llm.words import text_batches
-from forgelens.sources.scratch import materialize, materialize_measuring
+from forgelens.sources.scratch import materialize, materialize_bulky, materialize_measuring
 
 WIDENING = 8
 
 # How far a split pattern looks beyond a boundary; a cut-off special token adds its own length.
 _LOOKAHEAD = 4
 
-_CHUNK = f"{DOC}, n_bytes bigint, chunk int, is_last boolean"
+_TEXTS_PER_SCRATCH_FILE = 64
+
+# Seam k lies k chunk sizes into its text. A chunk reaches from one seam to the next, and by their overlaps beyond.
+_EXTENT = ("seam", "next_seam", "overlap", "next_overlap")
+_CHUNK = f"{DOC}, n_bytes bigint, {', '.join(f'{name} bigint' for name in _EXTENT)}"
 _BOUNDARIES = pa.list_(pa.struct({"offset": pa.int64(), "surplus": pa.int64()}))
 _BOUNDARIES_DDL = "array<struct<offset: bigint, surplus: bigint>>"
 
@@ -42,8 +48,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_characters: int = 32_768
 
     The count is that of encoding the whole text at once with no special tokens added; special strings
     in a text are single tokens. Null and empty texts have none. A chunk reaches ``overlap`` characters
-    into each neighbour. Chunks grow with the overlap, so at worst a text that is one endless word
-    becomes a single chunk.
+    into each neighbour. Two chunks whose overlap outgrows half a chunk are united, so at worst a text
+    that is one endless word becomes a single chunk.
     """
     if not 0 < 2 * overlap <= chunk_characters:
         raise ValueError("the overlap must be positive and at most half a chunk")
@@ -55,17 +61,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_characters: int = 32_768
     )
     is_one_chunk = F.col("n_bytes") <= chunk_characters
     counted = texts.where(is_one_chunk).mapInArrow(partial(_counted, encoder), f"{DOC}, n_bytes long, n_tokens long")
-    counted, pending = counted.withColumn("n_chunks", F.lit(1)), texts.where(~is_one_chunk)
-    while True:
-        spliced = _spliced(pending, encoder, chunk_characters, overlap)
-        spliced, figures = materialize_measuring(spliced, failed=F.count_if(~F.col("aligned")))
-        counted = counted.unionByName(once_per_row(spliced.where("aligned"), "copies").drop("aligned"))
-        if not figures["failed"]:
-            return counted.select("doc.doc_id", "n_bytes", "n_tokens", "n_chunks", "doc.text_hash")
-        failed = materialize(spliced.where(~F.col("aligned")).select("doc"))
-        pending = texts.where(~is_one_chunk).join(failed, "doc", "left_semi")
-        overlap *= WIDENING
-        chunk_characters = max(chunk_characters, 4 * overlap)
+    counted = counted.withColumn("n_chunks", F.lit(1))
+    for seams in _spliced_seams(texts.where(~is_one_chunk), encoder, chunk_characters, overlap):
+        totals = seams.groupBy("doc", "n_bytes").agg(
+            F.sum(F.col("n_tokens") - F.col("surplus")).alias("n_tokens"),
+            F.count("*").alias("n_chunks"),
+            F.max("copies").alias("copies"),
+        )
+        counted = counted.unionByName(once_per_row(totals, "copies"))
+    return counted.select("doc.doc_id", "n_bytes", "n_tokens", "n_chunks", "doc.text_hash")
 
 
 def _counted(encoder: Broadcast[Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,61 +77,88 @@ def _counted(encoder: Broadcast[Encoder], batches: Iterator[pa.RecordBatch]) ->
         yield batch.drop_columns("text").append_column("n_tokens", pa.array(encoder.value.count(batch["text"])))
 
 
-def _spliced(texts: DataFrame, encoder: Broadcast[Encoder], size: int, overlap: int) -> DataFrame:
-    """Per document: the tokens of its chunks less those beyond their splices, and whether all seams ``aligned``."""
+def _spliced_seams(texts: DataFrame, encoder: Broadcast[Encoder], size: int, overlap: int) -> Iterator[DataFrame]:
+    """For each attempt, all seams of the documents that it finished. ``texts`` is read once more if any seam fails."""
+    pending, settled, width = texts.withColumn("failures", F.array().cast("array<array<bigint>>")), None, overlap
+    while True:
+        sides = _sides(pending, encoder, size, overlap).withColumn("is_new", F.lit(True))
+        sides = sides if settled is None else sides.unionByName(settled.withColumn("is_new", F.lit(False)))
+        seams, figures = materialize_measuring(_with_surplus(sides), failed=F.count_if(F.isnull("surplus")))
+        if not figures["failed"]:
+            yield seams
+            return
+        # An overlap wider than a chunk takes in the seams after it, so a fault that runs on needs few attempts.
+        width *= WIDENING
+        taken_in = F.explode(F.sequence("seam", F.col("seam") + width // size)).alias("seam")
+        failed = seams.where(F.isnull("surplus")).select("doc", taken_in)
+        failed = materialize(failed.groupBy("doc").agg(F.collect_set("seam").alias("failed")))
+        yield seams.join(failed, "doc", "left_anti")
+        widened = failed.select("doc", F.explode("failed").alias("seam"))
+        settled = seams.join(failed, "doc", "left_semi").join(widened, ["doc", "seam"], "left_anti")
+        settled = settled.drop("copies", "surplus")
+        pending = pending.join(failed, "doc").withColumn("failures", F.array_append("failures", F.col("failed")))
+        pending, _ = materialize_bulky(pending.drop("failed"), _TEXTS_PER_SCRATCH_FILE)
+
+
+def _sides(texts: DataFrame, encoder: Broadcast[Encoder], size: int, overlap: int) -> DataFrame:
+    """Two rows for each chunk still to encode: its tokens and head for the seam before it, its tail for that after."""
     chunks = texts.mapInArrow(partial(_chunks, size, overlap), f"{_CHUNK}, text string")
-    encoded = chunks.repartition(shuffle_partitions(texts), "doc", "chunk").mapInArrow(
-        partial(_encoded_chunks, encoder, size, overlap),
+    encoded = chunks.repartition(shuffle_partitions(texts), "doc", "seam").mapInArrow(
+        partial(_encoded_chunks, encoder, size),
         f"{_CHUNK}, n_tokens bigint, head {_BOUNDARIES_DDL}, tail {_BOUNDARIES_DDL}",
     )
-    # Seam k lies before chunk k. It gets that chunk's head and the tail of the chunk before.
-    chunk = F.col("chunk")
-    sides = encoded.withColumn("seam", F.explode(F.sequence(chunk, chunk + (~F.col("is_last")).cast("int"))))
-    is_after = F.col("seam") == chunk
-    seams = sides.groupBy("doc", "n_bytes", "seam").agg(
-        F.count_if(is_after).alias("copies"),
-        F.max(F.when(is_after, F.col("n_tokens"))).alias("n_tokens"),
-        F.max(F.when(is_after, F.col("head"))).alias("head"),
-        F.max(F.when(~is_after, F.col("tail"))).alias("tail"),
-    )
+    both = "stack(2, seam, n_tokens, head, null, next_seam, null, null, tail) AS (seam, n_tokens, head, tail)"
+    return encoded.selectExpr("doc", "n_bytes", both).where(present("seam"))
+
+
+def _with_surplus(sides: DataFrame) -> DataFrame:
+    """Each seam's latest sides, and the tokens of both that lie beyond its splice: null if there is no splice."""
+    is_new = F.col("is_new")
+    latest = (F.max_by(name, F.when(present(name), is_new)).alias(name) for name in ("n_tokens", "head", "tail"))
+    copies = F.count_if(is_new & present("head")).alias("copies")
     splice = F.array_min(F.array_intersect("head.offset", "tail.offset"))
     beyond = F.try_element_at(F.map_from_entries("head"), splice) + F.try_element_at(F.map_from_entries("tail"), splice)
-    seams = seams.withColumn("surplus", F.when(F.col("seam") == 0, 0).otherwise(beyond))
-    return seams.groupBy("doc", "n_bytes").agg(
-        F.sum(F.col("n_tokens") - F.col("surplus")).alias("n_tokens"),
-        F.count("*").alias("n_chunks"),
-        F.bool_and(F.col("surplus").isNotNull()).alias("aligned"),
-        F.max("copies").alias("copies"),
-    )
+    seams = sides.groupBy("doc", "n_bytes", "seam").agg(copies, *latest)
+    return seams.withColumn("surplus", F.when(F.col("seam") == 0, 0).otherwise(beyond))
+
+
+def _extents(length: int, size: int, overlap: int, failures: list[list[int]]) -> Iterator[tuple]:
+    """The ``_EXTENT`` of the chunks that the latest of the attempts' failures touch, at first of all chunks."""
+    end = len(range(0, max(length - overlap, 1), size))
+    widths = dict.fromkeys(range(end), overlap)
+    for attempt, failed in enumerate(failures, 1):
+        widths |= dict.fromkeys(widths.keys() & failed, overlap * WIDENING**attempt)
+    touched = widths.keys() & (failures[-1] if failures else widths)
+    for seam, following in pairwise([*(seam for seam, width in widths.items() if 2 * width <= size), end]):
+        if not touched.isdisjoint(range(seam, following + 1)):
+            yield seam, following if following < end else None, widths[seam], widths.get(following)
 
 
 def _chunks(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunk k is the characters from k * size to (k + 1) * size, with the overlap on both sides."""
     for batch in text_batches(batches):
         chunks = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            starts = range(0, max(len(text) - overlap, 1), size)
-            for number, start in enumerate(starts):
-                chunk = text[max(start - overlap, 0) : start + size + overlap]
-                chunks.append((row, number, start == starts[-1], chunk))
-        rows, numbers, is_last, texts = map(list, zip(*chunks))
-        columns = [*batch.drop_columns("text").take(rows).columns, pa.array(numbers, pa.int32()), is_last, texts]
-        yield pa.record_batch(columns, names=["doc", "n_bytes", "chunk", "is_last", "text"])
+        for row, (text, failures) in enumerate(zip(batch["text"].to_pylist(), batch["failures"].to_pylist())):
+            for seam, following, before, after in _extents(len(text), size, overlap, failures):
+                chunk = text[max(seam * size - before, 0) : following and following * size + after]
+                chunks.append((row, seam, following, before, after, chunk))
+        rows, *extents, texts = map(list, zip(*chunks))
+        owners, numbers = batch.select(["doc", "n_bytes"]).take(rows), (pa.array(part, pa.int64()) for part in extents)
+        yield pa.record_batch([*owners.columns, *numbers, texts], names=[*owners.column_names, *_EXTENT, "text"])
 
 
 def _encoded_chunks(
-    encoder: Broadcast[Encoder], size: int, overlap: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast[Encoder], size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each chunk's token count, and the boundaries in its two overlaps with the tokens that a splice there drops."""
     for batch in text_batches(batches):
         tokenizer = encoder.value.tokenizer
         special_tokens = tokenizer.get_added_tokens_decoder().values()
-        longest_special = max((len(token.content) for token in special_tokens), default=0)
-        reach = overlap - longest_special - _LOOKAHEAD
+        margin = max((len(token.content) for token in special_tokens), default=0) + _LOOKAHEAD
         counts, heads, tails = [], [], []
-        for number, text in zip(batch["chunk"].to_pylist(), batch["text"].to_pylist()):
-            encoding, origin = tokenizer.encode(text, add_special_tokens=False), max(number * size - overlap, 0)
-            head, tail = (_boundaries(encoding, seam * size - origin, reach) for seam in (number, number + 1))
+        for seam, following, before, after, text in zip(*(batch[name].to_pylist() for name in (*_EXTENT, "text"))):
+            encoding, origin = tokenizer.encode(text, add_special_tokens=False), max(seam * size - before, 0)
+            head = _boundaries(encoding, seam * size - origin, before - margin)
+            tail = _boundaries(encoding, following * size - origin, after - margin) if following else []
             counts.append(len(encoding))
             heads.append([(origin + offset, token) for offset, token in head])
             tails.append([(origin + offset, len(encoding) - token) for offset, token in tail])

@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from forgelens.llm import queries, word_memory
+from forgelens.llm import queries, token_counts, word_memory
 from forgelens.llm.encoding import Encoder, tokenizer_path
 from forgelens.llm.packing import pack, write_buckets
 from forgelens.llm.token_counts import count_tokens
@@ -84,6 +84,33 @@ def test_overlaps_widen_only_for_documents_that_need_it(spark):
     assert found[1]["n_chunks"] > found[2]["n_chunks"] > 1
 
 
+@pytest.fixture
+def attempts(monkeypatch):
+    """The sides of the chunks that each attempt encoded."""
+    made, sides = [], token_counts._sides
+    monkeypatch.setattr(token_counts, "_sides", lambda *arguments: made.append(sides(*arguments)) or made[-1])
+    return made
+
+
+def test_only_the_chunks_beside_a_failed_seam_are_encoded_again(spark, attempts):
+    plain = prose(random.Random(4), 6000)
+    text = plain[:5900] + "ab" * 100 + plain[6100:]
+    counted = count_tokens(documents(spark, [(1, text)] * 2), tokenizer_path(TOKENIZERS[0]), 2000, overlap=64)
+    assert rows_of(counted.select("n_tokens")) == [(len(whole_ids(TOKENIZERS[0], text)),)] * 2
+    _, second = attempts
+    assert rows_of(second.where("head is not null").select("seam")) == [(2,), (2,), (3,), (3,)]
+
+
+def test_a_fault_that_runs_through_all_seams_takes_few_attempts(spark, tmp_path, attempts):
+    # Digits are split in threes, so all chunks but the first agree with each other on the wrong boundaries.
+    definition, text = json.loads(library(TOKENIZERS[0]).to_str()), "1000200" * 400
+    threes = {"type": "Split", "pattern": {"Regex": r"\d{1,3}"}, "behavior": "Isolated", "invert": False}
+    (tmp_path / "threes.json").write_text(json.dumps(definition | {"pre_tokenizer": threes}))
+    whole = Tokenizer.from_file(str(tmp_path / "threes.json")).encode(text, add_special_tokens=False)
+    counted = count_tokens(documents(spark, [(1, text)]), str(tmp_path / "threes.json"), 66, overlap=32)
+    assert rows_of(counted.select("n_tokens", "n_chunks")) == [(len(whole), 1)] and len(attempts) == 4
+
+
 def test_counts_of_the_supplied_documents(spark, sample_dir):
     counts = [(doc_id, len(whole_ids(TOKENIZERS[0], text))) for doc_id, text in stored_rows(sample_dir)]
     counted = queries.document_token_counts(spark, sample_dir).select("doc_id", "n_tokens", "over_limit")
