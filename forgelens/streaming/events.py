@@ -151,13 +151,16 @@ def stream_push_sessions(
     """Keep ``push_sessions`` current: each developer's working sessions across all repositories.
 
     A late push may extend a session or unite two; the sessions it replaces leave the table.
+    The first run fixes ``gap_minutes``.
     """
     sink = Sink(Output(spark, out_dir), "push_sessions", poll_seconds)
+    settings = sink.output.fixed(sink.table, gap_minutes=gap_minutes)
 
     def pushes(events: DataFrame) -> DataFrame:
         return timing.dated_pushes(events).select("login", "created_at", F.struct("payload.size").alias("payload"))
 
     def write_batch(batch: DataFrame, run: Run) -> None:
         sessions.add_pushes(sink, run, batch, gap_minutes)
+        run.report(**settings)
 
     return follow_events(sink, data_dir, files_per_batch, pushes, write_batch)
