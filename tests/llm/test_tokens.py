@@ -111,6 +111,17 @@ def test_a_fault_that_runs_through_all_seams_takes_few_attempts(spark, tmp_path,
     assert rows_of(counted.select("n_tokens", "n_chunks")) == [(len(whole), 1)] and len(attempts) == 4
 
 
+def test_a_word_longer_than_several_chunks_leaves_the_distant_ones_apart(spark):
+    plain = prose(random.Random(5), 30_000)
+    text = f"{plain} {'ab' * 60_000} {plain}"
+    (found,) = count_tokens(documents(spark, [(1, text)]), tokenizer_path(TOKENIZERS[0])).collect()
+    assert found.n_tokens == len(whole_ids(TOKENIZERS[0], text))
+    # The seams go from which an overlap of 8,192 stays within the word, and two more that the next width takes in.
+    seams = range(0, len(text), 32_768)
+    deep_inside = [seam for seam in seams if len(plain) + 8192 < seam < len(plain) + 120_000 - 8192]
+    assert found.n_chunks == len(seams) - len(deep_inside) - 2
+
+
 def test_counts_of_the_supplied_documents(spark, sample_dir):
     counts = [(doc_id, len(whole_ids(TOKENIZERS[0], text))) for doc_id, text in stored_rows(sample_dir)]
     counted = queries.document_token_counts(spark, sample_dir).select("doc_id", "n_tokens", "over_limit")
