@@ -10,27 +10,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.cells import split_records
-from forgelens.functions.values import let
+from forgelens.functions.values import let, present
 from forgelens.operators.prefix_scan import PART, reopened, standing, with_standings
+from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize
 from forgelens.sources.text_parts import Parts
 
+# A record that crosses a seam is kept in pieces of at most so many characters, as Spark reads thousands of rows at once.
+PIECE_CHARACTERS = 2048
+
+_RECORD = ["file_name", "record_no"]
+
 
 def cut_into_records(parts: Parts, separator: Column) -> DataFrame:
     """(file_name, record_no, raw_text) of the non-empty records; ``separator`` may depend on the file's name."""
+    return sewn_together(cut_into_pieces(parts, separator))
+
+
+def cut_into_pieces(parts: Parts, separator: Column) -> DataFrame:
+    """``cut_into_records``, but a record that crosses a seam is several rows, which a non-null ``seam`` orders."""
     placed = with_standings(parts, lambda quoted: _effect(quoted, separator))
     quoted, place, piece = F.col("standing.quoted"), F.col("place"), F.col("piece")
     continues = quoted & (place == 0)
-    pieces = materialize(
-        placed.select(*PART, "standing", F.posexplode(_pieces(quoted, separator)).alias("place", "piece")).select(
-            "file_name",
-            (F.col("standing.total") + place + (~quoted).cast("int")).alias("record_no"),
-            F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("raw_text"),
-            F.when(continues | _is_unclosed(piece), F.col("position")).alias("seam"),
-        )
+    cut = placed.select(*PART, "standing", F.posexplode(_pieces(quoted, separator)).alias("place", "piece")).select(
+        "file_name",
+        (F.col("standing.total") + place + (~quoted).cast("int")).alias("record_no"),
+        F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("text"),
+        F.when(continues | _is_unclosed(piece), F.col("position")).alias("position"),
     )
+    short_pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PIECE_CHARACTERS}}}+"), 0)
+    texts = F.when(present("position"), short_pieces).otherwise(F.array("text"))
+    pieces = cut.select(*_RECORD, "position", F.posexplode(texts).alias("place", "raw_text"))
+    seam = F.when(present("position"), F.struct("position", "place")).alias("seam")
+    return materialize(pieces.select(*_RECORD, "raw_text", seam))
+
+
+def split_by_size(pieces: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces of the records that one task can hold, and of those that cross a seam and exceed ``max_bytes``.
+
+    A quote that never closes makes the rest of its file one record, which may be larger than any executor.
+    """
+    crossing, whole = pieces.where(present("seam")), pieces.where(F.isnull("seam"))
+    sizes = crossing.groupBy(*_RECORD).agg(F.sum(F.octet_length("raw_text")).alias("record_bytes"))
+    oversize = materialize(sizes.where(F.col("record_bytes") > max_bytes))
+    fitting = skew_join(crossing, oversize, _RECORD, "left_anti")
+    return whole.unionByName(fitting), skew_join(crossing, oversize, _RECORD)
+
+
+def sewn_together(pieces: DataFrame) -> DataFrame:
+    """The records that pieces make up."""
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("seam", "raw_text"))).raw_text, "")
-    sewn = pieces.where(F.col("seam").isNotNull()).groupBy("file_name", "record_no").agg(whole)
+    sewn = pieces.where(present("seam")).groupBy(*_RECORD).agg(whole)
     return pieces.where(F.isnull("seam")).drop("seam").union(sewn)
 
 

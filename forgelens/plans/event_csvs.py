@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.text import URL_PREFIXES
 from forgelens.functions.values import first_reason, present
-from forgelens.operators import event_csvs, reconciling
-from forgelens.operators.csv_cutting import cut_into_records
+from forgelens.operators import csv_cutting, event_csvs, reconciling
 from forgelens.operators.event_csvs import ACTIVITY_KINDS, KINDS, STAGE_SCHEMA
 from forgelens.operators.ordered import with_serial_ids
 from forgelens.operators.skew import skew_join
@@ -25,6 +24,8 @@ from forgelens.sources.text_parts import PART_BYTES
 
 STAGE_CSV = CsvFormat(quote_all=False)
 PREVIEW_ROWS = 20
+MAX_RECORD_BYTES = 16 << 20
+OVERSIZE = "oversize_csv_records"
 
 
 def import_csv_files(
@@ -34,6 +35,7 @@ def import_csv_files(
     *,
     csv_dir: str | None = None,
     part_bytes: int = PART_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Append whole CSV files, each once, to a copy of ``csv_records`` (if any), for the other CSV jobs.
 
@@ -41,6 +43,10 @@ def import_csv_files(
     into records in parts of about ``part_bytes``, side by side. A file is named after its kind, as
     in ``member-adds.csv`` or ``repositories-07.csv``. Those that add nothing in this run are listed with the
     reason in ``skipped_csv_files``. Returns all records that have been added to the copy.
+
+    A quote that never closes makes the rest of its file one record. If a record of ``csv_dir`` runs on over several
+    parts and beyond ``max_record_bytes``, it keeps its number but goes to ``oversize_csv_records``, complete,
+    in short pieces that ``seam`` puts in order.
     """
     output, table = Output(spark, out_dir), "csv_records"
     given, files = read_table_or_nothing(spark, data_dir, table), CsvFiles(spark, data_dir, csv_dir)
@@ -48,17 +54,26 @@ def import_csv_files(
     if not output.has(table):
         with output.run() as run:
             run.append(table, given)
-    loaded = output.read(table).groupBy("file_name").agg(F.max("record_id").alias("last_id"))
+    stored = output.read(table)
+    if output.has(OVERSIZE):
+        stored = stored.unionByName(output.read(OVERSIZE), allowMissingColumns=True)
+    loaded = stored.groupBy("file_name").agg(F.max("record_id").alias("last_id"), F.count("*").alias("n_rows"))
     loaded, figures = materialize_measuring(loaded, last_id=F.max("last_id"))
-    reason = first_reason(already_loaded=present("last_id"), unknown_kind=kind.isNull(), zero_bytes=F.col("size") == 0)
+    reason = first_reason(already_loaded=present("n_rows"), unknown_kind=kind.isNull(), zero_bytes=F.col("size") == 0)
     listing = materialize(listing.join(loaded, "file_name", "left").withColumn("reason", reason))
 
     parts = files.parts(listing.where(F.isnull("reason")), part_bytes)
-    records = cut_into_records(parts, event_csvs.separator_of(kind))
+    pieces = csv_cutting.cut_into_pieces(parts, event_csvs.separator_of(kind))
+    fitting, oversize = (pieces, None) if csv_dir is None else csv_cutting.split_by_size(pieces, max_record_bytes)
+    records = csv_cutting.sewn_together(fitting)
     numbered = with_serial_ids(records, "file_name", "record_no", "record_id", after=figures["last_id"] or 0)
-    skipped = listing.join(records.where(F.col("record_no") == 1), "file_name", "left_anti")
+    adding = pieces.where(F.col("record_no") == 1).select("file_name").distinct()
+    skipped = listing.join(adding, "file_name", "left_anti")
     with output.run() as run:
         run.append(table, numbered.withColumn("kind", kind).select(*given.columns))
+        if oversize is not None:
+            run.append(OVERSIZE, oversize)
+            run.report(oversize_records=run.written(OVERSIZE).select("file_name", "record_no").distinct().count())
         run.replace("skipped_csv_files", skipped.select("file_name", "reason").fillna({"reason": "no_records"}))
     added = skew_join(output.read(table), given.select("file_name").distinct(), ["file_name"], "left_anti")
     return added.select(*given.columns)

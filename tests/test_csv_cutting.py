@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 import os
 import random
+from itertools import groupby
 
 import pytest
 
@@ -81,3 +82,34 @@ def test_a_folder_reports_what_adds_nothing_and_takes_old_files_too(spark, tmp_p
         "issues.csv": "no_records",
         "notes.txt": "unknown_kind",
     }
+
+
+def test_records_on_seams_are_sewn_from_pieces_of_any_length(spark, tables, monkeypatch):
+    monkeypatch.setattr(csv_cutting, "PIECE_CHARACTERS", 3)
+    files = made_up_files() | {"pulls.csv": 'a\n"👩‍👩‍👧\n👩👩👩👩\n",b\nc'.encode()}
+    data = tables(csv_files=[{"file_name": name, "content": content} for name, content in files.items()])
+    records = import_csv_files(spark, data, part_bytes=4, max_record_bytes=1)
+    assert_same_rows(records.drop("record_id", "kind"), expected_records(files))
+
+
+def test_a_runaway_record_is_set_aside_complete_and_only_once(spark, tmp_path, output, as_if_large):
+    folder, lines = tmp_path / "delivered", "é,b\n".encode() * 300
+    files = {
+        "pulls.csv": b'head\n"short\n' + lines[:400] + b'"\n"long\n' + lines + b'",x\nafter\n"unclosed\n' + lines,
+        "pushes.csv": b'"' + lines,
+    }
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    options = {"csv_dir": str(folder), "part_bytes": 100, "max_record_bytes": 1000}
+    import_csv_files(spark, "unused", output.folder, **options)
+    assert output.report()["oversize_records"] == 3 and output.read("skipped_csv_files").isEmpty()
+    added = rows_of(import_csv_files(spark, "unused", output.folder, **options).drop("record_id", "kind"))
+    assert [record_no for _, record_no, _ in added] == [1, 2, 4]
+    assert dict(rows_of(output.read("skipped_csv_files"))) == dict.fromkeys(files, "already_loaded")
+
+    pieces = output.read("oversize_csv_records").orderBy("file_name", "record_no", "seam").collect()
+    by_record = groupby(pieces, lambda piece: (piece.file_name, piece.record_no))
+    set_aside = [(*record, "".join(piece.raw_text for piece in own)) for record, own in by_record]
+    assert_same_rows(added + set_aside, expected_records(files))
+    assert {piece.record_bytes for piece in pieces} == {len(text.encode()) for *_, text in set_aside}
