@@ -28,6 +28,7 @@ def issue_histories(
 
     Adds the events that are not stored yet, of all loads or of those from ``loaded_since`` on, to
     ``events_by_issue`` if they name an issue and to ``events_by_repository`` if they have a repository.url.
+    A load is compared only with the runs whose ids it could repeat, so a new one reads nothing of the store.
     The first run fixes the number of ``buckets``, by default at the session's shuffle partitions.
     Given ``archive_events=OUT_DIR/events_by_issue``, other jobs group events by issue without a shuffle.
     """
@@ -39,10 +40,14 @@ def issue_histories(
         BY_ISSUE: (events, "payload_issue"),
         BY_REPOSITORY: (events.withColumn("repository_url", F.col("repository.url")), "repository_url"),
     }
+    offered = _id_range(events) if store.has(BY_ISSUE) else []
     with store.run() as run:
         for table, (rows, key) in copies.items():
-            new = store.unseen(table, rows.where(present(key)), ["event_id"])
+            new = rows.where(present(key))
+            if offered:
+                new = new.join(stored_ids(store, table, *offered), "event_id", "left_anti")
             run.append_bucketed(table, new, Buckets(key, count), sort_by=["created_at", "event_id"])
+            run.note(table, _id_range(run.written(table)))
     return issues.histories(resolve(store.read(BY_ISSUE)), fit_tasks=store.has_even_buckets(BY_ISSUE))
 
 
@@ -63,3 +68,17 @@ def repository_issues(store: Output, url: str) -> DataFrame:
     return events.groupBy(F.col("payload_issue").alias("issue")).agg(
         F.count("*").alias("n_events"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
     )
+
+
+def stored_ids(store: Output, table: str, first: int, last: int) -> DataFrame:
+    """The stored ``event_id`` values from ``first`` to ``last``, read only from the runs that can hold any."""
+
+    def overlaps(held: list[int]) -> bool:
+        return bool(held) and held[0] <= last and first <= held[1]
+
+    return store.read(table, F.col("event_id").between(first, last), noted=overlaps).select("event_id")
+
+
+def _id_range(events: DataFrame) -> list[int]:
+    """The least and the greatest id; nothing if there are no events."""
+    return [end for end in events.agg(F.min("event_id"), F.max("event_id")).first() if end is not None]

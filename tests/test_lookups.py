@@ -110,3 +110,23 @@ def test_a_stop_between_the_two_tables_adds_nothing_twice(spark, tables, output,
         lookups.issue_histories(spark, data, output.folder)
     assert lookups.issue_histories(spark, data, output.folder).count() == 1
     assert output.read(lookups.BY_REPOSITORY).count() == 1
+
+
+def test_a_load_is_compared_only_with_the_runs_it_could_repeat(spark, tmp_path, output):
+    def load(name, events):
+        return lookups.issue_histories(spark, write_tables(tmp_path / name, archive_events=events), output.folder)
+
+    old, recent, new = ([issue_event(issue, "opened", "2012-01-01") for issue in range(5)] for _ in range(3))
+    for name, events in {"old": old, "none": [], "recent": recent}.items():
+        load(name, events)
+    intact = {file: file.read_bytes() for file in Path(output.folder).glob("events_by_*/run=1/*.parquet")}
+    for file in intact:
+        file.write_text("made-up damage, which shows if the file is opened")
+    load("overlapping", recent[-2:] + new)
+    for file, content in intact.items():
+        file.write_bytes(content)
+
+    output.compact(lookups.BY_ISSUE)
+    ids = [(row["event_id"],) for row in old + recent + new]
+    assert intact and rows_of(load("all again", old + recent + new).select("event_id")) == ids
+    assert rows_of(output.read(lookups.BY_REPOSITORY).select("event_id")) == ids
