@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from forgelens.functions.times import calendar_month
+from forgelens.functions.times import calendar_month, utc_date
 from forgelens.operators.events import UNKNOWN_TYPE
 from forgelens.operators.skew import skew_join
+from forgelens.operators.stats.change_points import share_jumps
 from forgelens.sources.scratch import materialize
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -28,6 +29,7 @@ _BEYOND_EXACT_NUMBERS = r"[:,\[]\s*+-?(?:[\d.]{39}|[\d.]++[eE][+-]?\d{3})"
 # In an outline every value is one of these tokens.
 _JSON_TYPES = {"{": "object", "[": "array", '""': "string", "0": "number", "true": "boolean", "null": "null"}
 _OUTLINE_TOKEN = re.compile(rf'({_STRING})\s*+:|[\[\]{{}}]|""|0|true|null')
+_FIELD = ("event_type", "field_path", "json_type")
 _FIELDS = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string()}))
 
 # Sent along with the tasks, so that executors need not have the package installed.
@@ -78,15 +80,13 @@ def field_catalog(stored: DataFrame) -> DataFrame:
     Documents that differ only in their values are counted together before the shuffle. So a Python
     worker lists the fields of each distinct outline, rather than of each event.
     """
-    event_type, month = F.coalesce("type", F.lit(UNKNOWN_TYPE)).alias("event_type"), calendar_month("created_at")
-    outline = _outline(F.coalesce("source_text", F.to_json("document"))).alias("outline")
+    month = calendar_month("created_at")
     outlines = materialize(
-        stored.groupBy(event_type, outline).agg(
+        stored.groupBy(*_type_and_outline()).agg(
             F.count("*").alias("n_events"), F.min(month).alias("first_month"), F.max(month).alias("last_month")
         )
     )
-    fields = outlines.withColumn("fields", F.arrow_udf(_fields_of_outlines, from_arrow_type(_FIELDS))("outline"))
-    fields = fields.select("*", F.inline("fields")).groupBy("event_type", "field_path", "json_type")
+    fields = _per_field(outlines).groupBy(*_FIELD)
     catalog = fields.agg(
         F.sum("n_events").alias("n_events"), F.min("first_month").alias("first"), F.max("last_month").alias("last")
     )
@@ -102,6 +102,35 @@ def field_catalog(stored: DataFrame) -> DataFrame:
     )
 
 
+def format_changes(stored: DataFrame, min_jump: float, penalty: float) -> DataFrame:
+    """The ``share_jumps`` of every event type's fields from day to day, each with the kind of its ``change``.
+
+    That is "appeared" or "vanished" if the share on one side is 0, and else "rose" or "fell". A field that
+    changes its JSON type has a row for the old type and one for the new.
+    """
+    days = stored.groupBy(*_type_and_outline(), utc_date("created_at").alias("day")).agg(F.count("*").alias("n"))
+    outlines = materialize(days.groupBy("event_type", "outline").agg(F.collect_list(F.struct("day", "n")).alias("days")))
+
+    def daily(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, F.inline("days")).groupBy(*keys, "day").agg(F.sum("n").alias("n"))
+
+    hits, totals = daily(_per_field(outlines), *_FIELD), daily(outlines, "event_type")
+    before, after = F.col("share_before"), F.col("share_after")
+    change = F.when(before == 0, "appeared").when(after == 0, "vanished").when(after > before, "rose").otherwise("fell")
+    return share_jumps(hits, totals, ["event_type"], min_jump, penalty).withColumn("change", change)
+
+
+def _type_and_outline() -> tuple[Column, Column]:
+    outline = _outline(F.coalesce("source_text", F.to_json("document")))
+    return F.coalesce("type", F.lit(UNKNOWN_TYPE)).alias("event_type"), outline.alias("outline")
+
+
+def _per_field(outlines: DataFrame) -> DataFrame:
+    """Every row once for each field_path and json_type in its outline."""
+    listed = outlines.withColumn("fields", F.arrow_udf(_fields_of_outlines, from_arrow_type(_FIELDS))("outline"))
+    return listed.select("*", F.inline("fields"))
+
+
 def _outline(text: Column) -> Column:
     """JSON text with every string value empty, every number 0 and every boolean true."""
     text = F.regexp_replace(text, rf'\G(?<skipped>(?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}', '${skipped}""')

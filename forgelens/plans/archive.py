@@ -68,6 +68,26 @@ def archive_field_catalog(
     return whole_documents.field_catalog(loaded)
 
 
+def archive_format_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+    table: str = DOCUMENTS,
+    min_jump: float = 0.5,
+    penalty: float = 20.0,
+) -> DataFrame:
+    """Find the days on which the archive changed its format: a field came, went or took another JSON type.
+
+    Uses and extends the store of ``archive_field_catalog``. First and last months cannot tell this, because a few
+    stray events keep an old field alive. A change is listed where the share of a type's events that have the field
+    moves by ``min_jump`` or more; a higher ``penalty`` asks for more evidence. Jobs that read the field need a look.
+    """
+    loaded = _loaded(read_archives(spark, data_dir, archive_dir), Output(spark, out_dir), Collection(table), whole=True)
+    return whole_documents.format_changes(loaded, min_jump, penalty)
+
+
 def read_field(store: Output, field_path: str, event_type: str | None = None, table: str = DOCUMENTS) -> DataFrame:
     """(event_id, type, created_at, value) for every value at a path of the catalogue, in the events of any one type."""
     stored = store.read(table) if event_type is None else of_type(store.read(table), event_type)
