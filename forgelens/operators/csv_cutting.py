@@ -16,7 +16,7 @@ from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize
 from forgelens.sources.text_parts import Parts
 
-# A record that crosses a seam is kept in pieces of at most so many characters, as Spark reads thousands of rows at once.
+# A record on a seam is kept in pieces of at most so many characters, as Spark reads thousands of rows at once.
 PIECE_CHARACTERS = 2048
 
 _RECORD = ["file_name", "record_no"]

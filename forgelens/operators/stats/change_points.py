@@ -44,7 +44,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def share_jumps(hits: DataFrame, totals: DataFrame, group: Sequence[str], min_jump: float, penalty: float) -> DataFrame:
     """One row for each cut at which a series' share of its ``group`` moves by ``min_jump`` or more.
 
-    ``totals`` has the count ``n`` per group and ``day``, and ``hits`` the part of it that belongs to a series, which its
+    ``totals`` has the count ``n`` per group and ``day``, and ``hits`` the part of it in each series, which its
     other columns name. A day without a row in ``hits`` has the share 0. The result has the series' columns, the
     group's two days around the cut, and the share and the group's count in the stretches before and after it.
     """

@@ -109,7 +109,8 @@ def format_changes(stored: DataFrame, min_jump: float, penalty: float) -> DataFr
     changes its JSON type has a row for the old type and one for the new.
     """
     days = stored.groupBy(*_type_and_outline(), utc_date("created_at").alias("day")).agg(F.count("*").alias("n"))
-    outlines = materialize(days.groupBy("event_type", "outline").agg(F.collect_list(F.struct("day", "n")).alias("days")))
+    by_day = F.collect_list(F.struct("day", "n")).alias("days")
+    outlines = materialize(days.groupBy("event_type", "outline").agg(by_day))
 
     def daily(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.select(*keys, F.inline("days")).groupBy(*keys, "day").agg(F.sum("n").alias("n"))

@@ -65,8 +65,8 @@ def _digests_and_events(wait_hours: int, events: DataFrame) -> DataFrame:
     """The digests of the days that close, which have no event_id, and every event with what it adds to its own."""
     added = named({name: F.coalesce(value.cast("bigint"), F.lit(0)) for name, value in zip(COUNTS, _additions())})
     counted = events.where(present("repo", "created_at")).select("event_id", "repo", "created_at", *added)
-    windows = counted.withWatermark("created_at", f"{wait_hours} hours").groupBy("repo", F.window("created_at", "1 day"))
-    digests = windows.agg(*_sums()).select("repo", utc_date("window.start").alias("day"), *COUNTS)
+    days = counted.withWatermark("created_at", f"{wait_hours} hours").groupBy("repo", F.window("created_at", "1 day"))
+    digests = days.agg(*_sums()).select("repo", utc_date("window.start").alias("day"), *COUNTS)
     return digests.unionByName(counted.withColumn("day", utc_date("created_at")), allowMissingColumns=True)
 
 
