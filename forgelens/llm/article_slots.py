@@ -6,6 +6,7 @@ than its comments, its sidebar or the site's small print is read like its neighb
 1. The *core* is the element with the most running text that differs from page to page.
 2. The article is the core, widened to the ``<article>`` around it or else up to its headline. That is
    the ``<h1>`` or, on a site that has none but for its own name, an ``<h2>`` that does not repeat.
+   An ``<article>`` without a heading of its own takes the headline that stands right before it.
 3. Within it go: what the markup calls furniture, lists of links, the template's constant texts, boxes
    that start with such a text, and what only ever follows the running text, such as reader comments.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 from forgelens.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, LINK, MAIN, TEXT
@@ -32,6 +34,9 @@ CONTINUATION_SHARE = 1 / 3
 _ROLE_WEIGHTS = {ARTICLE: 8, MAIN: 3}
 _HEADLINE_WEIGHT = 4
 
+# So many equal boxes in a row, each around nothing but text, are the paragraphs of one article.
+_PARAGRAPH_BOXES = 3
+
 _FRAME_TAGS = ("article", "div", "form", "section")
 
 Path = tuple[Term, ...]
@@ -74,6 +79,7 @@ class _Layout:
     def __init__(self, wrapper: Term, usage: dict[Term, _Usage], rank: str):
         self.usage, self._rank = usage, rank
         self._prose_per_page = self._prose(wrapper) / wrapper.count
+        self._in_main = {part for main in _within(wrapper) if main.tag == "main" for part in _within(main)}
 
     @classmethod
     def of(cls, wrapper: Term) -> _Layout:
@@ -108,13 +114,13 @@ class _Layout:
     def headline(self, term: Term, depth: int = 3, in_article: bool = False) -> Term | None:
         """The headline at most ``depth`` levels down, unless it is the site's name.
 
-        That is so if it is constant, or stands in a header outside the article and is not seen to change.
+        That is so if it is constant, or stands in a header outside article and ``<main>`` and is not seen to change.
         """
         if self._rank != "h1" and (term.repeated or term.joined or term.role == FURNITURE):
             return None
         if term.tag == self._rank:
             return term if in_article or self._changes(term) else None
-        if not depth or term.role == FURNITURE or (term.role == HEADER and term.count == 1 and not in_article):
+        if not depth or term.role == FURNITURE or (term.role == HEADER and not in_article and self.may_name_site(term)):
             return None
         return next(filter(None, (self.headline(part, depth - 1, in_article) for part in term.body)), None)
 
@@ -123,7 +129,7 @@ class _Layout:
         if term.tag in HEADINGS:
             if in_article or self._changes(term):
                 yield term
-        elif in_article or term.count > 1:
+        elif in_article or not self.may_name_site(term):
             for part in term.body:
                 if part.role != FURNITURE or part.tag == "h1":
                     yield from self.headings(part, in_article)
@@ -133,6 +139,10 @@ class _Layout:
         headline = self.headline(term)
         return headline is not None and 4 * headline.size >= term.size
 
+    def may_name_site(self, term: Term) -> bool:
+        """Whether neither a second page nor a ``<main>`` around a term can tell its headings from the site's name."""
+        return term.count == 1 and term not in self._in_main
+
     def _changes(self, term: Term) -> bool:
         return not all(self.usage[text].is_constant for text in term.texts())
 
@@ -170,8 +180,10 @@ class _Article:
     def __init__(self, layout: _Layout, path: Path):
         self._layout, self._core = layout, path[-1]
         self._is_marked = any(term.role == ARTICLE for term in path)
-        self._path = path[self._top(path) :]
+        top = self._top(path)
+        self._path, self._title = path[top:], self._title_before(*path[top - 1 : top + 1]) if top else None
         self._continuations = [part for part in self._path[-2].body if self._continues(part)] if self._path[1:] else []
+        self._continuations += self._paragraph_boxes()
         # Where all pages are copies of one article, being constant says nothing.
         self._varies = not all(layout.usage[text].is_constant for text in _running_texts(self._core))
 
@@ -184,6 +196,8 @@ class _Article:
 
     def blocks(self) -> Iterator[Block]:
         """The article's blocks on all its pages, in no order."""
+        if self._title:
+            yield from self._heading_blocks(self._title)
         for depth, element in enumerate(self._path):
             inner = self._path[depth + 1 : depth + 2]
             for part in self._span(element, inner, is_top=not depth):
@@ -203,6 +217,22 @@ class _Article:
                 return depth
         return lowest
 
+    def _title_before(self, parent: Term, top: Term) -> Term | None:
+        """The headline of an ``<article>`` that neither has one nor starts with any heading."""
+        earlier = [part for part in parent.body[: parent.body.index(top)] if part.role != FURNITURE]
+        if top.tag != "article" or not earlier or _is_headed(top) or self._layout.headline(top, in_article=True):
+            return None
+        is_title = self._layout.is_title(earlier[-1]) and not self._layout.may_name_site(earlier[-1])
+        return self._layout.headline(earlier[-1]) if is_title else None
+
+    def _paragraph_boxes(self) -> Iterator[Term]:
+        """The siblings that wrap their text just as the core is wrapped."""
+        for element, inner in pairwise(self._path):
+            if self._core in _wrapping(inner):
+                shapes = [term.shape for term in _wrapping(inner)]
+                boxes = [part for part in element.body if [term.shape for term in _wrapping(part)] == shapes]
+                yield from boxes if len(boxes) >= _PARAGRAPH_BOXES else ()
+
     def _continues(self, part: Term) -> bool:
         own, cores = (self._layout.running_text(term) / term.count for term in (part, self._core))
         is_apart = part.role == FURNITURE or (part.repeated and not self._core.repeated)
@@ -216,7 +246,9 @@ class _Article:
                 return True
             if self._is_marked:
                 return not _holds_records(part)
-            return element is self._core and (_is_running_text(part) or part.tag == "table")
+            if element.tag == "section" and _is_subsection(part):
+                return True
+            return element is self._core and (_is_running_text(part) or part.tag == "table" or _is_listing(part))
 
         groups = element.groups()
         last = max((place for place, group in enumerate(groups) if any(map(is_body, group))), default=len(groups))
@@ -272,6 +304,29 @@ def _is_running_text(term: Term) -> bool:
     return term.repeated and all(part.blocks for part in term.body)
 
 
+def _is_subsection(term: Term) -> bool:
+    """A ``<section>`` of a heading and running text, with any further such sections."""
+    if term.tag != "section" or term.role == FURNITURE or not _is_headed(term):
+        return False
+    return all(_is_running_text(part) or _is_listing(part) or _is_subsection(part) for part in term.body[1:])
+
+
+def _is_headed(term: Term) -> bool:
+    return term.tag in HEADINGS or (bool(term.body) and _is_headed(term.body[0]))
+
+
+def _is_listing(term: Term) -> bool:
+    """Program text in the boxes that colouring tools put around it."""
+    return any(part.tag == "pre" for part in _wrapping(term))
+
+
+def _wrapping(term: Term) -> list[Term]:
+    """A term, its only part, the only part of that, and so on, short of any furniture."""
+    if term.role == FURNITURE:
+        return []
+    return [term, *_wrapping(term.body[0])] if len(term.body) == 1 else [term]
+
+
 def _running_texts(term: Term) -> Iterator[Term]:
     for part in filter(_is_running_text, term.body):
         yield from [part] if part.blocks else _running_texts(part)

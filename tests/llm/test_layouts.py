@@ -30,6 +30,17 @@ LAYOUTS = {
         <div class=entry><h2>{HEADING}</h2>{BODY}</div><div class=sidebar>{links}<p>{note}</div></div>""",
     "lead apart": """<article><header><h1>{HEADING}</h1></header><div class=lead><p>{TEXT}</div>
         <div class=body>{BODY}</div><div class=share>{links}</div></article><div id=comments>{replies}</div>""",
+    "wrapped paragraphs": "<div class=n>{links}</div><div class=x><h1>{HEADING}</h1>"
+    + "<div class=block><div class=inner><p>{TEXT}</p></div></div>" * 5,
+    "headline before the article": "<nav>{links}</nav><main><h1>{HEADING}</h1><article>{BODY}</article></main>",
+    "site's name before the article": "<div><h1>Site</h1></div><article>{BODY}</article>",
+    "header in main": "<main><header class=page-header><h1>{HEADING}</h1></header><div class=prose>{BODY}</div></main>",
+    "nested sections": "<div class=side>{links}</div><section><h1>{HEADING}</h1>{BODY}"
+    + "<section><h2>{HEADING}</h2>{BODY}</section>" * 2
+    + "<section class=comments><h2>{note}</h2><p>{note}</section>",
+    "program text": "<main><h1>{HEADING}</h1>" + "{BODY}<div class=highlight><pre>{HEADING}</pre></div>" * 2,
+    "adverts between paragraphs": """<div class=c><h1>{HEADING}</h1>{BODY}<div class=ad-slot>{note}</div>{BODY}
+        <ins class=adsbygoogle>{note}</ins>{BODY}</div>""",
     "no headline but the comments'": "<div class=b>{BODY}</div><div class=comments><h2>{note}</h2>{replies}</div>",
     "no headline but a subheading": "<div class=a>{links}</div><div class=b>{BODY}<h2>{HEADING}</h2>{BODY}</div>",
     "no headline but the site's": "<header><h2>Site</h2><p>{constant}</header>{BODY}",
