@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.broadcasting import broadcast
 from forgelens.llm.documents import in_small_batches
 from forgelens.llm.eigen import EPSILON, leading_eigenpairs
 from forgelens.llm.words import bounds_of
+from forgelens.sources.scratch import literal_table
 
 # Bounds the covariance that a task or the driver holds, and the broadcast projection, at 128 MB.
 MAX_DIMENSIONS = 4096
@@ -47,6 +48,17 @@ class Moments(NamedTuple):
         """The largest absolute entry of the covariance less the identity: 0 for perfectly white vectors."""
         return float(np.abs(self.covariance - np.eye(len(self.total))).max(initial=0))
 
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors together, without reading either again (Chan, Golub and LeVeque)."""
+        if not self.count or not other.count:
+            return self if self.count else other
+        if len(self.total) != len(other.total):
+            raise ValueError(f"vectors of {len(self.total)} and of {len(other.total)} dimensions have no common fit")
+        count, gap = self.count + other.count, other.mean - self.mean
+        ours, theirs = self.count / count, other.count / count
+        covariance = ours * self.covariance + theirs * other.covariance + ours * theirs * np.outer(gap, gap)
+        return Moments(count, self.total + other.total, covariance)
+
 
 class Whitening(NamedTuple):
     """A fitted transformation: the ``components`` are unit columns, by falling ``variances``."""
@@ -84,9 +96,13 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", components: int =
     There are fewer components than asked for if the vectors vary in fewer directions, and none if they
     are all equal or there are none. Components of equal variance are some orthonormal basis of their space.
     """
+    return whitening_of(measure_moments(rows, column), components)
+
+
+def whitening_of(moments: Moments, components: int = 32) -> Whitening:
+    """``fit_whitening`` for known moments, such as an earlier fit's ``merged`` with those of new vectors."""
     if components < 1:
         raise ValueError("whitening needs at least one component")
-    moments = measure_moments(rows, column)
     variances, directions = leading_eigenpairs(moments.covariance, components)
     # What rounding alone can produce, in the eigenvalues and in the mean.
     noise = len(moments.total) * EPSILON * variances.max(initial=0) + np.sum((64 * EPSILON * moments.mean) ** 2)
@@ -112,6 +128,27 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding", name: s
     return in_small_batches(rows).withColumn(name, projected)
 
 
+def write_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Keep a fit in a new Parquet folder, so that later vectors and search queries land in the same space."""
+    count, total, covariance = model.moments
+    parts = {"count": [[count]], "total": [total], "covariance": covariance}
+    parts |= {"variances": [model.variances], "components": model.components}
+    lines = [(part, line, values) for part, matrix in parts.items() for line, values in enumerate(matrix)]
+    literal_table(spark, lines, "part string, line int, values array<double>").write.parquet(path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """A written fit, exact to the last bit."""
+    lines = spark.read.parquet(path).toArrow().sort_by("line")
+
+    def numbers(part: str) -> np.ndarray:
+        return pc.list_flatten(lines.filter(pc.field("part") == part)["values"]).to_numpy()
+
+    total, variances = numbers("total"), numbers("variances")
+    moments = Moments(int(numbers("count")[0]), total, numbers("covariance").reshape(len(total), len(total)))
+    return Whitening(moments, variances, numbers("components").reshape(len(total), len(variances)))
+
+
 def _usable(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Which vectors are usable with ``size`` dimensions, and those as the rows of a matrix."""
     is_usable = (pc.list_value_length(vectors).fill_null(0).to_numpy() == size) & (size > 0)

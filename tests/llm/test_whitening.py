@@ -93,6 +93,24 @@ def test_directions_without_variance_give_no_component(spark, vectors, component
     assert rows_of(sizes) == [(vector and components,) for vector in vectors]
 
 
+def test_a_written_fit_comes_back_exactly_and_takes_in_new_vectors(spark, tmp_path):
+    spread = np.random.default_rng(2).standard_normal((90, 3)) * [5, 2, 1] + np.arange(90)[:, None] / 30
+    vectors = spread + 1e6
+    model = fit_whitening(embeddings(spark, vectors[:30].tolist()), components=2)
+    nothing = whitening.whitening_of(whitening.Moments(0, np.zeros(0), np.zeros((0, 0))))
+    for name, fit in {"empty": nothing, "fit": model}.items():
+        whitening.write_whitening(spark, fit, str(tmp_path / name))
+        stored = whitening.read_whitening(spark, str(tmp_path / name))
+        np.testing.assert_equal(stored, fit)
+
+    added = measure_moments(embeddings(spark, [*vectors[30:].tolist(), *UNUSABLE]))
+    extended = whitening.whitening_of(nothing.moments.merged(stored.moments).merged(added).merged(nothing.moments))
+    assert extended.moments.count == 90 and extended.moments.mean - 1e6 == pytest.approx(spread.mean(axis=0), abs=1e-8)
+    assert extended.variances == pytest.approx(np.linalg.eigvalsh(np.cov(spread.T, bias=True))[::-1], abs=1e-8)
+    with pytest.raises(ValueError, match="no common fit"):
+        added.merged(whitening.Moments(1, np.zeros(1), np.zeros((1, 1))))
+
+
 def test_the_size_of_the_broadcast_is_checked(spark, monkeypatch):
     monkeypatch.setattr(whitening, "MAX_DIMENSIONS", 2)
     with pytest.raises(ValueError, match="3 dimensions"):
