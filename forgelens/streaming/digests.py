@@ -45,7 +45,8 @@ def stream_daily_digests(
     A day closes after an event dated ``wait_hours`` or more past its end; the first run fixes that number. Its rows
     are appended to ``daily_digests`` and never change. Its later events go to ``daily_corrections``, however late.
     Returns the closed days with their corrections added, and how many of their events were late.
-    Events without a time or a repository do not count.
+    Events without a time or a repository do not count. One dated far ahead by mistake closes all days before it,
+    whose events then count as corrections.
     """
     if wait_hours < 0:
         raise ValueError("the waiting time cannot be negative")

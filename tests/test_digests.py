@@ -7,9 +7,11 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forgelens.operators.events import EVENT_PARTITIONS, with_partitions
 from forgelens.sources.outputs import Output, Run
+from forgelens.sources.tables import read_table
 from forgelens.streaming.digests import CORRECTIONS, DIGESTS, stream_daily_digests
-from tests.building import push, read_rows
+from tests.building import push, read_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.test_dumps_and_enrichment import stated
 
@@ -53,6 +55,18 @@ def test_digests_and_corrections_add_up_to_the_batch_result(spark, sample_dir, t
     assert output.read(DIGESTS).count() == output.read(DIGESTS).select("repo", "day").distinct().count()
 
 
+def test_a_store_that_jobs_write_is_followed_from_its_empty_start(spark, tmp_path, output):
+    store = Output(spark, str(tmp_path / "store"))
+    loads = {"none": [], "first": [push("2012-03-01"), push("2012-03-03")], "late": [push("2012-03-01")]}
+    found = []
+    for name, events in loads.items():
+        loaded = read_table(spark, write_tables(tmp_path / name, archive_events=events), "archive_events")
+        with store.run() as run:
+            run.append("archive_events", with_partitions(loaded), EVENT_PARTITIONS)
+        found.append(rows_of(stream_daily_digests(spark, store.folder, output.folder).select("pushes", "n_late")))
+    assert found == [[], [(1, 0)], [(2, 1)]]
+
+
 @pytest.mark.parametrize("step", [(Run, "append"), (Output, "_tidy_after")], ids=["unpublished", "published"])
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, tables, output, monkeypatch, step):
     def crash(*_, **__):
