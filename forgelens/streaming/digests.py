@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import DAY, HOUR, floor_div, utc_date
 from forgelens.functions.values import named, present
-from forgelens.operators.events import ISSUES, PULL_REQUEST, PUSH, WATCH
+from forgelens.operators.events import ISSUES, PULL_REQUEST, PUSH, WATCH, of_type
 from forgelens.operators.skew import skew_join
 from forgelens.sources.outputs import Output, Run
 from forgelens.sources.scratch import materialize
@@ -25,6 +25,7 @@ from forgelens.streaming.runner import FILES_PER_BATCH, Sink
 
 DIGESTS, CORRECTIONS = "daily_digests", "daily_corrections"
 
+TYPES = (PUSH, PULL_REQUEST, ISSUES, WATCH)
 COUNTS = ("n_events", "pushes", "commits", "pull_requests", "issues_opened", "issues_closed", "stars")
 
 # The first day that the watermark has not passed, counted from 1970, where Spark's watermark starts.
@@ -45,8 +46,8 @@ def stream_daily_digests(
     A day closes after an event dated ``wait_hours`` or more past its end; the first run fixes that number. Its rows
     are appended to ``daily_digests`` and never change. Its later events go to ``daily_corrections``, however late.
     Returns the closed days with their corrections added, and how many of their events were late.
-    Events without a time or a repository do not count. One dated far ahead by mistake closes all days before it,
-    whose events then count as corrections.
+    Only events of these four types count, and only with a time and a repository. One dated far ahead by mistake
+    closes all days before it, whose events then count as corrections.
     """
     if wait_hours < 0:
         raise ValueError("the waiting time cannot be negative")
@@ -65,7 +66,7 @@ def stream_daily_digests(
 def _digests_and_events(wait_hours: int, events: DataFrame) -> DataFrame:
     """The digests of the days that close, which have no event_id, and every event with what it adds to its own."""
     added = named({name: F.coalesce(value.cast("bigint"), F.lit(0)) for name, value in zip(COUNTS, _additions())})
-    counted = events.where(present("repo", "created_at")).select("event_id", "repo", "created_at", *added)
+    counted = of_type(events, TYPES, having=["repo", "created_at"]).select("event_id", "repo", "created_at", *added)
     days = counted.withWatermark("created_at", f"{wait_hours} hours").groupBy("repo", F.window("created_at", "1 day"))
     digests = days.agg(*_sums()).select("repo", utc_date("window.start").alias("day"), *COUNTS)
     return digests.unionByName(counted.withColumn("day", utc_date("created_at")), allowMissingColumns=True)
