@@ -7,37 +7,51 @@ Each language and order has three discounts, for counts of 1, 2 and more. Below
 uniform distribution over the vocabulary and one unknown word. A document is one sequence, with begin
 marks that fill the first context and an end mark that is predicted like a word.
 
-Nothing is pruned: every n-gram of the text is in the model. All tables stay on Spark. Frequent words and
-contexts are combined before each shuffle and salted in joins.
+Nothing is pruned: every n-gram of the text is in the model. All tables stay on Spark, which deals the n-grams
+over cells by key. An n-gram's context and suffix are n-grams of the next shorter length, so counts are shuffled
+down from length to length and probabilities back up. A cell names each context and suffix once, however
+frequent it is, so none is a hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.values import all_of, named
-from forgelens.llm.documents import in_small_batches, whole_text
+from forgelens.llm.cells import PARCEL, Cell, in_cells, of_kind
+from forgelens.llm.documents import in_small_batches, shuffle_partitions, whole_text
 from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, text_batches
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize, short_lived
+from forgelens.sources.scratch import materialize_blobs, materialize_measuring, short_lived
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 MAX_ORDER = 8
 
+# A language has one cell for so much text. A task holds one cell at a time.
+CELL_BYTES = 2 << 20
+
 _BEGIN, _END = 1, 2
 
 # An n-gram's key is the exclusive-or of its tokens, each rotated by so many bits for every word after it.
 _ROTATION = 7
 
+# What a cell saw after a context; ``having`` is how many words had counts of 1, 2 and more.
+_CONTEXT = np.dtype([("key", np.uint64), ("total", np.int64), ("occurrences", np.int64), ("having", np.int32, (3,))])
+_BACKOFF = np.dtype([("total", np.int64), ("backoff", np.float64)])
+
+# An n-gram's count, and the places of the answers about its suffix and its context.
+_LINK = np.dtype([("count", np.int64), ("suffix", np.int32), ("context", np.int32)])
+_ENTRY = np.dtype([("key", np.int64), ("occurrences", np.int64), ("weight", np.float64)])
+
 
 class Model(NamedTuple):
     """A model in additive form.
@@ -76,8 +90,7 @@ def gram_keys(tokens: np.ndarray, order: int) -> np.ndarray:
     """For every token a row with the keys of the n-grams of all lengths that end there, reading round the start."""
     keys = [tokens]
     while len(keys) < order:
-        before = np.roll(keys[-1], 1)
-        keys.append((before << _ROTATION | before >> 64 - _ROTATION) ^ tokens)
+        keys.append(_extended(np.roll(keys[-1], 1), tokens))
     return np.stack(keys, axis=1)
 
 
@@ -85,87 +98,143 @@ def train(texts: DataFrame, order: int = 3) -> Model:
     """Estimate the model from all rows of (lang, text), however many. Null is a language like any other."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
-    count, backoff = F.col("count"), F.col("backoff")
+    texts = in_small_batches(texts).select(language_key(), whole_text().alias("text"))
+    cells = (F.floor(F.sum(F.octet_length("text")) / CELL_BYTES) + 1).alias("cells")
     with short_lived(texts.sparkSession) as keep:
-        counts = _counts(texts, order)
-        discount = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
-        counts = skew_join(counts, materialize(_discounts(counts)), ["language", "length"])
-        counts = counts.withColumn("discount", discount).drop("discounts")
-        contexts = materialize(
-            counts.groupBy("language", "length", "context").agg(
-                F.sum(count).alias("total"),
-                (F.sum("discount") / F.sum(count)).alias("backoff"),
-                F.when(F.col("length") == 1, 1 / (F.count("*") + 1)).alias("uniform"),
-                F.sum("occurrences").alias("occurrences"),
-            )
-        )
-        shares = skew_join(counts, contexts.select("context", "total", backoff, "uniform"), ["context"])
-        share = ((count - F.col("discount")) / F.col("total")).alias("share")
-        shares = shares.select("language", "key", "suffix", "occurrences", share, backoff, "uniform", "length")
-        gains = _gains(materialize(shares, partition_by=["length"]), order)
-        backoffs = contexts.where("length > 1").select("language", "context", "occurrences", F.ln(backoff))
-        grams = gains.union(backoffs).groupBy("language", "key")
-        unknown = F.ln(backoff * F.col("uniform")).alias("log_unknown")
-        return Model(
-            order,
-            keep(grams.agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))),
-            keep(contexts.where("length = 1").select("language", unknown)),
-        )
-
-
-def _longest_grams(words: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for every predicted word, with a column for it and each word of its context."""
-    for batch in text_batches(batches):
-        tokens, lengths = marked_tokens(batch, len(words))
-        predicted = lengths - len(words) + 1
-        starts = ranges(bounds_of(lengths)[:-1], predicted)
-        columns = {word: tokens[starts + place].view(np.int64) for place, word in enumerate(words)}
-        yield pa.record_batch({"language": np.repeat(batch["language"].to_numpy(), predicted), **columns})
+        sizes, figures = materialize_measuring(texts.groupBy("language").agg(cells), cells=F.sum("cells"))
+        partitions = min(shuffle_partitions(texts), 2 * (figures["cells"] or 1))
+        asking = skew_join(texts, sizes, ["language"]).mapInArrow(partial(_longest_grams, order), PARCEL)
+        counted = {}
+        for length in range(order, -1, -1):
+            counted[length] = materialize_blobs(in_cells(asking, partial(_count, length, order), partitions))
+            asking = of_kind(counted[length], "grams", "contexts", "having")
+        levels = [counted[0]]
+        for length in range(1, order + 1):
+            own = of_kind(counted[length], "entries", "links", "askers", "asked")
+            answers = of_kind(counted[length - 1], "backoffs", "discounts").union(of_kind(levels[-1], "probabilities"))
+            level = in_cells(own.union(answers), _estimate, partitions)
+            levels.append(materialize_blobs(level) if length < order else level)
+        unknown = _entries(levels[0]).select("language", F.col("weight").alias("log_unknown"))
+        return Model(order, keep(_entries(reduce(DataFrame.union, levels[1:]))), keep(unknown))
 
 
-def _key(words: Sequence[str]) -> Column:
-    """``gram_keys`` for columns of tokens. The language stands for the empty n-gram."""
-    turns = {word: _ROTATION * later for later, word in enumerate(reversed(words))}
-    rotated = (F.shiftleft(word, by).bitwiseOR(F.shiftrightunsigned(word, -by % 64)) for word, by in turns.items())
-    return reduce(lambda key, token: key.bitwiseXOR(token), rotated) if words else F.col("language")
+def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return (keys << _ROTATION | keys >> 64 - _ROTATION) ^ tokens
 
 
-def _counts(texts: DataFrame, order: int) -> DataFrame:
-    """(language, length, key, context, suffix, count, occurrences) of all n-grams, the longest counted first."""
-    words = [f"word_{place}" for place in range(order)]
-    texts = in_small_batches(texts).select(language_key(), whole_text().alias("text"))
-    level = texts.mapInArrow(partial(_longest_grams, words), ", ".join(f"{name} long" for name in ["language", *words]))
-    level, levels = level.withColumn("occurrences", F.lit(1)), []
-    for gram in (words[skipped:] for skipped in range(order)):
-        level = level.groupBy("language", *gram)
-        level = materialize(level.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")))
-        keys = {"length": F.lit(len(gram)), "key": _key(gram), "context": _key(gram[:-1]), "suffix": _key(gram[1:])}
-        levels.append(level.select("language", *named(keys), "count", "occurrences"))
-    return reduce(DataFrame.union, levels)
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """(language, length, discounts), from how many n-grams have each of the counts 1 to 4."""
-    having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
-    ratio = F.try_divide(having[1], having[1] + 2 * having[2])
-    estimates = {n: n - (n + 1) * ratio * F.try_divide(having[n + 1], having[n]) for n in (1, 2, 3)}
-    are_sound = all_of((estimate > 0) & (estimate < count) for count, estimate in estimates.items())
-    discounts = F.when(are_sound, F.array(*estimates.values())).otherwise(F.lit(FALLBACK_DISCOUNTS))
-    return counts.groupBy("language", "length").agg(discounts.alias("discounts"))
-
-
-def _gains(shares: DataFrame, order: int) -> DataFrame:
-    """(language, key, occurrences, weight): the log of each n-gram's probability over what backing off gives it."""
-    gains, shorter = [], None
-    for length in range(1, order + 1):
-        level = shares.where(F.col("length") == length)
-        level = level.withColumn("lower", F.col("uniform")) if length == 1 else skew_join(level, shorter, ["suffix"])
-        backed_off = F.col("backoff") * F.col("lower")
-        probability = F.col("share") + backed_off
-        weight = F.ln(probability / backed_off).alias("weight")
-        level = level.select("language", "key", "occurrences", weight, probability.alias("lower"))
-        if 1 < length < order:
-            level = materialize(level)
-        gains.append(level.drop("lower"))
-        shorter = level.select(F.col("key").alias("suffix"), "lower")
-    return reduce(DataFrame.union, gains)
+def _keys(words: np.ndarray) -> np.ndarray:
+    """``gram_keys`` for rows of tokens. The empty n-gram has the key 0."""
+    return reduce(_extended, words.T, np.zeros(len(words), np.uint64))
+
+
+def _gram_type(length: int) -> np.dtype:
+    return np.dtype([("words", np.uint64, (length,)), ("count", np.int64), ("occurrences", np.int64)])
+
+
+def _merged(
+    words: np.ndarray, counts: np.ndarray | None = None, occurrences: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of ``words`` with their sums (by default of ones), their keys, and each row's place there."""
+    places, keys = pd.factorize(_keys(words))
+    grams = np.zeros(len(keys), _gram_type(words.shape[1]))
+    grams["words"][places] = words
+    grams["count"], grams["occurrences"] = np.bincount(places, counts), np.bincount(places, occurrences)
+    return grams, keys, places
+
+
+def _longest_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the predicted words of some texts with their contexts, and deal them over their language's cells."""
+    for batch in text_batches(batches):
+        tokens, lengths = marked_tokens(batch, order)
+        languages, firsts = batch["language"].to_numpy(), bounds_of(lengths)[:-1]
+        for language, cells in set(zip(languages.tolist(), batch["cells"].to_pylist())):
+            starts = ranges(firsts[languages == language], lengths[languages == language] - order + 1)
+            grams, keys, _ = _merged(tokens[starts[:, None] + np.arange(order)])
+            yield Cell(language, cells).deal("grams", grams, keys)[0]
+
+
+def _count(length: int, order: int, cell: Cell) -> Iterator[pa.RecordBatch]:
+    """Add up a cell's n-grams of one length, as such and as contexts. The empty one is the uniform distribution."""
+    arrived, uses = cell.read("grams", _gram_type(length)), cell.read("contexts", _CONTEXT)
+    grams, keys, asked = _merged(arrived["words"], arrived["count"], arrived["occurrences"])
+    # Begin marks are contexts but never predicted. Their entries come after those of the n-grams.
+    places, keys = pd.factorize(np.concatenate([keys, uses["key"]]))
+    entries, used = np.zeros(len(keys), _ENTRY), places[len(grams) :]
+    if length < order:
+        discounts = _discounts(cell.read("having", np.int64).reshape(-1, 4).sum(axis=0))
+        freed = sum(discount * np.bincount(used, having) for discount, having in zip(discounts, uses["having"].T))
+        backoffs = np.zeros(len(uses), _BACKOFF)
+        backoffs["total"] = np.bincount(used, uses["total"])[used]
+        backoffs["backoff"] = freed[used] / backoffs["total"]
+        entries["weight"][used] = np.log(backoffs["backoff"])
+        entries["occurrences"] = np.bincount(used, uses["occurrences"], len(keys))
+        yield cell.send("backoffs", backoffs, *cell.senders("contexts", _CONTEXT))
+        yield cell.keep("discounts", discounts)
+        yield cell.keep("askers", cell.senders("grams", arrived.dtype))
+        yield cell.keep("asked", asked.astype(np.int32))
+    if length:
+        yield from _ask_shorter(grams, cell)
+    else:
+        uniform = 1 / (grams["count"] + 1)
+        entries["weight"] += np.log(uniform)
+        yield cell.send("probabilities", uniform[asked], *cell.senders("grams", arrived.dtype))
+    entries["key"], entries["occurrences"][: len(grams)] = keys.view(np.int64), grams["occurrences"]
+    yield cell.keep("entries", entries)
+
+
+def _ask_shorter(grams: np.ndarray, cell: Cell) -> Iterator[pa.RecordBatch]:
+    """Report distinct n-grams to their suffixes and contexts, and to all cells how many have the counts 1 to 4."""
+    counts, links = grams["count"], np.zeros(len(grams), _LINK)
+    suffixes, keys, places = _merged(grams["words"][:, 1:], occurrences=grams["occurrences"])
+    parcels, answers = cell.deal("grams", suffixes, keys)
+    links["count"], links["suffix"] = counts, answers[places]
+    yield parcels
+
+    places, keys = pd.factorize(_keys(grams["words"][:, :-1]))
+    uses = np.zeros(len(keys), _CONTEXT)
+    uses["key"], uses["total"] = keys, np.bincount(places, counts)
+    uses["occurrences"] = np.bincount(places, grams["occurrences"])
+    uses["having"] = np.bincount(3 * places + np.minimum(counts, 3) - 1, minlength=3 * len(keys)).reshape(-1, 3)
+    parcels, answers = cell.deal("contexts", uses, keys)
+    links["context"] = answers[places]
+    yield parcels
+    yield cell.keep("links", links)
+
+    having = np.array([np.count_nonzero(counts == count) for count in (1, 2, 3, 4)], np.int64)
+    yield cell.send("having", np.tile(having, cell.cells), range(cell.cells), [len(having)] * cell.cells)
+
+
+def _discounts(having: np.ndarray) -> np.ndarray:
+    """The three discounts, from how many n-grams have each of the counts 1 to 4."""
+    if having.all():
+        counts, ratio = np.arange(1, 4), having[0] / (having[0] + 2 * having[1])
+        estimates = counts - (counts + 1) * ratio * (having[1:] / having[:-1])
+        if estimates.min() > 0:
+            return estimates
+    return np.array(FALLBACK_DISCOUNTS)
+
+
+def _estimate(cell: Cell) -> Iterator[pa.RecordBatch]:
+    """Add to each weight the log of the n-gram's probability over what backing off gives it, and answer longer ones."""
+    entries, links = cell.read("entries", _ENTRY), cell.read("links", _LINK)
+    contexts = cell.read("backoffs", _BACKOFF).take(links["context"])
+    backed_off = contexts["backoff"] * cell.read("probabilities", np.float64)[links["suffix"]]
+    discounts = cell.read("discounts", np.float64)[np.minimum(links["count"], 3) - 1]
+    probabilities = (links["count"] - discounts) / contexts["total"] + backed_off
+    entries["weight"][: len(links)] += np.log(probabilities / backed_off)
+    yield cell.keep("entries", entries)
+    askers = cell.read("askers", np.int64).reshape(2, -1)
+    yield cell.send("probabilities", probabilities[cell.read("asked", np.int32)], *askers)
+
+
+def _entries(parcels: DataFrame) -> DataFrame:
+    """(language, key, occurrences, weight), one row for every entry."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+            entries = np.frombuffer(parcel["data"], _ENTRY)
+            columns = {name: entries[name] for name in _ENTRY.names}
+            yield pa.record_batch({"language": np.full(len(entries), parcel["language"], np.int64), **columns})
+
+    listed = of_kind(parcels, "entries").select("language", "data")
+    return listed.mapInArrow(unpacked, "language bigint, key bigint, occurrences bigint, weight double")

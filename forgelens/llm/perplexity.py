@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.broadcasting import broadcast
@@ -21,13 +21,19 @@ from forgelens.llm.kneser_ney import Model, gram_keys, language_key, marked_toke
 from forgelens.llm.numbering import with_slots
 from forgelens.llm.words import bounds_of, ranges, sums_between, text_batches
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import materialize, short_lived, short_lived_shuffles
 
 # The most frequent quarter of the n-grams are the join's hot keys. At most so many, 4 MB, are broadcast instead.
 HOT_GRAMS = 1 << 18
 
-# A task of the join holds what so much text of a language has to look up in one of its model's shards.
+# With more n-grams the Bloom filter fills up and saves less than it costs, so every key is looked up.
+FILTERED_GRAMS = 1 << 25
+
+# A model has at least SHARDS shards, and as many more as keep a language's part of each near SHARD_GRAMS n-grams.
 SHARDS = 8
+SHARD_GRAMS = 1 << 21
+
+# For every SHARDS shards, a copy of a language's model answers the lookups of so much text.
 SLICE_BYTES = 256 << 20
 
 # Weights are added as whole numbers of this unit, so that sums do not depend on their order.
@@ -39,95 +45,85 @@ BIN_WIDTH = 0.001
 _TOTALS = f"{DOC}, lang string, n_words bigint, weight bigint"
 
 
-class Sample(NamedTuple):
-    """Which of a language's trusted documents, taken in a fixed pseudo-random order, train its model.
-
-    Every second one does until there are ``base`` of them, so that a rare language has both a model and
-    held-out text. After that one in ``stride`` does, until there are ``most``.
-    """
-
-    base: int = 250
-    stride: int = 64
-    most: int = 10_000
-
-
-SAMPLE = Sample()
-
-
 class _Router(NamedTuple):
     """What a task needs to settle hot n-grams and drop absent ones."""
 
     order: int
-    known: KeyFilter
+    known: KeyFilter | None
     hot: pd.Series
 
 
 def classify_quality(
-    docs: DataFrame,
-    trusted_ids: DataFrame,
-    order: int = 3,
-    sample: Sample = SAMPLE,
-    quantile: float = 0.99,
-    margin: float = 1.25,
+    docs: DataFrame, trusted_ids: DataFrame, order: int = 3, quantile: float = 0.99, margin: float = 1.25
 ) -> DataFrame:
     """For every row of (doc_id, text, lang): doc_id, lang, n_words, perplexity, threshold, kept and text_hash.
 
-    ``trusted_ids`` lists by doc_id the documents known to be good. The model holds every n-gram of their
-    ``sample``, which grows with them up to its bound. All the others are held out, and a language's threshold
-    is ``margin`` times the ``quantile`` of their perplexities. Every document is scored whole, and kept
-    unless it exceeds the threshold.
+    ``trusted_ids`` lists by doc_id the documents known to be good. The model holds every n-gram of all of them,
+    so their own perplexities are low. A language's threshold is therefore cross-validated: it is ``margin`` times
+    the ``quantile`` of the perplexities of all its trusted documents, each under a model that has not seen it.
+    Every document is scored whole, and kept unless it exceeds the threshold.
 
     A null language is a language like any other. Without trusted text a language has no perplexities
     or no threshold, and its documents are kept. A text without words has no perplexity and is not kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), whole_text().alias("text"))
-    trusted = materialize(split_trusted(texts, trusted_ids, sample))
-    chosen = materialize(trusted.where("trains").select("doc_id", "language").hint("rebalance"))
-    training = texts.select("*", language_key()).join(chosen, ["doc_id", "language"], "left_semi")
-    scored = materialize(score(texts, train(training, order)).withColumn("language", language_key()))
-
-    held_out = scored.join(trusted.where(~F.col("trains")), ["doc_id", "language"], "left_semi")
-    # Tasks pass on one count per bin, so a language of any size is no hot key.
-    edge = F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY ceil(ln(perplexity) / {BIN_WIDTH}D))")
-    limits = held_out.groupBy("language").agg((margin * F.exp(edge * BIN_WIDTH)).alias("threshold"))
+    with short_lived(docs.sparkSession) as keep, short_lived_shuffles(docs.sparkSession):
+        folds = materialize(split_trusted(texts, trusted_ids))
+        trusted = materialize(texts.select("*", language_key()).join(folds, ["doc_id", "language"]).hint("rebalance"))
+        limits = keep(_thresholds(trusted, order, quantile, margin))
+        scored = keep(score(texts, train(trusted, order)).withColumn("language", language_key()))
     kept = (F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    judged = skew_join(scored, materialize(limits), ["language"], "left")
+    judged = skew_join(scored, limits, ["language"], "left")
     return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept"), "text_hash")
 
 
-def split_trusted(docs: DataFrame, trusted_ids: DataFrame, sample: Sample) -> DataFrame:
-    """(doc_id, language, trains) once for each trusted id and language. A null id is never trusted."""
-    if sample.stride < 1 or not 1 <= sample.base <= sample.most:
-        raise ValueError("a sample needs a stride of at least 1, and a base between 1 and its bound")
+def split_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(doc_id, language, fold) once for each trusted id and language. A null id is never trusted.
+
+    In a fixed pseudo-random order, a language's documents go to folds 0 and 1 in turn, so even a rare one has both.
+    """
     trusted = docs.select("doc_id", "lang").join(trusted_ids.select("doc_id"), "doc_id", "left_semi").distinct()
-    slot, beyond = F.col("slot"), F.col("slot") + 1 - 2 * sample.base
-    is_due = F.when(beyond > 0, beyond % sample.stride).otherwise(slot % 2) == 0
-    trains = is_due & (beyond <= (sample.most - sample.base) * sample.stride)
-    return with_slots(trusted, "lang", ["doc_id"]).select("doc_id", language_key(), trains.alias("trains"))
+    return with_slots(trusted, "lang", ["doc_id"]).select("doc_id", language_key(), (F.col("slot") % 2).alias("fold"))
+
+
+def _thresholds(trusted: DataFrame, order: int, quantile: float, margin: float) -> DataFrame:
+    """(language, threshold) from all rows of (doc_id, text, language, fold), each scored by the other fold's model."""
+
+    def with_model_of(fold: Column) -> DataFrame:
+        return trusted.withColumn("lang", F.concat_ws(" ", "language", fold))
+
+    language = F.substring_index("lang", " ", 1).cast("bigint").alias("language")
+    # Tasks pass on one count per bin, so a language of any size is no hot key.
+    edge = F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY ceil(ln(perplexity) / {BIN_WIDTH}D))")
+    with short_lived(trusted.sparkSession) as keep:
+        held_out = score(with_model_of(1 - F.col("fold")), train(with_model_of(F.col("fold")), order))
+        return keep(held_out.groupBy(language).agg((margin * F.exp(edge * BIN_WIDTH)).alias("threshold")))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """For every row of (doc_id, text, lang): doc_id, lang, n_words, perplexity and text_hash.
 
-    A language's model is cut into ``SHARDS`` shards by n-gram, and its documents into slices by size. The
-    lookups of a slice in a shard form a cell, through which that shard is streamed. No n-gram or language
-    can therefore overload a task, and neither the model nor the corpus has to fit anywhere.
+    A language's model is cut into shards by n-gram, and its documents into slices by size. The lookups of a
+    slice in a shard form a cell. A task holds that shard and streams the lookups past it, so neither the model
+    nor the corpus has to fit anywhere. A larger model has more shards and larger slices, so that all its copies
+    together grow no faster than the text.
     """
-    slices = (F.floor(F.sum(F.octet_length(whole_text())) / SLICE_BYTES) + 1).alias("slices")
+    shards = shard_count(model)
+    slices = (F.floor(F.sum(F.octet_length(whole_text())) / (SLICE_BYTES * shards // SHARDS)) + 1).alias("slices")
     languages = materialize(docs.groupBy(language_key()).agg(slices).join(model.languages, "language", "left"))
     slices = languages.select("language", "slices")
 
-    asking = lookups(docs, model).withColumn("language", language_key())
+    asking = lookups(docs, model, shards).withColumn("language", language_key())
     asking = skew_join(asking, slices, ["language"], counted_in=docs.select(language_key()))
     asking = asking.withColumn("slice", F.pmod(F.hash("doc"), "slices"))
-    weights = _whole_weights(model).select("language", F.pmod("key", F.lit(SHARDS)).alias("shard"), "key", "weight")
+    weights = _whole_weights(model).select("language", F.pmod("key", F.lit(shards)).alias("shard"), "key", "weight")
     asked = weights.mapInArrow(_packed, "language bigint, shard bigint, keys array<bigint>, weights array<bigint>")
     asked = skew_join(asked, slices, ["language"], counted_in=weights)
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     cell = F.xxhash64("language", "shard", "slice").alias("cell")
     both = asking.unionByName(asked, allowMissingColumns=True)
     both = both.select(cell, "doc", "lang", "n_words", "weight", "keys", "weights")
-    cells = both.repartition(shuffle_partitions(docs), "cell").sortWithinPartitions("cell", F.isnotnull("weights"))
+    cells = both.repartition(shuffle_partitions(docs), "cell").sortWithinPartitions("cell", F.isnull("weights"))
 
     copies = F.count("n_words")
     totals = F.max("n_words").alias("n_words"), (F.sum("weight") / copies).alias("weight"), copies.alias("copies")
@@ -138,18 +134,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return once_per_row(summed, "copies").select("doc.doc_id", "lang", "n_words", perplexity, "doc.text_hash")
 
 
-def lookups(docs: DataFrame, model: Model) -> DataFrame:
-    """At most ``SHARDS`` rows per document, however large the model: the ``keys`` it has to look up in a ``shard``.
+def shard_count(model: Model) -> int:
+    """Into how many shards the model is cut, by the n-grams of its largest language."""
+    largest = model.grams.groupBy("language").count().agg(F.max("count")).first()[0] or 0
+    return max(SHARDS, largest // SHARD_GRAMS + 1)
+
+
+def lookups(docs: DataFrame, model: Model, shards: int = SHARDS) -> DataFrame:
+    """At most ``shards`` rows per document: the ``keys`` it has to look up in a ``shard``.
 
     One of them also carries the document's n_words and the ``weight`` of its hot n-grams.
     """
     weights, size = _whole_weights(model), model.grams.count()
-    hot = weights.orderBy(F.desc("occurrences"), "key").limit(min(HOT_GRAMS, size // 4 + 1))
+    hot = weights.where("occurrences > 1").orderBy(F.desc("occurrences"), "key").limit(min(HOT_GRAMS, size // 4 + 1))
     hot = hot.select("key", "weight").toArrow().to_pandas().set_index("key")["weight"]
-    router = broadcast(docs.sparkSession, _Router(model.order, KeyFilter.of(weights, "key", size), hot))
+    known = KeyFilter.of(weights, "key", size) if size <= FILTERED_GRAMS else None
+    router = broadcast(docs.sparkSession, _Router(model.order, known, hot))
     columns = document_key().alias("doc"), F.col("lang").cast("string"), language_key(), whole_text().alias("text")
     texts = in_small_batches(docs).select(*columns)
-    return texts.mapInArrow(partial(_routed, router), f"{_TOTALS}, shard bigint, keys array<bigint>")
+    return texts.mapInArrow(partial(_routed, router, shards), f"{_TOTALS}, shard bigint, keys array<bigint>")
 
 
 def _whole_weights(model: Model) -> DataFrame:
@@ -166,29 +169,29 @@ def _occurrences(tokens: np.ndarray, lengths: np.ndarray, order: int) -> tuple[n
     return keys.ravel(), np.repeat(np.arange(len(lengths)), order * (lengths - skipped))
 
 
-def _routed(shared: Broadcast[_Router], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _routed(shared: Broadcast[_Router], shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         order, known, hot = shared.value
         tokens, lengths = marked_tokens(batch, order)
         keys, owners = _occurrences(tokens, lengths, order)
-        may_be_listed = known.may_hold(keys)
+        may_be_listed = slice(None) if known is None else known.may_hold(keys)
         keys, owners = keys[may_be_listed].view(np.int64), owners[may_be_listed]
 
         places, rows = hot.index.get_indexer(keys), np.arange(batch.num_rows + 1)
         is_hot = places >= 0
         hot_sums = sums_between(hot.to_numpy()[places[is_hot]], np.searchsorted(owners[is_hot], rows))
-        keys, cells = keys[~is_hot], owners[~is_hot] * SHARDS + keys[~is_hot] % SHARDS
+        keys, cells = keys[~is_hot], owners[~is_hot] * shards + keys[~is_hot] % shards
         # Every document asks one shard, chosen by its length, even if it has nothing to look up.
-        homes = rows[:-1] * SHARDS + lengths % SHARDS
+        homes = rows[:-1] * shards + lengths % shards
         asked, by_cell = np.union1d(cells, homes), np.argsort(cells, kind="stable")
         offsets = np.append(np.searchsorted(cells[by_cell], asked), len(cells))
-        row, is_home = asked // SHARDS, np.isin(asked, homes)
+        row, is_home = asked // shards, np.isin(asked, homes)
         columns = {
             "doc": batch["doc"].take(row),
             "lang": batch["lang"].take(row),
             "n_words": pa.array(lengths[row] - order, mask=~is_home),
             "weight": hot_sums[row] * is_home,
-            "shard": asked % SHARDS,
+            "shard": asked % shards,
             "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys[by_cell]),
         }
         yield pa.record_batch(columns)
@@ -203,7 +206,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through a partition in which each cell's lookups come before its part of the model."""
+    """Work through a partition in which each cell's part of the model comes before its lookups."""
 
     def uniform_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         marks = [batch["cell"].to_numpy(), batch["weights"].is_valid().to_numpy(zero_copy_only=False)]
@@ -212,19 +215,24 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     parts = (part for batch in filter(len, batches) for part in uniform_parts(batch))
     for _, cell in groupby(parts, lambda part: part["cell"][0].as_py()):
-        sides = groupby(cell, lambda part: part["weights"][0].is_valid)
-        is_model, asking = next(sides)
-        if not is_model:
-            yield from _answered(pa.Table.from_batches(asking), (part for _, shard in sides for part in shard))
-
-
-def _answered(asking: pa.Table, shard: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """Add to each row's weight those of its keys. Every distinct key is answered once."""
-    keys = asking["keys"].combine_chunks()
-    codes, wanted = pd.Index(keys.flatten().to_numpy()).factorize()
-    weights = np.zeros(len(wanted), np.int64)
-    for part in shard:
-        places = wanted.get_indexer(part["keys"].flatten().to_numpy())
-        weights[places[places >= 0]] = part["weights"].flatten().to_numpy()[places >= 0]
-    totals = asking["weight"].to_numpy() + sums_between(weights[codes], bounds_of(keys.value_lengths()))
-    return asking.select(["doc", "lang", "n_words"]).append_column("weight", pa.array(totals)).to_batches()
+        shard = pd.Series([], pd.Index([], np.int64), np.int64)
+        for is_model, side in groupby(cell, lambda part: part["weights"][0].is_valid):
+            if is_model:
+                shard = _unpacked(pa.Table.from_batches(side))
+            else:
+                yield from (_answered(asking, shard) for asking in side)
+
+
+def _unpacked(shard: pa.Table) -> pd.Series:
+    """The weights of a shard by key."""
+    keys, weights = (shard[name].combine_chunks().flatten().to_numpy() for name in ("keys", "weights"))
+    return pd.Series(weights, keys)
+
+
+def _answered(asking: pa.RecordBatch, shard: pd.Series) -> pa.RecordBatch:
+    """Add to each row's weight those of its keys."""
+    places = shard.index.get_indexer(asking["keys"].flatten().to_numpy())
+    weights = np.zeros(len(places), np.int64)
+    weights[places >= 0] = shard.to_numpy()[places[places >= 0]]
+    totals = asking["weight"].to_numpy() + sums_between(weights, bounds_of(asking["keys"].value_lengths()))
+    return asking.select(["doc", "lang", "n_words"]).append_column("weight", pa.array(totals))

@@ -9,9 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from forgelens.llm import perplexity, queries
+from forgelens.llm import kneser_ney, perplexity, queries
 from forgelens.llm.kneser_ney import FALLBACK_DISCOUNTS, train
-from forgelens.llm.perplexity import Sample
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -85,18 +84,42 @@ def test_sample_thresholds_and_verdicts_match_a_plain_version(spark):
     for lang in ("de", None):
         texts = {doc_id: text for doc_id, text, own in rows if own == lang}
         trusted = sorted(texts.keys() & turn.keys(), key=turn.get)
-        sample = (trusted[:20:2] + trusted[22::3])[:22]
-        model = PlainModel([texts[doc_id] for doc_id in sample], 3)
+        model = PlainModel([texts[doc_id] for doc_id in trusted], 3)
         scores = {doc_id: model.perplexity(text) for doc_id, text in texts.items()}
-        held_out = sorted(scores[doc_id] for doc_id in trusted if doc_id not in sample)
+        others = [PlainModel([texts[doc_id] for doc_id in trusted[first::2]], 3) for first in (1, 0)]
+        held_out = sorted(others[place % 2].perplexity(texts[doc_id]) for place, doc_id in enumerate(trusted))
         edge = math.ceil(math.log(held_out[math.ceil(0.9 * len(held_out)) - 1]) / perplexity.BIN_WIDTH)
         limit = 1.25 * math.exp(edge * perplexity.BIN_WIDTH)
         expected += [(n, pytest.approx(score), pytest.approx(limit), score <= limit) for n, score in scores.items()]
-    judged = perplexity.classify_quality(docs, trusted_ids, sample=Sample(10, 3, 22), quantile=0.9)
+    judged = perplexity.classify_quality(docs, trusted_ids, quantile=0.9)
     assert rows_of(judged.select("doc_id", "perplexity", "threshold", "kept")) == sorted(expected)
     assert 10 < sum(not kept for *_, kept in expected) < 60
 
 
+def test_the_model_knows_every_trusted_document(spark):
+    texts = [f"the word{n} is said once" for n in range(700)]
+    docs, trusted_ids = documents(spark, list(enumerate(texts * 2))), spark.range(len(texts)).toDF("doc_id")
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    judged = perplexity.classify_quality(docs, trusted_ids)
+    alike = pytest.approx(PlainModel(texts, 3).perplexity(texts[0]))
+    assert rows_of(judged.select("doc_id", "perplexity")) == [(doc_id, alike) for doc_id in range(2 * len(texts))]
+    assert spark.conf.get(cleanup) == before
+
+
+def test_a_large_model_gets_more_shards_and_the_same_perplexities(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "CELL_BYTES", 300)
+    monkeypatch.setattr(perplexity, "FILTERED_GRAMS", 100)
+    monkeypatch.setattr(perplexity, "SHARD_GRAMS", 100)
+    monkeypatch.setattr(perplexity, "SLICE_BYTES", 1000)
+    chance = random.Random(13)
+    rows = [(doc_id, prose(chance, 100, 300)) for doc_id in range(40)]
+    model, plain = train(documents(spark, rows[:20])), PlainModel([text for _, text in rows[:20]], 3)
+    assert perplexity.shard_count(model) == model.grams.count() // 100 + 1 > perplexity.SHARDS
+    scored = perplexity.score(documents(spark, rows), model).select("doc_id", "perplexity")
+    assert rows_of(scored) == [(doc_id, pytest.approx(plain.perplexity(text))) for doc_id, text in rows]
+
+
 def test_a_document_asks_a_fixed_number_of_shards(spark):
     chance = random.Random(12)
     docs = documents(spark, [(doc_id, prose(chance, 5000)) for doc_id in range(20)])
@@ -120,9 +143,10 @@ def test_the_training_text_grows_with_the_trusted_text_up_to_its_bound(spark):
     sizes = {"rare": 5, "some": 20, "much": 100, None: 420, "most": 900}
     rows = [(doc_id, "text", lang) for lang, size in sizes.items() for doc_id in range(size)]
     docs = documents(spark, [*rows, rows[0], (None, "text", "rare")])
-    split = perplexity.split_trusted(docs, docs, Sample(base=10, stride=4, most=150))
-    counts = split.groupBy("language").agg(F.count("*"), F.count_if("trains")).drop("language")
-    assert sorted(rows_of(counts)) == [(5, 3), (20, 10), (100, 30), (420, 110), (900, 150)]
+    split = perplexity.split_trusted(docs, docs)
+    counts = split.groupBy("language").agg(F.count("*"), *(F.count_if(F.col("fold") == n) for n in (0, 1)))
+    expected = [(5, 3, 2), (20, 10, 10), (100, 50, 50), (420, 210, 210), (900, 450, 450)]
+    assert sorted(rows_of(counts.drop("language"))) == expected
 
 
 def test_empty_tables(spark):
