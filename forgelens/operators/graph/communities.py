@@ -83,7 +83,7 @@ def _sweep(nodes: DataFrame, around: RepeatedJoin, volume: int, seed: int) -> Da
     but for a constant.
     """
     totals = nodes.groupBy("group").agg(F.sum("strength").alias("group_strength"))
-    placed = skew_join(nodes.select("node", "group", "strength", "measured"), totals, ["group"])
+    placed = skew_join(nodes.select("node", "group", "strength", "measured"), totals, ["group"], budget=around.budget)
     offers = around.join(placed.select(F.col("node").alias("neighbour"), "group", "group_strength"), sized_like=nodes)
     options = (
         offers.drop("neighbour")

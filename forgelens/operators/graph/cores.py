@@ -17,6 +17,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     this only ever lowers them and stops at the core numbers (Lü et al., Nature Communications 2016).
     The h-index is read off a histogram, so a hub's neighbours are never gathered in one task.
     After the first step only the neighbours of nodes that were lowered are worked on.
+    All steps share one budget for broadcasts, so the driver's load grows neither with them nor with the network.
     """
     adjacent = materialize(neighbours(links))
     start = degrees(adjacent).withColumns({"core_number": F.col("degree"), "lowered": F.lit(True)})
@@ -28,14 +29,14 @@ def core_numbers(links: DataFrame) -> DataFrame:
         while nodes.figures["lowered"]:
             values = nodes.rows.select(F.col("node").alias("neighbour"), F.col("core_number").alias("value"))
             indices = (
-                skew_join(edges, values, ["neighbour"])
+                skew_join(edges, values, ["neighbour"], budget=around.budget)
                 .groupBy("node", "value")
                 .agg(F.count("*").alias("neighbours"))
                 .withColumn("at_least", at_least)
                 .groupBy("node")
                 .agg(F.max(F.least("value", "at_least")).alias("h_index"))
             )
-            updated = nodes.rows.join(indices, "node", "left").withColumns(changes).drop("h_index")
+            updated = nodes.rows.join(indices.hint("merge"), "node", "left").withColumns(changes).drop("h_index")
             nodes.update(updated, lowered=F.count_if("lowered"))
             affected = around.join(nodes.rows.where("lowered").select("node")).select(F.col("neighbour").alias("node"))
             edges = around.join(affected.distinct(), sized_like=nodes.rows)
