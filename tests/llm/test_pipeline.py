@@ -59,6 +59,17 @@ def test_odd_rows_and_clashing_columns_pass_through_each_stage(spark, tiny_dir):
     assert_same_rows(pieces, list(test_tokens.plain_pieces(rows, 4096)))
 
 
+def test_the_quality_stage_learns_from_every_trusted_document(spark, tmp_path):
+    chance = random.Random(2)
+    usual = [prose(chance, 20, 30) for _ in range(1000)]
+    rare = [" ".join(f"topic{topic}term{n}" for n in range(30)) for topic in range(5)]
+    labels = spark.range(len(usual) + 4).select(F.col("id").alias("doc_id"))
+    labels.withColumns({"quality": F.lit(1), "toxic": F.lit(0)}).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, [*enumerate(usual + rare[:4]), *enumerate(rare, 2000)])
+    kept = corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path))
+    assert rows_of(kept.where("doc_id >= 2000").select("doc_id", "text")) == list(enumerate(rare[:4], 2000))
+
+
 def test_near_dedup_moves_no_text_unless_rows_repeat(spark, tiny_dir):
     kept = corpus_pipeline.drop_near_duplicates(spark, queries.read_documents(spark, tiny_dir), tiny_dir)
     assert "hashpartitioning" not in physical_plan(kept)
