@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forgelens.llm.words import bounds_of
@@ -28,9 +28,13 @@ class Cell:
         for sender, kind, data in sorted(received):
             self._received[kind].append((sender, data))
 
+    def parcels(self, kind: str) -> list[bytes]:
+        """The data of each parcel received, in the order of their senders."""
+        return [data for _, data in self._received[kind]]
+
     def read(self, kind: str, dtype: np.dtype | type) -> np.ndarray:
         """The records received, in the order of their senders."""
-        return np.frombuffer(bytearray().join(data for _, data in self._received[kind]), dtype)
+        return np.frombuffer(bytearray().join(self.parcels(kind)), dtype)
 
     def senders(self, kind: str, dtype: np.dtype) -> np.ndarray:
         """Two rows: who sent the records that ``read`` gives, and how many."""
@@ -63,17 +67,38 @@ class Cell:
         return self.send(kind, records.take(order), np.flatnonzero(sizes), sizes[sizes > 0]), places
 
 
+Step = Callable[[Cell], Iterable[pa.RecordBatch]]
+
+
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     """The parcels of some kinds."""
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def in_cells(parcels: DataFrame, step: Callable[[Cell], Iterable[pa.RecordBatch]], partitions: int) -> DataFrame:
-    """Bring the parcels to their cells, and return those that ``step`` sends from each."""
+def in_cells(parcels: DataFrame, step: Step, partitions: int, schema: str = PARCEL) -> DataFrame:
+    """Bring the parcels to their cells, and return the parcels, or other rows, that ``step`` sends from each."""
 
     def run(table: pa.Table) -> pa.Table:
-        address = (table[name][0].as_py() for name in ("language", "cells", "cell"))
-        received = zip(*(table[name].to_pylist() for name in ("sender", "kind", "data")))
-        return pa.Table.from_batches(sent for sent in step(Cell(*address, received)) if len(sent))
+        return _sent(step, table)
+
+    return _delivered(parcels, partitions).applyInArrow(run, schema)
+
+
+def with_answers(parcels: DataFrame, answers: DataFrame, step: Step, partitions: int) -> DataFrame:
+    """``in_cells`` for parcels and the answers to what an ``in_cells`` over them asked. They are shuffled only once."""
+
+    def run(own: pa.Table, answered: pa.Table) -> pa.Table:
+        return _sent(step, pa.concat_tables([own, answered]))
+
+    return _delivered(parcels, partitions).cogroup(_delivered(answers, partitions)).applyInArrow(run, PARCEL)
+
+
+def _delivered(parcels: DataFrame, partitions: int) -> GroupedData:
+    return parcels.repartition(partitions, "language", "cell").groupBy("language", "cell")
+
 
-    return parcels.repartition(partitions, "language", "cell").groupBy("language", "cell").applyInArrow(run, PARCEL)
+def _sent(step: Step, parcels: pa.Table) -> pa.Table:
+    address = (parcels[name][0].as_py() for name in ("language", "cells", "cell"))
+    received = zip(*(parcels[name].to_pylist() for name in ("sender", "kind", "data")))
+    sent = list(step(Cell(*address, received)))
+    return pa.Table.from_batches(filter(len, sent), sent[0].schema)

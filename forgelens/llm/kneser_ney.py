@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm.cells import PARCEL, Cell, in_cells, of_kind
 from forgelens.llm.documents import in_small_batches, shuffle_partitions, whole_text
-from forgelens.llm.words import NON_SPACE, Words, bounds_of, mix, ranges, text_batches
+from forgelens.llm.words import NON_SPACE, bounds_of, mix, ranges, text_batches, word_hashes
 from forgelens.operators.skew import skew_join
 from forgelens.sources.scratch import materialize_blobs, materialize_measuring, short_lived
 
@@ -36,6 +36,9 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 MAX_ORDER = 8
 
+# Weights are added as whole numbers of this unit, so that sums do not depend on their order.
+WEIGHT_UNIT = 2.0**-24
+
 # A language has one cell for so much text. A task holds one cell at a time.
 CELL_BYTES = 2 << 20
 
@@ -77,11 +80,11 @@ def marked_tokens(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.nda
 
     A token is the hash of a word, as it stands between ASCII white space, and of its language.
     """
-    words = Words.of(batch["text"], NON_SPACE)
-    lengths = words.counts() + order
+    hashes, counts = word_hashes(batch["text"], NON_SPACE)
+    lengths = counts + order
     bounds = bounds_of(lengths)
     tokens = np.full(bounds[-1], _BEGIN, np.uint64)
-    tokens[ranges(bounds[:-1] + order - 1, words.counts())] = words.hashes()
+    tokens[ranges(bounds[:-1] + order - 1, counts)] = hashes
     tokens[bounds[1:] - 1] = _END
     return mix(tokens + np.repeat(batch["language"].to_numpy().view(np.uint64), lengths)), lengths
 
@@ -90,14 +93,19 @@ def gram_keys(tokens: np.ndarray, order: int) -> np.ndarray:
     """For every token a row with the keys of the n-grams of all lengths that end there, reading round the start."""
     keys = [tokens]
     while len(keys) < order:
-        keys.append(_extended(np.roll(keys[-1], 1), tokens))
+        keys.append(extended_keys(np.roll(keys[-1], 1), tokens))
     return np.stack(keys, axis=1)
 
 
-def train(texts: DataFrame, order: int = 3) -> Model:
-    """Estimate the model from all rows of (lang, text), however many. Null is a language like any other."""
+def check_order(order: int) -> None:
+    """Refuse a length of n-grams that their keys are not made for."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
+
+
+def train(texts: DataFrame, order: int = 3) -> Model:
+    """Estimate the model from all rows of (lang, text), however many. Null is a language like any other."""
+    check_order(order)
     texts = in_small_batches(texts).select(language_key(), whole_text().alias("text"))
     cells = (F.floor(F.sum(F.octet_length("text")) / CELL_BYTES) + 1).alias("cells")
     with short_lived(texts.sparkSession) as keep:
@@ -118,13 +126,14 @@ def train(texts: DataFrame, order: int = 3) -> Model:
         return Model(order, keep(_entries(reduce(DataFrame.union, levels[1:]))), keep(unknown))
 
 
-def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def extended_keys(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more token each."""
     return (keys << _ROTATION | keys >> 64 - _ROTATION) ^ tokens
 
 
-def _keys(words: np.ndarray) -> np.ndarray:
+def row_keys(words: np.ndarray) -> np.ndarray:
     """``gram_keys`` for rows of tokens. The empty n-gram has the key 0."""
-    return reduce(_extended, words.T, np.zeros(len(words), np.uint64))
+    return reduce(extended_keys, words.T, np.zeros(len(words), np.uint64))
 
 
 def _gram_type(length: int) -> np.dtype:
@@ -135,7 +144,7 @@ def _merged(
     words: np.ndarray, counts: np.ndarray | None = None, occurrences: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows of ``words`` with their sums (by default of ones), their keys, and each row's place there."""
-    places, keys = pd.factorize(_keys(words))
+    places, keys = pd.factorize(row_keys(words))
     grams = np.zeros(len(keys), _gram_type(words.shape[1]))
     grams["words"][places] = words
     grams["count"], grams["occurrences"] = np.bincount(places, counts), np.bincount(places, occurrences)
@@ -161,7 +170,7 @@ def _count(length: int, order: int, cell: Cell) -> Iterator[pa.RecordBatch]:
     places, keys = pd.factorize(np.concatenate([keys, uses["key"]]))
     entries, used = np.zeros(len(keys), _ENTRY), places[len(grams) :]
     if length < order:
-        discounts = _discounts(cell.read("having", np.int64).reshape(-1, 4).sum(axis=0))
+        discounts = discounts_for(cell.read("having", np.int64).reshape(-1, 4).sum(axis=0))
         freed = sum(discount * np.bincount(used, having) for discount, having in zip(discounts, uses["having"].T))
         backoffs = np.zeros(len(uses), _BACKOFF)
         backoffs["total"] = np.bincount(used, uses["total"])[used]
@@ -190,7 +199,7 @@ def _ask_shorter(grams: np.ndarray, cell: Cell) -> Iterator[pa.RecordBatch]:
     links["count"], links["suffix"] = counts, answers[places]
     yield parcels
 
-    places, keys = pd.factorize(_keys(grams["words"][:, :-1]))
+    places, keys = pd.factorize(row_keys(grams["words"][:, :-1]))
     uses = np.zeros(len(keys), _CONTEXT)
     uses["key"], uses["total"] = keys, np.bincount(places, counts)
     uses["occurrences"] = np.bincount(places, grams["occurrences"])
@@ -204,7 +213,7 @@ def _ask_shorter(grams: np.ndarray, cell: Cell) -> Iterator[pa.RecordBatch]:
     yield cell.send("having", np.tile(having, cell.cells), range(cell.cells), [len(having)] * cell.cells)
 
 
-def _discounts(having: np.ndarray) -> np.ndarray:
+def discounts_for(having: np.ndarray) -> np.ndarray:
     """The three discounts, from how many n-grams have each of the counts 1 to 4."""
     if having.all():
         counts, ratio = np.arange(1, 4), having[0] / (having[0] + 2 * having[1])

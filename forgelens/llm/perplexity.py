@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.broadcasting import broadcast
+from forgelens.llm.cross_scoring import cross_score
 from forgelens.llm.documents import DOC, document_key, in_small_batches, once_per_row, shuffle_partitions, whole_text
 from forgelens.llm.key_filter import KeyFilter
-from forgelens.llm.kneser_ney import Model, gram_keys, language_key, marked_tokens, train
+from forgelens.llm.kneser_ney import WEIGHT_UNIT, Model, gram_keys, language_key, marked_tokens
 from forgelens.llm.numbering import with_slots
 from forgelens.llm.words import bounds_of, ranges, sums_between, text_batches
 from forgelens.operators.skew import skew_join
-from forgelens.sources.scratch import materialize, short_lived, short_lived_shuffles
+from forgelens.sources.scratch import materialize, materialize_measuring, short_lived, short_lived_shuffles
 
 # The most frequent quarter of the n-grams are the join's hot keys. At most so many, 4 MB, are broadcast instead.
 HOT_GRAMS = 1 << 18
@@ -36,8 +37,8 @@ SHARD_GRAMS = 1 << 21
 # For every SHARDS shards, a copy of a language's model answers the lookups of so much text.
 SLICE_BYTES = 256 << 20
 
-# Weights are added as whole numbers of this unit, so that sums do not depend on their order.
-WEIGHT_UNIT = 2.0**-24
+# The bit map of trusted ids is broadcast and has at most so many blocks of 64 bits.
+ID_BLOCKS = 1 << 20
 
 # Quantiles are read off a histogram of log perplexities with bins of this width.
 BIN_WIDTH = 0.001
@@ -68,10 +69,9 @@ def classify_quality(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), whole_text().alias("text"))
     with short_lived(docs.sparkSession) as keep, short_lived_shuffles(docs.sparkSession):
-        folds = materialize(split_trusted(texts, trusted_ids))
-        trusted = materialize(texts.select("*", language_key()).join(folds, ["doc_id", "language"]).hint("rebalance"))
-        limits = keep(_thresholds(trusted, order, quantile, margin))
-        scored = keep(score(texts, train(trusted, order)).withColumn("language", language_key()))
+        in_folds = _with_folds(texts, split_trusted(texts, trusted_ids))
+        scored = keep(cross_score(in_folds, order).withColumn("language", language_key()))
+        limits = keep(_thresholds(scored, quantile, margin))
     kept = (F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     judged = skew_join(scored, limits, ["language"], "left")
     return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept"), "text_hash")
@@ -86,18 +86,24 @@ def split_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return with_slots(trusted, "lang", ["doc_id"]).select("doc_id", language_key(), (F.col("slot") % 2).alias("fold"))
 
 
-def _thresholds(trusted: DataFrame, order: int, quantile: float, margin: float) -> DataFrame:
-    """(language, threshold) from all rows of (doc_id, text, language, fold), each scored by the other fold's model."""
+def _with_folds(texts: DataFrame, folds: DataFrame) -> DataFrame:
+    """All rows of ``texts``, the trusted ones with their fold. A bit map of ids spares most others the shuffle."""
+    folds, figures = materialize_measuring(folds, ids=F.count("*"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * min(figures["ids"] // 2 + 1, ID_BLOCKS)))
+    block, bit = F.shiftright(slot, 6).alias("block"), F.call_function("shiftleft", F.expr("1L"), slot.cast("int") % 64)
+    blocks = materialize(folds.groupBy(block).agg(F.bit_or(bit).alias("bits")))
+    marked = texts.select("*", block).join(F.broadcast(blocks), "block", "left")
+    may_be_trusted = F.coalesce(F.col("bits").bitwiseAND(bit), F.lit(0)) != 0
+    likely = marked.where(may_be_trusted).select(*texts.columns, language_key())
+    likely = materialize(likely.join(folds.hint("merge"), ["doc_id", "language"], "left").drop("language"))
+    return marked.where(~may_be_trusted).select(*texts.columns).unionByName(likely, allowMissingColumns=True)
 
-    def with_model_of(fold: Column) -> DataFrame:
-        return trusted.withColumn("lang", F.concat_ws(" ", "language", fold))
 
-    language = F.substring_index("lang", " ", 1).cast("bigint").alias("language")
+def _thresholds(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """(language, threshold) from the ``held_out`` perplexities of all trusted rows."""
     # Tasks pass on one count per bin, so a language of any size is no hot key.
-    edge = F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY ceil(ln(perplexity) / {BIN_WIDTH}D))")
-    with short_lived(trusted.sparkSession) as keep:
-        held_out = score(with_model_of(1 - F.col("fold")), train(with_model_of(F.col("fold")), order))
-        return keep(held_out.groupBy(language).agg((margin * F.exp(edge * BIN_WIDTH)).alias("threshold")))
+    edge = F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY ceil(ln(held_out) / {BIN_WIDTH}D))")
+    return scored.groupBy("language").agg((margin * F.exp(edge * BIN_WIDTH)).alias("threshold"))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -83,6 +83,15 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return mix(hashes)
 
 
+def word_hashes(texts: pa.Array, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ``hashes`` and ``counts`` of ``Words.of(texts, alphabet)``, without the cost of joining the words."""
+    spaced = b" ".join([b"", *texts.cast(pa.large_binary()).to_pylist(), b""])
+    data = np.frombuffer(spaced.translate(alphabet), np.uint8)
+    starts, ends = np.flatnonzero(np.diff(data != _SPACE)).reshape(-1, 2).T.copy()
+    bounds = np.searchsorted(starts, bounds_of(pc.binary_length(texts).to_numpy() + 1))
+    return hash_ranges(data[1:], starts, ends - starts), np.diff(bounds)
+
+
 def rolling_hashes(hashes: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """The polynomial hash of every run of ``length`` hashes, by its start; built from two runs of half the length."""
     if length == 1:

@@ -13,6 +13,7 @@ from forgelens.llm import kneser_ney, perplexity, queries
 from forgelens.llm.kneser_ney import FALLBACK_DISCOUNTS, train
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.running import peak_disk
 
 
 class PlainModel:
@@ -107,6 +108,13 @@ def test_the_model_knows_every_trusted_document(spark):
     assert spark.conf.get(cleanup) == before
 
 
+def test_judging_takes_little_more_disk_than_the_trusted_text(spark):
+    chance = random.Random(14)
+    texts = [prose(chance, 1000) for _ in range(400)]
+    docs = documents(spark, list(enumerate(texts)))
+    assert 0 < peak_disk(spark, lambda: perplexity.classify_quality(docs, docs)) < 3 * len("".join(texts).encode())
+
+
 def test_a_large_model_gets_more_shards_and_the_same_perplexities(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "CELL_BYTES", 300)
     monkeypatch.setattr(perplexity, "FILTERED_GRAMS", 100)

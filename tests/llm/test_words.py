@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgelens.llm.key_filter import KeyFilter
-from forgelens.llm.words import BASE, NON_SPACE, Words, mix, rolling_hashes, text_batches
+from forgelens.llm.words import BASE, NON_SPACE, Words, mix, rolling_hashes, text_batches, word_hashes
 from tests.llm.corpora import words_of
 
 
@@ -24,6 +24,14 @@ def test_words_and_their_hashes(texts):
     assert len(set(zip(expected, words.hashes()))) == len(set(expected)) == len(set(words.hashes()))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab\x00é漢 \n\t", max_size=60), max_size=6))
+def test_hashes_are_the_same_without_joining_the_words(texts):
+    column = pa.array(["skipped", *texts])[1:]
+    words, (hashes, counts) = Words.of(column, NON_SPACE), word_hashes(column, NON_SPACE)
+    assert hashes.tolist() == words.hashes().tolist() and counts.tolist() == words.counts().tolist()
+
+
 @given(st.lists(st.integers(0, 2**64 - 1), max_size=30), st.integers(1, 25))
 def test_rolling_hashes_are_polynomials(values, length):
     windows = (values[start : start + length] for start in range(len(values) - length + 1))

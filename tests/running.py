@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.operators import skew
+from forgelens.sources.scratch import shared_folder
 
 
 @contextmanager
@@ -33,6 +36,34 @@ def run_together(run: Callable[[str], object], names: Iterable[str]) -> dict[str
         return {name: pool.submit(run, name) for name in names}
 
 
+def peak_disk(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The most bytes seen at once in the shuffle files and intermediate tables that ``run`` makes."""
+    folders = [shared_folder(spark), *spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+
+    def files() -> set[str]:
+        return {f"{parent}/{name}" for folder in folders for parent, _, names in os.walk(folder) for name in names}
+
+    def size(path: str) -> int:
+        with suppress(FileNotFoundError):
+            return os.path.getsize(path)
+        return 0
+
+    def watch() -> int:
+        peak = 0
+        while not ended.wait(0.2):
+            peak = max(peak, sum(map(size, files() - earlier)))
+        return peak
+
+    earlier, ended = files(), Event()
+    with ThreadPoolExecutor() as pool:
+        watched = pool.submit(watch)
+        try:
+            run()
+        finally:
+            ended.set()
+    return watched.result()
+
+
 def selected_names(request: pytest.FixtureRequest) -> list[str]:
     """The ``name`` parameters of the selected tests that use the requesting fixture."""
     return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
