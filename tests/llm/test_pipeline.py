@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from forgelens.llm import queries
+from forgelens.llm import cross_scoring, queries
 from forgelens.sources.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import test_decontamination, test_simhash, test_tokens
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of
-from tests.running import physical_plan
+from tests.running import peak_disk, physical_plan
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypatch):
@@ -70,6 +70,21 @@ def test_the_quality_stage_learns_from_every_trusted_document(spark, tmp_path):
     assert rows_of(kept.where("doc_id >= 2000").select("doc_id", "text")) == list(enumerate(rare[:4], 2000))
 
 
+def test_the_quality_stage_takes_less_disk_than_its_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cross_scoring, "TURN_BYTES", 1 << 20)
+    chance = random.Random(3)
+    texts = [prose(chance, 1000) for _ in range(400)]
+    labels = spark.range(120).selectExpr("id doc_id", "1 quality", "0 toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = materialize(documents(spark, list(enumerate([*texts, "never seen words"]))))
+
+    def run():
+        kept = corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path))
+        assert rows_of(kept.select("doc_id", "text")) == list(enumerate(texts))
+
+    assert 0 < peak_disk(spark, run) < len("".join(texts).encode())
+
+
 def test_near_dedup_moves_no_text_unless_rows_repeat(spark, tiny_dir):
     kept = corpus_pipeline.drop_near_duplicates(spark, queries.read_documents(spark, tiny_dir), tiny_dir)
     assert "hashpartitioning" not in physical_plan(kept)
