@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forgelens.llm.documents import shuffle_partitions, unused_name
@@ -22,17 +22,45 @@ def with_slots(rows: DataFrame, group: str, order: Sequence[str | Column], name:
     by the hash of all their columns. ``rows`` is read twice, the first time only for ``group`` and ``order``.
     """
     lane, before = unused_name(rows, "lane"), unused_name(rows, "before")
-    lane_bits = (LANES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    rank = F.xxhash64(*order)
-    number = F.shiftright(rank, 64 - lane_bits).alias("number")
-    laned = rows.withColumn(lane, F.struct(F.col(group).alias("of"), number))
+    laned = rows.withColumn(lane, _lane(rows, group, order))
     earlier = Window.partitionBy(f"{lane}.of").orderBy(f"{lane}.number")
-    sizes = laned.groupBy(lane).count()
-    offsets = sizes.select(lane, (F.sum("count").over(earlier) - F.col("count")).alias(before))
-    within = F.row_number().over(Window.partitionBy(lane).orderBy(rank, *order, _content_hash(rows))) - 1
+    offsets = laned.groupBy(lane).count().select(lane, _rows_before(earlier).alias(before))
+    within = _place_in_lane(rows, lane, order)
     return laned.join(offsets, lane).withColumn(name, F.col(before) + within).drop(lane, before)
 
 
+def with_serials(rows: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add the ``slot`` of ``with_slots``, and as ``name`` a number that runs from 0 through the groups in their order.
+
+    For a few groups of rows that are large and costly to compute. They are computed once and lie on disk
+    once, in the shuffle from which the lanes are both counted and numbered. Only the lanes' sizes meet in one task.
+    """
+    lane, before = unused_name(rows, "lane"), unused_name(rows, "before")
+    laned = rows.withColumn(lane, _lane(rows, group, order)).repartition(lane)
+    # True of every row. A count that needed fewer columns would get its own shuffle, and compute the rows again.
+    is_row = _content_hash(rows).bitwiseOR(1) != 0
+    sizes = laned.groupBy(lane).agg(F.count_if(is_row).alias("count"))
+    in_all = _rows_before(Window.orderBy(lane)).alias("in_all")
+    in_group = _rows_before(Window.partitionBy(f"{lane}.of").orderBy(f"{lane}.number")).alias("in_group")
+    offsets = sizes.select(lane, F.struct(in_all, in_group).alias(before))
+    placed = laned.withColumn("slot", _place_in_lane(rows, lane, order)).join(offsets, lane, "left")
+    numbers = {"slot": F.col(f"{before}.in_group") + F.col("slot"), name: F.col(f"{before}.in_all") + F.col("slot")}
+    return placed.withColumns(numbers).drop(lane, before)
+
+
+def _lane(rows: DataFrame, group: str, order: Sequence[str | Column]) -> Column:
+    lane_bits = (LANES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
+    return F.struct(F.col(group).alias("of"), F.shiftright(F.xxhash64(*order), 64 - lane_bits).alias("number"))
+
+
+def _rows_before(lanes: WindowSpec) -> Column:
+    return F.sum("count").over(lanes) - F.col("count")
+
+
+def _place_in_lane(rows: DataFrame, lane: str, order: Sequence[str | Column]) -> Column:
+    return F.row_number().over(Window.partitionBy(lane).orderBy(F.xxhash64(*order), *order, _content_hash(rows))) - 1
+
+
 def _content_hash(rows: DataFrame) -> Column:
     """Spark hashes neither maps nor variants, so these are taken as text."""
     columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)

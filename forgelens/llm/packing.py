@@ -16,11 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.documents import in_small_batches, whole_text
+from forgelens.llm.documents import in_small_batches, unused_name, whole_text
 from forgelens.llm.encoding import Encoder, broadcast_encoder
-from forgelens.llm.numbering import with_slots
+from forgelens.llm.numbering import with_serials
 from forgelens.llm.words import bounds_of, text_batches
-from forgelens.sources.scratch import materialize_measuring
 
 MAX_LENGTH = 4096
 
@@ -48,18 +47,16 @@ def assign_sequences(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFra
     Adds ``bucket`` (the length's binary logarithm), ``slot`` (the place in the bucket), ``batch`` (runs
     of slots that hold ``max_length`` tokens together), ``sequence_id`` (gapless from 0, through the
     buckets) and ``offset``, the piece's place in its sequence, which is always 0. Pieces of different
-    texts with one id are ordered by their content.
+    texts with one id are ordered by their content. The pieces are shuffled once and stored nowhere else.
     """
-    sizes = {f"of_{length}": F.count_if(F.col("length") == length) for length in _lengths(max_length)}
-    pieces, counted = materialize_measuring(pieces, **sizes)
-    first_ids = F.lit(bounds_of(np.array([counted[name] for name in sizes])).tolist())
+    batch_tokens, serial = max(_lengths(max_length)), unused_name(pieces, "serial")
     bucketed = pieces.withColumn("bucket", F.bit_count(F.col("length") - 1))
     columns = {
-        "batch": F.expr(f"slot * length div {max_length}"),
-        "sequence_id": first_ids[F.col("bucket")] + F.col("slot"),
+        "batch": F.expr(f"slot * length div {batch_tokens}"),
+        "sequence_id": F.col(serial),
         "offset": F.lit(0).cast("bigint"),
     }
-    return with_slots(bucketed, "bucket", ["doc_id", "start", "doc_tokens"]).withColumns(columns)
+    return with_serials(bucketed, "bucket", ["doc_id", "start", "doc_tokens"], serial).withColumns(columns).drop(serial)
 
 
 def write_buckets(sequences: DataFrame, folder: str) -> None:

@@ -96,6 +96,27 @@ def test_texts_with_one_id_are_packed_alike_in_any_order_of_arrival(spark, tiny_
     assert_same_rows(*packed)
 
 
+def test_packing_reads_each_text_once_and_holds_its_ids_on_disk_once(spark, tiny_dir, tmp_path):
+    chance, reads = random.Random(4), spark.sparkContext.accumulator(0)
+    rows = list(enumerate(prose(chance, chance.randrange(2000)) for _ in range(300)))
+    docs = materialize(documents(spark, rows).select("doc_id", "text"))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def run():
+        sequences = corpus_pipeline.pack_sequences(spark, docs.mapInArrow(counted, docs.schema), tiny_dir)
+        sequences.write.parquet(str(tmp_path / "sequences"))
+
+    peak, expected = peak_disk(spark, run), list(test_tokens.plain_pieces(rows, 4096))
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    assert_same_rows(written.select("doc_id", "start", "length", "doc_tokens", "ids"), expected)
+    assert reads.value == len(rows)
+    assert 0 < peak < 0.6 * sum(len(ids) for *_, ids in expected)
+
+
 def test_a_text_of_a_million_words_without_a_language_passes_every_stage_whole(spark, tiny_dir):
     rows = [(10**6, prose(random.Random(2), 10**6))]
     docs = documents(spark, rows, 1).select("doc_id", "text")

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from forgelens.llm import queries, token_counts, word_memory
 from forgelens.llm.encoding import Encoder, tokenizer_path
+from forgelens.llm.numbering import with_serials, with_slots
 from forgelens.llm.packing import pack, write_buckets
 from forgelens.llm.token_counts import count_tokens
 from tests.comparing import assert_same_rows, records_of, rows_of
@@ -151,6 +152,15 @@ def test_pieces_hold_every_id_once_and_buckets_fill_batches(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "buckets")).select(*columns), sequences.select(*columns))
 
 
+def test_serials_run_through_the_groups_in_slot_order(spark, as_if_large):
+    rows = [(doc_id, text, lang) for doc_id in [None, *range(40)] for text in "aab" for lang in (None, "de", "en")]
+    docs = documents(spark, rows)
+    numbered = with_serials(docs, "lang", ["doc_id"], "serial")
+    assert_same_rows(numbered.drop("serial"), with_slots(docs, "lang", ["doc_id"]))
+    places = [(lang, slot) for lang in (None, "de", "en") for slot in range(len(rows) // 3)]
+    assert rows_of(numbered.select("serial", "lang", "slot")) == [(n, *place) for n, place in enumerate(places)]
+
+
 def test_pieces_of_the_supplied_documents(spark, sample_dir):
     expected = [(*piece, crc32(ids)) for *piece, ids in plain_pieces(stored_rows(sample_dir), 4096)]
     pieces = queries.packed_pieces(spark, sample_dir)
