Shuffle the store only once in dedupe_event_store

Symptom: dedupe_event_store wrote and read 477 MB of shuffle for 63 MB of input.
Evidence: Whole rows crossed two exchanges, 243 MB to group the copies and 234 MB to bring each output folder together, although copies always share a folder.
Fix: A count over type and time deals the folders evenly to tasks, so one shuffle and one sort serve both the field-by-field comparison and the write; copies of a very frequent event are still combined before the shuffle, and the one broadcast table is bounded by the partition setting.
Effect: at 1 GB of input CPU 526 -> 580 s, shuffle 5.00 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.93 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 654 MB; at 6 GB of input CPU 2274 -> 1876 s, shuffle 29.28 -> 13.46 GB, spill 11.05 -> 11.89 GB, read 4.83 -> 5.14 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 529 -> 621 s, shuffle 5.04 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.93 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 654 MB.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions import identity
 from forgelens.functions.text import member_login, owner_of
 from forgelens.functions.times import STUDY_PERIODS, Periods, calendar_month, instant
-from forgelens.functions.values import first_reason, present
+from forgelens.functions.values import first_reason, named, present
+from forgelens.operators.folders import TASK, FolderLayout
 from forgelens.operators.ordered import Ordered, running_sum
 
 PUSH = "PushEvent"
@@ -140,16 +141,33 @@ def identities(events: DataFrame) -> DataFrame:
 def without_copies(stored: DataFrame) -> DataFrame:
     """The first-loaded row of every event, with ``n_copies`` and ``last_loaded_at``.
 
-    Copies are compared field by field, not by a hash, and are combined before the shuffle.
+    Copies are compared field by field, not by a hash. They lie in the same folder, so a partitioned store is
+    shuffled by folder and comes out grouped and sorted for writing. Where one type and time has more rows than
+    a task takes, its copies are combined before that shuffle.
     """
     content = stored.drop("event_id", "loaded_at").columns
-    kept = stored.groupBy(*content).agg(
-        F.min("event_id").alias("event_id"),
-        F.min_by("loaded_at", "event_id").alias("loaded_at"),
-        F.count("*").alias("n_copies"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    return kept.select(*stored.columns, "n_copies", "last_loaded_at")
+    rows = stored.withColumns({"n_copies": F.lit(1), "last_loaded_at": F.col("loaded_at")})
+    merged = {
+        "event_id": F.min("event_id"),
+        "loaded_at": F.min_by("loaded_at", "event_id"),
+        "n_copies": F.sum("n_copies"),
+        "last_loaded_at": F.max("last_loaded_at"),
+    }
+
+    def combined(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*content).agg(*named(merged)).select(*rows.columns)
+
+    if not is_partitioned(stored):
+        return combined(rows)
+
+    layout = FolderLayout.of(stored, EVENT_PARTITIONS, ["type", "created_at"])
+    thinned = rows.where(~layout.is_crowded).unionByName(combined(rows.where(layout.is_crowded)))
+    # With the folders first, the window's sort is also the one that the writer needs; an aggregate would add to it.
+    in_order = Window.partitionBy(*dict.fromkeys([*EVENT_PARTITIONS, TASK, *content])).orderBy("event_id")
+    all_copies = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: value.over(all_copies) for name, value in merged.items()}
+    counted = layout.deal(thinned, "event_id").withColumns({**totals, "_copy": F.row_number().over(in_order)})
+    return counted.where(F.col("_copy") == 1).select(*rows.columns)
 
 
 def counts_by_period(events: DataFrame, periods: Periods = STUDY_PERIODS) -> DataFrame:

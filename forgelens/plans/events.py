@@ -35,9 +35,11 @@ def dedupe_event_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the kept rows in full as ``archive_events``, partitioned by type and calendar month, each with
     the number of copies it stands for.
     """
-    kept = events.without_copies(read_table(spark, data_dir, "archive_events"))
+    stored = read_table(spark, data_dir, "archive_events")
+    columns = [*stored.columns, "n_copies", "last_loaded_at", *events.EVENT_PARTITIONS]
+    kept = events.without_copies(events.with_partitions(stored)).select(*columns)
     with Output(spark, out_dir).run() as run:
-        run.replace("archive_events", events.with_partitions(kept), events.EVENT_PARTITIONS)
+        run.replace("archive_events", kept, events.EVENT_PARTITIONS, is_grouped=True)
     return run.written("archive_events").select("event_id", "type", "created_at", "n_copies", "last_loaded_at")
 
 

@@ -56,10 +56,18 @@ class Run:
         return self._path(name)
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        is_grouped: bool = False,
     ) -> None:
-        """Make ``rows`` the whole table. With ``sort_by``, a folder's files are in that order when taken by name."""
-        grouped = grouped_for_writing(rows, partition_by, sort_by)
+        """Make ``rows`` the whole table. With ``sort_by``, a folder's files are in that order when taken by name.
+
+        ``is_grouped`` says that each folder's rows already lie together, so that they need no shuffle for that.
+        """
+        grouped = grouped_for_writing(rows, partition_by, sort_by, is_grouped)
         self._write(name, grouped, partition_by, mode="replace", sort_by=list(sort_by))
 
     def append(
@@ -246,8 +254,10 @@ def as_json(figures: Column) -> Column:
     return F.to_json(figures, {"timeZone": "UTC", "ignoreNullFields": "false"})
 
 
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+def grouped_for_writing(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = (), is_grouped: bool = False
+) -> DataFrame:
     """Bring each output partition's rows together; large ones are split by range or by adaptive execution."""
     if sort_by:
         return rows.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.hint("rebalance", *partition_by) if partition_by and not is_grouped else rows

@@ -69,19 +69,29 @@ def selected_names(request: pytest.FixtureRequest) -> list[str]:
     return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
 
 
-def scanned(rows: DataFrame, metric: str) -> int:
-    """Run a query and add up a metric of its scans."""
+def measured(rows: DataFrame, operator: str, metric: str) -> int:
+    """Run a query and add up a metric of its operators of one kind."""
 
     def below(node):
         if "Adaptive" in node.nodeName() or "QueryStage" in node.nodeName():
             return below(node.executedPlan() if "Adaptive" in node.nodeName() else node.plan())
-        own = node.metrics().apply(metric).value() if node.nodeName().startswith("Scan") else 0
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
         return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a query and add up a metric of its scans."""
+    return measured(rows, "Scan", metric)
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a query and count the rows that its shuffles wrote."""
+    return measured(rows, "Exchange", "shuffleRecordsWritten")
+
+
 def files_opened(rows: DataFrame) -> int:
     """Run a query and count the files that its scans took."""
     return scanned(rows, "numFiles")
