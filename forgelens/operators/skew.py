Shuffle most pushes only once in commit_timing

Symptom: commit_timing wrote 50 MB and read 59 MB of shuffle for a 63 MB table, of which it needs only the time and login of pushes.
Evidence: About one row per push crossed each of the exchanges by instant, day, gap length and login, and half of them a fifth for the day starts; these steps keep a bot out of one task, but hardly shrink an ordinary developer's rows.
Fix: Count the pushes per login first and keep those steps for the busiest logins, whose broadcast list is bounded by the partition setting; all others are shuffled once by login and get their gaps and exact median there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 241 -> 236 s, shuffle 0.53 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.44 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 151 -> 76 MB; at 6 GB of input CPU 607 -> 492 s, shuffle 3.19 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 2.67 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 638 -> 117 MB; with hot keys, at 1 GB of input CPU 214 -> 263 s, shuffle 0.53 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 151 -> 76 MB.

@@ -80,6 +80,11 @@ class HotKeys:
         salts = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
         return cls(largest.select(*keys, salts.alias("_salts")), list(keys))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        hot = F.broadcast(self.salts.select(*self.keys))
+        return rows.join(hot, self.keys, "left_semi"), rows.join(hot, self.keys, "left_anti")
+
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts. Rows with a null key match nothing and may go anywhere.
 

@@ -1,6 +1,6 @@
 """When developers push: sessions, gaps and hours of the day.
 
-A bot can make a third of all pushes, so no window here sees a login's raw events. They are first
+A bot can make a third of all pushes, so no window here sees such a login's raw events. They are first
 reduced to stretches of time, whose number is bounded by the calendar instead of the data.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import DAY, MINUTE, SECOND, floor_div, instant, micros_between, utc_hour
 from forgelens.functions.values import present, sum_or_zero
 from forgelens.operators.events import PUSH, of_type
+from forgelens.operators.skew import HotKeys
 
 SESSION_GAP_MINUTES = 30
 
@@ -99,13 +100,44 @@ def push_instants(pushes: DataFrame) -> DataFrame:
 def commit_timing(events: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per developer the days since their first and last push, and their mean and exact median gap.
 
+    Only the busiest logins take the several shuffles that spread their pushes over tasks. All others take one.
+    """
+    pushes = dated_pushes(events)
+    busy, ordinary = HotKeys.of(pushes, ["login"]).split(pushes)
+    return _ordinary_timing(ordinary, as_of).unionByName(_busy_timing(busy, as_of))
+
+
+def _ordinary_timing(dated: DataFrame, as_of: str) -> DataFrame:
+    """``commit_timing`` for logins whose pushes fit a task.
+
+    A task both sorts its pushes and gathers their gaps, so it gets half the rows of a shuffle partition.
+    Naming the number also keeps adaptive execution from packing more of these short rows into it.
+    """
+    partitions = 2 * int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = F.lag("created_at").over(Window.partitionBy("login").orderBy("created_at"))
+    pushes = F.count("*")
+    return (
+        dated.repartition(partitions, "login")
+        .withColumn("gap", micros_between(before, "created_at"))
+        .groupBy("login")
+        .agg(
+            pushes.alias("pushes"),
+            *push_recency(F.min("created_at"), F.max("created_at"), pushes, as_of),
+            (F.median("gap") / SECOND).alias("median_gap_seconds"),
+        )
+    )
+
+
+def _busy_timing(dated: DataFrame, as_of: str) -> DataFrame:
+    """``commit_timing`` for logins with any number of pushes.
+
     The median is read off a histogram of gap lengths. Distinct gaps add up to no more than the
     observed time, so a login has at most about the square root of that many.
     """
     # Of several pushes at one instant, all but the first come after a gap of 0.
     gaps = F.stack(F.lit(2), "gap", present("gap").cast("long"), F.lit(0).cast("long"), F.col("pushes") - 1)
     histogram = (
-        push_instants(dated_pushes(events))
+        push_instants(dated)
         .select("login", F.timestamp_micros("at").alias("at"), gaps.alias("gap", "times"))
         .groupBy("login", "gap")
         .agg(F.sum("times").alias("times"), F.min("at").alias("first"), F.max("at").alias("last"))
